@@ -1,0 +1,93 @@
+"""Products of sparse matrices held as cells (``row_id``, ``col_id``, ``value``).
+
+Two rows *meet* in every column that they share. A meeting has the rows' ids ``a`` and ``b`` and their
+values ``x`` and ``y``; every product and similarity is a sum over meetings. Only rows that meet are
+ever paired, and a popular column is spread over many tasks by :func:`tunemill.operators.skew.tiled_join`.
+Inputs are read several times, so they should be materialized.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tunemill.operators.skew import tiled_join
+from tunemill.scratch import materialize
+
+
+def transpose(cells: DataFrame) -> DataFrame:
+    """Swap rows and columns."""
+    return cells.selectExpr("col_id AS row_id", "row_id AS col_id", "value")
+
+
+def meetings(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Every meeting of a row ``a`` of ``left`` with a row ``b`` of ``right``."""
+    return tiled_join(
+        left.selectExpr("col_id", "row_id AS a", "value AS x"),
+        right.selectExpr("col_id", "row_id AS b", "value AS y"),
+        ["col_id"],
+    )
+
+
+def own_meetings(cells: DataFrame, diagonal: bool = False) -> DataFrame:
+    """The meetings among a matrix's own rows, each once with ``a < b``, or ``a <= b`` with ``diagonal``."""
+    return meetings(cells, cells).where("a <= b" if diagonal else "a < b")
+
+
+def sum_meetings(met: DataFrame, sums: Mapping[str, Column]) -> DataFrame:
+    """Per pair of rows, ``n_shared`` and the named aggregates over its meetings."""
+    return met.groupBy("a", "b").agg(
+        F.count("*").alias("n_shared"), *(column.alias(name) for name, column in sums.items())
+    )
+
+
+def both_ways(pairs: DataFrame, **reversed_values: str) -> DataFrame:
+    """Each pair as (a, b) and as (b, a), in one pass. ``name=other`` takes ``name`` from ``other`` when reversed."""
+    directions = F.when(F.col("a") == F.col("b"), F.lit([False])).otherwise(F.lit([False, True]))
+    swapped = {"a": "b", "b": "a", **reversed_values}
+    columns = {
+        name: F.when(F.col("is_reversed"), F.col(other)).otherwise(F.col(name)) for name, other in swapped.items()
+    }
+    return pairs.withColumn("is_reversed", F.explode(directions)).withColumns(columns).drop("is_reversed")
+
+
+def multiply(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The cells of ``left`` times ``right``; ``n_terms`` counts the products added into each."""
+    sums = sum_meetings(meetings(left, transpose(right)), {"value": F.sum(F.col("x") * F.col("y"))})
+    return sums.selectExpr("a AS row_id", "b AS col_id", "value", "n_shared AS n_terms")
+
+
+def gram(cells: DataFrame) -> DataFrame:
+    """The cells of a matrix times its transpose. Only one triangle is shuffled, then mirrored."""
+    triangle = sum_meetings(own_meetings(cells, diagonal=True), {"value": F.sum(F.col("x") * F.col("y"))})
+    return both_ways(triangle).selectExpr("a AS row_id", "b AS col_id", "value")
+
+
+def meetings_of(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+    """The meetings of the given pairs only, with the pairs' other columns.
+
+    Each pair lists the cells of its shorter row and looks them up in the longer one, so a very long
+    row adds nothing to the cost. Both sides of every join are plain shuffles, which lets adaptive
+    execution split a row that is in very many pairs.
+    """
+    stacked = left.withColumn("is_left", F.lit(True)).union(right.withColumn("is_left", F.lit(False)))
+    lengths = materialize(stacked.groupBy("is_left", "row_id").count())
+    sized = pairs.join(lengths.where("is_left").selectExpr("row_id AS a", "count AS length_a"), "a").join(
+        lengths.where("NOT is_left").selectExpr("row_id AS b", "count AS length_b"), "b"
+    )
+    from_left = F.col("length_a") <= F.col("length_b")
+    oriented = sized.select(
+        *pairs.columns,
+        from_left.alias("from_left"),
+        F.when(from_left, F.col("a")).otherwise(F.col("b")).alias("shorter"),
+        F.when(from_left, F.col("b")).otherwise(F.col("a")).alias("longer"),
+    )
+    listed = stacked.selectExpr("is_left AS from_left", "row_id AS shorter", "col_id", "value AS listed")
+    found = stacked.selectExpr("NOT is_left AS from_left", "row_id AS longer", "col_id", "value AS found")
+    return (
+        oriented.join(listed, ["from_left", "shorter"])
+        .join(found, ["from_left", "longer", "col_id"])
+        .selectExpr(*pairs.columns, "col_id", "IF(from_left, listed, found) AS x", "IF(from_left, found, listed) AS y")
+    )
