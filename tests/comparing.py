@@ -4,7 +4,9 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 
+from tunemill.plans.inputs_sql import RATINGS
 from tunemill.sources.schemas import INPUT_TABLES
 
 _SPARK_TYPES = {
@@ -33,6 +35,19 @@ def sql_rows(data_dir, statement):
     return connect(data_dir).execute(statement).fetchall()
 
 
+def rating_rows(data_dir, condition="true"):
+    return sql_rows(data_dir, f"WITH {RATINGS} SELECT * FROM ratings WHERE {condition} ORDER BY ALL")
+
+
+def dense_ratings(data_dir, condition="true"):
+    """The sorted user ids, the sorted song ids and the dense matrix of their ratings."""
+    user_ids, song_ids, scores = np.array(rating_rows(data_dir, condition)).T
+    (users, rows), (songs, columns) = (np.unique(ids, return_inverse=True) for ids in (user_ids, song_ids))
+    matrix = np.zeros((len(users), len(songs)))
+    matrix[rows, columns] = scores
+    return users.tolist(), songs.tolist(), matrix
+
+
 def _sort_key(row):
     exact = [(value is not None, value) for value in row if not isinstance(value, float) and value is not None]
     return [value is None for value in row], exact, [round(value, 6) for value in row if isinstance(value, float)]

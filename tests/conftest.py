@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.made_up import OddTables, write_tables
 from tunemill.session import build_session
 
 
@@ -36,3 +37,34 @@ def data_root():
 @pytest.fixture(scope="session")
 def sample_dir(data_root):
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return OddTables(seed=1).write(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    originals = {}
+
+    def change(key, value):
+        originals.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in originals.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def like_a_cluster(configure):
+    """Keep small data in many partitions and out of broadcasts, as large data would be."""
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")

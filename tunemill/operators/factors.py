@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tunemill.operators import matrix
 from tunemill.operators.matrix import SONG, USER
+from tunemill.operators.ratings import PAIR
 from tunemill.operators.skew import HotKeys, lookup_join, task_count
 from tunemill.scratch import materialize, materialize_measured, shared_folder
 from tunemill.session import run_together
@@ -36,7 +37,7 @@ def fit_scores(training: DataFrame, rank: int = 8, penalty: float = 5.0, shrinka
     mean = training.agg(F.avg("score")).first()[0] or 0.0
     residuals = training.withColumn("score", F.col("score") - mean)
     offsets = {}
-    for key in ("user_id", "song_id"):
+    for key in PAIR:
         offsets[key] = materialize(
             residuals.groupBy(key).agg((F.sum("score") / (F.count("*") + shrinkage)).alias("offset"))
         )
@@ -77,19 +78,19 @@ def factorize(ratings: DataFrame, als: ALS, shard_ratings: int = SHARD_RATINGS)
     """
     spark = ratings.sparkSession
     shards = ratings
-    for key, other in (("user_id", "song_id"), ("song_id", "user_id")):
+    for key in PAIR:
         large = ratings.groupBy(key).agg(F.ceil(F.count("*") / shard_ratings).alias("n_shards")).where("n_shards > 1")
         shard = F.lit(0).cast("bigint")
         if not large.isEmpty():
             shards = lookup_join(shards, large, key, "left", hot=HotKeys.of(ratings, key))
-            shard = F.coalesce(F.pmod(F.xxhash64(other), "n_shards"), shard)
+            shard = F.coalesce(F.pmod(F.xxhash64(*PAIR), "n_shards"), shard)
         shards = shards.withColumn(key, F.struct(F.col(key).alias("id"), shard.alias("shard"))).drop("n_shards")
 
     index = matrix.index_by_id(shards).rows
     cells, figures = materialize_measured(matrix.to_cells(shards, index), n_cells=F.count("*"))
     if not figures["n_cells"]:
         return FactorModel(
-            *(ratings.select(key, F.array().cast("array<float>").alias("features")) for key in ("user_id", "song_id"))
+            *(ratings.select(key, F.array().cast("array<float>").alias("features")) for key in PAIR)
         )
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))

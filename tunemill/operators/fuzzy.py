@@ -71,7 +71,7 @@ def near_matches(left: DataFrame, right: DataFrame, tolerance: Tolerance) -> Dat
 def _verified(left: DataFrame, right: DataFrame, tolerance: Tolerance) -> DataFrame:
     sides = left.withColumnRenamed("text", "text_a"), right.withColumnsRenamed({"text": "text_b", "block": "block_b"})
     compared = tiled_join(*sides, ["signature"]).where("block = block_b")
-    distance = F.levenshtein("text_a", "text_b", tolerance.max_edits)
+    distance = F.when(F.expr("text_a = text_b"), 0).otherwise(F.levenshtein("text_a", "text_b", tolerance.max_edits))
     allowed = tolerance.edits_for(F.greatest(F.length("text_a"), F.length("text_b")))
     # One comparison instead of two: a distance beyond the limit is -1, which the modulus makes too large.
     close = compared.where(F.pmod(distance, F.lit(tolerance.max_edits + 2)) <= allowed)

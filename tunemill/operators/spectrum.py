@@ -50,7 +50,7 @@ def strongest_directions(cells: DataFrame, k: int, tolerance: float = 0.01, max_
             if not squares.size:
                 nothing = F.array().cast("array<double>").alias("coordinates")
                 return Directions([], *(cells.select(key, nothing).distinct() for key in ("row_id", "col_id")))
-            if np.all(residuals[:k] <= 2 * tolerance * squares[:k] + np.sqrt(_NOISE) * squares[0]):
+            if np.all(residuals[:k] <= 2 * tolerance * squares[:k] + _NOISE * squares[0]):
                 break
             mixed = _times(F.concat("current", "image", "previous"), _next_block(squares, residuals, rotation))
             width = squares.size
@@ -76,14 +76,19 @@ def strongest_directions(cells: DataFrame, k: int, tolerance: float = 0.01, max_
 def _ritz_pairs(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """From the Gram matrix of [block, image]: the best squared values in the block, their residuals and mix."""
     width = len(gram) // 2
-    lengths, axes = np.linalg.eigh(gram[:width, :width])
-    independent = lengths > 1e-10 * lengths[-1]
-    basis = axes[:, independent] / np.sqrt(lengths[independent])
-    squares, turns = np.linalg.eigh(basis.T @ gram[:width, width:] @ basis)
+    own, mixed, images = gram[:width, :width], gram[:width, width:], gram[width:, width:]
+    lengths = np.sqrt(np.maximum(np.diag(own), np.finfo(float).tiny))
+    spreads, axes = np.linalg.eigh(own / np.outer(lengths, lengths))
+    independent = spreads > 1e-10 * spreads[-1]
+    basis = axes[:, independent] / np.outer(lengths, np.sqrt(spreads[independent]))
+    squares, turns = np.linalg.eigh(basis.T @ mixed @ basis)
     strongest_first = np.flatnonzero(squares > _NOISE * squares.max(initial=0.0))[::-1]
     squares, rotation = squares[strongest_first], basis @ turns[:, strongest_first]
-    image_lengths = np.einsum("ij,ij->j", rotation, gram[width:, width:] @ rotation)
-    return squares, np.sqrt(np.maximum(image_lengths - squares**2, 0.0)), rotation
+
+    # The rounding error counts as residual, so cancellation can never pass for convergence.
+    rounding = 4 * np.finfo(float).eps * (np.sqrt(np.diag(images)) @ np.abs(rotation)) ** 2
+    excess = np.einsum("ij,ij->j", rotation, images @ rotation) - squares**2
+    return squares, np.sqrt(np.abs(excess) + rounding), rotation
 
 
 def _next_block(squares: np.ndarray, residuals: np.ndarray, rotation: np.ndarray) -> np.ndarray:
@@ -92,7 +97,7 @@ def _next_block(squares: np.ndarray, residuals: np.ndarray, rotation: np.ndarray
     The recurrence damps all directions weaker than the block's weakest, and keeps each vector near length 1.
     """
     centre = squares[-1] / 2
-    mix = rotation / np.hypot(squares, np.minimum(residuals, 10 * squares))
+    mix = rotation / np.hypot(squares, residuals)
     none = np.zeros_like(mix)
     return np.block([[-centre * mix, mix], [mix, none], [-(centre**2) / 4 * mix, none]])
 

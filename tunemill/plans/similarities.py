@@ -103,6 +103,12 @@ def landed_scores(responses: DataFrame) -> DataFrame:
     return ratings.latest_scores(records.ranked_songs(usable(responses, RANKS, repeats=True))).drop("n_rows")
 
 
+def similarity_table(outputs: Outputs) -> KeyedTable:
+    """The stored Euclidean similarities of users."""
+    schema = "user_a bigint, user_b bigint, squared_distance bigint, similarity double"
+    return outputs.keyed_table("user_similarities", schema, list(_USER_PAIR.values()))
+
+
 def similarity_refresh(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Bring the stored Euclidean similarities up to date with landed ranks; returns the pairs that changed.
 
@@ -110,8 +116,7 @@ def similarity_refresh(spark: SparkSession, data_dir: DataDir, out_dir: str | No
     the scores behind them, so a run that stops in between is completed by the next.
     """
     outputs = Outputs(spark, out_dir)
-    schema = "user_a bigint, user_b bigint, squared_distance bigint, similarity double"
-    table = outputs.keyed_table("user_similarities", schema, list(_USER_PAIR.values()))
+    table = similarity_table(outputs)
 
     def as_table_rows(distances: DataFrame) -> DataFrame:
         return distances.withColumnsRenamed(_USER_PAIR).drop("n_shared").withColumn(

@@ -174,3 +174,7 @@ class Outputs:
         log.info("%s: %s", job, ", ".join(f"{name}={value}" for name, value in figures.items()))
         columns = (F.lit(value).alias(name) for name, value in figures.items())
         self.versions("reports", job).write(self.spark.range(1, numPartitions=1).select(*columns), "json")
+
+    def last_report(self, job: str) -> dict[str, Any]:
+        """The figures that the job reported last."""
+        return self.versions("reports", job).read(file_format="json").first().asDict()

@@ -75,13 +75,14 @@ def stream_user_frontier(spark: SparkSession, data_dir: DataDir, out_dir: str |
     return store.appended("queued_users").select("user_id", "arrival_seq", "song_id", "fetched_at")
 
 
-def _scores(store: Store) -> KeyedTable:
+def scores_table(store: Store) -> KeyedTable:
+    """The current weekly scores as the stream keeps them, zeros included."""
     return current_scores_table(store.outputs, "current_scores", store.table(RELATION))
 
 
 def start_ratings_upsert(landing: Landing) -> StreamingQuery:
     """Merge the scores of every batch of landed ranks into the table ``current_scores``."""
-    scores = _scores(landing.store)
+    scores = scores_table(landing.store)
 
     def merge(ranks: DataFrame) -> None:
         with temporary_table(landed_scores(ranks)) as landed:
@@ -94,4 +95,4 @@ def stream_ratings_upsert(spark: SparkSession, data_dir: DataDir, out_dir: str |
     """Keep the current rating of every user and song up to date; an older score never replaces a newer one."""
     store = Store(spark, data_dir, out_dir)
     backfill(store, data_dir, [RANKS], start_ratings_upsert)
-    return ratings.rated(_scores(store).read())
+    return ratings.rated(scores_table(store).read())

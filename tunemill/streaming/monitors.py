@@ -22,7 +22,8 @@ from tunemill.streaming.landing import Landing, backfill
 _OUTCOME_COUNTS = {"not_found": "n_not_found", "denied": "n_denied", "http_error": "n_errors", "answered": "n_answered"}
 
 
-def _progress_table(store: Store) -> KeyedTable:
+def progress_table(store: Store) -> KeyedTable:
+    """Each song's crawl progress."""
     schema = "song_id bigint, pages_landed bigint, pages_needed bigint, first_missing bigint, is_complete boolean"
     return store.outputs.keyed_table("page_progress", schema, ["song_id"])
 
@@ -32,7 +33,7 @@ def start_page_progress(landing: Landing) -> StreamingQuery:
     schema = "song_id bigint, page int, reading struct<fetched_at timestamp_ntz, arrival_seq bigint, total bigint>"
     keys = ["song_id", "page"]
     held = landing.store.outputs.keyed_table("landed_pages", schema, keys)
-    progress = _progress_table(landing.store)
+    progress = progress_table(landing.store)
 
     def update(responses: DataFrame) -> None:
         pages = usable(responses.where(F.col("song_id").isNotNull()), COMMENTS, repeats=True)
@@ -50,10 +51,11 @@ def stream_page_progress(spark: SparkSession, data_dir: DataDir, out_dir: str |
     """Track for each song, while its pages land, whether its comment crawl is complete."""
     store = Store(spark, data_dir, out_dir)
     backfill(store, data_dir, [COMMENTS], start_page_progress)
-    return _progress_table(store).read()
+    return progress_table(store).read()
 
 
-def _health_table(store: Store) -> KeyedTable:
+def health_table(store: Store) -> KeyedTable:
+    """The responses of each crawl and hour, by how their request ended."""
     counts = ", ".join(f"{name} bigint" for name in ("n_responses", *_OUTCOME_COUNTS.values()))
     return store.outputs.keyed_table(
         "fetch_health", f"source string, hour_start timestamp_ntz, {counts}", ["source", "hour_start"]
@@ -84,11 +86,11 @@ def start_fetch_health(landing: Landing) -> StreamingQuery:
         .groupBy("source", "hour_start")
         .agg(F.count("*").alias("n_responses"), *counts)
     )
-    return landing.start("fetch_health", hourly, _health_table(landing.store).merge, mode="update")
+    return landing.start("fetch_health", hourly, health_table(landing.store).merge, mode="update")
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Watch both crawls: count answers, errors, refusals and missing pages per hour of fetching."""
     store = Store(spark, data_dir, out_dir)
     backfill(store, data_dir, [COMMENTS, RANKS], start_fetch_health)
-    return _health_table(store).read()
+    return health_table(store).read()
