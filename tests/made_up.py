@@ -61,13 +61,9 @@ def weekly_scores(triples):
 
 def comment(comment_id, user_id=1, name="ada", **fields):
     author = {"userId": user_id, "nickname": name, "vipType": 0, "userType": 0, "avatarUrl": "a.jpg"}
-    return {
-        "commentId": comment_id,
-        "likedCount": 1,
-        "time": 1_700_000_000_000,
-        "content": "hi",
-        "user": author,
-    } | fields
+    return (
+        {"commentId": comment_id, "likedCount": 1, "time": 1_700_000_000_000, "content": "hi", "user": author} | fields
+    )
 
 
 def comment_body(comments, total=20):
@@ -94,14 +90,11 @@ def rank(seq, body, user_id=1, status=200):
 def play_list(list_id, **fields):
     creator = {"birthday": 0, "city": 1, "province": 2, "gender": 1, "description": "", "signature": "s"}
     counts = {"playCount": 5, "trackCount": 6, "subscribedCount": 7}
-    return {
-        "id": list_id,
-        "name": "mix",
-        "tags": [],
-        "subscribers": [],
-        "createTime": 0,
-        "creator": creator,
-    } | counts | fields
+    return (
+        {"id": list_id, "name": "mix", "tags": [], "subscribers": [], "createTime": 0, "creator": creator}
+        | counts
+        | fields
+    )
 
 
 class OddTables:
@@ -173,9 +166,8 @@ class OddTables:
                 body[key] = self.pick(None, "200", -2, {}, 200.5)
                 body.pop(self.pick(key, ""), None)
             text = self.pick(None, f'{{"msg": "{REFUSAL_TEXT}"}}', *[self.text_of(body)] * 25)
-            rows += [
-                (seq, self.time(), *request(), self.pick(None, 404, 503, *[200] * 20), text)
-            ] * self.pick(1, 1, 1, 2)
+            status = self.pick(None, 404, 503, *[200] * 20)
+            rows += [(seq, self.time(), *request(), status, text)] * self.pick(1, 1, 1, 2)
         return self.random.sample(rows, len(rows))
 
     def stored(self, n, row):
@@ -186,12 +178,9 @@ class OddTables:
             published = self.pick(
                 datetime(1970, 1, 1), datetime(1970, 1, 1, 5), START - timedelta(self.pick(0, 1, 40, 90))
             )
-            keys = self.pick(
-                -1, 0, 1, 2, 3, 6, 70_000, 2**31 - 1
-            ), self.pick(self.song(), 9, 11), self.random.randrange(90)
-            return "uri", *keys, self.pick(
-                self.user(), 77, 78
-            ), self.pick(0, 1, 1, 9), self.pick("", "a\n"), published, self.time()
+            page, song_id = self.pick(-1, 0, 1, 2, 3, 6, 70_000, 2**31 - 1), self.pick(self.song(), 9, 11)
+            said = self.random.randrange(90), self.pick(self.user(), 77, 78), self.pick(0, 1, 9), self.pick("", "a\n")
+            return "uri", page, song_id, *said, published, self.time()
 
         return self.stored(140, row)
 
@@ -209,9 +198,8 @@ class OddTables:
     def song_info(self):
         def row():
             ids = self.pick("", "1", "1", "1", "2;2", "1;None", "3;x;-4", "99999999999999999999")
-            return self.random.randrange(2, 90), self.name(), ids, ";".join(
-                self.name() for _ in ids.split(";")
-            ), 0, "", self.time()
+            names = ";".join(self.name() for _ in ids.split(";"))
+            return self.random.randrange(2, 90), self.name(), ids, names, 0, "", self.time()
 
         return self.stored(130, row)
 

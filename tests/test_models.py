@@ -130,17 +130,18 @@ def test_the_pruned_search_equals_scoring_every_song(spark):
     rng = np.random.default_rng(0)
     users = rng.normal(size=(30, 3)).astype(np.float32)
     songs = (rng.normal(size=(200, 3)) * rng.exponential(size=(200, 1))).astype(np.float32)
+    offsets = rng.random(200)
     heard = rng.random((30, 200)) < np.linspace(0, 1, 30)[:, None]
     model = factors.FactorModel(
         frame(spark, "user_id bigint, features array<float>", enumerate(users.tolist())),
-        frame(spark, "song_id bigint, features array<float>", enumerate(songs.tolist())),
+        frame(spark, "song_id bigint, features array<float>, offset double", zip(range(200), songs.tolist(), offsets)),
     )
     found = retrieval.best_unheard(
         model, frame(spark, "user_id bigint, song_id bigint", np.argwhere(heard).tolist()), 10, tile_size=8
     )
 
     expected = []
-    for user, preferences in enumerate(users.astype(float) @ songs.astype(float).T):
+    for user, preferences in enumerate(users.astype(float) @ songs.astype(float).T + offsets):
         best = [int(song) for song in np.argsort(-preferences) if not heard[user, song]][:10]
         expected += [(user, place, song, float(preferences[song])) for place, song in enumerate(best, start=1)]
     assert_same_rows(found, expected)

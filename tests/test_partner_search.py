@@ -9,7 +9,7 @@ import pytest
 
 from tests.comparing import assert_same_rows
 from tests.made_up import cells
-from tunemill.operators import neighbours, thresholds
+from tunemill.operators import neighbours, recommenders, thresholds
 from tunemill.operators.crowds import has_crowds
 
 CROWD_SIZE = 6
@@ -90,3 +90,12 @@ def test_jaccard_pairs(matrix, rows, threshold):
         for a, b in combinations(rows, 2)
     ]
     assert_same_rows(thresholds.jaccard_pairs(matrix, threshold), [pair for pair in pairs if pair[3] >= threshold])
+
+
+def test_skimming_a_neighbour_who_rated_everything_changes_no_recommendation(spark):
+    rng = random.Random(0)
+    ranks = {user: rng.sample(range(150), rng.randint(1, 5)) for user in range(60)} | {-1: range(150), -2: range(40)}
+    triples = [(user, song, rng.choice([-1, 1, 2, 3, 90, 100])) for user, songs in ranks.items() for song in songs]
+    ratings = cells(spark, triples).toDF("user_id", "song_id", "score")
+    skimmed, in_full = (recommenders.from_similar_users(ratings, 3, 10, long_rank) for long_rank in (20, 1_000))
+    assert_same_rows(skimmed, in_full)

@@ -7,7 +7,7 @@ import pytest
 from tests.comparing import assert_matches_sql
 from tests.made_up import comment, comment_body, comment_page, frame, rank, rank_body, ranked, write_tables
 from tunemill.operators import pages, records
-from tunemill.operators.responses import COMMENTS, RANKS, REFUSAL_TEXT, triage, usable
+from tunemill.operators.responses import COMMENTS, RANKS, RANKS_WITH_WEEK, REFUSAL_TEXT, triage, usable
 from tunemill.plans import responses, responses_sql
 from tunemill.sources.outputs import Outputs
 from tunemill.sources.store import Store
@@ -32,6 +32,7 @@ def test_each_kind_of_body_gets_its_reason(spark):
         SOUND + "<!-- cached -->": ("bad_json", "reject"),
         SOUND + "]": ("bad_json", "reject"),
         SOUND + ",1": ("bad_json", "reject"),
+        SOUND + '],"more":[1': ("bad_json", "reject"),
         SOUND + SOUND: ("bad_json", "reject"),
         "[]": ("not_object", "retry"),
         "null": ("not_object", "retry"),
@@ -44,6 +45,7 @@ def test_each_kind_of_body_gets_its_reason(spark):
         '{"code": 200, "total": 0}': ("missing_array", "retry"),
         '{"code": 200, "total": 0, "comments": "[]"}': ("missing_array", "retry"),
         '{"code": 200, "comments": [null]}': ("bad_element", "retry"),
+        SOUND.replace('"content": "hi"', r'"\u0063ontent": 5'): ("bad_element", "retry"),
         comment_body([], total="3"): ("missing_total", "retry"),
         comment_body([], total=3.0): ("missing_total", "retry"),
         '{"code": 500, "code": 200, "total": 0, "comments": []}': ("ok", "parse"),
@@ -101,7 +103,7 @@ def test_a_bad_song_is_skipped_and_keeps_its_position(spark):
     body = rank_body(
         [ranked(1, artists=[(1, "A"), (None, "B")]), ranked("x"), ranked(3, artists=[])], weekData=[0, ranked(4)]
     )
-    ranks = usable(frame(spark, RANKS.table, [rank(1, body)] * 2), RANKS)
+    ranks = usable(frame(spark, RANKS.table, [rank(1, body)] * 2), RANKS_WITH_WEEK)
 
     def flattened(weekly_list):
         songs = records.ranked_songs_by_category(ranks, weekly_list)
@@ -110,8 +112,8 @@ def test_a_bad_song_is_skipped_and_keeps_its_position(spark):
         )
 
     all_time = [(0, 1, "1;None", "A;B"), (2, 3, "", "")]
-    assert flattened(False) == [(category, *song) for category in ("all_time", "last_week") for song in all_time]
-    assert flattened(True) == [*(("all_time", *song) for song in all_time), ("last_week", 1, 4, "3", "Trio")]
+    assert flattened(None) == [(category, *song) for category in ("all_time", "last_week") for song in all_time]
+    assert flattened("weekData") == [*(("all_time", *song) for song in all_time), ("last_week", 1, 4, "3", "Trio")]
 
 
 @pytest.mark.parametrize(

@@ -1,18 +1,25 @@
-"""Reading JSON strictly by a declared schema, with Spark's variant type.
+"""Reading JSON strictly by a declared schema.
 
-``from_json`` turns any value into text, and one mistyped value can blank a whole array. A variant
-keeps the JSON type of every value, so each array element can be judged on its own. In a schema,
-objects, lists, list entries and non-nullable fields are required; a field's ``range`` metadata
-bounds its value.
+In a schema, list entries and non-nullable fields are required, and a field's ``range`` metadata bounds
+its value. There are two readers. :func:`with_flawless` uses ``from_json``, which is fast but can only
+accept or decline a text as a whole. :func:`with_document` keeps the JSON type of every value in a variant,
+so that each array element can be judged on its own; it is several times slower.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegerType, LongType, StringType, StructField, StructType
 
 _INT_RANGE = (-(2**31), 2**31 - 1)
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
+# The start of a text or of null, or a whole list of texts.
+_TEXT_VALUE = r'["n]|\[(?:[\s,]++|"(?:[^"\\]++|\\.)*+")*+\]'
 
 
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -20,18 +27,37 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def with_flawless(rows: DataFrame, text: Column, schema: StructType) -> DataFrame:
+    """Add ``flawless``: the text as a struct if it surely fits the schema in every part, else null."""
+    # from_json turns any value into text, so texts that may hold another value under such a key, or a
+    # key spelt with escaped letters, are declined beforehand.
+    doubtful = text.rlike(rf'"(?:{"|".join(sorted(set(_text_keys(schema))))})"\s*+:\s*+(?!{_TEXT_VALUE})')
+    doubtful |= text.contains("\\u00") & text.rlike(r"\\u00[4-7]")
+    wrapper = f"values array<{_type_text(StructType([*schema, StructField('seal', LongType())]))}>, flaw string"
+    parsed = F.from_json(F.concat(F.lit('{"values":'), _sealed(text), F.lit("}")), wrapper, _STANDARD_JSON)
+    value, seal = (F.get("parsed.values", at) for at in (0, 1))
+    fits = F.col("parsed.flaw").isNull() & (seal["seal"] == F.xxhash64(text)) & _is_complete(value, _entry(schema))
+    checked = evaluate_once(evaluate_once(rows, "parsed", F.when(~doubtful, parsed)), "fits", fits)
+    return checked.select(*rows.columns, F.when(F.col("fits"), value).alias("flawless"))
+
+
 def with_document(rows: DataFrame, text: Column) -> DataFrame:
     """Add ``document``: the text as a variant, or null unless it is exactly one JSON value."""
     # A repeated key is valid JSON and its last value counts; by default Spark refuses the document.
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Spark's parser stops after the first value. Parsing "[text, hash]" makes it read to the end,
-    # and only a text without trailing matter leaves its own hash in second place.
-    seal = F.xxhash64(text)
-    wrapped = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = evaluate_once(rows, "document", F.try_parse_json(wrapped))
-    is_whole = F.try_variant_get("document", "$[1]", "bigint") == seal
-    unwrapped = evaluate_once(parsed, "whole", F.when(is_whole, F.variant_get("document", "$[0]", "variant")))
-    return unwrapped.drop("document").withColumnRenamed("whole", "document")
+    is_whole = F.try_variant_get("parsed", "$[1].seal", "bigint") == F.xxhash64(text)
+    parsed = evaluate_once(rows, "parsed", F.try_parse_json(_sealed(text)))
+    document = F.when(is_whole, F.variant_get("parsed", "$[0]", "variant"))
+    return evaluate_once(parsed, "document", document).drop("parsed")
+
+
+def _sealed(text: Column) -> Column:
+    """A JSON array of the text and its hash.
+
+    Spark's parsers stop after the first value. Only a text that is one value with nothing after it leaves
+    its own hash in second place.
+    """
+    return F.concat(F.lit("["), text, F.lit(',{"seal":'), F.xxhash64(text).cast("string"), F.lit("}]"))
 
 
 def member(document: Column, key: str) -> Column:
@@ -69,7 +95,7 @@ def scalar_fields(value: Column, schema: StructType) -> list[Column]:
 def element_problems(array: Column, element: StructType) -> Column:
     """What is wrong with each element of a JSON array, null for sound ones; null if it is no array."""
     untyped = F.try_variant_get(array, "$", _type_text(ArrayType(element), leaf="variant"))
-    return F.transform(untyped, lambda value: _problem(value, StructField("element", element, False), "element"))
+    return F.transform(untyped, lambda value: _problem(value, _entry(element), "element"))
 
 
 def sound_elements(array: Column, element: StructType, problems: Column | None = None) -> Column:
@@ -91,13 +117,39 @@ def _type_text(data_type: DataType, leaf: str | None = None) -> str:
     return leaf or data_type.simpleString()
 
 
+def _entry(data_type: DataType) -> StructField:
+    return StructField("entry", data_type, nullable=False)
+
+
+def _text_keys(data_type: DataType, key: str = "") -> Iterator[str]:
+    """The keys, at any depth, under which a schema has a text or a list of texts."""
+    if isinstance(data_type, StringType):
+        yield key
+    elif isinstance(data_type, ArrayType):
+        yield from _text_keys(data_type.elementType, key)
+    elif isinstance(data_type, StructType):
+        for field in data_type:
+            yield from _text_keys(field.dataType, field.name)
+
+
+def _is_complete(value: Column, field: StructField) -> Column:
+    """Whether a typed, required value has all its required parts, each within its range."""
+    data_type = field.dataType
+    if isinstance(data_type, StructType):
+        parts = (_is_complete(value[part.name], part) for part in data_type if not part.nullable)
+        return reduce(and_, parts, value.isNotNull())
+    if isinstance(data_type, ArrayType):
+        return F.forall(value, lambda item: _is_complete(item, _entry(data_type.elementType)))
+    return value.between(*field.metadata["range"]) if "range" in field.metadata else value.isNotNull()
+
+
 def _problem(value: Column, field: StructField, path: str) -> Column:
     data_type = field.dataType
     if isinstance(data_type, StructType):
         inner = [_problem(value[part.name], part, f"{path}.{part.name}") for part in data_type]
         return F.when(value.isNull(), f"{path} is not an object").otherwise(F.coalesce(*inner))
     if isinstance(data_type, ArrayType):
-        entry = StructField("entry", data_type.elementType, nullable=False)
+        entry = _entry(data_type.elementType)
         inner = F.array_min(F.transform(value, lambda item: _problem(item, entry, f"{path}[]")))
         return F.when(value.isNull(), f"{path} is not a list").otherwise(inner)
 

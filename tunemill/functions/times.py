@@ -22,6 +22,11 @@ def from_epoch_millis(millis: Column) -> Column:
     return unless_epoch(F.timestamp_add("SECOND", F.floor(millis / 1000), _epoch()))
 
 
+def hour_start(time: Column) -> Column:
+    """The start of the clock hour; ``date_trunc`` would go through the session's time zone."""
+    return F.timestamp_add("HOUR", F.hour(time), time.cast("date").cast("timestamp_ntz"))
+
+
 def time_text(time: Column) -> Column:
     """``YYYY-MM-DD HH:MM:SS``, or empty text for null."""
     return F.coalesce(F.substring_index(time.cast("string"), ".", 1), F.lit(""))

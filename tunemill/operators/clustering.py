@@ -61,9 +61,12 @@ def k_means(unit_cells: DataFrame, k: int, unsettled_share: float = 0.025) -> Se
             )
             scaled = "squares[{s}] * IF({n} = 0, 1, {n} / IF(segment = {s}, greatest({n} - 1, 1), {n} + 1))"
             costs = F.expr(per_segment(scaled, n=sizes) if done < _LOOSENED_PASSES else "squares")
-            measured = by_column(centres).groupBy("row_id").agg(
-                F.expr(to_centres).alias("squares")
-            ).join(assigned, "row_id")
+            measured = (
+                by_column(centres)
+                .groupBy("row_id")
+                .agg(F.expr(to_centres).alias("squares"))
+                .join(assigned, "row_id")
+            )
             members, figures = materialize_measured(
                 measured.select(
                     "row_id",

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemill.operators.products import meetings_of, own_meetings, sum_meetings
+from tunemill.operators.products import in_order, meetings_of, own_meetings, sum_meetings
 from tunemill.operators.skew import lookup_join, tiled_join
 from tunemill.scratch import materialize, materialize_measured
 
@@ -38,8 +38,7 @@ class CrowdSplit:
     def sums(self, proposed: DataFrame, sums: Mapping[str, Column]) -> DataFrame:
         """Sums over all shared columns, for the pairs ``a < b`` that are proposed or meet in an ordinary column."""
         met = own_meetings(self.ordinary)
-        ordered = proposed.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        pairs = met.select("a", "b").union(ordered).distinct()
+        pairs = met.select("a", "b").union(in_order(proposed).select("a", "b")).distinct()
         return sum_meetings(met.unionByName(meetings_of(pairs, self.crowded, self.crowded)), sums)
 
 
@@ -81,6 +80,5 @@ def _split_by_count(rows: DataFrame, key: str, limit: int) -> tuple[DataFrame, D
     large = rows.groupBy(key).count().where(F.col("count") > limit)
     marked, figures = materialize_measured(lookup_join(rows, large, key, "left"), n_large=F.count("count"))
     is_large = F.col("count").isNotNull()
-    return marked.where(~is_large).select(
-        *rows.columns
-    ), marked.where(is_large).select(*rows.columns), figures["n_large"]
+    small_rows, large_rows = (marked.where(side).select(*rows.columns) for side in (~is_large, is_large))
+    return small_rows, large_rows, figures["n_large"]

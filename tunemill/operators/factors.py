@@ -25,7 +25,7 @@ SHARD_RATINGS = 500_000
 
 @dataclass(frozen=True)
 class FactorModel:
-    """``features`` per ``user_id`` and per ``song_id``. A score model also has an ``offset`` each, and a ``mean``."""
+    """``features`` per ``user_id`` and per ``song_id``, whose dot product adds to the ``mean`` and any ``offset``."""
 
     users: DataFrame
     songs: DataFrame
@@ -65,45 +65,51 @@ def fit_preferences(training: DataFrame, rank: int | None = None) -> FactorModel
     """A model of who listens to what, with scores as confidence (Hu, Koren and Volinsky, 2008).
 
     More listeners bring more distinct tastes, so by default the rank grows with the number of ratings.
+    A song's offset is its share of all listeners, which decides for the users whose taste the factors miss.
     """
-    rank = rank or min(max(round(math.sqrt(training.count()) / 10), 4), 64)
-    return factorize(training, ALS(rank=rank, implicitPrefs=True, alpha=0.1, regParam=0.1, maxIter=6))
+    listeners, figures = materialize_measured(training.groupBy("song_id").count(), n_ratings=F.sum("count"))
+    rank = rank or min(max(round(math.sqrt(figures["n_ratings"] or 0) / 12), 4), 32)
+    learned = factorize(training, ALS(rank=rank, implicitPrefs=True, alpha=0.1, regParam=0.1, maxIter=5))
+    shares = listeners.select("song_id", (F.col("count") / max(learned.users.count(), 1)).alias("offset"))
+    return FactorModel(learned.users, learned.songs.join(shares, "song_id"))
 
 
 def factorize(ratings: DataFrame, als: ALS, shard_ratings: int = SHARD_RATINGS) -> FactorModel:
     """Fit ``als`` to materialized ratings with 64-bit ids.
 
-    Ids are numbered densely, as ALS takes 32-bit ones. The ratings of a very large user or song are dealt
-    to several shards, and its factors are the mean of theirs; every rating is used.
+    The ratings of a very large user or song are dealt to several shards, and its factors are the mean of
+    theirs; every rating is used.
     """
     spark = ratings.sparkSession
+    n_shards = F.ceil(F.count("*") / shard_ratings).alias("n_shards")
+    large = {key: ratings.groupBy(key).agg(n_shards).where("n_shards > 1") for key in PAIR}
+    if all(run_together(spark, *(table.isEmpty for table in large.values()))):
+        return FactorModel(*_fit_numbered(ratings, als))
+
     shards = ratings
     for key in PAIR:
-        large = ratings.groupBy(key).agg(F.ceil(F.count("*") / shard_ratings).alias("n_shards")).where("n_shards > 1")
-        shard = F.lit(0).cast("bigint")
-        if not large.isEmpty():
-            shards = lookup_join(shards, large, key, "left", hot=HotKeys.of(ratings, key))
-            shard = F.coalesce(F.pmod(F.xxhash64(*PAIR), "n_shards"), shard)
-        shards = shards.withColumn(key, F.struct(F.col(key).alias("id"), shard.alias("shard"))).drop("n_shards")
-
-    index = matrix.index_by_id(shards).rows
-    cells, figures = materialize_measured(matrix.to_cells(shards, index), n_cells=F.count("*"))
+        shard = F.struct(key, F.pmod(F.xxhash64(*PAIR), F.coalesce("n_shards", F.lit(1))).alias("shard"))
+        counted = lookup_join(shards, large[key], key, "left", hot=HotKeys.of(ratings, key))
+        shards = counted.withColumn(key, shard).drop("n_shards")
+    mean = vector_to_array(Summarizer.mean(array_to_vector("features")), "float32").alias("features")
+    tables = zip(PAIR, _fit_numbered(materialize(shards), als))
+    return FactorModel(*(materialize(table.groupBy(f"{key}.{key}").agg(mean)) for key, table in tables))
+
+
+def _fit_numbered(ratings: DataFrame, als: ALS) -> list[DataFrame]:
+    """The user and song factors. Ids are numbered densely for the fit, as ALS takes 32-bit ones."""
+    spark = ratings.sparkSession
+    index = matrix.index_by_id(ratings).rows
+    cells, figures = materialize_measured(matrix.to_cells(ratings, index), n_cells=F.count("*"))
     if not figures["n_cells"]:
-        return FactorModel(
-            *(ratings.select(key, F.array().cast("array<float>").alias("features")) for key in PAIR)
-        )
+        return [ratings.select(key, F.array().cast("array<float>").alias("features")) for key in PAIR]
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    n_blocks = task_count(spark, figures["n_cells"])
-    model = als.setParams(
-        userCol="row_ix", itemCol="col_ix", ratingCol="score", seed=0
-    ).setNumBlocks(n_blocks).fit(cells)
+    als.setParams(userCol="row_ix", itemCol="col_ix", ratingCol="score", seed=0)
+    model = als.setNumBlocks(task_count(spark, figures["n_cells"])).fit(cells)
 
     def by_id(factors: DataFrame, kind: str) -> DataFrame:
-        named = factors.join(index.where(F.col("kind") == kind), F.col("id") == F.col("ix"))
-        mean = vector_to_array(Summarizer.mean(array_to_vector("features")), "float32")
-        return materialize(named.groupBy(F.col("entity_id.id").alias(f"{kind}_id")).agg(mean.alias("features")))
+        number = f"{kind}_ix"
+        return materialize(matrix.entries_of(index, kind).join(factors.toDF(number, "features"), number).drop(number))
 
-    return FactorModel(
-        *run_together(spark, partial(by_id, model.userFactors, USER), partial(by_id, model.itemFactors, SONG))
-    )
+    return run_together(spark, partial(by_id, model.userFactors, USER), partial(by_id, model.itemFactors, SONG))

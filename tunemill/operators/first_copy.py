@@ -9,6 +9,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunemill.functions.hashing import fingerprint
 from tunemill.operators.ordering import first_per_group
 
 
@@ -61,11 +62,9 @@ def count_outcomes(offers: DataFrame, stored: DataFrame) -> DataFrame:
 def repeated_keys(table: DataFrame, key: str) -> DataFrame:
     """Keys stored more than once: their copies, the first ``id`` and the number of distinct contents."""
     content = [name for name in table.columns if name not in (key, "id", "create_date")]
-    # A digest stands in for the content, so long comments are not shuffled.
-    version = F.unhex(F.sha2(F.to_json(F.struct(*content), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}), 256))
     versions = (
         table.where(F.col(key).isNotNull())
-        .groupBy(F.col(key).alias("key_id"), version.alias("version"))
+        .groupBy(F.col(key).alias("key_id"), *fingerprint(*content))
         .agg(F.count("*").alias("n_copies"), F.min("id").alias("kept_id"))
     )
     per_key = versions.groupBy("key_id").agg(

@@ -8,7 +8,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemill.operators.products import both_ways
+from tunemill.operators.products import both_ways, in_order
 from tunemill.operators.skew import HotKeys, lookup_join, repeated_lookups
 from tunemill.scratch import materialize, materialize_measured
 
@@ -22,23 +22,24 @@ def component_labels(edges: DataFrame) -> DataFrame:
     """
     merges = []
     for seed in count():
-        ordered = edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        edges, figures = materialize_measured(ordered.distinct(), n_edges=F.count("*"))
-        if not figures["n_edges"]:
+        edges, figures = materialize_measured(in_order(edges).select("a", "b").distinct(), n_edges=F.count("*"))
+        n_links = 2 * figures["n_edges"]
+        if not n_links:
             break
         links = both_ways(edges)
         own_hash, other_hash = (F.xxhash64(F.lit(seed), end) for end in "ab")
         lowest = F.when(own_hash < F.min(other_hash), F.col("a")).otherwise(F.min_by("b", other_hash))
-        merge = materialize(links.groupBy("a").agg(lowest.alias("label")).withColumnRenamed("a", "node"))
-        merges.append(merge)
-        hot = HotKeys.of(links, "a")
+        merge = materialize(links.groupBy("a").agg(lowest).toDF("node", "label"))
+        merges.append((merge, n_links))
+        hot = HotKeys.of(links, "a", at_most=n_links)
         for end in "ab":
             relabelled = lookup_join(edges, merge.withColumnRenamed("node", end), end, hot=hot)
             edges = relabelled.drop(end).withColumnRenamed("label", end)
 
-    labels = merges.pop() if merges else edges.selectExpr("a AS node", "b AS label")
-    for merge in reversed(merges):
-        onward = lookup_join(merge, labels.selectExpr("node AS label", "label AS final"), "label", "left")
+    labels = edges.toDF("node", "label").where("false")
+    for merge, n_links in reversed(merges):
+        hot = HotKeys.of(merge, "label", at_most=n_links)
+        onward = lookup_join(merge, labels.toDF("label", "final"), "label", "left", hot)
         labels = onward.select("node", F.coalesce("final", "label").alias("label"))
     return labels
 

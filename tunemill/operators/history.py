@@ -8,56 +8,52 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunemill.operators.ordering import sorted_slices
+from tunemill.operators.skew import HotKeys
+from tunemill.scratch import materialize
 
 
 def versions(sightings: DataFrame, key: str, order: Sequence[str], values: Sequence[str], date: str) -> DataFrame:
     """One row per stretch of sightings with equal ``values``: its ``version``, ``valid_from`` and ``valid_to``.
 
-    A key's sightings may span many sorted slices. Changes are found within each slice, and the slices
-    are stitched together from one summary row each, so no task holds a key's whole history.
+    An ordinary key takes one window. A hot key's sightings are sorted into many slices; changes are found
+    within each slice, and the slices are stitched together, so no task holds that key's whole history.
     """
-    packed = sightings.select(
-        key, F.struct(*order).alias("at"), F.struct(*values).alias("state"), F.struct(date).alias("dated")
-    )
-    in_slice = Window.partitionBy(key, "slice").orderBy("serial")
-    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    runs = (
-        sorted_slices(packed, [key, "at"])
-        .withColumn("is_change", ~F.lag("state").over(in_slice).eqNullSafe(F.col("state")))
+    parts = {"at": order, "state": values, "dated": [date]}
+    packed = materialize(sightings.select(key, *(F.struct(*names).alias(part) for part, names in parts.items())))
+    ordinary, hot = HotKeys.of(packed, key).split(packed, key)
+    runs = _runs(ordinary, [key])
+    if hot is not None:
+        runs = runs.union(_stitched(_runs(sorted_slices(hot, [key, "at"]), [key, "slice"]), key).select(*runs.columns))
+    return runs.selectExpr(key, "version", "state.*", f"dated.{date} AS valid_from", f"next_dated.{date} AS valid_to")
+
+
+def _runs(sightings: DataFrame, group: list[str]) -> DataFrame:
+    """The sightings at which the state changes within a group, numbered, each with the date of the next."""
+    in_order = Window.partitionBy(*group).orderBy("at")
+    return (
+        sightings.withColumn("is_change", ~F.lag("state").over(in_order).eqNullSafe(F.col("state")))
         .where("is_change")
-        .withColumns(
-            {
-                "run": F.row_number().over(in_slice),
-                "next_dated": F.lead("dated").over(in_slice),
-                "n_runs": F.count("*").over(whole_slice),
-                "last_state": F.last("state").over(whole_slice),
-            }
-        )
+        .withColumns({"version": F.row_number().over(in_order), "next_dated": F.lead("dated").over(in_order)})
     )
 
-    across = Window.partitionBy(key).orderBy("slice")
-    later_slices = Window.partitionBy(key).orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
-    carried_over = F.col("carried_over")
-    first_change = F.when(carried_over == 1, F.col("next_dated")).otherwise(F.col("dated"))
-    stitches = (
-        runs.where(F.col("run") == 1)
-        .withColumn("carried_over", F.lag("last_state").over(across).eqNullSafe(F.col("state")).cast("int"))
-        .select(
-            key,
-            "slice",
-            carried_over,
-            (F.sum(F.col("n_runs") - carried_over).over(across) - F.col("n_runs")).alias("version_shift"),
-            F.last(first_change, ignorenulls=True).over(later_slices).alias("later_dated"),
-        )
+
+def _stitched(runs: DataFrame, key: str) -> DataFrame:
+    """Join the runs of consecutive slices. A slice's first run may only carry over the last one before it."""
+    summaries = runs.groupBy(key, "slice").agg(
+        F.count("*").alias("n_runs"),
+        F.min_by(F.struct("state", "dated", "next_dated"), "version").alias("first"),
+        F.max_by("state", "version").alias("last_state"),
     )
-    return (
-        runs.join(stitches, [key, "slice"])
-        .where(F.col("run") > carried_over)
-        .select(
-            key,
-            (F.col("run") + F.col("version_shift")).cast("int").alias("version"),
-            "state.*",
-            F.col("dated")[date].alias("valid_from"),
-            F.coalesce("next_dated", "later_dated")[date].alias("valid_to"),
-        )
+    so_far = Window.partitionBy(key).orderBy("slice")
+    later = Window.partitionBy(key).orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
+    carries_over = F.lag("last_state").over(so_far).eqNullSafe(F.col("first.state"))
+    first_change = F.expr("IF(n_carried = 1, first.next_dated, first.dated)")
+    stitches = summaries.withColumn("n_carried", carries_over.cast("int")).select(
+        key,
+        "slice",
+        "n_carried",
+        (F.expr("sum(n_runs - n_carried)").over(so_far) - F.col("n_runs")).alias("shift"),
+        F.last(first_change, ignorenulls=True).over(later).alias("later_dated"),
     )
+    across = {"version": F.expr("int(version + shift)"), "next_dated": F.coalesce("next_dated", "later_dated")}
+    return runs.join(stitches, [key, "slice"]).where("version > n_carried").withColumns(across)

@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunemill.functions.hashing import fingerprint
 from tunemill.operators.crowds import CROWD_SIZE, CrowdSplit, has_crowds, pairs_sharing_two
 from tunemill.operators.ordering import top_per_group
 from tunemill.operators.products import both_ways, meetings, own_meetings, sum_meetings
@@ -127,7 +128,7 @@ def _best_partners(cells: DataFrame, k: int, measure: _Measure, crowd_size: int)
 
 def _spare_twins(cells: DataFrame, n_kept: int) -> DataFrame:
     """The ``row_id`` of each row that has ``n_kept`` identical rows before it, with the last of those as ``a``."""
-    digest = F.struct(F.bit_xor(F.xxhash64("col_id", "value")), F.bit_xor(F.xxhash64(F.lit("twin"), "value", "col_id")))
+    digest = F.struct(*map(F.bit_xor, fingerprint("col_id", "value")))
     rows = materialize(cells.groupBy("row_id").agg(digest.alias("digest")))
     last_kept = top_per_group(rows, ["digest"], ["row_id"], n_kept).where(F.col("place") == n_kept)
     return lookup_join(rows, last_kept.selectExpr("digest", "row_id AS a"), "digest").where("row_id > a").drop("digest")

@@ -43,6 +43,11 @@ def sum_meetings(met: DataFrame, sums: Mapping[str, Column]) -> DataFrame:
     )
 
 
+def in_order(pairs: DataFrame) -> DataFrame:
+    """The pairs of two different rows, each turned so that ``a < b``."""
+    return pairs.where("a != b").withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
+
+
 def both_ways(pairs: DataFrame, **reversed_values: str) -> DataFrame:
     """Each pair as (a, b) and as (b, a), in one pass. ``name=other`` takes ``name`` from ``other`` when reversed."""
     directions = F.when(F.col("a") == F.col("b"), F.lit([False])).otherwise(F.lit([False, True]))

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunemill.operators.neighbours import correlated_rows, nearest_rows, strongest_rows
-from tunemill.operators.ordering import top_per_group
+from tunemill.operators.ordering import number_rows, top_per_group
 from tunemill.operators.products import both_ways, meetings_of
 from tunemill.operators.ratings import PAIR, by_song, by_user
 from tunemill.operators.skew import lookup_join, tiled_join
 from tunemill.scratch import materialize
 
+# A neighbour with more ratings than this is skimmed where possible. It changes the cost, never the result.
+LONG_RANK = 1_000
 
-def from_similar_users(ratings: DataFrame, n_neighbours: int, n_songs: int) -> DataFrame:
+
+def from_similar_users(ratings: DataFrame, n_neighbours: int, n_songs: int, long_rank: int = LONG_RANK) -> DataFrame:
     """Per user, the unrated songs with the best similarity-weighted mean score among the nearest listeners."""
     nearest = nearest_rows(by_user(ratings), n_neighbours).selectExpr("a AS user_id", "b AS neighbour_id", "similarity")
-    votes = tiled_join(materialize(nearest), ratings.withColumnRenamed("user_id", "neighbour_id"), ["neighbour_id"])
+    votes = _votes(materialize(nearest), ratings.withColumnRenamed("user_id", "neighbour_id"), n_songs, long_rank)
     candidates = (
         votes.groupBy(*PAIR)
         .agg(F.expr("sum(similarity * score) / sum(similarity)").alias("predicted"), F.count("*").alias("support"))
@@ -29,6 +32,37 @@ def from_similar_users(ratings: DataFrame, n_neighbours: int, n_songs: int) -> D
     )
 
 
+def _votes(nearest: DataFrame, ranks: DataFrame, n_songs: int, long_rank: int) -> DataFrame:
+    """Each user's neighbours joined with their scores, for all songs that could make the user's list.
+
+    A song that only one neighbour has is predicted by that score alone. So of a neighbour with far more
+    ratings than the user and the other neighbours together, only the best-scored songs and the songs of
+    those others are needed.
+    """
+    lengths = ranks.groupBy("neighbour_id").agg(F.count("*").alias("length"))
+    if lengths.where(F.col("length") > long_rank).isEmpty():
+        return tiled_join(nearest, ranks, ["neighbour_id"])
+
+    sized = lookup_join(nearest, lengths, "neighbour_id").join(lengths.toDF("user_id", "own_length"), "user_id")
+    depth = n_songs + F.col("own_length") + F.sum("length").over(Window.partitionBy("user_id")) - F.col("length")
+    is_skimmed = F.col("length") > F.greatest(2 * depth, F.lit(long_rank))
+    planned = materialize(sized.select(*nearest.columns, F.when(is_skimmed, depth).alias("depth")))
+    skimmed = planned.where("depth IS NOT NULL")
+    in_full = tiled_join(planned.where("depth IS NULL"), ranks, ["neighbour_id"])
+
+    long_ranks = lookup_join(ranks, skimmed.select("neighbour_id").distinct(), "neighbour_id")
+    best_first = number_rows(long_ranks, ["neighbour_id", F.desc("score"), "song_id"]).rows
+    starts = best_first.groupBy("neighbour_id").agg(F.min("ix").alias("start"))
+    from_the_top = (
+        lookup_join(skimmed, starts, "neighbour_id")
+        .selectExpr("user_id", "explode(sequence(start, start + depth - 1)) AS ix")
+        .join(best_first, "ix")
+    )
+    from_others = in_full.join(skimmed, "user_id", "left_semi")
+    needed = from_the_top.select(*PAIR).union(from_others.select(*PAIR)).distinct()
+    return in_full.unionByName(needed.join(skimmed, "user_id").join(ranks, ["neighbour_id", "song_id"]))
+
+
 def from_similar_songs(ratings: DataFrame, n_neighbours: int, n_songs: int) -> DataFrame:
     """Per user, the unrated songs most strongly tied to their own: the sum of score times affinity."""
     ties = strongest_rows(by_song(ratings), n_neighbours).selectExpr("a AS song_id", "b AS neighbour_id", "affinity")

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from tunemill.functions import strict_json
 from tunemill.functions.text import gender_label, join_ids, join_texts, strip_space
 from tunemill.functions.times import from_epoch_millis, from_time_text
+from tunemill.operators.skew import spread
 from tunemill.sources import schemas
 
 
@@ -68,17 +69,16 @@ def ranked_songs(ranks: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def ranked_songs_by_category(ranks: DataFrame, weekly_list: bool = False) -> DataFrame:
+def ranked_songs_by_category(ranks: DataFrame, weekly_list: str | None = None) -> DataFrame:
     """Ranked songs under each category, with ``copy`` 0 for all time and 1 for last week.
 
-    The stored relation files the all-time list under both categories. With ``weekly_list``, last
-    week comes from the site's own weekly list instead.
+    The stored relation files the all-time list under both categories. ``weekly_list`` names a column
+    from which to take last week instead.
     """
-    categories = F.posexplode(F.array(*map(F.lit, schemas.CATEGORIES))).alias("copy", "category")
-    if not weekly_list:
+    categories = F.posexplode(F.lit(list(schemas.CATEGORIES))).alias("copy", "category")
+    if weekly_list is None:
         return ranked_songs(ranks).select("*", categories)
-    week = strict_json.sound_elements(strict_json.member(F.col("document"), "weekData"), schemas.RANKED_SONG)
-    elements = F.when(F.col("category") == schemas.LAST_WEEK, week).otherwise(F.col("elements"))
+    elements = F.when(F.col("category") == schemas.LAST_WEEK, F.col(weekly_list)).otherwise(F.col("elements"))
     return ranked_songs(ranks.select("*", categories).withColumn("elements", elements), "copy", "category")
 
 
@@ -129,7 +129,7 @@ _STORED_NAMES = {"cate": "category", "artist_id": "artist_ids", "artist_name": "
 
 
 def _messages(queue_items: DataFrame, results: ResultList) -> DataFrame:
-    waiting = queue_items.where(F.col("queue_name") == results.name)
+    waiting = spread(queue_items.where(F.col("queue_name") == results.name))
     renamed = waiting.select(F.col("queue_name").alias("source"), F.col("item_seq").alias("arrival_seq"), "message")
     return strict_json.with_document(renamed, F.col("message"))
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from tunemill.functions import strict_json
+from tunemill.operators.skew import spread
 from tunemill.sources import schemas
 
 # What the site answers when a user keeps their listening private ("no permission to access").
@@ -33,7 +34,10 @@ ROUTES = {
 
 @dataclass(frozen=True)
 class ResponseKind:
-    """How the responses to one kind of request are read."""
+    """How the responses to one kind of request are read.
+
+    ``further_arrays`` are read like ``array``, into columns of their name, but never affect the verdict.
+    """
 
     name: str
     key: str
@@ -42,15 +46,24 @@ class ResponseKind:
     paged: bool = False
     can_be_refused: bool = False
     skips_bad_elements: bool = False
+    further_arrays: tuple[str, ...] = ()
 
     @property
     def table(self) -> str:
         """The table in which these responses land."""
         return f"{self.name}_responses"
 
+    @property
+    def body_schema(self) -> StructType:
+        """The parts of a flawless body."""
+        fields = dict.fromkeys(["code", "total"] if self.paged else ["code"], LongType())
+        fields |= dict.fromkeys([self.array, *self.further_arrays], ArrayType(self.element))
+        return StructType([StructField(name, data_type, nullable=False) for name, data_type in fields.items()])
+
 
 COMMENTS = ResponseKind("comment", "song_id", "comments", schemas.COMMENT, paged=True)
 RANKS = ResponseKind("rank", "user_id", "allData", schemas.RANKED_SONG, can_be_refused=True, skips_bad_elements=True)
+RANKS_WITH_WEEK = replace(RANKS, further_arrays=("weekData",))
 PLAY_LISTS = ResponseKind("playlist", "user_id", "playlist", schemas.PLAY_LIST, can_be_refused=True)
 
 
@@ -72,18 +85,22 @@ def transport_failure(kind: ResponseKind) -> Column:
 def triage(responses: DataFrame, kind: ResponseKind) -> DataFrame:
     """Parse and judge each response where it lies, without a shuffle.
 
-    Adds ``reason`` and ``route``; the parsed ``document`` and its ``total``; ``elements``, the typed
-    array with null for each bad element; and ``problems``, which says what is wrong with those.
+    Adds ``reason`` and ``route``, the body's ``total``, ``elements`` (the typed array, with null for each
+    bad element) and ``problems`` (what is wrong with those). Most bodies are flawless and take one fast
+    parse; only the others are examined value by value, as ``document``.
     """
-    failure = transport_failure(kind)
+    failure, is_flawless = F.col("failure"), F.col("flawless").isNotNull()
     document, problems = F.col("document"), F.col("problems")
     array, code = strict_json.member(document, kind.array), strict_json.member(document, "code")
     total = strict_json.scalar(strict_json.member(document, "total"), LongType())
 
-    parsed = strict_json.with_document(responses, F.when(failure.isNull(), F.col("body")))
+    parsed = strict_json.evaluate_once(responses, "failure", transport_failure(kind))
+    parsed = strict_json.with_flawless(parsed, F.when(failure.isNull(), F.col("body")), kind.body_schema)
+    parsed = strict_json.with_document(parsed, F.when(~is_flawless & failure.isNull(), F.col("body")))
     checked = strict_json.evaluate_once(parsed, "problems", strict_json.element_problems(array, kind.element))
     reason = (
-        F.when(failure.isNotNull(), failure)
+        F.when(is_flawless, F.when(F.col("flawless.code") == 200, "ok").otherwise("wrong_code"))
+        .when(failure.isNotNull(), failure)
         .when(F.coalesce(F.col("body"), F.lit("")) == "", "empty")
         .when(document.isNull(), "bad_json")
         .when(~strict_json.is_object(document), "not_object")
@@ -95,14 +112,21 @@ def triage(responses: DataFrame, kind: ResponseKind) -> DataFrame:
         reason = reason.when(F.array_min(problems).isNotNull(), "bad_element")
     if kind.paged:
         reason = reason.when(total.isNull(), "missing_total")
-    routes = F.create_map(*(F.lit(word) for pair in ROUTES.items() for word in pair))
-    return strict_json.evaluate_once(checked, "reason", reason.otherwise("ok")).withColumns(
-        {
-            "route": routes[F.col("reason")],
-            "total": total,
-            "elements": strict_json.sound_elements(array, kind.element, problems),
-        }
-    )
+
+    def elements(key: str, known_problems: Column | None = None) -> Column:
+        examined = strict_json.sound_elements(strict_json.member(document, key), kind.element, known_problems)
+        return F.coalesce(f"flawless.{key}", examined)
+
+    no_problems = F.array_repeat(F.lit(None), F.array_size(f"flawless.{kind.array}"))
+    findings = {
+        "route": F.map_from_arrays(F.lit(list(ROUTES)), F.lit(list(ROUTES.values())))[F.col("reason")],
+        "total": F.coalesce("flawless.total", total) if kind.paged else F.lit(None).cast("bigint"),
+        "elements": elements(kind.array, problems),
+        "problems": F.coalesce(problems, no_problems),
+        **{key: elements(key) for key in kind.further_arrays},
+    }
+    judged = strict_json.evaluate_once(checked, "reason", reason.otherwise("ok"))
+    return judged.withColumns(findings).drop("failure", "flawless")
 
 
 def usable(responses: DataFrame, kind: ResponseKind, repeats: bool = False) -> DataFrame:
@@ -112,7 +136,7 @@ def usable(responses: DataFrame, kind: ResponseKind, repeats: bool = False) -> D
     shuffling the bodies.
     """
     answered = responses.where(F.col("status") == 200)
-    return triage(answered if repeats else delivered_once(answered), kind).where(F.col("reason") == "ok")
+    return triage(spread(answered) if repeats else delivered_once(answered), kind).where(F.col("reason") == "ok")
 
 
 def request_log(triaged: DataFrame, kind: ResponseKind, *extra: str) -> DataFrame:
@@ -124,14 +148,14 @@ def request_log(triaged: DataFrame, kind: ResponseKind, *extra: str) -> DataFram
         (F.col("page") if kind.paged else F.lit(1)).alias("page"),
         "reason",
         "route",
-        F.when(F.lit(kind.paged) & (F.col("reason") == "ok"), F.col("total")).alias("total"),
+        F.when(F.col("reason") == "ok", F.col("total")).alias("total"),
         *extra,
     )
 
 
 def bad_elements(responses: DataFrame, kind: ResponseKind) -> DataFrame:
     """Every bad element of an otherwise readable response, with its problem and its JSON text."""
-    triaged = triage(responses.where(F.col("status") == 200), kind)
+    triaged = triage(spread(responses.where(F.col("status") == 200)), kind)
     affected = triaged.where(F.col("reason").isin("ok", "bad_element") & F.array_min("problems").isNotNull())
     values = strict_json.entries(strict_json.member(F.col("document"), kind.array))
     listed = F.arrays_zip(F.col("problems").alias("problem"), values.alias("value"))

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from tunemill.operators.factors import FactorModel
@@ -17,94 +18,109 @@ from tunemill.scratch import materialize, materialize_measured
 # Users and songs are scored in tiles of about this many of each.
 TILE_SIZE = 1024
 _WIDENING = 16
+_TILE = ["song_group", "user_group"]
 _LENGTH = "sqrt(aggregate(features, 0D, (sum, entry) -> sum + double(entry) * entry)) AS length"
 
 
 def best_unheard(model: FactorModel, heard: DataFrame, k: int, tile_size: int = TILE_SIZE) -> DataFrame:
     """For every user, exactly the ``k`` songs of greatest ``preference`` that are not among their ``heard`` ones.
 
-    A preference is at most the product of the two factor lengths (Teflioudi, Gemulla and Mykytiuk, 2015).
-    Songs are therefore searched from the longest down, in widening passes, and a user leaves the search
-    once no song further down could beat their k-th.
+    A preference is the song's offset plus a dot product, which is at most the product of the two lengths
+    (Teflioudi, Gemulla and Mykytiuk, 2015). Songs are therefore searched from the most promising down, in
+    widening passes, and a user leaves the search once no song further down could beat their k-th.
     """
-    ordered = number_rows(model.songs.selectExpr("song_id", "features", _LENGTH), [F.desc("length"), "song_id"])
-    songs = ordered.rows.withColumn("tile", F.floor(F.col("ix") / tile_size))
-    n_tiles = math.ceil(ordered.sizes.total() / tile_size)
-    heard_in_tile = lookup_join(heard.select("user_id", "song_id"), songs.select("song_id", "tile"), "song_id")
-    heard_lists = materialize(heard_in_tile.groupBy("user_id", "tile").agg(F.collect_list("song_id").alias("heard")))
-
-    searching, figures = materialize_measured(
-        model.users.selectExpr("user_id", "features", _LENGTH), n_users=F.count("*")
+    users = model.users.selectExpr("user_id", "features", _LENGTH, "double('-inf') AS to_beat")
+    searching, figures = materialize_measured(users, n_users=F.count("*"), usual_length=F.avg("length"))
+    promise = F.col("offset") + F.col("length") * F.lit(figures["usual_length"])
+    ordered = number_rows(model.songs.selectExpr("*", _LENGTH), [promise.desc(), "song_id"])
+    songs = ordered.rows.withColumn("song_group", F.floor(F.col("ix") / tile_size))
+    n_song_groups = math.ceil(ordered.sizes.total() / tile_size)
+    heard_lists = materialize(
+        lookup_join(heard.select("user_id", "song_id"), songs.select("song_id", "song_group"), "song_id")
+        .groupBy("user_id", "song_group")
+        .agg(F.collect_list("song_id").alias("heard"))
     )
-    best, tiles = None, range(0, 1)
+
+    best, song_groups = None, range(1)
     while True:
-        found = _score_tiles(
-            searching, songs, heard_lists, tiles, math.ceil(figures["n_users"] / tile_size), k, tile_size
-        )
+        user_groups = range(max(math.ceil(figures["n_users"] / tile_size), 1))
+        tiles = _pair_up(searching, songs, heard_lists, user_groups, song_groups, rows_per_tile=tile_size * k)
+        found = tiles.applyInArrow(_tile_scorer(k), "user_id bigint, song_id bigint, preference double")
         candidates = found if best is None else found.union(best.drop("place"))
         best = materialize(top_per_group(candidates, ["user_id"], [F.desc("preference"), "song_id"], k))
-        if tiles.stop >= n_tiles:
+        if song_groups.stop >= n_song_groups:
             break
-        longest_left = songs.where(F.col("tile") == tiles.stop).agg(F.max("length")).scalar()
-        last = best.where(F.col("place") == k).select("user_id", "preference")
-        undecided = searching.join(last, "user_id", "left").where(
-            F.col("preference").isNull() | (F.col("preference") < F.col("length") * longest_left)
+        undecided = _undecided(
+            searching, best.where(F.col("place") == k), songs.where(F.col("song_group") >= song_groups.stop)
         )
-        searching, figures = materialize_measured(undecided.drop("preference"), n_users=F.count("*"))
+        searching, figures = materialize_measured(undecided, n_users=F.count("*"))
         if not figures["n_users"]:
             break
-        tiles = range(tiles.stop, min(tiles.stop * _WIDENING, n_tiles))
+        song_groups = range(song_groups.stop, min(song_groups.stop * _WIDENING, n_song_groups))
     return best.select("user_id", "place", "song_id", "preference")
 
 
-def _score_tiles(
-    users: DataFrame, songs: DataFrame, heard_lists: DataFrame, tiles: range, n_user_groups: int, k: int, tile_size: int
-) -> DataFrame:
-    """Each user's ``k`` best unheard songs within each of the ``tiles``."""
+def _undecided(users: DataFrame, last_places: DataFrame, songs_left: DataFrame) -> DataFrame:
+    """The users for whom a song not yet scored might beat the last on their list, which is ``to_beat``."""
+    offset, length = songs_left.agg(F.max("offset"), F.max("length")).first()
+    raised = users.join(last_places, "user_id", "left").withColumn("to_beat", F.coalesce("preference", "to_beat"))
+    return raised.where(F.col("to_beat") < offset + length * F.col("length")).select(*users.columns)
 
-    def score(some_users: pa.Table, some_songs: pa.Table) -> pa.Table:
-        def factors(table: pa.Table) -> np.ndarray:
-            return table["features"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(table), -1)
 
-        user_ids = some_users["user_id"].to_numpy()
-        if not len(some_users) or not len(some_songs):
-            return pa.table({"user_id": user_ids[:0], "song_id": user_ids[:0], "preference": np.empty(0)})
-        some_songs = some_songs.sort_by("song_id")
-        song_ids = some_songs["song_id"].to_numpy()
-        scores = factors(some_users) @ factors(some_songs).T
-        heard = some_users["heard"].combine_chunks()
-        scores[heard.value_parent_indices().to_numpy(), np.searchsorted(song_ids, heard.flatten().to_numpy())] = -np.inf
-        columns = np.argpartition(-scores, min(k, len(song_ids)) - 1, axis=1)[:, :k]
-        top = np.take_along_axis(scores, columns, axis=1)
-        unheard = np.isfinite(top)
-        return pa.table(
-            {
-                "user_id": user_ids[unheard.nonzero()[0]],
-                "song_id": song_ids[columns[unheard]],
-                "preference": top[unheard],
-            }
-        )
+def _pair_up(
+    users: DataFrame,
+    songs: DataFrame,
+    heard_lists: DataFrame,
+    user_groups: range,
+    song_groups: range,
+    rows_per_tile: int,
+) -> PandasCogroupedOps:
+    """Bring each group of users together with each of the given groups of songs."""
+
+    def each(groups: range) -> Column:
+        return F.explode(F.sequence(F.lit(groups.start).cast("bigint"), F.lit(groups.stop - 1)))
 
-    n_user_groups = max(n_user_groups, 1)
     user_side = (
-        users.withColumn("tile", F.explode(F.sequence(F.lit(tiles.start).cast("bigint"), F.lit(tiles.stop - 1))))
-        .join(heard_lists, ["user_id", "tile"], "left")
-        .select(
-            "tile",
-            F.pmod(F.xxhash64("user_id"), F.lit(n_user_groups)).alias("user_group"),
-            "user_id",
-            "features",
-            "heard",
-        )
+        users.withColumn("user_group", F.pmod(F.xxhash64("user_id"), F.lit(len(user_groups))))
+        .withColumn("song_group", each(song_groups))
+        .join(heard_lists, ["user_id", "song_group"], "left")
+        .select(*_TILE, "user_id", "features", "to_beat", "heard")
+    )
+    song_side = (
+        songs.where(F.col("song_group").between(song_groups.start, song_groups.stop - 1))
+        .withColumn("user_group", each(user_groups))
+        .select(*_TILE, "song_id", "features", "offset")
     )
-    each_group = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n_user_groups - 1))).alias("user_group")
-    song_side = songs.where(F.col("tile").between(tiles.start, tiles.stop - 1)).select(
-        "tile", each_group, "song_id", "features"
+    n_tasks = task_count(users.sparkSession, len(user_groups) * len(song_groups) * rows_per_tile)
+    grouped_users, grouped_songs = (
+        side.repartition(n_tasks, *_TILE).groupBy(*_TILE) for side in (user_side, song_side)
     )
-    n_tasks = task_count(users.sparkSession, len(tiles) * n_user_groups * tile_size * k)
-    keys = ["tile", "user_group"]
-    grouped_users, grouped_songs = (side.repartition(n_tasks, *keys).groupBy(*keys) for side in (user_side, song_side))
-    return grouped_users.cogroup(grouped_songs).applyInArrow(score, "user_id bigint, song_id bigint, preference double")
+    return grouped_users.cogroup(grouped_songs)
+
+
+def _tile_scorer(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The function that finds each user's ``k`` best unheard songs within a tile."""
+
+    def factors(table: pa.Table) -> np.ndarray:
+        return table["features"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(table), -1)
+
+    def score(users: pa.Table, songs: pa.Table) -> pa.Table:
+        songs = songs.sort_by("song_id")
+        user_ids, to_beat = users["user_id"].to_numpy(), users["to_beat"].to_numpy()
+        song_ids = songs["song_id"].to_numpy()
+        if not len(users) or not len(songs):
+            return pa.table({"user_id": user_ids[:0], "song_id": song_ids[:0], "preference": np.empty(0)})
+        scores = factors(users) @ factors(songs).T + songs["offset"].to_numpy()
+        heard = users["heard"].combine_chunks()
+        scores[heard.value_parent_indices().to_numpy(), np.searchsorted(song_ids, heard.flatten().to_numpy())] = -np.inf
+
+        gaining = np.flatnonzero(scores.max(axis=1) > to_beat)
+        columns = np.argpartition(-scores[gaining], min(k, len(songs)) - 1, axis=1)[:, :k]
+        rows, columns = np.repeat(gaining, columns.shape[1]), columns.ravel()
+        top = pa.table({"user_id": user_ids[rows], "song_id": song_ids[columns], "preference": scores[rows, columns]})
+        return top.filter(scores[rows, columns] > to_beat[rows])
+
+    return score
 
 
 def popularity_hits(training: DataFrame, held_out: DataFrame, k: int) -> DataFrame:

@@ -44,9 +44,12 @@ def squared_distances(cells: DataFrame) -> DataFrame:
 
 def squared_distances_of(row_ids: DataFrame, cells: DataFrame) -> DataFrame:
     """:func:`squared_distances` of only those pairs that involve one of the distinct ``row_ids``."""
-    chosen = materialize(cells.join(row_ids, "row_id", "left_semi"))
-    sums = sum_meetings(meetings(chosen, cells).where("a != b"), distance_sums())
-    return sums.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")}).distinct()
+    marked = lookup_join(cells, row_ids.withColumn("is_chosen", F.lit(True)), "row_id", "left")
+    marked = materialize(marked.withColumn("value", F.struct("value", "is_chosen")))
+    # Two chosen rows meet from both sides, and one of the two meetings is enough.
+    met = meetings(marked.where("value.is_chosen"), marked).where("y.is_chosen IS NULL OR a < b")
+    ordered = met.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "x.value AS x", "y.value AS y")
+    return sum_meetings(ordered, distance_sums())
 
 
 def euclidean(cells: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ ROWS_PER_TASK = 4_000_000
 MAX_TASKS = 100_000
 _PIECES_PER_TASK = 4
 _SMALLEST_PIECE = 1_000
+_FEW_ROWS = 50_000
 
 
 def task_count(spark: SparkSession, n_rows: float) -> int:
@@ -29,6 +30,12 @@ def task_count(spark: SparkSession, n_rows: float) -> int:
     return max(1, busy_cores, min(math.ceil(n_rows / ROWS_PER_TASK), MAX_TASKS))
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal out a scan that has too few splits to occupy the cores, as a few well-compressed files do."""
+    n_cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(n_cores) if 3 * scan.rdd.getNumPartitions() < 2 * n_cores else scan
+
+
 def _piece_size(spark: SparkSession, n_rows: float) -> float:
     return max(n_rows / (_PIECES_PER_TASK * task_count(spark, n_rows)), _SMALLEST_PIECE)
 
@@ -49,8 +56,13 @@ class HotKeys:
     pieces: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str) -> HotKeys:
-        """Count the rows per key; null counts as a key, since outer joins keep it."""
+    def of(cls, rows: DataFrame, key: str, at_most: int | None = None) -> HotKeys:
+        """Count the rows per key; null counts as a key, since outer joins keep it.
+
+        ``at_most``, a known bound on the number of rows, saves the count when they are too few to matter.
+        """
+        if at_most is not None and at_most <= _FEW_ROWS:
+            return cls(at_most, None)
         counts = rows.groupBy(F.col(key).alias("hot_key")).agg(F.count("*").alias("n_rows"))
         total, largest = counts.agg(F.sum("n_rows"), F.max("n_rows")).first()
         limit = _piece_size(rows.sparkSession, total or 0)
@@ -73,6 +85,13 @@ class HotKeys:
         """Send each row of a hot key to all of its pieces."""
         return self._salted(lookup, key, _each_of(F.col("n_pieces")))
 
+    def split(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of ordinary keys, and those of hot keys if there are any."""
+        if self.pieces is None:
+            return rows, None
+        is_hot, pieces = F.col(key).eqNullSafe(F.col("hot_key")), F.broadcast(self.pieces)
+        return rows.join(pieces, is_hot, "left_anti"), rows.join(pieces, is_hot, "left_semi")
+
     def join_columns(self, key: str) -> list[str]:
         """The columns on which scattered and repeated rows meet."""
         return [key] if self.pieces is None else [key, "salt"]
@@ -110,13 +129,12 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
 
     The number of tasks follows the size of the result, which Spark cannot see from the inputs. The
     matches of a hot key are cut into a grid of tiles: a left row goes to one grid row, a right row to
-    one grid column, and each match is made in exactly one tile. Both sides are read twice.
+    one grid column, and each match is made in exactly one tile. Keys are not null. Both sides are read twice.
     """
     spark, keys = left.sparkSession, list(keys)
     sides = left.select(*keys, F.lit(1.0).alias("is_left")).union(right.select(*keys, F.lit(0.0)))
     sizes = (
-        sides.dropna(subset=keys)
-        .groupBy(*keys)
+        sides.groupBy(*keys)
         .agg(F.sum("is_left").alias("n_left"), F.sum(1 - F.col("is_left")).alias("n_right"))
         .withColumn("work", (F.col("n_left") + 1) * (F.col("n_right") + 1))
     )

@@ -7,11 +7,13 @@ own small Gram matrix is ever collected.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,44 +35,36 @@ class Directions:
 
 def strongest_directions(cells: DataFrame, k: int, tolerance: float = 0.01, max_passes: int = 200) -> Directions:
     """The ``k`` strongest directions, or as many as the rank, each value within the relative ``tolerance``."""
+    if cells.isEmpty():
+        nothing = F.array().cast("array<double>").alias("coordinates")
+        return Directions([], cells.select("row_id", nothing), cells.select("col_id", nothing))
+
     width = 2 * k + 4
-    start = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda seed: F.xxhash64("row_id", seed) / 2.0**63)
-    block = cells.select("row_id").distinct().select(
-        "row_id", start.alias("current"), F.array_repeat(F.lit(0.0), width).alias("previous")
-    )
+    noise = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda seed: F.xxhash64("row_id", seed) / 2.0**63)
+    start = {"current": noise, "previous": F.array_repeat(F.lit(0.0), width)}
+    block = materialize(cells.select("row_id").distinct().withColumns(start))
 
     with repeated_lookups(cells, "row_id") as by_row, repeated_lookups(cells, "col_id") as by_column:
         for _ in range(max_passes):
-            per_column = by_row(block.drop("previous")).groupBy("col_id").agg(
-                _weighted_sum("current", width).alias("image")
-            )
-            per_row = by_column(per_column).groupBy("row_id").agg(_weighted_sum("image", width).alias("image"))
+            per_column = _weighted_sums(by_row(block), "col_id", "current", width)
+            per_row = _weighted_sums(by_column(per_column), "row_id", "image", width)
             state = materialize(block.join(per_row, "row_id"))
             squares, residuals, rotation = _ritz_pairs(_gram(state, F.concat("current", "image"), 2 * width))
-            if not squares.size:
-                nothing = F.array().cast("array<double>").alias("coordinates")
-                return Directions([], *(cells.select(key, nothing).distinct() for key in ("row_id", "col_id")))
             if np.all(residuals[:k] <= 2 * tolerance * squares[:k] + _NOISE * squares[0]):
                 break
-            mixed = _times(F.concat("current", "image", "previous"), _next_block(squares, residuals, rotation))
+            both = _times(F.concat("current", "image", "previous"), _next_block(squares, residuals, rotation))
             width = squares.size
-            block = state.select("row_id", mixed.alias("both")).select(
-                "row_id", F.slice("both", 1, width).alias("current"), F.slice(
-                    "both", width + 1, width
-                ).alias("previous")
-            )
+            halves = {"current": F.slice("both", 1, width), "previous": F.slice("both", width + 1, width)}
+            block = materialize(state.select("row_id", both.alias("both")).withColumns(halves).drop("both"))
         else:
             raise RuntimeError(f"The singular values did not settle in {max_passes} passes.")
 
     values = np.sqrt(squares[:k])
-    units = materialize(state.select("row_id", _times(F.col("current"), rotation[:, :k]).alias("unit")))
-    rows = units.select(
-        "row_id", F.zip_with("unit", F.lit(values.tolist()), lambda entry, value: entry * value).alias("coordinates")
-    )
-    columns = lookup_join(cells, units, "row_id").groupBy("col_id").agg(
-        _weighted_sum("unit", values.size).alias("coordinates")
-    )
-    return Directions(values.tolist(), rows, columns)
+    coordinates = _times(F.col("current"), rotation[:, :k] * values)
+    rows = materialize(state.select("row_id", coordinates.alias("coordinates")))
+    images = _weighted_sums(lookup_join(cells, rows, "row_id"), "col_id", "coordinates", values.size)
+    rescaled = F.zip_with("image", F.lit(values.tolist()), lambda entry, value: entry / value)
+    return Directions(values.tolist(), rows, images.select("col_id", rescaled.alias("coordinates")))
 
 
 def _ritz_pairs(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -102,8 +96,10 @@ def _next_block(squares: np.ndarray, residuals: np.ndarray, rotation: np.ndarray
     return np.block([[-centre * mix, mix], [mix, none], [-(centre**2) / 4 * mix, none]])
 
 
-def _weighted_sum(vector: str, width: int) -> Column:
-    return F.expr(f"array({', '.join(f'sum(value * {vector}[{at}])' for at in range(width))})")
+def _weighted_sums(cells: DataFrame, key: str, vector: str, width: int) -> DataFrame:
+    """Per ``key``, the ``image``: the sum of its cells' vectors, each times the cell's value."""
+    sums = ", ".join(f"sum(value * {vector}[{at}])" for at in range(width))
+    return cells.groupBy(key).agg(F.expr(f"array({sums})").alias("image"))
 
 
 def _times(vectors: Column, matrix: np.ndarray) -> Column:
@@ -118,15 +114,5 @@ def _times(vectors: Column, matrix: np.ndarray) -> Column:
 
 
 def _gram(rows: DataFrame, vectors: Column, width: int) -> np.ndarray:
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((width, width))
-        for batch in batches:
-            block = batch.column(0).flatten().to_numpy().reshape(-1, width)
-            total += block.T @ block
-        yield pa.record_batch({"at": np.arange(total.size), "entry": total.ravel()})
-
-    parts = rows.select(vectors.alias("vector")).mapInArrow(add_up, "at bigint, entry double")
-    sums = parts.groupBy("at").agg(F.sum("entry").alias("entry")).toArrow()
-    gram = np.zeros(width * width)
-    gram[sums["at"].to_numpy()] = sums["entry"].to_numpy()
-    return gram.reshape(width, width)
+    dense = MLUtils.convertVectorColumnsFromML(rows.select(array_to_vector(vectors).alias("vector")))
+    return RowMatrix(dense, numCols=width).computeGramianMatrix().toArray()

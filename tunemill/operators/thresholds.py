@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunemill.operators.crowds import CROWD_SIZE, CrowdSplit, has_crowds
-from tunemill.operators.products import meetings_of, own_meetings, sum_meetings
+from tunemill.operators.products import in_order, meetings_of, own_meetings, sum_meetings
 from tunemill.operators.skew import lookup_join, tiled_join
 from tunemill.scratch import materialize
 
@@ -73,7 +73,7 @@ def jaccard_pairs(cells: DataFrame, threshold: float) -> DataFrame:
     pairs = sum_meetings(
         meetings_of(candidates, cells, cells), {"jaccard": F.expr("count(*) / (max(sizes) - count(*))")}
     )
-    return pairs.where(F.col("jaccard") >= threshold).withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
+    return in_order(pairs.where(F.col("jaccard") >= threshold))
 
 
 def _with_remaining(cells: DataFrame, weight: Column, summaries: DataFrame | None = None) -> DataFrame:

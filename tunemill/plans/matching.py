@@ -58,9 +58,11 @@ def _titles_and_links(spark: SparkSession, data_dir: DataDir) -> tuple[DataFrame
 def song_name_matches(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Pairs of songs by the same artists whose names nearly agree: likely duplicates or re-releases."""
     songs, links = _titles_and_links(spark, data_dir)
-    shared_titles = songs.where("song_id != title_id").selectExpr(
-        "title_id AS a", "title_id AS b", "0 AS distance"
-    ).distinct()
+    shared_titles = (
+        songs.where("song_id != title_id")
+        .selectExpr("title_id AS a", "title_id AS b", "0 AS distance")
+        .distinct()
+    )
     song = F.struct("song_id", "name")
     half = tiled_join(links.union(shared_titles), songs.select(F.col("title_id").alias("a"), song.alias("one")), ["a"])
     pairs = tiled_join(materialize(half), songs.select(F.col("title_id").alias("b"), song.alias("other")), ["b"])

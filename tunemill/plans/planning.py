@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tunemill.operators import pages, worklists
 from tunemill.operators.ordering import number_rows
 from tunemill.operators.responses import COMMENTS, RANKS, ResponseKind, delivered_once, request_log, triage, usable
+from tunemill.operators.skew import spread
 from tunemill.scratch import materialize
 from tunemill.sources.outputs import Outputs
 from tunemill.sources.schemas import QUEUE_NAMES
@@ -78,7 +79,7 @@ def comment_page_fanout(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def retry_worklist(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Queue again the comment pages and users whose last response failed, in the order of their failure."""
     comments, ranks = (
-        delivered_once(request_log(triage(read_table(spark, data_dir, kind.table), kind), kind))
+        delivered_once(request_log(triage(spread(read_table(spark, data_dir, kind.table)), kind), kind))
         for kind in (COMMENTS, RANKS)
     )
     queued = number_rows(worklists.failed_jobs(comments.union(ranks)), ["arrival_seq"], kind="source").rows

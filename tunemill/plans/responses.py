@@ -10,7 +10,17 @@ from pyspark.sql import functions as F
 from tunemill.functions.text import join_texts
 from tunemill.functions.times import time_text
 from tunemill.operators import records
-from tunemill.operators.responses import COMMENTS, PLAY_LISTS, RANKS, bad_elements, delivered_once, triage, usable
+from tunemill.operators.responses import (
+    COMMENTS,
+    PLAY_LISTS,
+    RANKS,
+    RANKS_WITH_WEEK,
+    bad_elements,
+    delivered_once,
+    triage,
+    usable,
+)
+from tunemill.operators.skew import spread
 from tunemill.plans.loads import parsed_batch
 from tunemill.session import run_together
 from tunemill.sources.outputs import Outputs
@@ -24,14 +34,14 @@ def _if_usable(count: Column) -> Column:
 
 def comment_response_triage(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """For each comment response, whether it is parsed, retried, rejected or dropped, and why."""
-    triaged = triage(read_table(spark, data_dir, COMMENTS.table), COMMENTS)
+    triaged = triage(spread(read_table(spark, data_dir, COMMENTS.table)), COMMENTS)
     counts = [_if_usable(F.col("total")).alias("total"), _if_usable(F.size("problems")).alias("n_comments")]
     return delivered_once(triaged.select("arrival_seq", "song_id", "page", "reason", "route", *counts))
 
 
 def rank_response_triage(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """For each rank response, what happens to it and why, with its numbers of sound and skipped songs."""
-    triaged = triage(read_table(spark, data_dir, RANKS.table), RANKS)
+    triaged = triage(spread(read_table(spark, data_dir, RANKS.table)), RANKS)
     n_skipped = F.size(F.array_compact("problems"))
     counts = [_if_usable(F.size("problems") - n_skipped).alias("n_songs"), _if_usable(n_skipped).alias("n_skipped")]
     return delivered_once(triaged.select("arrival_seq", "user_id", "reason", "route", *counts))
@@ -51,8 +61,8 @@ def comments_flatten(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 def ranked_songs_flatten_weekly(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every ranked song as one flat record, with 'last_week' taken from the site's own weekly list."""
-    ranks = usable(read_table(spark, data_dir, RANKS.table), RANKS)
-    return records.ranked_songs_by_category(ranks, weekly_list=True).drop("copy", "artists", "create_date")
+    ranks = usable(read_table(spark, data_dir, RANKS.table), RANKS_WITH_WEEK)
+    return records.ranked_songs_by_category(ranks, weekly_list="weekData").drop("copy", "artists", "create_date")
 
 
 def playlist_extract(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:

@@ -101,7 +101,6 @@ def user_profile_history(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     seen = records.with_text_codes(records.comment_sightings(pages)).where(F.col("user_id").isNotNull())
     landed = seen.select("user_id", *PROFILE, "create_date", "arrival_seq", "position", F.lit(True).alias("is_landed"))
     stored = inputs.users(spark, data_dir).select("user_id", *PROFILE, "create_date", F.lit(False).alias("is_landed"))
-    # Sorting samples its input first; without the table in between, the pages would be parsed twice.
-    sightings = materialize(landed.unionByName(stored, allowMissingColumns=True))
+    sightings = landed.unionByName(stored, allowMissingColumns=True)
     order = ["is_landed", "create_date", "arrival_seq", "position"]
     return history.versions(sightings, "user_id", order, PROFILE, "create_date")

@@ -58,9 +58,8 @@ def start_user_frontier(landing: Landing) -> StreamingQuery:
 
     def queue_new_commenters(pages: DataFrame) -> None:
         sightings = records.comment_sightings(usable(pages, COMMENTS, repeats=True)).where(F.col("user_id").isNotNull())
-        with temporary_table(
-            sightings.selectExpr("user_id", "arrival_seq", "song_id", "create_date AS fetched_at")
-        ) as seen:
+        commenters = sightings.selectExpr("user_id", "arrival_seq", "song_id", "create_date AS fetched_at")
+        with temporary_table(commenters) as seen:
             known = store.table(RELATION).select("user_id").union(store.history("queued_users").select("user_id"))
             new_users = absent_rows(seen, known, ["user_id"], ["arrival_seq"])
             store.append("queued_users", new_users.withColumn("source", F.lit(COMMENTS.name)))

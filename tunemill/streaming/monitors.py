@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tunemill.functions.times import hour_start
 from tunemill.operators.pages import crawl_progress
 from tunemill.operators.responses import COMMENTS, RANKS, transport_failure, usable
 from tunemill.scratch import temporary_table
@@ -37,9 +38,8 @@ def start_page_progress(landing: Landing) -> StreamingQuery:
 
     def update(responses: DataFrame) -> None:
         pages = usable(responses.where(F.col("song_id").isNotNull()), COMMENTS, repeats=True)
-        with temporary_table(
-            pages.select(*keys, F.struct("fetched_at", "arrival_seq", "total").alias("reading"))
-        ) as landed:
+        reading = F.struct("fetched_at", "arrival_seq", "total").alias("reading")
+        with temporary_table(pages.select(*keys, reading)) as landed:
             readings = landed.unionByName(held.rows_matching(landed.select(*keys)))
             held.merge(readings.groupBy(*keys).agg(F.max("reading").alias("reading")))
             progress.merge(crawl_progress(held.rows_matching(landed.select("song_id")).select(*keys, "reading.total")))
@@ -72,9 +72,7 @@ def start_fetch_health(landing: Landing) -> StreamingQuery:
         landing.stream(kind).select(
             F.lit(kind.name).alias("source"),
             "arrival_seq",
-            F.timestamp_add(
-                "HOUR", F.hour("fetched_at"), F.col("fetched_at").cast("date").cast("timestamp_ntz")
-            ).alias("hour_start"),
+            hour_start(F.col("fetched_at")).alias("hour_start"),
             transport_failure(kind).otherwise("answered").alias("outcome"),
         )
         for kind in (COMMENTS, RANKS)
