@@ -8,7 +8,7 @@ import pytest
 
 from tests.comparing import assert_same_rows
 from tests.made_up import frame
-from tunemill.operators.fuzzy import Tolerance, near_matches, near_pairs
+from tunemill.operators.fuzzy import Tolerance, near_matches, near_pairs, near_pairs_in_blocks
 
 TEXTS = "block int, text string"
 LETTERS = "ab c日本😀😁́"
@@ -39,6 +39,10 @@ def misspelt_families(seed):
     return sorted(texts)
 
 
+def flat(found):
+    return found.select("a.block", "a.text", "b.text", "distance")
+
+
 def matches(pairs, tolerance):
     for (block, one), (other_block, other) in pairs:
         allowed = min(tolerance.max_edits, max(len(one), len(other)) // tolerance.chars_per_edit)
@@ -49,20 +53,20 @@ def matches(pairs, tolerance):
 @pytest.mark.parametrize("tolerance", [Tolerance(1), Tolerance(2), Tolerance(3), Tolerance(3, 3)], ids=str)
 def test_near_pairs_in_a_large_and_a_small_block(spark, tolerance):
     texts = misspelt_families(tolerance.max_edits)
-    found = near_pairs(frame(spark, TEXTS, texts), tolerance, small_block=100)
+    found = flat(near_pairs_in_blocks(frame(spark, TEXTS, texts), tolerance, small_block=100))
     assert_same_rows(found, matches(combinations(texts, 2), tolerance))
 
 
 def test_near_matches_with_the_longer_text_on_either_side(spark):
-    texts, tolerance = misspelt_families(5), Tolerance(2, 3)
+    texts, tolerance = [row for row in misspelt_families(5) if row[0] == 0], Tolerance(2, 3)
     left, right = texts[::2], texts[::3]
-    found = near_matches(frame(spark, TEXTS, left), frame(spark, TEXTS, right), tolerance)
+    found = flat(near_matches(frame(spark, TEXTS, left), frame(spark, TEXTS, right), tolerance))
     assert_same_rows(found, matches(product(left, right), tolerance))
 
 
 def test_an_edit_at_the_end_of_a_very_long_text_counts(spark):
     stem = "la" * 5_000
-    found = near_pairs(frame(spark, TEXTS, [(0, stem + end) for end in ("a", "b", "xyz")]), Tolerance(1), small_block=0)
+    found = flat(near_pairs(frame(spark, TEXTS, [(0, stem + end) for end in ("a", "b", "xyz")]), Tolerance(1)))
     assert found.collect() == [(0, stem + "a", stem + "b", 1)]
 
 

@@ -18,7 +18,7 @@ def test_components_of_a_long_chain_a_large_star_and_a_pair(spark):
     chain, star = range(1_000), range(5_000, 70_000)
     edges = [*zip(chain, chain[1:]), *((6_000, leaf) for leaf in star), (-1, -2), (-2, -1), (-9, -9)]
     groups = graphs.name_groups(graphs.component_labels(frame(spark, "a bigint, b bigint", edges)))
-    assert_same_rows(groups, [(node, min(group), len(group)) for group in (chain, star, (-1, -2)) for node in group])
+    assert_same_rows(groups, [(node, group[0], len(group)) for group in (chain, star, (-2, -1)) for node in group])
 
 
 def test_search_follows_a_long_ring_once_and_only_forwards(spark):

@@ -62,6 +62,7 @@ STATEMENTS = {
     planning.comment_worklist_seed: planning_sql.COMMENT_WORKLIST_SEED,
     planning.user_worklist_seed: planning_sql.USER_WORKLIST_SEED,
     planning.comment_page_fanout: planning_sql.COMMENT_PAGE_FANOUT,
+    planning.comment_request_plan: planning_sql.COMMENT_REQUEST_PLAN,
     planning.retry_worklist: planning_sql.RETRY_WORKLIST,
     planning.queue_depths: planning_sql.QUEUE_DEPTHS,
     planning.user_frontier: planning_sql.USER_FRONTIER,
@@ -79,11 +80,13 @@ STATEMENTS = {
     responses.playlist_extract: responses_sql.PLAYLIST_EXTRACT,
     responses.comment_response_triage: responses_sql.COMMENT_RESPONSE_TRIAGE,
     responses.rank_response_triage: responses_sql.RANK_RESPONSE_TRIAGE,
+    responses.playlist_response_triage: responses_sql.PLAYLIST_RESPONSE_TRIAGE,
     responses.comments_flatten: responses_sql.COMMENTS_FLATTEN,
     responses.ranked_songs_flatten_weekly: responses_sql.RANKED_SONGS_FLATTEN_WEEKLY,
     similarities.user_similarity_euclidean: similarities_sql.USER_SIMILARITY_EUCLIDEAN,
     similarities.user_similarity_pearson: similarities_sql.USER_SIMILARITY_PEARSON,
     similarities.user_similarity_pearson_raw: similarities_sql.USER_SIMILARITY_PEARSON_RAW,
+    similarities.user_taste_drift: similarities_sql.USER_TASTE_DRIFT,
     similarities.user_nearest_neighbours: similarities_sql.USER_NEAREST_NEIGHBOURS,
     similarities.song_nearest_neighbours: similarities_sql.SONG_NEAREST_NEIGHBOURS,
     similarities.recommend_user_based: similarities_sql.RECOMMEND_USER_BASED,

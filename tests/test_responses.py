@@ -5,7 +5,7 @@ import json
 import pytest
 
 from tests.comparing import assert_matches_sql
-from tests.made_up import comment, comment_body, comment_page, frame, rank, rank_body, ranked, write_tables
+from tests.made_up import comment, comment_body, comment_page, frame, play_list, rank, rank_body, ranked, write_tables
 from tunemill.operators import pages, records
 from tunemill.operators.responses import COMMENTS, RANKS, RANKS_WITH_WEEK, REFUSAL_TEXT, triage, usable
 from tunemill.plans import responses, responses_sql
@@ -139,6 +139,30 @@ def test_quarantine_finds_every_bad_element(spark, request, tables):
     assert_matches_sql(found.where("problem != ''").drop("problem"), data_dir, responses_sql.BAD_ELEMENT_POSITIONS)
 
 
+def variations(value):
+    """The JSON value with each of its parts in turn removed, or replaced by a value of every kind."""
+    yield from (None, "", "7", 7, -(2**31) - 1, 2**63, 7.0, 1e3, False, [], ["7"], [7], [None], [{}], {}, {"id": 1})
+    if isinstance(value, dict):
+        for key in value:
+            yield {other: part for other, part in value.items() if other != key}
+            yield from (value | {key: changed} for changed in variations(value[key]))
+    elif isinstance(value, list):
+        yield from ([*value, changed] for changed in variations(value[0]))
+
+
+def test_every_single_flaw_is_judged_as_sql_judges_it(spark, tmp_path):
+    mix = play_list(1, tags=['a"]'], subscribers=["b\\"], commentThreadId="t")
+    lists = (json.dumps({"code": 200, "playlist": [element]}, indent=1) for element in variations(mix))
+    data_dir = write_tables(
+        tmp_path,
+        comment_responses=[comment_page(seq, comment_body([one])) for seq, one in enumerate(variations(comment(1)))],
+        rank_responses=[rank(seq, rank_body([one])) for seq, one in enumerate(variations(ranked(1)))],
+        playlist_responses=[rank(seq, body) for seq, body in enumerate(lists)],
+    )
+    found = responses.bad_element_quarantine(spark, data_dir).drop("problem")
+    assert_matches_sql(found, data_dir, responses_sql.BAD_ELEMENT_POSITIONS)
+
+
 def test_quarantine_keeps_the_element_and_names_the_field(spark, tmp_path):
     elements = [ranked(1), ranked(2, artists=[(3, None)]), None]
     data_dir = write_tables(tmp_path / "in", rank_responses=[rank(1, rank_body(elements))])

@@ -1,14 +1,14 @@
 """Reading JSON strictly by a declared schema.
 
 In a schema, list entries and non-nullable fields are required, and a field's ``range`` metadata bounds
-its value. There are two readers. :func:`with_flawless` uses ``from_json``, which is fast but can only
-accept or decline a text as a whole. :func:`with_document` keeps the JSON type of every value in a variant,
+its value. There are two readers. :func:`flawless_steps` uses ``from_json``, which is fast but can only
+accept or decline a text as a whole. :func:`document_steps` keeps the JSON type of every value in a variant,
 so that each array element can be judged on its own; it is several times slower.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import reduce
 from operator import and_
 
@@ -18,37 +18,48 @@ from pyspark.sql.types import ArrayType, DataType, IntegerType, LongType, String
 
 _INT_RANGE = (-(2**31), 2**31 - 1)
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
-# The start of a text or of null, or a whole list of texts.
-_TEXT_VALUE = r'["n]|\[(?:[\s,]++|"(?:[^"\\]++|\\.)*+")*+\]'
+# Patterns for the start of a text or of null, and for a whole list of texts.
+_TEXT_START = r'["n]'
+_TEXT_LIST = r'\[(?:[\s,]++|"(?:[^"\\]++|\\.)*+")*+\]'
 
 
-def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column. Later filters would each get their own copy of a plain ``withColumn``."""
-    return rows.withColumn(name, F.explode(F.array(value)))
+def evaluate(rows: DataFrame, steps: Mapping[str, Column]) -> DataFrame:
+    """Add the steps' columns in turn, computing each once per row.
 
+    A later filter would get its own copy of a plain ``withColumn``; exploding a single value prevents that.
+    """
+    # A repeated key is valid JSON and its last value counts; by default Spark refuses such a variant.
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    for name, value in steps.items():
+        rows = rows.withColumn(name, F.explode(F.array(value)))
+    return rows
 
-def with_flawless(rows: DataFrame, text: Column, schema: StructType) -> DataFrame:
-    """Add ``flawless``: the text as a struct if it surely fits the schema in every part, else null."""
+
+def flawless_steps(text: Column, schema: StructType) -> dict[str, Column]:
+    """Steps that end in ``flawless``: the text as a struct if it surely fits the schema in every part, else null."""
     # from_json turns any value into text, so texts that may hold another value under such a key, or a
     # key spelt with escaped letters, are declined beforehand.
-    doubtful = text.rlike(rf'"(?:{"|".join(sorted(set(_text_keys(schema))))})"\s*+:\s*+(?!{_TEXT_VALUE})')
+    others = "|".join(rf'{key}"\s*+:\s*+(?!{value})' for key, value in sorted(set(_text_patterns(schema))))
+    doubtful = text.rlike(f'"(?:{others})')
     doubtful |= text.contains("\\u00") & text.rlike(r"\\u00[4-7]")
+
     wrapper = f"values array<{_type_text(StructType([*schema, StructField('seal', LongType())]))}>, flaw string"
     parsed = F.from_json(F.concat(F.lit('{"values":'), _sealed(text), F.lit("}")), wrapper, _STANDARD_JSON)
-    value, seal = (F.get("parsed.values", at) for at in (0, 1))
-    fits = F.col("parsed.flaw").isNull() & (seal["seal"] == F.xxhash64(text)) & _is_complete(value, _entry(schema))
-    checked = evaluate_once(evaluate_once(rows, "parsed", F.when(~doubtful, parsed)), "fits", fits)
-    return checked.select(*rows.columns, F.when(F.col("fits"), value).alias("flawless"))
+    value, seal = (F.get("typed.values", at) for at in (0, 1))
+    fits = F.col("typed.flaw").isNull() & (seal["seal"] == F.xxhash64(text)) & _is_complete(value, _entry(schema))
+    return {"typed": F.when(~doubtful, parsed), "flawless": F.when(fits, value)}
+
+
+def document_steps(text: Column) -> dict[str, Column]:
+    """Steps that end in ``document``: the text as a variant, or null unless it is exactly one JSON value."""
+    is_whole = F.try_variant_get("untyped", "$[1].seal", "bigint") == F.xxhash64(text)
+    document = F.when(is_whole, F.variant_get("untyped", "$[0]", "variant"))
+    return {"untyped": F.try_parse_json(_sealed(text)), "document": document}
 
 
 def with_document(rows: DataFrame, text: Column) -> DataFrame:
-    """Add ``document``: the text as a variant, or null unless it is exactly one JSON value."""
-    # A repeated key is valid JSON and its last value counts; by default Spark refuses the document.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    is_whole = F.try_variant_get("parsed", "$[1].seal", "bigint") == F.xxhash64(text)
-    parsed = evaluate_once(rows, "parsed", F.try_parse_json(_sealed(text)))
-    document = F.when(is_whole, F.variant_get("parsed", "$[0]", "variant"))
-    return evaluate_once(parsed, "document", document).drop("parsed")
+    """Add the ``document`` of :func:`document_steps`."""
+    return evaluate(rows, document_steps(text)).drop("untyped")
 
 
 def _sealed(text: Column) -> Column:
@@ -121,15 +132,15 @@ def _entry(data_type: DataType) -> StructField:
     return StructField("entry", data_type, nullable=False)
 
 
-def _text_keys(data_type: DataType, key: str = "") -> Iterator[str]:
-    """The keys, at any depth, under which a schema has a text or a list of texts."""
+def _text_patterns(data_type: DataType, key: str = "", value: str = _TEXT_START) -> Iterator[tuple[str, str]]:
+    """Each key, at any depth, under which a schema has a text or a list of texts, with the value's pattern."""
     if isinstance(data_type, StringType):
-        yield key
+        yield key, value
     elif isinstance(data_type, ArrayType):
-        yield from _text_keys(data_type.elementType, key)
+        yield from _text_patterns(data_type.elementType, key, _TEXT_LIST)
     elif isinstance(data_type, StructType):
         for field in data_type:
-            yield from _text_keys(field.dataType, field.name)
+            yield from _text_patterns(field.dataType, field.name)
 
 
 def _is_complete(value: Column, field: StructField) -> Column:

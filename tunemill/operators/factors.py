@@ -88,12 +88,12 @@ def factorize(ratings: DataFrame, als: ALS, shard_ratings: int = SHARD_RATINGS)
 
     shards = ratings
     for key in PAIR:
-        shard = F.struct(key, F.pmod(F.xxhash64(*PAIR), F.coalesce("n_shards", F.lit(1))).alias("shard"))
+        shard = F.array(key, F.pmod(F.xxhash64(*PAIR), F.coalesce("n_shards", F.lit(1))))
         counted = lookup_join(shards, large[key], key, "left", hot=HotKeys.of(ratings, key))
         shards = counted.withColumn(key, shard).drop("n_shards")
     mean = vector_to_array(Summarizer.mean(array_to_vector("features")), "float32").alias("features")
     tables = zip(PAIR, _fit_numbered(materialize(shards), als))
-    return FactorModel(*(materialize(table.groupBy(f"{key}.{key}").agg(mean)) for key, table in tables))
+    return FactorModel(*(materialize(table.groupBy(F.col(key)[0].alias(key)).agg(mean)) for key, table in tables))
 
 
 def _fit_numbered(ratings: DataFrame, als: ALS) -> list[DataFrame]:

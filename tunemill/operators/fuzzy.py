@@ -15,8 +15,8 @@ from itertools import accumulate, combinations_with_replacement, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemill.operators.skew import lookup_join, tiled_join
-from tunemill.scratch import materialize
+from tunemill.operators.skew import lookup_join, spread, tiled_join
+from tunemill.scratch import materialize_measured
 
 # Pieces per text for each number of edits. More pieces make more signatures but fewer chance matches.
 _PIECES = (1, 32, 6, 5)
@@ -41,41 +41,49 @@ class Tolerance:
         return F.least(F.floor(length / self.chars_per_edit), F.lit(self.max_edits)).cast("int")
 
 
-def near_pairs(texts: DataFrame, tolerance: Tolerance, small_block: int = SMALL_BLOCK) -> DataFrame:
-    """Among distinct rows of ``block`` and ``text``, the matches ``text_a < text_b`` in a block, with ``distance``."""
+def near_pairs(texts: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Among rows of distinct ``text``, the matching rows ``a`` and ``b``, in text order, with their ``distance``."""
+    return _once_each(_compare(_signatures(texts, tolerance), _signatures(texts, tolerance, edited=True), tolerance))
+
+
+def near_pairs_in_blocks(texts: DataFrame, tolerance: Tolerance, small_block: int = SMALL_BLOCK) -> DataFrame:
+    """:func:`near_pairs` among the rows of each ``block``, however large it is."""
     sizes = texts.groupBy("block").count()
-    sized = materialize(lookup_join(texts.select("block", "text"), sizes, "block"))
-    small = sized.where(F.col("count").between(2, small_block)).select(
-        "block", "text", F.xxhash64("block").alias("signature")
-    )
-    large = sized.where(F.col("count") > small_block)
-    found = _verified(
-        small.union(_signatures(large, tolerance)), small.union(_signatures(large, tolerance, edited=True)), tolerance
-    )
-    ordered = {"text_a": F.least("text_a", "text_b"), "text_b": F.greatest("text_a", "text_b")}
-    return found.where(F.col("distance") > 0).withColumns(ordered).distinct()
+    sized, figures = materialize_measured(lookup_join(texts, sizes, "block"), largest=F.max("count"))
+    small = sized.where(F.col("count").between(2, small_block))
+    left = right = small.select(F.struct(*texts.columns).alias("row"), F.xxhash64("block").alias("signature"))
+    if (figures["largest"] or 0) > small_block:
+        large = sized.where(F.col("count") > small_block).select(*texts.columns)
+        left = left.union(_signatures(large, tolerance, F.col("block")))
+        right = right.union(_signatures(large, tolerance, F.col("block"), edited=True))
+    return _once_each(_compare(left, right, tolerance, same_block=True))
 
 
 def near_matches(left: DataFrame, right: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """Every ``text_a`` of ``left`` with each ``text_b`` of ``right`` that matches it in the same ``block``."""
+    """Every row ``a`` of ``left`` with each row ``b`` of ``right`` whose ``text`` matches, and their ``distance``."""
 
     def signatures(texts: DataFrame, is_left: bool) -> DataFrame:
         # Either side can hold the longer text; the signature says which, so the two cases do not mix.
-        as_longer = _signatures(texts, tolerance).withColumn("signature", F.xxhash64("signature", F.lit(is_left)))
-        as_shorter = _signatures(texts, tolerance, edited=True)
-        return as_longer.union(as_shorter.withColumn("signature", F.xxhash64("signature", F.lit(not is_left))))
+        as_longer = _signatures(texts, tolerance, F.lit(is_left))
+        return as_longer.union(_signatures(texts, tolerance, F.lit(not is_left), edited=True))
+
+    return _compare(signatures(left, True), signatures(right, False), tolerance).distinct()
 
-    return _verified(signatures(left, True), signatures(right, False), tolerance).distinct()
 
+def _compare(left: DataFrame, right: DataFrame, tolerance: Tolerance, same_block: bool = False) -> DataFrame:
+    candidates = tiled_join(left.toDF("a", "signature"), right.toDF("b", "signature"), ["signature"])
+    # Spark gives -1 beyond the limit. The modulus makes that too large instead, so one test suffices.
+    edits = F.pmod(F.levenshtein("a.text", "b.text", tolerance.max_edits), F.lit(tolerance.max_edits + 2))
+    distance = F.when(F.expr("a.text = b.text"), 0).otherwise(edits)
+    if same_block:
+        distance = F.when(F.expr("a.block = b.block"), distance)
+    allowed = tolerance.edits_for(F.greatest(F.length("a.text"), F.length("b.text")))
+    return candidates.where(distance <= allowed).select("a", "b", distance.alias("distance"))
 
-def _verified(left: DataFrame, right: DataFrame, tolerance: Tolerance) -> DataFrame:
-    sides = left.withColumnRenamed("text", "text_a"), right.withColumnsRenamed({"text": "text_b", "block": "block_b"})
-    compared = tiled_join(*sides, ["signature"]).where("block = block_b")
-    distance = F.when(F.expr("text_a = text_b"), 0).otherwise(F.levenshtein("text_a", "text_b", tolerance.max_edits))
-    allowed = tolerance.edits_for(F.greatest(F.length("text_a"), F.length("text_b")))
-    # One comparison instead of two: a distance beyond the limit is -1, which the modulus makes too large.
-    close = compared.where(F.pmod(distance, F.lit(tolerance.max_edits + 2)) <= allowed)
-    return close.select("block", "text_a", "text_b", distance.alias("distance"))
+
+def _once_each(matches: DataFrame) -> DataFrame:
+    turned = {"a": F.expr("IF(a.text < b.text, a, b)"), "b": F.expr("IF(a.text < b.text, b, a)")}
+    return matches.where("a.text != b.text").withColumns(turned).distinct()
 
 
 def _layouts(max_edits: int, edited: bool) -> list[dict]:
@@ -114,28 +122,27 @@ def _kept_runs(edits: int, gaps: tuple[int, ...], shifts: tuple[int, ...], n_run
     }
 
 
-def _signatures(texts: DataFrame, tolerance: Tolerance, edited: bool = False) -> DataFrame:
-    """Each text's signatures as the longer text of a pair or, with ``edited``, as the other one."""
+def _signatures(texts: DataFrame, tolerance: Tolerance, *scope: Column, edited: bool = False) -> DataFrame:
+    """Each ``row`` with its signatures as the longer text of a pair or, with ``edited``, as the other one.
+
+    Only rows with equal ``scope`` get equal signatures.
+    """
     schema = "edits int, pieces int, shrink int, min_length int, runs array<struct<start int, stop int, shift int>>"
     layouts = F.from_json(F.lit(json.dumps(_layouts(tolerance.max_edits, edited))), f"array<struct<{schema}>>")
-    spread = texts.select("block", "text").repartition(texts.sparkSession.sparkContext.defaultParallelism, "text")
     longer = F.col("longer")
     fitting = (
-        spread.select("*", F.inline(layouts))
-        .withColumn("longer", F.length("text") + F.col("shrink"))
+        spread(texts)
+        .withColumn("own_length", F.length("text"))
+        .select("*", F.inline(layouts))
+        .withColumn("longer", F.col("own_length") + F.col("shrink"))
         .where((F.col("edits") == tolerance.edits_for(longer)) & (longer >= F.col("min_length")))
     )
 
     def offset(piece: Column) -> Column:
-        return piece * F.floor(longer / F.col("pieces")).cast("int") + F.least(piece, longer % F.col("pieces"))
-
-    runs = (F.col("runs")[number] for number in range(tolerance.max_edits + 1))
-    kept = [
-        (
-            run["start"],
-            F.col("text").substr(offset(run["start"]) + run["shift"] + 1, offset(run["stop"]) - offset(run["start"])),
-        )
-        for run in runs
-    ]
-    signature = F.xxhash64("block", longer, *(part for run in kept for part in run))
-    return fitting.select("block", "text", signature.alias("signature"))
+        return piece * F.expr("int(longer div pieces)") + F.least(piece, longer % F.col("pieces"))
+
+    parts = [*scope, longer]
+    for run in (F.col("runs")[number] for number in range(tolerance.max_edits + 1)):
+        start, stop = offset(run["start"]), offset(run["stop"])
+        parts += [run["start"], F.col("text").substr(start + run["shift"] + 1, stop - start)]
+    return fitting.select(F.struct(*texts.columns).alias("row"), F.xxhash64(*parts).alias("signature"))

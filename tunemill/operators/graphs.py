@@ -116,7 +116,7 @@ def walk_shares(cells: DataFrame, damping: float = 0.85, tolerance: float = 0.00
             momentum, gain, ratio = next_ratio * ratio, 2 * next_ratio / radius, next_ratio
 
 
-def propagate_labels(edges: DataFrame, max_passes: int = 12, settled_share: float = 0.01) -> DataFrame:
+def propagate_labels(edges: DataFrame, max_passes: int = 12, settled_share: float = 0.02) -> DataFrame:
     """A community ``label`` for every ``node`` of an undirected graph (``a``, ``b``, ``weight``).
 
     Every node repeatedly takes the label with the most weight among its neighbours (Raghavan, Albert and

@@ -56,18 +56,16 @@ def missing_runs(held: DataFrame) -> DataFrame:
     pages = held.where(F.col("song_id").isNotNull() & (F.col("page") > 0)).select("song_id", "page").distinct()
     stretch = F.floor(F.col("page") / _STRETCH)
     inside = Window.partitionBy("song_id", stretch).orderBy("page")
-    linked = pages.withColumns(
-        {
-            "previous": F.lag("page").over(inside),
-            "stretch_end": F.max("page").over(inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-        }
-    )
-    across = F.lag("stretch_end", default=0).over(Window.partitionBy("song_id").orderBy("page"))
-    opening = linked.where(F.col("previous").isNull()).withColumn("previous", across)
+    whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    linked = pages.withColumns({"previous": F.lag("page").over(inside), "stretch_end": F.max("page").over(whole)})
+
+    # The first page of each stretch looks back to the end of the stretch before; other pages stay apart.
+    across = Window.partitionBy("song_id", F.when(F.col("previous").isNotNull(), stretch)).orderBy("page")
     return (
-        linked.union(opening)
-        .where(F.col("page") - F.col("previous") > 1)
-        .select("song_id", (F.col("previous") + 1).alias("first_page"), (F.col("page") - 1).alias("last_page"))
+        linked.where("previous IS NULL OR page - previous > 1")
+        .withColumn("previous", F.coalesce("previous", F.lag("stretch_end", default=0).over(across)))
+        .where("page - previous > 1")
+        .selectExpr("song_id", "previous + 1 AS first_page", "page - 1 AS last_page")
     )
 
 

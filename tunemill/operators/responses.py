@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,44 +90,55 @@ def triage(responses: DataFrame, kind: ResponseKind) -> DataFrame:
     bad element) and ``problems`` (what is wrong with those). Most bodies are flawless and take one fast
     parse; only the others are examined value by value, as ``document``.
     """
-    failure, is_flawless = F.col("failure"), F.col("flawless").isNotNull()
-    document, problems = F.col("document"), F.col("problems")
-    array, code = strict_json.member(document, kind.array), strict_json.member(document, "code")
-    total = strict_json.scalar(strict_json.member(document, "total"), LongType())
+    steps, findings = _triage_expressions(kind)
+    return strict_json.evaluate(responses, steps).select(*responses.columns, "reason", "document", *findings)
 
-    parsed = strict_json.evaluate_once(responses, "failure", transport_failure(kind))
-    parsed = strict_json.with_flawless(parsed, F.when(failure.isNull(), F.col("body")), kind.body_schema)
-    parsed = strict_json.with_document(parsed, F.when(~is_flawless & failure.isNull(), F.col("body")))
-    checked = strict_json.evaluate_once(parsed, "problems", strict_json.element_problems(array, kind.element))
-    reason = (
-        F.when(is_flawless, F.when(F.col("flawless.code") == 200, "ok").otherwise("wrong_code"))
-        .when(failure.isNotNull(), failure)
-        .when(F.coalesce(F.col("body"), F.lit("")) == "", "empty")
-        .when(document.isNull(), "bad_json")
-        .when(~strict_json.is_object(document), "not_object")
-        .when(code.isNull(), "missing_code")
-        .when(~strict_json.is_number(code, 200), "wrong_code")
-        .when(problems.isNull(), "missing_array")
-    )
-    if not kind.skips_bad_elements:
-        reason = reason.when(F.array_min(problems).isNotNull(), "bad_element")
-    if kind.paged:
-        reason = reason.when(total.isNull(), "missing_total")
+
+@cache
+def _triage_expressions(kind: ResponseKind) -> tuple[dict[str, Column], list[Column]]:
+    """Built once per kind, since a stream would otherwise spend longer on them than on a small batch."""
+    answer, document = F.when(F.col("failure").isNull(), F.col("body")), F.col("document")
+    total = strict_json.scalar(strict_json.member(document, "total"), LongType())
+    steps = {
+        "failure": transport_failure(kind),
+        **strict_json.flawless_steps(answer, kind.body_schema),
+        **strict_json.document_steps(F.when(F.col("flawless").isNull(), answer)),
+        "problems": strict_json.element_problems(strict_json.member(document, kind.array), kind.element),
+        "reason": _reason(kind, total),
+    }
 
     def elements(key: str, known_problems: Column | None = None) -> Column:
         examined = strict_json.sound_elements(strict_json.member(document, key), kind.element, known_problems)
         return F.coalesce(f"flawless.{key}", examined)
 
-    no_problems = F.array_repeat(F.lit(None), F.array_size(f"flawless.{kind.array}"))
     findings = {
         "route": F.map_from_arrays(F.lit(list(ROUTES)), F.lit(list(ROUTES.values())))[F.col("reason")],
         "total": F.coalesce("flawless.total", total) if kind.paged else F.lit(None).cast("bigint"),
-        "elements": elements(kind.array, problems),
-        "problems": F.coalesce(problems, no_problems),
+        "elements": elements(kind.array, F.col("problems")),
+        "problems": F.coalesce("problems", F.array_repeat(F.lit(None), F.array_size(f"flawless.{kind.array}"))),
         **{key: elements(key) for key in kind.further_arrays},
     }
-    judged = strict_json.evaluate_once(checked, "reason", reason.otherwise("ok"))
-    return judged.withColumns(findings).drop("failure", "flawless")
+    return steps, [column.alias(name) for name, column in findings.items()]
+
+
+def _reason(kind: ResponseKind, total: Column) -> Column:
+    document = F.col("document")
+    code = strict_json.member(document, "code")
+    reason = (
+        F.when(F.col("flawless").isNotNull(), F.when(F.col("flawless.code") == 200, "ok").otherwise("wrong_code"))
+        .when(F.col("failure").isNotNull(), F.col("failure"))
+        .when(F.coalesce("body", F.lit("")) == "", "empty")
+        .when(document.isNull(), "bad_json")
+        .when(~strict_json.is_object(document), "not_object")
+        .when(code.isNull(), "missing_code")
+        .when(~strict_json.is_number(code, 200), "wrong_code")
+        .when(F.col("problems").isNull(), "missing_array")
+    )
+    if not kind.skips_bad_elements:
+        reason = reason.when(F.array_min("problems").isNotNull(), "bad_element")
+    if kind.paged:
+        reason = reason.when(total.isNull(), "missing_total")
+    return reason.otherwise("ok")
 
 
 def usable(responses: DataFrame, kind: ResponseKind, repeats: bool = False) -> DataFrame:

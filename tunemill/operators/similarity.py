@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemill.operators.products import both_ways, meetings, own_meetings, sum_meetings
+from tunemill.operators.products import both_ways, meetings, meetings_of, own_meetings, sum_meetings
 from tunemill.operators.skew import HotKeys, lookup_join
 from tunemill.scratch import materialize
 
@@ -37,6 +37,10 @@ def correlation() -> Column:
     return F.when(variances > 0, scaled_covariance("sum_xy", "sum_x", "sum_y") / F.sqrt(variances)).otherwise(0.0)
 
 
+def _bounded_correlation() -> Column:
+    return F.greatest(F.least(correlation(), F.lit(1.0)), F.lit(-1.0))
+
+
 def squared_distances(cells: DataFrame) -> DataFrame:
     """``n_shared`` and ``squared_distance`` of all pairs ``a < b``."""
     return sum_meetings(own_meetings(cells), distance_sums())
@@ -59,10 +63,20 @@ def euclidean(cells: DataFrame) -> DataFrame:
 
 def pearson(cells: DataFrame) -> DataFrame:
     """The correlation over the shared columns, in [-1, 1], for all pairs ``a < b``."""
-    bounded = F.greatest(F.least(correlation(), F.lit(1.0)), F.lit(-1.0))
-    return sum_meetings(own_meetings(cells), correlation_sums()).select(
-        "a", "b", "n_shared", bounded.alias("similarity")
+    sums = sum_meetings(own_meetings(cells), correlation_sums())
+    return sums.select("a", "b", "n_shared", _bounded_correlation().alias("similarity"))
+
+
+def of_pairs(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+    """``n_shared``, ``euclidean`` and ``pearson`` of given distinct pairs: row ``a`` of ``left``, ``b`` of ``right``.
+
+    Unlike the functions for all pairs, this one lists a pair that shares nothing, with zeros.
+    """
+    sums = sum_meetings(meetings_of(pairs, left, right), distance_sums() | correlation_sums())
+    measures = sums.select(
+        "a", "b", "n_shared", closeness().alias("euclidean"), _bounded_correlation().alias("pearson")
     )
+    return pairs.join(measures, ["a", "b"], "left").fillna(0, ["n_shared", "euclidean", "pearson"])
 
 
 def pearson_whole_rows(cells: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tunemill.functions.text import integer, split_list
 from tunemill.operators import graphs, records
-from tunemill.operators.fuzzy import Tolerance, near_matches, near_pairs
+from tunemill.operators.fuzzy import Tolerance, near_matches, near_pairs, near_pairs_in_blocks
 from tunemill.operators.responses import RANKS, usable
 from tunemill.operators.skew import lookup_join, tiled_join
 from tunemill.plans import inputs
@@ -37,19 +37,12 @@ def _titles_and_links(spark: SparkSession, data_dir: DataDir) -> tuple[DataFrame
     titles = materialize(songs.dropna().groupBy("title").agg(F.min("song_id").alias("title_id")))
 
     def titled_songs() -> DataFrame:
-        joined = lookup_join(songs, titles, "title", "left")
-        return materialize(
-            joined.select(
-                "song_id", F.col("title.text").alias("name"), F.coalesce("title_id", "song_id").alias("title_id")
-            )
-        )
+        named = lookup_join(songs, titles, "title", "left").withColumn("name", F.col("title.text"))
+        return materialize(named.select("song_id", "name", F.coalesce("title_id", "song_id").alias("title_id")))
 
     def links() -> DataFrame:
-        matches = near_pairs(titles.select("title.*"), SONG_NAMES)
-        for side in "ab":
-            ids = titles.selectExpr("title.block", f"title.text AS text_{side}", f"title_id AS {side}")
-            matches = matches.join(ids, ["block", f"text_{side}"])
-        return materialize(matches.select("a", "b", "distance"))
+        matches = near_pairs_in_blocks(titles.select("title.*", "title_id"), SONG_NAMES)
+        return materialize(matches.selectExpr("a.title_id AS a", "b.title_id AS b", "distance"))
 
     titled, linked = run_together(spark, titled_songs, links)
     return titled, linked
@@ -90,10 +83,8 @@ def user_name_lookalikes(spark: SparkSession, data_dir: DataDir, *, min_length:
     """All pairs of user names that are one edit apart: possible impersonations or second accounts."""
     long_enough = inputs.users(spark, data_dir).where(F.length("user_name") >= min_length)
     names = materialize(long_enough.groupBy(F.col("user_name").alias("text")).count())
-    pairs = near_pairs(names.withColumn("block", F.lit(0)), USER_NAMES)
-    for side in "ab":
-        pairs = pairs.join(names.toDF(f"text_{side}", f"users_{side}"), f"text_{side}")
-    return pairs.selectExpr("text_a AS name_a", "text_b AS name_b", "users_a", "users_b")
+    pairs = near_pairs(names, USER_NAMES)
+    return pairs.selectExpr("a.text AS name_a", "b.text AS name_b", "a.count AS users_a", "b.count AS users_b")
 
 
 def _known_artists(song_info: DataFrame) -> DataFrame:
@@ -119,14 +110,10 @@ def new_artist_matches(spark: SparkSession, data_dir: DataDir) -> DataFrame:
         partial(materialize, landed.join(known.select("artist_id").distinct(), "artist_id", "left_anti")),
         partial(materialize, known.groupBy("text").agg(F.min("artist_id").alias("known_id"))),
     )
-    new_names, candidates = (
-        names.select(F.lit(0).alias("block"), "text") for names in (new.select("text").distinct(), known_names)
-    )
     nearest = (
-        near_matches(new_names, candidates, ARTIST_NAMES)
-        .join(known_names.withColumnRenamed("text", "text_b"), "text_b")
-        .groupBy(F.col("text_a").alias("text"))
-        .agg(F.min(F.struct("distance", "known_id")).alias("nearest"))
+        near_matches(materialize(new.select("text").distinct()), known_names, ARTIST_NAMES)
+        .groupBy("a.text")
+        .agg(F.min(F.struct("distance", "b.known_id")).alias("nearest"))
     )
     matched = lookup_join(new, nearest, "text", "left")
     return matched.select("artist_id", F.col("text").alias("artist_name"), "nearest.known_id", "nearest.distance")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tunemill.operators import graphs
 from tunemill.operators.neighbours import strongest_rows
+from tunemill.operators.products import in_order
 from tunemill.operators.ratings import by_song, by_user
 from tunemill.operators.skew import lookup_join
 from tunemill.operators.thresholds import unit_rows
@@ -58,12 +59,20 @@ def song_walk_rank(spark: SparkSession, data_dir: DataDir, *, damping: float = 0
 def listener_communities(spark: SparkSession, data_dir: DataDir, *, n_neighbours: int = 10) -> DataFrame:
     """Circles of listeners with similar taste, however many there are.
 
-    Each user is linked to the listeners whose ratings have the greatest cosine with theirs, and labels
-    spread along these links. A circle is named after its smallest user; a loner is a circle of one.
+    Each user is linked to the listeners whose ratings have the greatest cosine with theirs, with hits
+    weighted down because they say little about taste. Labels then spread along these links; every link is
+    a vote, and a closer one counts somewhat more. A circle is named after its smallest user, and a loner is
+    a circle of one.
     """
     ratings = materialize(inputs.positive_ratings(spark, data_dir))
-    nearest = strongest_rows(materialize(unit_rows(by_user(ratings))), n_neighbours)
-    labels = graphs.propagate_labels(materialize(nearest.selectExpr("a", "b", "affinity AS weight")))
     users = ratings.selectExpr("user_id AS node").distinct()
+    rarity = ratings.groupBy("song_id").agg(F.log1p(users.count() / F.count("*")).alias("rarity"))
+    weighted = lookup_join(by_user(ratings), rarity.toDF("col_id", "rarity"), "col_id")
+    tastes = unit_rows(materialize(weighted.selectExpr("row_id", "col_id", "value * rarity AS value")))
+
+    nearest = in_order(strongest_rows(materialize(tastes), n_neighbours))
+    labels = graphs.propagate_labels(
+        materialize(nearest.groupBy("a", "b").agg((1 + F.max("affinity")).alias("weight")))
+    )
     members = materialize(users.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
     return graphs.name_groups(members).toDF("user_id", "community_id", "n_members")

@@ -69,6 +69,10 @@ def song_frontier(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return worklists.not_fetched(songs, read_table(spark, data_dir, "comment_info"), "song_id")
 
 
+def _request_log(spark: SparkSession, data_dir: DataDir, kind: ResponseKind) -> DataFrame:
+    return delivered_once(request_log(triage(spread(read_table(spark, data_dir, kind.table)), kind), kind))
+
+
 def comment_page_fanout(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """From each usable first comment page, the requests for the song's other pages and one past the end."""
     firsts = usable(read_table(spark, data_dir, COMMENTS.table).where(F.col("page") == 1), COMMENTS, repeats=True)
@@ -76,12 +80,22 @@ def comment_page_fanout(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return requests.drop("total").withColumns(pages.request_parameters(F.col("page")))
 
 
+def comment_request_plan(
+    spark: SparkSession, data_dir: DataDir, *, uri_template: str = "/comments/{song_id}"
+) -> DataFrame:
+    """The comment requests that the landed responses call for, ready to send: retries and unrequested pages.
+
+    Each page is listed once, however many first pages announced it, with its address and paging parameters.
+    """
+    jobs = worklists.follow_up_jobs(materialize(_request_log(spark, data_dir, COMMENTS)))
+    requests = jobs.selectExpr("key_id AS song_id", "page", "reason")
+    uri = pages.request_uri(uri_template, F.col("song_id"))
+    return requests.withColumns({"uri": uri, **pages.request_parameters(F.col("page"))})
+
+
 def retry_worklist(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Queue again the comment pages and users whose last response failed, in the order of their failure."""
-    comments, ranks = (
-        delivered_once(request_log(triage(spread(read_table(spark, data_dir, kind.table)), kind), kind))
-        for kind in (COMMENTS, RANKS)
-    )
+    comments, ranks = (_request_log(spark, data_dir, kind) for kind in (COMMENTS, RANKS))
     queued = number_rows(worklists.failed_jobs(comments.union(ranks)), ["arrival_seq"], kind="source").rows
     jobs = queued.selectExpr(
         "source AS kind", "arrival_seq AS last_seq", "key_id", "page", "attempt", "ix + 1 AS place"

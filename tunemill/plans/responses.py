@@ -47,6 +47,13 @@ def rank_response_triage(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return delivered_once(triaged.select("arrival_seq", "user_id", "reason", "route", *counts))
 
 
+def playlist_response_triage(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """For each play list response, what happens to it and why, with its number of play lists."""
+    triaged = triage(spread(read_table(spark, data_dir, PLAY_LISTS.table)), PLAY_LISTS)
+    n_lists = _if_usable(F.size("problems")).alias("n_lists")
+    return delivered_once(triaged.select("arrival_seq", "user_id", "reason", "route", n_lists))
+
+
 def bad_element_quarantine(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Write every malformed array element to a quarantine table, with its JSON and what is wrong with it."""
     found = (bad_elements(read_table(spark, data_dir, kind.table), kind) for kind in (COMMENTS, RANKS, PLAY_LISTS))

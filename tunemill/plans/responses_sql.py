@@ -12,6 +12,9 @@ SELECT arrival_seq, user_id, reason, route,
     if(reason = 'ok', n_sound, 0) AS n_songs, if(reason = 'ok', n_bad, 0) AS n_skipped
 FROM rank_triage"""
 
+PLAYLIST_RESPONSE_TRIAGE = f"""WITH {LANDED_PLAY_LISTS}
+SELECT arrival_seq, user_id, reason, route, if(reason = 'ok', n_sound, 0) AS n_lists FROM playlist_triage"""
+
 # The quarantine without the wording of each problem.
 BAD_ELEMENT_POSITIONS = f"WITH {LANDED_COMMENTS}, {LANDED_RANKS}, {LANDED_PLAY_LISTS}\n" + "\nUNION ALL\n".join(
     f"""SELECT '{kind}' AS source, arrival_seq, position, '{effect}' AS effect

@@ -15,6 +15,7 @@ from tunemill.plans import inputs
 from tunemill.scratch import materialize
 from tunemill.session import run_together
 from tunemill.sources.outputs import KeyedTable, Outputs
+from tunemill.sources.schemas import CATEGORIES
 from tunemill.sources.tables import DataDir, read_table
 
 _USER_PAIR = {"a": "user_a", "b": "user_b"}
@@ -39,6 +40,17 @@ def user_similarity_pearson_raw(spark: SparkSession, data_dir: DataDir) -> DataF
     return similarity.pearson_whole_rows(by_user(_ratings(spark, data_dir))).withColumnsRenamed(_USER_PAIR)
 
 
+def user_taste_drift(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """How alike each user's weekly and all-time ratings are, by both similarities; low values mean a changing taste."""
+    current = ratings.latest_scores_by_category(inputs.relation(spark, data_dir))
+    both = materialize(
+        ratings.rated(current).where(F.col("category").isin(*CATEGORIES)).select(*PAIR, "category", "score")
+    )
+    all_time, last_week = (by_user(both.where(F.col("category") == category)) for category in CATEGORIES)
+    with_themselves = both.select("user_id").distinct().selectExpr("user_id AS a", "user_id AS b")
+    return similarity.of_pairs(with_themselves, all_time, last_week).drop("b").withColumnRenamed("a", "user_id")
+
+
 def user_nearest_neighbours(spark: SparkSession, data_dir: DataDir, *, k: int = 10) -> DataFrame:
     """Each user's ``k`` most similar listeners by Euclidean similarity."""
     nearest = nearest_rows(by_user(_ratings(spark, data_dir)), k)

@@ -1,12 +1,14 @@
 """The results of :mod:`tunemill.plans.similarities` in DuckDB SQL."""
 
-from tunemill.plans.inputs_sql import LANDED_RANKS, RATINGS
+from tunemill.plans.inputs_sql import CURRENT_SCORES, LANDED_RANKS, RATINGS
+
+_SUMS = """count(*) AS n, sum((x - y) * (x - y)) AS d, 1 / (1 + sqrt(d)) AS closeness,
+        sum(x) AS sx, sum(y) AS sy, sum(x * x) AS sxx, sum(y * y) AS syy, sum(x * y) AS sxy"""
 
 
 def _pairs(of: str, through: str, ratings: str = "ratings") -> str:
     """A subquery with the sums of every ordered pair of different users, or songs."""
-    return f"""(SELECT a, b, count(*) AS n, sum((x - y) * (x - y)) AS d, 1 / (1 + sqrt(d)) AS closeness,
-        sum(x) AS sx, sum(y) AS sy, sum(x * x) AS sxx, sum(y * y) AS syy, sum(x * y) AS sxy
+    return f"""(SELECT a, b, {_SUMS}
     FROM (SELECT p.{of} AS a, q.{of} AS b, p.score::BIGINT AS x, q.score::BIGINT AS y
           FROM {ratings} p JOIN {ratings} q ON p.{through} = q.{through} AND p.{of} <> q.{of})
     GROUP BY a, b)"""
@@ -35,6 +37,16 @@ SELECT a AS user_a, b AS user_b, n AS n_shared, {_CORRELATION} AS similarity
 FROM (SELECT a, b, n, sxy FROM {_USER_PAIRS} WHERE a < b)
 JOIN totals of_a(a, sx, sxx) USING (a) JOIN totals of_b(b, sy, syy) USING (b)"""
 
+USER_TASTE_DRIFT = f"""WITH {CURRENT_SCORES},
+sides AS (
+    SELECT user_id, max(score::BIGINT) FILTER (category = 'all_time') AS x,
+        max(score::BIGINT) FILTER (category = 'last_week') AS y
+    FROM current_scores WHERE score <> 0 AND category IN ('all_time', 'last_week') GROUP BY user_id, song_id
+),
+sums AS (SELECT user_id, {_SUMS} FROM sides WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY user_id)
+SELECT user_id, coalesce(n, 0) AS n_shared, coalesce(closeness, 0) AS euclidean, {_CORRELATION} AS pearson
+FROM (SELECT DISTINCT user_id FROM sides) LEFT JOIN sums USING (user_id)"""
+
 USER_NEAREST_NEIGHBOURS = f"WITH {RATINGS} {_nearest('user_id', 'song_id')}"
 
 SONG_NEAREST_NEIGHBOURS = f"WITH {RATINGS} {_nearest('song_id', 'user_id')}"

@@ -81,25 +81,20 @@ def save_matrix_market(cells: DataFrame, shape: Shape, path: str) -> None:
 
 def load_matrix_market(spark: SparkSession, path: str) -> tuple[DataFrame, Shape]:
     """Read coordinate text, from one file or a folder of parts, as triples that count from 0."""
+    place = ["file_name", "file_block_start"]
     lines = (
         spark.read.text(path)
-        .select(
-            F.btrim("value", F.lit(" \t")).alias("line"),
-            F.col("_metadata.file_name"),
-            F.col("_metadata.file_block_start"),
-        )
+        .select(F.btrim("value", F.lit(" \t")).alias("line"), *(f"_metadata.{name}" for name in place))
         .where((F.col("line") != "") & ~F.col("line").startswith("%"))
     )
-    in_text_order = lines.withColumn("serial", F.monotonically_increasing_id()).orderBy(
-        "file_name", "file_block_start", "serial"
-    )
-    size_line = in_text_order.first()
+    size_line = lines.withColumn("serial", F.monotonically_increasing_id()).orderBy(*place, "serial").first()
     if size_line is None:
         raise ValueError(f"No size line in {path}")
 
     # The cell in the last row and column can read exactly like the size line, so only one such line goes.
     like_size_line = (F.col("file_name") == size_line["file_name"]) & (F.col("line") == size_line["line"])
-    cell_lines = lines.where(~like_size_line).union(lines.where(like_size_line).offset(1))
+    last_cell = lines.where(like_size_line).groupBy("line").count().where("count > 1")
+    cell_lines = lines.where(~like_size_line).select("line").union(last_cell.select("line"))
     fields = F.split("line", r"[ \t]+")
     cells = cell_lines.select(
         (fields[0].cast("bigint") - 1).alias("row_ix"),
