@@ -6,11 +6,13 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.made_up import cells
 from tunemill.operators import neighbours, recommenders, thresholds
-from tunemill.operators.crowds import has_crowds
+from tunemill.operators.crowds import has_crowds, pairs_sharing_two
+from tunemill.operators.products import in_order
 
 CROWD_SIZE = 6
 K = 2
@@ -99,3 +101,12 @@ def test_skimming_a_neighbour_who_rated_everything_changes_no_recommendation(spa
     ratings = cells(spark, triples).toDF("user_id", "song_id", "score")
     skimmed, in_full = (recommenders.from_similar_users(ratings, 3, 10, long_rank) for long_rank in (20, 1_000))
     assert_same_rows(skimmed, in_full)
+
+
+@pytest.mark.parametrize("density", [0.08, 0.9], ids=["by_combinations", "by_counting"])
+def test_pairs_sharing_two(spark, density):
+    present = np.random.default_rng(0).random((60, 12)) < density
+    present[0] = True
+    table = cells(spark, [(row, col, 1) for row, col in np.argwhere(present).tolist()])
+    found = in_order(pairs_sharing_two(table, F.col("col_id"), row_size=11)).distinct()
+    assert_same_rows(found, np.argwhere(np.triu(present.astype(int) @ present.T, 1) >= 2).tolist())

@@ -44,9 +44,8 @@ class CrowdSplit:
 
 def has_crowds(cells: DataFrame, crowd_size: int = CROWD_SIZE) -> bool:
     """Whether pairing all rows would cost more than in a matrix whose every column had ``crowd_size`` cells."""
-    size = F.col("count").cast("double")
-    n_cells, n_meetings = cells.groupBy("col_id").count().agg(F.sum(size), F.sum(size * size)).first()
-    return bool(n_cells) and n_meetings > n_cells * crowd_size
+    n_cells, n_meetings = _rows_and_matches(cells, "col_id")
+    return n_meetings > n_cells * crowd_size
 
 
 def pairs_sharing_two(cells: DataFrame, token: Column, row_size: int = CROWD_SIZE) -> DataFrame:
@@ -54,7 +53,8 @@ def pairs_sharing_two(cells: DataFrame, token: Column, row_size: int = CROWD_SIZ
 
     ``token`` is a 64-bit value per cell. Rows are matched on combinations of two tokens, which few rows
     share even if each token is common. A row of more than ``row_size`` tokens has too many
-    combinations, and counts its common tokens with the other rows instead.
+    combinations, and counts its common tokens with the other rows instead. So do all rows if they are so
+    alike that combinations would match more often than single tokens.
     """
     tokens = cells.select("row_id", token.alias("token"))
     short, long, n_long = _split_by_count(tokens, "row_id", row_size)
@@ -64,10 +64,21 @@ def pairs_sharing_two(cells: DataFrame, token: Column, row_size: int = CROWD_SIZ
         .select("row_id", "first", F.explode(F.slice("tokens", F.col("at") + 2, F.size("tokens"))).alias("second"))
         .select("row_id", F.xxhash64("first", "second").alias("token"))
     )
+
+    def by_counting(some: DataFrame) -> DataFrame:
+        return _match_tokens(some, tokens).groupBy("a", "b").count().where("count >= 2").drop("count")
+
+    if _rows_and_matches(combinations, "token")[1] > _rows_and_matches(tokens, "token")[1]:
+        return by_counting(tokens).where("a < b")
     pairs = _match_tokens(combinations, combinations).where("a < b")
-    if n_long:
-        pairs = pairs.union(_match_tokens(long, tokens).groupBy("a", "b").count().where("count >= 2").drop("count"))
-    return pairs
+    return pairs.union(by_counting(long)) if n_long else pairs
+
+
+def _rows_and_matches(rows: DataFrame, key: str) -> tuple[float, float]:
+    """The number of rows, and the number that joining them with themselves on ``key`` would give."""
+    size = F.col("count").cast("double")
+    n_rows, n_matches = rows.groupBy(key).count().agg(F.sum(size), F.sum(size * size)).first()
+    return n_rows or 0.0, n_matches or 0.0
 
 
 def _match_tokens(left: DataFrame, right: DataFrame) -> DataFrame:

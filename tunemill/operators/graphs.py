@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
-from itertools import count
+from itertools import count, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -80,13 +81,13 @@ def alternating_depths(start: DataFrame, outward: DataFrame, back: DataFrame) ->
                 known[:] = [materialize(reduce(DataFrame.union, known).hint("rebalance"))]
 
 
-def walk_shares(cells: DataFrame, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
+def walk_shares(cells: DataFrame, damping: float = 0.85, tolerance: float = 0.005, max_passes: int = 500) -> DataFrame:
     """Each ``row_id``'s long-run ``share`` of a random walk over a matrix of positive values.
 
     With chance ``damping`` the walk steps from a row to a column and on to a row, each in proportion to
     the values; otherwise it jumps to any row. The row-to-row matrix is never formed. Its eigenvalues lie
-    in [0, 1], so Chebyshev iteration applies and needs a fraction of the passes of plain stepping. A row
-    whose residual is within ``tolerance`` of its jump share is within ``tolerance`` of its true share.
+    in [0, 1], so Chebyshev iteration applies and needs a fraction of the passes of plain stepping. The
+    passes end when the residuals prove every share to be within the relative ``tolerance``.
     """
     totals, figures = materialize_measured(
         cells.groupBy("row_id").agg(F.sum("value").alias("total")), n_rows=F.count("*"), grand_total=F.sum("total")
@@ -94,26 +95,39 @@ def walk_shares(cells: DataFrame, damping: float = 0.85, tolerance: float = 0.00
     if not figures["n_rows"]:
         return totals.select("row_id", F.lit(0.0).alias("share"))
     jump = (1 - damping) / figures["n_rows"]
-    centre, radius = 1 - damping / 2, damping / 2
     state = totals.withColumns({"share": jump + damping * F.col("total") / figures["grand_total"], "move": F.lit(0.0)})
-    momentum, gain, ratio = 0.0, 1 / centre, radius / centre
+
+    # Residuals no greater than a multiple of the jumps cause errors of at most that multiple of the shares.
+    # The walk also preserves the totals, which gives a second bound that is tighter for much-visited rows.
+    by_jumps = F.max(F.abs("residual")) / jump
+    by_totals = F.expr("max(abs(residual) / total) * max(total / greatest(share, 1e-200))") / (1 - damping)
+    error_bound = F.least(by_jumps, by_totals * (1 + tolerance))
 
     with repeated_lookups(cells, "row_id") as by_row, repeated_lookups(cells, "col_id") as by_column:
-        while True:
+        for momentum, gain in islice(_chebyshev_steps(1 - damping, 1), max_passes):
             leaving = by_row(state.selectExpr("row_id", "share / total AS density"))
             passing = leaving.groupBy("col_id").agg(F.expr("sum(value * density) / sum(value)").alias("density"))
             arriving = by_column(passing).groupBy("row_id").agg(F.expr("sum(value * density)").alias("inflow"))
-            residual = jump + damping * F.col("inflow") - F.col("share")
-            state, figures = materialize_measured(
-                state.join(arriving, "row_id").select("row_id", "total", "share", "move", residual.alias("residual")),
-                worst=F.max(F.abs("residual")),
+            balanced = state.join(arriving, "row_id").withColumn(
+                "residual", jump + damping * F.col("inflow") - F.col("share")
             )
-            if figures["worst"] <= tolerance * jump:
+            state, figures = materialize_measured(balanced.drop("inflow"), error=error_bound)
+            if figures["error"] <= tolerance:
                 return state.select("row_id", "share")
             move = momentum * F.col("move") + gain * F.col("residual")
             state = state.withColumns({"move": move, "share": F.col("share") + move})
-            next_ratio = 1 / (2 * centre / radius - ratio)
-            momentum, gain, ratio = next_ratio * ratio, 2 * next_ratio / radius, next_ratio
+    raise RuntimeError(f"The walk did not settle in {max_passes} passes.")
+
+
+def _chebyshev_steps(lowest: float, highest: float) -> Iterator[tuple[float, float]]:
+    """The weights of the last move and of the residual in each move, for eigenvalues within the bounds."""
+    centre, radius = (highest + lowest) / 2, (highest - lowest) / 2
+    yield 0.0, 1 / centre
+    ratio = radius / centre
+    while True:
+        gain = 2 / (2 * centre - radius * ratio)
+        yield ratio * gain * radius / 2, gain
+        ratio = gain * radius / 2
 
 
 def propagate_labels(edges: DataFrame, max_passes: int = 12, settled_share: float = 0.02) -> DataFrame:

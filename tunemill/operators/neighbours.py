@@ -119,9 +119,8 @@ def _best_partners(cells: DataFrame, k: int, measure: _Measure, crowd_size: int)
     spares, figures = materialize_measured(_spare_twins(cells, k + 1), n_spares=F.count("*"))
     if not figures["n_spares"]:
         return _search_around_crowds(cells, k, measure, crowd_size)
-    best = materialize(
-        _search_around_crowds(materialize(cells.join(spares, "row_id", "left_anti")), k, measure, crowd_size)
-    )
+    kept = materialize(lookup_join(cells, spares.select("row_id"), "row_id", "left_anti"))
+    best = materialize(_search_around_crowds(kept, k, measure, crowd_size))
     taken_over = lookup_join(spares, best, "a").drop("a").withColumnRenamed("row_id", "a")
     return best.unionByName(taken_over)
 
@@ -145,6 +144,6 @@ def _search_around_crowds(cells: DataFrame, k: int, measure: _Measure, crowd_siz
     open_rows, figures = materialize_measured(open_rows, n_open=F.count("*"))
     if not figures["n_open"]:
         return found
-    open_cells = materialize(cells.join(open_rows.selectExpr("a AS row_id"), "row_id", "left_semi"))
+    open_cells = materialize(lookup_join(cells, open_rows.toDF("row_id"), "row_id", "left_semi"))
     settled = measure.best(sum_meetings(meetings(open_cells, cells).where("a != b"), measure.sums()), k)
     return found.join(open_rows, "a", "left_anti").unionByName(settled)

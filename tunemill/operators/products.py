@@ -9,12 +9,14 @@ Inputs are read several times, so they should be materialized.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemill.operators.skew import tiled_join
+from tunemill.operators.skew import HotKeys, tiled_join
 from tunemill.scratch import materialize
+from tunemill.session import run_together
 
 
 def transpose(cells: DataFrame) -> DataFrame:
@@ -73,26 +75,25 @@ def gram(cells: DataFrame) -> DataFrame:
 def meetings_of(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
     """The meetings of the given pairs only, with the pairs' other columns.
 
-    Each pair lists the cells of its shorter row and looks them up in the longer one, so a very long
-    row adds nothing to the cost. Both sides of every join are plain shuffles, which lets adaptive
-    execution split a row that is in very many pairs.
+    Each pair lists the cells of its shorter row and looks them up in the longer one, so a very long row
+    adds nothing to the cost, and is split over tasks where it is the shorter one after all. The lengths are
+    joined through plain shuffles, which lets adaptive execution split a row that is in very many pairs.
     """
-    stacked = left.withColumn("is_left", F.lit(True)).union(right.withColumn("is_left", F.lit(False)))
-    lengths = materialize(stacked.groupBy("is_left", "row_id").count())
-    sized = pairs.join(lengths.where("is_left").selectExpr("row_id AS a", "count AS length_a"), "a").join(
-        lengths.where("NOT is_left").selectExpr("row_id AS b", "count AS length_b"), "b"
+    stacked = left.withColumn("is_left", F.lit(True)).unionByName(right.withColumn("is_left", F.lit(False)))
+    counted = stacked.groupBy("row_id", "is_left").count()
+    lengths, hot = run_together(
+        pairs.sparkSession, partial(materialize, counted), partial(HotKeys.of, stacked, "row_id")
     )
-    from_left = F.col("length_a") <= F.col("length_b")
-    oriented = sized.select(
-        *pairs.columns,
-        from_left.alias("from_left"),
-        F.when(from_left, F.col("a")).otherwise(F.col("b")).alias("shorter"),
-        F.when(from_left, F.col("b")).otherwise(F.col("a")).alias("longer"),
+    oriented = (
+        pairs.join(lengths.where("is_left").selectExpr("row_id AS a", "count AS length_a"), "a")
+        .join(lengths.where("NOT is_left").selectExpr("row_id AS b", "count AS length_b"), "b")
+        .selectExpr(*pairs.columns, "length_a <= length_b AS is_left")
+        .selectExpr("*", "IF(is_left, a, b) AS row_id", "IF(is_left, b, a) AS longer")
     )
-    listed = stacked.selectExpr("is_left AS from_left", "row_id AS shorter", "col_id", "value AS listed")
-    found = stacked.selectExpr("NOT is_left AS from_left", "row_id AS longer", "col_id", "value AS found")
-    return (
-        oriented.join(listed, ["from_left", "shorter"])
-        .join(found, ["from_left", "longer", "col_id"])
-        .selectExpr(*pairs.columns, "col_id", "IF(from_left, listed, found) AS x", "IF(from_left, found, listed) AS y")
+    listed = hot.scatter(stacked, "row_id").join(
+        hot.repeat(oriented, "row_id"), [*hot.join_columns("row_id"), "is_left"]
+    )
+    opposite = stacked.selectExpr("row_id AS longer", "col_id", "NOT is_left AS is_left", "value AS other")
+    return listed.join(opposite, ["longer", "col_id", "is_left"]).selectExpr(
+        *pairs.columns, "col_id", "IF(is_left, value, other) AS x", "IF(is_left, other, value) AS y"
     )

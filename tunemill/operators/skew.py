@@ -27,7 +27,7 @@ _FEW_ROWS = 50_000
 def task_count(spark: SparkSession, n_rows: float) -> int:
     """Enough tasks to use every core and to keep each task's share of the rows moderate."""
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _SMALLEST_PIECE))
-    return max(1, busy_cores, min(math.ceil(n_rows / ROWS_PER_TASK), MAX_TASKS))
+    return max(2, busy_cores, min(math.ceil(n_rows / ROWS_PER_TASK), MAX_TASKS))
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -41,7 +41,9 @@ def _piece_size(spark: SparkSession, n_rows: float) -> float:
 
 
 def _one_of(n: Column, rows: DataFrame) -> Column:
-    return F.when(n.isNull(), 0).otherwise(F.pmod(F.xxhash64(*rows.columns), n)).cast("int")
+    # Floating-point sums can differ in their last bits when computed again, so they stay out of the salt.
+    exact = [name for name, data_type in rows.dtypes if "double" not in data_type and "float" not in data_type]
+    return F.when(n.isNull(), 0).otherwise(F.pmod(F.xxhash64(*exact), n)).cast("int")
 
 
 def _each_of(n: Column) -> Column:
