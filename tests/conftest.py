@@ -19,7 +19,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
-        # A zone with summer time and an odd offset shows that no result depends on the session's zone.
+        # An awkward character set and time zone show that no result depends on either.
+        "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
         "spark.sql.session.timeZone": "America/St_Johns",
     }
     session = build_session("tunemill-tests", settings)

@@ -87,7 +87,7 @@ def test_a_second_run_adds_nothing(spark, odd_dir, tmp_path, job):
 def test_leftover_results_are_stored_in_full(spark, tmp_path):
     dated = {"create_date": str(START)}
     author = {"user_id": 2, "user_name": "ada", "vip_type": 11, "user_type": 0, "image_url": "a.jpg"}
-    said = {"comment_id": 1, "like_num": "many", "publish_time": "", "content": "hi"} | author | dated
+    said = {"comment_id": 1, "like_num": "many", "publish_time": "", "content": "好听😀"} | author | dated
     song = {"cate": "all_time", "score": 9, "song_name": "tune", "song_id": 7, "artist_id": "3", "artist_name": "Trio"}
     items = [
         (1, "comment_results", json.dumps({"song_id": 7, "page": 3, "uri": "u", "comments": [5, said]})),
@@ -103,7 +103,7 @@ def test_leftover_results_are_stored_in_full(spark, tmp_path):
 
     store = Store(spark, data_dir, tmp_path / "out")
     assert {name: store.inserted(name).collect() for name in STORED_COLUMNS} == {
-        "comment_info": [("u", 3, 7, 1, 2, None, "hi", None, START)],
+        "comment_info": [("u", 3, 7, 1, 2, None, "好听😀", None, START)],
         "user_info": [(2, "ada", "0", "11", "a.jpg", START)],
         "user_song_relation": [(2, 7, "all_time", 9, START)],
         "song_info": [(7, "tune", "3", "Trio", 4, "Album", START)],

@@ -164,12 +164,15 @@ def test_every_single_flaw_is_judged_as_sql_judges_it(spark, tmp_path):
 
 
 def test_quarantine_keeps_the_element_and_names_the_field(spark, tmp_path):
-    elements = [ranked(1), ranked(2, artists=[(3, None)]), None]
+    elements = [ranked(1), ranked(2, name="歌😀", artists=[(3, None)]), None, '["歌"]\n', json.dumps(ranked(3)), 5]
     data_dir = write_tables(tmp_path / "in", rank_responses=[rank(1, rank_body(elements))])
     responses.bad_element_quarantine(spark, data_dir, tmp_path / "out")
     kept = Outputs(spark, tmp_path / "out").versions("quarantine").read().orderBy("position").collect()
     assert [json.loads(row.json) for row in kept] == elements[1:]
-    assert [row.problem for row in kept] == ["element.song.ar[].name is null or missing", "element is not an object"]
+    assert [row.problem for row in kept] == [
+        "element.song.ar[].name is null or missing",
+        *["element is not an object"] * 4,
+    ]
 
 
 def test_playlist_extract_sets_unusable_responses_aside(spark, tmp_path):

@@ -4,6 +4,9 @@ In a schema, list entries and non-nullable fields are required, and a field's ``
 its value. There are two readers. :func:`flawless_steps` uses ``from_json``, which is fast but can only
 accept or decline a text as a whole. :func:`document_steps` keeps the JSON type of every value in a variant,
 so that each array element can be judged on its own; it is several times slower.
+
+Texts are never taken out of a variant, only their type: Spark decodes them in the JVM's default character
+set, which garbles them on executors whose locale is not UTF-8.
 """
 
 from __future__ import annotations
@@ -87,20 +90,34 @@ def is_number(value: Column, number: int) -> Column:
     return F.coalesce(equal, F.lit(False))
 
 
-def entries(value: Column) -> Column:
-    """The entries of a JSON array as variants; null for any other value."""
-    return F.try_variant_get(value, "$", "array<variant>")
+def entries(document: Column, text: Column, key: str) -> Column:
+    """The array under ``key``, each entry as a variant ``value`` and as ``json``; null if there is no array."""
+
+    def entry(value: Column, raw: Column) -> Column:
+        # from_json hands over a text entry without its quotes, and null as SQL null.
+        quoted = F.regexp_extract(F.to_json(F.array(raw)), r"(?s)\[(.*)\]", 1)
+        json = F.when(F.schema_of_variant(value).isin("STRING", "VOID"), quoted).otherwise(raw)
+        return F.struct(value.alias("value"), json.alias("json"))
+
+    return F.zip_with(F.try_variant_get(document, f"$.{key}", "array<variant>"), _raw_entries(text, key), entry)
+
 
+def integer(value: Column, sql_type: str = "bigint") -> Column:
+    """A variant as an integer; null if it is anything else or does not fit."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", sql_type))
 
-def scalar(value: Column, data_type: DataType) -> Column:
-    """A variant as text or as an integer; null if it is anything else or does not fit."""
-    typed = F.try_variant_get(value, "$", data_type.simpleString())
-    return F.when(F.schema_of_variant(value) == _json_type(data_type), typed)
 
+def scalar_fields(document: Column, text: Column, schema: StructType) -> list[Column]:
+    """The integer and text fields of an object, given as variant and as JSON; missing or mistyped ones are null."""
+    texts = F.from_json(text, _type_text(schema, leaf="string"), _STANDARD_JSON)
 
-def scalar_fields(value: Column, schema: StructType) -> list[Column]:
-    """The fields of a flat object as columns; missing and mistyped ones are null."""
-    return [scalar(member(value, field.name), field.dataType).alias(field.name) for field in schema]
+    def read(field: StructField) -> Column:
+        value = member(document, field.name)
+        if isinstance(field.dataType, StringType):
+            return F.when(F.schema_of_variant(value) == "STRING", texts[field.name])
+        return integer(value, field.dataType.simpleString())
+
+    return [read(field).alias(field.name) for field in schema]
 
 
 def element_problems(array: Column, element: StructType) -> Column:
@@ -109,15 +126,17 @@ def element_problems(array: Column, element: StructType) -> Column:
     return F.transform(untyped, lambda value: _problem(value, _entry(element), "element"))
 
 
-def sound_elements(array: Column, element: StructType, problems: Column | None = None) -> Column:
-    """The typed elements of a JSON array, with null in the place of each bad one."""
-    typed = F.try_variant_get(array, "$", _type_text(ArrayType(element)))
-    problems = element_problems(array, element) if problems is None else problems
-    return F.zip_with(typed, problems, lambda value, problem: F.when(problem.isNull(), value))
+def sound_elements(text: Column, key: str, element: StructType, problems: Column) -> Column:
+    """The typed elements of the array under ``key``, with null for each that has one of the ``problems``."""
+
+    def typed(problem: Column, raw: Column) -> Column:
+        return F.when(problem.isNull(), F.from_json(raw, _type_text(element)))
+
+    return F.zip_with(problems, _raw_entries(text, key), typed)
 
 
-def _json_type(data_type: DataType) -> str:
-    return "STRING" if isinstance(data_type, StringType) else "BIGINT"
+def _raw_entries(text: Column, key: str) -> Column:
+    return F.from_json(text, f"`{key}` array<string>")[key]
 
 
 def _type_text(data_type: DataType, leaf: str | None = None) -> str:
@@ -168,7 +187,7 @@ def _problem(value: Column, field: StructField, path: str) -> Column:
     out_of_range = F.when(~value.cast("bigint").between(*bounds), f"{path} is out of range") if bounds else None
     found = F.schema_of_variant(value)
     return (
-        F.when(found == _json_type(data_type), out_of_range)
+        F.when(found == ("STRING" if isinstance(data_type, StringType) else "BIGINT"), out_of_range)
         .when(found != "VOID", f"{path} is not of type {data_type.simpleString()}")
         .otherwise(None if field.nullable else f"{path} is null or missing")
     )

@@ -135,7 +135,7 @@ def _messages(queue_items: DataFrame, results: ResultList) -> DataFrame:
 
 
 def _message_entries(results: ResultList) -> Column:
-    return strict_json.entries(strict_json.member(F.col("document"), results.array))
+    return strict_json.entries(F.col("document"), F.col("message"), results.array)
 
 
 def result_records(queue_items: DataFrame, results: ResultList) -> DataFrame:
@@ -143,11 +143,12 @@ def result_records(queue_items: DataFrame, results: ResultList) -> DataFrame:
     batches = _messages(queue_items, results).select(
         "source",
         "arrival_seq",
-        *strict_json.scalar_fields(F.col("document"), results.envelope),
+        *strict_json.scalar_fields(F.col("document"), F.col("message"), results.envelope),
         _message_entries(results).alias("elements"),
     )
-    objects = _each_element(batches).where(strict_json.is_object(F.col("element")))
-    records = objects.select("*", *strict_json.scalar_fields(F.col("element"), results.element))
+    value, json = F.col("element.value"), F.col("element.json")
+    objects = _each_element(batches).where(strict_json.is_object(value))
+    records = objects.select("*", *strict_json.scalar_fields(value, json, results.element))
     times = {name: from_time_text(F.col(name)) for name in results.time_fields}
     return records.drop("elements", "element").withColumns(times).withColumnsRenamed(_STORED_NAMES)
 

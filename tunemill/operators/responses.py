@@ -98,25 +98,27 @@ def triage(responses: DataFrame, kind: ResponseKind) -> DataFrame:
 def _triage_expressions(kind: ResponseKind) -> tuple[dict[str, Column], list[Column]]:
     """Built once per kind, since a stream would otherwise spend longer on them than on a small batch."""
     answer, document = F.when(F.col("failure").isNull(), F.col("body")), F.col("document")
-    total = strict_json.scalar(strict_json.member(document, "total"), LongType())
+    total = strict_json.integer(strict_json.member(document, "total"))
+
+    def problems(key: str) -> Column:
+        return strict_json.element_problems(strict_json.member(document, key), kind.element)
+
+    def elements(key: str, their_problems: Column) -> Column:
+        return F.coalesce(f"flawless.{key}", strict_json.sound_elements(answer, key, kind.element, their_problems))
+
     steps = {
         "failure": transport_failure(kind),
         **strict_json.flawless_steps(answer, kind.body_schema),
         **strict_json.document_steps(F.when(F.col("flawless").isNull(), answer)),
-        "problems": strict_json.element_problems(strict_json.member(document, kind.array), kind.element),
+        "problems": problems(kind.array),
         "reason": _reason(kind, total),
     }
-
-    def elements(key: str, known_problems: Column | None = None) -> Column:
-        examined = strict_json.sound_elements(strict_json.member(document, key), kind.element, known_problems)
-        return F.coalesce(f"flawless.{key}", examined)
-
     findings = {
         "route": F.map_from_arrays(F.lit(list(ROUTES)), F.lit(list(ROUTES.values())))[F.col("reason")],
         "total": F.coalesce("flawless.total", total) if kind.paged else F.lit(None).cast("bigint"),
         "elements": elements(kind.array, F.col("problems")),
         "problems": F.coalesce("problems", F.array_repeat(F.lit(None), F.array_size(f"flawless.{kind.array}"))),
-        **{key: elements(key) for key in kind.further_arrays},
+        **{key: elements(key, problems(key)) for key in kind.further_arrays},
     }
     return steps, [column.alias(name) for name, column in findings.items()]
 
@@ -169,8 +171,8 @@ def bad_elements(responses: DataFrame, kind: ResponseKind) -> DataFrame:
     """Every bad element of an otherwise readable response, with its problem and its JSON text."""
     triaged = triage(spread(responses.where(F.col("status") == 200)), kind)
     affected = triaged.where(F.col("reason").isin("ok", "bad_element") & F.array_min("problems").isNotNull())
-    values = strict_json.entries(strict_json.member(F.col("document"), kind.array))
-    listed = F.arrays_zip(F.col("problems").alias("problem"), values.alias("value"))
+    entries = strict_json.entries(F.col("document"), F.col("body"), kind.array)
+    listed = F.arrays_zip(F.col("problems").alias("problem"), entries["json"].alias("json"))
     return (
         affected.select("arrival_seq", F.posexplode(listed).alias("position", "element"))
         .where(F.col("element.problem").isNotNull())
@@ -180,7 +182,7 @@ def bad_elements(responses: DataFrame, kind: ResponseKind) -> DataFrame:
             "position",
             F.lit("skipped" if kind.skips_bad_elements else "fails_response").alias("effect"),
             "element.problem",
-            F.coalesce(F.to_json("element.value"), F.lit("null")).alias("json"),
+            "element.json",
         )
         .dropDuplicates(["arrival_seq", "position"])
     )

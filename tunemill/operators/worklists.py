@@ -31,7 +31,9 @@ def frontier(seen: DataFrame, fetched: DataFrame, key: str) -> DataFrame:
 def pending_comment_jobs(queue_items: DataFrame) -> DataFrame:
     """``item_seq``, ``song_id`` and ``page`` of the waiting comment jobs; null where unreadable."""
     parsed = strict_json.with_document(queue_items.where(F.col("queue_name") == "comment_jobs"), F.col("message"))
-    return parsed.select("item_seq", *strict_json.scalar_fields(F.col("document"), schemas.COMMENT_JOB))
+    return parsed.select(
+        "item_seq", *strict_json.scalar_fields(F.col("document"), F.col("message"), schemas.COMMENT_JOB)
+    )
 
 
 def pending_user_jobs(queue_items: DataFrame) -> DataFrame:
