@@ -68,8 +68,22 @@ def assert_same_rows(actual, expected):
 
 
 def assert_matches_sql(result, data_dir, statement):
-    """The same column names, types and rows as the statement."""
+    """The same column names, types and rows as the statement; returns the number of rows."""
     connection = connect(data_dir)
     described = connection.execute(f"DESCRIBE {statement}").fetchall()
     assert result.dtypes == [(name, _SPARK_TYPES[sql_type]) for name, sql_type, *_ in described]
-    assert_same_rows(result, connection.execute(statement).fetchall())
+    expected = connection.execute(statement).fetchall()
+    assert_same_rows(result, expected)
+    return len(expected)
+
+
+def physical_plan(result):
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_distributed(result):
+    """No step pairs all rows, calls Python row by row, or sends a table through one task."""
+    plan = physical_plan(result)
+    assert not [
+        step for step in ("Cartesian", "NestedLoop", "BatchEvalPython", "Exchange SinglePartition") if step in plan
+    ]

@@ -1,6 +1,13 @@
-"""The Spark session and the data folders that the tests share."""
+"""The Spark session and the data folders that the tests share.
 
+On small tables one Spark job leaves most cores idle. Tests that take only parameters, ``tmp_path`` and the
+fixtures in ``SHARED`` are therefore started ahead in a thread pool, and each reports its outcome when its turn
+comes. The other tests may change the session, so they run alone afterwards.
+"""
+
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,6 +15,10 @@ import pytest
 from tests.made_up import OddTables, write_tables
 from tunemill.session import build_session
 
+SHARED = {"spark", "tables", "sample_dir", "odd_dir", "empty_dir"}
+THREADS = 6
+_OUTCOME = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -30,24 +41,30 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    """The folder that holds the sample tables at each scale."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def tables(tmp_path_factory):
+    """Folders of input tables by name."""
+    samples = Path(os.environ["TEST_DATA_DIR"])
+    return {
+        "sample": str(samples / "sf0.01"),
+        "large": str(samples / "sf0.1"),
+        "odd": OddTables(seed=1).write(tmp_path_factory.mktemp("odd")),
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+    }
 
 
 @pytest.fixture(scope="session")
-def sample_dir(data_root):
-    return str(data_root / "sf0.01")
+def sample_dir(tables):
+    return tables["sample"]
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory):
-    return OddTables(seed=1).write(tmp_path_factory.mktemp("odd"))
+def odd_dir(tables):
+    return tables["odd"]
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def empty_dir(tables):
+    return tables["empty"]
 
 
 @pytest.fixture
@@ -69,3 +86,38 @@ def like_a_cluster(configure):
     """Keep small data in many partitions and out of broadcasts, as large data would be."""
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+def _parameters(item):
+    return item.callspec.params if hasattr(item, "callspec") else {}
+
+
+def _can_start_ahead(item):
+    harmless = {*SHARED, *_parameters(item), "tmp_path", "tmp_path_factory", "request", "start_ahead"}
+    return "start_ahead" in item.fixturenames and set(item.fixturenames) <= harmless
+
+
+def pytest_collection_modifyitems(items):
+    items.sort(key=lambda item: not _can_start_ahead(item))
+
+
+@pytest.fixture(scope="session", autouse=True)
+def start_ahead(request, spark, tmp_path_factory):
+    def argument(item, name):
+        if name in _parameters(item):
+            return _parameters(item)[name]
+        return tmp_path_factory.mktemp("test") if name == "tmp_path" else request.getfixturevalue(name)
+
+    pool = ThreadPoolExecutor(THREADS)
+    for item in filter(_can_start_ahead, request.session.items):
+        arguments = {name: argument(item, name) for name in inspect.signature(item.function).parameters}
+        item.stash[_OUTCOME] = pool.submit(item.function, **arguments)
+    yield
+    pool.shutdown(cancel_futures=True)
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    if _OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[_OUTCOME].result()
+    return True

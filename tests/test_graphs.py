@@ -29,16 +29,7 @@ def test_search_follows_a_long_ring_once_and_only_forwards(spark):
     assert_same_rows(found, [(depth // 2, depth) for depth in range(2 * steps)])
 
 
-@pytest.fixture
-def slow_mixing_dir(tmp_path):
-    chain = [(user, user + step, 1 + 99 * step) for user in range(40) for step in (0, 1)]
-    hub = [(user, song, score) for user in range(100, 300) for song, score in ((500, 100), (1_000 + user, 1))]
-    return write_tables(tmp_path, user_song_relation=weekly_scores([*chain, *hub, (900, 900, 1)]))
-
-
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "slow_mixing_dir"])
-def test_walk_shares_solve_the_balance_equations(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+def assert_walk_is_balanced(spark, data_dir):
     _, songs, scores = dense_ratings(data_dir, "score > 0")
     moves = (scores / scores.sum(axis=0)).T @ (scores / scores.sum(axis=1, keepdims=True))
     expected = np.linalg.solve(np.eye(len(songs)) - 0.85 * moves.T, np.full(len(songs), 0.15 / len(songs)))
@@ -49,6 +40,18 @@ def test_walk_shares_solve_the_balance_equations(spark, request, tables):
     assert sum(row.visit_share for row in found) == pytest.approx(1, abs=1e-9)
 
 
+@pytest.mark.parametrize("name", ["sample", "odd"])
+def test_walk_shares_solve_the_balance_equations(spark, tables, name):
+    assert_walk_is_balanced(spark, tables[name])
+
+
+def test_walk_shares_with_a_slow_chain_and_a_hub(spark, tmp_path):
+    chain = [(user, user + step, 1 + 99 * step) for user in range(40) for step in (0, 1)]
+    hub = [(user, song, score) for user in range(100, 300) for song, score in ((500, 100), (1_000 + user, 1))]
+    scores = weekly_scores([*chain, *hub, (900, 900, 1)])
+    assert_walk_is_balanced(spark, write_tables(tmp_path, user_song_relation=scores))
+
+
 def test_communities_recover_planted_circles_that_share_a_hit(spark, tmp_path):
     rng = random.Random(0)
     circles = [range(start, start + 15) for start in range(0, 500, 100)]

@@ -1,10 +1,8 @@
 """Every job whose result SQL can state, against that statement in DuckDB."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_distributed, assert_matches_sql
 from tunemill.plans import (
     loads,
     loads_sql,
@@ -106,23 +104,10 @@ STATEMENTS = {
 }
 
 
-@pytest.fixture(scope="module")
-def comparisons(request, spark):
-    """The selected comparisons, run side by side: on small tables one job leaves most cores idle."""
-
-    def compare(job, data_dir):
-        assert_matches_sql(job(spark, data_dir), data_dir, STATEMENTS[job])
-
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(5)
-    yield {
-        (case["job"], case["tables"]): pool.submit(compare, case["job"], request.getfixturevalue(case["tables"]))
-        for case in selected
-    }
-    pool.shutdown(cancel_futures=True)
-
-
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
-def test_job_matches_its_statement(comparisons, tables, job):
-    comparisons[job, tables].result()
+@pytest.mark.parametrize("name", ["sample", "odd", "empty"])
+def test_job_matches_its_statement(spark, tables, name, job):
+    result = job(spark, tables[name])
+    assert_distributed(result)
+    n_rows = assert_matches_sql(result, tables[name], STATEMENTS[job])
+    assert n_rows or name == "empty"

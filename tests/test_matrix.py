@@ -122,7 +122,7 @@ def test_euclidean_similarity_lists_only_rows_that_overlap(spark):
 def test_products_equal_dense_ones(spark):
     other = np.random.default_rng(1).integers(0, 3, size=(5, 7))
     left = cells(spark, non_zero(SMALL))
-    assert_same_rows(products.gram(left), non_zero(SMALL @ SMALL.T))
+    assert_same_rows(similarity.gram(left), non_zero(SMALL @ SMALL.T))
     assert_same_rows(products.multiply(left, cells(spark, non_zero(other))).drop("n_terms"), non_zero(SMALL @ other))
 
 

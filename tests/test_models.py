@@ -16,13 +16,13 @@ from tunemill.sources.outputs import Outputs
 
 HELD_OUT = "(user_id::HUGEINT - song_id) % 5 = 0"
 
+on_sample_and_odd_tables = pytest.mark.parametrize("name", ["sample", "odd"])
+on_large_and_odd_tables = pytest.mark.parametrize("name", ["large", "odd"])
 
-@pytest.fixture(params=["sample_dir", "odd_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
 
-
-def test_singular_values_and_coordinates(spark, data_dir, tmp_path):
+@on_sample_and_odd_tables
+def test_singular_values_and_coordinates(spark, tables, name, tmp_path):
+    data_dir = tables[name]
     users, songs, scores = dense_ratings(data_dir)
     found = models.matrix_singular_values(spark, data_dir, tmp_path).collect()
     values = np.array([row.singular_value for row in found])
@@ -30,7 +30,7 @@ def test_singular_values_and_coordinates(spark, data_dir, tmp_path):
     assert values == pytest.approx(np.linalg.svd(scores, compute_uv=False)[:10], rel=0.01)
 
     folder = Outputs(spark, tmp_path).versions("taste_directions").latest_folder()
-    of_user, of_song = (dict(spark.read.parquet(f"{folder}/{name}").collect()) for name in ("users", "songs"))
+    of_user, of_song = (dict(spark.read.parquet(f"{folder}/{part}").collect()) for part in ("users", "songs"))
     directions = np.array([of_user[user] for user in users]) / values
     assert directions.T @ directions == pytest.approx(np.eye(10), abs=1e-6)
     assert np.array([of_song[song] for song in songs]) == pytest.approx(scores.T @ directions, abs=1e-6)
@@ -52,7 +52,9 @@ def test_singular_values_of_awkward_matrices(spark, dense):
     assert strongest_directions(cells(spark, triples), 10).singular_values == pytest.approx(expected, rel=0.01)
 
 
-def test_taste_segments_are_settled_around_their_means(spark, data_dir, tmp_path):
+@on_sample_and_odd_tables
+def test_taste_segments_are_settled_around_their_means(spark, tables, name, tmp_path):
+    data_dir = tables[name]
     users, songs, scores = dense_ratings(data_dir)
     vectors = scores / np.linalg.norm(scores, axis=1, keepdims=True)
 
@@ -102,7 +104,9 @@ def test_held_out_scores_do_not_reach_the_model_and_strangers_get_a_prediction(s
     assert predictions[0] == pytest.approx(predictions[1], abs=1e-3)
 
 
-def test_recommendations_are_new_ordered_and_counted_against_popularity(spark, data_dir, sample_dir, tmp_path):
+@on_sample_and_odd_tables
+def test_recommendations_are_new_ordered_and_counted_against_popularity(spark, tables, name, tmp_path):
+    data_dir = tables[name]
     heard, lists = defaultdict(set), defaultdict(list)
     for user, song, _ in rating_rows(data_dir, f"score > 0 AND NOT {HELD_OUT}"):
         heard[user].add(song)
@@ -122,7 +126,7 @@ def test_recommendations_are_new_ordered_and_counted_against_popularity(spark, d
         hits["model_hits"] += sum((user, row.song_id) in held_out for row in rows)
         hits["popularity_hits"] += sum((user, song) in held_out for song in eligible[:10])
     assert Outputs(spark, tmp_path).last_report("factor_recommendations") == hits
-    if data_dir == sample_dir:
+    if name == "sample":
         assert hits["model_hits"] > 1.5 * hits["popularity_hits"]
 
 
@@ -174,21 +178,18 @@ def test_empty_tables_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()
 
 
-@pytest.fixture(params=["large", "odd"])
-def comments_dir(request, data_root, odd_dir):
-    return odd_dir if request.param == "odd" else str(data_root / "sf0.1")
-
-
-def test_distinct_commenters_are_close_to_the_true_counts(spark, comments_dir):
-    found = {row[:3]: row.n_users for row in reports.approx_distinct_commenters(spark, comments_dir).collect()}
+@on_large_and_odd_tables
+def test_distinct_commenters_are_close_to_the_true_counts(spark, tables, name):
+    found = {row[:3]: row.n_users for row in reports.approx_distinct_commenters(spark, tables[name]).collect()}
     assert found == pytest.approx(
-        {row[:3]: row[3] for row in sql_rows(comments_dir, reports_sql.DISTINCT_COMMENTERS)}, rel=0.03
+        {row[:3]: row[3] for row in sql_rows(tables[name], reports_sql.DISTINCT_COMMENTERS)}, rel=0.03
     )
 
 
-def test_like_quantiles_are_close_in_rank(spark, comments_dir):
-    likes = dict(sql_rows(comments_dir, reports_sql.SORTED_LIKES))
-    found = reports.approx_like_quantiles(spark, comments_dir).collect()
+@on_large_and_odd_tables
+def test_like_quantiles_are_close_in_rank(spark, tables, name):
+    likes = dict(sql_rows(tables[name], reports_sql.SORTED_LIKES))
+    found = reports.approx_like_quantiles(spark, tables[name]).collect()
     assert {row.song_id: row.n_comments for row in found} == {song: len(values) for song, values in likes.items()}
     for song, n, *estimates in found:
         for level, estimate in zip((0.5, 0.9, 0.99), estimates):

@@ -1,6 +1,7 @@
 """Versioned results, tables of current rows, and the jobs that merge into them."""
 
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,12 +39,11 @@ def test_a_keyed_table_keeps_the_newest_row_through_folding(spark, tmp_path):
 
 
 def test_a_temporary_table_lies_in_the_shared_folder_until_its_block_ends(spark):
-    shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    before = set(shared.iterdir())
     with scratch.temporary_table(spark.range(3)) as table:
         assert table.count() == 3
-        assert len(set(shared.iterdir()) - before) == 1
-    assert set(shared.iterdir()) == before
+        folder = Path(urlparse(table.inputFiles()[0]).path).parent
+        assert folder.parent == Path(spark.conf.get("spark.checkpoint.dir"))
+    assert not folder.exists()
 
 
 def test_a_missing_table_is_named(spark, tmp_path):

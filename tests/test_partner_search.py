@@ -2,7 +2,7 @@
 
 import math
 import random
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement
 
 import numpy as np
 import pytest
@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows
 from tests.made_up import cells
 from tunemill.operators import neighbours, recommenders, thresholds
-from tunemill.operators.crowds import has_crowds, pairs_sharing_two
-from tunemill.operators.products import in_order
+from tunemill.operators.crowds import all_pair_sums, has_crowds, pairs_sharing_two
+from tunemill.operators.products import Sums, in_order
 
 CROWD_SIZE = 6
 K = 2
 
+on_two_matrices = pytest.mark.parametrize("seed", [1, 2])
+
 
 def crowded_rows(seed):
     """Rows with a few hits and many rare columns, one row that has nearly all, and a group of identical rows."""
@@ -33,16 +35,11 @@ def crowded_rows(seed):
     return {row: vector for row, vector in sorted(rows.items()) if vector}
 
 
-@pytest.fixture(params=[1, 2])
-def rows(request):
-    return crowded_rows(request.param)
-
-
-@pytest.fixture
-def matrix(spark, rows):
+def crowded_matrix(spark, seed):
+    rows = crowded_rows(seed)
     table = cells(spark, [(row, col, value) for row, vector in rows.items() for col, value in vector.items()])
     assert has_crowds(table, CROWD_SIZE)
-    return table
+    return table, rows
 
 
 def shared(rows, a, b):
@@ -55,19 +52,35 @@ def best_by(rows, sort_key):
         yield from ((a, place, *key) for place, key in enumerate(keys[:K], start=1))
 
 
-def test_nearest_rows(matrix, rows):
+@on_two_matrices
+def test_nearest_rows(spark, seed):
+    matrix, rows = crowded_matrix(spark, seed)
     found = neighbours.nearest_rows(matrix, K, CROWD_SIZE).selectExpr(
         "a", "place", "squared_distance", "-n_shared", "b"
     )
     assert_same_rows(found, best_by(rows, lambda both: (sum((x - y) ** 2 for x, y in both), -len(both))))
 
 
-def test_strongest_rows(matrix, rows):
+@on_two_matrices
+def test_strongest_rows(spark, seed):
+    matrix, rows = crowded_matrix(spark, seed)
     found = neighbours.strongest_rows(matrix, K, CROWD_SIZE).selectExpr("a", "place", "-affinity", "b")
     assert_same_rows(found, best_by(rows, lambda both: (-sum(x * y for x, y in both),)))
 
 
-def test_correlated_rows(matrix, rows):
+@on_two_matrices
+def test_all_pair_sums(spark, seed):
+    matrix, rows = crowded_matrix(spark, seed)
+    labelled = matrix.withColumn("value", F.struct("value", "row_id"))
+    sums = Sums({"lopsided": "x.value * (y.value + 1)"}, constants={"label": "y.row_id"})
+    pairs = ((a, b, shared(rows, a, b)) for a, b in combinations_with_replacement(rows, 2))
+    expected = [(a, b, len(both), sum(x * (y + 1) for x, y in both), b) for a, b, both in pairs if both]
+    assert_same_rows(all_pair_sums(labelled, sums, diagonal=True, crowd_size=CROWD_SIZE), expected)
+
+
+@on_two_matrices
+def test_correlated_rows(spark, seed):
+    matrix, rows = crowded_matrix(spark, seed)
     expected = []
     for a, b in combinations(rows, 2):
         x, y = np.array(shared(rows, a, b)).reshape(-1, 2).T
@@ -76,7 +89,9 @@ def test_correlated_rows(matrix, rows):
     assert_same_rows(neighbours.correlated_rows(matrix, CROWD_SIZE), expected)
 
 
-def test_cosine_pairs(matrix, rows):
+@on_two_matrices
+def test_cosine_pairs(spark, seed):
+    matrix, rows = crowded_matrix(spark, seed)
     lengths = {row: math.hypot(*vector.values()) for row, vector in rows.items()}
     cosines = [
         (a, b, sum(x * y for x, y in shared(rows, a, b)) / lengths[a] / lengths[b]) for a, b in combinations(rows, 2)
@@ -86,7 +101,9 @@ def test_cosine_pairs(matrix, rows):
 
 
 @pytest.mark.parametrize("threshold", [0.25, 0.5, 1.0])
-def test_jaccard_pairs(matrix, rows, threshold):
+@on_two_matrices
+def test_jaccard_pairs(spark, seed, threshold):
+    matrix, rows = crowded_matrix(spark, seed)
     pairs = [
         (a, b, len(shared(rows, a, b)), len(shared(rows, a, b)) / len(rows[a] | rows[b]))
         for a, b in combinations(rows, 2)

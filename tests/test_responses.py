@@ -132,9 +132,9 @@ def test_a_very_long_song_fans_out_without_gaps_or_repeats(spark):
     )
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
-def test_quarantine_finds_every_bad_element(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+@pytest.mark.parametrize("name", ["sample", "odd", "empty"])
+def test_quarantine_finds_every_bad_element(spark, tables, name):
+    data_dir = tables[name]
     found = responses.bad_element_quarantine(spark, data_dir)
     assert_matches_sql(found.where("problem != ''").drop("problem"), data_dir, responses_sql.BAD_ELEMENT_POSITIONS)
 

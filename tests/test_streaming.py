@@ -22,34 +22,25 @@ class FailsAfterWriting(Landing):
         return super().start(name, stream, handle_and_fail, mode)
 
 
-@pytest.fixture
-def store(spark, empty_dir, tmp_path):
-    return Store(spark, empty_dir, tmp_path / "out")
-
-
-@pytest.fixture
-def deliver(store, tmp_path):
+def deliver(store, start, kind, responses, twice=False):
     """Land some responses and run a stream over them; with ``twice``, their batch fails once and is repeated."""
-    folder = tmp_path / "landing"
-
-    def land_and_run(start, kind, responses, twice=False):
-        write_table(folder / kind.table / f"{responses[-1][0]}.parquet", kind.table, responses)
-        if twice:
-            with pytest.raises(StreamingQueryException, match="went away"):
-                start(FailsAfterWriting(store, str(folder))).awaitTermination()
-        start(Landing(store, str(folder))).awaitTermination()
-
-    return land_and_run
+    folder = store.outputs.path("arrivals")
+    write_table(f"{folder}/{kind.table}/{responses[-1][0]}.parquet", kind.table, responses)
+    if twice:
+        with pytest.raises(StreamingQueryException, match="went away"):
+            start(FailsAfterWriting(store, folder)).awaitTermination()
+    start(Landing(store, folder)).awaitTermination()
 
 
 def landed_late(response, seq):
     return seq, *response[1:]
 
 
-def test_scores_are_appended_once_despite_replays_and_repeats(store, deliver):
+def test_scores_are_appended_once_despite_replays_and_repeats(spark, empty_dir):
+    store = Store(spark, empty_dir)
     first = rank(1, rank_body([ranked(7), ranked(None)]))
-    deliver(loads.start_rank_load, RANKS, [first], twice=True)
-    deliver(loads.start_rank_load, RANKS, [first, rank(2, rank_body([ranked(7, name="renamed")]))])
+    deliver(store, loads.start_rank_load, RANKS, [first], twice=True)
+    deliver(store, loads.start_rank_load, RANKS, [first, rank(2, rank_body([ranked(7, name="renamed")]))])
     appended = store.appended("user_song_relation").select("arrival_seq", "song_id")
     assert_same_rows(appended, [(1, 7), (1, None), (2, 7)] * 2)
     assert_same_rows(
@@ -57,32 +48,48 @@ def test_scores_are_appended_once_despite_replays_and_repeats(store, deliver):
     )
 
 
-def test_a_commenter_is_queued_once(store, deliver):
+def test_a_commenter_is_queued_once(spark, empty_dir):
+    store = Store(spark, empty_dir)
+    deliver(
+        store,
+        loads.start_user_frontier,
+        COMMENTS,
+        [comment_page(1, comment_body([comment(1, 5), comment(2, 5)]))],
+        twice=True,
+    )
     deliver(
-        loads.start_user_frontier, COMMENTS, [comment_page(1, comment_body([comment(1, 5), comment(2, 5)]))], twice=True
+        store, loads.start_user_frontier, COMMENTS, [comment_page(900, comment_body([comment(3, 5), comment(4, 6)]))]
     )
-    deliver(loads.start_user_frontier, COMMENTS, [comment_page(900, comment_body([comment(3, 5), comment(4, 6)]))])
     assert_same_rows(store.appended("queued_users").select("user_id", "arrival_seq"), [(5, 1), (6, 900)])
 
 
-def test_a_late_score_does_not_replace_a_newer_zero(store, deliver):
-    deliver(loads.start_ratings_upsert, RANKS, [rank(5, rank_body([ranked(7, 0), ranked(8, 10)]))], twice=True)
-    deliver(loads.start_ratings_upsert, RANKS, [landed_late(rank(1, rank_body([ranked(7, 90), ranked(9, 30)])), 6)])
+def test_a_late_score_does_not_replace_a_newer_zero(spark, empty_dir):
+    store = Store(spark, empty_dir)
+    deliver(store, loads.start_ratings_upsert, RANKS, [rank(5, rank_body([ranked(7, 0), ranked(8, 10)]))], twice=True)
+    deliver(
+        store, loads.start_ratings_upsert, RANKS, [landed_late(rank(1, rank_body([ranked(7, 90), ranked(9, 30)])), 6)]
+    )
     assert_same_rows(loads.scores_table(store).read().select("song_id", "score"), [(7, 0), (8, 10), (9, 30)])
 
 
-def test_progress_is_current_after_each_batch(store, deliver):
-    deliver(monitors.start_page_progress, COMMENTS, [comment_page(5, comment_body([], total=99), page=2)], twice=True)
+def test_progress_is_current_after_each_batch(spark, empty_dir):
+    store = Store(spark, empty_dir)
+    deliver(
+        store, monitors.start_page_progress, COMMENTS, [comment_page(5, comment_body([], total=99), page=2)], twice=True
+    )
     assert monitors.progress_table(store).read().collect() == [(7, 1, None, 1, False)]
-    deliver(monitors.start_page_progress, COMMENTS, [comment_page(6, comment_body([], total=40))])
-    deliver(monitors.start_page_progress, COMMENTS, [landed_late(comment_page(1, comment_body([], total=500)), 7)])
+    deliver(store, monitors.start_page_progress, COMMENTS, [comment_page(6, comment_body([], total=40))])
+    deliver(
+        store, monitors.start_page_progress, COMMENTS, [landed_late(comment_page(1, comment_body([], total=500)), 7)]
+    )
     assert monitors.progress_table(store).read().collect() == [(7, 2, 2, 3, True)]
 
 
-def test_a_late_response_counts_in_its_own_hour(store, deliver):
+def test_a_late_response_counts_in_its_own_hour(spark, empty_dir):
+    store = Store(spark, empty_dir)
     first = rank(0, "")
-    deliver(monitors.start_fetch_health, RANKS, [first, rank(500, "", status=404)], twice=True)
-    deliver(monitors.start_fetch_health, RANKS, [first, landed_late(rank(0, None, status=None), 501)])
+    deliver(store, monitors.start_fetch_health, RANKS, [first, rank(500, "", status=404)], twice=True)
+    deliver(store, monitors.start_fetch_health, RANKS, [first, landed_late(rank(0, None, status=None), 501)])
     expected = [("rank", hours(0), 2, 0, 0, 1, 1), ("rank", hours(500), 1, 1, 0, 0, 0)]
     assert_same_rows(monitors.health_table(store).read(), expected)
 

@@ -6,10 +6,11 @@ to the cells. They are never collected or broadcast whole.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemill.operators.skew import repeated_lookups
@@ -30,56 +31,65 @@ class Segments:
 
 def k_means(unit_cells: DataFrame, k: int, unsettled_share: float = 0.025) -> Segments:
     """Segment the rows, until at most ``unsettled_share`` of them are nearer to another centre than their own."""
-    segments = range(k)
-    counts = {f"size_{segment}": F.count_if(F.col("next_segment") == segment) for segment in segments}
-
-    def per_segment(template: str, **values: list) -> str:
-        terms = (
-            template.format(s=segment, **{name: row[segment] for name, row in values.items()}) for segment in segments
-        )
-        return f"array({', '.join(terms)})"
+    next_sizes = _array(f"count_if(next_segment = {segment})" for segment in range(k))
+    squared_lengths = _array(f"coalesce(sum(pow(weights[{segment}], 2)), 0D)" for segment in range(k))
 
     with repeated_lookups(unit_cells, "row_id") as by_row, repeated_lookups(unit_cells, "col_id") as by_column:
-        # Rows start together if the same column ties them most strongly to the other rows.
-        pull = by_column(unit_cells.groupBy("col_id").agg(F.sum("value").alias("mass")))
-        anchor = F.max(F.struct(F.round(F.col("value") * F.col("mass"), 6), "col_id"))["col_id"]
-        start = pull.groupBy("row_id").agg(F.pmod(F.xxhash64(anchor), F.lit(k)).cast("int").alias("next_segment"))
-        members, figures = materialize_measured(start, **counts)
-
-        for done in count():
-            sizes = [figures[name] for name in counts]
+        masses = unit_cells.groupBy("col_id").agg(F.sum("value").alias("mass"))
+        members, figures = materialize_measured(_first_segments(by_column(masses), k), sizes=next_sizes)
+        for n_passes in count():
+            sizes = list(figures["sizes"])
             assigned = members.selectExpr("row_id", "next_segment AS segment")
-            means = per_segment("sum(IF(segment = {s}, value, 0D)) / greatest({n}, 1)", n=sizes)
-            centres, squares = materialize_measured(
-                by_row(assigned).groupBy("col_id").agg(F.expr(means).alias("weights")),
-                lengths=F.expr(per_segment("coalesce(sum(weights[{s}] * weights[{s}]), 0D)")),
-            )
-            to_centres = per_segment(
-                "IF({n} = 0, double('inf'), greatest(1 - 2 * sum(value * weights[{s}]) + double('{length}'), 0D))",
-                n=sizes,
-                length=list(squares["lengths"]),
-            )
-            scaled = "squares[{s}] * IF({n} = 0, 1, {n} / IF(segment = {s}, greatest({n} - 1, 1), {n} + 1))"
-            costs = F.expr(per_segment(scaled, n=sizes) if done < _LOOSENED_PASSES else "squares")
-            measured = (
-                by_column(centres)
-                .groupBy("row_id")
-                .agg(F.expr(to_centres).alias("squares"))
-                .join(assigned, "row_id")
-            )
+            centres, of_centres = materialize_measured(_centres(by_row(assigned), sizes), squares=squared_lengths)
+            measured = _squared_distances(by_column(centres), sizes, list(of_centres["squares"]))
+            reassigned = _reassigned(measured.join(assigned, "row_id"), sizes, loosened=n_passes < _LOOSENED_PASSES)
             members, figures = materialize_measured(
-                measured.select(
-                    "row_id",
-                    "segment",
-                    F.expr("sqrt(squares[segment])").alias("distance"),
-                    F.expr("array_min(squares) < squares[segment] - 1e-12").alias("is_unsettled"),
-                    (F.array_position(costs, F.array_min(costs)) - 1).cast("int").alias("next_segment"),
-                ),
-                n_unsettled=F.count_if("is_unsettled"),
-                **counts,
+                reassigned, sizes=next_sizes, n_unsettled=F.count_if("is_unsettled")
             )
             if figures["n_unsettled"] <= unsettled_share * sum(sizes):
                 break
 
     weights = centres.select(F.posexplode("weights").alias("segment", "weight"), "col_id").where(F.col("weight") != 0)
     return Segments(members.select("row_id", "segment", "distance"), weights.select("segment", "col_id", "weight"))
+
+
+def _array(per_segment: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(per_segment)})")
+
+
+def _first_segments(cells: DataFrame, k: int) -> DataFrame:
+    """Rows start together if the same column, by its ``mass``, ties them most strongly to the other rows."""
+    anchor = F.max(F.struct(F.round(F.col("value") * F.col("mass"), 6), "col_id"))["col_id"]
+    return cells.groupBy("row_id").agg(F.pmod(F.xxhash64(anchor), F.lit(k)).cast("int").alias("next_segment"))
+
+
+def _centres(cells: DataFrame, sizes: list[int]) -> DataFrame:
+    """Per column, its ``weights`` in the mean row of each segment."""
+    means = (f"sum(IF(segment = {segment}, value, 0D)) / {max(size, 1)}" for segment, size in enumerate(sizes))
+    return cells.groupBy("col_id").agg(_array(means).alias("weights"))
+
+
+def _squared_distances(cells: DataFrame, sizes: list[int], squared_lengths: list[float]) -> DataFrame:
+    """Per row, the ``squares`` of its distances to the centres. An empty segment is infinitely far."""
+    squares = (
+        f"greatest(1 - 2 * sum(value * weights[{segment}]) + {squared_length}D, 0D)" if size else "double('inf')"
+        for segment, (size, squared_length) in enumerate(zip(sizes, squared_lengths))
+    )
+    return cells.groupBy("row_id").agg(_array(squares).alias("squares"))
+
+
+def _reassigned(rows: DataFrame, sizes: list[int], loosened: bool) -> DataFrame:
+    """Each row's ``distance`` to its own centre, whether another is nearer, and its ``next_segment``."""
+    costs = F.col("squares")
+    if loosened:
+        costs = _array(
+            f"squares[{segment}] * {max(size, 1)} / IF(segment = {segment}, {max(size - 1, 1)}, {size + 1})"
+            for segment, size in enumerate(sizes)
+        )
+    return rows.select(
+        "row_id",
+        "segment",
+        F.expr("sqrt(squares[segment]) AS distance"),
+        F.expr("array_min(squares) < squares[segment] - 1e-12 AS is_unsettled"),
+        (F.array_position(costs, F.array_min(costs)) - 1).cast("int").alias("next_segment"),
+    )

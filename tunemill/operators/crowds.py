@@ -1,21 +1,20 @@
-"""Exact sums for the pairs of rows that matter, without pairing up everyone in a crowded column.
+"""Exact sums for pairs of rows, without shuffling all the pairs of a crowded column.
 
-A hit song, or a user who has heard everything, is a column whose rows would make a quadratic number of
-pairs. Searches that want only some pairs therefore split the matrix. Rows meet freely in the ordinary
-columns, at a cost linear in the cells. For the crowded columns the search proposes the few pairs that
-could still qualify, and the crowded cells are looked up for the pairs found either way.
+A hit song, or a user who has heard everything, is a column whose rows make a quadratic number of pairs.
+The matrix is therefore split. Rows meet freely in the ordinary columns, at a cost linear in the cells.
+For the crowded columns a search proposes the few pairs that could still qualify, and the crowded cells
+are looked up for the pairs found either way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemill.operators.products import in_order, meetings_of, own_meetings, sum_meetings
-from tunemill.operators.skew import lookup_join, tiled_join
+from tunemill.operators.products import Sums, in_order, meetings_of, own_meetings
+from tunemill.operators.skew import lookup_join, task_count, tiled_join
 from tunemill.scratch import materialize, materialize_measured
 
 # A column with more cells than this is crowded. The limit changes the cost, never the result.
@@ -35,17 +34,76 @@ class CrowdSplit:
         ordinary, crowded, _ = _split_by_count(cells, "col_id", crowd_size)
         return cls(ordinary, crowded)
 
-    def sums(self, proposed: DataFrame, sums: Mapping[str, Column]) -> DataFrame:
+    def sums(self, proposed: DataFrame, sums: Sums) -> DataFrame:
         """Sums over all shared columns, for the pairs ``a < b`` that are proposed or meet in an ordinary column."""
+        return sums.over(DataFrame.unionByName(*self.meetings(proposed)))
+
+    def meetings(self, proposed: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The meetings behind :meth:`sums`: those in ordinary columns, and those in crowded ones."""
         met = own_meetings(self.ordinary)
         pairs = met.select("a", "b").union(in_order(proposed).select("a", "b")).distinct()
-        return sum_meetings(met.unionByName(meetings_of(pairs, self.crowded, self.crowded)), sums)
+        return met, meetings_of(pairs, self.crowded, self.crowded)
+
+
+def all_pair_sums(cells: DataFrame, sums: Sums, diagonal: bool = False, crowd_size: int = CROWD_SIZE) -> DataFrame:
+    """The sums of every pair ``a < b`` that shares a column, or ``a <= b`` with ``diagonal``.
+
+    Where there are crowds, nearly all pairs share one crowded column and nothing else. These have nothing to
+    add up, so they go straight to the result and only the other pairs are shuffled.
+    """
+    if not has_crowds(cells, crowd_size):
+        return sums.over(own_meetings(cells, diagonal))
+    split = CrowdSplit.of(cells, crowd_size)
+    in_ordinary, in_crowded = split.meetings(pairs_sharing_two(split.crowded, F.col("col_id"), crowd_size))
+    in_crowded = materialize(in_crowded)
+    met = in_ordinary.unionByName(in_crowded)
+    if diagonal:
+        met = met.unionByName(cells.selectExpr("col_id", "row_id AS a", "row_id AS b", "value AS x", "value AS y"))
+    return sums.over(met).union(sums.of_only(_meetings_except(split.crowded, in_crowded, crowd_size)))
+
+
+def _meetings_except(cells: DataFrame, known: DataFrame, segment_size: int) -> DataFrame:
+    """The meetings ``a < b`` other than the ``known`` ones, made after the last shuffle.
+
+    Each column is cut into short segments. A cell visits every segment of its column, bringing along the
+    rows there that it has met already.
+    """
+    sizes, figures = materialize_measured(cells.groupBy("col_id").count(), n_meetings=F.sum(F.pow("count", 2)))
+    n_segments = F.ceil(F.col("count") / segment_size)
+    keys = ["col_id", "segment"]
+
+    def segment_of(row_id: str) -> Column:
+        return F.pmod(F.xxhash64(row_id), n_segments).alias("segment")
+
+    sized = lookup_join(cells, sizes, "col_id")
+    members = F.expr("collect_list(struct(row_id AS b, value AS y)) AS members")
+    segments = sized.groupBy("col_id", segment_of("row_id")).agg(members)
+    skips = (
+        lookup_join(known, sizes, "col_id")
+        .groupBy("col_id", segment_of("b"), "a")
+        .agg(F.collect_list("b").alias("met"))
+    )
+    each_segment = F.explode(F.sequence(F.lit(0), n_segments - 1)).alias("segment")
+    visits = sized.select("col_id", each_segment, F.col("row_id").alias("a"), F.col("value").alias("x"))
+
+    n_tasks = task_count(cells.sparkSession, figures["n_meetings"])
+    return (
+        visits.join(skips, [*keys, "a"], "left")
+        .repartition(n_tasks, *keys)
+        .join(segments.repartition(n_tasks, *keys).hint("shuffle_hash"), keys)
+        .select("a", "x", "met", F.inline("members"))
+        .where("a < b AND array_contains(met, b) IS NOT TRUE")
+    )
 
 
 def has_crowds(cells: DataFrame, crowd_size: int = CROWD_SIZE) -> bool:
-    """Whether pairing all rows would cost more than in a matrix whose every column had ``crowd_size`` cells."""
-    n_cells, n_meetings = _rows_and_matches(cells, "col_id")
-    return n_meetings > n_cells * crowd_size
+    """Whether splitting pays: it goes over the ordinary meetings about three times, and has a fixed cost."""
+    per_column = cells.groupBy("col_id").count()
+    size = F.col("count").cast("double")
+    crowded, ordinary = (
+        F.sum(F.when(side, size * size).otherwise(0)) for side in (size > crowd_size, size <= crowd_size)
+    )
+    return bool(per_column.agg(crowded > 3 * ordinary + crowd_size**3).first()[0])
 
 
 def pairs_sharing_two(cells: DataFrame, token: Column, row_size: int = CROWD_SIZE) -> DataFrame:
@@ -68,17 +126,14 @@ def pairs_sharing_two(cells: DataFrame, token: Column, row_size: int = CROWD_SIZ
     def by_counting(some: DataFrame) -> DataFrame:
         return _match_tokens(some, tokens).groupBy("a", "b").count().where("count >= 2").drop("count")
 
-    if _rows_and_matches(combinations, "token")[1] > _rows_and_matches(tokens, "token")[1]:
+    if _n_matches(combinations) > _n_matches(tokens):
         return by_counting(tokens).where("a < b")
     pairs = _match_tokens(combinations, combinations).where("a < b")
     return pairs.union(by_counting(long)) if n_long else pairs
 
 
-def _rows_and_matches(rows: DataFrame, key: str) -> tuple[float, float]:
-    """The number of rows, and the number that joining them with themselves on ``key`` would give."""
-    size = F.col("count").cast("double")
-    n_rows, n_matches = rows.groupBy(key).count().agg(F.sum(size), F.sum(size * size)).first()
-    return n_rows or 0.0, n_matches or 0.0
+def _n_matches(tokens: DataFrame) -> float:
+    return tokens.groupBy("token").count().agg(F.sum(F.pow("count", 2))).first()[0] or 0.0
 
 
 def _match_tokens(left: DataFrame, right: DataFrame) -> DataFrame:

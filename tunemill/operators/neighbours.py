@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from tunemill.functions.hashing import fingerprint
 from tunemill.operators.crowds import CROWD_SIZE, CrowdSplit, has_crowds, pairs_sharing_two
 from tunemill.operators.ordering import top_per_group
-from tunemill.operators.products import both_ways, meetings, own_meetings, sum_meetings
-from tunemill.operators.similarity import closeness, correlation, correlation_sums, distance_sums
+from tunemill.operators.products import Sums, both_ways, meetings, own_meetings
+from tunemill.operators.similarity import CORRELATION_SUMS, DISTANCE_SUMS, closeness, correlation
 from tunemill.operators.skew import lookup_join
 from tunemill.scratch import materialize, materialize_measured
 
@@ -33,7 +33,7 @@ _SMALLEST_ID = -(2**63)
 class _Measure:
     """How partners are compared. ``sort_key`` is SQL over the sums and ``b``; the smallest key is best."""
 
-    sums: Callable[[], dict[str, Column]]
+    sums: Sums
     sort_key: tuple[str, ...]
     propose: Callable[[DataFrame, int, int], tuple[DataFrame, DataFrame]]
 
@@ -85,8 +85,8 @@ def _propose_strongest(crowded: DataFrame, k: int, crowd_size: int) -> tuple[Dat
     return led.select("a", F.explode("leaders").alias("b")).union(sharing), bounds
 
 
-_DISTANCE = _Measure(distance_sums, ("squared_distance", "-n_shared", "b"), _propose_closest)
-_AFFINITY = _Measure(lambda: {"affinity": F.expr("sum(x * y)")}, ("-affinity", "b"), _propose_strongest)
+_DISTANCE = _Measure(DISTANCE_SUMS, ("squared_distance", "-n_shared", "b"), _propose_closest)
+_AFFINITY = _Measure(Sums({"affinity": "x * y"}), ("-affinity", "b"), _propose_strongest)
 
 
 def nearest_rows(cells: DataFrame, k: int, crowd_size: int = CROWD_SIZE) -> DataFrame:
@@ -106,15 +106,15 @@ def correlated_rows(cells: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFrame
     """All pairs ``a < b`` with a positive Pearson ``correlation``, which takes two shared columns."""
     if has_crowds(cells, crowd_size):
         split = CrowdSplit.of(cells, crowd_size)
-        sums = split.sums(pairs_sharing_two(split.crowded, F.col("col_id"), crowd_size), correlation_sums())
+        sums = split.sums(pairs_sharing_two(split.crowded, F.col("col_id"), crowd_size), CORRELATION_SUMS)
     else:
-        sums = sum_meetings(own_meetings(cells), correlation_sums())
+        sums = CORRELATION_SUMS.over(own_meetings(cells))
     return sums.select("a", "b", correlation().alias("correlation")).where(F.col("correlation") > 0)
 
 
 def _best_partners(cells: DataFrame, k: int, measure: _Measure, crowd_size: int) -> DataFrame:
     if not has_crowds(cells, crowd_size):
-        return measure.best(both_ways(sum_meetings(own_meetings(cells), measure.sums())), k)
+        return measure.best(both_ways(measure.sums.over(own_meetings(cells))), k)
 
     spares, figures = materialize_measured(_spare_twins(cells, k + 1), n_spares=F.count("*"))
     if not figures["n_spares"]:
@@ -136,7 +136,7 @@ def _spare_twins(cells: DataFrame, n_kept: int) -> DataFrame:
 def _search_around_crowds(cells: DataFrame, k: int, measure: _Measure, crowd_size: int) -> DataFrame:
     split = CrowdSplit.of(cells, crowd_size)
     proposed, bounds = measure.propose(split.crowded, k, crowd_size)
-    found = materialize(measure.best(both_ways(split.sums(proposed, measure.sums())), k))
+    found = materialize(measure.best(both_ways(split.sums(proposed, measure.sums)), k))
 
     last_found = found.where(F.col("place") == k).select("a", _key(*measure.sort_key).alias("reached"))
     compared = bounds.groupBy("a").agg(F.min("bound").alias("bound")).join(last_found, "a", "left")
@@ -145,5 +145,5 @@ def _search_around_crowds(cells: DataFrame, k: int, measure: _Measure, crowd_siz
     if not figures["n_open"]:
         return found
     open_cells = materialize(lookup_join(cells, open_rows.toDF("row_id"), "row_id", "left_semi"))
-    settled = measure.best(sum_meetings(meetings(open_cells, cells).where("a != b"), measure.sums()), k)
+    settled = measure.best(measure.sums.over(meetings(open_cells, cells).where("a != b")), k)
     return found.join(open_rows, "a", "left_anti").unionByName(settled)

@@ -9,9 +9,10 @@ Inputs are read several times, so they should be materialized.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemill.operators.skew import HotKeys, tiled_join
@@ -38,11 +39,30 @@ def own_meetings(cells: DataFrame, diagonal: bool = False) -> DataFrame:
     return meetings(cells, cells).where("a <= b" if diagonal else "a < b")
 
 
-def sum_meetings(met: DataFrame, sums: Mapping[str, Column]) -> DataFrame:
-    """Per pair of rows, ``n_shared`` and the named aggregates over its meetings."""
-    return met.groupBy("a", "b").agg(
-        F.count("*").alias("n_shared"), *(column.alias(name) for name, column in sums.items())
-    )
+@dataclass(frozen=True)
+class Sums:
+    """What to compute per pair of rows, as SQL over ``x`` and ``y``.
+
+    ``terms`` are added up over the pair's meetings, whose number is ``n_shared``. ``constants`` are the same
+    in all of them and are kept as they are.
+    """
+
+    terms: Mapping[str, str]
+    constants: Mapping[str, str] = field(default_factory=dict)
+
+    def over(self, met: DataFrame) -> DataFrame:
+        """One row per pair."""
+        sums = (F.expr(f"sum({term}) AS {name}") for name, term in self.terms.items())
+        constants = (F.expr(f"max({value}) AS {name}") for name, value in self.constants.items())
+        return met.groupBy("a", "b").agg(F.count("*").alias("n_shared"), *sums, *constants)
+
+    def of_only(self, met: DataFrame) -> DataFrame:
+        """Like :meth:`over` where no pair meets twice, which takes no shuffle."""
+        values = (f"{value} AS {name}" for name, value in {**self.terms, **self.constants}.items())
+        return met.selectExpr("a", "b", "1L AS n_shared", *values)
+
+
+DOT_PRODUCT = Sums({"product": "x * y"})
 
 
 def in_order(pairs: DataFrame) -> DataFrame:
@@ -62,14 +82,8 @@ def both_ways(pairs: DataFrame, **reversed_values: str) -> DataFrame:
 
 def multiply(left: DataFrame, right: DataFrame) -> DataFrame:
     """The cells of ``left`` times ``right``; ``n_terms`` counts the products added into each."""
-    sums = sum_meetings(meetings(left, transpose(right)), {"value": F.sum(F.col("x") * F.col("y"))})
-    return sums.selectExpr("a AS row_id", "b AS col_id", "value", "n_shared AS n_terms")
-
-
-def gram(cells: DataFrame) -> DataFrame:
-    """The cells of a matrix times its transpose. Only one triangle is shuffled, then mirrored."""
-    triangle = sum_meetings(own_meetings(cells, diagonal=True), {"value": F.sum(F.col("x") * F.col("y"))})
-    return both_ways(triangle).selectExpr("a AS row_id", "b AS col_id", "value")
+    sums = DOT_PRODUCT.over(meetings(left, transpose(right)))
+    return sums.selectExpr("a AS row_id", "b AS col_id", "product AS value", "n_shared AS n_terms")
 
 
 def meetings_of(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:

@@ -1,29 +1,27 @@
-"""Similarities of all pairs of rows that share a column. A pair that is absent has similarity 0."""
+"""Similarities and products of all pairs of rows that share a column. A pair that is absent has the value 0."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemill.operators.products import both_ways, meetings, meetings_of, own_meetings, sum_meetings
+from tunemill.operators.crowds import all_pair_sums
+from tunemill.operators.products import DOT_PRODUCT, Sums, both_ways, meetings, meetings_of
 from tunemill.operators.skew import HotKeys, lookup_join
 from tunemill.scratch import materialize
 
+DISTANCE_SUMS = Sums({"squared_distance": "(x - y) * (x - y)"})
+CORRELATION_SUMS = Sums({"sum_x": "x", "sum_y": "y", "sum_xx": "x * x", "sum_yy": "y * y", "sum_xy": "x * y"})
+_WHOLE_ROW_SUMS = Sums(
+    {"sum_xy": "x.value * y.value"},
+    constants={"sum_x": "x.total", "sum_y": "y.total", "sum_xx": "x.squares", "sum_yy": "y.squares"},
+)
+_TWO_STEPS = Sums({"probability": "x.leaving * y.entering", "backwards": "y.leaving * x.entering"})
 
-def distance_sums() -> dict[str, Column]:
-    """``squared_distance``: the sum of squared differences over the shared columns."""
-    return {"squared_distance": F.expr("sum((x - y) * (x - y))")}
 
-
-def closeness(squared_distance: Column | str = "squared_distance") -> Column:
-    """The Euclidean similarity, in (0, 1]."""
-    return 1 / (1 + F.sqrt(squared_distance))
-
-
-def correlation_sums() -> dict[str, Column]:
-    """The five sums that :func:`correlation` needs, over the shared columns."""
-    terms = {"sum_x": "x", "sum_y": "y", "sum_xx": "x * x", "sum_yy": "y * y", "sum_xy": "x * y"}
-    return {name: F.expr(f"sum({term})") for name, term in terms.items()}
+def closeness() -> Column:
+    """The Euclidean similarity, in (0, 1], from ``squared_distance``."""
+    return 1 / (1 + F.sqrt("squared_distance"))
 
 
 def correlation() -> Column:
@@ -41,19 +39,24 @@ def _bounded_correlation() -> Column:
     return F.greatest(F.least(correlation(), F.lit(1.0)), F.lit(-1.0))
 
 
+def gram(cells: DataFrame) -> DataFrame:
+    """The cells of a matrix times its transpose. One triangle is computed and then mirrored."""
+    triangle = all_pair_sums(cells, DOT_PRODUCT, diagonal=True)
+    return both_ways(triangle).selectExpr("a AS row_id", "b AS col_id", "product AS value")
+
+
 def squared_distances(cells: DataFrame) -> DataFrame:
-    """``n_shared`` and ``squared_distance`` of all pairs ``a < b``."""
-    return sum_meetings(own_meetings(cells), distance_sums())
+    """``n_shared`` and ``squared_distance``, over the shared columns, of all pairs ``a < b``."""
+    return all_pair_sums(cells, DISTANCE_SUMS)
 
 
 def squared_distances_of(row_ids: DataFrame, cells: DataFrame) -> DataFrame:
     """:func:`squared_distances` of only those pairs that involve one of the distinct ``row_ids``."""
     marked = lookup_join(cells, row_ids.withColumn("is_chosen", F.lit(True)), "row_id", "left")
-    marked = materialize(marked.withColumn("value", F.struct("value", "is_chosen")))
+    marked = materialize(marked.selectExpr("row_id", "col_id", "struct(value, is_chosen) AS value"))
     # Two chosen rows meet from both sides, and one of the two meetings is enough.
     met = meetings(marked.where("value.is_chosen"), marked).where("y.is_chosen IS NULL OR a < b")
-    ordered = met.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "x.value AS x", "y.value AS y")
-    return sum_meetings(ordered, distance_sums())
+    return DISTANCE_SUMS.over(met.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "x.value AS x", "y.value AS y"))
 
 
 def euclidean(cells: DataFrame) -> DataFrame:
@@ -63,7 +66,7 @@ def euclidean(cells: DataFrame) -> DataFrame:
 
 def pearson(cells: DataFrame) -> DataFrame:
     """The correlation over the shared columns, in [-1, 1], for all pairs ``a < b``."""
-    sums = sum_meetings(own_meetings(cells), correlation_sums())
+    sums = all_pair_sums(cells, CORRELATION_SUMS)
     return sums.select("a", "b", "n_shared", _bounded_correlation().alias("similarity"))
 
 
@@ -72,11 +75,10 @@ def of_pairs(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
 
     Unlike the functions for all pairs, this one lists a pair that shares nothing, with zeros.
     """
-    sums = sum_meetings(meetings_of(pairs, left, right), distance_sums() | correlation_sums())
-    measures = sums.select(
-        "a", "b", "n_shared", closeness().alias("euclidean"), _bounded_correlation().alias("pearson")
-    )
-    return pairs.join(measures, ["a", "b"], "left").fillna(0, ["n_shared", "euclidean", "pearson"])
+    sums = Sums({**DISTANCE_SUMS.terms, **CORRELATION_SUMS.terms}).over(meetings_of(pairs, left, right))
+    measures = {"n_shared": F.col("n_shared"), "euclidean": closeness(), "pearson": _bounded_correlation()}
+    measured = sums.withColumns(measures).select("a", "b", *measures)
+    return pairs.join(measured, ["a", "b"], "left").fillna(0, list(measures))
 
 
 def pearson_whole_rows(cells: DataFrame) -> DataFrame:
@@ -86,18 +88,9 @@ def pearson_whole_rows(cells: DataFrame) -> DataFrame:
     can leave [-1, 1]. The row sums travel with the cells, which spares two joins of the pairs.
     """
     totals = cells.groupBy("row_id").agg(F.sum("value").alias("total"), F.expr("sum(value * value)").alias("squares"))
-    carrying = lookup_join(cells, totals, "row_id").selectExpr(
-        "row_id", "col_id", "struct(value, total, squares) AS value"
-    )
-    sums = {
-        "sum_xy": F.expr("sum(x.value * y.value)"),
-        "sum_x": F.max("x.total"),
-        "sum_y": F.max("y.total"),
-        "sum_xx": F.max("x.squares"),
-        "sum_yy": F.max("y.squares"),
-    }
-    pairs = sum_meetings(own_meetings(materialize(carrying)), sums)
-    return pairs.select("a", "b", "n_shared", correlation().alias("similarity"))
+    carrying = lookup_join(cells, totals, "row_id").withColumn("value", F.struct("value", "total", "squares"))
+    sums = all_pair_sums(materialize(carrying.select(*cells.columns)), _WHOLE_ROW_SUMS)
+    return sums.select("a", "b", "n_shared", correlation().alias("similarity"))
 
 
 def transitions(cells: DataFrame) -> DataFrame:
@@ -112,6 +105,5 @@ def transitions(cells: DataFrame) -> DataFrame:
     steps = weighted.selectExpr(
         "row_id", "col_id", "struct(value / row_id_total AS leaving, value / col_id_total AS entering) AS value"
     )
-    sums = {"probability": F.expr("sum(x.leaving * y.entering)"), "backwards": F.expr("sum(y.leaving * x.entering)")}
-    triangle = sum_meetings(own_meetings(materialize(steps), diagonal=True), sums)
+    triangle = all_pair_sums(materialize(steps), _TWO_STEPS, diagonal=True)
     return both_ways(triangle, probability="backwards").select("a", "b", "probability")

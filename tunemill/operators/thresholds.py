@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunemill.operators.crowds import CROWD_SIZE, CrowdSplit, has_crowds
-from tunemill.operators.products import in_order, meetings_of, own_meetings, sum_meetings
+from tunemill.operators.products import DOT_PRODUCT, Sums, in_order, meetings_of, own_meetings
 from tunemill.operators.skew import lookup_join, tiled_join
 from tunemill.scratch import materialize
 
@@ -31,7 +31,6 @@ def unit_rows(cells: DataFrame, min_cells: int = 1) -> DataFrame:
 
 def cosine_pairs(unit_cells: DataFrame, threshold: float, crowd_size: int = CROWD_SIZE) -> DataFrame:
     """The pairs ``a < b`` of rows of length 1 whose ``cosine`` is at least ``threshold``, which is above 0."""
-    sums = {"cosine": F.expr("least(sum(x * y), 1D)")}
     if has_crowds(unit_cells, crowd_size):
         split = CrowdSplit.of(unit_cells, crowd_size)
         # The cosine is at most the product of the two lengths that remain at the first shared column.
@@ -39,10 +38,10 @@ def cosine_pairs(unit_cells: DataFrame, threshold: float, crowd_size: int = CROW
         entries = materialize(entries.where(F.col("remaining") >= threshold**2 - _SLACK))
         longer = entries.where(F.col("remaining") >= threshold - _SLACK)
         proposed = tiled_join(_side(longer, "a"), _side(entries, "b"), ["col_id"])
-        pairs = split.sums(proposed.where(F.col("remaining_a") * F.col("remaining_b") >= threshold**2 - _SLACK), sums)
+        pairs = split.sums(proposed.where(F.expr("remaining_a * remaining_b") >= threshold**2 - _SLACK), DOT_PRODUCT)
     else:
-        pairs = sum_meetings(own_meetings(unit_cells), sums)
-    return pairs.where(F.col("cosine") >= threshold).select("a", "b", "cosine")
+        pairs = DOT_PRODUCT.over(own_meetings(unit_cells))
+    return pairs.where(F.col("product") >= threshold).selectExpr("a", "b", "least(product, 1D) AS cosine")
 
 
 def jaccard_pairs(cells: DataFrame, threshold: float) -> DataFrame:
@@ -70,10 +69,9 @@ def jaccard_pairs(cells: DataFrame, threshold: float) -> DataFrame:
         .select("a", "b", sizes.alias("sizes"))
         .distinct()
     )
-    pairs = sum_meetings(
-        meetings_of(candidates, cells, cells), {"jaccard": F.expr("count(*) / (max(sizes) - count(*))")}
-    )
-    return in_order(pairs.where(F.col("jaccard") >= threshold))
+    pairs = Sums({}, constants={"sizes": "sizes"}).over(meetings_of(candidates, cells, cells))
+    measured = pairs.selectExpr("a", "b", "n_shared", "n_shared / (sizes - n_shared) AS jaccard")
+    return in_order(measured.where(F.col("jaccard") >= threshold))
 
 
 def _with_remaining(cells: DataFrame, weight: Column, summaries: DataFrame | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ a stop or with more responses, adds no row twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -22,7 +22,7 @@ from tunemill.scratch import materialize, temporary_folder, write_measured
 from tunemill.session import run_together
 from tunemill.sources.schemas import CATEGORIES, NATURAL_KEYS, STORED_COLUMNS
 from tunemill.sources.store import STORING_ORDER, Store
-from tunemill.sources.tables import DataDir, read_table
+from tunemill.sources.tables import DataDir, one_row, read_table
 
 RELATION = "user_song_relation"
 RELATION_KEYS = ["user_id", "song_id", "category"]
@@ -150,13 +150,11 @@ def leftover_results_load(spark: SparkSession, data_dir: DataDir, out_dir: str |
     store = Store(spark, data_dir, out_dir)
     queue_items = read_table(spark, data_dir, "queue_items")
     lists = (records.COMMENT_RESULTS, records.SONG_RESULTS)
-    comments, songs = run_together(
-        spark,
-        *(
-            partial(materialize, records.result_records(queue_items, results).withColumn("copy", F.lit(0)))
-            for results in lists
-        ),
-    )
+
+    def parsed(results: records.ResultList) -> DataFrame:
+        return materialize(records.result_records(queue_items, results).withColumn("copy", F.lit(0)))
+
+    comments, songs = run_together(spark, *(partial(parsed, results) for results in lists))
     offers = {
         **dict.fromkeys(TARGETS[COMMENTS.name], records.with_text_codes(comments)),
         **dict.fromkeys(TARGETS[RANKS.name], songs),
@@ -207,18 +205,21 @@ def crawl_round(spark: SparkSession, data_dir: DataDir, out_dir: str | None = No
 
 def load_outcome_counts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """A dry run of both loads: per table, how many rows are offered, inserted, or there already."""
-
-    def offers(kind: ResponseKind, flatten: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
-        keys = {target: NATURAL_KEYS.get(target) for target in TARGETS[kind.name]}
-        rows = flatten(usable(read_table(spark, data_dir, kind.table), kind, repeats=True))
-        once = rows.select("arrival_seq", "position", *filter(None, keys.values())).distinct()
-        by_target = F.map_from_arrays(F.lit(list(keys)), F.array(*(key or F.lit(None) for key in keys.values())))
-        return once.select(F.explode(by_target).alias("target", "key_id"), F.lit(times).alias("n_offers"))
-
-    none_offered = spark.range(1).select(F.explode(F.lit(list(STORED_COLUMNS))), F.lit(None), F.lit(0))
-    offered = offers(COMMENTS, records.comment_sightings, 1).union(offers(RANKS, records.ranked_songs, len(CATEGORIES)))
+    pages, ranks = (usable(read_table(spark, data_dir, kind.table), kind, repeats=True) for kind in (COMMENTS, RANKS))
+
+    def offers(elements: DataFrame, n_offers: int, **keys: str) -> DataFrame:
+        by_target = (f"{key} AS {target}" for target, key in keys.items())
+        once = elements.selectExpr("arrival_seq", "position", *by_target).distinct()
+        return once.unpivot([], list(keys), "target", "key_id").withColumn("n_offers", F.lit(n_offers))
+
+    offered = [
+        offers(records.comment_sightings(pages), 1, comment_info="comment_id", user_info="user_id"),
+        offers(records.ranked_songs(ranks), len(CATEGORIES), song_info="song_id", user_song_relation="bigint(NULL)"),
+        # A table to which nothing is offered is reported all the same.
+        *(one_row(spark, target=target, key_id=None, n_offers=0) for target in STORED_COLUMNS),
+    ]
     stored = (
         read_table(spark, data_dir, target).select(F.lit(target).alias("target"), F.col(key).alias("key_id"))
         for target, key in NATURAL_KEYS.items()
     )
-    return count_outcomes(offered.union(none_offered), reduce(DataFrame.union, stored))
+    return count_outcomes(reduce(DataFrame.union, offered), reduce(DataFrame.union, stored))

@@ -178,7 +178,7 @@ def user_vector_stats(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def user_gram_matrix(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The user-by-song matrix times its transpose: the dot product of every two users who share a song."""
     cells = ratings.by_user(materialize(inputs.ratings(spark, data_dir)))
-    return products.gram(cells).toDF("user_a", "user_b", "product")
+    return similarity.gram(cells).toDF("user_a", "user_b", "product")
 
 
 def listen_comment_product(spark: SparkSession, data_dir: DataDir) -> DataFrame:

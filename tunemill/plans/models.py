@@ -16,12 +16,12 @@ from tunemill.scratch import materialize
 from tunemill.session import run_together
 from tunemill.sources import folders
 from tunemill.sources.outputs import Outputs, Versions
-from tunemill.sources.tables import DataDir
+from tunemill.sources.tables import DataDir, one_row
 
 
 def save_model(model: FactorModel, versions: Versions) -> None:
     """Save a factor model as the next version: the tables ``users``, ``songs`` and ``mean``."""
-    mean = versions.spark.range(1, numPartitions=1).select(F.lit(float(model.mean)).alias("mean"))
+    mean = one_row(versions.spark, mean=float(model.mean))
     versions.write_tables({"users": model.users, "songs": model.songs, "mean": mean})
 
 
@@ -45,8 +45,8 @@ def matrix_singular_values(
             "songs": directions.columns.toDF("song_id", "coordinates"),
         }
     )
-    values = F.posexplode(F.lit(directions.singular_values).cast("array<double>"))
-    return spark.range(1, numPartitions=1).select(values).selectExpr("pos + 1 AS place", "col AS singular_value")
+    values = one_row(spark, values=F.lit(directions.singular_values).cast("array<double>"))
+    return values.select(F.posexplode("values")).selectExpr("pos + 1 AS place", "col AS singular_value")
 
 
 def listener_taste_clusters(

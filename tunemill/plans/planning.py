@@ -13,7 +13,7 @@ from tunemill.scratch import materialize
 from tunemill.sources.outputs import Outputs
 from tunemill.sources.schemas import QUEUE_NAMES
 from tunemill.sources.store import Store
-from tunemill.sources.tables import DataDir, read_table
+from tunemill.sources.tables import DataDir, one_row, read_table
 
 
 def _seed(store: Store, name: str, kind: ResponseKind, pending: DataFrame, frontier: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def queue_depths(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How many jobs and unloaded results wait in each of the four work lists, and which is next."""
     items = read_table(spark, data_dir, "queue_items").where(F.col("queue_name").isin(*QUEUE_NAMES))
     # One blank row per list keeps empty lists in the report. Digests stand in for the long messages.
-    lists = spark.range(1).select(F.explode(F.lit(list(QUEUE_NAMES))).alias("queue_name"))
+    lists = one_row(spark, names=list(QUEUE_NAMES)).select(F.explode("names").alias("queue_name"))
     return (
         items.unionByName(lists, allowMissingColumns=True)
         .groupBy("queue_name")

@@ -5,11 +5,12 @@ from __future__ import annotations
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemill.session import run_together
 from tunemill.sources import folders
+from tunemill.sources.tables import one_row
 
 MATRIX_MARKET_BANNER = "%%MatrixMarket matrix coordinate integer general"
 
@@ -23,15 +24,11 @@ class Shape(NamedTuple):
     n_cols: int
     n_cells: int
 
-    def columns(self) -> dict:
+    def columns(self) -> dict[str, Column]:
         """The three sizes as 64-bit constant columns."""
         return {name: F.lit(size).cast("bigint") for name, size in self._asdict().items()}
 
 
-def _one_row(spark: SparkSession) -> DataFrame:
-    return spark.range(1, numPartitions=1).drop("id")
-
-
 def save_triples_csv(triples: DataFrame, path: str) -> None:
     """Write ``user_id,song_id,score`` as CSV files, each with that header."""
     triples.select("user_id", "song_id", "score").write.csv(path, header=True)
@@ -60,7 +57,7 @@ def save_compressed_rows(segments: DataFrame, shape: Shape, path: str) -> None:
     run_together(
         spark,
         partial(segments.write.parquet, folders.child(path, "rows")),
-        partial(_one_row(spark).withColumns(shape.columns()).write.json, folders.child(path, "shape")),
+        partial(one_row(spark, **shape.columns()).write.json, folders.child(path, "shape")),
     )
 
 
@@ -76,7 +73,7 @@ def save_matrix_market(cells: DataFrame, shape: Shape, path: str) -> None:
     """Write coordinate text in parallel, as files that form the text when joined in name order."""
     header = f"{MATRIX_MARKET_BANNER}\n{shape.n_rows} {shape.n_cols} {shape.n_cells}"
     lines = cells.select(F.concat_ws(" ", F.col("row_ix") + 1, F.col("col_ix") + 1, "score"))
-    _one_row(cells.sparkSession).select(F.lit(header)).union(lines).write.text(path)
+    one_row(cells.sparkSession, line=header).union(lines).write.text(path)
 
 
 def load_matrix_market(spark: SparkSession, path: str) -> tuple[DataFrame, Shape]:

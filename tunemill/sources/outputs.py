@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from tunemill.scratch import new_folder
 from tunemill.session import run_together
 from tunemill.sources import folders
-from tunemill.sources.tables import no_rows
+from tunemill.sources.tables import no_rows, one_row
 
 log = logging.getLogger(__name__)
 
@@ -172,8 +172,7 @@ class Outputs:
     def report(self, job: str, **figures: Any) -> None:
         """Log a job's figures and keep them as JSON under ``reports/<job>``."""
         log.info("%s: %s", job, ", ".join(f"{name}={value}" for name, value in figures.items()))
-        columns = (F.lit(value).alias(name) for name, value in figures.items())
-        self.versions("reports", job).write(self.spark.range(1, numPartitions=1).select(*columns), "json")
+        self.versions("reports", job).write(one_row(self.spark, **figures), "json")
 
     def last_report(self, job: str) -> dict[str, Any]:
         """The figures that the job reported last."""

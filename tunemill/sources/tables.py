@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,11 @@ def locate(spark: SparkSession, data_dir: DataDir, name: str) -> list[str]:
     return [path for path in paths if folders.exists(spark, path)]
 
 
+def one_row(spark: SparkSession, **values: Any) -> DataFrame:
+    """A table of one row with these values or constant columns."""
+    return spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in values.items()))
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so that joins with it cost nothing."""
     return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").where("false")
