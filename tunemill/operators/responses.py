@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from functools import cache
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
@@ -90,13 +91,13 @@ def triage(responses: DataFrame, kind: ResponseKind) -> DataFrame:
     bad element) and ``problems`` (what is wrong with those). Most bodies are flawless and take one fast
     parse; only the others are examined value by value, as ``document``.
     """
-    steps, findings = _triage_expressions(kind)
+    steps, findings = _triage_expressions(responses.sparkSession.sparkContext, kind)
     return strict_json.evaluate(responses, steps).select(*responses.columns, "reason", "document", *findings)
 
 
-@cache
-def _triage_expressions(kind: ResponseKind) -> tuple[dict[str, Column], list[Column]]:
-    """Built once per kind, since a stream would otherwise spend longer on them than on a small batch."""
+@lru_cache(maxsize=16)
+def _triage_expressions(context: SparkContext, kind: ResponseKind) -> tuple[dict[str, Column], list[Column]]:
+    """Built once per ``context`` and kind, since a stream would spend longer on them than on a small batch."""
     answer, document = F.when(F.col("failure").isNull(), F.col("body")), F.col("document")
     total = strict_json.integer(strict_json.member(document, "total"))
 
