@@ -130,6 +130,12 @@ def test_recommendations_are_new_ordered_and_counted_against_popularity(spark, t
         assert hits["model_hits"] > 1.5 * hits["popularity_hits"]
 
 
+def test_without_a_hold_out_no_rated_song_is_recommended(spark, odd_dir):
+    found = models.factor_recommendations(spark, odd_dir, folds=0).select("user_id", "song_id").collect()
+    assert found
+    assert not set(found) & {(user, song) for user, song, _ in rating_rows(odd_dir, "score > 0")}
+
+
 def test_the_pruned_search_equals_scoring_every_song(spark):
     rng = np.random.default_rng(0)
     users = rng.normal(size=(30, 3)).astype(np.float32)

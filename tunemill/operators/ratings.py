@@ -63,8 +63,11 @@ def current_ratings(relation: DataFrame, category: str = LAST_WEEK) -> DataFrame
 
 
 def hold_out(ratings: DataFrame, folds: int = 5) -> tuple[DataFrame, DataFrame]:
-    """Split ratings into training and held-out ones; those with congruent user and song ids are held out."""
-    is_held_out = F.pmod("user_id", F.lit(folds)) == F.pmod("song_id", F.lit(folds))
+    """Split ratings into training and held-out ones.
+
+    Those whose user and song ids are congruent modulo ``folds`` are held out; with 0, none is.
+    """
+    is_held_out = F.pmod("user_id", F.lit(folds)) == F.pmod("song_id", F.lit(folds)) if folds else F.lit(False)
     return ratings.where(~is_held_out), ratings.where(is_held_out)
 
 

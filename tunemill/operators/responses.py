@@ -85,7 +85,7 @@ def transport_failure(kind: ResponseKind) -> Column:
 
 
 def triage(responses: DataFrame, kind: ResponseKind) -> DataFrame:
-    """Parse and judge each response where it lies, without a shuffle.
+    """Parse and classify each response where it lies, without a shuffle.
 
     Adds ``reason`` and ``route``, the body's ``total``, ``elements`` (the typed array, with null for each
     bad element) and ``problems`` (what is wrong with those). Most bodies are flawless and take one fast

@@ -1,4 +1,4 @@
-"""Each user's best unheard songs under a factor model, and the popularity list to judge them against."""
+"""Each user's best unheard songs under a factor model, and the popularity list to compare them with."""
 
 from __future__ import annotations
 

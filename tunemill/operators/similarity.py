@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemill.operators.crowds import all_pair_sums
-from tunemill.operators.products import DOT_PRODUCT, Sums, both_ways, meetings, meetings_of
+from tunemill.operators.products import DOT_PRODUCT, Sums, both_ways, in_order, meetings, meetings_of
 from tunemill.operators.skew import HotKeys, lookup_join
 from tunemill.scratch import materialize
 
@@ -16,12 +16,13 @@ _WHOLE_ROW_SUMS = Sums(
     {"sum_xy": "x.value * y.value"},
     constants={"sum_x": "x.total", "sum_y": "y.total", "sum_xx": "x.squares", "sum_yy": "y.squares"},
 )
+_OLD_AND_NEW_DISTANCE = Sums({"old": "(x.old - y.old) * (x.old - y.old)", "new": "(x.new - y.new) * (x.new - y.new)"})
 _TWO_STEPS = Sums({"probability": "x.leaving * y.entering", "backwards": "y.leaving * x.entering"})
 
 
-def closeness() -> Column:
-    """The Euclidean similarity, in (0, 1], from ``squared_distance``."""
-    return 1 / (1 + F.sqrt("squared_distance"))
+def closeness(squared_distance: str = "squared_distance") -> Column:
+    """The Euclidean similarity, in (0, 1]."""
+    return 1 / (1 + F.sqrt(squared_distance))
 
 
 def correlation() -> Column:
@@ -45,23 +46,29 @@ def gram(cells: DataFrame) -> DataFrame:
     return both_ways(triangle).selectExpr("a AS row_id", "b AS col_id", "product AS value")
 
 
-def squared_distances(cells: DataFrame) -> DataFrame:
-    """``n_shared`` and ``squared_distance``, over the shared columns, of all pairs ``a < b``."""
-    return all_pair_sums(cells, DISTANCE_SUMS)
-
+def euclidean(cells: DataFrame) -> DataFrame:
+    """``1 / (1 + distance)`` over the shared columns, for all pairs ``a < b``."""
+    return all_pair_sums(cells, DISTANCE_SUMS).select("a", "b", "n_shared", closeness().alias("similarity"))
 
-def squared_distances_of(row_ids: DataFrame, cells: DataFrame) -> DataFrame:
-    """:func:`squared_distances` of only those pairs that involve one of the distinct ``row_ids``."""
-    marked = lookup_join(cells, row_ids.withColumn("is_chosen", F.lit(True)), "row_id", "left")
-    marked = materialize(marked.selectExpr("row_id", "col_id", "struct(value, is_chosen) AS value"))
-    # Two chosen rows meet from both sides, and one of the two meetings is enough.
-    met = meetings(marked.where("value.is_chosen"), marked).where("y.is_chosen IS NULL OR a < b")
-    return DISTANCE_SUMS.over(met.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "x.value AS x", "y.value AS y"))
 
+def euclidean_changes(cells: DataFrame, changes: DataFrame) -> DataFrame:
+    """The pairs ``a < b`` whose distance changes when ``changes`` replace cells; a null value removes its cell.
 
-def euclidean(cells: DataFrame) -> DataFrame:
-    """``1 / (1 + distance)`` over the shared columns, for all pairs ``a < b``."""
-    return squared_distances(cells).select("a", "b", "n_shared", closeness().alias("similarity"))
+    ``old_similarity`` and ``similarity`` are null where the pair shares nothing. Only rows with a change meet
+    the others, and each meeting serves the old and the new distance at once.
+    """
+    keys = ["row_id", "col_id"]
+    both = cells.withColumnRenamed("value", "old").join(
+        changes.select(*keys, F.struct("value").alias("change")), keys, "full"
+    )
+    moved = changes.select("row_id").distinct().withColumn("has_moved", F.lit(True))
+    value = "struct(old, IF(change IS NULL, old, change.value) AS new, has_moved) AS value"
+    hot = HotKeys.of(cells.union(changes), "row_id")
+    marked = materialize(lookup_join(both, moved, "row_id", "left", hot).selectExpr(*keys, value))
+    # Two moved rows meet from both sides, and one of the two meetings is enough.
+    met = meetings(marked.where("value.has_moved"), marked).where("y.has_moved IS NULL OR a < b")
+    changed = _OLD_AND_NEW_DISTANCE.over(in_order(met)).where("old IS DISTINCT FROM new")
+    return changed.select("a", "b", closeness("old").alias("old_similarity"), closeness("new").alias("similarity"))
 
 
 def pearson(cells: DataFrame) -> DataFrame:

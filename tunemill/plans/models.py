@@ -76,24 +76,25 @@ def factor_score_prediction(spark: SparkSession, data_dir: DataDir, out_dir: str
 
 
 def factor_recommendations(
-    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, *, k: int = 10
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, *, k: int = 10, folds: int = 5
 ) -> DataFrame:
     """Learn and save tastes from who listens to what, and recommend ``k`` new songs to each user.
 
-    A fifth of the ratings is held out, to report how many the model finds and how many a popularity list would.
+    One rating in ``folds`` is held out, to report how many the model finds and how many a popularity list
+    would. For lists to show to users, pass 0 and learn from all ratings.
     """
     outputs = Outputs(spark, out_dir)
-    training, held_out = hold_out(materialize(inputs.positive_ratings(spark, data_dir)))
+    training, held_out = hold_out(materialize(inputs.positive_ratings(spark, data_dir)), folds)
 
     def recommend() -> DataFrame:
         model = factors.fit_preferences(training)
         save_model(model, outputs.versions("preference_model"))
         return retrieval.best_unheard(model, training, k)
 
-    best, popularity_hits = run_together(
-        spark, recommend, lambda: retrieval.popularity_hits(training, held_out, k).count()
-    )
-    outputs.report(
-        "factor_recommendations", model_hits=best.join(held_out, PAIR).count(), popularity_hits=popularity_hits
-    )
+    def count_popularity_hits() -> int:
+        return retrieval.popularity_hits(training, held_out, k).count()
+
+    best, popularity_hits = run_together(spark, recommend, count_popularity_hits)
+    model_hits = best.join(held_out, PAIR).count()
+    outputs.report("factor_recommendations", model_hits=model_hits, popularity_hits=popularity_hits)
     return best

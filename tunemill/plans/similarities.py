@@ -117,56 +117,38 @@ def landed_scores(responses: DataFrame) -> DataFrame:
 
 def similarity_table(outputs: Outputs) -> KeyedTable:
     """The stored Euclidean similarities of users."""
-    schema = "user_a bigint, user_b bigint, squared_distance bigint, similarity double"
+    schema = "user_a bigint, user_b bigint, similarity double"
     return outputs.keyed_table("user_similarities", schema, list(_USER_PAIR.values()))
 
 
 def similarity_refresh(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Bring the stored Euclidean similarities up to date with landed ranks; returns the pairs that changed.
 
-    Only pairs with a user whose ratings changed are computed again. The similarities are merged before
-    the scores behind them, so a run that stops in between is completed by the next.
+    The first run builds the table. After that it is only written to: the changes follow from the scores, which
+    are kept beside it. Those are merged last, so a run that stopped in between is completed by repeating it.
     """
     outputs = Outputs(spark, out_dir)
     table = similarity_table(outputs)
 
-    def as_table_rows(distances: DataFrame) -> DataFrame:
-        return distances.withColumnsRenamed(_USER_PAIR).drop("n_shared").withColumn(
-            "similarity", similarity.closeness()
-        )
-
     def stored_scores() -> KeyedTable:
         scores = current_scores_table(outputs, "similarity_scores", inputs.relation(spark, data_dir))
         if not table.has_base():
-            table.create_if_missing(as_table_rows(similarity.squared_distances(by_user(ratings.rated(scores.read())))))
+            pairs = similarity.euclidean(by_user(ratings.rated(scores.read())))
+            table.create_if_missing(pairs.drop("n_shared").withColumnsRenamed(_USER_PAIR))
         return scores
 
-    scores, landed = run_together(
-        spark, stored_scores, partial(materialize, landed_scores(read_table(spark, data_dir, RANKS.table)))
-    )
+    ranks = read_table(spark, data_dir, RANKS.table)
+    scores, landed = run_together(spark, stored_scores, partial(materialize, landed_scores(ranks)))
     newer = materialize(ratings.superseding(landed, scores.rows_matching(landed.select(*PAIR))))
-    moved = materialize(newer.where("score != coalesce(old_score, 0)").selectExpr("user_id AS row_id").distinct())
-    updated = scores.read().join(newer, PAIR, "left_anti").unionByName(newer.drop("old_score"))
-    after = as_table_rows(similarity.squared_distances_of(moved, materialize(by_user(ratings.rated(updated)))))
-
-    as_a, as_b = (moved.withColumnRenamed("row_id", name) for name in _USER_PAIR.values())
-    stored = table.read().selectExpr(
-        "user_a", "user_b", "squared_distance AS old_distance", "similarity AS old_similarity"
-    )
-    before = stored.join(as_a, "user_a", "left_semi").unionByName(
-        stored.join(as_b, "user_b", "left_semi").join(as_a, "user_a", "left_anti")
-    )
-    changes = before.join(after, list(_USER_PAIR.values()), "full").where(
-        "old_distance IS DISTINCT FROM squared_distance"
-    )
-    written = table.merge(changes.withColumn("deleted", F.col("squared_distance").isNull()))
+    rerated = newer.where("score != coalesce(old_score, 0)").withColumn("score", F.nullifzero("score"))
+    changes = similarity.euclidean_changes(by_user(ratings.rated(scores.read())), by_user(rerated))
+    written = table.merge(changes.withColumnsRenamed(_USER_PAIR).withColumn("deleted", F.col("similarity").isNull()))
     scores.merge(newer)
 
-    action = F.when(F.col("deleted"), "deleted").when(F.col("old_distance").isNull(), "inserted").otherwise("updated")
-    return written.select(
+    return written.selectExpr(
         "user_a",
         "user_b",
-        action.alias("action"),
-        F.coalesce("old_similarity", F.lit(0.0)).alias("old_similarity"),
-        F.coalesce("similarity", F.lit(0.0)).alias("new_similarity"),
+        "CASE WHEN deleted THEN 'deleted' WHEN old_similarity IS NULL THEN 'inserted' ELSE 'updated' END AS action",
+        "coalesce(old_similarity, 0D) AS old_similarity",
+        "coalesce(similarity, 0D) AS new_similarity",
     )
