@@ -31,3 +31,9 @@ def test_a_stream_takes_what_has_landed(spark, empty_dir, tmp_path):
     )
     run(spark, "start_rank_load", "--input", empty_dir, "--landing", tmp_path / "landing", "--output", tmp_path / "out")
     assert_same_rows(Store(spark, empty_dir, tmp_path / "out").table("song_info").select("song_id"), [(7,)])
+
+
+def test_shuffle_partitions_follow_the_largest_table(spark, tmp_path, monkeypatch):
+    assert cli.shuffle_partitions_for(spark, write_tables(tmp_path)) == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(cli, "INPUT_BYTES_PER_PARTITION", 1)
+    assert cli.shuffle_partitions_for(spark, tmp_path) == max(table.stat().st_size for table in tmp_path.iterdir())

@@ -148,6 +148,11 @@ def test_a_load_leaves_tables_of_other_writers_alone(spark, tmp_path):
     assert Path(data_dir, "song_info.parquet").read_bytes() == before
 
 
+def test_a_mistyped_input_folder_is_not_taken_for_empty_tables(spark, odd_dir, tmp_path):
+    with pytest.raises(FileNotFoundError, match="mistyped"):
+        loads.comment_load(spark, [odd_dir, tmp_path / "mistyped"])
+
+
 def test_a_worklist_is_seeded_again_only_when_it_is_done(spark, tmp_path):
     out_dir = tmp_path / "out"
     one_song = write_tables(tmp_path / "one", user_song_relation=weekly_scores([(1, 7, 5)]))

@@ -94,6 +94,19 @@ def test_a_late_response_counts_in_its_own_hour(spark, empty_dir):
     assert_same_rows(monitors.health_table(store).read(), expected)
 
 
+def test_a_running_stream_takes_files_as_they_land(spark, empty_dir, tmp_path):
+    store = Store(spark, empty_dir)
+    query = loads.start_user_frontier(Landing(store, str(tmp_path), interval="200 milliseconds", max_files_per_batch=1))
+    try:
+        for seq in (1, 2):
+            write_table(tmp_path / "unfinished", COMMENTS.table, [comment_page(seq, comment_body([comment(seq, seq)]))])
+            (tmp_path / "unfinished").rename(tmp_path / COMMENTS.table / f"{seq}.parquet")
+            query.processAllAvailable()
+            assert store.appended("queued_users").count() == seq
+    finally:
+        query.stop()
+
+
 def test_a_backfill_takes_several_batches_and_can_be_repeated(spark, odd_dir, tmp_path):
     for _ in range(2):
         assert_matches_sql(

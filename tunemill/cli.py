@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from tunemill.operators.skew import MAX_TASKS
 from tunemill.plans import (
     loads,
     matching,
@@ -22,14 +23,20 @@ from tunemill.plans import (
     upkeep,
 )
 from tunemill.session import build_session
+from tunemill.sources import folders
 from tunemill.sources.outputs import Outputs
+from tunemill.sources.schemas import INPUT_TABLES
 from tunemill.sources.store import Store
+from tunemill.sources.tables import DataDir, locate
 from tunemill.streaming import loads as stream_loads
 from tunemill.streaming import monitors
 from tunemill.streaming.landing import Landing
 
 log = logging.getLogger(__name__)
 
+# Parquet grows several times over when it is decoded and shuffled.
+INPUT_BYTES_PER_PARTITION = 32 * 2**20
+
 _MODULES = (
     loads,
     responses,
@@ -83,6 +90,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def shuffle_partitions_for(spark: SparkSession, data_dir: DataDir) -> int:
+    """Enough partitions for a shuffle of the largest input table; adaptive execution merges them where fewer do."""
+    table_sizes = (sum(folders.size(spark, path) for path in locate(spark, data_dir, name)) for name in INPUT_TABLES)
+    return min(max(max(table_sizes) // INPUT_BYTES_PER_PARTITION, spark.sparkContext.defaultParallelism), MAX_TASKS)
+
+
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run one parsed command. A job's result is saved as the next version of ``results/<job>``."""
     if arguments.command in STREAMS:
@@ -105,4 +118,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tunemill").setLevel(logging.INFO)
     with build_session(f"tunemill {arguments.command}") as spark:
+        if not spark.sparkContext.getConf().contains("spark.sql.shuffle.partitions"):
+            spark.conf.set("spark.sql.shuffle.partitions", shuffle_partitions_for(spark, arguments.input))
         run(spark, arguments)

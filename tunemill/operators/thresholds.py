@@ -41,7 +41,9 @@ def cosine_pairs(unit_cells: DataFrame, threshold: float, crowd_size: int = CROW
         pairs = split.sums(proposed.where(F.expr("remaining_a * remaining_b") >= threshold**2 - _SLACK), DOT_PRODUCT)
     else:
         pairs = DOT_PRODUCT.over(own_meetings(unit_cells))
-    return pairs.where(F.col("product") >= threshold).selectExpr("a", "b", "least(product, 1D) AS cosine")
+    # Ten decimals make the result the same in whatever order the terms were added.
+    near = pairs.where(F.col("product") >= threshold - _SLACK)
+    return near.select("a", "b", F.round("product", 10).alias("cosine")).where(F.col("cosine") >= threshold)
 
 
 def jaccard_pairs(cells: DataFrame, threshold: float) -> DataFrame:

@@ -60,7 +60,7 @@ WHERE a < b AND jaccard >= 0.5"""
 SONG_COSINE = f"""WITH {RATINGS},
 liked AS (SELECT * FROM ratings WHERE score > 0 QUALIFY count(*) OVER (PARTITION BY song_id) >= 5),
 lengths AS (SELECT song_id, sqrt(sum(score::BIGINT * score)) FROM liked GROUP BY song_id)
-SELECT a AS song_a, b AS song_b, sxy / (length_a * length_b) AS cosine
+SELECT a AS song_a, b AS song_b, round(sxy / (length_a * length_b), 10) AS cosine
 FROM {_pairs("song_id", "user_id", "liked")}
 JOIN lengths of_a(a, length_a) USING (a) JOIN lengths of_b(b, length_b) USING (b)
 WHERE a < b AND cosine >= 0.5"""

@@ -29,6 +29,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    file_system, location = resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def matches(spark: SparkSession, pattern: str) -> bool:
     """Whether any path matches the glob ``pattern``."""
     file_system, location = resolve(spark, pattern)

@@ -46,6 +46,9 @@ class Store:
     """Reads from the input folders, appends under the output folder, and has one writer at a time."""
 
     def __init__(self, spark: SparkSession, data_dir: DataDir, out_dir: str | None = None):
+        for folder in folder_list(data_dir):
+            if not folders.exists(spark, folder):
+                raise FileNotFoundError(f"No input folder {folder}")
         self.spark = spark
         self.outputs = Outputs(spark, out_dir)
         self._folders = [*folder_list(data_dir), self.outputs.folder]
