@@ -8,7 +8,7 @@ import pytest
 
 from tests.comparing import assert_same_rows
 from tests.made_up import START, cells, frame, hours, weekly_scores, write_tables
-from tunemill.operators import matrix, products, ratings, similarity
+from tunemill.operators import matrix, ratings, similarity
 from tunemill.operators.ordering import number_rows
 from tunemill.plans import matrices
 from tunemill.sources import matrix_files
@@ -123,7 +123,7 @@ def test_products_equal_dense_ones(spark):
     other = np.random.default_rng(1).integers(0, 3, size=(5, 7))
     left = cells(spark, non_zero(SMALL))
     assert_same_rows(similarity.gram(left), non_zero(SMALL @ SMALL.T))
-    assert_same_rows(products.multiply(left, cells(spark, non_zero(other))).drop("n_terms"), non_zero(SMALL @ other))
+    assert_same_rows(similarity.multiply(left, cells(spark, non_zero(other))).drop("n_terms"), non_zero(SMALL @ other))
 
 
 def test_pearson_is_zero_without_variance(spark):

@@ -8,11 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, physical_plan
 from tests.made_up import cells
 from tunemill.operators import neighbours, recommenders, thresholds
-from tunemill.operators.crowds import all_pair_sums, has_crowds, pairs_sharing_two
-from tunemill.operators.products import Sums, in_order
+from tunemill.operators.crowds import all_pair_sums, has_crowds, pairs_sharing_two, sums_between
+from tunemill.operators.meetings import DOT_PRODUCT, Sums, in_order
 
 CROWD_SIZE = 6
 K = 2
@@ -127,3 +127,14 @@ def test_pairs_sharing_two(spark, density):
     table = cells(spark, [(row, col, 1) for row, col in np.argwhere(present).tolist()])
     found = in_order(pairs_sharing_two(table, F.col("col_id"), row_size=11)).distinct()
     assert_same_rows(found, np.argwhere(np.triu(present.astype(int) @ present.T, 1) >= 2).tolist())
+
+
+def test_sums_between_two_matrices_with_one_busy_column(spark):
+    rng = np.random.default_rng(0)
+    chances = [0.9, *[0.08] * 10]
+    dense = [rng.integers(1, 9, (height, 11)) * (rng.random((height, 11)) < chances) for height in (50, 70)]
+    left, right = (cells(spark, [(*at, int(side[*at])) for at in np.argwhere(side).tolist()]) for side in dense)
+    found = sums_between(left, right, DOT_PRODUCT, CROWD_SIZE)
+    assert "inline(members" in physical_plan(found)
+    product, n_shared = dense[0] @ dense[1].T, np.sign(dense[0]) @ np.sign(dense[1]).T
+    assert_same_rows(found, [(*at, int(n_shared[*at]), int(product[*at])) for at in np.argwhere(product).tolist()])

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tunemill.operators.products import Sums, in_order, meetings_of, own_meetings
-from tunemill.operators.skew import lookup_join, task_count, tiled_join
+from tunemill.operators.meetings import Sums, in_order, meetings, meetings_of, own_meetings
+from tunemill.operators.skew import key_sizes, lookup_join, task_count, tiled_join
 from tunemill.scratch import materialize, materialize_measured
 
 # A column with more cells than this is crowded. The limit changes the cost, never the result.
@@ -59,51 +59,68 @@ def all_pair_sums(cells: DataFrame, sums: Sums, diagonal: bool = False, crowd_si
     met = in_ordinary.unionByName(in_crowded)
     if diagonal:
         met = met.unionByName(cells.selectExpr("col_id", "row_id AS a", "row_id AS b", "value AS x", "value AS y"))
-    return sums.over(met).union(sums.of_only(_meetings_except(split.crowded, in_crowded, crowd_size)))
+    others = _meetings_except(split.crowded, split.crowded, in_crowded, crowd_size).where("a < b")
+    return sums.over(met).union(sums.of_only(others))
 
 
-def _meetings_except(cells: DataFrame, known: DataFrame, segment_size: int) -> DataFrame:
-    """The meetings ``a < b`` other than the ``known`` ones, made after the last shuffle.
+def sums_between(left: DataFrame, right: DataFrame, sums: Sums, crowd_size: int = CROWD_SIZE) -> DataFrame:
+    """The sums of every row ``a`` of ``left`` with each row ``b`` of ``right`` that shares a column.
 
-    Each column is cut into short segments. A cell visits every segment of its column, bringing along the
-    rows there that it has met already.
+    If one column makes most of the meetings, the pairs that meet only there are not shuffled.
     """
-    sizes, figures = materialize_measured(cells.groupBy("col_id").count(), n_meetings=F.sum(F.pow("count", 2)))
-    n_segments = F.ceil(F.col("count") / segment_size)
+    sizes = key_sizes(left, right, ["col_id"])
+    total, most, busiest = sizes.agg(F.sum("work"), F.max("work"), F.max_by("col_id", "work")).first()
+    if not total or not _splitting_pays(most, total - most, crowd_size):
+        return sums.over(meetings(left, right))
+    is_busiest = F.col("col_id") == busiest
+    elsewhere = meetings(left.where(~is_busiest), right.where(~is_busiest))
+    left, right = left.where(is_busiest), right.where(is_busiest)
+    known = materialize(meetings_of(elsewhere.select("a", "b").distinct(), left, right))
+    return sums.over(elsewhere.unionByName(known)).union(sums.of_only(_meetings_except(left, right, known, crowd_size)))
+
+
+def _meetings_except(left: DataFrame, right: DataFrame, known: DataFrame, segment_size: int) -> DataFrame:
+    """The meetings of two matrices other than the ``known`` ones, made after the last shuffle.
+
+    Each column of ``right`` is cut into short segments. A cell of ``left`` visits every segment of its column,
+    bringing along the rows there that it has met already.
+    """
+    sizes, figures = materialize_measured(key_sizes(left, right, ["col_id"]).where("n_right > 0"), work=F.sum("work"))
+    n_segments = F.ceil(F.col("n_right") / segment_size)
     keys = ["col_id", "segment"]
 
-    def segment_of(row_id: str) -> Column:
-        return F.pmod(F.xxhash64(row_id), n_segments).alias("segment")
+    def by_segment(rows: DataFrame, *more_keys: str) -> GroupedData:
+        segment = F.pmod(F.xxhash64("b"), n_segments).alias("segment")
+        return lookup_join(rows, sizes, "col_id").groupBy("col_id", segment, *more_keys)
 
-    sized = lookup_join(cells, sizes, "col_id")
-    members = F.expr("collect_list(struct(row_id AS b, value AS y)) AS members")
-    segments = sized.groupBy("col_id", segment_of("row_id")).agg(members)
-    skips = (
-        lookup_join(known, sizes, "col_id")
-        .groupBy("col_id", segment_of("b"), "a")
-        .agg(F.collect_list("b").alias("met"))
-    )
+    members = right.selectExpr("col_id", "row_id AS b", "value AS y")
+    segments = by_segment(members).agg(F.collect_list(F.struct("b", "y")).alias("members"))
+    skips = by_segment(known, "a").agg(F.collect_list("b").alias("met"))
     each_segment = F.explode(F.sequence(F.lit(0), n_segments - 1)).alias("segment")
-    visits = sized.select("col_id", each_segment, F.col("row_id").alias("a"), F.col("value").alias("x"))
+    visitors = lookup_join(left.selectExpr("col_id", "row_id AS a", "value AS x"), sizes, "col_id")
 
-    n_tasks = task_count(cells.sparkSession, figures["n_meetings"])
+    n_tasks = task_count(left.sparkSession, figures["work"] or 0)
     return (
-        visits.join(skips, [*keys, "a"], "left")
+        visitors.select("col_id", each_segment, "a", "x")
+        .join(skips, [*keys, "a"], "left")
         .repartition(n_tasks, *keys)
         .join(segments.repartition(n_tasks, *keys).hint("shuffle_hash"), keys)
         .select("a", "x", "met", F.inline("members"))
-        .where("a < b AND array_contains(met, b) IS NOT TRUE")
+        .where("array_contains(met, b) IS NOT TRUE")
     )
 
 
 def has_crowds(cells: DataFrame, crowd_size: int = CROWD_SIZE) -> bool:
-    """Whether splitting pays: it goes over the ordinary meetings about three times, and has a fixed cost."""
-    per_column = cells.groupBy("col_id").count()
+    """Whether the crowded columns make enough of the meetings to be worth splitting off."""
     size = F.col("count").cast("double")
-    crowded, ordinary = (
-        F.sum(F.when(side, size * size).otherwise(0)) for side in (size > crowd_size, size <= crowd_size)
-    )
-    return bool(per_column.agg(crowded > 3 * ordinary + crowd_size**3).first()[0])
+    in_crowds = F.when(size > crowd_size, size * size).otherwise(0)
+    total, crowded = cells.groupBy("col_id").count().agg(F.sum(size * size), F.sum(in_crowds)).first()
+    return bool(total) and _splitting_pays(crowded, total - crowded, crowd_size)
+
+
+def _splitting_pays(n_crowded: float, n_ordinary: float, crowd_size: int) -> bool:
+    # Splitting goes over the ordinary meetings about three times, and has a fixed cost.
+    return n_crowded > 3 * n_ordinary + crowd_size**3
 
 
 def pairs_sharing_two(cells: DataFrame, token: Column, row_size: int = CROWD_SIZE) -> DataFrame:

@@ -9,7 +9,7 @@ from itertools import count, islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemill.operators.products import both_ways, in_order
+from tunemill.operators.meetings import both_ways, in_order
 from tunemill.operators.skew import HotKeys, lookup_join, repeated_lookups
 from tunemill.scratch import materialize, materialize_measured
 

@@ -1,4 +1,4 @@
-"""Products of sparse matrices held as cells (``row_id``, ``col_id``, ``value``).
+"""The joins behind products of sparse matrices held as cells (``row_id``, ``col_id``, ``value``).
 
 Two rows *meet* in every column that they share. A meeting has the rows' ids ``a`` and ``b`` and their
 values ``x`` and ``y``; every product and similarity is a sum over meetings. Only rows that meet are
@@ -80,12 +80,6 @@ def both_ways(pairs: DataFrame, **reversed_values: str) -> DataFrame:
     return pairs.withColumn("is_reversed", F.explode(directions)).withColumns(columns).drop("is_reversed")
 
 
-def multiply(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The cells of ``left`` times ``right``; ``n_terms`` counts the products added into each."""
-    sums = DOT_PRODUCT.over(meetings(left, transpose(right)))
-    return sums.selectExpr("a AS row_id", "b AS col_id", "product AS value", "n_shared AS n_terms")
-
-
 def meetings_of(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
     """The meetings of the given pairs only, with the pairs' other columns.
 

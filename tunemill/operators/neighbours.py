@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from tunemill.functions.hashing import fingerprint
 from tunemill.operators.crowds import CROWD_SIZE, CrowdSplit, has_crowds, pairs_sharing_two
+from tunemill.operators.meetings import Sums, both_ways, meetings, own_meetings
 from tunemill.operators.ordering import top_per_group
-from tunemill.operators.products import Sums, both_ways, meetings, own_meetings
 from tunemill.operators.similarity import CORRELATION_SUMS, DISTANCE_SUMS, closeness, correlation
 from tunemill.operators.skew import lookup_join
 from tunemill.scratch import materialize, materialize_measured

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunemill.operators.meetings import both_ways, meetings_of
 from tunemill.operators.neighbours import correlated_rows, nearest_rows, strongest_rows
 from tunemill.operators.ordering import number_rows, top_per_group
-from tunemill.operators.products import both_ways, meetings_of
 from tunemill.operators.ratings import PAIR, by_song, by_user
 from tunemill.operators.skew import lookup_join, tiled_join
 from tunemill.scratch import materialize

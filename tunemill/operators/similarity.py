@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemill.operators.crowds import all_pair_sums
-from tunemill.operators.products import DOT_PRODUCT, Sums, both_ways, in_order, meetings, meetings_of
+from tunemill.operators.crowds import all_pair_sums, sums_between
+from tunemill.operators.meetings import DOT_PRODUCT, Sums, both_ways, in_order, meetings, meetings_of, transpose
 from tunemill.operators.skew import HotKeys, lookup_join
 from tunemill.scratch import materialize
 
@@ -40,6 +40,12 @@ def _bounded_correlation() -> Column:
     return F.greatest(F.least(correlation(), F.lit(1.0)), F.lit(-1.0))
 
 
+def multiply(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The cells of ``left`` times ``right``; ``n_terms`` counts the products added into each."""
+    sums = sums_between(left, transpose(right), DOT_PRODUCT)
+    return sums.selectExpr("a AS row_id", "b AS col_id", "product AS value", "n_shared AS n_terms")
+
+
 def gram(cells: DataFrame) -> DataFrame:
     """The cells of a matrix times its transpose. One triangle is computed and then mirrored."""
     triangle = all_pair_sums(cells, DOT_PRODUCT, diagonal=True)

@@ -126,6 +126,16 @@ def repeated_lookups(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame]
         placed.unpersist()
 
 
+def key_sizes(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per join key, ``n_left`` and ``n_right`` rows and the ``work`` of reading and matching them."""
+    sides = left.select(*keys, F.lit(1.0).alias("is_left")).union(right.select(*keys, F.lit(0.0)))
+    return (
+        sides.groupBy(*keys)
+        .agg(F.sum("is_left").alias("n_left"), F.sum(1 - F.col("is_left")).alias("n_right"))
+        .withColumn("work", (F.col("n_left") + 1) * (F.col("n_right") + 1))
+    )
+
+
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join with many rows per key on both sides.
 
@@ -134,12 +144,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     one grid column, and each match is made in exactly one tile. Keys are not null. Both sides are read twice.
     """
     spark, keys = left.sparkSession, list(keys)
-    sides = left.select(*keys, F.lit(1.0).alias("is_left")).union(right.select(*keys, F.lit(0.0)))
-    sizes = (
-        sides.groupBy(*keys)
-        .agg(F.sum("is_left").alias("n_left"), F.sum(1 - F.col("is_left")).alias("n_right"))
-        .withColumn("work", (F.col("n_left") + 1) * (F.col("n_right") + 1))
-    )
+    sizes = key_sizes(left, right, keys)
     total, largest = sizes.agg(F.sum("work"), F.max("work")).first()
     limit = _piece_size(spark, total or 0)
 

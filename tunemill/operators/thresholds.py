@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunemill.operators.crowds import CROWD_SIZE, CrowdSplit, has_crowds
-from tunemill.operators.products import DOT_PRODUCT, Sums, in_order, meetings_of, own_meetings
+from tunemill.operators.meetings import DOT_PRODUCT, Sums, in_order, meetings_of, own_meetings
 from tunemill.operators.skew import lookup_join, tiled_join
 from tunemill.scratch import materialize
 

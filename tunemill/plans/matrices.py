@@ -7,7 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemill.operators import matrix, products, ratings, records, similarity
+from tunemill.operators import matrix, ratings, records, similarity
 from tunemill.operators.matrix import SONG, USER
 from tunemill.operators.responses import RANKS, usable
 from tunemill.plans import inputs
@@ -188,7 +188,7 @@ def listen_comment_product(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     listened, commented = run_together(
         spark, partial(materialize, inputs.ratings(spark, data_dir)), partial(materialize, counts)
     )
-    product = products.multiply(ratings.by_song(listened), ratings.by_user(commented))
+    product = similarity.multiply(ratings.by_song(listened), ratings.by_user(commented))
     return product.toDF("listened_song", "commented_song", "product", "n_users")
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemill.operators import graphs
+from tunemill.operators.meetings import in_order
 from tunemill.operators.neighbours import strongest_rows
-from tunemill.operators.products import in_order
 from tunemill.operators.ratings import by_song, by_user
 from tunemill.operators.skew import lookup_join
 from tunemill.operators.thresholds import unit_rows
