@@ -175,6 +175,14 @@ def test_quarantine_keeps_the_element_and_names_the_field(spark, tmp_path):
     ]
 
 
+def test_very_long_lists_and_texts_come_through_whole(spark, tmp_path):
+    mix = play_list(1, subscribers=[f'fan "{number}"' for number in range(100_000)], tags=["\\\n" * 100_000])
+    mix["creator"]["signature"] = " a" + " " * 500_000 + "b\n"
+    data_dir = write_tables(tmp_path, playlist_responses=[rank(1, json.dumps({"code": 200, "playlist": [mix]}))])
+    found = responses.playlist_extract(spark, data_dir).select("list_followers", "list_tags", "user_sign").first()
+    assert found == (";".join(mix["subscribers"]), mix["tags"][0], mix["creator"]["signature"].strip())
+
+
 def test_playlist_extract_sets_unusable_responses_aside(spark, tmp_path):
     data_dir = write_tables(
         tmp_path / "in", playlist_responses=[rank(1, REFUSAL), rank(2, '{"code": 200, "playlist": []}')]

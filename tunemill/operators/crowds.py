@@ -36,7 +36,8 @@ class CrowdSplit:
 
     def sums(self, proposed: DataFrame, sums: Sums) -> DataFrame:
         """Sums over all shared columns, for the pairs ``a < b`` that are proposed or meet in an ordinary column."""
-        return sums.over(DataFrame.unionByName(*self.meetings(proposed)))
+        in_ordinary, in_crowded = self.meetings(proposed)
+        return sums.over(in_ordinary.unionByName(in_crowded))
 
     def meetings(self, proposed: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The meetings behind :meth:`sums`: those in ordinary columns, and those in crowded ones."""
