@@ -6,29 +6,44 @@ table gets a folder with a fresh random name, and only those folders are ever re
 
 from __future__ import annotations
 
+import gc
+import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tunemill.sources import folders
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``. Only a session in a single process may leave it unset."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tunemill-"))
+    own_folder = tempfile.mkdtemp(prefix="tunemill-")
+    _remove_at_exit(spark, own_folder)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = folders.resolve(spark, own_folder)
+    file_system.delete(location, True)
+
+
+def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = folders.resolve(spark, own_folder)
+    file_system.deleteOnExit(location)
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
     return folders.child(shared_folder(spark), f"tunemill-{purpose}-{uuid.uuid4().hex}")
@@ -41,8 +56,7 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
     try:
         yield path
     finally:
-        file_system, location = folders.resolve(spark, path)
-        file_system.delete(location, True)
+        _remove(spark, path)
 
 
 def write_measured(rows: DataFrame, path: str, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -65,11 +79,64 @@ def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFra
     """Compute ``rows`` and their ``aggregates`` once. The table lasts until the application ends."""
     path = new_folder(rows.sparkSession, "scratch")
     written = write_measured(rows, path, **aggregates)
-    file_system, location = folders.resolve(rows.sparkSession, path)
-    file_system.deleteOnExit(location)
+    _remove_at_exit(rows.sparkSession, path)
     return written
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once. The table lasts until the application ends."""
     return materialize_measured(rows)[0]
+
+
+class Workspace:
+    """The intermediate tables of one ``with`` block. Each is removed when it is released or the block ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._tables: dict[str, DataFrame | None] = {}
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*self._tables.values())
+
+    def measured(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Compute ``rows`` and their ``aggregates`` once."""
+        path = new_folder(self._spark, "scratch")
+        # Listed before it is written, so that half a table is removed too.
+        self._tables[path] = None
+        self._tables[path], figures = write_measured(rows, path, **aggregates)
+        return self._tables[path], figures
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once."""
+        return self.measured(rows)[0]
+
+    def counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Compute ``rows`` and their number once."""
+        table, figures = self.measured(rows, n_rows=F.count("*"))
+        return table, figures["n_rows"]
+
+    def release(self, *tables: DataFrame | None) -> None:
+        """Remove these tables now. Any that this workspace did not write are left alone."""
+        for path in self._take(tables):
+            _remove(self._spark, path)
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a table outlive the block, until the application ends."""
+        for path in self._take([table]):
+            _remove_at_exit(self._spark, path)
+        return table
+
+    def _take(self, tables: Sequence[DataFrame | None]) -> list[str]:
+        paths = [path for path, own in self._tables.items() if any(own is table for table in tables)]
+        for path in paths:
+            del self._tables[path]
+        return paths
+
+
+def free_shuffle_files(spark: SparkSession) -> None:
+    """Let Spark drop the shuffle files of finished jobs, which it does only after a garbage collection."""
+    gc.collect()
+    spark._jvm.System.gc()
