@@ -65,9 +65,14 @@ class HotKeys:
         """
         if at_most is not None and at_most <= _FEW_ROWS:
             return cls(at_most, None)
-        counts = rows.groupBy(F.col(key).alias("hot_key")).agg(F.count("*").alias("n_rows"))
-        total, largest = counts.agg(F.sum("n_rows"), F.max("n_rows")).first()
-        limit = _piece_size(rows.sparkSession, total or 0)
+        return cls.from_counts(rows.groupBy(F.col(key).alias("hot_key")).agg(F.count("*").alias("n_rows")))
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, total: int | None = None) -> HotKeys:
+        """From the ``n_rows`` of each ``hot_key`` candidate. If rare keys are left out, give the ``total`` of all."""
+        counted, largest = counts.agg(F.sum("n_rows"), F.coalesce(F.max("n_rows"), F.lit(0))).first()
+        total = total or counted
+        limit = _piece_size(counts.sparkSession, total or 0)
         if not total or largest <= limit:
             return cls(total or 0, None)
         hot = counts.where(F.col("n_rows") > limit)
