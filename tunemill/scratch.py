@@ -118,6 +118,13 @@ class Workspace:
         table, figures = self.measured(rows, n_rows=F.count("*"))
         return table, figures["n_rows"]
 
+    def advance(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Like :meth:`measured`, for the next state of an iteration: all earlier tables are released afterwards."""
+        earlier = list(self._tables.values())
+        written = self.measured(rows, **aggregates)
+        self.release(*earlier)
+        return written
+
     def release(self, *tables: DataFrame | None) -> None:
         """Remove these tables now. Any that this workspace did not write are left alone."""
         for path in self._take(tables):
@@ -138,5 +145,7 @@ class Workspace:
 
 def free_shuffle_files(spark: SparkSession) -> None:
     """Let Spark drop the shuffle files of finished jobs, which it does only after a garbage collection."""
+    # Spark's listeners hold on to the last query until they hear of another.
+    spark.range(1, numPartitions=1).collect()
     gc.collect()
     spark._jvm.System.gc()
