@@ -144,10 +144,13 @@ def _kept_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     """Per ``doc`` that keeps any content, the numbers of the lines ``kept``."""
     spark = docs.sparkSession
     with Workspace(spark) as workspace:
-        crowded = workspace.table(_in_shared_buckets(workspace.table(matching.buckets(docs))))
+        signed = workspace.table(matching.buckets(docs))
+        free_shuffle_files(spark)
+        crowded = workspace.table(_in_shared_buckets(signed))
+        workspace.release(signed)
         free_shuffle_files(spark)
         lines = workspace.table(_distinct_lines(docs))
-        suspects, n_suspects = workspace.counted(_with_texts(crowded.join(lines, "line"), docs).hint("rebalance"))
+        suspects, n_suspects = workspace.counted(_with_texts(crowded.join(lines, "line"), docs))
         free_shuffle_files(spark)
 
         followers = workspace.table(_with_leaders(suspects, n_suspects, matching).hint("rebalance"))
@@ -191,12 +194,12 @@ def _with_texts(lines: DataFrame, docs: DataFrame) -> DataFrame:
     tie_break = 1 - 1 / (F.col("n_copies") + 0.5 + F.col("line") / 2.0**64)
     wanted = F.struct("line", "first", "buckets", (F.col("company") + tie_break).alias("centrality"))
     by_doc = lines.groupBy("first.doc").agg(F.collect_list(wanted).alias("wanted"))
-    texts = docs.select(document_key().alias("doc"), "text").dropDuplicates(["doc"])
+    texts = docs.select(document_key().alias("doc"), "text")
     fetched = let(
         _split_lines(),
         lambda split: F.transform("wanted", lambda line: line.withField("content", split[line["first"]["number"]])),
     )
-    return texts.join(by_doc, "doc").select(F.inline(fetched))
+    return texts.join(by_doc.hint("shuffle_hash"), "doc").select(F.inline(fetched)).dropDuplicates(["line"])
 
 
 def _with_leaders(suspects: DataFrame, n_suspects: int, matching: LineMatching) -> DataFrame:
