@@ -11,7 +11,6 @@ line to each other following in its buckets. That yields the same components as
 
 from __future__ import annotations
 
-import random
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -24,8 +23,7 @@ from tunemill.scratch import Workspace, free_shuffle_files
 
 # Lines are held as UTF-32, in which a shingle is cut out without scanning the characters before it.
 _CHARACTER_BYTES = 4
-# A row of the signature aggregation holds this many neighbouring shingles, which share its cost.
-_SHINGLES_PER_ROW = 8
+_CONTENDERS_PER_BIN = 3
 _LINES_PER_PIECE = 256
 # Comparing two lines costs about as much as shuffling this many narrow rows.
 _COMPARISON_COST = 100
@@ -43,56 +41,62 @@ class LineMatching:
     threshold: float = 0.75
     n_bands: int = 10
     band_size: int = 3
-    seed: int = 0
 
     def shingles(self, line: Column) -> Column:
         """The distinct shingles of a line."""
 
         def of(wide: Column) -> Column:
-            starts = F.sequence(F.lit(1), self._last_start(wide, 1), F.lit(_CHARACTER_BYTES))
-            return F.array_distinct(F.transform(starts, lambda start: self._shingle_at(wide, start)))
+            return F.array_distinct(F.transform(self._starts(wide), lambda start: self._shingle_at(wide, start)))
 
         return let(_widen(line), of)
 
     def buckets(self, docs: DataFrame) -> DataFrame:
-        """The ``buckets``, one per band, of every distinct ``line`` of the documents."""
-        lines = F.transform(
-            F.filter(_split_lines(), lambda line: _has_content(line)),
-            lambda line: F.struct(F.xxhash64(line).alias("line"), _widen(line).alias("wide")),
-        )
-        # A line's last stretch ends where the line does; seeing a shingle twice changes no minimum.
-        last, stride = self._last_start(F.col("wide"), _SHINGLES_PER_ROW), _CHARACTER_BYTES * _SHINGLES_PER_ROW
-        starts = F.concat(F.sequence(F.lit(1), last, F.lit(stride)), F.array(last))
-        stretches = (
-            docs.select(F.inline(lines))
-            .select("line", "wide", F.explode(starts).alias("start"))
-            .select("line", F.substring("wide", F.col("start"), self._bytes_of(_SHINGLES_PER_ROW)).alias("stretch"))
+        """The ``buckets``, one per band, of every distinct ``line`` of the documents.
+
+        One hash serves the whole signature (Li, Owen and Zhang, 2012). Its top bits put a shingle in a bin and the
+        others give its rank, and each entry is the lowest rank in one bin, or else in the nearest bin that has any.
+        """
+        rank_bits = 64 - max((self.n_bands * self.band_size - 1).bit_length(), 2)
+
+        def described(line: Column) -> Column:
+            cutoff = (self._contending_share(line, 2 ** (64 - rank_bits)) * 2.0**rank_bits).cast("long")
+            return F.struct(F.xxhash64(line).alias("line"), _widen(line).alias("wide"), cutoff.alias("cutoff"))
+
+        contenders = (
+            docs.select(F.inline(F.transform(F.filter(_split_lines(), lambda line: _has_content(line)), described)))
+            .withColumn("start", F.explode(self._starts(F.col("wide"))))
+            .select("line", "cutoff", self._shingle_at(F.col("wide"), F.col("start")).alias("shingle"))
+            .where(F.col("shingle").bitwiseAND(2**rank_bits - 1) < F.col("cutoff"))
         )
 
-        def shingle(place: int) -> Column:
-            fits = F.length("stretch") >= self._bytes_of(place + 1)
-            return self._shingle_at(F.col("stretch"), F.when(fits, 1 + _CHARACTER_BYTES * place).otherwise(1))
+        def bucket(band: int) -> Column:
+            bins = range(band, self.n_bands * self.band_size, self.n_bands)
+            minima = (F.min(F.col("shingle").bitwiseXOR((own << rank_bits) - 2**63)) for own in bins)
+            return F.xxhash64(F.lit(band), *minima)
+
+        return contenders.groupBy("line").agg(F.array(*map(bucket, range(self.n_bands))).alias("buckets"))
 
-        hashes = {f"shingle_{place}": shingle(place) for place in range(_SHINGLES_PER_ROW)}
-        masks = random.Random(self.seed)
+    def _contending_share(self, line: Column, n_bins: int) -> Column:
+        """The lowest share of ranks, in which a line is sure enough to have the minimum of a bin.
 
-        def minimum(row: int) -> Column:
-            # Each row of a band reads other bits of the hash first, and each mask puts them in another order.
-            mask = masks.getrandbits(64) - 2**63
-            shifted = (F.shiftleft(name, row * (48 // self.band_size)) for name in hashes)
-            return F.min(F.least(*(value.bitwiseXOR(mask) for value in shifted)))
+        Every shingle is hashed, but only these reach the costly aggregation. A line whose end has occurred in it
+        before may have far fewer shingles than its length suggests, so there all of them do.
+        """
 
-        bands = (F.xxhash64(F.lit(band), *map(minimum, range(self.band_size))) for band in range(self.n_bands))
-        return stretches.withColumns(hashes).groupBy("line").agg(F.array(*bands).alias("buckets"))
+        def repeats_itself(raw: Column) -> Column:
+            span = 2 * self.shingle
+            return F.contains(F.substring(raw, 1, F.length(raw) - 2 * span), F.substring(raw, -2 * span, span))
 
-    def _bytes_of(self, n_shingles: int) -> int:
-        return _CHARACTER_BYTES * (self.shingle + n_shingles - 1)
+        n_shingles, n_contenders = F.length(line) - self.shingle + 1, n_bins * _CONTENDERS_PER_BIN
+        all_contend = (n_shingles <= n_contenders) | let(line.cast("binary"), repeats_itself)
+        return F.when(all_contend, 1.0).otherwise(n_contenders / n_shingles)
 
-    def _last_start(self, wide: Column, n_shingles: int) -> Column:
-        return F.greatest(F.length(wide) - (self._bytes_of(n_shingles) - 1), F.lit(1))
+    def _starts(self, wide: Column) -> Column:
+        last = F.greatest(F.length(wide) - (_CHARACTER_BYTES * self.shingle - 1), F.lit(1))
+        return F.sequence(F.lit(1), last, F.lit(_CHARACTER_BYTES))
 
     def _shingle_at(self, wide: Column, start: Column) -> Column:
-        return F.xxhash64(F.substring(wide, start, self._bytes_of(1)))
+        return F.xxhash64(F.substring(wide, start, _CHARACTER_BYTES * self.shingle))
 
 
 def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching(), drop_emptied: bool = False) -> DataFrame:
