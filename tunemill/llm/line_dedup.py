@@ -5,8 +5,8 @@ share a bucket, and are linked if their exact Jaccard similarity reaches the thr
 into components, and only the first line of each component stays.
 
 A bucket's lines are not paired up. Each is first compared with the bucket's most central line, and follows it if
-they are similar. Followers of one line are connected already, so what is left is to look for one link from each
-line to each other following in its buckets. That yields the same components as comparing all pairs would.
+they are similar. Followers of one line are connected already, so only lines of different followings remain to be
+compared, and a bitmap rules out most of those exactly. That yields the same components as comparing all pairs.
 """
 
 from __future__ import annotations
@@ -16,17 +16,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemill.llm.columns import are_similar, as_ratio, attach, document_key, let, unused_name
-from tunemill.llm.union_find import find_roots
-from tunemill.operators.skew import HotKeys, lookup_join, task_count
+from tunemill.llm.columns import are_similar, as_ratio, attach, document_key, let, reaches, unused_name
+from tunemill.llm.union_find import find_roots, flatten
+from tunemill.operators.skew import HotKeys, lookup_join, tiled_join
 from tunemill.scratch import Workspace, free_shuffle_files
 
 # Lines are held as UTF-32, in which a shingle is cut out without scanning the characters before it.
 _CHARACTER_BYTES = 4
 _CONTENDERS_PER_BIN = 3
-_LINES_PER_PIECE = 256
-# Comparing two lines costs about as much as shuffling this many narrow rows.
-_COMPARISON_COST = 100
+_BITMAP_WORDS = 16
 
 
 @dataclass(frozen=True)
@@ -46,9 +44,9 @@ class LineMatching:
         """The distinct shingles of a line."""
 
         def of(wide: Column) -> Column:
-            return F.array_distinct(F.transform(self._starts(wide), lambda start: self._shingle_at(wide, start)))
+            return F.transform(self._starts(wide), lambda start: self._shingle_at(wide, start))
 
-        return let(_widen(line), of)
+        return F.array_distinct(let(_widen(line), of))
 
     def buckets(self, docs: DataFrame) -> DataFrame:
         """The ``buckets``, one per band, of every distinct ``line`` of the documents.
@@ -157,12 +155,15 @@ def _kept_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
         suspects, n_suspects = workspace.counted(_with_texts(crowded.join(lines, "line"), docs))
         free_shuffle_files(spark)
 
-        followers = workspace.table(_with_leaders(suspects, n_suspects, matching).hint("rebalance"))
-        links = followers.select("line", "leader").union(_links_between_followings(workspace, followers, matching))
-        roots = find_roots(links.toDF("a", "b")).toDF("line", "root")
+        leaders, _ = flatten(workspace, _leaders(suspects, n_suspects, matching), n_suspects)
+        led = suspects.join(leaders.selectExpr("node AS line", "root AS leader"), "line", "left")
+        followers = led.selectExpr("line", "nvl(leader, line) AS leader", "first", "buckets")
+        followers = workspace.table(followers.hint("rebalance"))
+        roots = find_roots(_links_between_followings(workspace, followers, suspects, matching)).toDF("leader", "root")
 
-        firsts = suspects.join(roots, "line").groupBy("root").agg(F.min("first").alias("first")).select("first")
-        keepers = lines.join(roots.hint("shuffle_hash"), "line", "left_anti").select("first").union(firsts)
+        heads = followers.groupBy("leader").agg(F.min("first").alias("first")).join(roots, "leader", "left")
+        firsts = heads.groupBy(F.coalesce("root", "leader")).agg(F.min("first").alias("first")).select("first")
+        keepers = lines.join(followers.hint("shuffle_hash"), "line", "left_anti").select("first").union(firsts)
         kept = workspace.table(keepers.groupBy("first.doc").agg(F.collect_list("first.number").alias("kept")))
         free_shuffle_files(spark)
         return workspace.keep(kept)
@@ -170,10 +171,12 @@ def _kept_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:
     """Each ``line`` with the ``first`` place (``doc``, ``number``) of its ``n_copies``."""
+    hashes = F.transform(_split_lines(), lambda line: F.when(_has_content(line), F.xxhash64(line)))
     return (
-        docs.select(document_key().alias("doc"), F.posexplode(_split_lines()).alias("number", "content"))
-        .where(_has_content(F.col("content")))
-        .select(F.xxhash64("content").alias("line"), F.struct("doc", "number").alias("place"))
+        docs.select(document_key().alias("doc"), hashes.alias("lines"))
+        .select("doc", F.posexplode_outer("lines").alias("number", "line"))
+        .where(F.col("line").isNotNull())
+        .select("line", F.struct("doc", "number").alias("place"))
         .groupBy("line")
         .agg(F.min("place").alias("first"), F.count("*").alias("n_copies"))
     )
@@ -206,55 +209,65 @@ def _with_texts(lines: DataFrame, docs: DataFrame) -> DataFrame:
     return texts.join(by_doc.hint("shuffle_hash"), "doc").select(F.inline(fetched)).dropDuplicates(["line"])
 
 
-def _with_leaders(suspects: DataFrame, n_suspects: int, matching: LineMatching) -> DataFrame:
-    """Add each line's ``leader``: the most central of its buckets' centres that it resembles, or else itself."""
-    ratio, at_most = as_ratio(matching.threshold), n_suspects * matching.n_bands
-    members = suspects.select("line", "centrality", F.explode("buckets").alias("bucket"))
-    centres = members.groupBy("bucket").agg(F.max_by("line", "centrality").alias("leader"))
-    hot_buckets = HotKeys.of(members, "bucket", at_most)
-    pairs = lookup_join(members, centres, "bucket", hot=hot_buckets).where("line <> leader").select("line", "leader")
-    compared = (
-        pairs.distinct()
-        .join(suspects.select("line", "content"), "line")
-        .join(suspects.selectExpr("line AS leader", "content AS leader_content", "centrality"), "leader")
+def _compared(pairs: DataFrame, suspects: DataFrame, matching: LineMatching) -> DataFrame:
+    """Add to each pair of a ``line`` and an ``other`` whether they ``match``, and the other's ``centrality``."""
+    # Plain joins let adaptive execution split a line that very many others are compared with.
+    both = pairs.join(suspects.select("line", "content"), "line").join(
+        suspects.selectExpr("line AS other", "content AS other_content", "centrality"), "other"
     )
-    both = F.struct(matching.shingles(F.col("content")), matching.shingles(F.col("leader_content")))
-    resembles = let(both, lambda sets: are_similar(ratio, sets["col1"], sets["col2"]))
-    # Computed apart from the aggregation, which would evaluate it several times.
-    rated = compared.select("line", "leader", F.when(resembles, F.col("centrality")).alias("claim"))
-    leaders = rated.groupBy("line").agg(F.max_by("leader", "claim").alias("leader"))
-    led = suspects.join(leaders, "line", "left")
-    return led.select("line", F.coalesce("leader", "line").alias("leader"), "buckets", "content")
-
+    sets = {"own": matching.shingles(F.col("content")), "theirs": matching.shingles(F.col("other_content"))}
+    match = are_similar(as_ratio(matching.threshold), F.col("own"), F.col("theirs"))
+    return both.withColumns(sets).select(*pairs.columns, "centrality", match.alias("match"))
 
-def _links_between_followings(workspace: Workspace, followers: DataFrame, matching: LineMatching) -> DataFrame:
-    """Link each ``line`` to the ``leader`` of every other following in its buckets that has a line resembling it.
 
-    Of two followings only the smaller one asks, and one link is enough. Large followings are searched in pieces.
-    """
-    sizes = followers.groupBy("leader").agg(F.count("*").alias("size"))
-    cells = followers.select("leader", F.explode("buckets").alias("bucket")).distinct().join(sizes, "leader")
-    ranked = workspace.table(cells.select("bucket", F.struct("size", "leader").alias("following")).hint("rebalance"))
-    rivals = ranked.join(ranked.toDF("bucket", "other"), "bucket").where("following < other")
-    questions = (
-        followers.select("line", "leader", F.explode("buckets").alias("bucket"))
-        .join(rivals.select("bucket", "following.leader", "other"), ["bucket", "leader"])
-        .select("line", "other.leader", F.ceil(F.col("other.size") / _LINES_PER_PIECE).alias("n_pieces"))
+def _leaders(suspects: DataFrame, n_suspects: int, matching: LineMatching) -> DataFrame:
+    """Each line that matches a centre of one of its buckets, with the most central of those."""
+    members = suspects.select("line", "centrality", F.explode("buckets").alias("bucket"))
+    centre = [F.max_by("line", "centrality").alias("other"), F.max("centrality").alias("top")]
+    centres = members.groupBy("bucket").agg(*centre)
+    met = lookup_join(members, centres, "bucket", hot=HotKeys.of(members, "bucket", n_suspects * matching.n_bands))
+    compared = _compared(met.where("centrality < top").select("line", "other").distinct(), suspects, matching)
+    leader = F.max_by("other", F.when(F.col("match"), F.col("centrality")))
+    return compared.groupBy("line").agg(leader.alias("leader")).where("leader IS NOT NULL")
+
+
+def _links_between_followings(
+    workspace: Workspace, followers: DataFrame, suspects: DataFrame, matching: LineMatching
+) -> DataFrame:
+    """The pairs of leaders (``a``, ``b``) that have matching followers in a common bucket."""
+    members = followers.select("line", "leader", F.explode("buckets").alias("bucket"))
+    contested = (
+        members.groupBy("bucket", "leader")
+        .count()
+        .groupBy("bucket")
+        .agg(F.max_by("leader", "count").alias("largest"), F.count("*").alias("n_followings"))
+        .where("n_followings > 1")
+    )
+    rivals = workspace.table(members.join(contested, "bucket").drop("n_followings").hint("rebalance"))
+    bitmaps = _bitmaps(suspects.join(rivals.select("line").distinct(), "line"), matching)
+    mapped = workspace.table(rivals.join(bitmaps, "line").hint("rebalance"))
+
+    others = mapped.selectExpr("bucket", "line other", "leader other_leader", "size other_size", "bitmap other_bitmap")
+    # Every bit in which two bitmaps differ stands for a shingle that only one of the lines has.
+    differences = (f"double(bit_count(bitmap[{word}] ^ other_bitmap[{word}]))" for word in range(_BITMAP_WORDS))
+    unshared = F.expr(" + ".join(differences))
+    sizes = F.col("size") + F.col("other_size")
+    pairs = (
+        tiled_join(mapped.where("leader <> largest"), others, ["bucket"])
+        .where("other_leader = largest OR leader < other_leader")
+        .where(reaches(as_ratio(matching.threshold), F.least("size", "other_size", (sizes - unshared) / 2), sizes))
+        .selectExpr("line", "other", "leader AS a", "other_leader AS b")
     )
-    questions, figures = workspace.measured(questions.distinct().hint("rebalance"), n_pieces=F.sum("n_pieces"))
+    matches = _compared(pairs.distinct(), suspects, matching).groupBy("a", "b").agg(F.bool_or("match").alias("match"))
+    return matches.where("match")
+
 
-    asking = questions.join(followers.select("line", "content"), "line").withColumn(
-        "piece", F.explode(F.sequence(F.lit(0), F.col("n_pieces") - 1))
+def _bitmaps(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each line's ``size`` in shingles, and a ``bitmap`` in which each has flipped a bit (Sandes et al., 2020)."""
+    words = (
+        lines.select("line", F.explode_outer(matching.shingles(F.col("content"))).alias("shingle"))
+        .groupBy("line", F.shiftrightunsigned("shingle", 6).bitwiseAND(_BITMAP_WORDS - 1).alias("word"))
+        .agg(F.count("*").alias("size"), F.expr("bit_xor(shiftleft(1L, int(shingle & 63)))").alias("bits"))
     )
-    asked = lookup_join(followers.drop("buckets"), questions.select("leader", "n_pieces").distinct(), "leader")
-    asked = asked.withColumn("piece", F.pmod("line", "n_pieces"))
-    n_tasks = 2 * task_count(followers.sparkSession, _COMPARISON_COST * (figures["n_pieces"] or 0))
-
-    def placed(lines: DataFrame, name: str) -> DataFrame:
-        # Shingles are eight times the size of their line, so they are made after the shuffle.
-        return lines.repartition(n_tasks, "leader", "piece").withColumn(name, matching.shingles(F.col("content")))
-
-    own, others = placed(asking, "own").alias("asking"), placed(asked, "theirs").alias("asked")
-    meets = F.expr("asking.leader = asked.leader AND asking.piece = asked.piece")
-    resembles = are_similar(as_ratio(matching.threshold), F.col("own"), F.col("theirs"))
-    return own.join(others.hint("merge"), meets & resembles, "left_semi").select("line", "leader")
+    bitmap = F.array(*(F.expr(f"bit_or(if(word = {word}, bits, 0))") for word in range(_BITMAP_WORDS)))
+    return words.groupBy("line").agg(F.sum("size").alias("size"), bitmap.alias("bitmap"))

@@ -22,14 +22,15 @@ def find_roots(links: DataFrame) -> DataFrame:
         forest, n_pointers = links.toDF("node", "root").where("false"), 0
         while n_links:
             hooks = links.groupBy("a").agg(F.min("b"))
-            flattened, n_pointers = _flatten(workspace, forest.union(hooks), n_pointers + n_links)
+            flattened, n_pointers = flatten(workspace, forest.select("node", "root").union(hooks), n_pointers + n_links)
             remaining = links
             for end in "ab":
                 remaining = _step_up(remaining, end, flattened, HotKeys.of(links, end, n_links)).drop("moved")
             remaining, n_links = workspace.counted(_sized(_between_different(remaining).distinct(), n_links))
             workspace.release(forest, links)
             forest, links = flattened, remaining
-        return workspace.keep(forest).union(forest.select("root").distinct().select("root", "root"))
+        members = workspace.keep(forest).select("node", "root")
+    return members.union(members.select("root").distinct().select("root", "root"))
 
 
 def _between_different(links: DataFrame) -> DataFrame:
@@ -42,18 +43,22 @@ def _sized(rows: DataFrame, at_most: int) -> DataFrame:
 
 def _step_up(rows: DataFrame, column: str, forest: DataFrame, hot: HotKeys) -> DataFrame:
     """Replace the node in ``column`` by its parent if it has one; ``moved`` tells whether it had."""
-    joined = lookup_join(rows, forest.toDF(column, "parent"), column, "left", hot)
+    joined = lookup_join(rows, forest.select("node", "root").toDF(column, "parent"), column, "left", hot)
     stepped = joined.withColumn(column, F.coalesce("parent", column))
     return stepped.select(*rows.columns, F.col("parent").isNotNull().alias("moved"))
 
 
-def _flatten(workspace: Workspace, pointers: DataFrame, at_most: int) -> tuple[DataFrame, int]:
-    """Point every node straight at its root; each jump halves the depth."""
-    forest, n_pointers = workspace.counted(_sized(pointers, at_most))
-    while True:
-        jumped = _step_up(forest, "root", forest, HotKeys.of(forest, "root", n_pointers))
-        if jumped.where("moved").isEmpty():
-            return forest, n_pointers
-        shallower = workspace.table(_sized(jumped.drop("moved"), n_pointers))
+def flatten(workspace: Workspace, pointers: DataFrame, at_most: int) -> tuple[DataFrame, int]:
+    """From at most so many pointers to parents: each ``node`` pointing straight at its ``root``, and their number.
+
+    Each jump halves the depth of the trees.
+    """
+    forest, n_pointers = workspace.counted(_sized(pointers.toDF("node", "root"), at_most))
+    n_moved = n_pointers
+    while n_moved:
+        pointers = forest.select("node", "root")
+        jumped = _step_up(pointers, "root", pointers, HotKeys.of(pointers, "root", n_pointers))
+        shallower, figures = workspace.measured(_sized(jumped, n_pointers), n_moved=F.count_if("moved"))
         workspace.release(forest)
-        forest = shallower
+        forest, n_moved = shallower, figures["n_moved"]
+    return forest, n_pointers
