@@ -49,7 +49,8 @@ def shingles(text, n_words=5):
 def by_brute_force(rows, n_words, percent):
     sets = {doc_id: shingles(text, n_words) for doc_id, text in rows}
     pairs = combinations((doc_id for doc_id in sets if sets[doc_id]), 2)
-    roots = components(sets, ((a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])))
+    links = ((a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]))
+    roots = components(sets, links)
     return [(doc_id, len(sets[doc_id]), roots[doc_id]) for doc_id in sets]
 
 

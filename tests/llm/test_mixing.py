@@ -35,8 +35,9 @@ def reshared(sizes, weights, total, max_copies):
     targets = {}
     while rest := [source for source in sizes if source not in targets]:
         level = (total - sum(targets.values())) / sum(weights[source] for source in rest)
-        over = {source: max_copies * sizes[source] for source in rest if weights[source] * level > max_copies * sizes[source]}
-        targets |= over or {source: weights[source] * level for source in rest}
+        shares = {source: weights[source] * level for source in rest}
+        over = {source: max_copies * sizes[source] for source in rest if shares[source] > max_copies * sizes[source]}
+        targets |= over or shares
     return targets
 
 

@@ -65,7 +65,8 @@ def assert_strict_spans_are_exact(found, rows):
 
 def test_strict_spans_of_random_fragments(spark, tmp_path):
     rng = random.Random(0)
-    fragments = [*"  ..--@+_()\n😀é٣", "ann@mail.example", "10.0.0.1", "256", "007", "4111 1111 1111 1111", "+1 555 010 9999"]
+    fragments = [*"  ..--@+_()\n😀é٣", "ann@mail.example", "10.0.0.1", "256", "007"]
+    fragments += ["4111 1111 1111 1111", "+1 555 010 9999"]
     rows = [(n, "".join(rng.choices(fragments, k=rng.randint(0, 25)))) for n in range(1_500)] + [(-1, None)]
     result = jobs.personal_data_spans(spark, write_corpus(tmp_path, rows))
     assert_no_python(result)
@@ -73,7 +74,8 @@ def test_strict_spans_of_random_fragments(spark, tmp_path):
 
 
 def test_plain_prose_of_the_sample_is_left_alone(spark, sample_dir):
-    rows, found = table_rows(sample_dir, "documents", "doc_id", "text"), jobs.personal_data_spans(spark, sample_dir).collect()
+    rows = table_rows(sample_dir, "documents", "doc_id", "text")
+    found = jobs.personal_data_spans(spark, sample_dir).collect()
     assert_strict_spans_are_exact(found, rows)
     plain = {doc_id for doc_id, text in rows if not re.search(r"\d\d|@|\d\w|\w\d", text)}
     assert not [row for row in found if row.spans and row.doc_id in plain]

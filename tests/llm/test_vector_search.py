@@ -103,7 +103,8 @@ def assert_high_recall(found, vectors, every, k):
     expected = {(query, other) for query, _, other, _ in best_by_brute_force(vectors, every, k)}
     assert len(found) == len(expected)
     assert len({(row.query_id, row.vec_id) for row in found} & expected) >= 0.97 * len(expected)
-    assert [row.score for row in found] == pytest.approx([vectors[row[0]] @ vectors[row[2]] for row in found], abs=1e-12)
+    exact = [vectors[row.query_id] @ vectors[row.vec_id] for row in found]
+    assert [row.score for row in found] == pytest.approx(exact, abs=1e-12)
     assert sorted(found) == sorted(found, key=lambda row: (row.query_id, -row.score, row.vec_id))
 
 

@@ -79,7 +79,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None = None, min_prob
 
 
 def candidate_spans(docs: DataFrame) -> DataFrame:
-    """Every finder's leftmost non-overlapping matches per ``doc``, with the labelers' ``votes`` and their ``traits``."""
+    """Every finder's leftmost non-overlapping matches per ``doc``, with their ``votes`` and ``traits``."""
     found = docs.select(document_key().alias("doc"), "text").select(
         F.inline(let(F.col("doc"), lambda doc: F.concat(*(_matches(doc, finder) for finder in FINDERS))))
     )

@@ -100,7 +100,8 @@ def _passes_luhn(digits: Column) -> Column:
     def contribution(digit: Column, place: Column) -> Column:
         return F.when(place % 2 == 0, digit).otherwise(F.translate(digit, "0123456789", "0246813579")).cast("int")
 
-    return F.aggregate(F.transform(F.split(F.reverse(digits), ""), contribution), F.lit(0), lambda a, b: a + b) % 10 == 0
+    contributions = F.transform(F.split(F.reverse(digits), ""), contribution)
+    return F.aggregate(contributions, F.lit(0), lambda total, own: total + own) % 10 == 0
 
 
 def passes_check(kind: Column, value: Column) -> Column:

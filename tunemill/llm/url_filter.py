@@ -90,7 +90,7 @@ def _hashed_rules(rules: DataFrame) -> DataFrame:
     tidy = rules.select("verdict", _lower_ascii(F.col("host")).alias("host"), F.nvl("path", F.lit("")).alias("path"))
     can_fit = F.col("host").rlike(r"\A[^/]+\z") & ((F.col("path") == "") | F.col("path").startswith("/"))
     rule = F.concat("host", "path")
-    decision = F.struct(F.length(rule).alias("size"), F.length("host").alias("host_size"), "verdict", rule.alias("rule"))
+    decision = F.struct(F.length(rule), F.length("host"), "verdict", rule.alias("rule"))
     return (
         tidy.where(F.col("verdict").isin(*VERDICTS) & can_fit)
         .distinct()
