@@ -119,7 +119,8 @@ def _token_sets(docs: DataFrame, n_words: int, ratio: Fraction) -> DataFrame:
             lists = pa.ListArray.from_arrays(offsets, tokens[np.repeat(~is_alone, sizes)], mask=pa.array(is_alone))
             yield pa.record_batch({"key": rows["key"], "first": rows["first"], "size": sizes, "tokens": lists})
 
-    shards = texts.select("key", "text").mapInArrow(deal, "shard long, tags array<int>, owners array<long>")
+    # Both passes read the same columns of the texts, which lets them share one shuffle.
+    shards = texts.mapInArrow(deal, "shard long, tags array<int>, owners array<long>")
     counts = shards.repartition(min(n_shards, MAX_TASKS), "shard").groupBy("shard")
     shared = counts.applyInArrow(_count_shared, "key long, n long").groupBy("key").agg(F.sum("n").alias("n_shared"))
     schema = texts.select("key", "first").schema.add("size", "long").add(
