@@ -60,15 +60,15 @@ def drop_near_duplicates(docs: DataFrame, n_words: int = 5, threshold: float = 0
     hash stays.
     """
     classes = _text_classes(docs, n_words, as_ratio(threshold))
-    key, is_head, copy = (unused_name(docs, name) for name in ("doc", "is_head", "copy"))
-    heads = classes.where("size > 0 AND head.content = key").select("head", F.lit(True)).toDF(key, is_head)
+    key, is_head, copy = (unused_name(docs, name) for name in ("key", "is_head", "copy"))
+    heads = classes.where("size > 0 AND head.content = key").select("key", F.lit(True)).toDF(key, is_head)
+    has_words = F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
     others = (F.col(f"`{name.replace('`', '``')}`").cast("string") for name in docs.columns if name != "text")
     once = (
-        docs.withColumn(key, document_key())
-        .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64(*others))))
+        docs.withColumn(key, F.when(has_words, document_key()["content"]).otherwise(F.xxhash64(document_key())))
+        .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(document_key(), F.xxhash64(*others))))
         .where(F.col(copy) == 1)
     )
-    has_words = F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
     return attach(once, F.col(key), heads).where(F.col(is_head) | ~has_words).drop(key, is_head, copy)
 
 
@@ -123,9 +123,7 @@ def _token_sets(docs: DataFrame, n_words: int, ratio: Fraction) -> DataFrame:
     shards = texts.mapInArrow(deal, "shard long, tags array<int>, owners array<long>")
     counts = shards.repartition(min(n_shards, MAX_TASKS), "shard").groupBy("shard")
     shared = counts.applyInArrow(_count_shared, "key long, n long").groupBy("key").agg(F.sum("n").alias("n_shared"))
-    schema = texts.select("key", "first").schema.add("size", "long").add(
-        texts.select(F.lit(None).cast("array<long>").alias("tokens")).schema[0]
-    )
+    schema = f"key long, first {dict(texts.dtypes)['first']}, size long, tokens array<long>"
     return texts.join(shared, "key", "left").mapInArrow(describe, schema).hint("rebalance")
 
 
