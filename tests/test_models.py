@@ -5,11 +5,12 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from pyspark.ml.recommendation import ALS
 
 from tests.comparing import assert_same_rows, dense_ratings, rating_rows, sql_rows
 from tests.made_up import cells, frame, weekly_scores, write_tables
 from tunemill.operators import factors, retrieval
+from tunemill.operators.least_squares import Settings, factorize
+from tunemill.operators.skew import HotKeys
 from tunemill.operators.spectrum import strongest_directions
 from tunemill.plans import models, reports, reports_sql
 from tunemill.sources.outputs import Outputs
@@ -157,16 +158,29 @@ def test_the_pruned_search_equals_scoring_every_song(spark):
     assert_same_rows(found, expected)
 
 
-def test_a_song_trained_in_shards_still_fits_its_scores(spark):
-    rng = np.random.default_rng(0)
-    dense = np.outer(rng.integers(1, 9, 300), rng.integers(1, 9, 6))
-    triples = [(2**40 + user, song, int(score)) for (user, song), score in np.ndenumerate(dense)]
+def fitted(spark, dense, settings):
+    triples = [(2**40 + user, song, int(score)) for (user, song), score in np.ndenumerate(dense) if score]
     ratings = frame(spark, "user_id bigint, song_id bigint, score int", triples)
-    model = factors.factorize(ratings, ALS(rank=1, regParam=0.01, maxIter=10, nonnegative=True), shard_ratings=100)
-    users, songs = (
-        np.array([features for _, features in sorted(table.collect())]) for table in (model.users, model.songs)
-    )
-    assert users @ songs.T == pytest.approx(dense, rel=0.03)
+    tables = factorize(ratings, settings)
+    return ratings, *(np.array([features for _, features in sorted(table.collect())]) for table in tables)
+
+
+def test_factors_of_the_right_rank_fit_the_scores(spark):
+    rng = np.random.default_rng(0)
+    dense = rng.integers(1, 9, (300, 2)) @ rng.integers(1, 9, (2, 6))
+    _, users, songs = fitted(spark, dense, Settings(rank=2, iterations=2, penalty=1e-4))
+    assert users @ songs.T == pytest.approx(dense, rel=0.01)
+
+
+def test_a_hit_summed_in_several_tasks_gets_the_preferences_of_one_exact_solve(spark):
+    rng = np.random.default_rng(0)
+    dense = rng.integers(1, 100, (24_000, 21)) * (rng.random((24_000, 21)) < [1, *[0.06] * 20])
+    ratings, users, songs = fitted(spark, dense, Settings(rank=3, iterations=1, penalty=25, confidence=0.1))
+    assert dict(HotKeys.of(ratings, "song_id", np.count_nonzero(dense)).pieces.collect())[0] > 1
+    for scores, features in zip(dense.T, songs):
+        weighted = users.T * (1 + 0.1 * scores)
+        exact = np.linalg.solve(weighted @ users + 25 * np.eye(3), weighted @ (scores > 0))
+        assert np.abs(users @ (features - exact)).max() < 1e-5
 
 
 @pytest.mark.parametrize(

@@ -1,26 +1,22 @@
-"""Latent-factor models of ratings (``user_id``, ``song_id``, ``score``), fitted with MLlib's ALS."""
+"""Latent-factor models of ratings (``user_id``, ``song_id``, ``score``)."""
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.recommendation import ALS
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemill.operators import matrix
+from tunemill.operators.least_squares import Settings, factorize
 from tunemill.operators.matrix import SONG, USER
 from tunemill.operators.ratings import PAIR
-from tunemill.operators.skew import HotKeys, lookup_join, task_count
-from tunemill.scratch import materialize, materialize_measured, shared_folder
-from tunemill.session import run_together
+from tunemill.operators.skew import HotKeys, lookup_join
+from tunemill.scratch import Workspace
 
-# ALS holds all ratings of a user or song in one task, so one with more than this is trained in shards.
-SHARD_RATINGS = 500_000
+SCORE_SETTINGS = Settings(rank=8, iterations=5, penalty=100.0)
+PREFERENCE_SETTINGS = Settings(rank=32, iterations=5, penalty=25.0, confidence=0.1)
+
+_OFFSET_ROUNDS = 3
 
 
 @dataclass(frozen=True)
@@ -32,21 +28,26 @@ class FactorModel:
     mean: float = 0.0
 
 
-def fit_scores(training: DataFrame, rank: int = 8, penalty: float = 5.0, shrinkage: float = 2.0) -> FactorModel:
+def fit_scores(training: DataFrame, settings: Settings = SCORE_SETTINGS, shrinkage: float = 2.0) -> FactorModel:
     """A model of the scores: their mean, offsets shrunk towards 0, and factors for what those leave over."""
     mean = training.agg(F.avg("score")).first()[0] or 0.0
-    residuals = training.withColumn("score", F.col("score") - mean)
-    offsets = {}
-    for key in PAIR:
-        offsets[key] = materialize(
-            residuals.groupBy(key).agg((F.sum("score") / (F.count("*") + shrinkage)).alias("offset"))
-        )
-        adjusted = lookup_join(residuals, offsets[key], key, hot=HotKeys.of(training, key))
-        residuals = adjusted.selectExpr("user_id", "song_id", "score - offset AS score")
-    factors = factorize(materialize(residuals), ALS(rank=rank, regParam=penalty, maxIter=4))
-    return FactorModel(
-        factors.users.join(offsets["user_id"], "user_id"), factors.songs.join(offsets["song_id"], "song_id"), mean
-    )
+    centred = training.withColumn("score", F.col("score") - mean)
+    hot, offsets = {key: HotKeys.of(training, key) for key in PAIR}, {}
+
+    def less_offsets(*keys: str) -> DataFrame:
+        residuals = centred
+        for key in keys:
+            joined = lookup_join(residuals, offsets[key], key, hot=hot[key])
+            residuals = joined.selectExpr(*PAIR, "score - offset AS score")
+        return residuals
+
+    with Workspace(training.sparkSession) as workspace:
+        for key in PAIR * _OFFSET_ROUNDS:
+            workspace.release(offsets.pop(key, None))
+            shrunk = (F.sum("score") / (F.count("*") + shrinkage)).alias("offset")
+            offsets[key] = workspace.table(less_offsets(*offsets).groupBy(key).agg(shrunk))
+        sides = zip(PAIR, factorize(workspace.table(less_offsets(*PAIR)), settings))
+        return FactorModel(*(factors.join(workspace.keep(offsets[key]), key) for key, factors in sides), mean)
 
 
 def predict_scores(model: FactorModel, wanted: DataFrame) -> DataFrame:
@@ -61,55 +62,11 @@ def predict_scores(model: FactorModel, wanted: DataFrame) -> DataFrame:
     return joined.select(*wanted.columns, (model.mean + terms).alias("predicted"))
 
 
-def fit_preferences(training: DataFrame, rank: int | None = None) -> FactorModel:
-    """A model of who listens to what, with scores as confidence (Hu, Koren and Volinsky, 2008).
+def fit_preferences(training: DataFrame, settings: Settings = PREFERENCE_SETTINGS) -> FactorModel:
+    """A model of who listens to what, with scores as confidence.
 
-    More listeners bring more distinct tastes, so by default the rank grows with the number of ratings.
     A song's offset is its share of all listeners, which decides for the users whose taste the factors miss.
     """
-    listeners, figures = materialize_measured(training.groupBy("song_id").count(), n_ratings=F.sum("count"))
-    rank = rank or min(max(round(math.sqrt(figures["n_ratings"] or 0) / 12), 4), 32)
-    learned = factorize(training, ALS(rank=rank, implicitPrefs=True, alpha=0.1, regParam=0.1, maxIter=5))
-    shares = listeners.select("song_id", (F.col("count") / max(learned.users.count(), 1)).alias("offset"))
-    return FactorModel(learned.users, learned.songs.join(shares, "song_id"))
-
-
-def factorize(ratings: DataFrame, als: ALS, shard_ratings: int = SHARD_RATINGS) -> FactorModel:
-    """Fit ``als`` to materialized ratings with 64-bit ids.
-
-    The ratings of a very large user or song are dealt to several shards, and its factors are the mean of
-    theirs; every rating is used.
-    """
-    spark = ratings.sparkSession
-    n_shards = F.ceil(F.count("*") / shard_ratings).alias("n_shards")
-    large = {key: ratings.groupBy(key).agg(n_shards).where("n_shards > 1") for key in PAIR}
-    if all(run_together(spark, *(table.isEmpty for table in large.values()))):
-        return FactorModel(*_fit_numbered(ratings, als))
-
-    shards = ratings
-    for key in PAIR:
-        shard = F.array(key, F.pmod(F.xxhash64(*PAIR), F.coalesce("n_shards", F.lit(1))))
-        counted = lookup_join(shards, large[key], key, "left", hot=HotKeys.of(ratings, key))
-        shards = counted.withColumn(key, shard).drop("n_shards")
-    mean = vector_to_array(Summarizer.mean(array_to_vector("features")), "float32").alias("features")
-    tables = zip(PAIR, _fit_numbered(materialize(shards), als))
-    return FactorModel(*(materialize(table.groupBy(F.col(key)[0].alias(key)).agg(mean)) for key, table in tables))
-
-
-def _fit_numbered(ratings: DataFrame, als: ALS) -> list[DataFrame]:
-    """The user and song factors. Ids are numbered densely for the fit, as ALS takes 32-bit ones."""
-    spark = ratings.sparkSession
-    index = matrix.index_by_id(ratings).rows
-    cells, figures = materialize_measured(matrix.to_cells(ratings, index), n_cells=F.count("*"))
-    if not figures["n_cells"]:
-        return [ratings.select(key, F.array().cast("array<float>").alias("features")) for key in PAIR]
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    als.setParams(userCol="row_ix", itemCol="col_ix", ratingCol="score", seed=0)
-    model = als.setNumBlocks(task_count(spark, figures["n_cells"])).fit(cells)
-
-    def by_id(factors: DataFrame, kind: str) -> DataFrame:
-        number = f"{kind}_ix"
-        return materialize(matrix.entries_of(index, kind).join(factors.toDF(number, "features"), number).drop(number))
-
-    return run_together(spark, partial(by_id, model.userFactors, USER), partial(by_id, model.itemFactors, SONG))
+    users, songs = factorize(training, settings)
+    shares = training.groupBy("song_id").agg((F.count("*") / max(users.count(), 1)).alias("offset"))
+    return FactorModel(users, songs.join(shares, "song_id"))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemill.operators import factors, retrieval
 from tunemill.operators.clustering import k_means
-from tunemill.operators.factors import FactorModel
+from tunemill.operators.factors import PREFERENCE_SETTINGS, SCORE_SETTINGS, FactorModel
 from tunemill.operators.ratings import PAIR, by_user, hold_out
 from tunemill.operators.spectrum import strongest_directions
 from tunemill.operators.thresholds import unit_rows
@@ -59,12 +61,22 @@ def listener_taste_clusters(
     return segments.members.withColumnRenamed("row_id", "user_id")
 
 
-def factor_score_prediction(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
-    """Learn and save a factor model, predict a held-out fifth of the scores from it, and report its error."""
+def factor_score_prediction(
+    spark: SparkSession,
+    data_dir: DataDir,
+    out_dir: str | None = None,
+    *,
+    rank: int = SCORE_SETTINGS.rank,
+    iterations: int = SCORE_SETTINGS.iterations,
+) -> DataFrame:
+    """Learn and save a factor model, predict a held-out fifth of the scores from it, and report its error.
+
+    Each user and song gets ``rank`` factors, fitted in ``iterations`` rounds of alternating least squares.
+    """
     outputs = Outputs(spark, out_dir)
     training, held_out = hold_out(materialize(inputs.ratings(spark, data_dir)))
     saved = outputs.versions("score_model")
-    save_model(factors.fit_scores(training), saved)
+    save_model(factors.fit_scores(training, replace(SCORE_SETTINGS, rank=rank, iterations=iterations)), saved)
 
     model = load_model(saved)
     predictions = factors.predict_scores(model, held_out.withColumnRenamed("score", "actual"))
@@ -76,20 +88,29 @@ def factor_score_prediction(spark: SparkSession, data_dir: DataDir, out_dir: str
 
 
 def factor_recommendations(
-    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, *, k: int = 10, folds: int = 5
+    spark: SparkSession,
+    data_dir: DataDir,
+    out_dir: str | None = None,
+    *,
+    k: int = 10,
+    folds: int = 5,
+    rank: int = PREFERENCE_SETTINGS.rank,
+    iterations: int = PREFERENCE_SETTINGS.iterations,
 ) -> DataFrame:
     """Learn and save tastes from who listens to what, and recommend ``k`` new songs to each user.
 
     One rating in ``folds`` is held out, to report how many the model finds and how many a popularity list
-    would. For lists to show to users, pass 0 and learn from all ratings.
+    would. For lists to show to users, pass 0 and learn from all ratings. A taste is ``rank`` factors, fitted in
+    ``iterations`` rounds of alternating least squares.
     """
     outputs = Outputs(spark, out_dir)
     training, held_out = hold_out(materialize(inputs.positive_ratings(spark, data_dir)), folds)
 
     def recommend() -> DataFrame:
-        model = factors.fit_preferences(training)
-        save_model(model, outputs.versions("preference_model"))
-        return retrieval.best_unheard(model, training, k)
+        saved = outputs.versions("preference_model")
+        settings = replace(PREFERENCE_SETTINGS, rank=rank, iterations=iterations)
+        save_model(factors.fit_preferences(training, settings), saved)
+        return retrieval.best_unheard(load_model(saved), training, k)
 
     def count_popularity_hits() -> int:
         return retrieval.popularity_hits(training, held_out, k).count()
