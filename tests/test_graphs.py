@@ -1,7 +1,7 @@
 """Graph algorithms against closed forms and dense linear algebra."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -67,6 +67,31 @@ def test_communities_recover_planted_circles_that_share_a_hit(spark, tmp_path):
     assert members == {(circle[0], len(circle)): set(circle) for circle in [*circles, [700]]}
 
 
+def test_labels_recover_large_sparse_and_noisy_circles(spark):
+    rng, size = random.Random(0), 400
+    nodes = range(8 * size)
+
+    def friend_of(node):
+        return node // size * size + rng.randrange(size) if rng.random() < 0.8 else rng.choice(nodes)
+
+    friendships = [(node, friend_of(node)) for node in nodes for _ in range(6)]
+    edges = {(min(pair), max(pair)) for pair in friendships if pair[0] != pair[1]}
+    found = graphs.propagate_labels(frame(spark, "a bigint, b bigint", edges))
+    labels = dict(found.labels.collect())
+
+    leading = [Counter(labels[node] for node in nodes[start:][:size]).most_common(1)[0] for start in nodes[::size]]
+    assert len({label for label, _ in leading}) == 8
+    assert min(n_members for _, n_members in leading) >= 0.95 * size
+    degrees = Counter(labels[node] for edge in edges for node in edge)
+    inside = sum(labels[a] == labels[b] for a, b in edges) / len(edges)
+    assert found.modularity == pytest.approx(inside - sum((n / degrees.total()) ** 2 for n in degrees.values()))
+
+
+def test_labels_that_have_not_settled_are_an_error(spark):
+    with pytest.raises(RuntimeError, match="did not settle"):
+        graphs.propagate_labels(frame(spark, "a bigint, b bigint", [(1, 2)]), max_passes=1)
+
+
 @pytest.mark.parametrize("job", [networks.song_walk_rank, networks.listener_communities])
 def test_no_ratings_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()

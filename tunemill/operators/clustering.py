@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemill.operators.skew import repeated_lookups
-from tunemill.scratch import materialize_measured
+from tunemill.scratch import Workspace
 
 # In sparse data a row's own weight in its centre holds it in place. The first passes discount that
 # weight, as Hartigan's rule does; the later ones are plain, which is sure to converge.
@@ -34,20 +34,24 @@ def k_means(unit_cells: DataFrame, k: int, unsettled_share: float = 0.025) -> Se
     next_sizes = _array(f"count_if(next_segment = {segment})" for segment in range(k))
     squared_lengths = _array(f"coalesce(sum(pow(weights[{segment}], 2)), 0D)" for segment in range(k))
 
-    with repeated_lookups(unit_cells, "row_id") as by_row, repeated_lookups(unit_cells, "col_id") as by_column:
+    with (
+        Workspace(unit_cells.sparkSession) as workspace,
+        repeated_lookups(unit_cells, "row_id") as by_row,
+        repeated_lookups(unit_cells, "col_id") as by_column,
+    ):
         masses = unit_cells.groupBy("col_id").agg(F.sum("value").alias("mass"))
-        members, figures = materialize_measured(_first_segments(by_column(masses), k), sizes=next_sizes)
+        members, figures = workspace.measured(_first_segments(by_column(masses), k), sizes=next_sizes)
         for n_passes in count():
-            sizes = list(figures["sizes"])
+            sizes, last_members = list(figures["sizes"]), members
             assigned = members.selectExpr("row_id", "next_segment AS segment")
-            centres, of_centres = materialize_measured(_centres(by_row(assigned), sizes), squares=squared_lengths)
+            centres, of_centres = workspace.measured(_centres(by_row(assigned), sizes), squares=squared_lengths)
             measured = _squared_distances(by_column(centres), sizes, list(of_centres["squares"]))
             reassigned = _reassigned(measured.join(assigned, "row_id"), sizes, loosened=n_passes < _LOOSENED_PASSES)
-            members, figures = materialize_measured(
-                reassigned, sizes=next_sizes, n_unsettled=F.count_if("is_unsettled")
-            )
+            members, figures = workspace.measured(reassigned, sizes=next_sizes, n_unsettled=F.count_if("is_unsettled"))
             if figures["n_unsettled"] <= unsettled_share * sum(sizes):
+                members, centres = workspace.keep(members), workspace.keep(centres)
                 break
+            workspace.release(last_members, centres)
 
     weights = centres.select(F.posexplode("weights").alias("segment", "weight"), "col_id").where(F.col("weight") != 0)
     return Segments(members.select("row_id", "segment", "distance"), weights.select("segment", "col_id", "weight"))

@@ -1,8 +1,9 @@
-"""Iterative graph algorithms on DataFrames. Each pass writes its state to the shared folder."""
+"""Iterative graph algorithms on DataFrames. Each pass writes its state to the shared folder and frees the last."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 from itertools import count, islice
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tunemill.operators.meetings import both_ways, in_order
 from tunemill.operators.skew import HotKeys, lookup_join, repeated_lookups
-from tunemill.scratch import materialize, materialize_measured
+from tunemill.scratch import Workspace, materialize, materialize_measured
 
 
 def component_labels(edges: DataFrame) -> DataFrame:
@@ -21,21 +22,23 @@ def component_labels(edges: DataFrame) -> DataFrame:
     constant share of the nodes whatever the graph's shape, so long chains take few passes (Boegeholz,
     Brand and Todor, "In-database connected component analysis", 2020).
     """
-    merges = []
-    for seed in count():
-        edges, figures = materialize_measured(in_order(edges).select("a", "b").distinct(), n_edges=F.count("*"))
-        n_links = 2 * figures["n_edges"]
-        if not n_links:
-            break
-        links = both_ways(edges)
-        own_hash, other_hash = (F.xxhash64(F.lit(seed), end) for end in "ab")
-        lowest = F.when(own_hash < F.min(other_hash), F.col("a")).otherwise(F.min_by("b", other_hash))
-        merge = materialize(links.groupBy("a").agg(lowest).toDF("node", "label"))
-        merges.append((merge, n_links))
-        hot = HotKeys.of(links, "a", at_most=n_links)
-        for end in "ab":
-            relabelled = lookup_join(edges, merge.withColumnRenamed("node", end), end, hot=hot)
-            edges = relabelled.drop(end).withColumnRenamed("label", end)
+    merges, written = [], None
+    with Workspace(edges.sparkSession) as workspace:
+        for seed in count():
+            edges, n_edges = workspace.counted(in_order(edges).select("a", "b").distinct())
+            workspace.release(written)
+            written, n_links = edges, 2 * n_edges
+            if not n_links:
+                break
+            links = both_ways(edges)
+            own_hash, other_hash = (F.xxhash64(F.lit(seed), end) for end in "ab")
+            lowest = F.when(own_hash < F.min(other_hash), F.col("a")).otherwise(F.min_by("b", other_hash))
+            merge = materialize(links.groupBy("a").agg(lowest).toDF("node", "label"))
+            merges.append((merge, n_links))
+            hot = HotKeys.of(links, "a", at_most=n_links)
+            for end in "ab":
+                relabelled = lookup_join(edges, merge.withColumnRenamed("node", end), end, hot=hot)
+                edges = relabelled.drop(end).withColumnRenamed("label", end)
 
     labels = edges.toDF("node", "label").where("false")
     for merge, n_links in reversed(merges):
@@ -103,7 +106,11 @@ def walk_shares(cells: DataFrame, damping: float = 0.85, tolerance: float = 0.00
     by_totals = F.expr("max(abs(residual) / total) * max(total / greatest(share, 1e-200))") / (1 - damping)
     error_bound = F.least(by_jumps, by_totals * (1 + tolerance))
 
-    with repeated_lookups(cells, "row_id") as by_row, repeated_lookups(cells, "col_id") as by_column:
+    with (
+        Workspace(cells.sparkSession) as workspace,
+        repeated_lookups(cells, "row_id") as by_row,
+        repeated_lookups(cells, "col_id") as by_column,
+    ):
         for momentum, gain in islice(_chebyshev_steps(1 - damping, 1), max_passes):
             leaving = by_row(state.selectExpr("row_id", "share / total AS density"))
             passing = leaving.groupBy("col_id").agg(F.expr("sum(value * density) / sum(value)").alias("density"))
@@ -111,9 +118,9 @@ def walk_shares(cells: DataFrame, damping: float = 0.85, tolerance: float = 0.00
             balanced = state.join(arriving, "row_id").withColumn(
                 "residual", jump + damping * F.col("inflow") - F.col("share")
             )
-            state, figures = materialize_measured(balanced.drop("inflow"), error=error_bound)
+            state, figures = workspace.advance(balanced.drop("inflow"), error=error_bound)
             if figures["error"] <= tolerance:
-                return state.select("row_id", "share")
+                return workspace.keep(state).select("row_id", "share")
             move = momentum * F.col("move") + gain * F.col("residual")
             state = state.withColumns({"move": move, "share": F.col("share") + move})
     raise RuntimeError(f"The walk did not settle in {max_passes} passes.")
@@ -130,31 +137,74 @@ def _chebyshev_steps(lowest: float, highest: float) -> Iterator[tuple[float, flo
         ratio = gain * radius / 2
 
 
-def propagate_labels(edges: DataFrame, max_passes: int = 12, settled_share: float = 0.02) -> DataFrame:
-    """A community ``label`` for every ``node`` of an undirected graph (``a``, ``b``, ``weight``).
+@dataclass(frozen=True)
+class Communities:
+    """Each ``node``'s ``label``, the modularity of that division and the passes that it took."""
+
+    labels: DataFrame
+    modularity: float
+    n_passes: int
+
 
-    Every node repeatedly takes the label with the most weight among its neighbours (Raghavan, Albert and
-    Kumara, 2007). It also votes for its own label with its strongest weight, which stops two nodes from
-    swapping labels for ever. The passes end when at most ``settled_share`` of the nodes still move.
+def propagate_labels(edges: DataFrame, max_passes: int = 1_000) -> Communities:
+    """The communities of an undirected graph whose materialized edges (``a``, ``b``) are listed once each.
+
+    Every node repeatedly takes the label that most of its neighbours have (Raghavan, Albert and Kumara, 2007).
+    Ties are drawn anew in every pass, since small groups freeze if nodes hold on to their own label. Only a hashed
+    half of the nodes move in a pass, which stops two nodes from swapping labels for ever. The passes end when no
+    node's label is outvoted.
     """
-    # Whole numbers add up the same in any order, so ties fall the same way in every run.
-    links = both_ways(edges.select("a", "b", F.ceil(F.col("weight") * 1e6).alias("weight")))
-    own_votes = links.groupBy("a").agg(F.col("a").alias("b"), F.max("weight").alias("weight"))
-    votes = materialize(links.union(own_votes).selectExpr("a AS voter", "b AS node", "weight"))
-    labels = votes.where("voter = node").selectExpr("node", "node AS label")
-    with repeated_lookups(votes, "voter") as cast:
-        for _ in range(max_passes):
+    votes = both_ways(edges).selectExpr("a AS voter", "b AS node")
+    labels = votes.select("node").distinct().withColumn("label", F.col("node"))
+    with Workspace(edges.sparkSession) as workspace, repeated_lookups(votes, "voter") as cast:
+        for turn in range(max_passes):
             tallies = (
-                cast(labels.selectExpr("node AS voter", "label"))
+                cast(labels.toDF("voter", "label"))
+                .selectExpr("node", "label", "false AS is_own")
+                .union(labels.selectExpr("node", "label", "true"))
                 .groupBy("node", "label")
-                .agg(F.sum("weight").alias("weight"), F.bool_or(F.col("voter") == F.col("node")).alias("is_own"))
+                .agg(F.count_if(~F.col("is_own")).alias("n_votes"), F.bool_or("is_own").alias("is_own"))
             )
-            winner = F.max(F.struct("weight", "label", "is_own")).alias("winner")
-            labels, figures = materialize_measured(
-                tallies.groupBy("node").agg(winner).select("node", "winner.label", "winner.is_own"),
-                n_nodes=F.count("*"),
-                n_moved=F.count_if(~F.col("is_own")),
+            tally = F.struct("n_votes", F.xxhash64("node", "label", F.lit(turn)).alias("luck"), "label")
+            counted = tallies.groupBy("node").agg(
+                F.max(tally).alias("best"),
+                F.sum("n_votes").alias("degree"),
+                F.max_by("label", "is_own").alias("label"),
+                F.max_by("n_votes", "is_own").alias("n_inside"),
             )
-            if figures["n_moved"] <= settled_share * figures["n_nodes"]:
-                break
-    return labels.select("node", "label")
+            state, figures = workspace.advance(
+                counted, n_outvoted=F.count_if(F.col("n_inside") < F.col("best.n_votes")), n_links=F.sum("degree")
+            )
+            if not figures["n_outvoted"]:
+                modularity = _modularity(state, figures["n_links"])
+                return Communities(workspace.keep(state).select("node", "label"), modularity, turn + 1)
+            moves = F.xxhash64("node", F.lit(turn)) < 0
+            labels = state.select("node", F.when(moves, F.col("best.label")).otherwise(F.col("label")).alias("label"))
+    raise RuntimeError(f"The labels did not settle in {max_passes} passes.")
+
+
+def _modularity(settled: DataFrame, n_links: int | None) -> float:
+    """The share of the links that lie inside communities, less the share that chance would put there."""
+    inside, all_links = (F.sum(name) / n_links for name in ("n_inside", "degree"))
+    gains = settled.groupBy("label").agg((inside - all_links * all_links).alias("gain"))
+    return gains.agg(F.sum("gain")).first()[0] or 0.0
+
+
+def dense_core(cells: DataFrame, min_cells: int) -> DataFrame:
+    """The largest set of a matrix's cells in which every row and every column has at least ``min_cells``.
+
+    Each pass drops the rows and columns that are too short, which may leave others too short for the next.
+    """
+    keys = ("row_id", "col_id")
+    hot = {key: HotKeys.of(cells, key) for key in keys}
+    n_before = hot["row_id"].n_rows
+    with Workspace(cells.sparkSession) as workspace:
+        while True:
+            kept = cells
+            for key in keys:
+                too_short = cells.groupBy(key).count().where(F.col("count") < min_cells)
+                kept = lookup_join(kept, too_short.select(key), key, "left_anti", hot[key])
+            cells, figures = workspace.advance(kept.select(*cells.columns), n_cells=F.count("*"))
+            if figures["n_cells"] == n_before:
+                return workspace.keep(cells)
+            n_before = figures["n_cells"]

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemill.operators.skew import lookup_join, repeated_lookups
-from tunemill.scratch import materialize
+from tunemill.scratch import Workspace, materialize
 
 # Squared singular values below this share of the largest are rounding noise.
 _NOISE = 1e-13
@@ -42,26 +42,30 @@ def strongest_directions(cells: DataFrame, k: int, tolerance: float = 0.01, max_
     width = 2 * k + 4
     noise = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda seed: F.xxhash64("row_id", seed) / 2.0**63)
     start = {"current": noise, "previous": F.array_repeat(F.lit(0.0), width)}
-    block = materialize(cells.select("row_id").distinct().withColumns(start))
 
-    with repeated_lookups(cells, "row_id") as by_row, repeated_lookups(cells, "col_id") as by_column:
+    with (
+        Workspace(cells.sparkSession) as workspace,
+        repeated_lookups(cells, "row_id") as by_row,
+        repeated_lookups(cells, "col_id") as by_column,
+    ):
+        block = workspace.table(cells.select("row_id").distinct().withColumns(start))
         for _ in range(max_passes):
             per_column = _weighted_sums(by_row(block), "col_id", "current", width)
             per_row = _weighted_sums(by_column(per_column), "row_id", "image", width)
-            state = materialize(block.join(per_row, "row_id"))
+            state, _ = workspace.advance(block.join(per_row, "row_id"))
             squares, residuals, rotation = _ritz_pairs(_gram(state, F.concat("current", "image"), 2 * width))
             if np.all(residuals[:k] <= 2 * tolerance * squares[:k] + _NOISE * squares[0]):
                 break
             both = _times(F.concat("current", "image", "previous"), _next_block(squares, residuals, rotation))
             width = squares.size
             halves = {"current": F.slice("both", 1, width), "previous": F.slice("both", width + 1, width)}
-            block = materialize(state.select("row_id", both.alias("both")).withColumns(halves).drop("both"))
+            block, _ = workspace.advance(state.select("row_id", both.alias("both")).withColumns(halves).drop("both"))
         else:
             raise RuntimeError(f"The singular values did not settle in {max_passes} passes.")
+        values = np.sqrt(squares[:k])
+        coordinates = _times(F.col("current"), rotation[:, :k] * values)
+        rows = materialize(state.select("row_id", coordinates.alias("coordinates")))
 
-    values = np.sqrt(squares[:k])
-    coordinates = _times(F.col("current"), rotation[:, :k] * values)
-    rows = materialize(state.select("row_id", coordinates.alias("coordinates")))
     images = _weighted_sums(lookup_join(cells, rows, "row_id"), "col_id", "coordinates", values.size)
     rescaled = F.zip_with("image", F.lit(values.tolist()), lambda entry, value: entry / value)
     return Directions(values.tolist(), rows, images.select("col_id", rescaled.alias("coordinates")))

@@ -7,9 +7,10 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemill.operators import matrix, ratings, records, similarity
+from tunemill.operators import graphs, matrix, ratings, records, similarity
 from tunemill.operators.matrix import SONG, USER
 from tunemill.operators.responses import RANKS, usable
+from tunemill.operators.skew import HotKeys, lookup_join
 from tunemill.plans import inputs
 from tunemill.scratch import materialize, materialize_measured
 from tunemill.session import run_together
@@ -159,6 +160,16 @@ def matrix_stats(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     )
 
 
+def rating_matrix_core(spark: SparkSession, data_dir: DataDir, *, min_ratings: int = 5) -> DataFrame:
+    """The dense core of the ratings, in which every user and every song has enough of them to be compared."""
+    core = counted = graphs.dense_core(ratings.by_user(materialize(inputs.ratings(spark, data_dir))), min_ratings)
+    for key, name in (("row_id", "n_user_songs"), ("col_id", "n_song_users")):
+        counted = lookup_join(counted, core.groupBy(key).agg(F.count("*").alias(name)), key, hot=HotKeys.of(core, key))
+    return counted.selectExpr(
+        "row_id AS user_id", "col_id AS song_id", "int(value) AS score", "n_user_songs", "n_song_users"
+    )
+
+
 def user_vector_stats(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each user's rating vector in figures: entries, sum, sum of squares, mean and length."""
     square_sum = F.sum(F.col("score").cast("bigint") * F.col("score"))

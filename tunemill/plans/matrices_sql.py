@@ -86,3 +86,15 @@ steps AS (
 )
 SELECT a.song_id AS from_song, b.song_id AS to_song, sum(a.to_listener * b.to_song) AS probability
 FROM steps a JOIN steps b USING (user_id) GROUP BY a.song_id, b.song_id"""
+
+RATING_MATRIX_CORE = f"""WITH RECURSIVE {RATINGS},
+peeled AS (
+    SELECT *, 0::BIGINT AS n_user_songs, 0::BIGINT AS n_song_users, false AS is_core FROM ratings
+    UNION ALL
+    SELECT *, min(least(n_user_songs, n_song_users)) OVER () >= 5
+    FROM (SELECT user_id, song_id, score, count(*) OVER (PARTITION BY user_id) AS n_user_songs,
+              count(*) OVER (PARTITION BY song_id) AS n_song_users
+          FROM peeled WHERE NOT is_core)
+    QUALIFY least(n_user_songs, n_song_users) >= 5
+)
+SELECT * EXCLUDE (is_core) FROM peeled WHERE is_core"""

@@ -16,6 +16,7 @@ from tunemill.operators.thresholds import unit_rows
 from tunemill.plans import inputs
 from tunemill.scratch import materialize
 from tunemill.session import run_together
+from tunemill.sources.outputs import Outputs
 from tunemill.sources.tables import DataDir, read_table
 
 
@@ -56,13 +57,15 @@ def song_walk_rank(spark: SparkSession, data_dir: DataDir, *, damping: float = 0
     return graphs.walk_shares(cells, damping).toDF("song_id", "visit_share")
 
 
-def listener_communities(spark: SparkSession, data_dir: DataDir, *, n_neighbours: int = 10) -> DataFrame:
+def listener_communities(
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, *, n_neighbours: int = 10
+) -> DataFrame:
     """Circles of listeners with similar taste, however many there are.
 
     Each user is linked to the listeners whose ratings have the greatest cosine with theirs, with hits
-    weighted down because they say little about taste. Labels then spread along these links; every link is
-    a vote, and a closer one counts somewhat more. A circle is named after its smallest user, and a loner is
-    a circle of one.
+    weighted down because they say little about taste. Labels then spread along these links until they
+    settle. A circle is named after its smallest user, and a loner is a circle of one. Reports the modularity
+    of the circles on those links.
     """
     ratings = materialize(inputs.positive_ratings(spark, data_dir))
     users = ratings.selectExpr("user_id AS node").distinct()
@@ -71,8 +74,7 @@ def listener_communities(spark: SparkSession, data_dir: DataDir, *, n_neighbours
     tastes = unit_rows(materialize(weighted.selectExpr("row_id", "col_id", "value * rarity AS value")))
 
     nearest = in_order(strongest_rows(materialize(tastes), n_neighbours))
-    labels = graphs.propagate_labels(
-        materialize(nearest.groupBy("a", "b").agg((1 + F.max("affinity")).alias("weight")))
-    )
-    members = materialize(users.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
+    found = graphs.propagate_labels(materialize(nearest.select("a", "b").distinct()))
+    Outputs(spark, out_dir).report("listener_communities", modularity=found.modularity, n_passes=found.n_passes)
+    members = materialize(users.join(found.labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
     return graphs.name_groups(members).toDF("user_id", "community_id", "n_members")
