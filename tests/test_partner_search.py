@@ -8,11 +8,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows, physical_plan
-from tests.made_up import cells
+from tests.comparing import assert_matches_sql, assert_same_rows, physical_plan
+from tests.made_up import cells, rank, rank_body, ranked, weekly_scores, write_tables
 from tunemill.operators import neighbours, recommenders, thresholds
-from tunemill.operators.crowds import all_pair_sums, has_crowds, pairs_sharing_two, sums_between
+from tunemill.operators.crowds import (
+    all_pair_sums,
+    has_crowds,
+    pairs_sharing_two,
+    strong_pairs_sharing_two,
+    sums_between,
+)
 from tunemill.operators.meetings import DOT_PRODUCT, Sums, in_order
+from tunemill.plans import similarities, similarities_sql
 
 CROWD_SIZE = 6
 K = 2
@@ -138,3 +145,47 @@ def test_sums_between_two_matrices_with_one_busy_column(spark):
     assert "inline(members" in physical_plan(found)
     product, n_shared = dense[0] @ dense[1].T, np.sign(dense[0]) @ np.sign(dense[1]).T
     assert_same_rows(found, [(*at, int(n_shared[*at]), int(product[*at])) for at in np.argwhere(product).tolist()])
+
+
+@on_two_matrices
+def test_strongest_rows_with_positive_values_only(spark, seed):
+    matrix, rows = crowded_matrix(spark, seed)
+    found = neighbours.strongest_rows(matrix.withColumn("value", F.abs("value")), K, CROWD_SIZE)
+    expected = best_by(rows, lambda both: (-sum(abs(x * y) for x, y in both),))
+    assert_same_rows(found.selectExpr("a", "place", "-affinity", "b"), expected)
+
+
+def with_five_hits(n_rows):
+    """Each hit is in a third of the rows, beside one rare column per row."""
+    rng = random.Random(n_rows)
+    hits = [(row, col) for row in range(n_rows) for col in range(5) if rng.random() < 1 / 3]
+    return [(*cell, rng.randint(1, 100)) for cell in hits + [(row, 5 + row // 3) for row in range(n_rows)]]
+
+
+def test_candidates_for_the_strongest_rows_grow_about_as_the_rows_do(spark):
+    hits = (cells(spark, with_five_hits(n_rows)).where("col_id < 5") for n_rows in (8_000, 16_000))
+    small, large = (strong_pairs_sharing_two(crowded, 11).count() for crowded in hits)
+    assert large < 2.5 * small
+
+
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (similarities.user_nearest_neighbours, similarities_sql.USER_NEAREST_NEIGHBOURS),
+        (similarities.recommend_song_based, similarities_sql.RECOMMEND_SONG_BASED),
+        (similarities.approx_similar_listeners, similarities_sql.SIMILAR_LISTENERS),
+        (similarities.similarity_refresh, similarities_sql.SIMILARITY_REFRESH),
+    ],
+    ids=lambda job: getattr(job, "__name__", ""),
+)
+def test_jobs_on_crowds_of_the_default_size(spark, tmp_path, job, statement):
+    rng = random.Random(0)
+    present = [(row, col) for row in range(4_200) for col, chance in enumerate([1, 0.1, 0.1]) if rng.random() < chance]
+    present += [(row, 10 * (row // step) + step) for row in range(4_200) for step in (3, 4, 5)]
+    triples = [(*cell, rng.randint(1, 100)) for cell in present]
+    assert has_crowds(cells(spark, triples))
+    if job is similarities.recommend_song_based:
+        triples = [(user, song, score) for song, user, score in triples]
+    landed = [rank(1, rank_body([ranked(0, 7)]), user_id=5), rank(2, rank_body([ranked(3, 0), ranked(1, 9)]))]
+    data_dir = write_tables(tmp_path, user_song_relation=weekly_scores(triples), rank_responses=landed)
+    assert assert_matches_sql(job(spark, data_dir), data_dir, statement)

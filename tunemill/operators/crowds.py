@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 
 from tunemill.operators.meetings import Sums, in_order, meetings, meetings_of, own_meetings
 from tunemill.operators.skew import key_sizes, lookup_join, task_count, tiled_join
+from tunemill.operators.skyband import contending_pairs
 from tunemill.scratch import materialize, materialize_measured
 
 # A column with more cells than this is crowded. The limit changes the cost, never the result.
 CROWD_SIZE = 256
+# All subsets of a row's crowded columns are listed if it has no more of them than this.
+SHORT_ROW = 8
 
 
 @dataclass(frozen=True)
@@ -141,13 +144,25 @@ def pairs_sharing_two(cells: DataFrame, token: Column, row_size: int = CROWD_SIZ
         .select("row_id", F.xxhash64("first", "second").alias("token"))
     )
 
-    def by_counting(some: DataFrame) -> DataFrame:
-        return _match_tokens(some, tokens).groupBy("a", "b").count().where("count >= 2").drop("count")
-
     if _n_matches(combinations) > _n_matches(tokens):
-        return by_counting(tokens).where("a < b")
+        return _by_counting(tokens, tokens).where("a < b")
     pairs = _match_tokens(combinations, combinations).where("a < b")
-    return pairs.union(by_counting(long)) if n_long else pairs
+    return pairs.union(_by_counting(long, tokens)) if n_long else pairs
+
+
+def strong_pairs_sharing_two(cells: DataFrame, n_places: int) -> DataFrame:
+    """Of the pairs sharing two columns, at least those in which ``b`` is among the ``n_places`` strongest for ``a``.
+
+    Values must be positive. Short rows meet only the contenders of their columns; long rows meet all.
+    """
+    short, long, n_long = _split_by_count(cells, "row_id", SHORT_ROW)
+    pairs = contending_pairs(short, n_places)
+    tokens = (rows.selectExpr("row_id", "col_id AS token") for rows in (long, cells))
+    return pairs.union(_by_counting(*tokens)) if n_long else pairs
+
+
+def _by_counting(some: DataFrame, tokens: DataFrame) -> DataFrame:
+    return _match_tokens(some, tokens).groupBy("a", "b").count().where("count >= 2").drop("count")
 
 
 def _n_matches(tokens: DataFrame) -> float:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemill.functions.hashing import fingerprint
-from tunemill.operators.crowds import CROWD_SIZE, CrowdSplit, has_crowds, pairs_sharing_two
+from tunemill.operators.crowds import CROWD_SIZE, CrowdSplit, has_crowds, pairs_sharing_two, strong_pairs_sharing_two
 from tunemill.operators.meetings import Sums, both_ways, meetings, own_meetings
 from tunemill.operators.ordering import top_per_group
 from tunemill.operators.similarity import CORRELATION_SUMS, DISTANCE_SUMS, closeness, correlation
@@ -35,7 +35,7 @@ class _Measure:
 
     sums: Sums
     sort_key: tuple[str, ...]
-    propose: Callable[[DataFrame, int, int], tuple[DataFrame, DataFrame]]
+    propose: Callable[[CrowdSplit, int, int], tuple[DataFrame, DataFrame]]
 
     def best(self, pairs: DataFrame, k: int) -> DataFrame:
         return top_per_group(pairs, ["a"], [F.expr(part) for part in self.sort_key], k)
@@ -45,13 +45,13 @@ def _key(*parts: str) -> Column:
     return F.struct(*(F.expr(part).alias(f"part_{number}") for number, part in enumerate(parts)))
 
 
-def _propose_closest(crowded: DataFrame, k: int, crowd_size: int) -> tuple[DataFrame, DataFrame]:
+def _propose_closest(split: CrowdSplit, k: int, crowd_size: int) -> tuple[DataFrame, DataFrame]:
     """Rows that agree in two crowded columns, and the first ids among those that agree in one.
 
     Any other partner differs somewhere, or agrees in a single column and has a later id. Some of the
     first ids will differ from a row elsewhere, so several times ``k`` of them are taken.
     """
-    n_leaders = 4 * (k + 1)
+    crowded, n_leaders = split.crowded, 4 * (k + 1)
     token = F.struct("col_id", "value")
     leaders = (
         top_per_group(crowded, ["col_id", "value"], ["row_id"], n_leaders)
@@ -66,11 +66,13 @@ def _propose_closest(crowded: DataFrame, k: int, crowd_size: int) -> tuple[DataF
     return led.select("a", F.explode("leaders").alias("b")).union(agreeing), bounds
 
 
-def _propose_strongest(crowded: DataFrame, k: int, crowd_size: int) -> tuple[DataFrame, DataFrame]:
+def _propose_strongest(split: CrowdSplit, k: int, crowd_size: int) -> tuple[DataFrame, DataFrame]:
     """Rows that share two crowded columns, and the rows with the greatest values in each.
 
-    Any other partner shares one column, in which it comes after the last of those leaders.
+    Any other partner shares one column, in which it comes after the last of those leaders. Where all values
+    are positive, a row that ``k + 1`` others match or beat in all the shared columns is not proposed either.
     """
+    crowded = split.crowded
     leaders = (
         top_per_group(crowded, ["col_id"], [F.desc("value"), "row_id"], k + 1)
         .groupBy("col_id")
@@ -81,7 +83,10 @@ def _propose_strongest(crowded: DataFrame, k: int, crowd_size: int) -> tuple[Dat
     after_last = _key("-value * last.value", "last.row_id")
     two_negatives = _key("-value * lowest", f"{_SMALLEST_ID}L")
     bounds = led.select("a", F.when(F.col("value") > 0, after_last).otherwise(two_negatives).alias("bound"))
-    sharing = pairs_sharing_two(crowded, F.col("col_id"), crowd_size)
+    if crowded.union(split.ordinary).where("value <= 0").isEmpty():
+        sharing = strong_pairs_sharing_two(crowded, k + 1)
+    else:
+        sharing = pairs_sharing_two(crowded, F.col("col_id"), crowd_size)
     return led.select("a", F.explode("leaders").alias("b")).union(sharing), bounds
 
 
@@ -135,7 +140,7 @@ def _spare_twins(cells: DataFrame, n_kept: int) -> DataFrame:
 
 def _search_around_crowds(cells: DataFrame, k: int, measure: _Measure, crowd_size: int) -> DataFrame:
     split = CrowdSplit.of(cells, crowd_size)
-    proposed, bounds = measure.propose(split.crowded, k, crowd_size)
+    proposed, bounds = measure.propose(split, k, crowd_size)
     found = materialize(measure.best(both_ways(split.sums(proposed, measure.sums)), k))
 
     last_found = found.where(F.col("place") == k).select("a", _key(*measure.sort_key).alias("reached"))

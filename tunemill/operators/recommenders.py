@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping
+from functools import reduce
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,11 +15,14 @@ from tunemill.operators.neighbours import correlated_rows, nearest_rows, stronge
 from tunemill.operators.ordering import number_rows, top_per_group
 from tunemill.operators.ratings import PAIR, by_song, by_user
 from tunemill.operators.skew import lookup_join, tiled_join
-from tunemill.scratch import materialize
+from tunemill.scratch import materialize, materialize_measured
+from tunemill.sources.tables import one_row
 
 # A neighbour with more ratings than this is skimmed where possible. It changes the cost, never the result.
 LONG_RANK = 1_000
 
+_PLACES_PER_ROW = 2**16
+
 
 def from_similar_users(ratings: DataFrame, n_neighbours: int, n_songs: int, long_rank: int = LONG_RANK) -> DataFrame:
     """Per user, the unrated songs with the best similarity-weighted mean score among the nearest listeners."""
@@ -76,6 +84,48 @@ def from_similar_songs(ratings: DataFrame, n_neighbours: int, n_songs: int) -> D
     return best.select("user_id", "place", "song_id", "strength", "support")
 
 
+def most_popular(ratings: DataFrame, n_songs: int) -> DataFrame:
+    """Per user, the unrated songs with the most ratings. They lie within ``n_songs`` places of the user's own count."""
+    chart = number_rows(ratings.groupBy("song_id").count(), [F.desc("count"), "song_id"]).rows.select("song_id", "ix")
+    places = (
+        ratings.groupBy("user_id")
+        .agg((F.count("*") + n_songs - 1).alias("last"))
+        .selectExpr("*", f"explode(sequence(0, last, {_PLACES_PER_ROW})) AS first")
+        .selectExpr("user_id", f"explode(sequence(first, least(first + {_PLACES_PER_ROW - 1}, last))) AS ix")
+    )
+    unrated = lookup_join(places, chart, "ix").join(ratings, PAIR, "left_anti")
+    return top_per_group(unrated, ["user_id"], ["ix"], n_songs).select("user_id", "place", "song_id")
+
+
+def evaluate(lists: Mapping[str, DataFrame], training: DataFrame, held_out: DataFrame, n_songs: int) -> DataFrame:
+    """Per ``method``, how well its lists find the held-out ratings of the users who also have training ones.
+
+    Gives ``n_users``, ``n_hits``, ``n_songs`` and the means over those users of ``precision``, ``recall`` and
+    ``ndcg``. A user without a list counts as a miss; without any user the means are null.
+    """
+    to_find = held_out.groupBy("user_id").agg(F.count("*").alias("n_held_out"))
+    users, figures = materialize_measured(
+        to_find.join(training.select("user_id").distinct(), "user_id"), n_users=F.count("*")
+    )
+    listed = reduce(
+        DataFrame.union, (rows.select(F.lit(name).alias("method"), *PAIR, "place") for name, rows in lists.items())
+    )
+    judged = listed.join(users, "user_id").join(held_out.select(*PAIR, F.lit(1.0).alias("hit")), PAIR, "left")
+
+    best_gains = F.lit(list(accumulate(1 / math.log2(place + 1) for place in range(1, n_songs + 1))))
+    best_gain = F.element_at(best_gains, F.least("n_held_out", F.lit(n_songs)).cast("int"))
+    divisors = {"precision": n_songs, "recall": F.col("n_held_out"), "ndcg": F.log2(F.col("place") + 1) * best_gain}
+    n_users = F.lit(figures["n_users"]).cast("bigint")
+    means = (
+        F.try_divide(F.coalesce(F.sum(F.col("hit") / divisor), F.lit(0.0)), n_users).alias(name)
+        for name, divisor in divisors.items()
+    )
+    # One blank row per method keeps a method without lists in the result.
+    methods = one_row(training.sparkSession, names=list(lists)).select(F.explode("names").alias("method"))
+    counts = [n_users.alias("n_users"), F.count("hit").alias("n_hits"), F.count_distinct("song_id").alias("n_songs")]
+    return judged.unionByName(methods, allowMissingColumns=True).groupBy("method").agg(*counts, *means)
+
+
 def predict_from_correlations(training: DataFrame, wanted: DataFrame) -> DataFrame:
     """Add ``predicted`` and ``n_neighbours`` to the ``wanted`` pairs of user and song.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemill.operators.crowds import all_pair_sums, sums_between
+from tunemill.operators.crowds import CROWD_SIZE, CrowdSplit, all_pair_sums, has_crowds, sums_between
 from tunemill.operators.meetings import DOT_PRODUCT, Sums, both_ways, in_order, meetings, meetings_of, transpose
 from tunemill.operators.skew import HotKeys, lookup_join
 from tunemill.scratch import materialize
@@ -57,26 +57,42 @@ def euclidean(cells: DataFrame) -> DataFrame:
     return all_pair_sums(cells, DISTANCE_SUMS).select("a", "b", "n_shared", closeness().alias("similarity"))
 
 
-def euclidean_changes(cells: DataFrame, changes: DataFrame) -> DataFrame:
+def euclidean_changes(cells: DataFrame, changes: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFrame:
     """The pairs ``a < b`` whose distance changes when ``changes`` replace cells; a null value removes its cell.
 
     ``old_similarity`` and ``similarity`` are null where the pair shares nothing. Only rows with a change meet
-    the others, and each meeting serves the old and the new distance at once.
+    the others, and each meeting serves the old and the new distance at once. In a crowded column only the changed
+    cells meet its crowd; its other cells are looked up for the pairs that a change has touched.
     """
     keys = ["row_id", "col_id"]
     both = cells.withColumnRenamed("value", "old").join(
         changes.select(*keys, F.struct("value").alias("change")), keys, "full"
     )
-    moved = changes.select("row_id").distinct().withColumn("has_moved", F.lit(True))
-    value = "struct(old, IF(change IS NULL, old, change.value) AS new, has_moved) AS value"
+    moved = changes.select("row_id").distinct().withColumn("visits", F.lit(True))
+    value = "struct(old, IF(change IS NULL, old, change.value) AS new, visits) AS value"
     hot = HotKeys.of(cells.union(changes), "row_id")
     marked = materialize(lookup_join(both, moved, "row_id", "left", hot).selectExpr(*keys, value))
-    # Two moved rows meet from both sides, and one of the two meetings is enough.
-    met = meetings(marked.where("value.has_moved"), marked).where("y.has_moved IS NULL OR a < b")
+
+    def visits(cells: DataFrame) -> DataFrame:
+        # Two visiting cells meet from both sides, and one of the two meetings is enough.
+        return meetings(cells.where("value.visits"), cells).where("y.visits IS NOT TRUE OR a < b")
+
+    if has_crowds(marked, crowd_size):
+        split = CrowdSplit.of(marked, crowd_size)
+        crowded = split.crowded.withColumn("value", F.col("value").withField("visits", _has_changed("value")))
+        met, idle = materialize(visits(split.ordinary.union(crowded))), crowded.where("NOT value.visits")
+        touched = in_order(met.where(_has_changed("x") | _has_changed("y"))).select("a", "b").distinct()
+        met = met.unionByName(meetings_of(touched, idle, idle))
+    else:
+        met = visits(marked)
     changed = _OLD_AND_NEW_DISTANCE.over(in_order(met)).where("old IS DISTINCT FROM new")
     return changed.select("a", "b", closeness("old").alias("old_similarity"), closeness("new").alias("similarity"))
 
 
+def _has_changed(value: str) -> Column:
+    return ~F.col(value)["old"].eqNullSafe(F.col(value)["new"])
+
+
 def pearson(cells: DataFrame) -> DataFrame:
     """The correlation over the shared columns, in [-1, 1], for all pairs ``a < b``."""
     sums = all_pair_sums(cells, CORRELATION_SUMS)

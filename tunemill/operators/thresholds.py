@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunemill.functions.hashing import fingerprint
 from tunemill.operators.crowds import CROWD_SIZE, CrowdSplit, has_crowds
 from tunemill.operators.meetings import DOT_PRODUCT, Sums, in_order, meetings_of, own_meetings
 from tunemill.operators.skew import lookup_join, tiled_join
@@ -47,7 +48,25 @@ def cosine_pairs(unit_cells: DataFrame, threshold: float, crowd_size: int = CROW
 
 
 def jaccard_pairs(cells: DataFrame, threshold: float) -> DataFrame:
-    """The pairs ``a < b`` whose ``n_shared`` columns are at least ``threshold`` of those that either has."""
+    """The pairs ``a < b`` whose ``n_shared`` columns are at least ``threshold`` of those that either has.
+
+    Rows with the same columns are searched as one, and are paired up only by the last join.
+    """
+    column_set = F.struct(F.count("*").alias("size"), *map(F.bit_xor, fingerprint("col_id")))
+    rows = materialize(cells.groupBy("row_id").agg(column_set.alias("column_set")))
+    firsts = rows.groupBy("column_set").agg(F.min("row_id").alias("first"))
+    members = materialize(lookup_join(rows, firsts, "column_set").select("row_id", "first", "column_set.size"))
+    distinct = members.where("row_id = first")
+
+    searched = materialize(lookup_join(cells, distinct.select("row_id"), "row_id", "left_semi"))
+    with_themselves = distinct.selectExpr("first", "first", "size", "1D")
+    pairs = _jaccard_by_prefixes(searched, threshold).union(with_themselves).where(F.col("jaccard") >= threshold)
+    half = tiled_join(materialize(pairs), members.selectExpr("first AS a", "row_id AS one"), ["a"])
+    listed = tiled_join(materialize(half), members.selectExpr("first AS b", "row_id AS other"), ["b"])
+    return in_order(listed.where("a != b OR one < other").selectExpr("one AS a", "other AS b", "n_shared", "jaccard"))
+
+
+def _jaccard_by_prefixes(cells: DataFrame, threshold: float) -> DataFrame:
     bit = F.pmod(F.xxhash64("col_id"), F.lit(64 * _BITMAP_WORDS)).cast("int")
     mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit % 64)
     words = (F.bit_or(F.when(F.floor(bit / 64) == word, mask).otherwise(0)) for word in range(_BITMAP_WORDS))

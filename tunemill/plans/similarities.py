@@ -91,6 +91,18 @@ def recommend_song_based(
     return recommenders.from_similar_songs(_ratings(spark, data_dir), n_neighbours, n_songs)
 
 
+def recommender_evaluation(spark: SparkSession, data_dir: DataDir, *, n_neighbours: int = 10, k: int = 10) -> DataFrame:
+    """Score both neighbour recommenders and a popularity list on how well their top ``k`` find held-out listening."""
+    training, held_out = ratings.hold_out(_ratings(spark, data_dir))
+    methods = {
+        "user_based": partial(recommenders.from_similar_users, training, n_neighbours, k),
+        "song_based": partial(recommenders.from_similar_songs, training, n_neighbours, k),
+        "popular": partial(recommenders.most_popular, training, k),
+    }
+    scores = recommenders.evaluate(dict(zip(methods, run_together(spark, *methods.values()))), training, held_out, k)
+    return scores.withColumnsRenamed({name: f"{name}_at_{k}" for name in ("precision", "recall", "ndcg")})
+
+
 def neighbour_score_prediction(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Predict a held-out fifth of the ratings from Pearson neighbours, and report error and coverage."""
     outputs = Outputs(spark, out_dir)

@@ -65,8 +65,7 @@ FROM {_pairs("song_id", "user_id", "liked")}
 JOIN lengths of_a(a, length_a) USING (a) JOIN lengths of_b(b, length_b) USING (b)
 WHERE a < b AND cosine >= 0.5"""
 
-RECOMMEND_USER_BASED = f"""WITH {RATINGS},
-nearest AS ({_nearest("user_id", "song_id")}),
+_FROM_SIMILAR_USERS = f"""nearest AS ({_nearest("user_id", "song_id")}),
 candidates AS (
     SELECT nearest.user_id, song_id, sum(similarity * score) / sum(similarity) AS predicted, count(*) AS support
     FROM nearest JOIN ratings ON ratings.user_id = neighbour_id GROUP BY ALL
@@ -77,8 +76,7 @@ SELECT user_id,
     song_id, predicted, support
 FROM candidates ANTI JOIN ratings USING (user_id, song_id) QUALIFY place <= 10"""
 
-RECOMMEND_SONG_BASED = f"""WITH {RATINGS},
-strongest AS (
+_FROM_SIMILAR_SONGS = f"""strongest AS (
     SELECT a, b, sxy FROM {_SONG_PAIRS} QUALIFY row_number() OVER (PARTITION BY a ORDER BY sxy DESC, b) <= 10
 ),
 candidates AS (
@@ -89,9 +87,38 @@ SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY strength DESC,
     song_id, strength, support
 FROM candidates ANTI JOIN ratings USING (user_id, song_id) QUALIFY place <= 10"""
 
-NEIGHBOUR_SCORE_PREDICTION = f"""WITH {RATINGS},
-training AS (SELECT * FROM ratings WHERE (user_id::HUGEINT - song_id) % 5 <> 0),
-held_out AS (SELECT * FROM ratings EXCEPT SELECT * FROM training),
+RECOMMEND_USER_BASED = f"WITH {RATINGS}, {_FROM_SIMILAR_USERS}"
+
+RECOMMEND_SONG_BASED = f"WITH {RATINGS}, {_FROM_SIMILAR_SONGS}"
+
+_SPLIT = """training AS (SELECT * FROM ratings WHERE (user_id::HUGEINT - song_id) % 5 <> 0),
+held_out AS (SELECT * FROM ratings EXCEPT SELECT * FROM training)"""
+
+RECOMMENDER_EVALUATION = f"""WITH {RATINGS}, {_SPLIT},
+tested AS (SELECT user_id, count(*) AS n_held_out FROM held_out SEMI JOIN training USING (user_id) GROUP BY user_id),
+lists AS (
+    SELECT 'user_based' AS method, user_id, place, song_id FROM (WITH ratings AS (FROM training), {_FROM_SIMILAR_USERS})
+    UNION ALL
+    SELECT 'song_based', user_id, place, song_id FROM (WITH ratings AS (FROM training), {_FROM_SIMILAR_SONGS})
+    UNION ALL
+    SELECT 'popular', user_id, row_number() OVER (PARTITION BY user_id ORDER BY n DESC, song_id) AS place, song_id
+    FROM (FROM tested, (SELECT song_id, count(*) AS n FROM training GROUP BY song_id))
+    ANTI JOIN training USING (user_id, song_id) QUALIFY place <= 10
+),
+judged AS (FROM lists JOIN tested USING (user_id) LEFT JOIN held_out USING (user_id, song_id)),
+per_user AS (
+    SELECT method, count(*) AS hits, hits / n_held_out AS recall,
+        sum(1 / log2(place + 1)) / list_sum([1 / log2(n + 2) FOR n IN range(least(n_held_out, 10))]) AS ndcg
+    FROM judged WHERE score IS NOT NULL GROUP BY method, user_id, n_held_out
+)
+SELECT method, n_users, coalesce(sum(hits), 0)::BIGINT AS n_hits,
+    (SELECT count(DISTINCT song_id) FROM judged WHERE judged.method = methods.method) AS n_songs,
+    n_hits / 10 / nullif(n_users, 0) AS precision_at_10, coalesce(sum(recall), 0) / nullif(n_users, 0) AS recall_at_10,
+    coalesce(sum(ndcg), 0) / nullif(n_users, 0) AS ndcg_at_10
+FROM (SELECT unnest(['user_based', 'song_based', 'popular']) AS method, count(*) AS n_users FROM tested) methods
+LEFT JOIN per_user USING (method) GROUP BY method, n_users"""
+
+NEIGHBOUR_SCORE_PREDICTION = f"""WITH {RATINGS}, {_SPLIT},
 means AS (SELECT user_id, avg(score) AS mean_score FROM training GROUP BY user_id),
 weights AS (SELECT a, b, {_CORRELATION} AS w FROM {_pairs("user_id", "song_id", "training")} WHERE w > 0),
 shifts AS (
