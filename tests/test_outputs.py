@@ -38,6 +38,16 @@ def test_a_keyed_table_keeps_the_newest_row_through_folding(spark, tmp_path):
     assert table.has_base()
 
 
+def test_small_changes_are_summed_up_without_rewriting_a_large_base(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], max_change_sets=2)
+    table.create_if_missing(spark.range(5_000).selectExpr("id AS key", "sha1(string(id)) AS value"))
+    for changes in ({1: "a", 2: None, None: "b"}, {None: "c"}, {1: "d"}):
+        table.merge(frame(spark, PAIRS, changes.items()).withColumn("deleted", F.col("value").isNull()))
+    assert_same_rows(table.rows_matching(frame(spark, "key bigint", [(1,), (2,), (None,)])), [(1, "d"), (None, "c")])
+    assert table.read().count() == 5_000
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"version=1", "version=5"}
+
+
 def test_a_temporary_table_lies_in_the_shared_folder_until_its_block_ends(spark):
     with scratch.temporary_table(spark.range(3)) as table:
         assert table.count() == 3

@@ -125,6 +125,12 @@ def test_fan_out(spark, spare_pages, expected):
     assert planned == [(total, page) for total, numbers in expected.items() for page in numbers]
 
 
+@pytest.mark.parametrize("total", [20 * (2**31 - 2) + 1, 2**63 - 1])
+def test_a_total_beyond_the_last_page_number_is_refused(spark, total):
+    with pytest.raises(Exception, match=f"A total of {total} comments needs more pages"):
+        pages.fan_out(frame(spark, "page int, total bigint", [(1, total)])).count()
+
+
 def test_a_very_long_song_fans_out_without_gaps_or_repeats(spark):
     planned = pages.fan_out(frame(spark, "page int, total bigint", [(1, 4_000_000)]))
     assert planned.selectExpr("min(page)", "max(page)", "count(*)", "count(DISTINCT page)").first() == (

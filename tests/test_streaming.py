@@ -1,5 +1,8 @@
 """Streams over a real landing folder: resuming, repeated batches and late responses."""
 
+import os
+import time
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -94,6 +97,28 @@ def test_a_late_response_counts_in_its_own_hour(spark, empty_dir):
     assert_same_rows(monitors.health_table(store).read(), expected)
 
 
+COUNTED_BY_STREAM = {
+    loads.start_comment_load: (COMMENTS, lambda store: store.inserted("comment_info")),
+    loads.start_rank_load: (RANKS, lambda store: store.inserted("user_song_relation").where("category = 'all_time'")),
+    loads.start_user_frontier: (COMMENTS, lambda store: store.appended("queued_users")),
+    loads.start_ratings_upsert: (RANKS, lambda store: loads.scores_table(store).read()),
+    monitors.start_page_progress: (COMMENTS, lambda store: monitors.progress_table(store).read()),
+    monitors.start_fetch_health: (RANKS, lambda store: monitors.health_table(store).read().where("n_responses = 1")),
+}
+
+
+@pytest.mark.parametrize("start", COUNTED_BY_STREAM, ids=lambda start: start.__name__)
+def test_a_file_written_a_month_before_it_lands_counts_once(spark, empty_dir, tmp_path, start):
+    store, (kind, counted) = Store(spark, empty_dir), COUNTED_BY_STREAM[start]
+    for seq, age_in_days in ((1, 0), (2, 30)):
+        page = comment_page(seq, comment_body([comment(seq, seq)]), song_id=seq)
+        file, written = tmp_path / kind.table / f"{seq}.parquet", time.time() - age_in_days * 86_400
+        write_table(file, kind.table, [page if kind is COMMENTS else rank(seq, rank_body([ranked(seq)]))])
+        os.utime(file, (written, written))
+        start(Landing(store, str(tmp_path))).awaitTermination()
+    assert counted(store).count() == 2
+
+
 def test_a_running_stream_takes_files_as_they_land(spark, empty_dir, tmp_path):
     store = Store(spark, empty_dir)
     query = loads.start_user_frontier(Landing(store, str(tmp_path), interval="200 milliseconds", max_files_per_batch=1))

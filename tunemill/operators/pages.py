@@ -32,15 +32,30 @@ def request_uri(template: str, song_id: Column) -> Column:
     return F.replace(F.lit(template), F.lit("{song_id}"), song_id.cast("string"))
 
 
-def fan_out(pages: DataFrame, page_size: int = PAGE_SIZE, spare_pages: int = 1) -> DataFrame:
+def is_absurd(total: Column, page_size: int = PAGE_SIZE, spare_pages: int = 1) -> Column:
+    """Whether a total calls for pages beyond the last possible page number."""
+    return total > (_LAST_POSSIBLE_PAGE - spare_pages) * page_size
+
+
+def fan_out(
+    pages: DataFrame, page_size: int = PAGE_SIZE, spare_pages: int = 1, known_total: Column | None = None
+) -> DataFrame:
     """For each first page whose ``total`` does not fit on it, one row per further ``page``.
 
-    Comments written during the crawl push older ones back, hence the spare page past the end. A very
-    long song is dealt out in stretches, so that no single task has to list all of its pages.
+    Comments written during the crawl push older ones back, hence the spare page past the end. The pages that a
+    ``known_total`` called for are left out. A very long song is dealt out in stretches, so that no single task
+    has to list all of its pages. An absurd total is an error.
     """
-    firsts = pages.where((F.col("page") == 1) & (F.col("total") > page_size))
-    last = F.least(pages_needed(F.col("total"), page_size) + spare_pages, F.lit(_LAST_POSSIBLE_PAGE))
-    stretches = firsts.withColumn("stretch_start", F.explode(F.sequence(F.lit(2), last, F.lit(_STRETCH))))
+
+    def last_page(total: Column) -> Column:
+        return F.when(total > page_size, pages_needed(total, page_size) + spare_pages).otherwise(1)
+
+    total = F.col("total")
+    refusal = F.raise_error(F.format_string("A total of %d comments needs more pages than can be numbered.", total))
+    first = F.lit(2) if known_total is None else last_page(known_total) + 1
+    last = F.when(is_absurd(total, page_size, spare_pages), refusal).otherwise(last_page(total))
+    firsts = pages.where((F.col("page") == 1) & (first <= last_page(total)))
+    stretches = firsts.withColumn("stretch_start", F.explode(F.sequence(first, last, F.lit(_STRETCH))))
     dealt = stretches.repartition(pages.sparkSession.sparkContext.defaultParallelism, *stretches.columns)
     start = F.col("stretch_start")
     listed = dealt.withColumn("page", F.explode(F.sequence(start, F.least(start + _STRETCH - 1, last))))

@@ -74,6 +74,13 @@ def delivered_once(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["arrival_seq"])
 
 
+def arrival_range(responses: DataFrame, n_ranges: int) -> Column:
+    """In which of ``n_ranges`` consecutive and about equally full ranges of ``arrival_seq`` a response lies."""
+    levels = [number / n_ranges for number in range(1, n_ranges)]
+    cuts = responses.approxQuantile("arrival_seq", levels, 0.01) if levels else []
+    return sum(((F.col("arrival_seq") > cut).cast("int") for cut in cuts), F.lit(0))
+
+
 def transport_failure(kind: ResponseKind) -> Column:
     """The reason why a body is not worth parsing, or null if the site answered."""
     refused = F.col("body").contains(REFUSAL_TEXT) if kind.can_be_refused else F.lit(False)

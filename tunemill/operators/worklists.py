@@ -6,16 +6,16 @@ response, as :func:`tunemill.operators.responses.request_log` makes it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunemill.functions import strict_json
 from tunemill.functions.text import padded_integer
-from tunemill.operators.pages import fan_out
+from tunemill.operators.pages import fan_out, pages_needed
 from tunemill.sources import schemas
 
 JOB = ["source", "key_id", "page"]
-_QUEUED_JOB = [*JOB, "reason", "arrival_seq"]
+OPEN_JOB = "source string, key_id bigint, page int, reason string, arrival_seq bigint, attempt bigint"
 
 
 def not_fetched(candidates: DataFrame, fetched: DataFrame, key: str) -> DataFrame:
@@ -53,28 +53,37 @@ def failed_jobs(log: DataFrame) -> DataFrame:
 
 
 def unrequested_pages(log: DataFrame) -> DataFrame:
-    """Jobs for the pages that a first page announced and that have no response of any kind."""
-    # The greatest total of a song announces all the pages that its other first pages do.
-    announced = (
+    """The pages without a response of any kind, with the ``arrival_seq`` of the first page that announced them."""
+    totals = (
         log.where((F.col("page") == 1) & F.col("total").isNotNull())
-        .groupBy(*JOB)
-        .agg(F.max(F.struct("total", "arrival_seq")).alias("greatest"))
-        .select(*JOB, "greatest.*")
+        .groupBy(*JOB, pages_needed(F.col("total")))
+        .agg(F.max("total").alias("total"), F.min("arrival_seq").alias("arrival_seq"))
     )
-    return fan_out(announced).join(log.select(*JOB).distinct(), JOB, "left_anti").drop("total")
-
-
-def follow_up_jobs(log: DataFrame) -> DataFrame:
-    """Retries and next pages, each with its ``reason`` and the ``arrival_seq`` of the response behind it."""
-    addressable = log.where(F.col("key_id").isNotNull())
-    retries = failed_jobs(addressable).withColumn("reason", F.lit("retry"))
-    next_pages = unrequested_pages(addressable).withColumn("reason", F.lit("next_page"))
-    return retries.select(*_QUEUED_JOB).union(next_pages.select(*_QUEUED_JOB))
-
-
-def open_jobs(queued: DataFrame, log: DataFrame) -> DataFrame:
-    """The queued jobs still to do. Any response settles a next page, but only a later one settles a retry."""
-    latest = queued.groupBy(*JOB, "reason").agg(F.max("arrival_seq").alias("arrival_seq"))
-    answers = log.groupBy(*JOB).agg(F.max("arrival_seq").alias("answer_seq"))
-    still_failed = (F.col("reason") == "retry") & (F.col("answer_seq") <= F.col("arrival_seq"))
-    return latest.join(answers, JOB, "left").where(F.col("answer_seq").isNull() | still_failed).select(*_QUEUED_JOB)
+    earlier = Window.partitionBy(*JOB).orderBy("arrival_seq").rowsBetween(Window.unboundedPreceding, -1)
+    rising = totals.select(*JOB, "total", "arrival_seq", F.max("total").over(earlier).alias("known_total"))
+    announced = fan_out(rising, known_total=F.col("known_total"))
+    # As part of a struct, a null key equals a null key.
+    job = F.struct(*JOB).alias("job")
+    unanswered = announced.select(job, "arrival_seq").join(log.select(job).distinct(), "job", "left_anti")
+    return unanswered.select("job.*", "arrival_seq")
+
+
+def open_jobs(log: DataFrame) -> DataFrame:
+    """Each retry and next page once, with its ``reason``, its ``attempt`` and the ``arrival_seq`` that queued it."""
+    retries = failed_jobs(log).select(*JOB, F.lit("retry").alias("reason"), "arrival_seq", "attempt")
+    return retries.union(unrequested_pages(log).select(*JOB, F.lit("next_page"), "arrival_seq", F.lit(1)))
+
+
+def settled_jobs(log: DataFrame) -> DataFrame:
+    """Jobs whose last response asks for no retry, with its other columns and the job's ``n_responses``."""
+    response = F.struct("arrival_seq", *log.drop(*JOB, "arrival_seq").columns)
+    per_job = log.groupBy(*JOB).agg(F.max(response).alias("last"), F.count("*").alias("n_responses"))
+    return per_job.select(*JOB, "last.*", "n_responses").where(F.col("route") != "retry")
+
+
+def changes(before: DataFrame, now: DataFrame) -> DataFrame:
+    """The open jobs that are new or have changed, and as ``deleted`` those that are no longer open."""
+    state = F.struct(*now.drop(*JOB).columns)
+    both = before.select(*JOB, state.alias("old")).unionByName(now.select(*JOB, state.alias("new")), True)
+    compared = both.groupBy(*JOB).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    return compared.where("old IS DISTINCT FROM new").select(*JOB, "new.*", F.col("new").isNull().alias("deleted"))

@@ -17,9 +17,21 @@ from pyspark.sql import functions as F
 
 from tunemill.operators import records, worklists
 from tunemill.operators.first_copy import absent_rows, count_outcomes
-from tunemill.operators.responses import COMMENTS, RANKS, ResponseKind, delivered_once, request_log, triage, usable
+from tunemill.operators.ordering import number_rows
+from tunemill.operators.pages import is_absurd
+from tunemill.operators.responses import (
+    COMMENTS,
+    RANKS,
+    ResponseKind,
+    arrival_range,
+    delivered_once,
+    request_log,
+    triage,
+    usable,
+)
 from tunemill.scratch import materialize, temporary_folder, write_measured
 from tunemill.session import run_together
+from tunemill.sources.outputs import KeyedTable
 from tunemill.sources.schemas import CATEGORIES, NATURAL_KEYS, STORED_COLUMNS
 from tunemill.sources.store import STORING_ORDER, Store
 from tunemill.sources.tables import DataDir, one_row, read_table
@@ -30,6 +42,9 @@ RELATION_KEYS = ["user_id", "song_id", "category"]
 # The tables that each crawl fills.
 TARGETS = {COMMENTS.name: ("comment_info", "user_info"), RANKS.name: (RELATION, "song_info")}
 
+# Why a settled request stored nothing, by the route of its last response.
+_DEAD_END_CAUSES = {"drop": "not_found", "denied": "denied", "reject": "rejected", "parse": "nothing_stored"}
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -44,8 +59,15 @@ class Batch:
         return self.responses.where(F.col("reason") == "ok")
 
     def unusable(self) -> DataFrame:
-        """The other responses, with their reason and raw body."""
-        return request_log(self.responses.where(F.col("reason") != "ok"), self.kind, "status", "body")
+        """The other responses with their reason and raw body, and those whose total is too absurd to plan from."""
+        is_doubted = (F.col("reason") == "ok") & is_absurd(F.col("total"))
+        judged = self.responses.withColumn("reason", F.when(is_doubted, "absurd_total").otherwise(F.col("reason")))
+        return request_log(judged.where(F.col("reason") != "ok"), self.kind, "status", "body")
+
+    def log(self) -> DataFrame:
+        """What was asked and how it ended. An absurd total is left out, so that it cannot stop a stream."""
+        believable = F.when(~is_absurd(F.col("total")), F.col("total"))
+        return request_log(self.responses, self.kind, "fetched_at").withColumn("total", believable)
 
     def offers(self) -> DataFrame:
         """The rows that the usable responses offer to the stored tables, with their origins."""
@@ -73,7 +95,7 @@ def new_rows(store: Store, target: str, offers: DataFrame, keys: Sequence[str] |
     """The offers that a stored table takes: those with an absent key, or all if it has no key."""
     keys = keys or ([NATURAL_KEYS[target]] if target in NATURAL_KEYS else [])
     rows = offers.select(*STORED_COLUMNS[target], *STORING_ORDER)
-    return absent_rows(rows, store.table(target), keys, STORING_ORDER) if keys else rows
+    return absent_rows(rows, store.table(target, near=rows), keys, STORING_ORDER) if keys else rows
 
 
 def append_all(store: Store, tables: Mapping[str, DataFrame], since: int | None = None) -> None:
@@ -81,19 +103,49 @@ def append_all(store: Store, tables: Mapping[str, DataFrame], since: int | None
     run_together(store.spark, *(partial(store.append, name, rows, since) for name, rows in tables.items()))
 
 
+def worklist(store: Store) -> KeyedTable:
+    """The open jobs. Each change set lists the jobs that one load queued, and those that it settled."""
+    return store.outputs.keyed_table("worklist", worklists.OPEN_JOB, ["key_id", "source", "page"])
+
+
+def record_requests(store: Store, batches: Sequence[Batch]) -> None:
+    """Log the batches' requests, and bring the worklist up to date for the songs and users that they asked for.
+
+    A song's open jobs follow from all its logged responses, so repeating this after a stop gives the same list.
+    """
+    log, jobs = reduce(DataFrame.union, (batch.log() for batch in batches)), worklist(store)
+    store.append("fetch_log", log, _since(batches))
+    if not jobs.has_base():
+        jobs.create_if_missing(worklists.open_jobs(store.history("fetch_log")))
+        return
+    subject = F.struct("key_id", "source").alias("subject")
+    logged = store.history("fetch_log", near=log).select("*", subject)
+    now = worklists.open_jobs(logged.join(log.select(subject).distinct(), "subject", "left_semi"))
+    jobs.merge(worklists.changes(jobs.rows_matching(log.select("key_id", "source")), now))
+
+
+def _since(batches: Sequence[Batch]) -> int | None:
+    return min((batch.since for batch in batches if batch.since is not None), default=None)
+
+
+@contextmanager
+def _parsed_batches(spark: SparkSession, landed: Sequence[tuple[DataFrame, ResponseKind]]) -> Iterator[list[Batch]]:
+    with ExitStack() as stack:
+        yield run_together(spark, *(partial(stack.enter_context, parsed_batch(*pair)) for pair in landed))
+
+
 def load_responses(store: Store, *landed: tuple[DataFrame, ResponseKind]) -> None:
     """Load comment pages, listening ranks or both into their tables, and queue the work that follows."""
-    with ExitStack() as stack:
-        batches = run_together(store.spark, *(partial(stack.enter_context, parsed_batch(*pair)) for pair in landed))
-        tables = {}
-        for batch in batches:
-            offers = batch.offers()
-            tables |= {target: new_rows(store, target, offers) for target in TARGETS[batch.kind.name]}
-        log = reduce(DataFrame.union, (request_log(batch.responses, batch.kind) for batch in batches))
-        tables["fetch_log"] = log
-        tables["worklist"] = worklists.follow_up_jobs(log)
-        tables["unusable_responses"] = reduce(DataFrame.union, (batch.unusable() for batch in batches))
-        append_all(store, tables, min((batch.since for batch in batches if batch.since is not None), default=None))
+    with _parsed_batches(store.spark, landed) as batches:
+
+        def append_rows() -> None:
+            tables = {"unusable_responses": reduce(DataFrame.union, (batch.unusable() for batch in batches))}
+            for batch in batches:
+                offers = batch.offers()
+                tables |= {target: new_rows(store, target, offers) for target in TARGETS[batch.kind.name]}
+            append_all(store, tables, _since(batches))
+
+        run_together(store.spark, append_rows, partial(record_requests, store, batches))
 
 
 def _fill(
@@ -183,24 +235,62 @@ def crawl_round(spark: SparkSession, data_dir: DataDir, out_dir: str | None = No
     The crawls feed each other: commenters need a rank and ranked songs need comments ('frontier').
     Announced pages ('next_page') and failed requests ('retry') complete the lists.
     """
+    store = _loaded_store(spark, data_dir, out_dir)
+    queued = worklist(store).read().where(F.col("key_id").isNotNull()).select(*worklists.JOB, "reason")
+    jobs = queued.union(_frontier_jobs(store).withColumn("reason", F.lit("frontier")))
+    written = store.outputs.versions("next_jobs").write(jobs.withColumnRenamed("source", "kind"), partition_by=["kind"])
+    counts = (F.count_if(F.col("kind") == kind.name).alias(f"{kind.name}_jobs") for kind in (COMMENTS, RANKS))
+    store.outputs.report("crawl_round", **written.agg(*counts).first().asDict())
+    return written
+
+
+def _loaded_store(spark: SparkSession, data_dir: DataDir, out_dir: str | None) -> Store:
     store = Store(spark, data_dir, out_dir)
-    kinds = (COMMENTS, RANKS)
-    load_responses(store, *((read_table(spark, data_dir, kind.table), kind) for kind in kinds))
+    load_responses(store, *((read_table(spark, data_dir, kind.table), kind) for kind in (COMMENTS, RANKS)))
+    return store
 
-    def frontier_jobs(kind: ResponseKind, seen: str, fetched: str) -> DataFrame:
+
+def _frontier_jobs(store: Store) -> DataFrame:
+    def of(kind: ResponseKind, seen: str, fetched: str) -> DataFrame:
         keys = worklists.frontier(store.table(seen), store.table(fetched), kind.key).dropna()
-        return keys.select(F.lit(kind.name), kind.key, F.lit(1), F.lit("frontier"))
+        return keys.select(F.lit(kind.name), kind.key, F.lit(1)).toDF(*worklists.JOB)
+
+    return of(COMMENTS, seen=RELATION, fetched="comment_info").union(of(RANKS, seen="comment_info", fetched=RELATION))
+
+
+def crawl_dead_ends(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
+    """Find the songs and users that every seeding would queue again although their request is settled.
 
-    jobs = (
-        worklists.follow_up_jobs(store.history("fetch_log"))
-        .select(F.col("source").alias("kind"), "key_id", "page", "reason")
-        .union(frontier_jobs(COMMENTS, seen=RELATION, fetched="comment_info"))
-        .union(frontier_jobs(RANKS, seen="comment_info", fetched=RELATION))
+    They stay on the frontier because their answer stored nothing. Loads all landed responses, writes the rest of
+    the frontier as ``live_frontier``, and returns the dead ends with their cause and last response.
+    """
+    store = _loaded_store(spark, data_dir, out_dir)
+    settled = worklists.settled_jobs(store.history("fetch_log").where(F.col("page") == 1))
+    answered = _frontier_jobs(store).join(settled, worklists.JOB, "left")
+    frontier = materialize(answered.withColumnsRenamed({"source": "kind", "arrival_seq": "last_seq"}))
+    live = frontier.where(F.col("route").isNull()).select("kind", "key_id", "page")
+    store.outputs.versions("live_frontier").write(live, partition_by=["kind"])
+    dead_ends = frontier.where(F.col("route").isNotNull()).replace(_DEAD_END_CAUSES, subset="route")
+    return dead_ends.selectExpr("kind", "key_id", "route AS cause", "last_seq", "fetched_at", "n_responses")
+
+
+def open_worklist(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, *, n_loads: int = 3) -> DataFrame:
+    """Keep the list of the retries and follow-up pages that no response has settled; returns it in queue order.
+
+    The responses are taken in by ``n_loads`` consecutive loads, which fill only the request log and the worklist.
+    """
+    store = Store(spark, data_dir, out_dir)
+    landed = [(read_table(spark, data_dir, kind.table), kind) for kind in (COMMENTS, RANKS)]
+    ranged = [(responses, kind, arrival_range(responses, n_loads)) for responses, kind in landed]
+    for load in range(n_loads):
+        with _parsed_batches(spark, [(rows.where(number == load), kind) for rows, kind, number in ranged]) as batches:
+            record_requests(store, batches)
+
+    queued = number_rows(worklist(store).read(), ["arrival_seq", "page"], kind="source")
+    store.outputs.report("open_worklist", **{f"{kind.name}_jobs": queued.sizes[kind.name] for _, kind in landed})
+    return queued.rows.selectExpr(
+        "source AS kind", "key_id", "page", "reason", "arrival_seq AS queued_seq", "attempt", "ix + 1 AS place"
     )
-    written = store.outputs.versions("next_jobs").write(jobs, partition_by=["kind"])
-    counts = (F.count_if(F.col("kind") == kind.name).alias(f"{kind.name}_jobs") for kind in kinds)
-    store.outputs.report("crawl_round", **written.agg(*counts).first().asDict())
-    return written
 
 
 def load_outcome_counts(spark: SparkSession, data_dir: DataDir) -> DataFrame:

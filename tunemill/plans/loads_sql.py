@@ -56,21 +56,46 @@ FROM {_absent("song_results", "song_info", "song_id")}
 UNION ALL
 SELECT 'user_song_relation', arrival_seq, position, song_id, create_date FROM song_results"""
 
-CRAWL_ROUND = f"""WITH {LANDED_COMMENTS}, {LANDED_RANKS}, {ANNOUNCED_PAGES}, {FAILED_JOBS},
-all_comments AS (
+_FRONTIER = f"""all_comments AS (
     SELECT song_id, user_id FROM comment_info
     UNION ALL SELECT song_id, user_id FROM {_absent("sightings", "comment_info", "comment_id")}
 ),
-all_scores AS (SELECT song_id, user_id FROM user_song_relation UNION ALL SELECT song_id, user_id FROM ranked)
+all_scores AS (SELECT song_id, user_id FROM user_song_relation UNION ALL SELECT song_id, user_id FROM ranked),
+frontier AS (
+    SELECT 'comment' AS kind, song_id AS key_id FROM all_scores ANTI JOIN all_comments USING (song_id)
+    UNION SELECT 'rank', user_id FROM all_comments ANTI JOIN all_scores USING (user_id)
+)"""
+
+CRAWL_ROUND = f"""WITH {LANDED_COMMENTS}, {LANDED_RANKS}, {ANNOUNCED_PAGES}, {FAILED_JOBS}, {_FRONTIER}
 SELECT DISTINCT * FROM (
-    SELECT 'comment' AS kind, song_id AS key_id, 1 AS page, 'frontier' AS reason
-    FROM all_scores ANTI JOIN all_comments USING (song_id)
-    UNION ALL SELECT 'rank', user_id, 1, 'frontier' FROM all_comments ANTI JOIN all_scores USING (user_id)
+    SELECT *, 1 AS page, 'frontier' AS reason FROM frontier
     UNION ALL SELECT 'comment', song_id, page, 'next_page'
     FROM announced ANTI JOIN comment_responses USING (song_id, page)
     UNION ALL SELECT kind, key_id, page, 'retry' FROM failed)
 WHERE key_id IS NOT NULL"""
 
+CRAWL_DEAD_ENDS = f"""WITH {LANDED_COMMENTS}, {LANDED_RANKS}, {_FRONTIER},
+last_answers AS (
+    SELECT *, count(*) OVER job AS n_responses
+    FROM (SELECT 'comment' AS kind, song_id AS key_id, arrival_seq, fetched_at, route FROM comment_triage WHERE page = 1
+          UNION ALL SELECT 'rank', user_id, arrival_seq, fetched_at, route FROM rank_triage)
+    WINDOW job AS (PARTITION BY kind, key_id)
+    QUALIFY arrival_seq = max(arrival_seq) OVER job
+)
+SELECT kind, key_id,
+    CASE route WHEN 'drop' THEN 'not_found' WHEN 'denied' THEN 'denied' WHEN 'reject' THEN 'rejected'
+               ELSE 'nothing_stored' END AS cause,
+    arrival_seq AS last_seq, fetched_at, n_responses
+FROM frontier JOIN last_answers USING (kind, key_id) WHERE route <> 'retry'"""
+
+OPEN_WORKLIST = f"""WITH {LANDED_COMMENTS}, {LANDED_RANKS}, {ANNOUNCED_PAGES}, {FAILED_JOBS}
+SELECT *, row_number() OVER (PARTITION BY kind ORDER BY queued_seq, page) AS place FROM (
+    SELECT kind, key_id, page, 'retry' AS reason, last_seq AS queued_seq, attempt FROM failed
+    UNION ALL SELECT 'comment', song_id, page, 'next_page', min(arrival_seq), 1
+    FROM announced ANTI JOIN comment_responses landed
+        ON announced.song_id IS NOT DISTINCT FROM landed.song_id AND announced.page = landed.page
+    GROUP BY song_id, page)"""
+
 LOAD_OUTCOME_COUNTS = f"""WITH {LANDED_COMMENTS}, {LANDED_RANKS},
 offers AS (
     SELECT 'comment_info' AS target, comment_id AS key_id,

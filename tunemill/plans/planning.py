@@ -17,14 +17,14 @@ from tunemill.sources.tables import DataDir, one_row, read_table
 
 
 def _seed(store: Store, name: str, kind: ResponseKind, pending: DataFrame, frontier: DataFrame) -> DataFrame:
-    """Write the worklist that a crawl starts from. The frontier is queued only when no job is waiting."""
+    """Write the worklist that a crawl starts from: the waiting jobs, an unfinished list, or else the frontier."""
     worklist = store.outputs.versions(name)
     waiting = pending.select(F.lit("pending").alias("origin"), "*")
     earlier = None if worklist.latest() is None else worklist.read(waiting.schema)
-    if earlier is not None and _has_unanswered_job(store, earlier, kind):
-        jobs = earlier
-    elif not waiting.isEmpty():
+    if not waiting.isEmpty():
         jobs = worklist.write(waiting)
+    elif earlier is not None and _has_unsettled_job(store, earlier, kind):
+        jobs = earlier
     else:
         origin = [F.lit("frontier").alias("origin"), F.lit(None).cast("bigint").alias("item_seq")]
         jobs = worklist.write(frontier.select(*origin, "*"))
@@ -32,10 +32,11 @@ def _seed(store: Store, name: str, kind: ResponseKind, pending: DataFrame, front
     return jobs
 
 
-def _has_unanswered_job(store: Store, jobs: DataFrame, kind: ResponseKind) -> bool:
-    keys = [kind.key, "page"] if kind.paged else [kind.key]
-    log = store.history("fetch_log").where(F.col("source") == kind.name).withColumnRenamed("key_id", kind.key)
-    return not jobs.select(*keys).dropna().distinct().join(log.select(*keys).distinct(), keys, "left_anti").isEmpty()
+def _has_unsettled_job(store: Store, jobs: DataFrame, kind: ResponseKind) -> bool:
+    """Only frontier jobs count: one that came from the queue and is no longer there has been taken."""
+    keys = jobs.where(F.col("origin") == "frontier").select(F.col(kind.key).alias("key_id")).dropna()
+    log = store.history("fetch_log").where((F.col("source") == kind.name) & (F.col("page") == 1))
+    return not keys.join(worklists.settled_jobs(log), "key_id", "left_anti").isEmpty()
 
 
 def comment_worklist_seed(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
@@ -87,8 +88,8 @@ def comment_request_plan(
 
     Each page is listed once, however many first pages announced it, with its address and paging parameters.
     """
-    jobs = worklists.follow_up_jobs(materialize(_request_log(spark, data_dir, COMMENTS)))
-    requests = jobs.selectExpr("key_id AS song_id", "page", "reason")
+    jobs = worklists.open_jobs(materialize(_request_log(spark, data_dir, COMMENTS)))
+    requests = jobs.where(F.col("key_id").isNotNull()).selectExpr("key_id AS song_id", "page", "reason")
     uri = pages.request_uri(uri_template, F.col("song_id"))
     return requests.withColumns({"uri": uri, **pages.request_parameters(F.col("page"))})
 

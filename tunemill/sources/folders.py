@@ -35,10 +35,15 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def matches(spark: SparkSession, pattern: str) -> bool:
-    """Whether any path matches the glob ``pattern``."""
-    file_system, location = resolve(spark, pattern)
-    return bool(file_system.globStatus(location))
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether the write of this folder was finished."""
+    return exists(spark, child(folder, "_SUCCESS"))
+
+
+def mark(spark: SparkSession, folder: str, marker: str) -> None:
+    """Put an empty file of this name in a folder."""
+    file_system, location = resolve(spark, child(folder, marker))
+    file_system.createNewFile(location)
 
 
 def entries(spark: SparkSession, folder: str) -> list[str]:

@@ -21,10 +21,14 @@ from pyspark.sql.types import StructType
 from tunemill.scratch import new_folder
 from tunemill.session import run_together
 from tunemill.sources import folders
+from tunemill.sources.pruning import narrowed
 from tunemill.sources.tables import no_rows, one_row
 
 log = logging.getLogger(__name__)
 
+# Marks a change set that holds all the earlier ones.
+_SUMMARY = "_SUMMARY"
+
 
 @dataclass(frozen=True)
 class Versions:
@@ -42,12 +46,21 @@ class Versions:
         return folders.child(self.path, f"version={number}")
 
     def _is_complete(self, number: int) -> bool:
-        return folders.exists(self.spark, folders.child(self.folder(number), "_SUCCESS"))
+        return folders.is_complete(self.spark, self.folder(number))
 
     def complete(self) -> list[int]:
         """The numbers of the finished versions, oldest first."""
         return [number for number in self._numbers() if self._is_complete(number)]
 
+    def since_marked(self, marker: str) -> list[str]:
+        """The folders of the finished versions, newest first, back to the last one that holds this marker."""
+        found = []
+        for number in filter(self._is_complete, reversed(self._numbers())):
+            found.append(self.folder(number))
+            if folders.exists(self.spark, folders.child(found[-1], marker)):
+                break
+        return found
+
     def latest(self) -> int | None:
         """The number of the newest finished version, if there is one."""
         return next((number for number in reversed(self._numbers()) if self._is_complete(number)), None)
@@ -65,8 +78,7 @@ class Versions:
 
     def mark_complete(self, folder: str) -> None:
         """Finish a version that consists of several tables."""
-        file_system, marker = folders.resolve(self.spark, folders.child(folder, "_SUCCESS"))
-        file_system.createNewFile(marker)
+        folders.mark(self.spark, folder, "_SUCCESS")
 
     def write(self, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> DataFrame:
         """Write the next version and return it as read back."""
@@ -89,9 +101,10 @@ class Versions:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Current rows by non-null key, held as a base table and the change sets merged since.
+    """Current rows by key, held as a base table sorted by key and the change sets merged since.
 
-    A merge writes only what changed. After ``max_change_sets`` merges they are folded into a new base.
+    A merge writes only what changed. After ``max_change_sets`` merges they are summed up in one change set, or, once
+    they have a quarter of the base's size, folded into a new base. Null is a key like any other.
     """
 
     spark: SparkSession
@@ -115,25 +128,30 @@ class KeyedTable:
     def create_if_missing(self, rows: DataFrame) -> KeyedTable:
         """Start the table from ``rows`` instead of empty, unless an earlier run has done so."""
         if not self.has_base():
-            self._bases.write(rows)
+            self._bases.write(rows.sortWithinPartitions(*self.keys))
         return self
 
     def read(self) -> DataFrame:
         """The current rows."""
         base = self._bases.read(self.schema) if self.has_base() else no_rows(self.spark, self.schema)
-        change_sets = self._change_sets
-        paths = [change_sets.folder(number) for number in change_sets.complete()]
+        paths = self._change_sets.since_marked(_SUMMARY)
         if not paths:
             return base
+        changes = self._newest_changes(paths)
+        return _join_on_values(base, changes.select(*self.keys), "left_anti").union(
+            changes.where("NOT deleted").select(*base.columns)
+        )
+
+    def _newest_changes(self, paths: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, deleted boolean, version int")
-        changes = reader.option("basePath", change_sets.path).parquet(*paths)
-        newest = changes.groupBy(*self.keys).agg(F.max_by(F.struct("*"), "version").alias("change"))
-        kept = newest.where(~F.col("change.deleted")).select(*(f"change.{name}" for name in base.columns))
-        return base.join(changes, list(self.keys), "left_anti").select(*base.columns).union(kept)
+        changes = reader.option("basePath", self._change_sets.path).parquet(*paths)
+        values = F.struct(*changes.drop(*self.keys, "version").columns)
+        return changes.groupBy(*self.keys).agg(F.max_by(values, "version").alias("new")).select(*self.keys, "new.*")
 
     def rows_matching(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that agree with a row of ``wanted`` in all its columns."""
-        return self.read().join(wanted.distinct(), wanted.columns, "left_semi")
+        """The current rows that agree with a row of ``wanted`` in all its columns, which include the first key."""
+        paths = self._change_sets.since_marked(_SUMMARY) + ([self._bases.latest_folder()] if self.has_base() else [])
+        return _join_on_values(narrowed(self.read(), paths, wanted, self.keys[0]), wanted.distinct(), "left_semi")
 
     def merge(self, changes: DataFrame) -> DataFrame:
         """Replace the rows with these keys, or remove them where a column ``deleted`` is true.
@@ -145,11 +163,22 @@ class KeyedTable:
             changes = changes.withColumn("deleted", F.lit(False))
         change_sets = self._change_sets
         written = change_sets.write(changes)
-        if len(change_sets.complete()) >= self.max_change_sets:
-            self._bases.write(self.read())
+        if len(paths := change_sets.since_marked(_SUMMARY)) >= self.max_change_sets:
+            base_bytes = folders.size(self.spark, self._bases.latest_folder()) if self.has_base() else 0
+            if 4 * sum(folders.size(self.spark, path) for path in paths) >= base_bytes:
+                self._bases.write(self.read().orderBy(*self.keys))
+            else:
+                change_sets.write(self._newest_changes(paths).orderBy(*self.keys))
+                folders.mark(self.spark, change_sets.latest_folder(), _SUMMARY)
         return written
 
 
+def _join_on_values(rows: DataFrame, values: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on all columns of ``values``, in which null equals null."""
+    equal = [F.col(f"rows.{name}").eqNullSafe(F.col(f"others.{name}")) for name in values.columns]
+    return rows.alias("rows").join(values.alias("others"), equal, how)
+
+
 class Outputs:
     """The output folder of a job: ``out_dir``, or else a new folder under ``spark.checkpoint.dir``."""
 

@@ -1,0 +1,31 @@
+"""Reading only the parts of a large table that a small batch touches."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tunemill.sources import folders
+
+# A smaller table is read whole sooner than a batch's keys are listed.
+SMALL_TABLE_BYTES = 32 * 2**20
+MAX_LISTED_KEYS = 10_000
+
+
+def narrowed(table: DataFrame, paths: Sequence[str], wanted: DataFrame, key: str) -> DataFrame:
+    """At least the rows of the ``table`` at ``paths`` whose ``key``, a number or time or null, occurs in ``wanted``.
+
+    Up to ``MAX_LISTED_KEYS`` keys become a filter on the scan, so that Parquet skips the row groups and pages of
+    other key ranges. A batch with more keys reads the whole table; the caller's join picks the same rows.
+    """
+    if sum(folders.size(table.sparkSession, path) for path in paths) <= SMALL_TABLE_BYTES:
+        return table
+    listed = wanted.select(F.col(key).cast("string")).distinct().take(MAX_LISTED_KEYS + 1)
+    if len(listed) > MAX_LISTED_KEYS:
+        return table
+    key_type = dict(table.dtypes)[key]
+    values = [f"CAST('{value}' AS {key_type})" for (value,) in listed if value is not None]
+    is_listed = F.expr(f"{key} IN ({', '.join(values)})") if values else F.lit(False)
+    return table.where(is_listed | F.col(key).isNull() if len(values) < len(listed) else is_listed)

@@ -3,67 +3,89 @@
 Every appended row records where it came from, and an append leaves out the rows whose origin the
 table has already. Each append can therefore be repeated on its own, and a load that stopped at any
 point, even with half its files in place, is finished by running it again.
+
+An append writes the folder ``load=N``. Every 16 loads are also written as one run sorted by key, every 16 such
+runs as a longer one, and so on, so a stream's batch opens few files and finds its keys in few of their pages.
 """
 
 from __future__ import annotations
 
-import uuid
+import re
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunemill.scratch import write_measured
 from tunemill.sources import folders
 from tunemill.sources.outputs import Outputs
-from tunemill.sources.schemas import INPUT_TABLES, STORED_COLUMNS
+from tunemill.sources.pruning import narrowed
+from tunemill.sources.schemas import INPUT_TABLES, NATURAL_KEYS, STORED_COLUMNS
 from tunemill.sources.tables import DataDir, folder_list, locate, read_parts, table_path
 
 # ``source`` is a kind of response or a work list, and ``arrival_seq`` the order within it.
 _DELIVERY = {"source": "string", "arrival_seq": "bigint"}
 # A listening rank is stored once per category; ``copy`` tells these apart.
 _ELEMENT = {**_DELIVERY, "copy": "int", "position": "int"}
-_REQUEST = {**_DELIVERY, "key_id": "bigint", "page": "int", "reason": "string"}
+_REQUEST = {**_DELIVERY, "key_id": "bigint", "page": "int", "reason": "string", "route": "string"}
 
 STORING_ORDER = list(_ELEMENT)
 
 APPENDED_COLUMNS = {
     **{name: {**INPUT_TABLES[name], **_ELEMENT} for name in STORED_COLUMNS},
-    "fetch_log": {**_REQUEST, "route": "string", "total": "bigint"},
-    "unusable_responses": {**_REQUEST, "route": "string", "status": "int", "body": "string"},
+    "fetch_log": {**_REQUEST, "total": "bigint", "fetched_at": "timestamp_ntz"},
+    "unusable_responses": {**_REQUEST, "status": "int", "body": "string"},
     "skipped_messages": {**_DELIVERY, "reason": "string", "message": "string"},
-    "worklist": _REQUEST,
+    "fetch_outcomes": {**_DELIVERY, "hour_start": "timestamp_ntz", "outcome": "string"},
     "queued_users": {**_DELIVERY, "user_id": "bigint", "song_id": "bigint", "fetched_at": "timestamp_ntz"},
 }
 
 _ORIGINS = {
     **dict.fromkeys(STORED_COLUMNS, STORING_ORDER),
-    **dict.fromkeys(["fetch_log", "unusable_responses", "skipped_messages"], list(_DELIVERY)),
-    "worklist": [*_DELIVERY, "page"],
+    **dict.fromkeys(["fetch_log", "unusable_responses", "skipped_messages", "fetch_outcomes"], list(_DELIVERY)),
     "queued_users": [*_DELIVERY, "user_id"],
 }
 
+# The column by which a batch looks rows up, and by which runs are sorted.
+_KEYS = {
+    **dict.fromkeys(APPENDED_COLUMNS, "arrival_seq"),
+    **NATURAL_KEYS,
+    **dict.fromkeys(["user_song_relation", "queued_users"], "user_id"),
+    "fetch_log": "key_id",
+    "fetch_outcomes": "hour_start",
+}
+
+# Spark's readers skip this name, so whoever reads a table's folder directly sees each row once.
+_RUNS = "_sorted_runs"
+
 
 class Store:
     """Reads from the input folders, appends under the output folder, and has one writer at a time."""
 
-    def __init__(self, spark: SparkSession, data_dir: DataDir, out_dir: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, loads_per_run: int = 16):
         for folder in folder_list(data_dir):
             if not folders.exists(spark, folder):
                 raise FileNotFoundError(f"No input folder {folder}")
         self.spark = spark
         self.outputs = Outputs(spark, out_dir)
         self._folders = [*folder_list(data_dir), self.outputs.folder]
+        self._loads_per_run = max(loads_per_run, 2)
+        self._last_ids: dict[str, int] = {}
 
-    def table(self, name: str) -> DataFrame:
-        """A stored table with the rows appended to it. It is empty before the very first load."""
-        return read_parts(self.spark, locate(self.spark, self._folders, name), INPUT_TABLES[name])
+    def table(self, name: str, near: DataFrame | None = None) -> DataFrame:
+        """A stored table with the rows appended to it. It is empty before the very first load.
 
-    def history(self, name: str) -> DataFrame:
+        With ``near``, rows may be left out unless their key occurs in that batch.
+        """
+        return self._read(locate(self.spark, self._folders, name), name, INPUT_TABLES[name], near)
+
+    def history(self, name: str, near: DataFrame | None = None) -> DataFrame:
         """Rows with their origins, from this output folder and from earlier ones given as input."""
-        return read_parts(self.spark, self._appended_paths(self._folders, name), APPENDED_COLUMNS[name])
+        return self._read(self._appended_paths(self._folders, name), name, APPENDED_COLUMNS[name], near)
 
     def appended(self, name: str) -> DataFrame:
         """Rows with their origins, from this output folder alone."""
-        return read_parts(self.spark, self._appended_paths(self.outputs.folder, name), APPENDED_COLUMNS[name])
+        return self._read(self._appended_paths(self.outputs.folder, name), name, APPENDED_COLUMNS[name])
 
     def inserted(self, name: str) -> DataFrame:
         """The rows added to a stored table under this output folder, without serial numbers or origins."""
@@ -82,14 +104,54 @@ class Store:
         if since is not None:
             earlier = earlier.where(F.col("arrival_seq") >= since)
         fresh = rows.join(earlier, _ORIGINS[name], "left_anti")
+
+        # Appending to a common folder would also commit the task output that a killed job left there.
+        number = max(self._loads(path).values(), default=0) + 1
+        folder = folders.child(path, f"load={number}")
         if name in STORED_COLUMNS:
-            last_id = self.table(name).agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-            fresh = fresh.orderBy(*STORING_ORDER).withColumn("id", last_id + 1 + F.monotonically_increasing_id())
+            self._write_numbered(name, fresh, folder)
         else:
-            fresh = fresh.hint("rebalance")
-        # Appending to a common folder would also commit the task output that a killed job left there.
-        fresh.select(*APPENDED_COLUMNS[name]).write.parquet(folders.child(path, f"load={uuid.uuid4()}"))
+            fresh.hint("rebalance").select(*APPENDED_COLUMNS[name]).write.parquet(folder)
+        self._write_run(name, path, number)
+
+    def _write_numbered(self, name: str, rows: DataFrame, folder: str) -> None:
+        """Only a store's first append looks for the last id; later ones know it from the write before."""
+        last_id = self._last_ids.pop(name, None)
+        if last_id is None:
+            last_id = self.table(name).agg(F.max("id")).first()[0] or 0
+        numbered = rows.orderBy(*STORING_ORDER).withColumn("id", last_id + 1 + F.monotonically_increasing_id())
+        _, figures = write_measured(numbered.select(*APPENDED_COLUMNS[name]), folder, last_id=F.max("id"))
+        self._last_ids[name] = last_id if figures["last_id"] is None else figures["last_id"]
+
+    def _write_run(self, name: str, path: str, last: int) -> None:
+        """Write the longest run of loads that ends with load ``last``, if one does."""
+        length = next(self._loads_per_run**level for level in count() if last % self._loads_per_run ** (level + 1))
+        if length > 1:
+            first = last - length + 1
+            rows = read_parts(self.spark, [self._parts(path, first)], APPENDED_COLUMNS[name])
+            rows.orderBy(_KEYS[name], "arrival_seq").write.parquet(folders.child(path, _RUNS, f"{first}-{last}"))
+
+    def _loads(self, path: str) -> dict[str, int]:
+        """The load folders of a table with their numbers; 0 for one that is named otherwise."""
+        matches = (re.fullmatch(r"load=(?:(\d+)|.*)", entry) for entry in folders.entries(self.spark, path))
+        return {folders.child(path, match[0]): int(match[1] or 0) for match in matches if match}
+
+    def _parts(self, path: str, first_load: int = 0) -> list[str]:
+        """The fewest folders that hold a table's rows: finished runs, and the loads that no run covers."""
+        loads = {folder: number for folder, number in self._loads(path).items() if number >= first_load}
+        spans = (tuple(map(int, entry.split("-"))) for entry in folders.entries(self.spark, folders.child(path, _RUNS)))
+        runs, covered = [], set()
+        for first, last in sorted(spans, key=lambda span: span[0] - span[1]):
+            run = folders.child(path, _RUNS, f"{first}-{last}")
+            if first >= first_load and first not in covered and folders.is_complete(self.spark, run):
+                runs.append(run)
+                covered.update(range(first, last + 1))
+        return runs + [folder for folder, number in loads.items() if number not in covered] or [path]
+
+    def _read(self, paths: list[str], name: str, columns: dict[str, str], near: DataFrame | None = None) -> DataFrame:
+        parts = [self._parts(path) for path in paths]
+        rows = read_parts(self.spark, parts, columns)
+        return rows if near is None else narrowed(rows, [part for own in parts for part in own], near, _KEYS[name])
 
     def _appended_paths(self, data_dir: DataDir, name: str) -> list[str]:
-        paths = locate(self.spark, data_dir, name)
-        return [path for path in paths if folders.matches(self.spark, folders.child(path, "load=*"))]
+        return [path for path in locate(self.spark, data_dir, name) if self._loads(path)]

@@ -12,10 +12,9 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tunemill.operators.responses import ResponseKind
+from tunemill.operators.responses import ResponseKind, arrival_range
 from tunemill.session import run_together
 from tunemill.sources import folders
 from tunemill.sources.schemas import INPUT_TABLES, ddl
@@ -24,6 +23,9 @@ from tunemill.sources.tables import DataDir, read_table
 
 BACKFILL_BATCHES = 3
 
+# A file that is moved in keeps its modification time, and by default Spark passes over one that is a week old.
+_SOURCE_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "365000d"}
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -44,7 +46,7 @@ class Landing:
     def stream(self, kind: ResponseKind) -> DataFrame:
         """The responses of this kind as a stream with their declared schema."""
         folders.make(self.store.spark, self.path(kind))
-        reader = self.store.spark.readStream.schema(ddl(INPUT_TABLES[kind.table])).option("recursiveFileLookup", True)
+        reader = self.store.spark.readStream.schema(ddl(INPUT_TABLES[kind.table])).options(**_SOURCE_OPTIONS)
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         return reader.parquet(self.path(kind))
@@ -97,6 +99,5 @@ def _stage(responses: DataFrame, landing: Landing, kind: ResponseKind, staging:
     if folders.entries(spark, landing.path(kind)):
         landed = spark.read.schema("arrival_seq bigint").parquet(landing.path(kind), recursiveFileLookup=True)
         responses = responses.join(landed.distinct(), "arrival_seq", "left_anti")
-    cuts = responses.approxQuantile("arrival_seq", [batch / n_batches for batch in range(1, n_batches)], 0.01)
-    batch = sum(((F.col("arrival_seq") > cut).cast("int") for cut in cuts), F.lit(0))
-    responses.withColumn("batch", batch).write.partitionBy("batch").parquet(folders.child(staging, kind.table))
+    batched = responses.withColumn("batch", arrival_range(responses, n_batches))
+    batched.write.partitionBy("batch").parquet(folders.child(staging, kind.table))

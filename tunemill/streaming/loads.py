@@ -16,7 +16,7 @@ from tunemill.operators.first_copy import absent_rows
 from tunemill.operators.responses import COMMENTS, RANKS, usable
 from tunemill.plans.loads import RELATION, load_responses
 from tunemill.plans.similarities import current_scores_table, landed_scores
-from tunemill.scratch import temporary_table
+from tunemill.scratch import Workspace, temporary_table
 from tunemill.sources.outputs import KeyedTable
 from tunemill.sources.schemas import STORED_COLUMNS
 from tunemill.sources.store import Store
@@ -59,10 +59,12 @@ def start_user_frontier(landing: Landing) -> StreamingQuery:
     def queue_new_commenters(pages: DataFrame) -> None:
         sightings = records.comment_sightings(usable(pages, COMMENTS, repeats=True)).where(F.col("user_id").isNotNull())
         commenters = sightings.selectExpr("user_id", "arrival_seq", "song_id", "create_date AS fetched_at")
-        with temporary_table(commenters) as seen:
-            known = store.table(RELATION).select("user_id").union(store.history("queued_users").select("user_id"))
+        with Workspace(store.spark) as workspace:
+            seen, figures = workspace.measured(commenters, since=F.min("arrival_seq"))
+            ranked, queued = store.table(RELATION, near=seen), store.history("queued_users", near=seen)
+            known = ranked.select("user_id").union(queued.select("user_id"))
             new_users = absent_rows(seen, known, ["user_id"], ["arrival_seq"])
-            store.append("queued_users", new_users.withColumn("source", F.lit(COMMENTS.name)))
+            store.append("queued_users", new_users.withColumn("source", F.lit(COMMENTS.name)), figures["since"])
 
     return landing.start("user_frontier", landing.stream(COMMENTS), queue_new_commenters)
 

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tunemill.functions.times import hour_start
 from tunemill.operators.pages import crawl_progress
 from tunemill.operators.responses import COMMENTS, RANKS, transport_failure, usable
-from tunemill.scratch import temporary_table
+from tunemill.scratch import Workspace, temporary_table
 from tunemill.sources.outputs import KeyedTable
 from tunemill.sources.store import Store
 from tunemill.sources.tables import DataDir
@@ -58,16 +58,27 @@ def health_table(store: Store) -> KeyedTable:
     """The responses of each crawl and hour, by how their request ended."""
     counts = ", ".join(f"{name} bigint" for name in ("n_responses", *_OUTCOME_COUNTS.values()))
     return store.outputs.keyed_table(
-        "fetch_health", f"source string, hour_start timestamp_ntz, {counts}", ["source", "hour_start"]
+        "fetch_health", f"source string, hour_start timestamp_ntz, {counts}", ["hour_start", "source"]
     )
 
 
 def start_fetch_health(landing: Landing) -> StreamingQuery:
-    """Keep the table ``fetch_health`` current with a streaming aggregation over both crawls.
+    """Keep the table ``fetch_health`` current, counting again only the hours that a batch touches.
 
-    There is no watermark, because no response may be dropped as late or counted again as a repeat. The
-    state therefore holds one small entry per response and belongs in the RocksDB state store.
+    No response may be dropped as late or counted again as a repeat, so the stream keeps no state of its own.
+    It appends each response once to the table ``fetch_outcomes`` and counts from there.
     """
+    store, health = landing.store, health_table(landing.store)
+    counts = [F.count_if(F.col("outcome") == outcome).alias(name) for outcome, name in _OUTCOME_COUNTS.items()]
+
+    def update(outcomes: DataFrame) -> None:
+        with Workspace(store.spark) as workspace:
+            landed, figures = workspace.measured(outcomes.distinct(), since=F.min("arrival_seq"))
+            store.append("fetch_outcomes", landed, figures["since"])
+            hours = landed.select(*health.keys).distinct()
+            logged = store.history("fetch_outcomes", near=landed).join(hours, hours.columns, "left_semi")
+            health.merge(logged.groupBy(*health.keys).agg(F.count("*").alias("n_responses"), *counts))
+
     comments, ranks = (
         landing.stream(kind).select(
             F.lit(kind.name).alias("source"),
@@ -77,14 +88,7 @@ def start_fetch_health(landing: Landing) -> StreamingQuery:
         )
         for kind in (COMMENTS, RANKS)
     )
-    counts = (F.count_if(F.col("outcome") == outcome).alias(name) for outcome, name in _OUTCOME_COUNTS.items())
-    hourly = (
-        comments.union(ranks)
-        .dropDuplicates(["source", "arrival_seq"])
-        .groupBy("source", "hour_start")
-        .agg(F.count("*").alias("n_responses"), *counts)
-    )
-    return landing.start("fetch_health", hourly, health_table(landing.store).merge, mode="update")
+    return landing.start("fetch_outcomes", comments.union(ranks), update)
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
