@@ -1,6 +1,7 @@
 """Running SQL over a folder of tables, and comparing results as bags of rows."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -9,6 +10,8 @@ import numpy as np
 from tunemill.plans.inputs_sql import RATINGS
 from tunemill.sources.schemas import INPUT_TABLES
 
+CHECK_WRITES = "tunemill.tests.checkWrites"
+
 _SPARK_TYPES = {
     "BIGINT": "bigint",
     "INTEGER": "int",
@@ -87,3 +90,13 @@ def assert_distributed(result):
     assert not [
         step for step in ("Cartesian", "NestedLoop", "BatchEvalPython", "Exchange SinglePartition") if step in plan
     ]
+
+
+@contextmanager
+def checking_writes(spark):
+    """Have the fixture ``checked_writes`` check the writes of this thread, and of those that it starts."""
+    spark.sparkContext.setLocalProperty(CHECK_WRITES, "yes")
+    try:
+        yield
+    finally:
+        spark.sparkContext.setLocalProperty(CHECK_WRITES, None)

@@ -11,11 +11,14 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from tests.comparing import CHECK_WRITES, assert_distributed
 from tests.made_up import OddTables, write_tables
 from tunemill.session import build_session
 
-SHARED = {"spark", "tables", "sample_dir", "odd_dir", "empty_dir"}
+SHARED = {"spark", "tables", "sample_dir", "odd_dir", "empty_dir", "checked_writes"}
+SAMPLES = {"sample": "sf0.01", "large": "sf0.1"}
 THREADS = 6
 _OUTCOME = pytest.StashKey[Future]()
 
@@ -40,16 +43,35 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+class Tables(dict):
+    """Folders of input tables by name. TEST_DATA_DIR is read only when a sample is asked for."""
+
+    def __missing__(self, name):
+        return str(Path(os.environ["TEST_DATA_DIR"], SAMPLES[name]))
+
+
 @pytest.fixture(scope="session")
 def tables(tmp_path_factory):
-    """Folders of input tables by name."""
-    samples = Path(os.environ["TEST_DATA_DIR"])
-    return {
-        "sample": str(samples / "sf0.01"),
-        "large": str(samples / "sf0.1"),
-        "odd": OddTables(seed=1).write(tmp_path_factory.mktemp("odd")),
-        "empty": write_tables(tmp_path_factory.mktemp("empty")),
-    }
+    odd, empty = (tmp_path_factory.mktemp(name) for name in ("odd", "empty"))
+    return Tables(odd=OddTables(seed=1).write(odd), empty=write_tables(empty))
+
+
+@pytest.fixture(scope="session")
+def checked_writes():
+    """Within :func:`tests.comparing.checking_writes`, look at the plan of every table that a job writes."""
+
+    def checked(write):
+        def check_and_write(writer, *arguments, **options):
+            if writer._df.sparkSession.sparkContext.getLocalProperty(CHECK_WRITES):
+                assert_distributed(writer._df)
+            return write(writer, *arguments, **options)
+
+        return check_and_write
+
+    with pytest.MonkeyPatch.context() as patch:
+        for method in ("save", "parquet", "csv", "json", "text"):
+            patch.setattr(DataFrameWriter, method, checked(getattr(DataFrameWriter, method)))
+        yield
 
 
 @pytest.fixture(scope="session")
@@ -94,6 +116,8 @@ def _parameters(item):
 
 def _can_start_ahead(item):
     harmless = {*SHARED, *_parameters(item), "tmp_path", "tmp_path_factory", "request", "start_ahead"}
+    if "TEST_DATA_DIR" not in os.environ:
+        harmless.remove("sample_dir")
     return "start_ahead" in item.fixturenames and set(item.fixturenames) <= harmless
 
 

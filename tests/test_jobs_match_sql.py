@@ -1,8 +1,10 @@
 """Every job whose result SQL can state, against that statement in DuckDB."""
 
+from contextlib import nullcontext
+
 import pytest
 
-from tests.comparing import assert_distributed, assert_matches_sql
+from tests.comparing import assert_distributed, assert_matches_sql, checking_writes
 from tunemill.plans import (
     loads,
     loads_sql,
@@ -34,6 +36,8 @@ STATEMENTS = {
     loads.song_catalog_load: loads_sql.SONG_CATALOG_LOAD,
     loads.leftover_results_load: loads_sql.LEFTOVER_RESULTS_LOAD,
     loads.crawl_round: loads_sql.CRAWL_ROUND,
+    loads.crawl_dead_ends: loads_sql.CRAWL_DEAD_ENDS,
+    loads.open_worklist: loads_sql.OPEN_WORKLIST,
     loads.relation_insert_if_absent: loads_sql.RELATION_INSERT_IF_ABSENT,
     loads.load_outcome_counts: loads_sql.LOAD_OUTCOME_COUNTS,
     matching.song_name_matches: matching_sql.SONG_NAME_MATCHES,
@@ -47,6 +51,7 @@ STATEMENTS = {
     matrices.id_index_json: matrices_sql.ID_INDEX_JSON,
     matrices.matrix_reload_triples: matrices_sql.MATRIX_RELOAD_TRIPLES,
     matrices.matrix_coordinate_text: matrices_sql.MATRIX_COORDINATE_TEXT,
+    matrices.rating_matrix_core: matrices_sql.RATING_MATRIX_CORE,
     matrices.matrix_stats: matrices_sql.MATRIX_STATS,
     matrices.user_vector_stats: matrices_sql.USER_VECTOR_STATS,
     matrices.user_gram_matrix: matrices_sql.USER_GRAM_MATRIX,
@@ -89,6 +94,7 @@ STATEMENTS = {
     similarities.song_nearest_neighbours: similarities_sql.SONG_NEAREST_NEIGHBOURS,
     similarities.recommend_user_based: similarities_sql.RECOMMEND_USER_BASED,
     similarities.recommend_song_based: similarities_sql.RECOMMEND_SONG_BASED,
+    similarities.recommender_evaluation: similarities_sql.RECOMMENDER_EVALUATION,
     similarities.neighbour_score_prediction: similarities_sql.NEIGHBOUR_SCORE_PREDICTION,
     similarities.similarity_refresh: similarities_sql.SIMILARITY_REFRESH,
     similarities.approx_similar_listeners: similarities_sql.SIMILAR_LISTENERS,
@@ -103,11 +109,14 @@ STATEMENTS = {
     upkeep.user_profile_history: upkeep_sql.USER_PROFILE_HISTORY,
 }
 
+NOTHING_IN_ODD_TABLES = {loads.crawl_dead_ends, matrices.rating_matrix_core}
+
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 @pytest.mark.parametrize("name", ["sample", "odd", "empty"])
-def test_job_matches_its_statement(spark, tables, name, job):
-    result = job(spark, tables[name])
+def test_job_matches_its_statement(spark, tables, checked_writes, name, job):
+    with checking_writes(spark) if name == "odd" else nullcontext():
+        result = job(spark, tables[name])
     assert_distributed(result)
     n_rows = assert_matches_sql(result, tables[name], STATEMENTS[job])
-    assert n_rows or name == "empty"
+    assert n_rows or name == "empty" or (name == "odd" and job in NOTHING_IN_ODD_TABLES)
