@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tunemill.llm.arrays import byte_lengths, joined_bytes, list_array, offsets_of, owners_of, portions
 from tunemill.llm.columns import unused_name, whole_text
+from tunemill.llm.sharing import share
 
 # The split pattern of the GPT-2 family of vocabularies.
 GPT2_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -130,11 +131,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null or empty text has no tokens. Rows are encoded one by one, so repeated rows and nulls in other columns
     pass through, and an empty table stays empty. An input column named ``token_ids`` is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = share(docs.sparkSession, vocabulary)
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        with closing(Codec(shared.value)) as codec:
+        with closing(Codec(shared())) as codec:
             for texts in batches:
                 yield from codec.encode(texts)
 
@@ -143,11 +144,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add, or replace, the bytes ``decoded`` from ``token_ids``: null for a null list, a null id or an unknown one."""
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = share(rows.sparkSession, vocabulary)
 
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        with closing(Codec(shared.value)) as codec:
+        with closing(Codec(shared())) as codec:
             yield from map(codec.decode, batches)
 
     return rows.withColumn("decoded", decoded("token_ids"))
@@ -155,11 +156,11 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """:func:`encode` followed by :func:`decode`, in one Python worker per task instead of two."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = share(docs.sparkSession, vocabulary)
 
     @F.arrow_udf("token_ids array<int>, decoded binary")
     def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        with closing(Codec(shared.value)) as codec:
+        with closing(Codec(shared())) as codec:
             for texts in batches:
                 for ids in codec.encode(texts):
                     yield pa.StructArray.from_arrays([ids, codec.decode(ids)], ["token_ids", "decoded"])

@@ -26,6 +26,7 @@ from tunemill.llm.arrays import byte_lengths, joined_bytes, list_array, offsets_
 from tunemill.llm.columns import unused_name, whole_text
 from tunemill.llm.labelled import labelled_sample
 from tunemill.llm.logistic import fit_logistic, sigmoid
+from tunemill.llm.sharing import share
 from tunemill.scratch import Workspace
 
 # Word beginnings of these lengths are terms too, so that unseen forms of a toxic stem count.
@@ -143,10 +144,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 20_000, max
     with Workspace(docs.sparkSession) as workspace:
         sample = workspace.table(labelled_sample(docs, labels, max_docs))
         lexicon = _learn_lexicon(workspace, sample, max_terms)
-        shared = docs.sparkSession.sparkContext.broadcast(lexicon)
+        shared = share(docs.sparkSession, lexicon)
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (scan_left_out(shared.value, texts, label) for texts, label in _by_label(batches))
+            own = shared()
+            return (scan_left_out(own, texts, label) for texts, label in _by_label(batches))
 
         scanned = sample.mapInArrow(scan, "label long, n_words long, scores array<double>")
         best = F.slice(F.sort_array("scores", asc=False), 1, _CALIBRATION_SEGMENTS)
@@ -160,13 +162,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, significance: float =
     A null, empty or wordless text has none, and scores as any text without evidence. Rows are scored one by one, so
     repeated rows and nulls in other columns pass through, and an empty table stays empty.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
 
     @F.arrow_udf(_RESULT)
     def judged(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        own = shared()
         for texts in batches:
             for portion in portions(byte_lengths(texts), _TEXT_BYTES_AT_ONCE):
-                yield shared.value.judge(texts[portion], significance)
+                yield own.judge(texts[portion], significance)
 
     name = unused_name(docs, "judged")
     fields = {field: F.col(name)[field] for field in ("score", "passages")}
