@@ -6,7 +6,6 @@ from fractions import Fraction
 from itertools import combinations
 
 import pyarrow as pa
-import pytest
 
 from tests.comparing import assert_same_rows
 from tests.llm.made_up import (
@@ -54,8 +53,7 @@ def by_brute_force(rows, n_words, percent):
     return [(doc_id, len(sets[doc_id]), roots[doc_id]) for doc_id in sets]
 
 
-@pytest.mark.parametrize(("n_words", "percent"), [(5, 75), (2, 60)])
-def test_crowds_chains_and_shared_passages_equal_brute_force(spark, n_words, percent):
+def assert_crowds_chains_and_shared_passages_equal_brute_force(spark, n_words, percent):
     rng = random.Random(n_words)
     centre, centreless, passage, chain = prose(rng, 80), prose(rng, 80), prose(rng, 40), [prose(rng, 60)]
     for _ in range(30):
@@ -71,6 +69,14 @@ def test_crowds_chains_and_shared_passages_equal_brute_force(spark, n_words, per
     assert_same_rows(found, by_brute_force(rows, n_words, percent))
 
 
+def test_five_word_shingles_equal_brute_force_with_hot_keys_split(spark, small_keys_are_hot):
+    assert_crowds_chains_and_shared_passages_equal_brute_force(spark, 5, 75)
+
+
+def test_word_pairs_at_a_lower_threshold_equal_brute_force(spark):
+    assert_crowds_chains_and_shared_passages_equal_brute_force(spark, 2, 60)
+
+
 def test_the_sample_corpus_matches_its_statement(spark, sample_dir):
     assert_matches_statement(jobs.near_duplicates(spark, sample_dir), sample_dir, "documents", jobs_sql.NEAR_DUPLICATES)
 

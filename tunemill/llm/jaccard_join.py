@@ -35,8 +35,8 @@ _N_ANCHORS = 4
 _TEXT_BYTES_AT_ONCE = 4 * 2**20
 _TEXT_BYTES_PER_SHARD, _FEWEST_SHARDS = 16 * 2**20, 64
 _COLUMNS_AT_ONCE = 2**13
-# Opening a pair of pages costs about as much as shuffling this many narrow rows.
-_OPENING_COST = 1000
+# Comparing two sets, or two usual pages of them, costs about as much as shuffling this many narrow rows.
+_COMPARISON_COST = 1000
 
 
 def near_duplicate_components(docs: DataFrame, n_words: int = 5, threshold: float = 0.75) -> DataFrame:
@@ -203,13 +203,13 @@ def _grouped(workspace: Workspace, profiles: DataFrame, n_sets: int, ratio: Frac
     centres = anchored.groupBy("anchor").agg(F.max("standing").alias("standing"))
     hot = HotKeys.of(anchored, "anchor", n_sets * _N_ANCHORS)
     offers = lookup_join(anchored.drop("standing"), centres, "anchor", hot=hot).where("key <> standing.centre")
-    compared = (
-        offers.select("key", "standing.*")
-        .distinct()
-        .join(profiles.select("key", "tokens"), "key")
-        .join(profiles.selectExpr("key AS centre", "tokens AS centre_tokens"), "centre")
-        .withColumn("is_close", are_similar(ratio, F.col("tokens"), F.col("centre_tokens")))
-    )
+    offers, n_offers = workspace.counted(offers.select("key", "standing.*").distinct().hint("rebalance"))
+    compared = lookup_join(
+        offers.join(profiles.select("key", "tokens"), "key"),
+        profiles.selectExpr("key AS centre", "tokens AS centre_tokens"),
+        "centre",
+        hot=HotKeys.of(offers, "centre", n_offers * _COMPARISON_COST),
+    ).withColumn("is_close", are_similar(ratio, F.col("tokens"), F.col("centre_tokens")))
     choices = compared.groupBy("key").agg(F.max(F.struct("is_close", "typicality", "centre")).alias("choice"))
     placed = profiles.join(choices, "key", "left").selectExpr(
         "key", "size", "named_struct('centre', nvl(choice.centre, key), 'is_close', nvl(choice.is_close, true)) family"
@@ -260,7 +260,7 @@ def _links_of_opened_groups(workspace: Workspace, members: DataFrame, ratio: Fra
 
     wanted = page_pairs.select(F.explode(F.array("asking_page", "page")).alias("page")).distinct()
     pages = members.join(wanted, "page").groupBy("page").agg(F.collect_list(F.struct("key", "tokens")).alias("sets"))
-    n_tasks = task_count(spark, _OPENING_COST * n_pairs)
+    n_tasks = task_count(spark, _COMPARISON_COST * n_pairs)
     loaded = (
         lookup_join(page_pairs, pages, "page", hot=HotKeys.of(page_pairs, "page", n_pairs))
         .join(pages.toDF("asking_page", "queries").hint("merge"), "asking_page")
