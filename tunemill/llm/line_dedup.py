@@ -60,10 +60,12 @@ class LineMatching:
             cutoff = (self._contending_share(line, 2 ** (64 - rank_bits)) * 2.0**rank_bits).cast("long")
             return F.struct(F.xxhash64(line).alias("line"), _widen(line).alias("wide"), cutoff.alias("cutoff"))
 
+        # Spark would compute the hash once for the filter and again after it, unless it depends on the partition.
+        shingle = F.when(F.spark_partition_id() >= 0, self._shingle_at(F.col("wide"), F.col("start"))).otherwise(0)
         contenders = (
             docs.select(F.inline(F.transform(F.filter(_split_lines(), lambda line: _has_content(line)), described)))
             .withColumn("start", F.explode(self._starts(F.col("wide"))))
-            .select("line", "cutoff", self._shingle_at(F.col("wide"), F.col("start")).alias("shingle"))
+            .select("line", "cutoff", shingle.alias("shingle"))
             .where(F.col("shingle").bitwiseAND(2**rank_bits - 1) < F.col("cutoff"))
         )
 
@@ -155,12 +157,20 @@ def _kept_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
         suspects, n_suspects = workspace.counted(_with_texts(crowded.join(lines, "line"), docs))
         free_shuffle_files(spark)
 
-        leaders, _ = flatten(workspace, _leaders(suspects, n_suspects, matching), n_suspects)
+        members = workspace.table(_around_centres(suspects, n_suspects * matching.n_bands).hint("rebalance"))
+        tried = workspace.table(_compared(members.select("line", "other").distinct(), suspects, matching))
+        matches = tried.where("match")
+        leaders, _ = flatten(workspace, matches.groupBy("line").agg(F.max_by("other", "centrality")), n_suspects)
         led = suspects.join(leaders.selectExpr("node AS line", "root AS leader"), "line", "left")
-        followers = led.selectExpr("line", "nvl(leader, line) AS leader", "first", "buckets")
-        followers = workspace.table(followers.hint("rebalance"))
-        roots = find_roots(_links_between_followings(workspace, followers, suspects, matching)).toDF("leader", "root")
+        followers = workspace.table(led.selectExpr("line", "nvl(leader, line) AS leader", "first").hint("rebalance"))
 
+        rivals = _rival_pairs(workspace, members.join(followers, "line").drop("other", "first"), suspects, matching)
+        links = (
+            matches.union(workspace.table(_compared(rivals, suspects, matching)).where("match"))
+            .join(followers.selectExpr("line", "leader AS a"), "line")
+            .join(followers.selectExpr("line AS other", "leader AS b"), "other")
+        )
+        roots = find_roots(links).toDF("leader", "root")
         heads = followers.groupBy("leader").agg(F.min("first").alias("first")).join(roots, "leader", "left")
         firsts = heads.groupBy(F.coalesce("root", "leader")).agg(F.min("first").alias("first")).select("first")
         keepers = lines.join(followers.hint("shuffle_hash"), "line", "left_anti").select("first").union(firsts)
@@ -217,25 +227,19 @@ def _compared(pairs: DataFrame, suspects: DataFrame, matching: LineMatching) ->
     )
     sets = {"own": matching.shingles(F.col("content")), "theirs": matching.shingles(F.col("other_content"))}
     match = are_similar(as_ratio(matching.threshold), F.col("own"), F.col("theirs"))
-    return both.withColumns(sets).select(*pairs.columns, "centrality", match.alias("match"))
+    return both.withColumns(sets).select("line", "other", "centrality", match.alias("match")).hint("rebalance")
 
 
-def _leaders(suspects: DataFrame, n_suspects: int, matching: LineMatching) -> DataFrame:
-    """Each line that matches a centre of one of its buckets, with the most central of those."""
+def _around_centres(suspects: DataFrame, at_most: int) -> DataFrame:
+    """Each ``bucket``'s lines beside its most central one, which is the ``other``."""
     members = suspects.select("line", "centrality", F.explode("buckets").alias("bucket"))
-    centre = [F.max_by("line", "centrality").alias("other"), F.max("centrality").alias("top")]
-    centres = members.groupBy("bucket").agg(*centre)
-    met = lookup_join(members, centres, "bucket", hot=HotKeys.of(members, "bucket", n_suspects * matching.n_bands))
-    compared = _compared(met.where("centrality < top").select("line", "other").distinct(), suspects, matching)
-    leader = F.max_by("other", F.when(F.col("match"), F.col("centrality")))
-    return compared.groupBy("line").agg(leader.alias("leader")).where("leader IS NOT NULL")
-
-
-def _links_between_followings(
-    workspace: Workspace, followers: DataFrame, suspects: DataFrame, matching: LineMatching
-) -> DataFrame:
-    """The pairs of leaders (``a``, ``b``) that have matching followers in a common bucket."""
-    members = followers.select("line", "leader", F.explode("buckets").alias("bucket"))
+    centres = members.groupBy("bucket").agg(F.max(F.struct("centrality", "line"))["line"].alias("other"))
+    met = lookup_join(members.drop("centrality"), centres, "bucket", hot=HotKeys.of(members, "bucket", at_most))
+    return met.where("line <> other")
+
+
+def _rival_pairs(workspace: Workspace, members: DataFrame, suspects: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each ``line`` and ``other`` that share a ``bucket`` but not a ``leader``, and whose bitmaps allow a match."""
     contested = (
         members.groupBy("bucket", "leader")
         .count()
@@ -256,10 +260,8 @@ def _links_between_followings(
         tiled_join(mapped.where("leader <> largest"), others, ["bucket"])
         .where("other_leader = largest OR leader < other_leader")
         .where(reaches(as_ratio(matching.threshold), F.least("size", "other_size", (sizes - unshared) / 2), sizes))
-        .selectExpr("line", "other", "leader AS a", "other_leader AS b")
     )
-    matches = _compared(pairs.distinct(), suspects, matching).groupBy("a", "b").agg(F.bool_or("match").alias("match"))
-    return matches.where("match")
+    return pairs.select("line", "other").distinct()
 
 
 def _bitmaps(lines: DataFrame, matching: LineMatching) -> DataFrame:
