@@ -148,32 +148,17 @@ def _kept_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     """Per ``doc`` that keeps any content, the numbers of the lines ``kept``."""
     spark = docs.sparkSession
     with Workspace(spark) as workspace:
-        signed = workspace.table(matching.buckets(docs))
+        signed, n_lines = workspace.counted(matching.buckets(docs))
         free_shuffle_files(spark)
-        crowded = workspace.table(_in_shared_buckets(signed))
+        crowded, hot_buckets = _in_shared_buckets(workspace, signed, n_lines * matching.n_bands)
         workspace.release(signed)
         free_shuffle_files(spark)
         lines = workspace.table(_distinct_lines(docs))
         suspects, n_suspects = workspace.counted(_with_texts(crowded.join(lines, "line"), docs))
         free_shuffle_files(spark)
 
-        members = workspace.table(_around_centres(suspects, n_suspects * matching.n_bands).hint("rebalance"))
-        tried = workspace.table(_compared(members.select("line", "other").distinct(), suspects, matching))
-        matches = tried.where("match")
-        leaders, _ = flatten(workspace, matches.groupBy("line").agg(F.max_by("other", "centrality")), n_suspects)
-        led = suspects.join(leaders.selectExpr("node AS line", "root AS leader"), "line", "left")
-        followers = workspace.table(led.selectExpr("line", "nvl(leader, line) AS leader", "first").hint("rebalance"))
-
-        rivals = _rival_pairs(workspace, members.join(followers, "line").drop("other", "first"), suspects, matching)
-        links = (
-            matches.union(workspace.table(_compared(rivals, suspects, matching)).where("match"))
-            .join(followers.selectExpr("line", "leader AS a"), "line")
-            .join(followers.selectExpr("line AS other", "leader AS b"), "other")
-        )
-        roots = find_roots(links).toDF("leader", "root")
-        heads = followers.groupBy("leader").agg(F.min("first").alias("first")).join(roots, "leader", "left")
-        firsts = heads.groupBy(F.coalesce("root", "leader")).agg(F.min("first").alias("first")).select("first")
-        keepers = lines.join(followers.hint("shuffle_hash"), "line", "left_anti").select("first").union(firsts)
+        firsts = _component_firsts(workspace, suspects, n_suspects, hot_buckets, matching)
+        keepers = lines.join(suspects.hint("shuffle_hash"), "line", "left_anti").select("first").union(firsts)
         kept = workspace.table(keepers.groupBy("first.doc").agg(F.collect_list("first.number").alias("kept")))
         free_shuffle_files(spark)
         return workspace.keep(kept)
@@ -192,15 +177,17 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _in_shared_buckets(signed: DataFrame) -> DataFrame:
-    """The lines that share a bucket with another, with those ``buckets`` and the sum of their sizes."""
+def _in_shared_buckets(workspace: Workspace, signed: DataFrame, n_members: int) -> tuple[DataFrame, HotKeys]:
+    """The lines that share a bucket with another, with those ``buckets`` and their total size; and the hot buckets."""
     members = signed.select("line", F.explode("buckets").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    return (
-        members.join(shared.hint("shuffle_hash"), "bucket")
+    shared = workspace.table(members.groupBy("bucket").count().where("count > 1").hint("rebalance"))
+    hot = HotKeys.from_counts(shared.toDF("hot_key", "n_rows"), n_members)
+    crowded = (
+        lookup_join(members, shared.hint("shuffle_hash"), "bucket", hot=hot)
         .groupBy("line")
-        .agg(F.collect_list("bucket").alias("buckets"), F.sum("size").alias("company"))
+        .agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("company"))
     )
+    return workspace.table(crowded), hot
 
 
 def _with_texts(lines: DataFrame, docs: DataFrame) -> DataFrame:
@@ -219,26 +206,51 @@ def _with_texts(lines: DataFrame, docs: DataFrame) -> DataFrame:
     return texts.join(by_doc.hint("shuffle_hash"), "doc").select(F.inline(fetched)).dropDuplicates(["line"])
 
 
-def _compared(pairs: DataFrame, suspects: DataFrame, matching: LineMatching) -> DataFrame:
-    """Add to each pair of a ``line`` and an ``other`` whether they ``match``, and the other's ``centrality``."""
-    # Plain joins let adaptive execution split a line that very many others are compared with.
-    both = pairs.join(suspects.select("line", "content"), "line").join(
-        suspects.selectExpr("line AS other", "content AS other_content", "centrality"), "other"
+def _component_firsts(
+    workspace: Workspace, suspects: DataFrame, n_suspects: int, hot_buckets: HotKeys, matching: LineMatching
+) -> DataFrame:
+    """The ``first`` place of each component of matching lines."""
+    members = workspace.table(_around_centres(suspects, hot_buckets).hint("rebalance"))
+    with_centres = _matches(workspace, members, suspects, matching)
+    leaders, _ = flatten(workspace, with_centres.groupBy("line").agg(F.max_by("other", "centrality")), n_suspects)
+    led = suspects.join(leaders.selectExpr("node AS line", "root AS leader"), "line", "left")
+    followers = workspace.table(led.selectExpr("line", "nvl(leader, line) AS leader", "first").hint("rebalance"))
+
+    placed = members.join(followers, "line").select("bucket", "line", "leader")
+    rivals = _rival_pairs(workspace, placed, hot_buckets, suspects, matching)
+    matches = with_centres.union(_matches(workspace, rivals, suspects, matching))
+    links = lookup_join(matches, followers.selectExpr("line AS other", "leader AS b"), "other")
+    roots = find_roots(links.join(followers.selectExpr("line", "leader AS a"), "line")).toDF("leader", "root")
+    heads = followers.groupBy("leader").agg(F.min("first").alias("first")).join(roots, "leader", "left")
+    return heads.groupBy(F.coalesce("root", "leader")).agg(F.min("first").alias("first")).select("first")
+
+
+def _matches(workspace: Workspace, pairs: DataFrame, suspects: DataFrame, matching: LineMatching) -> DataFrame:
+    """The pairs of a ``line`` and an ``other`` whose exact similarity is enough, with the other's ``centrality``."""
+    pairs, n_pairs = workspace.counted(pairs.select("line", "other").distinct().hint("rebalance"))
+    both = lookup_join(
+        pairs.join(suspects.select("line", "content"), "line"),
+        suspects.selectExpr("line AS other", "content AS other_content", "centrality"),
+        "other",
+        hot=HotKeys.of(pairs, "other", n_pairs),
     )
     sets = {"own": matching.shingles(F.col("content")), "theirs": matching.shingles(F.col("other_content"))}
     match = are_similar(as_ratio(matching.threshold), F.col("own"), F.col("theirs"))
-    return both.withColumns(sets).select("line", "other", "centrality", match.alias("match")).hint("rebalance")
+    # As a filter, the comparison would be pushed into the join and make each set twice.
+    compared = both.withColumns(sets).select("line", "other", "centrality", match.alias("match"))
+    return workspace.table(compared.hint("rebalance")).where("match")
 
 
-def _around_centres(suspects: DataFrame, at_most: int) -> DataFrame:
+def _around_centres(suspects: DataFrame, hot: HotKeys) -> DataFrame:
     """Each ``bucket``'s lines beside its most central one, which is the ``other``."""
     members = suspects.select("line", "centrality", F.explode("buckets").alias("bucket"))
     centres = members.groupBy("bucket").agg(F.max(F.struct("centrality", "line"))["line"].alias("other"))
-    met = lookup_join(members.drop("centrality"), centres, "bucket", hot=HotKeys.of(members, "bucket", at_most))
-    return met.where("line <> other")
+    return lookup_join(members.drop("centrality"), centres, "bucket", hot=hot).where("line <> other")
 
 
-def _rival_pairs(workspace: Workspace, members: DataFrame, suspects: DataFrame, matching: LineMatching) -> DataFrame:
+def _rival_pairs(
+    workspace: Workspace, members: DataFrame, hot: HotKeys, suspects: DataFrame, matching: LineMatching
+) -> DataFrame:
     """Each ``line`` and ``other`` that share a ``bucket`` but not a ``leader``, and whose bitmaps allow a match."""
     contested = (
         members.groupBy("bucket", "leader")
@@ -247,7 +259,7 @@ def _rival_pairs(workspace: Workspace, members: DataFrame, suspects: DataFrame,
         .agg(F.max_by("leader", "count").alias("largest"), F.count("*").alias("n_followings"))
         .where("n_followings > 1")
     )
-    rivals = workspace.table(members.join(contested, "bucket").drop("n_followings").hint("rebalance"))
+    rivals = workspace.table(lookup_join(members, contested.drop("n_followings"), "bucket", hot=hot).hint("rebalance"))
     bitmaps = _bitmaps(suspects.join(rivals.select("line").distinct(), "line"), matching)
     mapped = workspace.table(rivals.join(bitmaps, "line").hint("rebalance"))
 
@@ -256,12 +268,11 @@ def _rival_pairs(workspace: Workspace, members: DataFrame, suspects: DataFrame,
     differences = (f"double(bit_count(bitmap[{word}] ^ other_bitmap[{word}]))" for word in range(_BITMAP_WORDS))
     unshared = F.expr(" + ".join(differences))
     sizes = F.col("size") + F.col("other_size")
-    pairs = (
+    return (
         tiled_join(mapped.where("leader <> largest"), others, ["bucket"])
         .where("other_leader = largest OR leader < other_leader")
         .where(reaches(as_ratio(matching.threshold), F.least("size", "other_size", (sizes - unshared) / 2), sizes))
     )
-    return pairs.select("line", "other").distinct()
 
 
 def _bitmaps(lines: DataFrame, matching: LineMatching) -> DataFrame:
