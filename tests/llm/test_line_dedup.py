@@ -40,7 +40,7 @@ def by_brute_force(rows):
         yield doc_id, "\n".join(kept), n_lines, len(text.split("\n")) - len(kept)
 
 
-def test_chains_crowds_and_near_misses_equal_brute_force(spark, tmp_path):
+def test_chains_crowds_and_near_misses_equal_brute_force(spark, tmp_path, small_keys_are_hot):
     rng = random.Random(0)
     centre, centreless, chain = prose(rng, 40), prose(rng, 40), [prose(rng, 40)]
     for _ in range(25):
@@ -67,6 +67,12 @@ def test_banding_finds_nearly_all_pairs_that_only_just_match(spark):
     assert 0.99 * 600 <= met.distinct().count() <= 600
 
 
+def test_repetitive_lines_of_very_different_lengths_share_all_their_buckets(spark):
+    tail = prose(random.Random(3), 12)
+    signed = LineMatching().buckets(documents(spark, [(n, "over and " * n + tail) for n in (3, 200, 9_000)]))
+    assert len({tuple(row.buckets) for row in signed.collect()}) == 1
+
+
 def test_odd_rows(spark):
     long_line = prose(random.Random(2), 40_000)
     rows = [

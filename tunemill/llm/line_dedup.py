@@ -79,13 +79,14 @@ class LineMatching:
     def _contending_share(self, line: Column, n_bins: int) -> Column:
         """The lowest share of ranks, in which a line is sure enough to have the minimum of a bin.
 
-        Every shingle is hashed, but only these reach the costly aggregation. A line whose end has occurred in it
-        before may have far fewer shingles than its length suggests, so there all of them do.
+        Every shingle is hashed, but only these reach the costly aggregation. A line that repeats itself may have far
+        fewer shingles than its length suggests, so all of them do if any third of it ends on something said before.
         """
 
         def repeats_itself(raw: Column) -> Column:
             span = 2 * self.shingle
-            return F.contains(F.substring(raw, 1, F.length(raw) - 2 * span), F.substring(raw, -2 * span, span))
+            starts = (((F.length(raw) - span) * (third / 3)).cast("int") for third in (1, 2, 3))
+            return F.greatest(*(F.contains(F.substring(raw, 1, at), F.substring(raw, at + 1, span)) for at in starts))
 
         n_shingles, n_contenders = F.length(line) - self.shingle + 1, n_bins * _CONTENDERS_PER_BIN
         all_contend = (n_shingles <= n_contenders) | let(line.cast("binary"), repeats_itself)
