@@ -23,7 +23,6 @@ from tunemill.scratch import Workspace, free_shuffle_files
 
 # Lines are held as UTF-32, in which a shingle is cut out without scanning the characters before it.
 _CHARACTER_BYTES = 4
-_CONTENDERS_PER_BIN = 3
 _BITMAP_WORDS = 16
 
 
@@ -51,46 +50,27 @@ class LineMatching:
     def buckets(self, docs: DataFrame) -> DataFrame:
         """The ``buckets``, one per band, of every distinct ``line`` of the documents.
 
-        One hash serves the whole signature (Li, Owen and Zhang, 2012). Its top bits put a shingle in a bin and the
-        others give its rank, and each entry is the lowest rank in one bin, or else in the nearest bin that has any.
+        One hash serves the whole signature (Li, Owen and Zhang, 2012). Its top bits put each shingle in a bin, and
+        each entry is the lowest hash in one bin, or else in the nearest bin that has any.
         """
-        rank_bits = 64 - max((self.n_bands * self.band_size - 1).bit_length(), 2)
-
-        def described(line: Column) -> Column:
-            cutoff = (self._contending_share(line, 2 ** (64 - rank_bits)) * 2.0**rank_bits).cast("long")
-            return F.struct(F.xxhash64(line).alias("line"), _widen(line).alias("wide"), cutoff.alias("cutoff"))
-
-        # Spark would compute the hash once for the filter and again after it, unless it depends on the partition.
-        shingle = F.when(F.spark_partition_id() >= 0, self._shingle_at(F.col("wide"), F.col("start"))).otherwise(0)
-        contenders = (
-            docs.select(F.inline(F.transform(F.filter(_split_lines(), lambda line: _has_content(line)), described)))
+        n_entries = self.n_bands * self.band_size
+        bin_bits = max((n_entries - 1).bit_length(), 1)
+        # With a filter on each minimum, a shingle touches only its own bin's part of the aggregation buffer.
+        minima = (F.expr(f"min(shingle) FILTER (WHERE bin = {own})") for own in range(2**bin_bits))
+        signatures = (
+            docs.select(F.explode(_split_lines()).alias("content"))
+            .where(_has_content(F.col("content")))
+            .select(F.xxhash64("content").alias("line"), _widen(F.col("content")).alias("wide"))
             .withColumn("start", F.explode(self._starts(F.col("wide"))))
-            .select("line", "cutoff", shingle.alias("shingle"))
-            .where(F.col("shingle").bitwiseAND(2**rank_bits - 1) < F.col("cutoff"))
+            .select("line", self._shingle_at(F.col("wide"), F.col("start")).alias("shingle"))
+            .withColumn("bin", F.shiftrightunsigned("shingle", 64 - bin_bits))
+            .groupBy("line")
+            .agg(F.array(*minima).alias("minima"))
+            .select("line", _without_gaps(F.col("minima"), bin_bits).alias("signature"))
         )
-
-        def bucket(band: int) -> Column:
-            bins = range(band, self.n_bands * self.band_size, self.n_bands)
-            minima = (F.min(F.col("shingle").bitwiseXOR((own << rank_bits) - 2**63)) for own in bins)
-            return F.xxhash64(F.lit(band), *minima)
-
-        return contenders.groupBy("line").agg(F.array(*map(bucket, range(self.n_bands))).alias("buckets"))
-
-    def _contending_share(self, line: Column, n_bins: int) -> Column:
-        """The lowest share of ranks, in which a line is sure enough to have the minimum of a bin.
-
-        Every shingle is hashed, but only these reach the costly aggregation. A line that repeats itself may have far
-        fewer shingles than its length suggests, so all of them do if any third of it ends on something said before.
-        """
-
-        def repeats_itself(raw: Column) -> Column:
-            span = 2 * self.shingle
-            starts = (((F.length(raw) - span) * (third / 3)).cast("int") for third in (1, 2, 3))
-            return F.greatest(*(F.contains(F.substring(raw, 1, at), F.substring(raw, at + 1, span)) for at in starts))
-
-        n_shingles, n_contenders = F.length(line) - self.shingle + 1, n_bins * _CONTENDERS_PER_BIN
-        all_contend = (n_shingles <= n_contenders) | let(line.cast("binary"), repeats_itself)
-        return F.when(all_contend, 1.0).otherwise(n_contenders / n_shingles)
+        entries = [F.col("signature")[own] for own in range(n_entries)]
+        buckets = (F.xxhash64(F.lit(band), *entries[band :: self.n_bands]) for band in range(self.n_bands))
+        return signatures.select("line", F.array(*buckets).alias("buckets"))
 
     def _starts(self, wide: Column) -> Column:
         last = F.greatest(F.length(wide) - (_CHARACTER_BYTES * self.shingle - 1), F.lit(1))
@@ -136,6 +116,16 @@ def _widen(line: Column) -> Column:
     return F.encode(F.make_valid_utf8(line), "UTF-32")
 
 
+def _without_gaps(minima: Column, bin_bits: int) -> Column:
+    """Fill each empty bin from the bin whose number differs from its own in the lowest bits only."""
+
+    def borrow(bins: Column, bit: Column) -> Column:
+        return F.transform(bins, lambda minimum, own: F.coalesce(minimum, bins[own.bitwiseXOR(bit)]))
+
+    filled = F.aggregate(F.lit([2**bit for bit in range(bin_bits)]), minima, borrow)
+    return F.when(F.exists(minima, lambda minimum: minimum.isNull()), filled).otherwise(minima)
+
+
 def _rebuilt_text(kept: Column) -> Column:
     def of(lines: Column) -> Column:
         blank = F.array_compact(F.transform(lines, lambda line, number: F.when(~_has_content(line), number)))
