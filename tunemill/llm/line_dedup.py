@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunemill.llm.columns import are_similar, as_ratio, attach, document_key, let, reaches, unused_name
@@ -24,6 +24,8 @@ from tunemill.scratch import Workspace, free_shuffle_files
 # Lines are held as UTF-32, in which a shingle is cut out without scanning the characters before it.
 _CHARACTER_BYTES = 4
 _BITMAP_WORDS = 16
+# One line in so many shows which buckets are hot. That decides how a bucket is counted, never its count.
+_LINES_PER_PROBE = 16
 
 
 @dataclass(frozen=True)
@@ -169,12 +171,19 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
 
 
 def _in_shared_buckets(workspace: Workspace, signed: DataFrame, n_members: int) -> tuple[DataFrame, HotKeys]:
-    """The lines that share a bucket with another, with those ``buckets`` and their total size; and the hot buckets."""
+    """The lines that share a bucket with another, with those ``buckets`` and their total size; and the hot buckets.
+
+    Ordinary buckets are counted in one shuffle. The hot ones, a few per task at most, are counted where they lie.
+    """
     members = signed.select("line", F.explode("buckets").alias("bucket"))
-    shared = workspace.table(members.groupBy("bucket").count().where("count > 1").hint("rebalance"))
-    hot = HotKeys.from_counts(shared.toDF("hot_key", "n_rows"), n_members)
+    probed = members.where(F.col("line") % _LINES_PER_PROBE == 0).groupBy(F.col("bucket").alias("hot_key"))
+    hot = HotKeys.from_counts(probed.agg((F.count("*") * _LINES_PER_PROBE).alias("n_rows")), n_members)
+    ordinary, in_hot = hot.split(members, "bucket")
+    sized = ordinary.withColumn("count", F.count("*").over(Window.partitionBy("bucket")))
+    if in_hot is not None:
+        sized = sized.unionByName(in_hot.join(F.broadcast(in_hot.groupBy("bucket").count()), "bucket"))
     crowded = (
-        lookup_join(members, shared.hint("shuffle_hash"), "bucket", hot=hot)
+        sized.where("count > 1")
         .groupBy("line")
         .agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("company"))
     )
