@@ -6,7 +6,8 @@ into components, and only the first line of each component stays.
 
 A bucket's lines are not paired up. Each is first compared with the bucket's most central line, and follows it if
 they are similar. Followers of one line are connected already, so only lines of different followings remain to be
-compared, and a bitmap rules out most of those exactly. That yields the same components as comparing all pairs.
+compared. A bitmap per line proves most of the dissimilar pairs to be so before their shingles are intersected.
+That yields the same components as comparing all pairs.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunemill.llm.columns import are_similar, as_ratio, attach, document_key, let, reaches, unused_name
+from tunemill.llm.columns import as_ratio, attach, document_key, let, reaches, unused_name
 from tunemill.llm.union_find import find_roots, flatten
 from tunemill.operators.skew import HotKeys, lookup_join, tiled_join
 from tunemill.scratch import Workspace, free_shuffle_files
@@ -42,12 +43,12 @@ class LineMatching:
     band_size: int = 3
 
     def shingles(self, line: Column) -> Column:
-        """The distinct shingles of a line."""
+        """The shingles of a line, repeats included."""
 
         def of(wide: Column) -> Column:
             return F.transform(self._starts(wide), lambda start: self._shingle_at(wide, start))
 
-        return F.array_distinct(let(_widen(line), of))
+        return let(_widen(line), of)
 
     def buckets(self, docs: DataFrame) -> DataFrame:
         """The ``buckets``, one per band, of every distinct ``line`` of the documents.
@@ -147,8 +148,10 @@ def _kept_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
         workspace.release(signed)
         free_shuffle_files(spark)
         lines = workspace.table(_distinct_lines(docs))
-        suspects, n_suspects = workspace.counted(_with_texts(crowded.join(lines, "line"), docs))
+        fetched, n_suspects = workspace.counted(_with_texts(crowded.join(lines, "line"), docs))
         free_shuffle_files(spark)
+        suspects = workspace.table(fetched.join(_bitmaps(fetched, matching).hint("shuffle_hash"), "line"))
+        workspace.release(crowded, fetched)
 
         firsts = _component_firsts(workspace, suspects, n_suspects, hot_buckets, matching)
         keepers = lines.join(suspects.hint("shuffle_hash"), "line", "left_anti").select("first").union(firsts)
@@ -229,16 +232,26 @@ def _matches(workspace: Workspace, pairs: DataFrame, suspects: DataFrame, matchi
     """The pairs of a ``line`` and an ``other`` whose exact similarity is enough, with the other's ``centrality``."""
     pairs, n_pairs = workspace.counted(pairs.select("line", "other").distinct().hint("rebalance"))
     both = lookup_join(
-        pairs.join(suspects.select("line", "content"), "line"),
-        suspects.selectExpr("line AS other", "content AS other_content", "centrality"),
+        pairs.join(suspects.select("line", "content", "size", "bitmap"), "line"),
+        suspects.selectExpr(
+            "line other", "content other_content", "size other_size", "bitmap other_bitmap", "centrality"
+        ),
         "other",
         hot=HotKeys.of(pairs, "other", n_pairs),
     )
-    sets = {"own": matching.shingles(F.col("content")), "theirs": matching.shingles(F.col("other_content"))}
-    match = are_similar(as_ratio(matching.threshold), F.col("own"), F.col("theirs"))
-    # As a filter, the comparison would be pushed into the join and make each set twice.
-    compared = both.withColumns(sets).select("line", "other", "centrality", match.alias("match"))
-    return workspace.table(compared.hint("rebalance")).where("match")
+    common = F.array_intersect(matching.shingles(F.col("content")), matching.shingles(F.col("other_content")))
+    match = reaches(as_ratio(matching.threshold), F.size(common).cast("long"), F.col("size") + F.col("other_size"))
+    matched = both.where(F.when(_may_match(matching), match)).select("line", "other", "centrality")
+    return workspace.table(matched.hint("rebalance"))
+
+
+def _may_match(matching: LineMatching) -> Column:
+    """Whether ``size`` and ``bitmap`` allow a match with ``other_size`` and ``other_bitmap``."""
+    # Every bit in which two bitmaps differ stands for a shingle that only one of the lines has.
+    differences = (f"double(bit_count(bitmap[{word}] ^ other_bitmap[{word}]))" for word in range(_BITMAP_WORDS))
+    unshared = F.expr(" + ".join(differences))
+    sizes = F.col("size") + F.col("other_size")
+    return reaches(as_ratio(matching.threshold), F.least("size", "other_size", (sizes - unshared) / 2), sizes)
 
 
 def _around_centres(suspects: DataFrame, hot: HotKeys) -> DataFrame:
@@ -259,28 +272,24 @@ def _rival_pairs(
         .agg(F.max_by("leader", "count").alias("largest"), F.count("*").alias("n_followings"))
         .where("n_followings > 1")
     )
-    rivals = workspace.table(lookup_join(members, contested.drop("n_followings"), "bucket", hot=hot).hint("rebalance"))
-    bitmaps = _bitmaps(suspects.join(rivals.select("line").distinct(), "line"), matching)
-    mapped = workspace.table(rivals.join(bitmaps, "line").hint("rebalance"))
+    rivals = lookup_join(members, contested.drop("n_followings"), "bucket", hot=hot)
+    mapped = workspace.table(rivals.join(suspects.select("line", "size", "bitmap"), "line").hint("rebalance"))
 
     others = mapped.selectExpr("bucket", "line other", "leader other_leader", "size other_size", "bitmap other_bitmap")
-    # Every bit in which two bitmaps differ stands for a shingle that only one of the lines has.
-    differences = (f"double(bit_count(bitmap[{word}] ^ other_bitmap[{word}]))" for word in range(_BITMAP_WORDS))
-    unshared = F.expr(" + ".join(differences))
-    sizes = F.col("size") + F.col("other_size")
     return (
         tiled_join(mapped.where("leader <> largest"), others, ["bucket"])
         .where("other_leader = largest OR leader < other_leader")
-        .where(reaches(as_ratio(matching.threshold), F.least("size", "other_size", (sizes - unshared) / 2), sizes))
+        .where(_may_match(matching))
     )
 
 
 def _bitmaps(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """Each line's ``size`` in shingles, and a ``bitmap`` in which each has flipped a bit (Sandes et al., 2020)."""
-    words = (
-        lines.select("line", F.explode_outer(matching.shingles(F.col("content"))).alias("shingle"))
-        .groupBy("line", F.shiftrightunsigned("shingle", 6).bitwiseAND(_BITMAP_WORDS - 1).alias("word"))
-        .agg(F.count("*").alias("size"), F.expr("bit_xor(shiftleft(1L, int(shingle & 63)))").alias("bits"))
+    # In a column of its own the set is made by generated code; inside the explode it would be interpreted.
+    flips = (
+        lines.select("line", F.array_distinct(matching.shingles(F.col("content"))).alias("shingles"))
+        .select("line", F.explode_outer("shingles").alias("shingle"))
+        .selectExpr("line", f"(shingle >>> 6) & {_BITMAP_WORDS - 1} AS word", "shiftleft(1L, int(shingle & 63)) flip")
     )
-    bitmap = F.array(*(F.expr(f"bit_or(if(word = {word}, bits, 0))") for word in range(_BITMAP_WORDS)))
-    return words.groupBy("line").agg(F.sum("size").alias("size"), bitmap.alias("bitmap"))
+    words = (F.expr(f"coalesce(bit_xor(flip) FILTER (WHERE word = {word}), 0L)") for word in range(_BITMAP_WORDS))
+    return flips.groupBy("line").agg(F.count("*").alias("size"), F.array(*words).alias("bitmap"))
