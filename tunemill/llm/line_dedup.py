@@ -95,16 +95,18 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching(), drop_e
     marked = attach(docs, document_key(), _kept_lines(docs, matching).toDF("doc", name))
     if drop_emptied:
         marked = marked.where(F.col(name).isNotNull() | ~_has_content(F.coalesce("text", F.lit(""))))
-    return marked.withColumn("text", _rebuilt_text(F.col(name))).drop(name)
+    return marked.withColumn("text", let(_split_lines(), lambda lines: _rebuilt_text(lines, F.col(name)))).drop(name)
 
 
 def dedup_lines_counted(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """``doc_id`` and ``text`` as :func:`dedup_lines` gives them, with ``n_lines`` (not blank) and ``n_removed``."""
     marked = attach(docs.select("doc_id", "text"), document_key(), _kept_lines(docs, matching))
-    n_lines = F.coalesce(F.array_size(F.filter(_split_lines(), lambda line: _has_content(line))), F.lit(0))
-    return marked.select(
-        "doc_id", _rebuilt_text(F.col("kept")).alias("text"), n_lines.cast("long").alias("n_lines"), "kept"
-    ).selectExpr("doc_id", "text", "n_lines", "n_lines - coalesce(array_size(kept), 0) AS n_removed")
+    n_lines = F.coalesce(F.array_size(F.filter("lines", lambda line: _has_content(line))), F.lit(0)).cast("long")
+    return (
+        marked.withColumn("lines", _split_lines())
+        .withColumns({"text": _rebuilt_text(F.col("lines"), F.col("kept")), "n_lines": n_lines})
+        .selectExpr("doc_id", "text", "n_lines", "n_lines - coalesce(array_size(kept), 0) AS n_removed")
+    )
 
 
 def _split_lines() -> Column:
@@ -129,13 +131,11 @@ def _without_gaps(minima: Column, bin_bits: int) -> Column:
     return F.when(F.exists(minima, lambda minimum: minimum.isNull()), filled).otherwise(minima)
 
 
-def _rebuilt_text(kept: Column) -> Column:
-    def of(lines: Column) -> Column:
-        blank = F.array_compact(F.transform(lines, lambda line, number: F.when(~_has_content(line), number)))
-        numbers = F.sort_array(F.coalesce(F.concat(kept, blank), blank))
-        return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
-
-    return let(_split_lines(), of)
+def _rebuilt_text(lines: Column, kept: Column) -> Column:
+    blank = F.array_compact(F.transform(lines, lambda line, number: F.when(~_has_content(line), number)))
+    numbers = F.sort_array(F.coalesce(F.concat(kept, blank), blank))
+    joined = F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
+    return F.when(F.array_size(kept) == F.array_size(lines), F.col("text")).otherwise(joined)
 
 
 def _kept_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
