@@ -15,8 +15,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemill.operators.skew import HotKeys, tiled_join
-from tunemill.scratch import materialize
+from tunemill.operators.skew import HotKeys, lookup_join, tiled_join
+from tunemill.scratch import materialize, materialize_measured
 from tunemill.session import run_together
 
 
@@ -84,24 +84,28 @@ def meetings_of(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFram
     """The meetings of the given pairs only, with the pairs' other columns.
 
     Each pair lists the cells of its shorter row and looks them up in the longer one, so a very long row
-    adds nothing to the cost, and is split over tasks where it is the shorter one after all. The lengths are
-    joined through plain shuffles, which lets adaptive execution split a row that is in very many pairs.
+    adds nothing to the cost. A row that is in very many pairs is split over tasks in every join, and so is
+    a long one where it is the shorter after all.
     """
-    stacked = left.withColumn("is_left", F.lit(True)).unionByName(right.withColumn("is_left", F.lit(False)))
-    counted = stacked.groupBy("row_id", "is_left").count()
-    lengths, hot = run_together(
-        pairs.sparkSession, partial(materialize, counted), partial(HotKeys.of, stacked, "row_id")
+    pairs, figures = materialize_measured(pairs, n_pairs=F.count("*"))
+    stacked = left.withColumn("in_left", F.lit(True)).unionByName(right.withColumn("in_left", F.lit(False)))
+    lengths, busy = run_together(
+        pairs.sparkSession,
+        partial(materialize, stacked.groupBy("row_id", "in_left").count()),
+        partial(HotKeys.of, pairs.selectExpr("explode(array(a, b)) AS row_id"), "row_id", 2 * figures["n_pairs"]),
     )
-    oriented = (
-        pairs.join(lengths.where("is_left").selectExpr("row_id AS a", "count AS length_a"), "a")
-        .join(lengths.where("NOT is_left").selectExpr("row_id AS b", "count AS length_b"), "b")
-        .selectExpr(*pairs.columns, "length_a <= length_b AS is_left")
-        .selectExpr("*", "IF(is_left, a, b) AS row_id", "IF(is_left, b, a) AS longer")
+    sized = pairs
+    for end, side in (("a", "in_left"), ("b", "NOT in_left")):
+        own_lengths = lengths.where(side).selectExpr(f"row_id AS {end}", f"count AS length_{end}")
+        sized = lookup_join(sized, own_lengths, end, hot=busy)
+    oriented = sized.selectExpr(*pairs.columns, "length_a <= length_b AS in_left").selectExpr(
+        "*", "IF(in_left, a, b) AS row_id", "IF(in_left, b, a) AS longer"
     )
-    listed = hot.scatter(stacked, "row_id").join(
-        hot.repeat(oriented, "row_id"), [*hot.join_columns("row_id"), "is_left"]
-    )
-    opposite = stacked.selectExpr("row_id AS longer", "col_id", "NOT is_left AS is_left", "value AS other")
-    return listed.join(opposite, ["longer", "col_id", "is_left"]).selectExpr(
-        *pairs.columns, "col_id", "IF(is_left, value, other) AS x", "IF(is_left, other, value) AS y"
+    sought = F.struct("longer", "col_id", "in_left")
+    listed = tiled_join(oriented, stacked, ["row_id", "in_left"]).withColumn("cell", sought)
+    opposite = stacked.selectExpr("struct(row_id AS longer, col_id, NOT in_left AS in_left) AS cell", "value AS other")
+    # A cell is sought at most once per pair, so only those of busy rows can be hot.
+    hot_cells = busy if busy.pieces is None else HotKeys.of(listed, "cell")
+    return lookup_join(listed, opposite, "cell", hot=hot_cells).selectExpr(
+        *pairs.columns, "col_id", "IF(in_left, value, other) AS x", "IF(in_left, other, value) AS y"
     )
