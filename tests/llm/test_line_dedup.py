@@ -73,6 +73,14 @@ def test_repetitive_lines_of_very_different_lengths_share_all_their_buckets(spar
     assert len({tuple(row.buckets) for row in signed.collect()}) == 1
 
 
+def test_a_signature_depends_only_on_the_set_of_shingles_whatever_the_length_of_the_line(spark):
+    cycles = ["abcdefghijk", "añb日c😀defghijklmnopqrstuvwxyz0123456789"]
+    lines = [(cycle * 4)[: len(cycle) + 9 + extra] for cycle in cycles for extra in range(20)]
+    for matching in (LineMatching(), LineMatching(n_bands=20, band_size=4)):
+        signed = matching.buckets(documents(spark, enumerate(lines))).groupBy("buckets").count()
+        assert [row["count"] for row in signed.collect()] == [20, 20]
+
+
 def test_odd_rows(spark):
     long_line = prose(random.Random(2), 40_000)
     rows = [

@@ -24,6 +24,8 @@ from tunemill.scratch import Workspace, free_shuffle_files
 
 # Lines are held as UTF-32, in which a shingle is cut out without scanning the characters before it.
 _CHARACTER_BYTES = 4
+# Finding a line's place in the aggregation costs more than hashing a shingle, so a row brings several shingles.
+_SHINGLES_PER_ROW = 8
 _BITMAP_WORDS = 16
 # One line in so many shows which buckets are hot. That decides how a bucket is counted, never its count.
 _LINES_PER_PROBE = 16
@@ -46,7 +48,8 @@ class LineMatching:
         """The shingles of a line, repeats included."""
 
         def of(wide: Column) -> Column:
-            return F.transform(self._starts(wide), lambda start: self._shingle_at(wide, start))
+            starts = F.sequence(F.lit(1), self._last_start(wide), F.lit(_CHARACTER_BYTES))
+            return F.transform(starts, lambda start: self._shingle_at(wide, start))
 
         return let(_widen(line), of)
 
@@ -58,26 +61,27 @@ class LineMatching:
         """
         n_entries = self.n_bands * self.band_size
         bin_bits = max((n_entries - 1).bit_length(), 1)
-        # With a filter on each minimum, a shingle touches only its own bin's part of the aggregation buffer.
-        minima = (F.expr(f"min(shingle) FILTER (WHERE bin = {own})") for own in range(2**bin_bits))
-        signatures = (
+        binned = _bin_minima(self._shingle_rows(docs), bin_bits)
+        signatures = binned.select("line", _without_gaps(F.col("minima"), bin_bits).alias("signature"))
+        entries = [F.col("signature")[own] for own in range(n_entries)]
+        buckets = (F.xxhash64(F.lit(band), *entries[band :: self.n_bands]) for band in range(self.n_bands))
+        return signatures.select("line", F.array(*buckets).alias("buckets"))
+
+    def _shingle_rows(self, docs: DataFrame) -> DataFrame:
+        """Each ``line`` followed by its shingles, several to a row. The last shingle fills up the last row."""
+        starts = (F.least(F.col("start") + own * _CHARACTER_BYTES, "last") for own in range(_SHINGLES_PER_ROW))
+        shingles = (self._shingle_at(F.col("wide"), start).alias(f"shingle_{own}") for own, start in enumerate(starts))
+        return (
             docs.select(F.explode(_split_lines()).alias("content"))
             .where(_has_content(F.col("content")))
             .select(F.xxhash64("content").alias("line"), _widen(F.col("content")).alias("wide"))
-            .withColumn("start", F.explode(self._starts(F.col("wide"))))
-            .select("line", self._shingle_at(F.col("wide"), F.col("start")).alias("shingle"))
-            .withColumn("bin", F.shiftrightunsigned("shingle", 64 - bin_bits))
-            .groupBy("line")
-            .agg(F.array(*minima).alias("minima"))
-            .select("line", _without_gaps(F.col("minima"), bin_bits).alias("signature"))
+            .withColumn("last", self._last_start(F.col("wide")))
+            .withColumn("start", F.explode(F.sequence(F.lit(1), "last", F.lit(_SHINGLES_PER_ROW * _CHARACTER_BYTES))))
+            .select("line", *shingles)
         )
-        entries = [F.col("signature")[own] for own in range(n_entries)]
-        buckets = (F.xxhash64(F.lit(band), *entries[band :: self.n_bands]) for band in range(self.n_bands))
-        return signatures.select("line", F.array(*buckets).alias("buckets"))
 
-    def _starts(self, wide: Column) -> Column:
-        last = F.greatest(F.length(wide) - (_CHARACTER_BYTES * self.shingle - 1), F.lit(1))
-        return F.sequence(F.lit(1), last, F.lit(_CHARACTER_BYTES))
+    def _last_start(self, wide: Column) -> Column:
+        return F.greatest(F.length(wide) - (_CHARACTER_BYTES * self.shingle - 1), F.lit(1))
 
     def _shingle_at(self, wide: Column, start: Column) -> Column:
         return F.xxhash64(F.substring(wide, start, _CHARACTER_BYTES * self.shingle))
@@ -121,6 +125,20 @@ def _widen(line: Column) -> Column:
     return F.encode(F.make_valid_utf8(line), "UTF-32")
 
 
+def _bin_minima(shingle_rows: DataFrame, bin_bits: int) -> DataFrame:
+    """Each ``line`` with its ``minima``: the lowest of its shingles in every bin, or null for an empty bin."""
+    bins = {shingle: f"int({shingle} >>> {64 - bin_bits})" for shingle in shingle_rows.columns[1:]}
+    touched = " | ".join(f"shiftleft(1L, {own})" for own in bins.values())
+
+    def minimum(number: int) -> Column:
+        in_bin = ", ".join(f"if({own} = {number}, {shingle}, NULL)" for shingle, own in bins.items())
+        # The filter changes no result; it lets a row skip the bins that none of its shingles fall in.
+        return F.expr(f"min(least({in_bin})) FILTER (WHERE touched & shiftleft(1L, {number}) <> 0)")
+
+    minima = F.array(*map(minimum, range(2**bin_bits)))
+    return shingle_rows.withColumn("touched", F.expr(touched)).groupBy("line").agg(minima.alias("minima"))
+
+
 def _without_gaps(minima: Column, bin_bits: int) -> Column:
     """Fill each empty bin from the bin whose number differs from its own in the lowest bits only."""
 
