@@ -26,8 +26,15 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of all similar lines. A document that loses all its lines goes; null and blank texts stay."""
-    return dedup_lines(docs, drop_emptied=True)
+    """Keep the first of all similar lines. A document that loses all its lines goes; null and blank texts stay.
+
+    Where the table has ``n_chars``, it becomes the length of what is left; a null text keeps the value it had.
+    """
+    shortened = dedup_lines(docs, drop_emptied=True)
+    if "n_chars" not in docs.columns:
+        return shortened
+    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return shortened.withColumn("n_chars", F.coalesce(length, "n_chars"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from collections import Counter
 
 import corpus_pipeline
 from tests.llm.made_up import assert_clashing_columns_survive, junk, prose, with_clashing_columns, write_corpus
+from tests.made_up import frame
 from tunemill.llm import jobs
 from tunemill.scratch import materialize
 
@@ -38,6 +39,14 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert all(row.decodes_back and row.n_tokens == len(row.token_ids) > 0 for row in results[-1])
 
 
+def test_a_text_that_loses_lines_gets_its_new_length(spark, tmp_path):
+    rows = [(1, "a shared line", 13), (2, "a shared line\nnaïve 😀", 21), (3, None, 0), (4, "own", None)]
+    docs = frame(spark, "doc_id bigint, text string, n_chars bigint", rows)
+    shortened = corpus_pipeline.remove_repeated_lines(spark, docs, str(tmp_path))
+    assert shortened.dtypes == docs.dtypes
+    assert sorted(shortened.collect()) == [rows[0], (2, "naïve 😀", 7), rows[2], (4, "own", 3)]
+
+
 def test_null_and_empty_texts_pass_until_the_mix_and_can_be_tokenized(spark, tmp_path):
     data_dir = write_corpus(tmp_path, [(1, None, None), (2, "", "a"), (None, None, None)])
     docs = jobs.read_corpus_table(spark, data_dir, "documents")
