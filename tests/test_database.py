@@ -1,10 +1,15 @@
-"""The JDBC reader, against a stand-in for Spark's JDBC source. The address is made up for the test."""
+"""Reading over JDBC, against a stand-in for Spark's JDBC source. The address and login are made up for the test."""
 
+import pytest
 from pyspark.sql import DataFrameReader
 
-from tests.made_up import START, frame
-from tunemill.sources.database import read_database_table
+from tests.made_up import START, frame, weekly_scores
+from tunemill import cli
+from tunemill.sources.database import import_database, read_database_table
 from tunemill.sources.schemas import INPUT_TABLES
+from tunemill.sources.tables import locate, read_table
+
+URL = "jdbc:mysql://db.example/crawl"
 
 
 def test_a_table_is_read_in_id_ranges_and_given_the_declared_schema(spark, monkeypatch):
@@ -18,7 +23,47 @@ def test_a_table_is_read_in_id_ranges_and_given_the_declared_schema(spark, monke
         return frame(spark, columns, [(90, 5, 1, 7, "last_week", START, "")])
 
     monkeypatch.setattr(DataFrameReader, "jdbc", jdbc)
-    rows = read_database_table(spark, "jdbc:mysql://db.example/crawl", "user_song_relation", "old_relation")
+    rows = read_database_table(spark, URL, "user_song_relation", "old_relation")
     assert reads == [("old_relation", "id", 5, 2_500_000, 3)]
     assert rows.dtypes == list(INPUT_TABLES["user_song_relation"].items())
     assert rows.collect() == [(5, 1, 7, "last_week", 90, START)]
+
+
+def test_the_command_copies_a_renamed_table_with_the_given_login(spark, monkeypatch, tmp_path):
+    scores, reads = weekly_scores([(1, 7, 5), (2, 7, 9)]), []
+
+    def jdbc(reader, url, table, *ranges, properties):
+        if not ranges:
+            return frame(spark, "lowest int, highest int", [(0, 1)])
+        reads.append((url, table, properties["user"]))
+        return frame(spark, "user_song_relation", scores)
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", jdbc)
+    login, out_dir = tmp_path / "login.json", str(tmp_path / "crawl")
+    login.write_text('{"user": "reader"}')
+    words = ["--url", URL, "--output", out_dir, "--table", "user_song_relation=scores", "--properties", str(login)]
+    cli.run(spark, cli.build_parser().parse_args(["import_database", *words]))
+    assert reads == [(URL, "scores", "reader")]
+    assert sorted(read_table(spark, out_dir, "user_song_relation").collect()) == scores
+
+
+def test_an_import_that_broke_off_shows_no_half_table_and_resumes(spark, monkeypatch, tmp_path):
+    broken = {"user_song_relation"}
+
+    def jdbc(reader, url, table, *ranges, properties):
+        if not ranges:
+            return frame(spark, "lowest int, highest int", [(1, 1)])
+        rows = frame(spark, table, [{"id": 1}])
+        return rows.repartition(1).where("assert_true(id < rand(), 'line lost') IS NULL") if table in broken else rows
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", jdbc)
+    with pytest.raises(Exception, match="line lost"):
+        import_database(spark, URL, str(tmp_path))
+    assert not locate(spark, tmp_path, "user_song_relation")
+    broken.clear()
+    assert import_database(spark, URL, str(tmp_path)) == {"user_song_relation": 1, "song_info": 1}
+
+
+def test_only_stored_tables_can_be_imported(spark, tmp_path):
+    with pytest.raises(ValueError, match="queue_items"):
+        import_database(spark, URL, str(tmp_path), {"queue_items": "queue_items"})

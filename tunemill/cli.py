@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +26,7 @@ from tunemill.plans import (
 )
 from tunemill.session import build_session
 from tunemill.sources import folders
+from tunemill.sources.database import import_database
 from tunemill.sources.outputs import Outputs
 from tunemill.sources.schemas import INPUT_TABLES
 from tunemill.sources.store import Store
@@ -87,6 +90,13 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("--landing", required=True, help="folder in which response files land")
             command.add_argument("--interval", help="keep running with this trigger, such as '1 minute'")
             command.add_argument("--max-files-per-batch", type=int)
+
+    summary = inspect.getdoc(import_database).splitlines()[0]
+    command = commands.add_parser("import_database", help=summary, description=summary)
+    command.add_argument("--url", required=True, help="JDBC address of the database")
+    command.add_argument("--output", required=True, help="folder for the tables")
+    command.add_argument("--table", action="append", default=[], metavar="NAME[=SOURCE]", help="default: all four")
+    command.add_argument("--properties", type=Path, help="JSON file of connection properties, such as the password")
     return parser
 
 
@@ -96,8 +106,18 @@ def shuffle_partitions_for(spark: SparkSession, data_dir: DataDir) -> int:
     return min(max(max(table_sizes) // INPUT_BYTES_PER_PARTITION, spark.sparkContext.defaultParallelism), MAX_TASKS)
 
 
+def _import_tables(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    source_tables = {name: source or name for name, _, source in (table.partition("=") for table in arguments.table)}
+    properties = json.loads(arguments.properties.read_bytes()) if arguments.properties else None
+    for name, n_rows in import_database(spark, arguments.url, arguments.output, source_tables, properties).items():
+        log.info("%s: %d rows copied", name, n_rows)
+
+
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run one parsed command. A job's result is saved as the next version of ``results/<job>``."""
+    if arguments.command == "import_database":
+        _import_tables(spark, arguments)
+        return
     if arguments.command in STREAMS:
         store = Store(spark, arguments.input, arguments.output)
         landing = Landing(store, arguments.landing, arguments.interval, arguments.max_files_per_batch)
@@ -118,6 +138,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tunemill").setLevel(logging.INFO)
     with build_session(f"tunemill {arguments.command}") as spark:
-        if not spark.sparkContext.getConf().contains("spark.sql.shuffle.partitions"):
+        if "input" in arguments and not spark.sparkContext.getConf().contains("spark.sql.shuffle.partitions"):
             spark.conf.set("spark.sql.shuffle.partitions", shuffle_partitions_for(spark, arguments.input))
         run(spark, arguments)

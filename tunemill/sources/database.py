@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemill.sources.schemas import INPUT_TABLES
+from tunemill.scratch import write_measured
+from tunemill.sources import folders
+from tunemill.sources.schemas import INPUT_TABLES, STORED_COLUMNS
+from tunemill.sources.tables import table_path
 
 IDS_PER_QUERY = 1_000_000
 
@@ -33,3 +37,31 @@ def read_database_table(
     n_ranges = min(math.ceil((highest - lowest + 1) / IDS_PER_QUERY), max_connections)
     rows = spark.read.jdbc(url, source_table, "id", lowest, highest, n_ranges, properties=options)
     return rows.select(*(F.col(column).cast(data_type) for column, data_type in INPUT_TABLES[name].items()))
+
+
+def import_database(
+    spark: SparkSession,
+    url: str,
+    out_dir: str,
+    source_tables: Mapping[str, str] | None = None,
+    properties: Mapping[str, str] | None = None,
+) -> dict[str, int]:
+    """Copy the stored tables from a SQL database into a folder that every job can take as input.
+
+    ``source_tables`` maps the tables to copy to their names in the database; by default all four are copied from
+    tables of the same name. A table appears only once it is whole, and one that is there already is left alone, so
+    an import that broke off can be run again. Returns the number of rows of each table that was copied.
+    """
+    source_tables = source_tables or {name: name for name in STORED_COLUMNS}
+    if unknown := sorted(source_tables.keys() - STORED_COLUMNS.keys()):
+        raise ValueError(f"No stored table is named {', '.join(unknown)}; choose from {', '.join(STORED_COLUMNS)}.")
+    copied = {}
+    for name, source_table in source_tables.items():
+        if folders.exists(spark, table_path(out_dir, name)):
+            continue
+        unfinished = folders.child(out_dir, f"_{name}-{uuid.uuid4().hex}")
+        rows = read_database_table(spark, url, name, source_table, properties)
+        _, figures = write_measured(rows, unfinished, n_rows=F.count("*"))
+        folders.move(spark, unfinished, table_path(out_dir, name))
+        copied[name] = figures["n_rows"]
+    return copied
