@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections import Counter
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 
 from tunemill.scratch import materialize
 
+# No sum of 64-bit integers overflows this type.
+WIDE_INTEGER = "decimal(38, 0)"
+
+_STRETCH_BITS = 16
+
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, with their ``place`` from 1.
@@ -65,3 +70,72 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], kind: str | None
     by_kind = F.from_json(F.lit(json.dumps(shifts)), "map<string, array<bigint>>")
     shift = by_kind[F.col(kind) if kind else F.lit("")][F.col("slice")]
     return Numbered(sliced.withColumn("ix", F.col("serial") + shift).drop("slice", "serial"), sizes)
+
+
+@dataclass(frozen=True)
+class Summed:
+    """Rows with their running sums, and the final sums by kind and column."""
+
+    rows: DataFrame
+    totals: Mapping[str, Counter]
+
+
+def running_sums(
+    rows: DataFrame, order: Sequence[Column | str], columns: Sequence[str], kind: str | None = None
+) -> Summed:
+    """Add ``<column>_so_far`` for each integer column: its sum up to and including the row, in a total order.
+
+    Sums run within the slices of one sort, each from the total of the slices before. ``kind`` is as in
+    :func:`number_rows`.
+    """
+    kinds, label = ([kind], F.col(kind)) if kind else ([], F.lit(""))
+    sliced = sorted_slices(rows, [*kinds, *order])
+    sums = {name: F.sum(F.col(name).cast(WIDE_INTEGER)) for name in columns}
+    runs = sorted(sliced.groupBy("slice", label).agg(*sums.values()).collect())
+
+    totals: dict[str, Counter] = defaultdict(Counter)
+    n_slices = runs[-1]["slice"] + 1 if runs else 0
+    starts: dict[str, dict[str, list[int]]] = {name: defaultdict(lambda: [0] * n_slices) for name in columns}
+    for number, own_kind, *own_sums in runs:
+        for name, own_sum in zip(columns, own_sums):
+            starts[name][own_kind][number] = totals[own_kind][name]
+            totals[own_kind][name] += int(own_sum)
+
+    so_far = Window.partitionBy("slice", *kinds).orderBy("serial").rowsBetween(Window.unboundedPreceding, 0)
+
+    def running(name: str) -> Column:
+        by_kind = F.from_json(F.lit(json.dumps(starts[name])), f"map<string, array<{WIDE_INTEGER}>>")
+        return by_kind[label][F.col("slice")] + sums[name].over(so_far)
+
+    summed = sliced.withColumns({f"{name}_so_far": running(name) for name in columns})
+    return Summed(summed.drop("slice", "serial"), totals)
+
+
+def look_around(
+    rows: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    greatest_before: Mapping[str, Column],
+    least_after: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Add the greatest of a value among a group's earlier rows, or its least among the later ones; null without any.
+
+    ``position`` is an integer that is distinct within a group, and null is a key like any other. A group is cut into
+    stretches of 65,536 positions, so one window holds a stretch and the other one row per stretch.
+    """
+    looks = [(name, value, F.max, F.greatest, F.asc) for name, value in greatest_before.items()]
+    looks += [(name, value, F.min, F.least, F.desc) for name, value in (least_after or {}).items()]
+    stretch = F.struct(F.struct(*keys).alias("group"), F.shiftright(position, _STRETCH_BITS).alias("number"))
+    placed = rows.withColumn("stretch", stretch)
+
+    in_stretch, from_other_stretches, found = [], {}, {}
+    for name, value, extreme, combine, direction in looks:
+        inside, across = (
+            Window.partitionBy(group).orderBy(direction(order)).rowsBetween(Window.unboundedPreceding, -1)
+            for group, order in (("stretch", position), ("stretch.group", "stretch.number"))
+        )
+        in_stretch.append(extreme(value).alias(name))
+        from_other_stretches[name] = extreme(name).over(across)
+        found[name] = combine(extreme(value).over(inside), F.col(name))
+    carried = placed.groupBy("stretch").agg(*in_stretch).withColumns(from_other_stretches)
+    return placed.join(carried, "stretch").withColumns(found).drop("stretch")

@@ -49,6 +49,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return folders.child(shared_folder(spark), f"tunemill-{purpose}-{uuid.uuid4().hex}")
 
 
+def lasting_folder(spark: SparkSession) -> str:
+    """A new folder that lasts until the application ends."""
+    path = new_folder(spark, "scratch")
+    folders.make(spark, path)
+    _remove_at_exit(spark, path)
+    return path
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession) -> Iterator[str]:
     """A new folder that is removed when the block ends."""

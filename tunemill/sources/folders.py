@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import json
+import uuid
+from typing import Any
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -68,3 +72,64 @@ def move(spark: SparkSession, path: str, new_path: str) -> None:
     file_system.mkdirs(new_location.getParent())
     if file_system.exists(new_location) or not file_system.rename(location, new_location):
         raise OSError(f"Could not move {path} to {new_path}")
+
+
+def stamp(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """The bytes, number of files and time of change of a file or folder, by which to notice that it was rewritten."""
+    file_system, location = resolve(spark, path)
+    summary = file_system.getContentSummary(location)
+    return summary.getLength(), summary.getFileCount(), file_system.getFileStatus(location).getModificationTime()
+
+
+def write_json(spark: SparkSession, folder: str, name: str, document: Any) -> None:
+    """Write a small new JSON file, which appears whole or not at all."""
+    unfinished = child(folder, f"_unfinished-{uuid.uuid4().hex}")
+    file_system, location = resolve(spark, unfinished)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(json.dumps(document).encode() + b"\n")
+    finally:
+        stream.close()
+    move(spark, unfinished, child(folder, name))
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The content of a small JSON file."""
+    file_system, location = resolve(spark, path)
+    stream = file_system.open(location)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+class Series:
+    """The entries of a folder that are numbered upwards, such as ``version=7``.
+
+    The folder is listed once. After that only the next name is tried, so a stream's thousandth batch finds the last
+    entry as fast as its second.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, prefix: str = "", suffix: str = ""):
+        self._spark, self.folder, self._prefix, self._suffix = spark, folder, prefix, suffix
+        self._last: int | None = None
+
+    def name(self, number: int) -> str:
+        """What the entry with this number is called."""
+        return f"{self._prefix}{number}{self._suffix}"
+
+    def path(self, number: int) -> str:
+        """Where the entry with this number lies."""
+        return child(self.folder, self.name(number))
+
+    def last(self) -> int:
+        """The highest number in use, or 0."""
+        last = self._last
+        if last is None:
+            names = entries(self._spark, self.folder)
+            middles = (name.removeprefix(self._prefix).removesuffix(self._suffix) for name in names)
+            last = max((int(middle) for middle in middles if middle.isdecimal()), default=0)
+        while exists(self._spark, self.path(last + 1)):
+            last += 1
+        self._last = last
+        return last
