@@ -79,9 +79,10 @@ def table_rows(data_dir, name, *columns):
     return [tuple(row.values()) for row in table.to_pylist()]
 
 
-def assert_matches_statement(result, data_dir, table, statement):
+def assert_matches_statement(result, data_dir, tables, statement):
     connection = duckdb.connect()
-    connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{data_dir}/{table}.parquet')")
+    for table in tables.split():
+        connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{data_dir}/{table}.parquet')")
     assert result.columns == [name for name, *_ in connection.execute(f"DESCRIBE {statement}").fetchall()]
     assert_same_rows(result, connection.execute(statement).fetchall())
 

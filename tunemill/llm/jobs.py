@@ -1,6 +1,6 @@
 """The operators of this package applied, with their usual settings, to the tables of a corpus folder.
 
-The folder holds ``documents``, ``labels``, ``embeddings`` and ``pages``, each as ``<table>.parquet``.
+The folder holds ``documents``, ``labels``, ``embeddings``, ``pages`` and ``benchmark``, each as ``<table>.parquet``.
 """
 
 from __future__ import annotations
@@ -11,8 +11,10 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemill.llm import byte_bpe, cover_tree, mixing, quality, toxicity, url_filter
+from tunemill.llm import byte_bpe, cover_tree, merkle, mixing, quality, toxicity, url_filter
+from tunemill.llm.html_extraction import extract_main_text
 from tunemill.llm.jaccard_join import near_duplicate_components
+from tunemill.llm.lexical_search import rank_documents
 from tunemill.llm.line_dedup import dedup_lines_counted
 from tunemill.llm.one_bit_search import approximate_neighbours
 from tunemill.llm.personal_data import find_personal_data
@@ -139,3 +141,23 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the ten documents that BM25 ranks highest: where to look for leaked test data."""
+    return rank_documents(*(read_corpus_table(spark, data_dir, name) for name in ("benchmark", "documents")), 10)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, with its length in code points."""
+    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def manifest_audit(released: DataFrame, copy: DataFrame) -> DataFrame:
+    """Build the manifest of the ``released`` documents and check each row of a ``copy``, with a digest of its proof."""
+    checked = merkle.verify(copy, merkle.build_manifest(released))
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["left"], step["right"])), "")
+    return checked.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", "verified"
+    )
