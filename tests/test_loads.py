@@ -22,7 +22,7 @@ from tests.made_up import (
 from tunemill.operators.first_copy import absent_rows
 from tunemill.operators.responses import COMMENTS
 from tunemill.plans import loads, loads_sql, matrices, planning
-from tunemill.sources import pruning
+from tunemill.sources import key_index, outputs
 from tunemill.sources.schemas import STORED_COLUMNS
 from tunemill.sources.store import STORING_ORDER, Store
 from tunemill.sources.tables import read_table
@@ -71,7 +71,7 @@ def test_a_load_that_stopped_midway_is_finished_by_the_next_run(spark, odd_dir,
         assert_matches_sql(loads.crawl_round(spark, odd_dir, tmp_path), odd_dir, loads_sql.CRAWL_ROUND)
         for target, statement in INSERTED_ROWS.items():
             assert_matches_sql(store.inserted(target), odd_dir, statement)
-    for rows in (store.appended("fetch_log"), store.appended("unusable_responses"), loads.worklist(store).read()):
+    for rows in (store.appended("fetch_log"), store.appended("unusable_responses"), loads.open_jobs(store)):
         assert 0 < rows.count() == rows.distinct().count()
     expected = sql_rows(odd_dir, f"SELECT kind || '_jobs', count(*) FROM ({loads_sql.CRAWL_ROUND}) GROUP BY kind")
     assert store.outputs.last_report("crawl_round") == dict(expected)
@@ -116,7 +116,7 @@ def test_later_responses_settle_queued_jobs(spark, empty_dir, tmp_path):
 
     def open_jobs_after(*pages):
         loads.load_responses(store, (frame(spark, COMMENTS.table, pages), COMMENTS))
-        return sorted(loads.worklist(store).read().select("page", "reason").collect())
+        return sorted(loads.open_jobs(store).select("page", "reason").collect())
 
     first = [comment_page(1, comment_body([comment(1)], total=41)), comment_page(2, "", page=2, status=503)]
     assert open_jobs_after(*first) == [(2, "retry"), (3, "next_page"), (4, "next_page")]
@@ -168,35 +168,16 @@ def test_a_worklist_is_seeded_again_only_when_it_is_done(spark, tmp_path):
     assert planning.comment_worklist_seed(spark, two_songs, out_dir).collect() == [("frontier", None, 8, 1)]
 
 
-def append_song(store, seq):
-    song = frame(store.spark, "song_info", [{"song_id": 100 - seq}]).drop("id")
-    store.append("song_info", song.selectExpr("*", "'rank' source", f"{seq}L arrival_seq", "0 copy", "0 position"), seq)
-
-
-def test_small_loads_are_read_from_sorted_runs(spark, empty_dir, tmp_path):
-    store = Store(spark, empty_dir, tmp_path, loads_per_run=2)
-    # An unfinished run, as a killed job would leave it.
-    (tmp_path / "song_info.parquet" / "_sorted_runs" / "1-8").mkdir(parents=True)
-    for seq in (1, 2, 3, 3, 4, 5, 6):
-        append_song(store, seq)
-    songs = store.appended("song_info")
-    assert {Path(file).parent.name for file in songs.inputFiles()} == {"1-4", "5-6", "load=7"}
-    for rows in (songs, read_table(spark, tmp_path, "song_info")):
-        assert [row.song_id for row in rows.orderBy("id").collect()] == [99, 98, 97, 96, 95, 94]
-
-
-def test_a_small_batch_pushes_its_keys_to_the_scan_and_does_not_look_for_the_last_id(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(pruning, "SMALL_TABLE_BYTES", 0)
+def test_loads_that_look_every_key_up_in_an_index_give_the_same_tables(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(key_index, "SMALL_TABLE_ROWS", 0)
+    monkeypatch.setattr(key_index, "BUCKET_ROWS", 40)
+    monkeypatch.setattr(key_index.WantedKeys, "are_few_for", lambda *_: True)
+    monkeypatch.setattr(outputs, "_TINY_BYTES", 0)
     store, batch = Store(spark, odd_dir), frame(spark, "song_id bigint", [(9,), (11,)])
-    assert "PushedFilters: [In(song_id" in physical_plan(store.table("song_info", near=batch))
+    assert "PushedFilters: [In(key_hash" in physical_plan(store.keys("song_info", near=batch))
     pages = read_table(spark, odd_dir, COMMENTS.table)
-    for part in ("arrival_seq < 200", "arrival_seq >= 150"):
+    for part in ("arrival_seq < 100", "arrival_seq < 200", "arrival_seq >= 150"):
         loads.load_responses(store, (pages.where(part), COMMENTS))
     assert_matches_sql(store.inserted("comment_info"), odd_dir, loads_sql.COMMENT_LOAD)
     open_jobs = f"SELECT * EXCLUDE (place) FROM ({loads_sql.OPEN_WORKLIST}) WHERE kind = 'comment'"
-    assert_same_rows(loads.worklist(store).read(), sql_rows(odd_dir, open_jobs))
-
-    append_song(store, 1)
-    monkeypatch.delattr(Store, "table")
-    append_song(store, 2)
-    assert store.appended("song_info").select("id").distinct().count() == 2
+    assert_same_rows(loads.open_jobs(store), sql_rows(odd_dir, open_jobs))

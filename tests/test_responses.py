@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.made_up import comment, comment_body, comment_page, frame, play_list, rank, rank_body, ranked, write_tables
 from tunemill.operators import pages, records
 from tunemill.operators.responses import COMMENTS, RANKS, RANKS_WITH_WEEK, REFUSAL_TEXT, triage, usable
@@ -125,10 +125,14 @@ def test_fan_out(spark, spare_pages, expected):
     assert planned == [(total, page) for total, numbers in expected.items() for page in numbers]
 
 
-@pytest.mark.parametrize("total", [20 * (2**31 - 2) + 1, 2**63 - 1])
-def test_a_total_beyond_the_last_page_number_is_refused(spark, total):
-    with pytest.raises(Exception, match=f"A total of {total} comments needs more pages"):
-        pages.fan_out(frame(spark, "page int, total bigint", [(1, total)])).count()
+@pytest.mark.parametrize("first", [2**31 - 2, 2**48 - 1, 2**63 // 20 - 1])
+def test_pages_are_numbered_beyond_32_bits(spark, first):
+    listed = pages.each_page(frame(spark, "page bigint, last_page bigint", [(first, first + 3)]))
+    assert_same_rows(listed, [(page,) for page in range(first, first + 4)])
+
+
+def test_a_total_beyond_32_bit_pages_fans_out(spark):
+    assert pages.fan_out(frame(spark, "page int, total bigint", [(1, 20 * 2**32)])).first().page > 1
 
 
 def test_a_very_long_song_fans_out_without_gaps_or_repeats(spark):

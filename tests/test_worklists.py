@@ -1,5 +1,9 @@
 """Seeds, open jobs and dead ends on small crawls worked out by hand."""
 
+import json
+import random
+from itertools import accumulate
+
 import pytest
 
 from tests.comparing import assert_matches_sql, assert_same_rows, sql_rows
@@ -15,6 +19,7 @@ from tests.made_up import (
     weekly_scores,
     write_tables,
 )
+from tunemill.operators import worklists
 from tunemill.operators.responses import COMMENTS, REFUSAL_TEXT
 from tunemill.plans import loads, loads_sql, planning
 from tunemill.sources.outputs import KeyedTable
@@ -25,6 +30,10 @@ from tunemill.streaming.loads import stream_comment_load
 class CommentCrawl:
     seed, load, page = staticmethod(planning.comment_worklist_seed), staticmethod(loads.comment_load), (1,)
 
+    @staticmethod
+    def result(song):
+        return song, "comment_results", json.dumps({"song_id": song, "comments": [{"comment_id": song}]})
+
     @staticmethod
     def tables(unfetched, waiting, statuses):
         return {
@@ -39,6 +48,10 @@ class CommentCrawl:
 class RankCrawl:
     seed, load, page = staticmethod(planning.user_worklist_seed), staticmethod(loads.rank_load), ()
 
+    @staticmethod
+    def result(user):
+        return user, "song_results", json.dumps({"user_id": user, "songs": [{"song_id": 1}]})
+
     @staticmethod
     def tables(unfetched, waiting, statuses):
         return {
@@ -63,6 +76,19 @@ def test_seeding_again_into_the_same_folder(spark, tmp_path, crawl):
     assert_seeds("an answer does", [7, 8], [("frontier", None, 8)], statuses=[(2, 200)])
 
 
+@pytest.mark.parametrize("crawl", [CommentCrawl, RankCrawl])
+def test_a_job_whose_rows_were_stored_without_a_response_is_no_longer_pending(spark, tmp_path, crawl):
+    def seeded(unfetched, stored):
+        tables = crawl.tables(unfetched, (), ()) | {"queue_items": list(map(crawl.result, stored))}
+        data_dir = write_tables(tmp_path / str(len(stored)), **tables)
+        loads.leftover_results_load(spark, data_dir, tmp_path / "out")
+        return sorted(job[2] for job in crawl.seed(spark, data_dir, tmp_path / "out").collect())
+
+    assert seeded([10, 12], stored=[]) == [10, 12]
+    assert seeded([10, 11, 12], stored=[10]) == [12]
+    assert seeded([10, 11, 12], stored=[10, 12]) == [11]
+
+
 def test_unreadable_user_jobs_stay_without_an_id(spark, tmp_path):
     messages = ["+12", "0", "None", "", "12.0", str(2**63)]
     data_dir = write_tables(tmp_path, queue_items=[(seq, "user_jobs", text) for seq, text in enumerate(messages)])
@@ -145,16 +171,54 @@ def test_one_load_and_the_stream_publish_the_same_jobs_and_queue_no_page_twice(s
     expected = sql_rows(sample_dir, f"SELECT * EXCLUDE (place) FROM ({loads_sql.OPEN_WORKLIST}) WHERE kind = 'comment'")
     for job in (loads.comment_load, stream_comment_load):
         job(spark, sample_dir, tmp_path / job.__name__)
-        assert_same_rows(loads.worklist(Store(spark, sample_dir, tmp_path / job.__name__)).read(), expected)
+        assert_same_rows(loads.open_jobs(Store(spark, sample_dir, tmp_path / job.__name__)), expected)
     ever_queued = spark.read.parquet(str(tmp_path / "stream_comment_load" / "worklist"), recursiveFileLookup=True)
     pages = ever_queued.where("reason = 'next_page'").select("key_id", "page")
     assert sum("next_page" in job for job in expected) < pages.count() == pages.distinct().count()
 
 
-def test_an_absurd_total_is_set_aside_and_its_comments_are_loaded(spark, empty_dir):
-    store = Store(spark, empty_dir)
-    landed = frame(spark, COMMENTS.table, [comment_page(1, comment_body([comment(5)], total=2**63 - 1))])
-    loads.load_responses(store, (landed, COMMENTS))
+def test_a_huge_total_is_one_stored_row_that_later_pages_cut(spark, empty_dir):
+    store, last_page = Store(spark, empty_dir), 2**63 // 20 + 2
+
+    def spans_after(*pages):
+        loads.load_responses(store, (frame(spark, COMMENTS.table, pages), COMMENTS))
+        return sorted(loads.worklist(store).read().select("page", "last_page", "reason").collect())
+
+    assert spans_after(comment_page(1, comment_body([comment(5)], total=2**63 - 1))) == [(2, last_page, "next_page")]
     assert store.inserted("comment_info").select("comment_id").collect() == [(5,)]
-    assert store.appended("unusable_responses").select("reason").collect() == [("absurd_total",)]
-    assert loads.worklist(store).read().isEmpty()
+    later = [comment_page(2, comment_body([]), page=2), comment_page(3, "", page=70_000, status=503)]
+    expected = [(3, 69_999, "next_page"), (70_000, 70_000, "retry"), (70_001, last_page, "next_page")]
+    assert spans_after(*later) == expected
+
+
+@pytest.mark.parametrize("job", [loads.open_worklist, loads.crawl_round], ids=lambda job: job.__name__)
+def test_pages_beyond_32_bit_numbers_are_counted_and_reported(spark, tmp_path, job):
+    firsts = [comment_page(song, comment_body([], total=2**63 - 1), song_id=song) for song in range(30)]
+    data_dir, n_pages = write_tables(tmp_path / "in", comment_responses=firsts), 2**63 // 20 + 1
+    job(spark, data_dir, tmp_path / "out")
+    report = Store(spark, data_dir, tmp_path / "out").outputs.last_report(job.__name__)
+    assert report == {"comment_jobs": 30 * n_pages, "rank_jobs": 0, "unlisted_jobs": 30 * (n_pages - (2**31 - 2))}
+
+
+def test_spans_and_running_counts_equal_replaying_the_responses_one_by_one(spark):
+    rng, stretch = random.Random(0), 2**16
+    numbers = [-1, 0, 1, 1, 1, 2, 3, 4, stretch - 1, stretch, stretch + 1, 3 * stretch]
+    log, expected_counts, announced, answers = [], [], {}, {}
+    for seq in sorted(rng.sample(range(-5 * stretch, 5 * stretch), 120)):
+        song, page, fails = rng.choice([None, 7, 8]), rng.choice(numbers), rng.random() < 0.4
+        total = None if fails else 20 * rng.choice(numbers[: 6 + len(log) // 20]) - rng.choice([0, 19])
+        log.append(("comment", seq, song, page, "retry" if fails else "parse", total))
+        answers[song, page] = seq if fails else None
+        for later in range(2, -(-total // 20) + 2) if page == 1 and (total or 0) > 20 else ():
+            announced.setdefault((song, later), seq)
+        n_retries = sum(failure is not None for failure in answers.values())
+        expected_counts.append(len(announced) - sum(job in announced for job in answers) + n_retries)
+
+    schema = "source string, arrival_seq bigint, key_id bigint, page int, route string, total bigint"
+    requests = frame(spark, schema, log)
+    spans = worklists.open_spans(requests).collect()
+    found = [((span.key_id, page), span.arrival_seq) for span in spans for page in range(span.page, span.last_page + 1)]
+    assert dict(found) == {job: seq for job, seq in (announced | answers).items() if seq is not None}
+    assert len(spans) < 50 < stretch < len(found) == expected_counts[-1]
+    changes = sorted(worklists.job_changes(requests).groupBy("arrival_seq").sum("jobs_left").collect())
+    assert list(accumulate(change for _, change in changes)) == expected_counts

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +16,7 @@ from tunemill.scratch import materialize
 WIDE_INTEGER = "decimal(38, 0)"
 
 _STRETCH_BITS = 16
+_Writer = Callable[[DataFrame], DataFrame]
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
@@ -33,13 +34,20 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return top_per_group(rows, keys, order, 1).drop("place")
 
 
-def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def range_number(rows: DataFrame, column: str, n_ranges: int) -> Column:
+    """In which of ``n_ranges`` consecutive and about equally full ranges of a column a row lies."""
+    levels = [number / n_ranges for number in range(1, n_ranges)]
+    cuts = rows.approxQuantile(column, levels, 0.01) if levels else []
+    return sum(((F.col(column) > cut).cast("int") for cut in cuts), F.lit(0))
+
+
+def sorted_slices(rows: DataFrame, order: Sequence[Column | str], write: _Writer = materialize) -> DataFrame:
     """Sort rows into consecutive, evenly sized slices and write them down, so that the cuts stay fixed.
 
     Adds ``slice``, which rises with the order, and ``serial``, which counts up within a slice.
     """
     position = {"slice": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
-    return materialize(rows.orderBy(*order).withColumns(position))
+    return write(rows.orderBy(*order).withColumns(position))
 
 
 @dataclass(frozen=True)
@@ -81,15 +89,19 @@ class Summed:
 
 
 def running_sums(
-    rows: DataFrame, order: Sequence[Column | str], columns: Sequence[str], kind: str | None = None
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    columns: Sequence[str],
+    kind: str | None = None,
+    write: _Writer = materialize,
 ) -> Summed:
     """Add ``<column>_so_far`` for each integer column: its sum up to and including the row, in a total order.
 
     Sums run within the slices of one sort, each from the total of the slices before. ``kind`` is as in
-    :func:`number_rows`.
+    :func:`number_rows`, and ``write`` decides how long the sorted table lasts.
     """
     kinds, label = ([kind], F.col(kind)) if kind else ([], F.lit(""))
-    sliced = sorted_slices(rows, [*kinds, *order])
+    sliced = sorted_slices(rows, [*kinds, *order], write)
     sums = {name: F.sum(F.col(name).cast(WIDE_INTEGER)) for name in columns}
     runs = sorted(sliced.groupBy("slice", label).agg(*sums.values()).collect())
 

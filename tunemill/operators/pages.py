@@ -1,15 +1,21 @@
-"""Arithmetic of comment pages: which to ask for, and which are missing."""
+"""Arithmetic of comment pages: which to ask for, and which are missing.
+
+A *span* is a row that stands for all pages from its ``page`` to its ``last_page``. Pages are planned and stored as
+spans, so a song costs one row whatever total it claims, and are listed one by one only on output.
+"""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # The site serves this many comments per page.
 PAGE_SIZE = 20
 
-# Page numbers are 32-bit, so a song has at most 32,768 stretches of this many pages.
-_LAST_POSSIBLE_PAGE = 2**31 - 1
+# A response numbers its page in 32 bits, so a song has at most 32,768 stretches of landed pages.
+LAST_POSSIBLE_PAGE = 2**31 - 1
 _STRETCH = 2**16
 
 
@@ -32,34 +38,39 @@ def request_uri(template: str, song_id: Column) -> Column:
     return F.replace(F.lit(template), F.lit("{song_id}"), song_id.cast("string"))
 
 
-def is_absurd(total: Column, page_size: int = PAGE_SIZE, spare_pages: int = 1) -> Column:
-    """Whether a total calls for pages beyond the last possible page number."""
-    return total > (_LAST_POSSIBLE_PAGE - spare_pages) * page_size
+def last_announced(total: Column, page_size: int = PAGE_SIZE, spare_pages: int = 1) -> Column:
+    """The last page to ask for after a first page with this total; null if all comments fit on that one.
+
+    Comments written during the crawl push older ones back, hence the spare page past the end.
+    """
+    return F.when(total > page_size, pages_needed(total, page_size) + spare_pages)
+
 
+def span_length() -> Column:
+    """The number of pages in a span."""
+    return F.col("last_page") - F.col("page") + 1
 
-def fan_out(
-    pages: DataFrame, page_size: int = PAGE_SIZE, spare_pages: int = 1, known_total: Column | None = None
-) -> DataFrame:
-    """For each first page whose ``total`` does not fit on it, one row per further ``page``.
 
-    Comments written during the crawl push older ones back, hence the spare page past the end. The pages that a
-    ``known_total`` called for are left out. A very long song is dealt out in stretches, so that no single task
-    has to list all of its pages. An absurd total is an error.
+def each_page(spans: DataFrame) -> DataFrame:
+    """One row per ``page`` of each span, with the span's other columns.
+
+    A long span is cut into stretches that are dealt out, so no task has to list all of its pages.
     """
 
-    def last_page(total: Column) -> Column:
-        return F.when(total > page_size, pages_needed(total, page_size) + spare_pages).otherwise(1)
-
-    total = F.col("total")
-    refusal = F.raise_error(F.format_string("A total of %d comments needs more pages than can be numbered.", total))
-    first = F.lit(2) if known_total is None else last_page(known_total) + 1
-    last = F.when(is_absurd(total, page_size, spare_pages), refusal).otherwise(last_page(total))
-    firsts = pages.where((F.col("page") == 1) & (first <= last_page(total)))
-    stretches = firsts.withColumn("stretch_start", F.explode(F.sequence(first, last, F.lit(_STRETCH))))
-    dealt = stretches.repartition(pages.sparkSession.sparkContext.defaultParallelism, *stretches.columns)
-    start = F.col("stretch_start")
-    listed = dealt.withColumn("page", F.explode(F.sequence(start, F.least(start + _STRETCH - 1, last))))
-    return listed.withColumn("page", F.col("page").cast("int")).drop("stretch_start")
+    def cut(rows: DataFrame, length: int) -> DataFrame:
+        pieces = rows.withColumn("page", F.explode(F.sequence("page", "last_page", F.lit(length))))
+        return pieces.withColumn("last_page", F.least("last_page", F.col("page") + (length - 1)))
+
+    stretches = reduce(cut, (_STRETCH**3, _STRETCH**2, _STRETCH), spans)
+    dealt = stretches.repartition(spans.sparkSession.sparkContext.defaultParallelism, *stretches.columns)
+    return cut(dealt, 1).drop("last_page")
+
+
+def fan_out(pages: DataFrame, page_size: int = PAGE_SIZE, spare_pages: int = 1) -> DataFrame:
+    """For each first page whose ``total`` does not fit on it, one row per further ``page``, however many."""
+    firsts = pages.where((F.col("page") == 1) & (F.col("total") > page_size))
+    last_page = last_announced(F.col("total"), page_size, spare_pages)
+    return each_page(firsts.withColumns({"page": F.lit(2).cast("bigint"), "last_page": last_page}))
 
 
 def missing_runs(held: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from tunemill.functions import strict_json
+from tunemill.operators.ordering import range_number
 from tunemill.operators.skew import spread
 from tunemill.sources import schemas
 
@@ -76,9 +77,7 @@ def delivered_once(responses: DataFrame) -> DataFrame:
 
 def arrival_range(responses: DataFrame, n_ranges: int) -> Column:
     """In which of ``n_ranges`` consecutive and about equally full ranges of ``arrival_seq`` a response lies."""
-    levels = [number / n_ranges for number in range(1, n_ranges)]
-    cuts = responses.approxQuantile("arrival_seq", levels, 0.01) if levels else []
-    return sum(((F.col("arrival_seq") > cut).cast("int") for cut in cuts), F.lit(0))
+    return range_number(responses, "arrival_seq", n_ranges)
 
 
 def transport_failure(kind: ResponseKind) -> Column:

@@ -1,21 +1,27 @@
 """What the crawl should fetch next.
 
 A job is a ``source`` (the kind of request), a ``key_id`` and a ``page``. A request log has one row per
-response, as :func:`tunemill.operators.responses.request_log` makes it.
+response, as :func:`tunemill.operators.responses.request_log` makes it. Open jobs are held as spans of pages (see
+:mod:`tunemill.operators.pages`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections import Counter
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemill.functions import strict_json
 from tunemill.functions.text import padded_integer
-from tunemill.operators.pages import fan_out, pages_needed
+from tunemill.operators.ordering import WIDE_INTEGER, look_around
+from tunemill.operators.pages import LAST_POSSIBLE_PAGE, each_page, last_announced, span_length
 from tunemill.sources import schemas
 
 JOB = ["source", "key_id", "page"]
-OPEN_JOB = "source string, key_id bigint, page int, reason string, arrival_seq bigint, attempt bigint"
+OPEN_SPAN = (
+    "source string, key_id bigint, page bigint, last_page bigint, reason string, arrival_seq bigint, attempt bigint"
+)
 
 
 def not_fetched(candidates: DataFrame, fetched: DataFrame, key: str) -> DataFrame:
@@ -52,26 +58,80 @@ def failed_jobs(log: DataFrame) -> DataFrame:
     return per_job.where(F.col("last_failure") == F.col("arrival_seq")).drop("last_failure")
 
 
-def unrequested_pages(log: DataFrame) -> DataFrame:
-    """The pages without a response of any kind, with the ``arrival_seq`` of the first page that announced them."""
-    totals = (
-        log.where((F.col("page") == 1) & F.col("total").isNotNull())
-        .groupBy(*JOB, pages_needed(F.col("total")))
-        .agg(F.max("total").alias("total"), F.min("arrival_seq").alias("arrival_seq"))
+def _announced_spans(log: DataFrame) -> DataFrame:
+    """All announced pages, cut after each page that has a response and after the last page of each total.
+
+    The pages of a span were first announced by the response ``announced_seq``. Only its last page can have a response,
+    the first of which is ``answered_seq``.
+    """
+    own = F.struct(F.col("page").cast("bigint").alias("page"), F.lit(True).alias("is_answer"))
+    last = F.when(F.col("page") == 1, last_announced(F.col("total")))
+    announced = F.struct(last.alias("page"), F.lit(False).alias("is_answer"))
+    cuts = (
+        log.select("source", "key_id", "arrival_seq", F.inline(F.array(own, announced)))
+        .where(F.col("page") > 1)
+        .groupBy(*JOB)
+        .agg(
+            F.expr("min(arrival_seq) FILTER (WHERE is_answer) AS answered_seq"),
+            F.expr("min(arrival_seq) FILTER (WHERE NOT is_answer) AS ending_here"),
+        )
+    )
+    before, after = {"previous": F.col("page")}, {"ending_later": F.col("ending_here")}
+    spans = look_around(cuts, ["source", "key_id"], "page", before, after).selectExpr(
+        "source",
+        "key_id",
+        "coalesce(previous, 1) + 1 AS page",
+        "page AS last_page",
+        "least(ending_here, ending_later) AS announced_seq",
+        "answered_seq",
     )
-    earlier = Window.partitionBy(*JOB).orderBy("arrival_seq").rowsBetween(Window.unboundedPreceding, -1)
-    rising = totals.select(*JOB, "total", "arrival_seq", F.max("total").over(earlier).alias("known_total"))
-    announced = fan_out(rising, known_total=F.col("known_total"))
-    # As part of a struct, a null key equals a null key.
-    job = F.struct(*JOB).alias("job")
-    unanswered = announced.select(job, "arrival_seq").join(log.select(job).distinct(), "job", "left_anti")
-    return unanswered.select("job.*", "arrival_seq")
+    return spans.where(F.col("announced_seq").isNotNull())
+
+
+def open_spans(log: DataFrame) -> DataFrame:
+    """The retries and the announced pages without any response, as spans that hold each job once.
+
+    A span has its ``reason``, its ``attempt`` and the ``arrival_seq`` that queued it.
+    """
+    retries = failed_jobs(log).selectExpr(*JOB, "page AS last_page", "'retry' AS reason", "arrival_seq", "attempt")
+    last_unanswered = "last_page - int(answered_seq IS NOT NULL) AS last_page"
+    unrequested = _announced_spans(log).selectExpr(*JOB, last_unanswered, "'next_page'", "announced_seq", "1L")
+    return retries.union(unrequested.where("page <= last_page"))
+
+
+def job_changes(log: DataFrame) -> DataFrame:
+    """Rows whose ``jobs_left`` add up, per ``source`` and ``arrival_seq``, to how that response changed the open jobs.
+
+    A page opens when it is announced and closes with its first response, or at once if it has one already. A retry
+    is open from a failure until the job's next response.
+    """
+    opened = F.struct(F.col("announced_seq").alias("arrival_seq"), span_length().alias("jobs_left"))
+    n_closed = F.col("answered_seq").isNotNull().cast("bigint")
+    closed = F.struct(F.greatest("announced_seq", "answered_seq").alias("arrival_seq"), (-n_closed).alias("jobs_left"))
+    pages = _announced_spans(log).select("source", F.inline(F.array(opened, closed)))
+
+    fails = F.col("route") == "retry"
+    earlier = {"previous": F.col("arrival_seq"), "previous_failure": F.when(fails, F.col("arrival_seq"))}
+    was_open = F.coalesce(F.col("previous") == F.col("previous_failure"), F.lit(False))
+    turns = look_around(log.select(*JOB, "arrival_seq", "route"), JOB, "arrival_seq", earlier)
+    return pages.union(turns.select("source", "arrival_seq", fails.cast("bigint") - was_open.cast("bigint")))
+
+
+def count_jobs(spans: DataFrame) -> Counter:
+    """The number of jobs of each source."""
+    sums = spans.groupBy("source").agg(F.sum(span_length().cast(WIDE_INTEGER))).collect()
+    return Counter({source: int(n_jobs) for source, n_jobs in sums})
+
+
+def beyond_numbering(spans: DataFrame) -> DataFrame:
+    """The parts of the spans after the last page that a response can be numbered with."""
+    return spans.withColumn("page", F.greatest("page", F.lit(LAST_POSSIBLE_PAGE + 1))).where("page <= last_page")
 
 
-def open_jobs(log: DataFrame) -> DataFrame:
-    """Each retry and next page once, with its ``reason``, its ``attempt`` and the ``arrival_seq`` that queued it."""
-    retries = failed_jobs(log).select(*JOB, F.lit("retry").alias("reason"), "arrival_seq", "attempt")
-    return retries.union(unrequested_pages(log).select(*JOB, F.lit("next_page"), "arrival_seq", F.lit(1)))
+def each_job(spans: DataFrame) -> DataFrame:
+    """One row per job, with a 32-bit ``page`` as in the responses; that is, all but those :func:`beyond_numbering`."""
+    numbered = spans.withColumn("last_page", F.least("last_page", F.lit(LAST_POSSIBLE_PAGE))).where("page <= last_page")
+    return each_page(numbered).withColumn("page", F.col("page").cast("int"))
 
 
 def settled_jobs(log: DataFrame) -> DataFrame:
@@ -82,7 +142,7 @@ def settled_jobs(log: DataFrame) -> DataFrame:
 
 
 def changes(before: DataFrame, now: DataFrame) -> DataFrame:
-    """The open jobs that are new or have changed, and as ``deleted`` those that are no longer open."""
+    """The open spans that are new or have changed, and as ``deleted`` those that are no longer open."""
     state = F.struct(*now.drop(*JOB).columns)
     both = before.select(*JOB, state.alias("old")).unionByName(now.select(*JOB, state.alias("new")), True)
     compared = both.groupBy(*JOB).agg(F.max("old").alias("old"), F.max("new").alias("new"))

@@ -7,9 +7,11 @@ a stop or with more responses, adds no row twice.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+import logging
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from decimal import Decimal
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +19,8 @@ from pyspark.sql import functions as F
 
 from tunemill.operators import records, worklists
 from tunemill.operators.first_copy import absent_rows, count_outcomes
-from tunemill.operators.ordering import number_rows
-from tunemill.operators.pages import is_absurd
+from tunemill.operators.ordering import running_sums
+from tunemill.operators.pages import span_length
 from tunemill.operators.responses import (
     COMMENTS,
     RANKS,
@@ -33,14 +35,18 @@ from tunemill.scratch import materialize, temporary_folder, write_measured
 from tunemill.session import run_together
 from tunemill.sources.outputs import KeyedTable
 from tunemill.sources.schemas import CATEGORIES, NATURAL_KEYS, STORED_COLUMNS
-from tunemill.sources.store import STORING_ORDER, Store
+from tunemill.sources.store import KEY_COLUMNS, STORING_ORDER, Store
 from tunemill.sources.tables import DataDir, one_row, read_table
 
+log = logging.getLogger(__name__)
+
 RELATION = "user_song_relation"
-RELATION_KEYS = ["user_id", "song_id", "category"]
 
-# The tables that each crawl fills.
-TARGETS = {COMMENTS.name: ("comment_info", "user_info"), RANKS.name: (RELATION, "song_info")}
+# The tables that each crawl, and each list of its results, fills.
+TARGETS = {
+    **dict.fromkeys([COMMENTS.name, records.COMMENT_RESULTS.name], ("comment_info", "user_info")),
+    **dict.fromkeys([RANKS.name, records.SONG_RESULTS.name], (RELATION, "song_info")),
+}
 
 # Why a settled request stored nothing, by the route of its last response.
 _DEAD_END_CAUSES = {"drop": "not_found", "denied": "denied", "reject": "rejected", "parse": "nothing_stored"}
@@ -59,15 +65,12 @@ class Batch:
         return self.responses.where(F.col("reason") == "ok")
 
     def unusable(self) -> DataFrame:
-        """The other responses with their reason and raw body, and those whose total is too absurd to plan from."""
-        is_doubted = (F.col("reason") == "ok") & is_absurd(F.col("total"))
-        judged = self.responses.withColumn("reason", F.when(is_doubted, "absurd_total").otherwise(F.col("reason")))
-        return request_log(judged.where(F.col("reason") != "ok"), self.kind, "status", "body")
+        """The other responses with their reason and raw body."""
+        return request_log(self.responses.where(F.col("reason") != "ok"), self.kind, "status", "body")
 
     def log(self) -> DataFrame:
-        """What was asked and how it ended. An absurd total is left out, so that it cannot stop a stream."""
-        believable = F.when(~is_absurd(F.col("total")), F.col("total"))
-        return request_log(self.responses, self.kind, "fetched_at").withColumn("total", believable)
+        """What was asked and how it ended."""
+        return request_log(self.responses, self.kind, "fetched_at")
 
     def offers(self) -> DataFrame:
         """The rows that the usable responses offer to the stored tables, with their origins."""
@@ -91,21 +94,30 @@ def parsed_batch(responses: DataFrame, kind: ResponseKind) -> Iterator[Batch]:
         yield Batch(kind, table, figures["since"])
 
 
-def new_rows(store: Store, target: str, offers: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-    """The offers that a stored table takes: those with an absent key, or all if it has no key."""
+def insert(
+    store: Store, target: str, offers: DataFrame, since: int | None = None, keys: Sequence[str] | None = None
+) -> None:
+    """Append the offers that a stored table takes: those with an absent key, or all if it has no key."""
     keys = keys or ([NATURAL_KEYS[target]] if target in NATURAL_KEYS else [])
     rows = offers.select(*STORED_COLUMNS[target], *STORING_ORDER)
-    return absent_rows(rows, store.table(target, near=rows), keys, STORING_ORDER) if keys else rows
+    store.append(target, absent_rows(rows, store.keys(target, rows), keys, STORING_ORDER) if keys else rows, since)
+
 
+def worklist(store: Store) -> KeyedTable:
+    """The open jobs, as spans of pages. Each change set lists the spans that one load queued, shortened or settled."""
+    return store.outputs.keyed_table("worklist", worklists.OPEN_SPAN, ["key_id", "source", "page"])
 
-def append_all(store: Store, tables: Mapping[str, DataFrame], since: int | None = None) -> None:
-    """Append to several tables side by side."""
-    run_together(store.spark, *(partial(store.append, name, rows, since) for name, rows in tables.items()))
 
+def open_jobs(store: Store) -> DataFrame:
+    """The worklist with one row per job, as fetchers take it."""
+    return worklists.each_job(worklist(store).read())
 
-def worklist(store: Store) -> KeyedTable:
-    """The open jobs. Each change set lists the jobs that one load queued, and those that it settled."""
-    return store.outputs.keyed_table("worklist", worklists.OPEN_JOB, ["key_id", "source", "page"])
+
+def requests_about(store: Store, requests: DataFrame) -> DataFrame:
+    """All logged requests for the songs and users (``source``, ``key_id``) that these requests asked for."""
+    subject = F.struct("key_id", "source").alias("subject")
+    logged = store.history("fetch_log", near=requests).select("*", subject)
+    return logged.join(requests.select(subject).distinct(), "subject", "left_semi").drop("subject")
 
 
 def record_requests(store: Store, batches: Sequence[Batch]) -> None:
@@ -113,15 +125,22 @@ def record_requests(store: Store, batches: Sequence[Batch]) -> None:
 
     A song's open jobs follow from all its logged responses, so repeating this after a stop gives the same list.
     """
-    log, jobs = reduce(DataFrame.union, (batch.log() for batch in batches)), worklist(store)
-    store.append("fetch_log", log, _since(batches))
+    requests, jobs = reduce(DataFrame.union, (batch.log() for batch in batches)), worklist(store)
+    store.append("fetch_log", requests, _since(batches))
     if not jobs.has_base():
-        jobs.create_if_missing(worklists.open_jobs(store.history("fetch_log")))
+        jobs.create_if_missing(worklists.open_spans(store.history("fetch_log")))
         return
-    subject = F.struct("key_id", "source").alias("subject")
-    logged = store.history("fetch_log", near=log).select("*", subject)
-    now = worklists.open_jobs(logged.join(log.select(subject).distinct(), "subject", "left_semi"))
-    jobs.merge(worklists.changes(jobs.rows_matching(log.select("key_id", "source")), now))
+    now = worklists.open_spans(requests_about(store, requests))
+    jobs.merge(worklists.changes(jobs.rows_matching(requests.select("key_id", "source")), now))
+
+
+def _report_jobs(store: Store, job: str, spans: DataFrame) -> None:
+    """Report the jobs of each crawl, and how many of them cannot be listed because of an absurd total."""
+    unlisted = worklists.beyond_numbering(spans).withColumn("source", F.lit("unlisted"))
+    n_jobs = {COMMENTS.name: 0, RANKS.name: 0, **worklists.count_jobs(spans.union(unlisted))}
+    if "unlisted" in n_jobs:
+        log.warning("%s: %d pages are beyond 32-bit page numbers and are kept only as spans", job, n_jobs["unlisted"])
+    store.outputs.report(job, **{f"{source}_jobs": Decimal(count) for source, count in n_jobs.items()})
 
 
 def _since(batches: Sequence[Batch]) -> int | None:
@@ -137,22 +156,33 @@ def _parsed_batches(spark: SparkSession, landed: Sequence[tuple[DataFrame, Respo
 def load_responses(store: Store, *landed: tuple[DataFrame, ResponseKind]) -> None:
     """Load comment pages, listening ranks or both into their tables, and queue the work that follows."""
     with _parsed_batches(store.spark, landed) as batches:
+        unusable = reduce(DataFrame.union, (batch.unusable() for batch in batches))
+        steps = [partial(record_requests, store, batches)]
+        for batch in batches:
+            offers = batch.offers()
+            steps += [partial(insert, store, target, offers, batch.since) for target in TARGETS[batch.kind.name]]
+        run_together(store.spark, *steps, partial(store.append, "unusable_responses", unusable, _since(batches)))
+
 
-        def append_rows() -> None:
-            tables = {"unusable_responses": reduce(DataFrame.union, (batch.unusable() for batch in batches))}
-            for batch in batches:
-                offers = batch.offers()
-                tables |= {target: new_rows(store, target, offers) for target in TARGETS[batch.kind.name]}
-            append_all(store, tables, _since(batches))
+def load_results(store: Store, queue_items: DataFrame, *lists: records.ResultList) -> None:
+    """Store the parsed batches that wait in these result lists, and set the unreadable messages aside."""
 
-        run_together(store.spark, append_rows, partial(record_requests, store, batches))
+    def load(results: records.ResultList) -> None:
+        offers = materialize(records.result_records(queue_items, results).withColumn("copy", F.lit(0)))
+        if results is records.COMMENT_RESULTS:
+            offers = records.with_text_codes(offers)
+        run_together(store.spark, *(partial(insert, store, target, offers) for target in TARGETS[results.name]))
+
+    skipped = reduce(DataFrame.union, (records.unreadable_messages(queue_items, results) for results in lists))
+    loading = (partial(load, results) for results in lists)
+    run_together(store.spark, *loading, partial(store.append, "skipped_messages", skipped))
 
 
 def _fill(
     store: Store, responses: DataFrame, kind: ResponseKind, target: str, keys: Sequence[str] | None = None
 ) -> DataFrame:
     with parsed_batch(responses.where(F.col("status") == 200), kind) as batch:
-        store.append(target, new_rows(store, target, batch.offers(), keys), batch.since)
+        insert(store, target, batch.offers(), batch.since, keys)
     return store.inserted(target)
 
 
@@ -191,7 +221,7 @@ def song_catalog_load(spark: SparkSession, data_dir: DataDir, out_dir: str | Non
 def relation_insert_if_absent(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Load listening ranks without repeats: only the first score of a user, song and category is added."""
     responses = read_table(spark, data_dir, RANKS.table)
-    return _fill(Store(spark, data_dir, out_dir), responses, RANKS, RELATION, RELATION_KEYS)
+    return _fill(Store(spark, data_dir, out_dir), responses, RANKS, RELATION, KEY_COLUMNS[RELATION])
 
 
 def leftover_results_load(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
@@ -200,20 +230,8 @@ def leftover_results_load(spark: SparkSession, data_dir: DataDir, out_dir: str |
     Returns one row per inserted row: its table, the message and position it came from, and its key.
     """
     store = Store(spark, data_dir, out_dir)
-    queue_items = read_table(spark, data_dir, "queue_items")
     lists = (records.COMMENT_RESULTS, records.SONG_RESULTS)
-
-    def parsed(results: records.ResultList) -> DataFrame:
-        return materialize(records.result_records(queue_items, results).withColumn("copy", F.lit(0)))
-
-    comments, songs = run_together(spark, *(partial(parsed, results) for results in lists))
-    offers = {
-        **dict.fromkeys(TARGETS[COMMENTS.name], records.with_text_codes(comments)),
-        **dict.fromkeys(TARGETS[RANKS.name], songs),
-    }
-    tables = {target: new_rows(store, target, rows) for target, rows in offers.items()}
-    skipped = reduce(DataFrame.union, (records.unreadable_messages(queue_items, results) for results in lists))
-    append_all(store, {**tables, "skipped_messages": skipped})
+    load_results(store, read_table(spark, data_dir, "queue_items"), *lists)
 
     def inserted(target: str) -> DataFrame:
         from_lists = store.appended(target).where(F.col("source").isin([results.name for results in lists]))
@@ -226,22 +244,23 @@ def leftover_results_load(spark: SparkSession, data_dir: DataDir, out_dir: str |
             "create_date",
         )
 
-    return reduce(DataFrame.union, map(inserted, offers))
+    return reduce(DataFrame.union, map(inserted, STORED_COLUMNS))
 
 
 def crawl_round(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Load all landed comment pages and ranks, then write the worklists of both crawls.
 
     The crawls feed each other: commenters need a rank and ranked songs need comments ('frontier').
-    Announced pages ('next_page') and failed requests ('retry') complete the lists.
+    Announced pages ('next_page') and failed requests ('retry') complete the lists, which are written as spans of
+    pages and returned job by job. Pages beyond 32-bit numbers are only written, and reported as ``unlisted_jobs``.
     """
     store = _loaded_store(spark, data_dir, out_dir)
-    queued = worklist(store).read().where(F.col("key_id").isNotNull()).select(*worklists.JOB, "reason")
-    jobs = queued.union(_frontier_jobs(store).withColumn("reason", F.lit("frontier")))
-    written = store.outputs.versions("next_jobs").write(jobs.withColumnRenamed("source", "kind"), partition_by=["kind"])
-    counts = (F.count_if(F.col("kind") == kind.name).alias(f"{kind.name}_jobs") for kind in (COMMENTS, RANKS))
-    store.outputs.report("crawl_round", **written.agg(*counts).first().asDict())
-    return written
+    queued = worklist(store).read().where(F.col("key_id").isNotNull()).select(*worklists.JOB, "last_page", "reason")
+    spans = queued.union(_frontier_jobs(store).selectExpr("*", "page AS last_page", "'frontier'"))
+    next_jobs = store.outputs.versions("next_jobs")
+    written = next_jobs.write(spans.withColumnRenamed("source", "kind"), partition_by=["kind"])
+    _report_jobs(store, "crawl_round", written.withColumnRenamed("kind", "source"))
+    return worklists.each_job(written)
 
 
 def _loaded_store(spark: SparkSession, data_dir: DataDir, out_dir: str | None) -> Store:
@@ -278,6 +297,7 @@ def open_worklist(spark: SparkSession, data_dir: DataDir, out_dir: str | None =
     """Keep the list of the retries and follow-up pages that no response has settled; returns it in queue order.
 
     The responses are taken in by ``n_loads`` consecutive loads, which fill only the request log and the worklist.
+    Pages beyond 32-bit numbers stay in that table and keep their places, and are reported as ``unlisted_jobs``.
     """
     store = Store(spark, data_dir, out_dir)
     landed = [(read_table(spark, data_dir, kind.table), kind) for kind in (COMMENTS, RANKS)]
@@ -286,10 +306,13 @@ def open_worklist(spark: SparkSession, data_dir: DataDir, out_dir: str | None =
         with _parsed_batches(spark, [(rows.where(number == load), kind) for rows, kind, number in ranged]) as batches:
             record_requests(store, batches)
 
-    queued = number_rows(worklist(store).read(), ["arrival_seq", "page"], kind="source")
-    store.outputs.report("open_worklist", **{f"{kind.name}_jobs": queued.sizes[kind.name] for _, kind in landed})
-    return queued.rows.selectExpr(
-        "source AS kind", "key_id", "page", "reason", "arrival_seq AS queued_seq", "attempt", "ix + 1 AS place"
+    spans = worklist(store).read().withColumn("n_jobs", span_length())
+    queued = running_sums(spans, ["arrival_seq", "page"], ["n_jobs"], kind="source").rows
+    _report_jobs(store, "open_worklist", queued)
+    placed = queued.withColumn("shift", F.col("n_jobs_so_far") - F.col("last_page")).drop("n_jobs", "n_jobs_so_far")
+    place = "bigint(shift) + page AS place"
+    return worklists.each_job(placed).selectExpr(
+        "source AS kind", "key_id", "page", "reason", "arrival_seq AS queued_seq", "attempt", place
     )
 
 

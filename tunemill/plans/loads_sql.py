@@ -4,7 +4,8 @@ from tunemill.plans.inputs_sql import LANDED_COMMENTS, LANDED_RANKS, json_intege
 from tunemill.plans.planning_sql import ANNOUNCED_PAGES, FAILED_JOBS
 
 
-def _absent(offers: str, table: str, *keys: str) -> str:
+def absent(offers: str, table: str, *keys: str) -> str:
+    """A subquery of the first offer of each key that the table lacks, and of all offers with a null key."""
     same_key = " AND ".join(f"stored.{key} = offer.{key}" for key in keys)
     return f"""(SELECT * FROM {offers} offer WHERE NOT EXISTS (SELECT 1 FROM {table} stored WHERE {same_key})
     QUALIFY {" OR ".join(f"{key} IS NULL" for key in keys)}
@@ -13,22 +14,22 @@ def _absent(offers: str, table: str, *keys: str) -> str:
 
 COMMENT_LOAD = f"""WITH {LANDED_COMMENTS}
 SELECT uri, page, song_id, comment_id, user_id, like_num, content, publish_time, create_date
-FROM {_absent("sightings", "comment_info", "comment_id")}"""
+FROM {absent("sightings", "comment_info", "comment_id")}"""
 
 COMMENTER_LOAD = f"""WITH {LANDED_COMMENTS}
 SELECT user_id, user_name, user_type::VARCHAR AS user_type, vip_type::VARCHAR AS vip_type, image_url, create_date
-FROM {_absent("sightings", "user_info", "user_id")}"""
+FROM {absent("sightings", "user_info", "user_id")}"""
 
 RANK_LOAD = f"""WITH {LANDED_RANKS}
 SELECT user_id, song_id, category, score, create_date FROM ranked_twice"""
 
 SONG_CATALOG_LOAD = f"""WITH {LANDED_RANKS}
 SELECT song_id, song_name, artist_ids, artist_names, album_id, album_name, create_date
-FROM {_absent("ranked_twice", "song_info", "song_id")}"""
+FROM {absent("ranked_twice", "song_info", "song_id")}"""
 
 RELATION_INSERT_IF_ABSENT = f"""WITH {LANDED_RANKS}
 SELECT user_id, song_id, category, score, create_date
-FROM {_absent("ranked_twice", "user_song_relation", "user_id", "song_id", "category")}"""
+FROM {absent("ranked_twice", "user_song_relation", "user_id", "song_id", "category")}"""
 
 
 def _results(queue_name: str, array: str) -> str:
@@ -46,19 +47,19 @@ def _results(queue_name: str, array: str) -> str:
 
 LEFTOVER_RESULTS_LOAD = f"""WITH {_results("comment_results", "comments")}, {_results("song_results", "songs")}
 SELECT 'comment_info' AS target, arrival_seq AS item_seq, position, comment_id AS key_id, create_date
-FROM {_absent("comment_results", "comment_info", "comment_id")}
+FROM {absent("comment_results", "comment_info", "comment_id")}
 UNION ALL
 SELECT 'user_info', arrival_seq, position, user_id, create_date
-FROM {_absent("comment_results", "user_info", "user_id")}
+FROM {absent("comment_results", "user_info", "user_id")}
 UNION ALL
 SELECT 'song_info', arrival_seq, position, song_id, create_date
-FROM {_absent("song_results", "song_info", "song_id")}
+FROM {absent("song_results", "song_info", "song_id")}
 UNION ALL
 SELECT 'user_song_relation', arrival_seq, position, song_id, create_date FROM song_results"""
 
 _FRONTIER = f"""all_comments AS (
     SELECT song_id, user_id FROM comment_info
-    UNION ALL SELECT song_id, user_id FROM {_absent("sightings", "comment_info", "comment_id")}
+    UNION ALL SELECT song_id, user_id FROM {absent("sightings", "comment_info", "comment_id")}
 ),
 all_scores AS (SELECT song_id, user_id FROM user_song_relation UNION ALL SELECT song_id, user_id FROM ranked),
 frontier AS (

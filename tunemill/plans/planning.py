@@ -20,21 +20,28 @@ def _seed(store: Store, name: str, kind: ResponseKind, pending: DataFrame, front
     """Write the worklist that a crawl starts from: the waiting jobs, an unfinished list, or else the frontier."""
     worklist = store.outputs.versions(name)
     waiting = pending.select(F.lit("pending").alias("origin"), "*")
-    earlier = None if worklist.latest() is None else worklist.read(waiting.schema)
     if not waiting.isEmpty():
-        jobs = worklist.write(waiting)
-    elif earlier is not None and _has_unsettled_job(store, earlier, kind):
-        jobs = earlier
+        jobs = waiting
+    elif worklist.latest() and _has_unsettled_job(store, left := _still_wanted(worklist.read(), frontier, kind), kind):
+        jobs = left
     else:
-        origin = [F.lit("frontier").alias("origin"), F.lit(None).cast("bigint").alias("item_seq")]
-        jobs = worklist.write(frontier.select(*origin, "*"))
-    store.outputs.report(name, n_jobs=jobs.count())
-    return jobs
+        jobs = frontier.select(F.lit("frontier").alias("origin"), F.lit(None).cast("bigint").alias("item_seq"), "*")
+    written = worklist.write(jobs)
+    store.outputs.report(name, n_jobs=written.count())
+    return written
+
+
+def _still_wanted(earlier: DataFrame, frontier: DataFrame, kind: ResponseKind) -> DataFrame:
+    """The jobs of an earlier list whose key is still on the frontier, however the others' rows came to be stored.
+
+    Only frontier jobs count: one that came from the queue and is no longer there has been taken.
+    """
+    wanted = frontier.select(F.col(kind.key).alias("wanted"))
+    return earlier.where(F.col("origin") == "frontier").join(wanted, F.expr(f"{kind.key} <=> wanted"), "left_semi")
 
 
 def _has_unsettled_job(store: Store, jobs: DataFrame, kind: ResponseKind) -> bool:
-    """Only frontier jobs count: one that came from the queue and is no longer there has been taken."""
-    keys = jobs.where(F.col("origin") == "frontier").select(F.col(kind.key).alias("key_id")).dropna()
+    keys = jobs.select(F.col(kind.key).alias("key_id")).dropna()
     log = store.history("fetch_log").where((F.col("source") == kind.name) & (F.col("page") == 1))
     return not keys.join(worklists.settled_jobs(log), "key_id", "left_anti").isEmpty()
 
@@ -88,8 +95,8 @@ def comment_request_plan(
 
     Each page is listed once, however many first pages announced it, with its address and paging parameters.
     """
-    jobs = worklists.open_jobs(materialize(_request_log(spark, data_dir, COMMENTS)))
-    requests = jobs.where(F.col("key_id").isNotNull()).selectExpr("key_id AS song_id", "page", "reason")
+    spans = worklists.open_spans(materialize(_request_log(spark, data_dir, COMMENTS))).where("key_id IS NOT NULL")
+    requests = pages.each_page(spans.selectExpr("key_id AS song_id", "page", "last_page", "reason"))
     uri = pages.request_uri(uri_template, F.col("song_id"))
     return requests.withColumns({"uri": uri, **pages.request_parameters(F.col("page"))})
 

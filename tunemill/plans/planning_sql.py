@@ -40,12 +40,14 @@ SONG_FRONTIER = """SELECT song_id, count(DISTINCT user_id) AS n_users
 FROM user_song_relation ANTI JOIN comment_info USING (song_id) GROUP BY song_id"""
 
 COMMENT_PAGE_FANOUT = f"""WITH {LANDED_COMMENTS}, {ANNOUNCED_PAGES}
-SELECT *, (page - 1)::BIGINT * 20 AS page_offset, 20 AS page_limit, false AS ask_total FROM announced"""
+SELECT * REPLACE (page::BIGINT AS page), (page - 1)::BIGINT * 20 AS page_offset, 20 AS page_limit, false AS ask_total
+FROM announced"""
 
 COMMENT_REQUEST_PLAN = f"""WITH {LANDED_COMMENTS}, {LANDED_RANKS}, {ANNOUNCED_PAGES}, {FAILED_JOBS}
 SELECT *, '/comments/' || song_id AS uri, (page::BIGINT - 1) * 20 AS page_offset, 20 AS page_limit,
     page = 1 AS ask_total
-FROM (SELECT song_id, page, 'next_page' AS reason FROM announced ANTI JOIN comment_responses USING (song_id, page)
+FROM (SELECT song_id, page::BIGINT AS page, 'next_page' AS reason
+      FROM announced ANTI JOIN comment_responses USING (song_id, page)
       UNION SELECT key_id, page, 'retry' FROM failed WHERE kind = 'comment')
 WHERE song_id IS NOT NULL"""
 

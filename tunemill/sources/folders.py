@@ -133,3 +133,7 @@ class Series:
             last += 1
         self._last = last
         return last
+
+    def next_name(self) -> str:
+        """What the next entry is to be called."""
+        return self.name(self.last() + 1)

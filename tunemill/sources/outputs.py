@@ -7,11 +7,11 @@ An output folder has one writer at a time.
 
 from __future__ import annotations
 
+import json
 import logging
-import re
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import cached_property, partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,13 +21,15 @@ from pyspark.sql.types import StructType
 from tunemill.scratch import new_folder
 from tunemill.session import run_together
 from tunemill.sources import folders
-from tunemill.sources.pruning import narrowed
+from tunemill.sources.key_index import LazyIndex, WantedKeys
 from tunemill.sources.tables import no_rows, one_row
 
 log = logging.getLogger(__name__)
 
 # Marks a change set that holds all the earlier ones.
 _SUMMARY = "_SUMMARY"
+# The rows of a smaller version are not even counted to see whether an index would pay.
+_TINY_BYTES = 2**18
 
 
 @dataclass(frozen=True)
@@ -37,25 +39,26 @@ class Versions:
     spark: SparkSession
     path: str
 
-    def _numbers(self) -> list[int]:
-        matches = (re.fullmatch(r"version=(\d+)", name) for name in folders.entries(self.spark, self.path))
-        return sorted(int(match[1]) for match in matches if match)
+    @cached_property
+    def _series(self) -> folders.Series:
+        return folders.Series(self.spark, self.path, "version=")
 
     def folder(self, number: int) -> str:
         """Where a version lies."""
-        return folders.child(self.path, f"version={number}")
+        return self._series.path(number)
 
-    def _is_complete(self, number: int) -> bool:
-        return folders.is_complete(self.spark, self.folder(number))
+    def _newest_first(self) -> Iterator[int]:
+        numbers = range(self._series.last(), 0, -1)
+        return (number for number in numbers if folders.is_complete(self.spark, self.folder(number)))
 
     def complete(self) -> list[int]:
         """The numbers of the finished versions, oldest first."""
-        return [number for number in self._numbers() if self._is_complete(number)]
+        return sorted(self._newest_first())
 
     def since_marked(self, marker: str) -> list[str]:
         """The folders of the finished versions, newest first, back to the last one that holds this marker."""
         found = []
-        for number in filter(self._is_complete, reversed(self._numbers())):
+        for number in self._newest_first():
             found.append(self.folder(number))
             if folders.exists(self.spark, folders.child(found[-1], marker)):
                 break
@@ -63,7 +66,7 @@ class Versions:
 
     def latest(self) -> int | None:
         """The number of the newest finished version, if there is one."""
-        return next((number for number in reversed(self._numbers()) if self._is_complete(number)), None)
+        return next(self._newest_first(), None)
 
     def latest_folder(self) -> str:
         """Where the newest finished version lies."""
@@ -74,7 +77,7 @@ class Versions:
 
     def next_folder(self) -> str:
         """Where the next version goes; unfinished ones are passed over."""
-        return self.folder(max(self._numbers(), default=0) + 1)
+        return self.folder(self._series.last() + 1)
 
     def mark_complete(self, folder: str) -> None:
         """Finish a version that consists of several tables."""
@@ -101,10 +104,11 @@ class Versions:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Current rows by key, held as a base table sorted by key and the change sets merged since.
+    """Current rows by key, held as a base table and the change sets merged since.
 
     A merge writes only what changed. After ``max_change_sets`` merges they are summed up in one change set, or, once
-    they have a quarter of the base's size, folded into a new base. Null is a key like any other.
+    they have a quarter of the base's size, folded into a new base. A large base or change set is indexed by the first
+    key when a small batch first looks into it. Null is a key like any other.
     """
 
     spark: SparkSession
@@ -112,14 +116,20 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     max_change_sets: int = 32
+    _versions: dict[str, Versions] = field(default_factory=dict, init=False, repr=False, compare=False)
+    _indexes: dict[str, LazyIndex | None] = field(default_factory=dict, init=False, repr=False, compare=False)
+
+    def _versions_of(self, *names: str) -> Versions:
+        path = folders.child(self.path, *names)
+        return self._versions.setdefault(path, Versions(self.spark, path))
 
     @property
     def _bases(self) -> Versions:
-        return Versions(self.spark, folders.child(self.path, "base"))
+        return self._versions_of("base")
 
     @property
     def _change_sets(self) -> Versions:
-        return Versions(self.spark, folders.child(self.path, "changes", f"base={self._bases.latest() or 0}"))
+        return self._versions_of("changes", f"base={self._bases.latest() or 0}")
 
     def has_base(self) -> bool:
         """Whether the table was given rows to start from."""
@@ -128,30 +138,42 @@ class KeyedTable:
     def create_if_missing(self, rows: DataFrame) -> KeyedTable:
         """Start the table from ``rows`` instead of empty, unless an earlier run has done so."""
         if not self.has_base():
-            self._bases.write(rows.sortWithinPartitions(*self.keys))
+            self._bases.write(rows)
         return self
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        base = self._bases.read(self.schema) if self.has_base() else no_rows(self.spark, self.schema)
+    def read(self, wanted: WantedKeys | None = None) -> DataFrame:
+        """The current rows. With ``wanted`` values of the first key, any other rows may be missing or out of date."""
+        base = no_rows(self.spark, self.schema)
+        if self.has_base():
+            base = self._scan(self._bases, [self._bases.latest_folder()], wanted).select(*base.columns)
         paths = self._change_sets.since_marked(_SUMMARY)
         if not paths:
             return base
-        changes = self._newest_changes(paths)
+        changes = self._newest_changes(paths, wanted)
         return _join_on_values(base, changes.select(*self.keys), "left_anti").union(
             changes.where("NOT deleted").select(*base.columns)
         )
 
-    def _newest_changes(self, paths: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, deleted boolean, version int")
-        changes = reader.option("basePath", self._change_sets.path).parquet(*paths)
+    def _scan(self, versions: Versions, paths: Sequence[str], wanted: WantedKeys | None) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, deleted boolean, version int").options(basePath=versions.path)
+        if wanted is None:
+            return reader.parquet(*paths)
+        for path in set(paths).difference(self._indexes):
+            self._indexes[path] = None
+            if folders.size(self.spark, path) > _TINY_BYTES:
+                self._indexes[path] = LazyIndex(reader.parquet(path), self.keys[0], folders.child(path, "_index"))
+        tiny = [path for path in paths if self._indexes[path] is None]
+        scans = [self._indexes[path].near(wanted) for path in paths if path not in tiny]
+        return reduce(DataFrame.union, scans + ([reader.parquet(*tiny)] if tiny else []))
+
+    def _newest_changes(self, paths: Sequence[str], wanted: WantedKeys | None = None) -> DataFrame:
+        changes = self._scan(self._change_sets, paths, wanted)
         values = F.struct(*changes.drop(*self.keys, "version").columns)
         return changes.groupBy(*self.keys).agg(F.max_by(values, "version").alias("new")).select(*self.keys, "new.*")
 
     def rows_matching(self, wanted: DataFrame) -> DataFrame:
         """The current rows that agree with a row of ``wanted`` in all its columns, which include the first key."""
-        paths = self._change_sets.since_marked(_SUMMARY) + ([self._bases.latest_folder()] if self.has_base() else [])
-        return _join_on_values(narrowed(self.read(), paths, wanted, self.keys[0]), wanted.distinct(), "left_semi")
+        return _join_on_values(self.read(WantedKeys(wanted, self.keys[0])), wanted.distinct(), "left_semi")
 
     def merge(self, changes: DataFrame) -> DataFrame:
         """Replace the rows with these keys, or remove them where a column ``deleted`` is true.
@@ -166,9 +188,9 @@ class KeyedTable:
         if len(paths := change_sets.since_marked(_SUMMARY)) >= self.max_change_sets:
             base_bytes = folders.size(self.spark, self._bases.latest_folder()) if self.has_base() else 0
             if 4 * sum(folders.size(self.spark, path) for path in paths) >= base_bytes:
-                self._bases.write(self.read().orderBy(*self.keys))
+                self._bases.write(self.read().hint("rebalance"))
             else:
-                change_sets.write(self._newest_changes(paths).orderBy(*self.keys))
+                change_sets.write(self._newest_changes(paths))
                 folders.mark(self.spark, change_sets.latest_folder(), _SUMMARY)
         return written
 
@@ -179,12 +201,34 @@ def _join_on_values(rows: DataFrame, values: DataFrame, how: str) -> DataFrame:
     return rows.alias("rows").join(values.alias("others"), equal, how)
 
 
+class Journal:
+    """Small records, such as one per batch of a stream, each a numbered JSON file that appears whole or not at all."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._files = spark, folders.Series(spark, folder, suffix=".json")
+
+    def add(self, record: Mapping[str, Any]) -> None:
+        """Log a record and keep it."""
+        log.info("%s: %s", self._files.folder, json.dumps(record))
+        folders.write_json(self._spark, self._files.folder, self._files.next_name(), record)
+
+    def last(self) -> dict[str, Any]:
+        """The newest record; empty if there is none."""
+        number = self._files.last()
+        return folders.read_json(self._spark, self._files.path(number)) if number else {}
+
+    def __iter__(self) -> Iterator[dict[str, Any]]:
+        return (folders.read_json(self._spark, self._files.path(at + 1)) for at in range(self._files.last()))
+
+
 class Outputs:
     """The output folder of a job: ``out_dir``, or else a new folder under ``spark.checkpoint.dir``."""
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         self.spark = spark
         self.folder = str(out_dir) if out_dir else new_folder(spark, "output")
+        self._keyed_tables: dict[str, KeyedTable] = {}
+        self._journals: dict[tuple[str, ...], Journal] = {}
 
     def path(self, *names: str) -> str:
         """Path of an entry in the output folder."""
@@ -196,7 +240,11 @@ class Outputs:
 
     def keyed_table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
         """The table of current rows with this name."""
-        return KeyedTable(self.spark, self.path(name), schema, keys)
+        return self._keyed_tables.setdefault(name, KeyedTable(self.spark, self.path(name), schema, keys))
+
+    def journal(self, *names: str) -> Journal:
+        """The records under ``reports`` with this name."""
+        return self._journals.setdefault(names, Journal(self.spark, self.path("reports", *names)))
 
     def report(self, job: str, **figures: Any) -> None:
         """Log a job's figures and keep them as JSON under ``reports/<job>``."""

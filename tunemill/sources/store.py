@@ -4,24 +4,26 @@ Every appended row records where it came from, and an append leaves out the rows
 table has already. Each append can therefore be repeated on its own, and a load that stopped at any
 point, even with half its files in place, is finished by running it again.
 
-An append writes the folder ``load=N``. Every 16 loads are also written as one run sorted by key, every 16 such
-runs as a longer one, and so on, so a stream's batch opens few files and finds its keys in few of their pages.
+A small batch reads little of a large table. Appended rows are kept in indexed runs
+(:mod:`tunemill.sources.append_only`), and the keys of a table that was brought as input are indexed once, under
+``indexes`` in the output folder.
 """
 
 from __future__ import annotations
 
-import re
-from itertools import count
+import hashlib
+from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemill.scratch import write_measured
 from tunemill.sources import folders
+from tunemill.sources.append_only import MAX_PARTS, AppendOnlyTable, holds_only_loads
+from tunemill.sources.key_index import LazyIndex, WantedKeys
 from tunemill.sources.outputs import Outputs
-from tunemill.sources.pruning import narrowed
 from tunemill.sources.schemas import INPUT_TABLES, NATURAL_KEYS, STORED_COLUMNS
-from tunemill.sources.tables import DataDir, folder_list, locate, read_parts, table_path
+from tunemill.sources.tables import DataDir, folder_list, locate, read_paths, stack, table_path
 
 # ``source`` is a kind of response or a work list, and ``arrival_seq`` the order within it.
 _DELIVERY = {"source": "string", "arrival_seq": "bigint"}
@@ -31,6 +33,9 @@ _REQUEST = {**_DELIVERY, "key_id": "bigint", "page": "int", "reason": "string",
 
 STORING_ORDER = list(_ELEMENT)
 
+# A few absurd totals announce more jobs than 64 bits can count, and must not stop a stream.
+BACKLOG_COUNTS = {"n_responses": "bigint", "n_records": "bigint", "n_entities": "bigint", "jobs_left": "decimal(38, 0)"}
+
 APPENDED_COLUMNS = {
     **{name: {**INPUT_TABLES[name], **_ELEMENT} for name in STORED_COLUMNS},
     "fetch_log": {**_REQUEST, "total": "bigint", "fetched_at": "timestamp_ntz"},
@@ -38,54 +43,103 @@ APPENDED_COLUMNS = {
     "skipped_messages": {**_DELIVERY, "reason": "string", "message": "string"},
     "fetch_outcomes": {**_DELIVERY, "hour_start": "timestamp_ntz", "outcome": "string"},
     "queued_users": {**_DELIVERY, "user_id": "bigint", "song_id": "bigint", "fetched_at": "timestamp_ntz"},
+    "crawl_backlog": {**_DELIVERY, **BACKLOG_COUNTS},
 }
 
 _ORIGINS = {
+    **dict.fromkeys(APPENDED_COLUMNS, list(_DELIVERY)),
     **dict.fromkeys(STORED_COLUMNS, STORING_ORDER),
-    **dict.fromkeys(["fetch_log", "unusable_responses", "skipped_messages", "fetch_outcomes"], list(_DELIVERY)),
     "queued_users": [*_DELIVERY, "user_id"],
 }
 
-# The column by which a batch looks rows up, and by which runs are sorted.
-_KEYS = {
-    **dict.fromkeys(APPENDED_COLUMNS, "arrival_seq"),
-    **NATURAL_KEYS,
-    **dict.fromkeys(["user_song_relation", "queued_users"], "user_id"),
-    "fetch_log": "key_id",
-    "fetch_outcomes": "hour_start",
+# The columns that say whether a row is stored already. Tables are indexed by the first.
+KEY_COLUMNS = {
+    **dict.fromkeys(APPENDED_COLUMNS, ["arrival_seq"]),
+    **{name: [key] for name, key in NATURAL_KEYS.items()},
+    "user_song_relation": ["user_id", "song_id", "category"],
+    "queued_users": ["user_id"],
+    "fetch_log": ["key_id"],
+    "fetch_outcomes": ["hour_start"],
 }
 
-# Spark's readers skip this name, so whoever reads a table's folder directly sees each row once.
-_RUNS = "_sorted_runs"
+
+class _InputTable:
+    """A stored table that some other writer made. Its size, last id and index are worked out once and saved.
+
+    They are saved under a stamp of the table's files, so a job that starts after the table changed makes new ones.
+    """
+
+    def __init__(self, outputs: Outputs, name: str, path: str):
+        self._outputs, self._name, self._path = outputs, name, path
+
+    def read(self) -> DataFrame:
+        return read_paths(self._outputs.spark, [self._path], INPUT_TABLES[self._name])
+
+    @cached_property
+    def _folder(self) -> str:
+        stamp = repr((self._path, folders.stamp(self._outputs.spark, self._path)))
+        return self._outputs.path("indexes", self._name, hashlib.sha256(stamp.encode()).hexdigest()[:16])
+
+    @cached_property
+    def _figures(self) -> dict[str, int | None]:
+        spark, record = self._outputs.spark, "figures.json"
+        if not folders.exists(spark, folders.child(self._folder, record)):
+            figures = self.read().selectExpr("count(*) AS n_rows", "max(id) AS id").first().asDict()
+            folders.write_json(spark, self._folder, record, figures)
+        return folders.read_json(spark, folders.child(self._folder, record))
+
+    @cached_property
+    def keys(self) -> LazyIndex:
+        columns = KEY_COLUMNS[self._name]
+        return LazyIndex(self.read().select(*columns), columns[0], self._folder, self._figures["n_rows"])
+
+    def greatest(self, serial: str) -> int | None:
+        return self._figures[serial]
 
 
 class Store:
-    """Reads from the input folders, appends under the output folder, and has one writer at a time."""
+    """Reads from the input folders, appends under the output folder, and has one writer at a time.
+
+    Input tables that no load wrote must not change while a store is in use.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, loads_per_run: int = 16):
+    def __init__(self, spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, max_parts: int = MAX_PARTS):
         for folder in folder_list(data_dir):
             if not folders.exists(spark, folder):
                 raise FileNotFoundError(f"No input folder {folder}")
         self.spark = spark
         self.outputs = Outputs(spark, out_dir)
         self._folders = [*folder_list(data_dir), self.outputs.folder]
-        self._loads_per_run = max(loads_per_run, 2)
-        self._last_ids: dict[str, int] = {}
-
-    def table(self, name: str, near: DataFrame | None = None) -> DataFrame:
-        """A stored table with the rows appended to it. It is empty before the very first load.
-
-        With ``near``, rows may be left out unless their key occurs in that batch.
+        self._max_parts = max_parts
+        self._opened: dict[str, AppendOnlyTable | _InputTable] = {}
+
+    def table(self, name: str) -> DataFrame:
+        """A stored table with the rows appended to it. It is empty before the very first load."""
+        return stack(self.spark, [table.read() for table in self._tables(name)], INPUT_TABLES[name])
+
+    def keys(self, name: str, near: DataFrame) -> DataFrame:
+        """The ``KEY_COLUMNS`` of a stored table, at least of the rows whose first one occurs in the batch ``near``."""
+        columns = KEY_COLUMNS[name]
+        wanted = WantedKeys(near.where(F.col(columns[0]).isNotNull()), columns[0])
+        found = [
+            table.keys.near(wanted) if isinstance(table, _InputTable) else table.read(wanted)
+            for table in self._tables(name)
+        ]
+        return stack(self.spark, found, {column: INPUT_TABLES[name][column] for column in columns})
+
+    def history(self, name: str, near: DataFrame | None = None, since: int | None = None) -> DataFrame:
+        """Rows with their origins, from this output folder and from earlier ones given as input.
+
+        With ``near``, rows may be left out unless their key occurs in that batch. ``since`` is the lowest
+        ``arrival_seq`` wanted.
         """
-        return self._read(locate(self.spark, self._folders, name), name, INPUT_TABLES[name], near)
-
-    def history(self, name: str, near: DataFrame | None = None) -> DataFrame:
-        """Rows with their origins, from this output folder and from earlier ones given as input."""
-        return self._read(self._appended_paths(self._folders, name), name, APPENDED_COLUMNS[name], near)
+        wanted = None if near is None else WantedKeys(near, KEY_COLUMNS[name][0])
+        tables = [table for table in self._tables(name) if isinstance(table, AppendOnlyTable)]
+        return stack(self.spark, [table.read(wanted, arrival_seq=since) for table in tables], APPENDED_COLUMNS[name])
 
     def appended(self, name: str) -> DataFrame:
         """Rows with their origins, from this output folder alone."""
-        return self._read(self._appended_paths(self.outputs.folder, name), name, APPENDED_COLUMNS[name])
+        return self._own(name).read()
 
     def inserted(self, name: str) -> DataFrame:
         """The rows added to a stored table under this output folder, without serial numbers or origins."""
@@ -94,64 +148,29 @@ class Store:
     def append(self, name: str, rows: DataFrame, since: int | None = None) -> None:
         """Append the rows that are not there yet. Stored tables get serial numbers in storing order.
 
-        ``since`` is a lower bound of the rows' ``arrival_seq``; with it, older files are skipped by
-        their statistics when looking for repeats.
+        ``since`` is a lower bound of the rows' ``arrival_seq``; with it, older loads are not searched for repeats.
         """
-        path = table_path(self.outputs.folder, name)
-        if any(not entry.startswith("load=") for entry in folders.entries(self.spark, path)):
+        own = self._own(name)
+        fresh = rows.join(self.history(name, rows, since), _ORIGINS[name], "left_anti")
+        if name not in STORED_COLUMNS:
+            own.append(fresh.hint("rebalance"))
+            return
+        last_ids = (table.greatest("id") for table in self._tables(name))
+        last_id = max((known for known in last_ids if known is not None), default=0)
+        own.append(fresh.orderBy(*STORING_ORDER).withColumn("id", last_id + 1 + F.monotonically_increasing_id()))
+
+    def _open(self, name: str, path: str) -> AppendOnlyTable | _InputTable:
+        if path not in self._opened and holds_only_loads(self.spark, path):
+            columns, key = APPENDED_COLUMNS[name], KEY_COLUMNS[name][0]
+            serials = [serial for serial in ("id", "arrival_seq") if serial in columns]
+            self._opened[path] = AppendOnlyTable(self.spark, path, columns, key, serials, self._max_parts)
+        return self._opened.setdefault(path, _InputTable(self.outputs, name, path))
+
+    def _tables(self, name: str) -> Sequence[AppendOnlyTable | _InputTable]:
+        return [self._open(name, path) for path in locate(self.spark, self._folders, name)]
+
+    def _own(self, name: str) -> AppendOnlyTable:
+        path = folders.qualified(self.spark, table_path(self.outputs.folder, name))
+        if not isinstance(table := self._open(name, path), AppendOnlyTable):
             raise ValueError(f"{path} was not written by a load; choose another output folder.")
-        earlier = self.history(name)
-        if since is not None:
-            earlier = earlier.where(F.col("arrival_seq") >= since)
-        fresh = rows.join(earlier, _ORIGINS[name], "left_anti")
-
-        # Appending to a common folder would also commit the task output that a killed job left there.
-        number = max(self._loads(path).values(), default=0) + 1
-        folder = folders.child(path, f"load={number}")
-        if name in STORED_COLUMNS:
-            self._write_numbered(name, fresh, folder)
-        else:
-            fresh.hint("rebalance").select(*APPENDED_COLUMNS[name]).write.parquet(folder)
-        self._write_run(name, path, number)
-
-    def _write_numbered(self, name: str, rows: DataFrame, folder: str) -> None:
-        """Only a store's first append looks for the last id; later ones know it from the write before."""
-        last_id = self._last_ids.pop(name, None)
-        if last_id is None:
-            last_id = self.table(name).agg(F.max("id")).first()[0] or 0
-        numbered = rows.orderBy(*STORING_ORDER).withColumn("id", last_id + 1 + F.monotonically_increasing_id())
-        _, figures = write_measured(numbered.select(*APPENDED_COLUMNS[name]), folder, last_id=F.max("id"))
-        self._last_ids[name] = last_id if figures["last_id"] is None else figures["last_id"]
-
-    def _write_run(self, name: str, path: str, last: int) -> None:
-        """Write the longest run of loads that ends with load ``last``, if one does."""
-        length = next(self._loads_per_run**level for level in count() if last % self._loads_per_run ** (level + 1))
-        if length > 1:
-            first = last - length + 1
-            rows = read_parts(self.spark, [self._parts(path, first)], APPENDED_COLUMNS[name])
-            rows.orderBy(_KEYS[name], "arrival_seq").write.parquet(folders.child(path, _RUNS, f"{first}-{last}"))
-
-    def _loads(self, path: str) -> dict[str, int]:
-        """The load folders of a table with their numbers; 0 for one that is named otherwise."""
-        matches = (re.fullmatch(r"load=(?:(\d+)|.*)", entry) for entry in folders.entries(self.spark, path))
-        return {folders.child(path, match[0]): int(match[1] or 0) for match in matches if match}
-
-    def _parts(self, path: str, first_load: int = 0) -> list[str]:
-        """The fewest folders that hold a table's rows: finished runs, and the loads that no run covers."""
-        loads = {folder: number for folder, number in self._loads(path).items() if number >= first_load}
-        spans = (tuple(map(int, entry.split("-"))) for entry in folders.entries(self.spark, folders.child(path, _RUNS)))
-        runs, covered = [], set()
-        for first, last in sorted(spans, key=lambda span: span[0] - span[1]):
-            run = folders.child(path, _RUNS, f"{first}-{last}")
-            if first >= first_load and first not in covered and folders.is_complete(self.spark, run):
-                runs.append(run)
-                covered.update(range(first, last + 1))
-        return runs + [folder for folder, number in loads.items() if number not in covered] or [path]
-
-    def _read(self, paths: list[str], name: str, columns: dict[str, str], near: DataFrame | None = None) -> DataFrame:
-        parts = [self._parts(path) for path in paths]
-        rows = read_parts(self.spark, parts, columns)
-        return rows if near is None else narrowed(rows, [part for own in parts for part in own], near, _KEYS[name])
-
-    def _appended_paths(self, data_dir: DataDir, name: str) -> list[str]:
-        return [path for path in locate(self.spark, data_dir, name) if self._loads(path)]
+        return table

@@ -43,12 +43,16 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").where("false")
 
 
-def read_parts(spark: SparkSession, tables: Sequence[Sequence[str]], columns: Mapping[str, str]) -> DataFrame:
-    """The declared columns of several Parquet tables, each given by its paths, as one; none give no rows."""
+def read_paths(spark: SparkSession, paths: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
+    """The declared columns of several Parquet tables, as one."""
+    return stack(spark, [spark.read.schema(ddl(columns)).parquet(path) for path in paths], columns)
+
+
+def stack(spark: SparkSession, tables: Sequence[DataFrame], columns: Mapping[str, str]) -> DataFrame:
+    """These columns of several tables, as one; none give no rows."""
     if not tables:
         return no_rows(spark, ddl(columns))
-    parts = (spark.read.schema(ddl(columns)).parquet(*paths).select(*columns) for paths in tables)
-    return reduce(DataFrame.union, parts)
+    return reduce(DataFrame.union, (table.select(*columns) for table in tables))
 
 
 def read_table(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
@@ -56,4 +60,4 @@ def read_table(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
     paths = locate(spark, data_dir, name)
     if not paths:
         raise FileNotFoundError(f"No table {name}.parquet in {', '.join(folder_list(data_dir))}")
-    return read_parts(spark, [[path] for path in paths], INPUT_TABLES[name])
+    return read_paths(spark, paths, INPUT_TABLES[name])

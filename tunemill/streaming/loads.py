@@ -61,7 +61,7 @@ def start_user_frontier(landing: Landing) -> StreamingQuery:
         commenters = sightings.selectExpr("user_id", "arrival_seq", "song_id", "create_date AS fetched_at")
         with Workspace(store.spark) as workspace:
             seen, figures = workspace.measured(commenters, since=F.min("arrival_seq"))
-            ranked, queued = store.table(RELATION, near=seen), store.history("queued_users", near=seen)
+            ranked, queued = store.keys(RELATION, near=seen), store.history("queued_users", near=seen)
             known = ranked.select("user_id").union(queued.select("user_id"))
             new_users = absent_rows(seen, known, ["user_id"], ["arrival_seq"])
             store.append("queued_users", new_users.withColumn("source", F.lit(COMMENTS.name)), figures["since"])
