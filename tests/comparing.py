@@ -84,6 +84,20 @@ def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(result):
+    """The rows that each shuffle of a collected result wrote."""
+    steps = [result._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "Exchange":
+            yield step.metrics().apply("shuffleRecordsWritten").value()
+        if step.nodeName() == "AdaptiveSparkPlan":
+            steps.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            steps.append(step.plan())
+        steps += [step.children().apply(at) for at in range(step.children().size())]
+
+
 def assert_distributed(result):
     """No step pairs all rows, calls Python row by row, or sends a table through one task."""
     plan = physical_plan(result)

@@ -5,11 +5,12 @@ import random
 from itertools import combinations, combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_matches_sql, assert_same_rows, physical_plan
-from tests.made_up import cells, rank, rank_body, ranked, weekly_scores, write_tables
+from tests.comparing import assert_matches_sql, assert_same_rows, physical_plan, shuffled_rows
+from tests.made_up import cells, frame, rank, rank_body, ranked, weekly_scores, write_tables
 from tunemill.operators import neighbours, recommenders, thresholds
 from tunemill.operators.crowds import (
     all_pair_sums,
@@ -19,6 +20,9 @@ from tunemill.operators.crowds import (
     sums_between,
 )
 from tunemill.operators.meetings import DOT_PRODUCT, Sums, in_order
+from tunemill.operators.threshold_search import strongest_partners
+from tunemill.operators.tiles import Overlap
+from tunemill.operators.votes import correlation_votes
 from tunemill.plans import similarities, similarities_sql
 
 CROWD_SIZE = 6
@@ -86,14 +90,92 @@ def test_all_pair_sums(spark, seed):
 
 
 @on_two_matrices
-def test_correlated_rows(spark, seed):
+@pytest.mark.parametrize("tile_size", [16, 1024])
+def test_correlation_votes(spark, seed, tile_size):
     matrix, rows = crowded_matrix(spark, seed)
-    expected = []
-    for a, b in combinations(rows, 2):
-        x, y = np.array(shared(rows, a, b)).reshape(-1, 2).T
-        if len(x) * (x @ y) > x.sum() * y.sum():
-            expected.append((a, b, float(np.corrcoef(x, y)[0, 1])))
-    assert_same_rows(neighbours.correlated_rows(matrix, CROWD_SIZE), expected)
+    asked, expected = [(a, col) for a in [*rows, 999] for col in (0, 1, 2, 20, 30, 999)], []
+    for a in rows:
+        weights = {}
+        for b in rows.keys() - {a}:
+            x, y = np.array(shared(rows, a, b)).reshape(-1, 2).T
+            if len(x) * (x @ y) > x.sum() * y.sum():
+                weights[b] = np.corrcoef(x, y)[0, 1]
+        for col in (0, 1, 2, 20, 30):
+            if voters := [b for b in weights if col in rows[b]]:
+                departures = [rows[b][col] - np.mean(list(rows[b].values())) for b in voters]
+                shift = np.average(departures, weights=[weights[b] for b in voters])
+                expected.append((a, col, len(voters), float(shift)))
+    found = correlation_votes(matrix, frame(spark, "row_id bigint, col_id bigint", asked), tile_size, long_row=5)
+    assert_same_rows(found, expected)
+
+
+def test_votes_on_five_hits_shuffle_no_pairs_of_rows(spark):
+    matrix = cells(spark, with_five_hits(12_000))
+    found = correlation_votes(matrix.where("row_id % 5 != col_id"), matrix.where("row_id % 5 = col_id"))
+    n_votes = sum(row.n_voters for row in found.collect())
+    assert n_votes > 100_000
+    assert max(shuffled_rows(found)) < 3 * 12_000
+
+
+def test_sums_in_a_tile_equal_dense_products_in_popular_and_rare_columns():
+    rng = np.random.default_rng(0)
+    chances = [0.9, 0.5, *[0.02] * 300]
+    sides = [rng.integers(-9, 9, (height, 302)) * (rng.random((height, 302)) < chances) for height in (150, 220)]
+
+    def packed(side):
+        rows = [[{"col_id": col, "value": float(row[col])} for col in np.flatnonzero(row)] for row in side]
+        return pa.array([{"cells": row} for row in [rows[0], *rows]])[1:]
+
+    overlap = Overlap(*map(packed, sides))
+    for x_power, y_power in ((0, 0), (1, 0), (1, 1), (0, 2)):
+        x, y = ((side != 0) * side**power for side, power in zip(sides, (x_power, y_power)))
+        assert (overlap.sums(x_power, y_power) == x @ y.T).all()
+
+
+def with_twenty_hits(n_rows, values):
+    """Every row has 20 of 30 columns."""
+    rng = np.random.default_rng(n_rows)
+    return values(rng, (n_rows, 30)) * (rng.random((n_rows, 30)).argsort(axis=1) < 20)
+
+
+def skewed(rng, shape):
+    return np.ceil(rng.pareto(1.2, shape)).astype(int)
+
+
+def dense_cells(spark, dense):
+    return cells(spark, [(*at, int(dense[*at])) for at in np.argwhere(dense).tolist()])
+
+
+def strongest_by_brute_force(dense, k, itself):
+    products = dense.astype(float) @ dense.T
+    if not itself:
+        np.fill_diagonal(products, 0)
+    best = np.argsort(-products, axis=1, kind="stable")[:, :k].tolist()
+    return [(a, b, float(products[a, b]), place + 1) for a, own in enumerate(best) for place, b in enumerate(own)]
+
+
+def test_strongest_rows_with_twenty_crowded_columns_each(spark):
+    dense = with_twenty_hits(500, lambda rng, shape: rng.integers(1, 4, shape))
+    found = neighbours.strongest_rows(dense_cells(spark, dense), K, CROWD_SIZE).select("a", "b", "affinity", "place")
+    assert_same_rows(found, strongest_by_brute_force(dense, K, itself=False))
+
+
+def test_the_threshold_search_stops_at_once_where_all_values_tie(spark):
+    dense = np.ones((300, 20), int)
+    found = strongest_partners(dense_cells(spark, dense), 3, first_block=8, tile_size=64)
+    assert_same_rows(found.rows, strongest_by_brute_force(dense, 3, itself=True))
+    assert found.n_pairs == 300 * 20 * 8
+
+
+def test_pairs_scored_by_the_threshold_search_grow_about_as_the_rows_do_if_values_are_skewed(spark):
+    n_pairs = []
+    for n_rows in (1_500, 3_000):
+        dense = with_twenty_hits(n_rows, skewed)
+        found = strongest_partners(dense_cells(spark, dense), 11, first_block=16)
+        assert_same_rows(found.rows, strongest_by_brute_force(dense, 11, itself=True))
+        n_pairs.append(found.n_pairs)
+    assert n_pairs[1] < 2.5 * n_pairs[0]
+    assert n_pairs[1] < 0.03 * (np.count_nonzero(dense, axis=0) ** 2).sum()
 
 
 @on_two_matrices

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from tunemill.operators.meetings import Sums, in_order, meetings, meetings_of, own_meetings
 from tunemill.operators.skew import key_sizes, lookup_join, task_count, tiled_join
 from tunemill.operators.skyband import contending_pairs
+from tunemill.operators.threshold_search import strongest_partners
+from tunemill.operators.tiles import LONG_ROW
 from tunemill.scratch import materialize, materialize_measured
 
 # A column with more cells than this is crowded. The limit changes the cost, never the result.
@@ -34,7 +36,7 @@ class CrowdSplit:
     @classmethod
     def of(cls, cells: DataFrame, crowd_size: int = CROWD_SIZE) -> CrowdSplit:
         """Split the columns at ``crowd_size`` cells."""
-        ordinary, crowded, _ = _split_by_count(cells, "col_id", crowd_size)
+        ordinary, crowded, _ = split_by_count(cells, "col_id", crowd_size)
         return cls(ordinary, crowded)
 
     def sums(self, proposed: DataFrame, sums: Sums) -> DataFrame:
@@ -136,7 +138,7 @@ def pairs_sharing_two(cells: DataFrame, token: Column, row_size: int = CROWD_SIZ
     alike that combinations would match more often than single tokens.
     """
     tokens = cells.select("row_id", token.alias("token"))
-    short, long, n_long = _split_by_count(tokens, "row_id", row_size)
+    short, long, n_long = split_by_count(tokens, "row_id", row_size)
     listed = short.groupBy("row_id").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
     combinations = materialize(
         listed.select("row_id", "tokens", F.posexplode("tokens").alias("at", "first"))
@@ -153,10 +155,14 @@ def pairs_sharing_two(cells: DataFrame, token: Column, row_size: int = CROWD_SIZ
 def strong_pairs_sharing_two(cells: DataFrame, n_places: int) -> DataFrame:
     """Of the pairs sharing two columns, at least those in which ``b`` is among the ``n_places`` strongest for ``a``.
 
-    Values must be positive. Short rows meet only the contenders of their columns; long rows meet all.
+    Values must be positive. If all rows are short, each meets only the contenders of its sets of columns. Otherwise
+    they search down their columns. The few rows that are too long to be packed for that meet all others.
     """
-    short, long, n_long = _split_by_count(cells, "row_id", SHORT_ROW)
-    pairs = contending_pairs(short, n_places)
+    packable, long, n_long = split_by_count(cells, "row_id", LONG_ROW)
+    if packable.groupBy("row_id").count().where(F.col("count") > SHORT_ROW).isEmpty():
+        pairs = contending_pairs(packable, n_places)
+    else:
+        pairs = strongest_partners(packable, n_places).rows.select("a", "b")
     tokens = (rows.selectExpr("row_id", "col_id AS token") for rows in (long, cells))
     return pairs.union(_by_counting(*tokens)) if n_long else pairs
 
@@ -174,7 +180,7 @@ def _match_tokens(left: DataFrame, right: DataFrame) -> DataFrame:
     return joined.select("a", "b")
 
 
-def _split_by_count(rows: DataFrame, key: str, limit: int) -> tuple[DataFrame, DataFrame, int]:
+def split_by_count(rows: DataFrame, key: str, limit: int) -> tuple[DataFrame, DataFrame, int]:
     """The rows whose key has at most ``limit`` rows, the others, and the number of those."""
     large = rows.groupBy(key).count().where(F.col("count") > limit)
     marked, figures = materialize_measured(lookup_join(rows, large, key, "left"), n_large=F.count("count"))

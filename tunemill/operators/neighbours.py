@@ -22,7 +22,7 @@ from tunemill.functions.hashing import fingerprint
 from tunemill.operators.crowds import CROWD_SIZE, CrowdSplit, has_crowds, pairs_sharing_two, strong_pairs_sharing_two
 from tunemill.operators.meetings import Sums, both_ways, meetings, own_meetings
 from tunemill.operators.ordering import top_per_group
-from tunemill.operators.similarity import CORRELATION_SUMS, DISTANCE_SUMS, closeness, correlation
+from tunemill.operators.similarity import DISTANCE_SUMS, closeness
 from tunemill.operators.skew import lookup_join
 from tunemill.scratch import materialize, materialize_measured
 
@@ -107,16 +107,6 @@ def strongest_rows(cells: DataFrame, k: int, crowd_size: int = CROWD_SIZE) -> Da
     return _best_partners(cells, k, _AFFINITY, crowd_size)
 
 
-def correlated_rows(cells: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFrame:
-    """All pairs ``a < b`` with a positive Pearson ``correlation``, which takes two shared columns."""
-    if has_crowds(cells, crowd_size):
-        split = CrowdSplit.of(cells, crowd_size)
-        sums = split.sums(pairs_sharing_two(split.crowded, F.col("col_id"), crowd_size), CORRELATION_SUMS)
-    else:
-        sums = CORRELATION_SUMS.over(own_meetings(cells))
-    return sums.select("a", "b", correlation().alias("correlation")).where(F.col("correlation") > 0)
-
-
 def _best_partners(cells: DataFrame, k: int, measure: _Measure, crowd_size: int) -> DataFrame:
     if not has_crowds(cells, crowd_size):
         return measure.best(both_ways(measure.sums.over(own_meetings(cells))), k)

@@ -10,11 +10,11 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunemill.operators.meetings import both_ways, meetings_of
-from tunemill.operators.neighbours import correlated_rows, nearest_rows, strongest_rows
+from tunemill.operators.neighbours import nearest_rows, strongest_rows
 from tunemill.operators.ordering import number_rows, top_per_group
 from tunemill.operators.ratings import PAIR, by_song, by_user
 from tunemill.operators.skew import lookup_join, tiled_join
+from tunemill.operators.votes import correlation_votes
 from tunemill.scratch import materialize, materialize_measured
 from tunemill.sources.tables import one_row
 
@@ -132,15 +132,9 @@ def predict_from_correlations(training: DataFrame, wanted: DataFrame) -> DataFra
     The prediction is the user's mean score, moved by how far the positively correlated users who rated
     the song departed from their own means. It is null for a user without training ratings.
     """
-    means = materialize(training.groupBy("user_id").agg(F.avg("score").alias("mean_score")))
-    departures = lookup_join(training, means, "user_id").selectExpr(
-        "user_id AS row_id", "song_id AS col_id", "score - mean_score AS value"
-    )
-    asked = wanted.selectExpr("user_id AS row_id", "song_id AS col_id", "0D AS value")
-    votes = meetings_of(both_ways(correlated_rows(by_user(training))), asked, materialize(departures))
-    shifts = votes.groupBy(F.col("a").alias("user_id"), F.col("col_id").alias("song_id")).agg(
-        F.expr("sum(correlation * y) / sum(correlation)").alias("shift"), F.count("*").alias("n_neighbours")
-    )
+    means = training.groupBy("user_id").agg(F.avg("score").alias("mean_score"))
+    asked = wanted.selectExpr("user_id AS row_id", "song_id AS col_id")
+    shifts = correlation_votes(by_user(training), asked).toDF(*PAIR, "n_neighbours", "shift")
     return (
         lookup_join(wanted, means, "user_id", "left")
         .join(shifts, PAIR, "left")

@@ -21,6 +21,7 @@ from tunemill.scratch import materialize
 _ROWS_PER_PLACE = 4
 _ROWS_PER_PIECE = 2**16
 _ROWS_AT_ONCE = 256
+_THINNINGS = 2
 
 
 def contending_pairs(cells: DataFrame, n_places: int) -> DataFrame:
@@ -36,22 +37,27 @@ def contending_pairs(cells: DataFrame, n_places: int) -> DataFrame:
         .select("row_id", chosen["col_id"].alias("col_ids"), chosen["value"].alias("point"))
         .select("row_id", F.xxhash64("col_ids").alias("column_set"), "point")
     )
-    sizes = entries.groupBy("column_set").count().where(F.col("count") > _ROWS_PER_PLACE * n_places)
-    sized = lookup_join(entries, sizes, "column_set", "left")
-
-    # What a piece of a large set rules out is ruled out in the whole set too.
-    piece = F.pmod(F.xxhash64("row_id"), F.ceil(F.col("count") / _ROWS_PER_PIECE))
-    thinned = sized.where(F.col("count").isNotNull()).withColumn("piece", piece)
-    for keys in (["column_set", "piece"], ["column_set"]):
-        thinned = thinned.groupBy(*keys).applyInArrow(_skyband(n_places), thinned.schema)
-    contenders = sized.where(F.col("count").isNull()).union(thinned.drop("piece"))
+    # What a piece of a large set rules out is ruled out in the whole set too, so what is left can be thinned again.
+    contenders = entries
+    for _ in range(_THINNINGS):
+        contenders = materialize(_thinned(contenders, n_places))
     return tiled_join(
         entries.selectExpr("column_set", "row_id AS a"),
-        materialize(contenders.selectExpr("column_set", "row_id AS b")),
+        contenders.selectExpr("column_set", "row_id AS b"),
         ["column_set"],
     ).select("a", "b")
 
 
+def _thinned(entries: DataFrame, n_places: int) -> DataFrame:
+    """The skyband of each piece of each large set. Pieces are bounded even if opposed values rule nothing out."""
+    sizes = entries.groupBy("column_set").count().where(F.col("count") > _ROWS_PER_PLACE * n_places)
+    sized = lookup_join(entries, sizes, "column_set", "left")
+    pieced = sized.withColumn("piece", F.pmod(F.xxhash64("row_id"), F.ceil(F.col("count") / _ROWS_PER_PIECE)))
+    large = pieced.where(F.col("piece").isNotNull()).groupBy("column_set", "piece")
+    thinned = large.applyInArrow(_skyband(n_places), pieced.schema)
+    return pieced.where(F.col("piece").isNull()).union(thinned).select(*entries.columns)
+
+
 def _skyband(n_places: int) -> Callable[[pa.Table], pa.Table]:
     """The function that drops each row which ``n_places`` others beat, or equal with a smaller id."""
 
