@@ -158,6 +158,31 @@ def test_the_pruned_search_equals_scoring_every_song(spark):
     assert_same_rows(found, expected)
 
 
+def test_most_tiles_are_skipped_on_clustered_factors_of_equal_length(spark):
+    rng = np.random.default_rng(1)
+    tastes = rng.normal(size=(24, 16))
+
+    def around_tastes(n):
+        vectors = tastes[rng.integers(24, size=n)] + 0.15 * rng.normal(size=(n, 16))
+        return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+
+    users, songs = around_tastes(400), around_tastes(4_000)
+    users[0], songs[1] = 0, 0
+    heard = rng.random((400, 4_000)) < 0.01
+    model = factors.FactorModel(
+        frame(spark, "user_id bigint, features array<float>", enumerate(users.tolist())),
+        frame(spark, "song_id bigint, features array<float>", enumerate(songs.tolist())).selectExpr("*", "0D offset"),
+    )
+    heard_songs = frame(spark, "user_id bigint, song_id bigint", np.argwhere(heard).tolist())
+    found = retrieval.search_unheard(model, heard_songs, 10, tile_size=64)
+
+    preferences = np.where(heard, -np.inf, users.astype(float) @ songs.astype(float).T)
+    best = np.argsort(-preferences, axis=1, kind="stable")[:, :10]
+    expected = [(user, int(song), float(preferences[user, song]), at + 1) for (user, at), song in np.ndenumerate(best)]
+    assert_same_rows(found.rows, expected)
+    assert found.n_pairs < 0.15 * preferences.size
+
+
 def fitted(spark, dense, settings):
     triples = [(2**40 + user, song, int(score)) for (user, song), score in np.ndenumerate(dense) if score]
     ratings = frame(spark, "user_id bigint, song_id bigint, score int", triples)

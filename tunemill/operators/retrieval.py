@@ -2,123 +2,110 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, PandasCogroupedOps
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunemill.operators.cones import Shelves, factor_matrix, shelve
 from tunemill.operators.factors import FactorModel
 from tunemill.operators.ordering import number_rows, top_per_group
-from tunemill.operators.skew import lookup_join, task_count
-from tunemill.scratch import materialize, materialize_measured
+from tunemill.operators.skew import lookup_join
+from tunemill.operators.tiles import TILE_SIZE, Compared, Kernel, best_in_tile, map_tiles
+from tunemill.scratch import Workspace, materialize
+from tunemill.sources.tables import no_rows
 
-# Users and songs are scored in tiles of about this many of each.
-TILE_SIZE = 1024
-_WIDENING = 16
-_TILE = ["song_group", "user_group"]
-_LENGTH = "sqrt(aggregate(features, 0D, (sum, entry) -> sum + double(entry) * entry)) AS length"
+# The most shelves that a user visits in each of the first passes. The last pass takes all that are still in question.
+_FIRST_VISITS = (1, 16, 128)
+_USERS_AT_ONCE = 512
+_FOUND = "user_id bigint, song_id bigint, preference double"
+# Heard songs score minus infinity, so they do not reach this.
+_ANY_PREFERENCE = float(np.finfo(np.float64).min)
 
 
 def best_unheard(model: FactorModel, heard: DataFrame, k: int, tile_size: int = TILE_SIZE) -> DataFrame:
-    """For every user, exactly the ``k`` songs of greatest ``preference`` that are not among their ``heard`` ones.
+    """For every user, exactly the ``k`` songs of greatest ``preference`` that are not among their ``heard`` ones."""
+    return search_unheard(model, heard, k, tile_size).rows.select("user_id", "place", "song_id", "preference")
 
-    A preference is the song's offset plus a dot product, which is at most the product of the two lengths
-    (Teflioudi, Gemulla and Mykytiuk, 2015). Songs are therefore searched from the most promising down, in
-    widening passes, and a user leaves the search once no song further down could beat their k-th.
-    """
-    users = model.users.selectExpr("user_id", "features", _LENGTH, "double('-inf') AS to_beat")
-    searching, figures = materialize_measured(users, n_users=F.count("*"), usual_length=F.avg("length"))
-    promise = F.col("offset") + F.col("length") * F.lit(figures["usual_length"])
-    ordered = number_rows(model.songs.selectExpr("*", _LENGTH), [promise.desc(), "song_id"])
-    songs = ordered.rows.withColumn("song_group", F.floor(F.col("ix") / tile_size))
-    n_song_groups = math.ceil(ordered.sizes.total() / tile_size)
-    heard_lists = materialize(
-        lookup_join(heard.select("user_id", "song_id"), songs.select("song_id", "song_group"), "song_id")
-        .groupBy("user_id", "song_group")
-        .agg(F.collect_list("song_id").alias("heard"))
-    )
-
-    best, song_groups = None, range(1)
-    while True:
-        user_groups = range(max(math.ceil(figures["n_users"] / tile_size), 1))
-        tiles = _pair_up(searching, songs, heard_lists, user_groups, song_groups, rows_per_tile=tile_size * k)
-        found = tiles.applyInArrow(_tile_scorer(k), "user_id bigint, song_id bigint, preference double")
-        candidates = found if best is None else found.union(best.drop("place"))
-        best = materialize(top_per_group(candidates, ["user_id"], [F.desc("preference"), "song_id"], k))
-        if song_groups.stop >= n_song_groups:
-            break
-        undecided = _undecided(
-            searching, best.where(F.col("place") == k), songs.where(F.col("song_group") >= song_groups.stop)
-        )
-        searching, figures = materialize_measured(undecided, n_users=F.count("*"))
-        if not figures["n_users"]:
-            break
-        song_groups = range(song_groups.stop, min(song_groups.stop * _WIDENING, n_song_groups))
-    return best.select("user_id", "place", "song_id", "preference")
-
-
-def _undecided(users: DataFrame, last_places: DataFrame, songs_left: DataFrame) -> DataFrame:
-    """The users for whom a song not yet scored might beat the last on their list, which is ``to_beat``."""
-    offset, length = songs_left.agg(F.max("offset"), F.max("length")).first()
-    raised = users.join(last_places, "user_id", "left").withColumn("to_beat", F.coalesce("preference", "to_beat"))
-    return raised.where(F.col("to_beat") < offset + length * F.col("length")).select(*users.columns)
-
-
-def _pair_up(
-    users: DataFrame,
-    songs: DataFrame,
-    heard_lists: DataFrame,
-    user_groups: range,
-    song_groups: range,
-    rows_per_tile: int,
-) -> PandasCogroupedOps:
-    """Bring each group of users together with each of the given groups of songs."""
-
-    def each(groups: range) -> Column:
-        return F.explode(F.sequence(F.lit(groups.start).cast("bigint"), F.lit(groups.stop - 1)))
-
-    user_side = (
-        users.withColumn("user_group", F.pmod(F.xxhash64("user_id"), F.lit(len(user_groups))))
-        .withColumn("song_group", each(song_groups))
-        .join(heard_lists, ["user_id", "song_group"], "left")
-        .select(*_TILE, "user_id", "features", "to_beat", "heard")
-    )
-    song_side = (
-        songs.where(F.col("song_group").between(song_groups.start, song_groups.stop - 1))
-        .withColumn("user_group", each(user_groups))
-        .select(*_TILE, "song_id", "features", "offset")
-    )
-    n_tasks = task_count(users.sparkSession, len(user_groups) * len(song_groups) * rows_per_tile)
-    grouped_users, grouped_songs = (
-        side.repartition(n_tasks, *_TILE).groupBy(*_TILE) for side in (user_side, song_side)
-    )
-    return grouped_users.cogroup(grouped_songs)
 
+def search_unheard(model: FactorModel, heard: DataFrame, k: int, tile_size: int = TILE_SIZE) -> Compared:
+    """The lists of :func:`best_unheard`, with the number of pairs of user and song that had to be scored.
 
-def _tile_scorer(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    A preference is the song's offset plus a dot product. Users visit the shelves of :mod:`tunemill.operators.cones`
+    from the most promising down, in widening passes, and pass over each shelf whose bound is below their k-th song.
+    """
+    n_songs = model.songs.count()
+    if not n_songs:
+        return Compared(no_rows(heard.sparkSession, f"{_FOUND}, place int"), 0)
+    length = F.expr("sqrt(aggregate(features, 0D, (sum, entry) -> sum + double(entry) * entry))")
+    songs, shelves = shelve(model.songs, n_songs, model.users.agg(F.avg(length)).first()[0] or 0.0, tile_size)
+    offered = songs.selectExpr("shelf", "song_id AS row_id", "features", "offset", "1 AS weight")
+    quotas = [*(quota for quota in _FIRST_VISITS if quota < len(shelves.numbers)), len(shelves.numbers)]
+
+    with Workspace(heard.sparkSession) as workspace:
+        heard_lists = workspace.table(
+            lookup_join(heard.select("user_id", "song_id"), songs.select("song_id", "shelf"), "song_id")
+            .groupBy("user_id", "shelf")
+            .agg(F.collect_list("song_id").alias("heard"))
+        )
+        start = {"to_reach": F.lit(_ANY_PREFERENCE), "visited": F.array().cast("array<bigint>")}
+        searching, best, n_pairs = model.users.select("user_id", "features").withColumns(start), None, 0
+        for quota in quotas:
+            routed = searching.withColumn("next", _next_shelves(shelves, quota))
+            routed, figures = workspace.measured(routed, n_visits=F.sum(F.size("next")))
+            if best is not None and not figures["n_visits"]:
+                break
+            visits = routed.withColumn("shelf", F.explode("next")).join(heard_lists, ["user_id", "shelf"], "left")
+            visitors = visits.selectExpr("shelf", "user_id AS row_id", "features", "to_reach", "heard", "1 AS weight")
+            scored = map_tiles(visitors, offered, "shelf", _tile_scorer(k), _FOUND, tile_size)
+            candidates = scored.rows if best is None else scored.rows.union(best.drop("place"))
+            best = workspace.table(top_per_group(candidates, ["user_id"], [F.desc("preference"), "song_id"], k))
+            n_pairs += scored.n_pairs
+            raised = routed.where(F.size("next") == quota).join(best.where(F.col("place") == k), "user_id", "left")
+            searching = raised.selectExpr(
+                "user_id", "features", "coalesce(preference, to_reach) AS to_reach", "concat(visited, next) AS visited"
+            )
+        return Compared(workspace.keep(best), n_pairs)
+
+
+def _next_shelves(shelves: Shelves, quota: int) -> Column:
+    """A user's most promising shelves, up to the quota, among those not ``visited`` whose bound is ``to_reach``."""
+
+    def choose(features: pa.Array, to_reach: pa.Array, visited: pa.Array) -> pa.Array:
+        bounds, on_axis = shelves.prospects(factor_matrix(features))
+        is_open = bounds >= to_reach.to_numpy()[:, None]
+        visitors = np.repeat(np.arange(len(visited)), visited.value_lengths().to_numpy())
+        is_open[visitors, np.searchsorted(shelves.numbers, visited.flatten().to_numpy())] = False
+        chosen = np.argpartition(np.where(is_open, -(bounds + on_axis), np.inf), quota - 1, axis=1)[:, :quota]
+        is_taken = np.take_along_axis(is_open, chosen, axis=1)
+        offsets = np.append(0, is_taken.sum(axis=1).cumsum()).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, shelves.numbers[chosen[is_taken]])
+
+    @F.arrow_udf("array<bigint>")
+    def next_shelves(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for users in batches:
+            for start in range(0, len(users), _USERS_AT_ONCE):
+                yield choose(*users[start : start + _USERS_AT_ONCE].flatten())
+
+    return next_shelves(F.struct("features", "to_reach", "visited"))
+
+
+def _tile_scorer(k: int) -> Kernel:
     """The function that finds each user's ``k`` best unheard songs within a tile."""
 
-    def factors(table: pa.Table) -> np.ndarray:
-        return table["features"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(table), -1)
-
-    def score(users: pa.Table, songs: pa.Table) -> pa.Table:
-        songs = songs.sort_by("song_id")
-        user_ids, to_beat = users["user_id"].to_numpy(), users["to_beat"].to_numpy()
-        song_ids = songs["song_id"].to_numpy()
-        if not len(users) or not len(songs):
-            return pa.table({"user_id": user_ids[:0], "song_id": song_ids[:0], "preference": np.empty(0)})
-        scores = factors(users) @ factors(songs).T + songs["offset"].to_numpy()
-        heard = users["heard"].combine_chunks()
-        scores[heard.value_parent_indices().to_numpy(), np.searchsorted(song_ids, heard.flatten().to_numpy())] = -np.inf
-
-        gaining = np.flatnonzero(scores.max(axis=1) > to_beat)
-        columns = np.argpartition(-scores[gaining], min(k, len(songs)) - 1, axis=1)[:, :k]
-        rows, columns = np.repeat(gaining, columns.shape[1]), columns.ravel()
-        top = pa.table({"user_id": user_ids[rows], "song_id": song_ids[columns], "preference": scores[rows, columns]})
-        return top.filter(scores[rows, columns] > to_beat[rows])
+    def score(_: int, users: pa.StructArray, songs: pa.StructArray) -> dict[str, np.ndarray]:
+        songs, heard = songs.sort(by="row_id"), users.field("heard")
+        user_ids, song_ids = (side.field("row_id").to_numpy() for side in (users, songs))
+        scores = factor_matrix(users.field("features")) @ factor_matrix(songs.field("features")).T
+        scores += songs.field("offset").to_numpy()
+        heard_ids = heard.flatten().to_numpy()
+        listeners = np.repeat(np.arange(len(users)), heard.value_lengths().fill_null(0).to_numpy())
+        is_here = np.isin(heard_ids, song_ids)
+        scores[listeners[is_here], np.searchsorted(song_ids, heard_ids[is_here])] = -np.inf
+        rows, columns = best_in_tile(scores, song_ids, k, users.field("to_reach").to_numpy())
+        return {"user_id": user_ids[rows], "song_id": song_ids[columns], "preference": scores[rows, columns]}
 
     return score
 
