@@ -188,23 +188,3 @@ def _modularity(settled: DataFrame, n_links: int | None) -> float:
     inside, all_links = (F.sum(name) / n_links for name in ("n_inside", "degree"))
     gains = settled.groupBy("label").agg((inside - all_links * all_links).alias("gain"))
     return gains.agg(F.sum("gain")).first()[0] or 0.0
-
-
-def dense_core(cells: DataFrame, min_cells: int) -> DataFrame:
-    """The largest set of a matrix's cells in which every row and every column has at least ``min_cells``.
-
-    Each pass drops the rows and columns that are too short, which may leave others too short for the next.
-    """
-    keys = ("row_id", "col_id")
-    hot = {key: HotKeys.of(cells, key) for key in keys}
-    n_before = hot["row_id"].n_rows
-    with Workspace(cells.sparkSession) as workspace:
-        while True:
-            kept = cells
-            for key in keys:
-                too_short = cells.groupBy(key).count().where(F.col("count") < min_cells)
-                kept = lookup_join(kept, too_short.select(key), key, "left_anti", hot[key])
-            cells, figures = workspace.advance(kept.select(*cells.columns), n_cells=F.count("*"))
-            if figures["n_cells"] == n_before:
-                return workspace.keep(cells)
-            n_before = figures["n_cells"]

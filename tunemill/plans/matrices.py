@@ -7,7 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemill.operators import graphs, matrix, ratings, records, similarity
+from tunemill.operators import matrix, peeling, ratings, records, similarity
 from tunemill.operators.matrix import SONG, USER
 from tunemill.operators.responses import RANKS, usable
 from tunemill.operators.skew import HotKeys, lookup_join
@@ -42,32 +42,50 @@ def id_index_json(spark: SparkSession, data_dir: DataDir, out_dir: str | None =
     return matrix_files.load_index_json(spark, folder)
 
 
-def rating_matrix_build(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
-    """Save the weekly matrix in compressed rows, with users and songs numbered by first appearance.
-
-    Returns the saved matrix with one row per user. A user whose scores are all 0 keeps an empty row.
-    """
-    weekly = ratings.category_rows(inputs.relation(spark, data_dir))
+def save_rating_matrix(relation: DataFrame, outputs: Outputs) -> str:
+    """Save a relation's weekly matrix with its user and song lists as the next ``rating_matrix``; returns where."""
+    spark, weekly = outputs.spark, ratings.category_rows(relation)
     index, (scores, figures) = run_together(
         spark,
         partial(matrix.index_by_appearance, weekly, ["id"]),
-        partial(materialize_measured, inputs.ratings(spark, data_dir), n_cells=F.count("*")),
+        partial(materialize_measured, ratings.current_ratings(relation), n_cells=F.count("*")),
     )
     shape = Shape(index.sizes[USER], index.sizes[SONG], figures["n_cells"])
     segments = matrix.compress_rows(matrix.to_cells(scores, index.rows), shape.n_rows)
 
-    saved = Outputs(spark, out_dir).versions("rating_matrix")
+    saved = outputs.versions("rating_matrix")
     folder = saved.next_folder()
-    index_folder = folders.child(folder, "index")
     run_together(
         spark,
         partial(matrix_files.save_compressed_rows, segments, shape, folder),
-        partial(matrix_files.save_index_json, index.rows, index_folder),
+        partial(matrix_files.save_index_json, index.rows, folders.child(folder, "index")),
     )
     saved.mark_complete(folder)
+    return folder
+
+
+def _saved_list(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    return matrix.entries_of(matrix_files.load_index_json(spark, folders.child(folder, "index")), kind)
+
 
+def saved_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """The cells of a saved matrix as ``user_id``, ``song_id`` and ``score``; an id that its lists lack is null."""
+    segments, shape = matrix_files.load_compressed_rows(spark, folder)
+    named = cells = matrix.expand_rows(segments).withColumnsRenamed({"row_ix": "user_ix", "col_ix": "song_ix"})
+    for kind in (SONG, USER):
+        hot = HotKeys.of(cells, f"{kind}_ix", shape.n_cells)
+        named = lookup_join(named, _saved_list(spark, folder, kind), f"{kind}_ix", "left", hot)
+    return named.select(*ratings.PAIR, "score")
+
+
+def rating_matrix_build(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
+    """Save the weekly matrix in compressed rows, with users and songs numbered by first appearance.
+
+    Returns the saved matrix with one row per user. A user whose scores are all 0 keeps an empty row.
+    """
+    folder = save_rating_matrix(inputs.relation(spark, data_dir), Outputs(spark, out_dir))
     rows = matrix.whole_rows(matrix_files.load_compressed_rows(spark, folder)[0])
-    users = matrix.entries_of(matrix_files.load_index_json(spark, index_folder), USER)
+    users = _saved_list(spark, folder, USER)
     return users.join(rows.withColumnsRenamed({"row_ix": "user_ix", "col_ixs": "song_ixs"}), "user_ix")
 
 
@@ -162,12 +180,9 @@ def matrix_stats(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 def rating_matrix_core(spark: SparkSession, data_dir: DataDir, *, min_ratings: int = 5) -> DataFrame:
     """The dense core of the ratings, in which every user and every song has enough of them to be compared."""
-    core = counted = graphs.dense_core(ratings.by_user(materialize(inputs.ratings(spark, data_dir))), min_ratings)
-    for key, name in (("row_id", "n_user_songs"), ("col_id", "n_song_users")):
-        counted = lookup_join(counted, core.groupBy(key).agg(F.count("*").alias(name)), key, hot=HotKeys.of(core, key))
-    return counted.selectExpr(
-        "row_id AS user_id", "col_id AS song_id", "int(value) AS score", "n_user_songs", "n_song_users"
-    )
+    core = peeling.dense_core(ratings.by_user(materialize(inputs.ratings(spark, data_dir))), min_ratings)
+    named = core.toDF("user_id", "song_id", "score", "n_user_songs", "n_song_users")
+    return named.withColumn("score", F.col("score").cast("int"))
 
 
 def user_vector_stats(spark: SparkSession, data_dir: DataDir) -> DataFrame:
