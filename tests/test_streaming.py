@@ -2,6 +2,7 @@
 
 import os
 import time
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,7 +11,7 @@ from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.made_up import comment, comment_body, comment_page, hours, rank, rank_body, ranked, write_table
 from tunemill.operators.responses import COMMENTS, RANKS
 from tunemill.sources.store import Store
-from tunemill.streaming import loads, loads_sql, monitors
+from tunemill.streaming import backlog, loads, loads_sql, monitors
 from tunemill.streaming.landing import Landing
 
 
@@ -138,3 +139,45 @@ def test_a_backfill_takes_several_batches_and_can_be_repeated(spark, odd_dir, tm
             loads.stream_user_frontier(spark, odd_dir, tmp_path), odd_dir, loads_sql.STREAM_USER_FRONTIER
         )
         assert len(list((tmp_path / "checkpoints" / "user_frontier" / "commits").glob("[0-9]*"))) == 3
+
+
+def test_each_batch_is_reported_once_whether_it_failed_before_or_after_its_report(spark, empty_dir):
+    store = Store(spark, empty_dir)
+    pages = [comment_page(seq, comment_body([comment(seq, seq)])) for seq in range(3)]
+    deliver(store, loads.start_user_frontier, COMMENTS, pages[:2], twice=True)
+    # Without its commit, Spark repeats a batch that was reported already.
+    for commit in Path(store.outputs.path("checkpoints", "user_frontier", "commits")).iterdir():
+        commit.unlink()
+    deliver(store, loads.start_user_frontier, COMMENTS, pages[2:])
+    reports = list(Landing(store, "").batches("user_frontier"))
+    assert [(report["batch_id"], report["n_rows"]) for report in reports] == [(0, 2), (1, 1)]
+    assert all(report["seconds"] > 0 and report["query_id"] for report in reports)
+
+
+def test_the_backlog_is_counted_once_across_a_failure_and_repeated_deliveries(spark, empty_dir, tmp_path):
+    class FailsBeforeLoading(Landing):
+        def start(self, name, stream, handle, mode="append"):
+            return super().start(name, stream, lambda batch: 1 / 0, mode)
+
+    store = Store(spark, empty_dir, tmp_path)
+    landing = Landing(store, store.outputs.path("arrivals"))
+    first = comment_page(1, comment_body([comment(1, 5), comment(2, 5)], total=41))
+    write_table(f"{landing.path(RANKS)}/1.parquet", RANKS.table, [rank(1, "", status=503)])
+    deliver(store, backlog.start_crawl_backlog, COMMENTS, [first, comment_page(2, "", page=2, status=503)], twice=True)
+
+    second_page = comment_page(4, comment_body([comment(2, 5), comment(3, 6)]), page=2)
+    write_table(f"{landing.path(COMMENTS)}/4.parquet", COMMENTS.table, [first, second_page])
+    write_table(f"{landing.path(RANKS)}/2.parquet", RANKS.table, [rank(2, rank_body([ranked(7)]))] * 2)
+    with pytest.raises(StreamingQueryException):
+        FailsBeforeLoading(store, landing.folder).run(backlog.start_crawl_backlog)
+    Landing(Store(spark, empty_dir, tmp_path), landing.folder).run(backlog.start_crawl_backlog)
+
+    expected = [("comment", 1, 1, 2, 1, 3), ("comment", 2, 2, 2, 1, 3), ("comment", 4, 3, 3, 2, 2)]
+    assert_same_rows(store.appended(backlog.BACKLOG), [*expected, ("rank", 1, 1, 0, 0, 1), ("rank", 2, 2, 2, 1, 0)])
+    added = [[list(own.values()) for own in report["added"].values()] for report in landing.batches(backlog.BACKLOG)]
+    assert added == [[[2, 2, 1, 3], [1, 0, 0, 1]], [[1, 1, 1, -1], [1, 2, 1, -1]]]
+    failure, success = landing.stops()
+    assert failure["failed"]
+    assert success["milliseconds"]["triggerExecution"] > 0
+    for stop, left in ((failure, [(3, 1), (1, 1)]), (success, [(2, 0), (0, 0)])):
+        assert [(own["jobs_left"], own["not_loaded"]) for own in stop[backlog.BACKLOG].values()] == left

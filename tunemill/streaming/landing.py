@@ -6,10 +6,13 @@ move finished Parquet files in the order of ``arrival_seq``.
 
 from __future__ import annotations
 
+import logging
+import time
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -17,11 +20,15 @@ from pyspark.sql.streaming import StreamingQuery
 from tunemill.operators.responses import ResponseKind, arrival_range
 from tunemill.session import run_together
 from tunemill.sources import folders
+from tunemill.sources.outputs import Journal
 from tunemill.sources.schemas import INPUT_TABLES, ddl
 from tunemill.sources.store import Store
 from tunemill.sources.tables import DataDir, read_table
 
+log = logging.getLogger(__name__)
+
 BACKFILL_BATCHES = 3
+_SECONDS_BETWEEN_SIGNS_OF_LIFE = 60
 
 # A file that is moved in keeps its modification time, and by default Spark passes over one that is a week old.
 _SOURCE_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "365000d"}
@@ -31,13 +38,15 @@ _SOURCE_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "365000d"}
 class Landing:
     """A landing area, and the store that its streams read from and write to.
 
-    Without an ``interval`` such as '1 minute', a stream takes what has landed and stops.
+    Without an ``interval`` such as '1 minute', a stream takes what has landed and stops. ``at_stop`` holds, by name,
+    the functions whose figures :meth:`run` adds to its last report.
     """
 
     store: Store
     folder: str
     interval: str | None = None
     max_files_per_batch: int | None = None
+    at_stop: dict[str, Callable[[], Mapping[str, Any]]] = field(default_factory=dict)
 
     def path(self, kind: ResponseKind) -> str:
         """Where responses of this kind land."""
@@ -51,22 +60,67 @@ class Landing:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         return reader.parquet(self.path(kind))
 
+    def landed(self, kind: ResponseKind) -> DataFrame:
+        """All responses of this kind that have landed so far."""
+        reader = self.store.spark.read.schema(ddl(INPUT_TABLES[kind.table]))
+        return reader.parquet(self.path(kind), recursiveFileLookup=True)
+
+    def batches(self, name: str) -> Journal:
+        """One report per finished batch of a stream: its ``batch_id``, input ``n_rows``, ``seconds`` and more."""
+        return self.store.outputs.journal("batches", name)
+
+    def stops(self) -> Journal:
+        """One report for each time that a stream under :meth:`run` ended."""
+        return self.store.outputs.journal("stops")
+
     def start(
-        self, name: str, stream: DataFrame, handle: Callable[[DataFrame], object], mode: str = "append"
+        self,
+        name: str,
+        stream: DataFrame,
+        handle: Callable[[DataFrame], Mapping[str, Any] | None],
+        mode: str = "append",
     ) -> StreamingQuery:
         """Pass each batch to ``handle``, resuming from the checkpoint kept under ``name`` in the output folder.
 
-        Spark repeats the last batch after a failure, so ``handle`` must be safe to repeat.
+        Spark repeats the last batch after a failure, so ``handle`` must be safe to repeat. Any figures that it returns
+        go into the batch's report. That is written before Spark records the batch as done, and only once, whereas a
+        progress event is sent afterwards and is lost if the driver dies in between.
         """
+        reports = self.batches(name)
+
+        def handle_and_report(batch: DataFrame, batch_id: int) -> None:
+            started = time.monotonic()
+            query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            identity, figures = {"query_id": query_id, "batch_id": batch_id}, handle(batch) or {}
+            if not identity.items() <= reports.last().items():
+                reports.add({**identity, "n_rows": batch.count(), "seconds": time.monotonic() - started, **figures})
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             stream.writeStream.outputMode(mode)
-            .foreachBatch(lambda batch, _: handle(batch))
+            .foreachBatch(handle_and_report)
             .option("checkpointLocation", self.store.outputs.path("checkpoints", name))
             .trigger(**trigger)
             .start()
         )
 
+    def run(self, start: Callable[[Landing], StreamingQuery]) -> None:
+        """Run a stream until it ends, fails or is interrupted, logging its progress, and then report how it stopped."""
+        query = start(self)
+        try:
+            while not query.awaitTermination(_SECONDS_BETWEEN_SIGNS_OF_LIFE):
+                log.info("%s; last trigger: %s", query.status["message"], _last_trigger(query))
+        finally:
+            query.stop()
+            ending = {"query_id": query.id, "failed": query.exception() is not None, **_last_trigger(query)}
+            self.stops().add(ending | {name: figures() for name, figures in self.at_stop.items()})
+
+
+def _last_trigger(query: StreamingQuery) -> dict[str, Any]:
+    """Spark's own timing of the last batch, which includes listing the landing area and writing the checkpoint."""
+    progress = query.lastProgress
+    return {} if progress is None else {"batch_id": progress.batchId, "milliseconds": dict(progress.durationMs)}
+
 
 def backfill(
     store: Store,
@@ -91,13 +145,11 @@ def backfill(
             staged = folders.child(staging, kind.table, f"batch={batch}")
             if folders.exists(store.spark, staged):
                 folders.move(store.spark, staged, folders.child(landing.path(kind), f"backfill-{uuid.uuid4().hex}"))
-        start(landing).awaitTermination()
+        landing.run(start)
 
 
 def _stage(responses: DataFrame, landing: Landing, kind: ResponseKind, staging: str, n_batches: int) -> None:
-    spark = responses.sparkSession
-    if folders.entries(spark, landing.path(kind)):
-        landed = spark.read.schema("arrival_seq bigint").parquet(landing.path(kind), recursiveFileLookup=True)
-        responses = responses.join(landed.distinct(), "arrival_seq", "left_anti")
+    if folders.entries(responses.sparkSession, landing.path(kind)):
+        responses = responses.join(landing.landed(kind).select("arrival_seq").distinct(), "arrival_seq", "left_anti")
     batched = responses.withColumn("batch", arrival_range(responses, n_batches))
     batched.write.partitionBy("batch").parquet(folders.child(staging, kind.table))
