@@ -8,6 +8,8 @@ from tests.comparing import assert_distributed, assert_matches_sql, checking_wri
 from tunemill.plans import (
     loads,
     loads_sql,
+    lookups,
+    lookups_sql,
     matching,
     matching_sql,
     matrices,
@@ -16,6 +18,8 @@ from tunemill.plans import (
     networks_sql,
     planning,
     planning_sql,
+    release,
+    release_sql,
     reports,
     reports_sql,
     responses,
@@ -25,11 +29,14 @@ from tunemill.plans import (
     upkeep,
     upkeep_sql,
 )
+from tunemill.streaming import backlog, backlog_sql, monitors, monitors_sql
 from tunemill.streaming import loads as stream_loads
 from tunemill.streaming import loads_sql as stream_loads_sql
-from tunemill.streaming import monitors, monitors_sql
 
 STATEMENTS = {
+    backlog.stream_crawl_backlog: backlog_sql.STREAM_CRAWL_BACKLOG,
+    release.recommendation_release: release_sql.RECOMMENDATION_RELEASE,
+    lookups.stored_key_lookup: lookups_sql.STORED_KEY_LOOKUP,
     loads.comment_load: loads_sql.COMMENT_LOAD,
     loads.commenter_load: loads_sql.COMMENTER_LOAD,
     loads.rank_load: loads_sql.RANK_LOAD,

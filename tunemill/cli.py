@@ -14,11 +14,13 @@ from pyspark.sql import SparkSession
 from tunemill.operators.skew import MAX_TASKS
 from tunemill.plans import (
     loads,
+    lookups,
     matching,
     matrices,
     models,
     networks,
     planning,
+    release,
     reports,
     responses,
     similarities,
@@ -31,8 +33,8 @@ from tunemill.sources.outputs import Outputs
 from tunemill.sources.schemas import INPUT_TABLES
 from tunemill.sources.store import Store
 from tunemill.sources.tables import DataDir, locate
+from tunemill.streaming import backlog, monitors
 from tunemill.streaming import loads as stream_loads
-from tunemill.streaming import monitors
 from tunemill.streaming.landing import Landing
 
 log = logging.getLogger(__name__)
@@ -48,11 +50,14 @@ _MODULES = (
     similarities,
     matching,
     upkeep,
+    lookups,
+    release,
     reports,
     networks,
     models,
     stream_loads,
     monitors,
+    backlog,
 )
 
 
@@ -121,7 +126,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if arguments.command in STREAMS:
         store = Store(spark, arguments.input, arguments.output)
         landing = Landing(store, arguments.landing, arguments.interval, arguments.max_files_per_batch)
-        STREAMS[arguments.command](landing).awaitTermination()
+        landing.run(STREAMS[arguments.command])
         return
     job = JOBS[arguments.command]
     options = {option.name: getattr(arguments, option.name) for option in _options(job)}
