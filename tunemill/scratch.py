@@ -12,6 +12,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 
 from tunemill.sources import folders
 
+_FREES_SHUFFLE_FILES = ContextVar("frees_shuffle_files", default=False)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a session in a single process may leave it unset."""
@@ -151,8 +154,24 @@ class Workspace:
         return paths
 
 
+@contextmanager
+def freeing_shuffle_files() -> Iterator[None]:
+    """Let the operators called in this block, or decorated function, free their shuffle files between steps.
+
+    That keeps the disk in use to about one step's worth, but forces garbage collections, which pause every job on
+    the driver. It suits an application of its own, not a shared one.
+    """
+    token = _FREES_SHUFFLE_FILES.set(True)
+    try:
+        yield
+    finally:
+        _FREES_SHUFFLE_FILES.reset(token)
+
+
 def free_shuffle_files(spark: SparkSession) -> None:
-    """Let Spark drop the shuffle files of finished jobs, which it does only after a garbage collection."""
+    """Within :func:`freeing_shuffle_files`, have Spark drop the shuffle files of finished jobs; else do nothing."""
+    if not _FREES_SHUFFLE_FILES.get():
+        return
     # Spark's listeners hold on to the last query until they hear of another.
     spark.range(1, numPartitions=1).collect()
     gc.collect()
