@@ -1,7 +1,8 @@
 """From raw documents to a tokenized training mix: ``python corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER``.
 
 Every stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the last return
-the columns that they were given, extra ones included, and an empty table passes through every stage.
+the columns that they were given, extra ones included, and an empty table passes through every stage. No stage
+cuts or skips a very long text: it is scored, compared, counted and tokenized whole, and must fit in one task's memory.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from tunemill.llm.jaccard_join import drop_near_duplicates
 from tunemill.llm.line_dedup import dedup_lines
 from tunemill.llm.mixing import mix_sources
 from tunemill.llm.quality import keep_good
-from tunemill.scratch import Workspace, free_shuffle_files
+from tunemill.scratch import Workspace, free_shuffle_files, freeing_shuffle_files
 from tunemill.session import build_session
 
 
@@ -25,6 +26,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return keep_good(docs, jobs.quality_network(docs, sf_dir))
 
 
+@freeing_shuffle_files()
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of all similar lines. A document that loses all its lines goes; null and blank texts stay.
 
@@ -37,6 +39,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return shortened.withColumn("n_chars", F.coalesce(length, "n_chars"))
 
 
+@freeing_shuffle_files()
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id (null last) of each group of near duplicates, and one of repeated rows."""
     return drop_near_duplicates(docs)
@@ -70,6 +73,7 @@ STAGES = [
 ]
 
 
+@freeing_shuffle_files()
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``; each result is written as Parquet and read by the next."""
     with Workspace(spark) as workspace:
