@@ -6,6 +6,7 @@ All names, addresses, numbers and keys here are made up for the tests.
 import hashlib
 import random
 import re
+import string
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from tests.llm.made_up import (
     assert_clashing_columns_survive,
     assert_no_python,
     documents,
+    prose,
     table_rows,
     with_clashing_columns,
     write_corpus,
@@ -93,6 +95,13 @@ def test_the_classifier_adds_spans_that_labelers_support(spark):
         "from host 2001:db8::1": [("ip", "2001:db8::1")],
         "card 4111111111111111": [("card", "4111111111111111")],
         "call +1 (555) 010-9999": [("phone", "+1 (555) 010-9999")],
+        "Dear Mr Olusegun Exampleyemi": [("name", "Olusegun Exampleyemi")],
+        "My name is Keisha Sampleton": [("name", "Keisha Sampleton")],
+        "Signed, Dmitri Primerov": [("name", "Dmitri Primerov")],
+        "who lives at 12 Rue Imaginaire": [("address", "12 Rue Imaginaire")],
+        "password: madeup2xyz": [("secret", "madeup2xyz")],
+        "key Made0Up/For7TheTest/NotARealKey+12345": [("secret", "Made0Up/For7TheTest/NotARealKey+12345")],
+        "model: abc123def, see https://site.example/a1/b2": [],
         "order 1234567890123456": [],
         "commit 0a1b2c3d4e5f6a7b8c9d": [],
         "Blah Blah Blah and the United Nations": [],
@@ -101,6 +110,38 @@ def test_the_classifier_adds_spans_that_labelers_support(spark):
     assert {row.text: [(span.kind, row.text[span.start : span.end]) for span in row.spans] for row in found} == expected
 
 
+def test_recall_and_precision_by_kind_on_planted_values_that_no_gazetteer_holds(spark):
+    rng = random.Random(1)
+
+    def some(characters, n):
+        return "".join(rng.choices(characters, k=n))
+
+    def name():
+        return f"Q{some(string.ascii_lowercase, 5)} X{some(string.ascii_lowercase, 6)}"
+
+    def number(*lengths):
+        return "-".join(some("12345", length) for length in lengths)
+
+    planted = {
+        "name": (["Dear Ms", "my name is", "Signed,"], name),
+        "address": (["lives at", "ship to"], lambda: f"{number(2)} {name()}"),
+        "secret": (["password:", "token ="], lambda: "z9" + some(string.ascii_lowercase, rng.choice([6, 30]))),
+        "phone": (["call", "or else"], lambda: number(3, 3, 4)),
+        "id_number": (["SSN", "or else"], lambda: number(3, 2, 4)),
+        None: (["we toured", "the order", "commit"], lambda: rng.choice([name(), number(9)])),
+    }
+    rows, expected = [], set()
+    for doc_id, kind in enumerate(list(planted) * 150):
+        before, value = f"{prose(rng, 20)} {rng.choice(planted[kind][0])} ", planted[kind][1]()
+        rows.append((doc_id, f"{before}{value} {prose(rng, 20)}"))
+        expected.add((doc_id, kind, len(before), len(before) + len(value)))
+    marked = find_personal_data(documents(spark, rows)).collect()
+    found = {(row.doc_id, *span[:3]) for row in marked for span in row.spans}
+    for kind in planted.keys() - {None}:
+        wanted, given = ({span for span in spans if span[1] == kind} for spans in (expected, found))
+        assert len(wanted & given) >= 0.95 * max(len(wanted), len(given)), kind
+
+
 def test_expectation_maximisation_recovers_reliabilities():
     rng, reliabilities = np.random.default_rng(0), np.array([0.95, 0.85, 0.7, 0.55])
     truth = np.where(rng.random((30_000, 1)) < BASE_RATE, 1, -1)

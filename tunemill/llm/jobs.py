@@ -18,6 +18,7 @@ from tunemill.llm.lexical_search import rank_documents
 from tunemill.llm.line_dedup import dedup_lines_counted
 from tunemill.llm.one_bit_search import approximate_neighbours
 from tunemill.llm.personal_data import find_personal_data
+from tunemill.scratch import freeing_shuffle_files
 from tunemill.sources.tables import table_path
 
 MIX = mixing.Recipe(weights=(3, 1, 2), total_share=1.5, max_copies=2)
@@ -61,6 +62,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.plan_mix(read_corpus_table(spark, data_dir, "documents"), MIX)
 
 
+@freeing_shuffle_files()
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that repeat or resemble an earlier line, and how many those were."""
     return dedup_lines_counted(read_corpus_table(spark, data_dir, "documents"))
@@ -72,6 +74,7 @@ def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return cover_tree.exact_top_k(vectors.where("vec_id % 50 = 0"), vectors, 5)
 
 
+@freeing_shuffle_files()
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's component of near duplicates: five-word shingles with a Jaccard similarity of 0.75 or more."""
     return near_duplicate_components(read_corpus_table(spark, data_dir, "documents"))
@@ -89,7 +92,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: the number and a digest of the strict matches, and all spans as ``kind:start:end``."""
+    """Per document: counts and a digest of the strict matches, all spans as ``kind:start:end``, and their number."""
     found = find_personal_data(read_corpus_table(spark, data_dir, "documents"))
     base = F.filter("spans", lambda span: span["is_base"])
 
@@ -104,6 +107,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         *map(n_of, ("email", "ip", "card", "phone")),
         F.sha2(listed(base), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
     )
 
 

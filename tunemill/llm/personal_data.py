@@ -2,8 +2,8 @@
 
 Patterns propose candidate spans, and regex, gazetteer and context labelers vote on them. No span is labelled by
 hand: expectation-maximisation estimates each labeler's reliability from how the votes agree across the corpus.
-The resulting soft labels train a logistic span classifier, which also sees a span's kind and shape and so can
-judge spans that no labeler has an opinion on. Both models are fitted to the corpus-wide counts of each
+The resulting soft labels train a logistic span classifier, which also sees a span's kind and shape. A span on
+which all labelers abstain has the base rate as its label. Both models are fitted to the corpus-wide counts of each
 combination of features, a table whose size does not depend on the corpus.
 """
 
@@ -170,7 +170,7 @@ def fit_span_model(candidates: DataFrame) -> SpanModel:
     reliabilities, soft_labels = estimate_reliabilities(ballots, counts)
     prior = np.concatenate([np.full(len(labelers), _log_odds(PRIOR_RELIABILITY)), np.zeros(len(names))])
     features = np.hstack([ballots, shown.reshape(len(patterns), len(names))])
-    weights = fit_logistic(features, soft_labels, counts * ballots.any(axis=1), prior, 1.0, _log_odds(BASE_RATE))
+    weights = fit_logistic(features, soft_labels, counts, prior, 1.0, _log_odds(BASE_RATE))
     return SpanModel(
         dict(zip(labelers, reliabilities.tolist())),
         dict(zip(labelers, weights[: len(labelers)].tolist())),

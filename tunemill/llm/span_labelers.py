@@ -49,6 +49,12 @@ COUNTER_CUES = "build checksum commit digest hash invoice isbn md5 order release
 
 _RUN_START = r"(?<![\w.+-])"
 _CAPITALISED = r"\p{Lu}\p{Ll}++"
+# A key in Base64, a long word of letters and digits, and a short one that is assigned to something.
+_SECRETS = (
+    r"(?<![\w/+.:-])(?=[A-Za-z\d][A-Za-z\d/+]{31})(?=[A-Za-z/+]*+\d)(?=[a-z\d/+]*+[A-Z])[A-Za-z\d/+]++(?![\w-])",
+    r"(?<![\w-])(?=[\w-]{16})(?=[A-Za-z_-]*+\d)(?=[\d_-]*+[A-Za-z])[\w-]++",
+    r"""(?<!\w)(?<=[:=][ "']|[:=] ["']|=)(?=[A-Za-z]*+\d)(?=\d*+[A-Za-z])[\w!#$%&*@]{6,15}+(?![\w!#$%&*@-])""",
+)
 
 
 class Finder(NamedTuple):
@@ -73,7 +79,7 @@ FINDERS = (
     Finder("card", _RUN_START + r"(?:\d{13,19}+|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\w)", r"\d{4}"),
     Finder("phone", _RUN_START + r"(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{4}(?![\w-])", r"\d{4}"),
     Finder("id_number", _RUN_START + r"\d{3}-\d{2}-\d{4}(?![\w-])", r"-\d"),
-    Finder("secret", r"(?<![\w-])(?=[\w-]{16})(?=[A-Za-z_-]*+\d)(?=[\d_-]*+[A-Za-z])[\w-]++", r"\d"),
+    Finder("secret", "|".join(_SECRETS), r"\d"),
     Finder("name", rf"(?=\p{{Lu}})(?<!\p{{L}})(?!(?:{'|'.join(TITLES)}) ){_CAPITALISED} {_CAPITALISED}", " "),
     Finder("address", _RUN_START + rf"\d{{1,5}}+(?: {_CAPITALISED}){{2,4}}+", r"\d "),
 )
@@ -117,7 +123,7 @@ def passes_check(kind: Column, value: Column) -> Column:
 
 
 def votes(kind: Column, value: Column, before: Column, is_strict: Column, is_valid: Column) -> dict[str, Column]:
-    """Every labeler's vote on a candidate, by the labeler's name."""
+    """Every labeler's vote on a candidate, by its name. A gazetteer has no opinion on what it does not list."""
     usual_form = {
         "email": F.lit(True),
         "ip": value.rlike(r"::|^(?:\w+:){7}"),
@@ -133,13 +139,13 @@ def votes(kind: Column, value: Column, before: Column, is_strict: Column, is_val
         "card": _only_for(value.rlike(rf"^{_any_of(CARD_PREFIXES)}(?:[ -]?\d){{11,18}}$")),
         "phone": _only_for(value.rlike(rf"^\+{_any_of(COUNTRY_CODES)}")),
         "secret": _only_for(value.rlike(f"^{_any_of(KEY_PREFIXES)}")),
-        "name": F.substring_index(value, " ", 1).isin(GIVEN_NAMES),
-        "address": value.rlike(rf" {_any_of(STREET_TYPES)}\b"),
+        "name": _only_for(F.substring_index(value, " ", 1).isin(GIVEN_NAMES)),
+        "address": _only_for(value.rlike(rf" {_any_of(STREET_TYPES)}\b")),
     }
     announced = {name: before.rlike(_just_said(words)) for name, words in CUES.items()}
     check_digit = F.when(kind == "card", _passes_luhn(F.regexp_replace(value, r"\D", "")))
     return {
-        "form": _vote(F.when(is_strict, is_valid).otherwise(_by_kind(kind, usual_form))),
+        "form": _vote(F.when(~is_strict, _by_kind(kind, usual_form))),
         "check": _vote(F.when(is_strict, is_valid).otherwise(check_digit)),
         "gazetteer": _vote(_by_kind(kind, listed)),
         "cue": _vote(_only_for(_by_kind(kind, announced))),
