@@ -1,8 +1,12 @@
 """Line dedup against comparing every two lines."""
 
 import random
+import string
+from collections import Counter
 from itertools import combinations
 
+import pytest
+
 from tests.comparing import assert_same_rows
 from tests.llm.made_up import (
     assert_clashing_columns_survive,
@@ -14,7 +18,7 @@ from tests.llm.made_up import (
     with_clashing_columns,
     write_corpus,
 )
-from tunemill.llm import jobs
+from tunemill.llm import jobs, line_dedup
 from tunemill.llm.line_dedup import LineMatching, dedup_lines, dedup_lines_counted
 
 
@@ -67,6 +71,46 @@ def test_banding_finds_nearly_all_pairs_that_only_just_match(spark):
     assert 0.99 * 600 <= met.distinct().count() <= 600
 
 
+@pytest.mark.parametrize("length", [13, 17, 25, 41, 73, 209])
+def test_banding_finds_nearly_all_pairs_at_the_threshold_whatever_their_length(spark, length):
+    rng, n_pairs = random.Random(length), 3_000
+    lines = ["".join(rng.choices(string.ascii_letters, k=length)) for _ in range(n_pairs)]
+    pairs = [(line, line[(length - 9) // 4 :]) for line in lines]
+    assert {similarity(*map(shingles, pair)) for pair in pairs} == {0.75}
+    signed = LineMatching().buckets(documents(spark, enumerate(map("\n".join, pairs)))).collect()
+    sizes = Counter(bucket for row in signed for bucket in row.buckets)
+    assert sum(any(sizes[bucket] > 1 for bucket in row.buckets) for row in signed) >= 0.99 * 2 * n_pairs
+
+
+def templated(rng, n_lines):
+    sentence = "This entry was posted in the archive and is filed under the number "
+    return [sentence + "".join(rng.choices(string.ascii_lowercase, k=16)) for _ in range(n_lines)]
+
+
+def test_templated_lines_that_meet_on_rare_shingles_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_FEW_RIVALS", 5)
+    rng = random.Random(4)
+    lines = templated(rng, 300)
+    for line in rng.choices(lines, k=250):
+        n_cut = rng.randint(2, 13)
+        lines.append(line[:-n_cut] + "".join(rng.choices(string.ascii_uppercase, k=n_cut + rng.randint(-2, 6))))
+    rows = list(enumerate(rng.sample(lines, len(lines))))
+    assert_same_rows(dedup_lines_counted(documents(spark, rows)), expected := list(by_brute_force(rows)))
+    assert 50 < sum(n_removed for *_, n_removed in expected) < 450
+
+
+def test_thousands_of_templated_lines_are_not_paired_up(spark, monkeypatch):
+    n_joined, join = [], line_dedup.tiled_join
+
+    def counting_join(*arguments):
+        n_joined.append((joined := join(*arguments)).count())
+        return joined
+
+    monkeypatch.setattr(line_dedup, "tiled_join", counting_join)
+    line_dedup.dedup_lines(documents(spark, enumerate(templated(random.Random(5), 8_000))))
+    assert sum(n_joined) < 100 * 8_000
+
+
 def test_repetitive_lines_of_very_different_lengths_share_all_their_buckets(spark):
     tail = prose(random.Random(3), 12)
     signed = LineMatching().buckets(documents(spark, [(n, "over and " * n + tail) for n in (3, 200, 9_000)]))

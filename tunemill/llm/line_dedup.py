@@ -7,11 +7,13 @@ into components, and only the first line of each component stays.
 A bucket's lines are not paired up. Each is first compared with the bucket's most central line, and follows it if
 they are similar. Followers of one line are connected already, so only lines of different followings remain to be
 compared. A bitmap per line proves most of the dissimilar pairs to be so before their shingles are intersected.
-That yields the same components as comparing all pairs.
+That yields the same components as comparing all pairs. Lines made from one template fill buckets without being
+similar enough; where these are many, they meet on their rarest shingles instead, which no similar pair can avoid.
 """
 
 from __future__ import annotations
 
+import random
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,6 +31,8 @@ _SHINGLES_PER_ROW = 8
 _BITMAP_WORDS = 16
 # One line in so many shows which buckets are hot. That decides how a bucket is counted, never its count.
 _LINES_PER_PROBE = 16
+# A bucket with more lines outside its largest following is not paired up, but searched by rare shingles.
+_FEW_RIVALS = 256
 
 
 @dataclass(frozen=True)
@@ -36,7 +40,7 @@ class LineMatching:
     """Lines match if the Jaccard similarity of their ``shingle``-character pieces is at least ``threshold``.
 
     A line shorter than a shingle is one piece. With the default bands, a pair exactly at the threshold shares a
-    bucket with a chance of 99.6%, and one at 0.85 with 99.99%. Lines and shingles are told apart by 64-bit hashes.
+    bucket with a chance of about 99.6%, however short its lines. Lines and shingles are told apart by 64-bit hashes.
     """
 
     shingle: int = 10
@@ -57,7 +61,7 @@ class LineMatching:
         """The ``buckets``, one per band, of every distinct ``line`` of the documents.
 
         One hash serves the whole signature (Li, Owen and Zhang, 2012). Its top bits put each shingle in a bin, and
-        each entry is the lowest hash in one bin, or else in the nearest bin that has any.
+        each entry is the lowest hash in one bin, or else in another that stands in for it.
         """
         n_entries = self.n_bands * self.band_size
         bin_bits = max((n_entries - 1).bit_length(), 1)
@@ -93,7 +97,8 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching(), drop_e
     Lines end at a line feed and are ordered by ``doc_id`` (null last), then by place. Blank lines always stay, as
     do null and empty texts. Rows equal in id and text are one document and all get its result; different texts
     with one id are ordered by a hash. All other columns pass through, whatever their names, and an empty table
-    stays empty. With ``drop_emptied``, a document that had content and lost all of it is left out.
+    stays empty. With ``drop_emptied``, a document that had content and lost all of it is left out. Very long texts and
+    lines are signed and compared whole, in time proportional to their length.
     """
     name = unused_name(docs, "kept")
     marked = attach(docs, document_key(), _kept_lines(docs, matching).toDF("doc", name))
@@ -140,13 +145,12 @@ def _bin_minima(shingle_rows: DataFrame, bin_bits: int) -> DataFrame:
 
 
 def _without_gaps(minima: Column, bin_bits: int) -> Column:
-    """Fill each empty bin from the bin whose number differs from its own in the lowest bits only."""
+    """Fill each empty bin from the first full one in its own random order of all bins (Shrivastava, 2017).
 
-    def borrow(bins: Column, bit: Column) -> Column:
-        return F.transform(bins, lambda minimum, own: F.coalesce(minimum, bins[own.bitwiseXOR(bit)]))
-
-    filled = F.aggregate(F.lit([2**bit for bit in range(bin_bits)]), minima, borrow)
-    return F.when(F.exists(minima, lambda minimum: minimum.isNull()), filled).otherwise(minima)
+    Each empty bin thus draws anew among the line's shingles, so the bands of a short line miss independently.
+    """
+    detours = random.Random(0).sample(range(1, 2**bin_bits), 2**bin_bits - 1)
+    return F.transform(minima, lambda lowest, own: F.coalesce(lowest, *(minima[own.bitwiseXOR(by)] for by in detours)))
 
 
 def _rebuilt_text(lines: Column, kept: Column) -> Column:
@@ -282,23 +286,55 @@ def _around_centres(suspects: DataFrame, hot: HotKeys) -> DataFrame:
 def _rival_pairs(
     workspace: Workspace, members: DataFrame, hot: HotKeys, suspects: DataFrame, matching: LineMatching
 ) -> DataFrame:
-    """Each ``line`` and ``other`` that share a ``bucket`` but not a ``leader``, and whose bitmaps allow a match."""
-    contested = (
-        members.groupBy("bucket", "leader")
-        .count()
-        .groupBy("bucket")
-        .agg(F.max_by("leader", "count").alias("largest"), F.count("*").alias("n_followings"))
-        .where("n_followings > 1")
-    )
-    rivals = lookup_join(members, contested.drop("n_followings"), "bucket", hot=hot)
-    mapped = workspace.table(rivals.join(suspects.select("line", "size", "bitmap"), "line").hint("rebalance"))
+    """At least each similar ``line`` and ``other`` that share a ``bucket`` but not a ``leader``."""
 
-    others = mapped.selectExpr("bucket", "line other", "leader other_leader", "size other_size", "bitmap other_bitmap")
-    return (
-        tiled_join(mapped.where("leader <> largest"), others, ["bucket"])
-        .where("other_leader = largest OR leader < other_leader")
-        .where(_may_match(matching))
-    )
+    def contested(lines: DataFrame, hot_buckets: HotKeys | None) -> tuple[DataFrame, int]:
+        rivals = lookup_join(lines, _contests(lines), "bucket", hot=hot_buckets)
+        mapped = rivals.join(suspects.select("line", "size", "bitmap"), "line").hint("rebalance")
+        table, figures = workspace.measured(mapped, most_rivals=F.max("n_rivals"))
+        return table, figures["most_rivals"] or 0
+
+    def meet(lines: DataFrame, others: DataFrame, condition: str) -> DataFrame:
+        names = ["bucket", "line other", "leader other_leader", "size other_size", "bitmap other_bitmap"]
+        met = tiled_join(lines, others.selectExpr(*names), ["bucket"]).where(condition)
+        return met.where(_may_match(matching)).select("line", "other")
+
+    rivals, most_rivals = contested(members, hot)
+    few = rivals.where(F.col("n_rivals") <= _FEW_RIVALS)
+    pairs = meet(few.where("leader <> largest"), few, "other_leader = largest OR leader < other_leader")
+    if most_rivals <= _FEW_RIVALS:
+        return pairs
+
+    many = rivals.where(F.col("n_rivals") > _FEW_RIVALS).select("line", "leader").distinct()
+    rare, _ = contested(_by_rare_shingles(workspace, many.join(suspects, "line"), matching), None)
+    outsiders, is_wanted = rare.where("leader <> largest"), "leader <> other_leader AND size <= other_size"
+    from_outsiders = meet(outsiders.where("is_rarest"), rare, is_wanted)
+    return pairs.union(from_outsiders).union(meet(rare.where("is_rarest AND leader = largest"), outsiders, is_wanted))
+
+
+def _contests(members: DataFrame) -> DataFrame:
+    """Each ``bucket`` with several followings: the leader of the ``largest``, and the ``n_rivals`` outside that."""
+    followings = members.groupBy("bucket", "leader").count()
+    largest = F.max_by("leader", F.col("count") + F.col("leader") / 2.0**65).alias("largest")
+    contests = followings.groupBy("bucket").agg(largest, (F.sum("count") - F.max("count")).alias("n_rivals"))
+    return contests.where("n_rivals > 0")
+
+
+def _by_rare_shingles(workspace: Workspace, lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each line in a ``bucket`` for each of its rare shingles that another line has too (Xiao et al., 2008).
+
+    Similar lines share so much that the rarest of their common shingles is rare in both, and in the shorter line even
+    one of the few that are marked ``is_rarest``.
+    """
+    ratio = as_ratio(matching.threshold)
+    sets = lines.select("line", "leader", "size", F.array_distinct(matching.shingles(F.col("content"))).alias("set"))
+    members = workspace.table(sets.select("line", "leader", "size", F.explode_outer("set").alias("bucket")))
+    counted = lookup_join(members, members.groupBy("bucket").count().where("count > 1"), "bucket")
+    # How many shingles two lines could share if this one were the rarest of them.
+    n_common = F.row_number().over(Window.partitionBy("line").orderBy(F.desc("count"), "bucket")).cast("long")
+    marks = {"is_rare": F.col("size") + n_common, "is_rarest": 2 * F.col("size")}
+    marked = counted.withColumns({name: reaches(ratio, n_common, both_sizes) for name, both_sizes in marks.items()})
+    return workspace.table(marked.where("is_rare").select("bucket", "line", "leader", "is_rarest"))
 
 
 def _bitmaps(lines: DataFrame, matching: LineMatching) -> DataFrame:
