@@ -4,8 +4,10 @@ import functools
 import hashlib
 import random
 import string
+import time
 import unicodedata
 from contextlib import closing
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -51,6 +53,24 @@ def test_long_words_with_overlapping_pairs():
     assert_encodes_as_the_library(runs + jumbles)
 
 
+def test_a_long_varied_word_and_a_shifted_run_take_seconds():
+    word, start = "".join(random.Random(3).choices(string.ascii_letters, k=60_000)), time.thread_time()
+    assert_encodes_as_the_library([word, " b" + "a" * 60_000, "#" + "-" * 20_001])
+    assert time.thread_time() - start < 15
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_ranks_in_which_a_merge_enables_a_lower_one_follow_the_same_rule_at_every_length(seed):
+    rng = random.Random(seed)
+    spellings = ["".join(letters) for length in (2, 3, 4) for letters in product("ab", repeat=length)]
+    merged = rng.sample(spellings, 16) if seed else ["aba", "ab"]
+    ranks = {bytes([byte]): byte for byte in range(256)} | {own.encode(): 256 + at for at, own in enumerate(merged)}
+    expected = tiktoken.Encoding("odd", pat_str=byte_bpe.GPT2_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    texts = ["ab" * n for n in (5, 32, 33, 128, 129)] + ["".join(rng.choices("ab", k=n)) for n in (64, 65, 300, 900)]
+    with closing(Codec(Vocabulary.from_ranks(ranks))) as codec:
+        assert next(codec.encode(pa.array(texts))).to_pylist() == list(map(expected.encode_ordinary, texts))
+
+
 def test_results_do_not_depend_on_portions_or_remembered_words(monkeypatch):
     for name in ("_TEXT_BYTES_AT_ONCE", "_ROWS_AT_ONCE", "_REMEMBERED_WORDS"):
         monkeypatch.setattr(byte_bpe, name, 300)

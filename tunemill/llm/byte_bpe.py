@@ -3,16 +3,19 @@
 A text is split into words by a pattern. Each word that the task has not met yet becomes one row per byte, and a
 recursive query joins these rows to the merge table and contracts the word's leftmost pair of minimum rank until
 no pair is left to merge. Decoding looks ids up and aggregates their bytes in order. Nothing is shuffled.
+
+That rule takes a step per merge, so a long word goes through the same query in pieces, whose seams are then mended.
 """
 
 from __future__ import annotations
 
 import base64
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing
 from dataclasses import dataclass
-from itertools import count, islice
+from functools import cached_property
+from itertools import chain, count, islice, pairwise
 from pathlib import Path
 
 import duckdb
@@ -56,42 +59,15 @@ WITH RECURSIVE state AS (
 SELECT word, token FROM state WHERE settled ORDER BY start
 """
 
-# One contraction per step would take a long word as many steps as it has bytes. A merge of a trained vocabulary
-# only enables merges of a higher rank, so all the occurrences of the lowest pair would be next in turn. This takes
-# them in one step: every other pair of each overlapping run, from the left.
-CONTRACT_LOWEST_PAIRS = """
-WITH RECURSIVE state AS (
-    SELECT word, start, token, next_token, false AS settled FROM byte_rows
-    UNION ALL (
-        WITH ranked AS (
-            SELECT word, start, token, merged, min(merged) OVER (PARTITION BY word) AS lowest,
-                   row_number() OVER (ORDER BY start) AS place
-            FROM state LEFT JOIN merges USING (token, next_token)
-            WHERE NOT settled
-        ),
-        runs AS (
-            SELECT *, place - coalesce(max(if(merged = lowest, 0, place)) OVER earlier, 0) AS place_in_run
-            FROM ranked
-            WINDOW earlier AS (ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-        ),
-        contracted AS (
-            SELECT word, start, if(merged = lowest, merged, token) AS token, lowest IS NULL AS settled
-            FROM runs
-            WHERE place_in_run % 2 = 1
-        )
-        SELECT word, start, token, lead(token, 1, -1) OVER (PARTITION BY word ORDER BY start), settled FROM contracted
-    )
-)
-SELECT word, token FROM state WHERE settled ORDER BY start
-"""
-
 CONCATENATE_TOKENS = """
 SELECT line, unhex(string_agg(hex, '' ORDER BY place)) AS decoded, count(*) AS n_known
 FROM id_rows JOIN spellings USING (token)
 GROUP BY line
 """
 
-_LONG_WORD_BYTES = 256
+# Neither the length of a piece nor the tokens first tried on each side of a seam change a result.
+_PIECE_BYTES = 64
+_SEAM_TOKENS = 4
 _TEXT_BYTES_AT_ONCE = 4 * 2**20
 _ROWS_AT_ONCE = 2**19
 _REMEMBERED_WORDS = 400_000
@@ -129,7 +105,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the ``token_ids`` of each whole ``text``. The strings of special tokens are ordinary text.
 
     A null or empty text has no tokens. Rows are encoded one by one, so repeated rows and nulls in other columns
-    pass through, and an empty table stays empty. An input column named ``token_ids`` is replaced.
+    pass through, and an empty table stays empty. An input column named ``token_ids`` is replaced. Very long texts, and
+    with a trained vocabulary very long words too, take time in proportion to their length.
     """
     shared = share(docs.sparkSession, vocabulary)
 
@@ -179,7 +156,7 @@ class Codec:
         self._token_ids = vocabulary.tokens["id"].to_numpy()
         single_bytes = pa.array([bytes([byte]) for byte in range(256)], pa.binary())
         self._byte_ids = self._token_ids[pc.index_in(single_bytes, self._token_bytes).to_numpy()]
-        self._sql = duckdb.connect(config={"threads": 1})
+        self._sql = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         self._sql.register("given_merges", vocabulary.merges)
         self._sql.register("given_tokens", vocabulary.tokens)
         self._sql.execute("CREATE TABLE merges AS FROM given_merges")
@@ -225,19 +202,48 @@ class Codec:
         return self._sql.sql(statement).to_arrow_table()
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """A word that is a token as a whole needs no merging; the others go through the recursive queries."""
+        """A word that is a token as a whole needs no merging; the others go through the recursive query."""
         entries, lengths = pc.index_in(words, self._token_bytes).fill_null(-1).to_numpy(), byte_lengths(words)
         whole = np.flatnonzero(entries >= 0)
-        rows, encodings = [whole], [list_array(np.arange(len(whole) + 1), self._token_ids[entries[whole]])]
-        is_long = lengths > _LONG_WORD_BYTES
-        for statement, applies in ((CONTRACT_LEFTMOST_PAIR, ~is_long), (CONTRACT_LOWEST_PAIRS, is_long)):
-            chosen = np.flatnonzero(applies & (entries < 0))
-            for portion in portions(lengths[chosen], _ROWS_AT_ONCE):
-                rows.append(chosen[portion])
-                encodings.append(self._merge(statement, words.take(chosen[portion])))
-        return pa.concat_arrays(encodings).take(np.argsort(np.concatenate(rows)))
-
-    def _merge(self, statement: str, words: pa.Array) -> pa.ListArray:
+        one_piece = np.flatnonzero((entries < 0) & (lengths <= _PIECE_BYTES))
+        longer = np.flatnonzero((entries < 0) & (lengths > _PIECE_BYTES))
+        encodings = [
+            list_array(np.arange(len(whole) + 1), self._token_ids[entries[whole]]),
+            *self._contract(words.take(one_piece)),
+            self._contract_in_pieces(words.take(longer).to_pylist()),
+        ]
+        return pa.concat_arrays(encodings).take(np.argsort(np.concatenate([whole, one_piece, longer])))
+
+    @cached_property
+    def _spellings(self) -> dict[int, bytes]:
+        return dict(zip(self._token_ids.tolist(), self._token_bytes.to_pylist()))
+
+    def _contract_in_pieces(self, words: list[bytes]) -> pa.ListArray:
+        """All pieces take one query, and all seams another. Only a seam that stays open needs more."""
+        known: dict[bytes, list[int]] = {}
+
+        def learn(stretches: Iterable[bytes]) -> None:
+            if new := list({stretch for stretch in stretches if stretch not in known}):
+                encodings = (portion.to_pylist() for portion in self._contract(pa.array(new, pa.binary())))
+                known.update(zip(new, chain.from_iterable(encodings)))
+
+        def spelled(tokens: list[int]) -> bytes:
+            return b"".join(self._spellings[token] for token in tokens)
+
+        def encode_anew(tokens: list[int]) -> list[int]:
+            learn([stretch := spelled(tokens)])
+            return known[stretch]
+
+        cut = [[word[start : start + _PIECE_BYTES] for start in range(0, len(word), _PIECE_BYTES)] for word in words]
+        learn(chain.from_iterable(cut))
+        seams = {seam for pieces in cut for seam in pairwise(pieces)}
+        learn(spelled(known[left][-_SEAM_TOKENS:] + known[right][:_SEAM_TOKENS]) for left, right in seams)
+        return pa.array([_mended(map(known.get, pieces), encode_anew) for pieces in cut], pa.list_(pa.int32()))
+
+    def _contract(self, words: pa.Array) -> Iterator[pa.ListArray]:
+        return (self._merge(words[portion]) for portion in portions(byte_lengths(words), _ROWS_AT_ONCE))
+
+    def _merge(self, words: pa.Array) -> pa.ListArray:
         lengths, tokens = byte_lengths(words), self._byte_ids[joined_bytes(words)]
         following, starts = np.roll(tokens, -1), np.arange(len(tokens), dtype=np.int32)
         following[np.cumsum(lengths) - 1] = -1
@@ -245,5 +251,24 @@ class Codec:
             [owners_of(lengths).astype(np.int32), starts, starts + 1, tokens, following],
             ["word", "start", "stop", "token", "next_token"],
         )
-        merged = self._run(statement, byte_rows=byte_rows)
+        merged = self._run(CONTRACT_LEFTMOST_PAIR, byte_rows=byte_rows)
         return list_array(offsets_of(np.bincount(merged["word"].to_numpy())), merged["token"].combine_chunks())
+
+
+def _mended(pieces: Iterator[list[int]], encode_anew: Callable[[list[int]], list[int]]) -> list[int]:
+    """The encoding of a word, from the encodings of its consecutive pieces.
+
+    Tokens are the encoding of their bytes exactly if every two neighbours are the encoding of theirs: the first merge
+    across a boundary would also happen with those two alone. That holds for any ranks. So the tokens around a seam are
+    encoded anew, further and further out, until the outermost two come back unchanged.
+    """
+    tokens = list(next(pieces))
+    for piece in pieces:
+        reach = _SEAM_TOKENS
+        while True:
+            again = encode_anew(around := tokens[-reach:] + piece[:reach])
+            if (reach >= len(tokens) or again[0] == around[0]) and (reach >= len(piece) or again[-1] == around[-1]):
+                break
+            reach *= 2
+        tokens[-reach:] = again + piece[reach:]
+    return tokens
