@@ -37,7 +37,7 @@ def test_chunks_cover_every_window_of_a_text(length):
 def test_gradients_equal_finite_differences():
     rng, texts = np.random.default_rng(0), pa.array([prose(random.Random(n), 20 * n) for n in range(4)])
     labels, (chunks, counts) = np.array([0, 1, 1, 0]), quality.cut_chunks(texts)
-    shapes = quality.train(chunks, counts, labels, n_steps=0, seed=0)
+    shapes = quality.train(chunks.__getitem__, counts, labels, n_steps=0, seed=0)
     network = quality.Network(*(rng.normal(size=weights.shape) * 0.3 for weights in shapes))
 
     def loss(**changed):
@@ -50,6 +50,28 @@ def test_gradients_equal_finite_differences():
         assert difference / 2 == pytest.approx((slope * step).sum(), rel=1e-4), name
 
 
+def test_the_forward_pass_equals_plain_loops():
+    rng, text = np.random.default_rng(1), prose(random.Random(1), 130).encode()
+    shapes = quality.train(None, np.zeros(0, int), np.zeros(0, int), n_steps=0, seed=0)
+    network = quality.Network(*(rng.normal(size=weights.shape) * 0.3 for weights in shapes))
+    log_odds = []
+    for start in [*range(0, len(text) - 260, 256), len(text) - 260]:
+        windows = [text[at : at + 5] for at in range(start, start + 256)]
+        embedded = [np.concatenate([network.embedding[:, byte] for byte in window]) for window in windows]
+        pooled = [max(taps @ window for window in embedded) for taps in network.filters] + network.filter_bias
+        log_odds.append(np.maximum(pooled @ network.hidden + network.hidden_bias, 0) @ network.output)
+    expected = 1 / (1 + np.exp(-np.mean(log_odds) - network.output_bias))
+    assert quality.probabilities(network, pa.array([text])) == pytest.approx(expected)
+
+
+def test_training_draws_from_every_chunk_of_a_long_text():
+    chunks, counts = quality.cut_chunks(pa.array([prose(random.Random(0), 1_500), "JUNK!!"]))
+    drawn = []
+    quality.train(lambda numbers: drawn.extend(numbers) or chunks[numbers], counts, np.array([1, 0]), 150, seed=0)
+    assert counts[0] > 32
+    assert drawn == list(range(len(chunks)))
+
+
 def test_held_out_documents_of_the_sample_are_classified(spark, sample_dir):
     labels = dict(table_rows(sample_dir, "labels", "doc_id", "quality"))
     scored = jobs.quality_scores(spark, sample_dir).collect()

@@ -8,7 +8,7 @@ mean over all chunks gives the document's probability. Scoring is a map over the
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,10 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemill.llm.arrays import byte_lengths, joined_bytes, offsets_of, owners_of, portions, ranges
+from tunemill.llm.arrays import byte_lengths, joined_bytes, list_array, offsets_of, owners_of, portions, ranges
 from tunemill.llm.columns import whole_text
 from tunemill.llm.labelled import labelled_sample
 from tunemill.llm.logistic import sigmoid
+from tunemill.scratch import Workspace
 
 FILTER_WIDTH = 5
 WINDOWS_PER_CHUNK = 256
@@ -46,33 +47,29 @@ class Network(NamedTuple):
     output_bias: np.ndarray
 
 
-def fit_quality(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_docs: int = 4096,
-    max_chunks_per_doc: int = 16,
-    n_steps: int = 500,
-    seed: int = 0,
-) -> Network:
-    """Train on at most ``max_docs`` labelled documents, each as up to ``max_chunks_per_doc`` evenly spread chunks.
+def fit_quality(docs: DataFrame, labels: DataFrame, max_docs: int = 4096, n_steps: int = 500, seed: int = 0) -> Network:
+    """Train on the whole texts of at most ``max_docs`` labelled documents.
 
-    These two bounds limit what is collected to 34 MB by default. ``labels`` is read as :func:`labelled_sample`
-    says. Without examples of both classes, every text gets the smoothed share of label 1: 0.5 without any label.
+    Each step draws documents, and then chunks from anywhere in them. The executors cut out the chunks that were drawn,
+    so the driver receives at most 25 kB per step however long the texts are. ``labels`` is read as
+    :func:`labelled_sample` says. Without examples of both classes, every text gets the smoothed share of label 1,
+    which is 0.5 without any label.
     """
+    spark = docs.sparkSession
+    with Workspace(spark) as workspace:
+        sampled = labelled_sample(docs, labels, max_docs)
+        sample = workspace.table(sampled.selectExpr("sha2(text, 256) AS key", "label", "binary(text) AS content"))
+        keys, known, lengths = sample.select("key", "label", F.length("content")).toArrow().sort_by("key").columns
+        starts, counts = _chunk_starts(lengths.to_numpy())
 
-    @F.arrow_udf("binary")
-    def spread_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for portion in portions(byte_lengths(texts), _TEXT_BYTES_AT_ONCE):
-                chunks, counts = cut_chunks(texts[portion])
-                picked, n_picked = _spread(offsets_of(counts)[:-1], counts, max_chunks_per_doc, 0.5)
-                yield pa.array([own.tobytes() for own in np.split(chunks[picked], np.cumsum(n_picked)[:-1])])
+        def fetch(numbers: np.ndarray) -> np.ndarray:
+            ends = np.searchsorted(numbers, offsets_of(counts))
+            drawn = spark.createDataFrame(pa.table({"key": keys, "starts": list_array(ends, starts[numbers])}))
+            cut = F.expr(f"transform(starts, start -> substring(content, int(start) + 1, {CHUNK_BYTES})) AS chunks")
+            by_text = sample.join(F.broadcast(drawn), "key").select("key", cut).toArrow().sort_by("key")
+            return cut_chunks(by_text["chunks"].combine_chunks().flatten())[0]
 
-    sample = labelled_sample(docs, labels, max_docs).select(spread_chunks("text"), "label")
-    rows = sorted((bytes(chunks), label) for chunks, label in sample.collect())
-    chunks = np.frombuffer(b"".join(own for own, _ in rows), np.uint16).reshape(-1, CHUNK_BYTES)
-    counts = np.array([len(own) // (2 * CHUNK_BYTES) for own, _ in rows], int)
-    return train(chunks, counts, np.array([label for _, label in rows], int), n_steps, seed)
+        return train(fetch, counts, known.to_numpy(), n_steps, seed)
 
 
 def score_quality(docs: DataFrame, network: Network) -> DataFrame:
@@ -99,13 +96,19 @@ def _score(network: Network) -> Column:
     return score(whole_text())
 
 
-def cut_chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All chunks of the texts, one per row, and how many each text has. A text's last chunk ends where it ends."""
-    lengths = byte_lengths(texts)
+def _chunk_starts(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where in its text each chunk starts, and how many each text has. A text's last chunk ends where it ends."""
     last_start = np.maximum(lengths - CHUNK_BYTES, 0)
     counts = -(-last_start // WINDOWS_PER_CHUNK) + 1
+    return np.minimum(ranges(0, counts) * WINDOWS_PER_CHUNK, last_start.repeat(counts)), counts
+
+
+def cut_chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All chunks of the texts, one per row, and how many each text has."""
+    lengths = byte_lengths(texts)
+    starts, counts = _chunk_starts(lengths)
     owners = owners_of(counts)
-    starts = offsets_of(lengths)[owners] + np.minimum(ranges(0, counts) * WINDOWS_PER_CHUNK, last_start[owners])
+    starts += offsets_of(lengths)[owners]
     padded = np.concatenate([joined_bytes(texts), np.zeros(CHUNK_BYTES, np.uint8)])
     chunks = np.lib.stride_tricks.sliding_window_view(padded, CHUNK_BYTES)[starts].astype(np.uint16)
     short = np.flatnonzero(lengths[owners] < CHUNK_BYTES)
@@ -186,19 +189,26 @@ def _untrained(random: np.random.Generator) -> Network:
     return Network(*(weights.astype(np.float32) for weights in network))
 
 
-def train(chunks: np.ndarray, counts: np.ndarray, labels: np.ndarray, n_steps: int, seed: int) -> Network:
-    """Fit by Adam on batches with both classes equally often, then shift the log-odds to the true class shares."""
+def train(
+    fetch: Callable[[np.ndarray], np.ndarray], counts: np.ndarray, labels: np.ndarray, n_steps: int, seed: int
+) -> Network:
+    """Fit by Adam on batches with both classes equally often, then shift the log-odds to the true class shares.
+
+    The documents have ``counts`` chunks, which are numbered through. ``fetch`` gives those of some ascending numbers.
+    """
     random = np.random.default_rng(seed)
     network, firsts = _untrained(random), offsets_of(counts)[:-1]
     classes = [np.flatnonzero(labels == label) for label in (0, 1)]
-    if all(len(members) for members in classes):
+    if n_steps and all(len(members) for members in classes):
+        batches = np.hstack([random.choice(members, (n_steps, _DOCS_PER_CLASS_AND_STEP)) for members in classes])
+        draws = [_spread(firsts[batch], counts[batch], _CHUNKS_PER_DOC_AND_STEP, random.random()) for batch in batches]
+        numbers = np.unique(np.concatenate([picked for picked, _ in draws]))
+        chunks = fetch(numbers)
         network.filter_bias[:] = -_convolve(network, random.choice(chunks, 64)).max(axis=2).mean(axis=1)
         means, squares = ([np.zeros(weights.shape) for weights in network] for _ in range(2))
-        for step in range(1, n_steps + 1):
-            batch = np.concatenate([random.choice(members, _DOCS_PER_CLASS_AND_STEP) for members in classes])
-            picked, n_picked = _spread(firsts[batch], counts[batch], _CHUNKS_PER_DOC_AND_STEP, random.random())
+        for step, (batch, (picked, n_picked)) in enumerate(zip(batches, draws), start=1):
             rate = _LEARNING_RATE * (1 - (step - 1) / n_steps) * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-            slopes = gradients(network, chunks[picked], n_picked, labels[batch])
+            slopes = gradients(network, chunks[np.searchsorted(numbers, picked)], n_picked, labels[batch])
             for weights, slope, mean, square in zip(network, slopes, means, squares):
                 mean += 0.1 * (slope - mean)
                 square += 0.01 * (np.square(slope) - square)
