@@ -1,9 +1,11 @@
 """Maximal segments against their definition, and toxic passages in held-out documents."""
 
+import math
 import random
 import zlib
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
@@ -61,6 +63,39 @@ def test_the_gumbel_fit_recovers_a_known_law():
     assert (fitted.density, fitted.decay) == pytest.approx((0.002, 1.5), rel=0.06)
 
 
+def test_the_score_of_a_text_with_many_passages_equals_plain_loops():
+    rng, counts = random.Random(2), {"zork": (40, 1), "vex": (30, 9), "meh": (3, 20)}
+    terms = toxicity.split_words(pa.array([" ".join(counts)])).terms[:, 0]
+    lexicon = toxicity.Lexicon(pd.Index(terms), *np.array(list(counts.values())).T, toxic_share=0.25)
+    model = toxicity.ToxicityModel(lexicon, toxicity.Gumbel(0.01, 1.5), np.array([-3, 0.5, 0.4]))
+    text = rng.choices([*counts, "fine"], [1, 1, 3, 30], k=150)
+
+    def word_score(word):
+        toxic, clean = (n + prior for n, prior in zip(counts.get(word, (0, 0)), (1, 3)))
+        return max(math.log(3 * toxic / clean) - 2 * math.sqrt(1 / toxic + 1 / clean), 0) - 0.25
+
+    segments = segments_by_definition(list(map(word_score, text)))
+    evidence = [math.log1p(math.exp(1.5 * total) / (0.01 * len(text))) for *_, total in segments]
+    log_odds = -3 + 0.5 * math.log1p(max(evidence)) + 0.4 * math.log1p(sum(evidence))
+    assert len(segments) > 1
+    (judged,) = model.judge(pa.array([" ".join(text)]), significance=1).to_pylist()
+    assert judged["score"] == pytest.approx(1 / (1 + math.exp(-log_odds)))
+
+
+def test_calibration_tells_texts_apart_by_all_their_segments(spark):
+    rows = [(label, 9_000, [3.0] * (1_000 if label else 100)) for label in (0, 1) * 40]
+    model = toxicity.calibrate(None, spark.createDataFrame(rows, "label long, n_words long, scores array<double>"))
+    evidence = model.chance.evidence(np.repeat([0, 1], [100, 1_000]), np.full(1_100, 3.0), np.full(2, 9_000))
+    assert np.sign(evidence @ model.coefficients).tolist() == [-1, 1]
+
+
+def test_a_lexicon_too_large_to_send_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "MAX_TERMS", 2)
+    docs = documents(spark, [(0, "kind words of all sorts"), (1, "zorkhead one"), (2, "zorkhead two")])
+    with pytest.raises(ValueError, match="max_docs"):
+        toxicity.fit_toxicity(docs, frame(spark, "doc_id bigint, label int", [(0, 0), (1, 1), (2, 1)]))
+
+
 def test_held_out_documents_of_the_large_sample_are_classified(spark, tables):
     labels = dict(table_rows(tables["large"], "labels", "doc_id", "toxic"))
     scored = jobs.toxicity_scores(spark, tables["large"]).collect()

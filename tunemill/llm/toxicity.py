@@ -37,10 +37,11 @@ PRIOR_DOCUMENTS = 4.0
 CAUTION = 2.0
 # What every word costs a segment, so that passages end.
 DRIFT = 0.25
+# Every task gets the whole lexicon, at 24 bytes a term. A larger one is refused, never cut.
+MAX_TERMS = 10_000_000
 
 _HASH_BASE = 0x9E3779B97F4A7C15
 _TEXT_BYTES_AT_ONCE = 2**20
-_CALIBRATION_SEGMENTS = 64
 _RESULT = "score double, passages array<struct<start int, end int, log_odds double, p_value double>>"
 
 
@@ -135,15 +136,15 @@ class ToxicityModel:
         return pa.StructArray.from_arrays([score, list_array(offsets, passages)], ["score", "passages"])
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 20_000, max_terms: int = 200_000) -> ToxicityModel:
-    """Learn from the whole texts of at most ``max_docs`` labelled documents, keeping at most ``max_terms`` terms.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 20_000) -> ToxicityModel:
+    """Learn from all terms and all segments of the whole texts of at most ``max_docs`` labelled documents.
 
-    ``labels`` is read as :func:`labelled_sample` says. The executors count and scan; only the lexicon and the best
-    few segment scores of each sampled text are collected. Without toxic examples no text scores 0.5 or more.
+    ``labels`` is read as :func:`labelled_sample` says. The executors count and scan; only the lexicon and a few
+    numbers per sampled text are collected. Without toxic examples no text scores 0.5 or more.
     """
     with Workspace(docs.sparkSession) as workspace:
         sample = workspace.table(labelled_sample(docs, labels, max_docs))
-        lexicon = _learn_lexicon(workspace, sample, max_terms)
+        lexicon = _learn_lexicon(workspace, sample)
         shared = share(docs.sparkSession, lexicon)
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,8 +152,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 20_000, max
             return (scan_left_out(own, texts, label) for texts, label in _by_label(batches))
 
         scanned = sample.mapInArrow(scan, "label long, n_words long, scores array<double>")
-        best = F.slice(F.sort_array("scores", asc=False), 1, _CALIBRATION_SEGMENTS)
-        return calibrate(lexicon, sorted(map(tuple, scanned.withColumn("scores", best).collect())))
+        return calibrate(lexicon, workspace.table(scanned))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, significance: float = 0.01) -> DataFrame:
@@ -251,7 +251,7 @@ def count_terms(texts: pa.Array, label: int) -> pa.RecordBatch:
     return pa.record_batch({"term": terms[terms != 0], "n_toxic": n_texts * label, "n_clean": n_texts * (1 - label)})
 
 
-def _learn_lexicon(workspace: Workspace, sample: DataFrame, max_terms: int) -> Lexicon:
+def _learn_lexicon(workspace: Workspace, sample: DataFrame) -> Lexicon:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (count_terms(texts, label) for texts, label in _by_label(batches))
 
@@ -263,8 +263,9 @@ def _learn_lexicon(workspace: Workspace, sample: DataFrame, max_terms: int) -> L
     n_toxic = F.col("n_toxic")
     own_share = (n_toxic + PRIOR_DOCUMENTS * toxic_share) / (n_toxic + F.col("n_clean") + PRIOR_DOCUMENTS)
     telling = counts.where((n_toxic > 1) & (own_share > toxic_share))
-    kept = telling.orderBy(own_share.desc(), "term").limit(max_terms).toArrow()
-    terms, *columns = (column.to_numpy() for column in kept.columns)
+    if (n_terms := telling.count()) > MAX_TERMS:
+        raise ValueError(f"A lexicon of {n_terms} terms is too large to send to every task; lower max_docs.")
+    terms, *columns = (column.to_numpy() for column in telling.toArrow().columns)
     return Lexicon(pd.Index(terms), *columns, toxic_share)
 
 
@@ -276,13 +277,22 @@ def scan_left_out(lexicon: Lexicon, texts: pa.Array, label: int) -> pa.RecordBat
     return pa.record_batch({"label": np.full(len(texts), label), "n_words": words.counts, "scores": scores})
 
 
-def calibrate(lexicon: Lexicon, scanned: list[tuple[int, int, list[float]]]) -> ToxicityModel:
-    """Fit the law of chance segments to the clean texts, and then the probability of label 1 to all texts."""
-    labels, n_words = (np.array([row[field] for row in scanned], int) for field in (0, 1))
-    score_lists = [scores for _, _, scores in scanned]
-    best = np.array([max(scores, default=0.0) for scores in score_lists])
-    chance = Gumbel.fit(best[labels == 0], n_words[labels == 0])
-    owners = owners_of(np.array([len(scores) for scores in score_lists], int))
-    evidence = chance.evidence(owners, np.concatenate([[], *score_lists]), n_words)
+def calibrate(lexicon: Lexicon, scanned: DataFrame) -> ToxicityModel:
+    """From the rows of :func:`scan_left_out`, fit the law of chance segments and then the probability of label 1."""
+
+    def collected(rows: DataFrame) -> np.ndarray:
+        return np.array(sorted(rows.collect()), float).reshape(-1, len(rows.columns))
+
+    clean = scanned.where("label = 0").selectExpr("coalesce(array_max(scores), 0D)", "n_words")
+    chance = Gumbel.fit(*collected(clean).T)
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for labels, n_words, scores in (batch.columns for batch in batches):
+            owners = owners_of(scores.value_lengths().to_numpy())
+            evidence = chance.evidence(owners, scores.flatten().to_numpy(), n_words.to_numpy())
+            yield pa.record_batch([labels, *evidence.T.copy()], ["label", "constant", "best", "total"])
+
+    weighed = collected(scanned.mapInArrow(weigh, "label long, constant double, best double, total double"))
+    labels, evidence = weighed[:, 0], weighed[:, 1:]
     coefficients = fit_logistic(evidence, labels, np.ones(len(labels)), prior=np.array([-3.0, 1.0, 1.0]), penalty=0.5)
     return ToxicityModel(lexicon, chance, coefficients)
