@@ -261,12 +261,11 @@ def _links_of_opened_groups(workspace: Workspace, members: DataFrame, ratio: Fra
     wanted = page_pairs.select(F.explode(F.array("asking_page", "page")).alias("page")).distinct()
     pages = members.join(wanted, "page").groupBy("page").agg(F.collect_list(F.struct("key", "tokens")).alias("sets"))
     n_tasks = task_count(spark, _COMPARISON_COST * n_pairs)
-    loaded = (
-        lookup_join(page_pairs, pages, "page", hot=HotKeys.of(page_pairs, "page", n_pairs))
-        .join(pages.toDF("asking_page", "queries").hint("merge"), "asking_page")
-        .repartition(n_tasks, "asking_page", "page")
-    )
-    return loaded.select("queries", "sets").mapInArrow(open_pages, "a long, b long")
+    loaded = page_pairs
+    for key, content in (("page", pages), ("asking_page", pages.toDF("asking_page", "queries").hint("merge"))):
+        loaded = lookup_join(loaded, content, key, hot=HotKeys.of(page_pairs, key, n_pairs))
+    dealt = loaded.repartition(n_tasks, "asking_page", "page")
+    return dealt.select("queries", "sets").mapInArrow(open_pages, "a long, b long")
 
 
 class Page(NamedTuple):
