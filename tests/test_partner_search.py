@@ -79,6 +79,13 @@ def test_strongest_rows(spark, seed):
     assert_same_rows(found, best_by(rows, lambda both: (-sum(x * y for x, y in both),)))
 
 
+def test_values_too_large_for_the_doubles_of_a_tile_are_compared_as_integers(spark):
+    matrix, rows = crowded_matrix(spark, 1)
+    found = neighbours.nearest_rows(matrix.withColumn("value", F.col("value") + 2**30), K, CROWD_SIZE)
+    expected = best_by(rows, lambda both: (sum((x - y) ** 2 for x, y in both), -len(both)))
+    assert_same_rows(found.selectExpr("a", "place", "squared_distance", "-n_shared", "b"), expected)
+
+
 @on_two_matrices
 def test_all_pair_sums(spark, seed):
     matrix, rows = crowded_matrix(spark, seed)

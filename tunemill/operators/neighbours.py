@@ -6,7 +6,8 @@ Without crowded columns all meetings are summed and ranked. With them (see
 1. Identical rows beyond the first ``k + 1`` are set aside, as they can be nobody's partner.
 2. A measure proposes the likely partners in the crowded columns, and states for each row the best
    sort key that any partner it did not propose could have.
-3. Rows whose k-th partner is ahead of that bound are done. The few others meet every row.
+3. Rows whose k-th partner is ahead of that bound are done. The others meet every row, in dense tiles that hand
+   on only their best (see :mod:`tunemill.operators.tiles`).
 4. The rows set aside take over the list of their last kept twin.
 """
 
@@ -15,27 +16,43 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemill.functions.hashing import fingerprint
-from tunemill.operators.crowds import CROWD_SIZE, CrowdSplit, has_crowds, pairs_sharing_two, strong_pairs_sharing_two
-from tunemill.operators.meetings import Sums, both_ways, meetings, own_meetings
+from tunemill.operators.crowds import (
+    CROWD_SIZE,
+    CrowdSplit,
+    has_crowds,
+    pairs_sharing_two,
+    split_by_count,
+    strong_pairs_sharing_two,
+)
+from tunemill.operators.meetings import Sums, both_ways, meetings, meetings_of, own_meetings
 from tunemill.operators.ordering import top_per_group
 from tunemill.operators.similarity import DISTANCE_SUMS, closeness
 from tunemill.operators.skew import lookup_join
+from tunemill.operators.tiles import LONG_ROW, Overlap, best_in_tile, map_tiles, packed_rows
 from tunemill.scratch import materialize, materialize_measured
 
 _SMALLEST_ID = -(2**63)
+# Up to this value, the doubles of a tile hold every merit of two integer rows exactly.
+_LARGEST_IN_TILES = 2**16
 
 
 @dataclass(frozen=True)
 class _Measure:
-    """How partners are compared. ``sort_key`` is SQL over the sums and ``b``; the smallest key is best."""
+    """How partners are compared. ``sort_key`` is SQL over the sums and ``b``; the smallest key is best.
+
+    ``merit`` gives the same order within a tile, as one number per pair of which the greatest is best.
+    """
 
     sums: Sums
     sort_key: tuple[str, ...]
     propose: Callable[[CrowdSplit, int, int], tuple[DataFrame, DataFrame]]
+    merit: Callable[[Overlap], np.ndarray]
 
     def best(self, pairs: DataFrame, k: int) -> DataFrame:
         return top_per_group(pairs, ["a"], [F.expr(part) for part in self.sort_key], k)
@@ -90,8 +107,13 @@ def _propose_strongest(split: CrowdSplit, k: int, crowd_size: int) -> tuple[Data
     return led.select("a", F.explode("leaders").alias("b")).union(sharing), bounds
 
 
-_DISTANCE = _Measure(DISTANCE_SUMS, ("squared_distance", "-n_shared", "b"), _propose_closest)
-_AFFINITY = _Measure(Sums({"affinity": "x * y"}), ("-affinity", "b"), _propose_strongest)
+_DISTANCE = _Measure(
+    DISTANCE_SUMS,
+    ("squared_distance", "-n_shared", "b"),
+    _propose_closest,
+    lambda tile: (2 * tile.sums(1, 1) - tile.sums(2, 0) - tile.sums(0, 2)) * (LONG_ROW + 1) + tile.sums(0, 0),
+)
+_AFFINITY = _Measure(Sums({"affinity": "x * y"}), ("-affinity", "b"), _propose_strongest, lambda tile: tile.sums(1, 1))
 
 
 def nearest_rows(cells: DataFrame, k: int, crowd_size: int = CROWD_SIZE) -> DataFrame:
@@ -139,6 +161,27 @@ def _search_around_crowds(cells: DataFrame, k: int, measure: _Measure, crowd_siz
     open_rows, figures = materialize_measured(open_rows, n_open=F.count("*"))
     if not figures["n_open"]:
         return found
-    open_cells = materialize(lookup_join(cells, open_rows.toDF("row_id"), "row_id", "left_semi"))
-    settled = measure.best(measure.sums.over(meetings(open_cells, cells).where("a != b")), k)
+    settled = measure.best(measure.sums.over(_decisive_meetings(open_rows.toDF("row_id"), cells, k, measure)), k)
     return found.join(open_rows, "a", "left_anti").unionByName(settled)
+
+
+def _decisive_meetings(open_rows: DataFrame, cells: DataFrame, k: int, measure: _Measure) -> DataFrame:
+    """All meetings of the open rows with their ``k`` best partners that fit in a tile, and with any that do not."""
+    merit = measure.merit
+
+    def best(_: int, askers: pa.StructArray, holders: pa.StructArray) -> dict[str, np.ndarray]:
+        merits, ids = merit(Overlap(askers, holders)), holders.field("row_id").to_numpy()
+        rows, columns = best_in_tile(merits, ids, k + 1, np.full(len(askers), -np.inf))
+        return {"a": askers.field("row_id").to_numpy()[rows], "b": ids[columns], "merit": merits[rows, columns]}
+
+    fit_in_doubles = cells.where(F.abs("value") > _LARGEST_IN_TILES).isEmpty()
+    short, long, n_long = split_by_count(cells, "row_id", LONG_ROW if fit_in_doubles else 0)
+    packed = materialize(packed_rows(short))
+    sides = (own.withColumn("col_id", F.explode("cells.col_id")) for own in (packed.join(open_rows, "row_id"), packed))
+    contenders = map_tiles(*sides, "col_id", best, "a bigint, b bigint, merit double").rows.where("a != b")
+    once = contenders.groupBy("a", "b").agg(F.max("merit").alias("merit"))
+    met = meetings_of(top_per_group(once, ["a"], [F.desc("merit"), "b"], k).select("a", "b"), short, short)
+    for own, others in ((long, cells), (short, long)) if n_long else ():
+        open_cells = materialize(lookup_join(own, open_rows, "row_id", "left_semi"))
+        met = met.unionByName(meetings(open_cells, others).where("a != b"))
+    return met
