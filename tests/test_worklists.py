@@ -172,8 +172,9 @@ def test_one_load_and_the_stream_publish_the_same_jobs_and_queue_no_page_twice(s
     for job in (loads.comment_load, stream_comment_load):
         job(spark, sample_dir, tmp_path / job.__name__)
         assert_same_rows(loads.open_jobs(Store(spark, sample_dir, tmp_path / job.__name__)), expected)
-    ever_queued = spark.read.parquet(str(tmp_path / "stream_comment_load" / "worklist"), recursiveFileLookup=True)
-    pages = ever_queued.where("reason = 'next_page'").select("key_id", "page")
+    folder = str(tmp_path / "stream_comment_load" / "worklist")
+    ever_queued = spark.read.parquet(folder, recursiveFileLookup=True, mergeSchema=True).where("is_queued IS NOT FALSE")
+    pages = worklists.each_job(ever_queued.where("reason = 'next_page'")).select("key_id", "page")
     assert sum("next_page" in job for job in expected) < pages.count() == pages.distinct().count()
 
 

@@ -142,8 +142,14 @@ def settled_jobs(log: DataFrame) -> DataFrame:
 
 
 def changes(before: DataFrame, now: DataFrame) -> DataFrame:
-    """The open spans that are new or have changed, and as ``deleted`` those that are no longer open."""
+    """The open spans that are new or have changed, and as ``deleted`` those that are no longer open.
+
+    ``is_queued`` tells the spans of newly queued jobs from what is left of a span that responses have cut.
+    """
     state = F.struct(*now.drop(*JOB).columns)
     both = before.select(*JOB, state.alias("old")).unionByName(now.select(*JOB, state.alias("new")), True)
     compared = both.groupBy(*JOB).agg(F.max("old").alias("old"), F.max("new").alias("new"))
-    return compared.where("old IS DISTINCT FROM new").select(*JOB, "new.*", F.col("new").isNull().alias("deleted"))
+    changed = compared.where("old IS DISTINCT FROM new").select(*JOB, "new.*", F.col("new").isNull().alias("deleted"))
+    queued_before = before.selectExpr("source", "arrival_seq", "true AS is_known").distinct()
+    marked = changed.join(queued_before, ["source", "arrival_seq"], "left")
+    return marked.selectExpr(*changed.columns, "NOT deleted AND is_known IS NULL AS is_queued")
