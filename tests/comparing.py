@@ -106,10 +106,14 @@ def assert_distributed(result):
     ]
 
 
+def assert_no_python(result):
+    assert not [step for step in ("Python", "Pandas", "InArrow") if step in physical_plan(result)]
+
+
 @contextmanager
-def checking_writes(spark):
+def checking_writes(spark, check=assert_distributed):
     """Have the fixture ``checked_writes`` check the writes of this thread, and of those that it starts."""
-    spark.sparkContext.setLocalProperty(CHECK_WRITES, "yes")
+    spark.sparkContext.setLocalProperty(CHECK_WRITES, check.__name__)
     try:
         yield
     finally:

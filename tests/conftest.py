@@ -13,7 +13,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.comparing import CHECK_WRITES, assert_distributed
+from tests import comparing
 from tests.made_up import OddTables, write_tables
 from tunemill.session import build_session
 
@@ -62,8 +62,8 @@ def checked_writes():
 
     def checked(write):
         def check_and_write(writer, *arguments, **options):
-            if writer._df.sparkSession.sparkContext.getLocalProperty(CHECK_WRITES):
-                assert_distributed(writer._df)
+            if check := writer._df.sparkSession.sparkContext.getLocalProperty(comparing.CHECK_WRITES):
+                getattr(comparing, check)(writer._df)
             return write(writer, *arguments, **options)
 
         return check_and_write

@@ -20,7 +20,7 @@ from tests.made_up import (
     weekly_scores,
     write_tables,
 )
-from tunemill.plans import loads, matrices, planning, reports, responses, similarities, upkeep
+from tunemill.plans import loads, matching, matrices, networks, planning, reports, responses, similarities, upkeep
 
 MAY_1, MAY_2 = datetime(2024, 5, 1, 23), datetime(2024, 5, 2)
 
@@ -95,6 +95,17 @@ EXPECTED = {
     similarities.neighbour_score_prediction: [(1, 11, 2, 6.0, 1)],
     # Song 15 has the affinities 11, 42 and 5 with the songs 10, 11 and 19.
     similarities.recommend_song_based: [(1, 1, 19, 15, 1), (2, 1, 19, 20, 1), (3, 1, 11, 210, 1), (3, 2, 10, 55, 1)],
+    # User 3 is 2 away from user 1 and 1 away from user 2, so these count by 1/3 and 1/2.
+    similarities.recommend_user_based: [(1, 1, 19, 1.0, 1), (2, 1, 19, 1.0, 1), (3, 1, 11, 6.2, 2), (3, 2, 10, 1.6, 2)],
+    # Of the listeners only user 1 comments, once each on the songs 10 and 15.
+    matrices.listen_comment_product: [(a, b, x, 1) for a, x in {10: 1, 11: 2, 15: 3}.items() for b in (10, 15)],
+    networks.listening_components: [(user, 1, 3, 4) for user in (1, 2, 3)],
+    networks.crawl_reach_depth: [("song", 10, 0), ("user", 1, 1), ("user", 4, 1), ("song", 11, 2), ("song", 15, 2)],
+    loads.commenter_load: [(6, "ada", "0", "0", "a.jpg", hours(1))],
+    responses.comments_flatten: [
+        (1, at, THIRD_PAGE[4], 3, 10, 9, *ids, "ada", 0, 0, "a.jpg", 1, "2023-11-14 22:13:20", "hi", str(hours(1)))
+        for at, ids in enumerate([(101, 1), (102, 6), (102, 6)])
+    ],
     matrices.song_transition_matrix: [(a, b, p) for a, row in TRANSITIONS.items() for b, p in row.items()],
     matrices.matrix_stats: [("last_week", 3, 4, 8, 8 / 12, 3, 3), ("all_time", 1, 2, 2, 1.0, 2, 1)],
     matrices.user_vector_stats: [
@@ -162,6 +173,41 @@ def test_job_gives_the_result_worked_out_by_hand(spark, tmp_path, job):
     assert_same_rows(job(spark, write_tables(tmp_path, **TABLES)), EXPECTED[job])
 
 
+SONG_NAMES = {1: "Moonlight", 2: "Moonlit", 3: "Moon", 4: "Sun"}
+USER_NAMES = {1: "maria", 2: "maria", 3: "mario", 4: "marios", 5: "mari"}
+LOOKALIKES = {
+    "song_info": [(song, song, name, "5", "Quartet", 0, "", START) for song, name in SONG_NAMES.items()]
+    + [(5, 5, "Moonlight", "6", "Quintet", 0, "", START)],
+    "user_info": [(user, user, name, "0", "0", "a.jpg", START) for user, name in USER_NAMES.items()],
+    "comment_responses": [
+        comment_page(seq, comment_body([comment(seq, 1, name)], total))
+        for seq, name, total in [(1, "maria", 20), (2, "mia", 21), (3, "mia", 0), (4, "maria", 41)]
+    ],
+    "rank_responses": [rank(1, rank_body([ranked(9, artists=[(5, "Renamed"), (7, "Quintett"), (8, "Choir")])]))],
+}
+EXPECTED_OF_LOOKALIKES = {
+    matching.song_name_matches: [(1, 2, "Moonlight", "Moonlit", 2)],
+    matching.song_duplicate_groups: [(1, 1, 2), (2, 1, 2), (3, 3, 1), (4, 4, 1), (5, 5, 1)],
+    matching.user_name_lookalikes: [("maria", "mario", 2, 1), ("mario", "marios", 1, 1)],
+    matching.new_artist_matches: [(7, "Quintett", 6, 1), (8, "Choir", None, None)],
+    upkeep.user_profile_history: [
+        (1, 1, "maria", "0", "0", "a.jpg", START, hours(2)),
+        (1, 2, "mia", "0", "0", "a.jpg", hours(2), hours(4)),
+        (1, 3, "maria", "0", "0", "a.jpg", hours(4), None),
+        *((user, 1, name, "0", "0", "a.jpg", START, None) for user, name in USER_NAMES.items() if user > 1),
+    ],
+    planning.comment_page_fanout: [
+        (seq, page, 7, "https://music.example/7", offset, 20, False)
+        for seq, page, offset in [(2, 2, 20), (2, 3, 40), (4, 2, 20), (4, 3, 40), (4, 4, 60)]
+    ],
+}
+
+
+@pytest.mark.parametrize("job", EXPECTED_OF_LOOKALIKES, ids=lambda job: job.__name__)
+def test_job_on_changing_names_and_totals_gives_the_result_worked_out_by_hand(spark, tmp_path, job):
+    assert_same_rows(job(spark, write_tables(tmp_path, **LOOKALIKES)), EXPECTED_OF_LOOKALIKES[job])
+
+
 def test_recommenders_are_scored_on_users_with_both_kinds_of_rating(spark, tmp_path):
     training = [(1, 10, 5), (2, 10, 5), (2, 11, 1), (2, 13, 9), (4, 20, 5)]
     held_out = [(1, 11, 5), (1, 16, 5), (4, 14, 5), (5, 10, 5)]
