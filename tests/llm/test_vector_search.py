@@ -56,6 +56,14 @@ def test_cover_trees_find_the_exact_best_across_blocks(spark, shape):
     assert_same_rows(found, best_by_brute_force(vectors, 2, 5))
 
 
+def test_most_pairs_of_blocks_of_clustered_vectors_are_never_searched(spark, monkeypatch):
+    vectors, n_searched, search = clustered(np.random.default_rng(5), 3_000, 8), [], cover_tree.search_pairs
+    monkeypatch.setattr(cover_tree, "search_pairs", lambda *given: n_searched.append(given[2]) or search(*given))
+    table = embeddings(spark, enumerate(vectors.tolist()), pa.int64())
+    assert_same_rows(exact_top_k(table, table, 5, block_size=100), best_by_brute_force(vectors, 1, 5))
+    assert sum(n_searched) < 0.3 * 30 * 30
+
+
 def test_a_tree_covers_its_points_and_separates_its_siblings():
     vectors = clustered(np.random.default_rng(1), 400, 3)
     tree = build_tree(vectors)

@@ -2,7 +2,9 @@
 
 The traversal is the dual-tree max-kernel search of Curtin and Ram (2014). The covering radii of a query node and
 a data node bound every score between their points, and the pair is dropped once that bound is below the worst
-k-th score that a query of the node can end up with. How much this saves depends on how clustered the data is.
+k-th score that a query of the node can end up with. The top level is shared by all blocks
+(:mod:`tunemill.llm.tree_top`): queries first search their most promising cell, and then only the blocks that the
+same bound leaves open. How much this saves depends on how clustered the data is.
 """
 
 from __future__ import annotations
@@ -16,7 +18,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemill.llm.arrays import ranges
-from tunemill.llm.vector_blocks import Block, Matches, Vectors, best_per_row, exact_scores, is_finite, search_blocks
+from tunemill.llm.tree_top import Cells, choose_centres
+from tunemill.llm.vector_blocks import (
+    Block,
+    Matches,
+    Vectors,
+    best_matches,
+    best_per_row,
+    exact_scores,
+    is_finite,
+    search_pairs,
+)
+from tunemill.scratch import materialize, materialize_measured
+from tunemill.sources.tables import no_rows
 
 # Each level of a tree covers its points more tightly than the last by this factor.
 BASE = 1.3
@@ -43,8 +57,28 @@ def exact_top_k(queries: DataFrame, data: DataFrame, k: int, block_size: int = 8
     could exceed 64 bits are refused with an error.
     """
     asking, stored = Vectors.of(queries, "long"), Vectors.of(data, "long")
-    trees = (side.blocks(block_size, max(asking.width, stored.width), build_tree) for side in (asking, stored))
-    return search_blocks(*trees, k, partial(search_trees, n_best=k + 1), "long")
+    found = best_matches(no_rows(data.sparkSession, "query_id bigint, vec_id bigint, score bigint"), k)
+    if not asking.at_most or not stored.at_most:
+        return found
+    centres = choose_centres(stored, block_size, max(asking.width, stored.width))
+    asking, stored = (Cells.of(side, centres, block_size, build_tree) for side in (asking, stored))
+
+    def improved(best: DataFrame, pairs: DataFrame) -> DataFrame:
+        pairs, figures = materialize_measured(pairs, n_pairs=F.count("*"))
+        if not figures["n_pairs"]:
+            return best
+        left = pairs.join(asking.blocks.toDF("query_block", "queries").hint("merge"), "query_block")
+        right = pairs.drop("floor").join(stored.blocks.toDF("data_block", "data").hint("merge"), "data_block")
+        matches = search_pairs(left, right, figures["n_pairs"], partial(search_trees, n_best=k + 1), "long")
+        return best_matches(matches.union(best.drop("rank")), k)
+
+    promise = asking.centres @ stored.centres.T
+    is_home = promise.argmax(axis=1)[:, None] == np.arange(promise.shape[1])
+    at_home = asking.block_pairs(stored, is_home, np.full(len(promise), -np.inf))
+    found = materialize(improved(found, at_home))
+    floors = asking.worst_scores(found.where(F.col("rank") == k))
+    still_open = asking.block_pairs(stored, asking.bounds(stored) >= floors[:, None], floors)
+    return improved(found, still_open.join(at_home, ["query_block", "data_block"], "left_anti"))
 
 
 def build_tree(vectors: np.ndarray) -> Block:
@@ -99,8 +133,8 @@ def _cover(points: np.ndarray, centre: int, below: np.ndarray, distances: np.nda
     return [(child, below[nearest == number], distances[nearest == number]) for number, child in enumerate(centres)]
 
 
-def search_trees(queries: Block, data: Block, n_best: int) -> Iterator[Matches]:
-    """The ``n_best`` matches of every query, found by descending both trees together."""
+def search_trees(queries: Block, data: Block, n_best: int, floor: float = -math.inf) -> Iterator[Matches]:
+    """Every query's ``n_best`` matches, as far as they reach the ``floor``, by descending both trees together."""
     if queries["norm"].max() * data["norm"].max() >= 2.0**63:
         raise OverflowError("The vectors are too long for 64-bit inner products; quantize them more coarsely.")
     query_points, data_points = queries["vectors"].astype(float), data["vectors"].astype(float)
@@ -110,7 +144,7 @@ def search_trees(queries: Block, data: Block, n_best: int) -> Iterator[Matches]:
     while pending:
         groups, nodes = pending.pop()
         scores = query_points[queries["centre"][groups]] @ data_points[data["centre"][nodes]].T
-        alive = _may_hold_matches(queries, data, groups, nodes, scores, n_best)
+        alive = _may_hold_matches(queries, data, groups, nodes, scores, n_best, floor)
         is_leaf = queries["n_children"][groups] == 0
         for row in np.flatnonzero(~is_leaf):
             children, finer = _refine(queries, groups[[row]]), _refine(data, nodes[alive[row]])
@@ -126,15 +160,14 @@ def search_trees(queries: Block, data: Block, n_best: int) -> Iterator[Matches]:
 
 
 def _may_hold_matches(
-    queries: Block, data: Block, groups: np.ndarray, nodes: np.ndarray, scores: np.ndarray, n_best: int
+    queries: Block, data: Block, groups: np.ndarray, nodes: np.ndarray, scores: np.ndarray, n_best: int, floor: float
 ) -> np.ndarray:
     """Which pairs of nodes survive, given the ``scores`` of their centres."""
-    if len(nodes) < n_best:
-        return np.ones(scores.shape, bool)
-    radius = queries["radius"][groups]
+    radius, worst_kth = queries["radius"][groups], floor
     # No query of a group scores further than this from the group's centre, against any data centre.
     leeway = np.outer(radius, data["norm"][nodes])
-    worst_kth = np.partition(scores - leeway, -n_best, axis=1)[:, [-n_best]]
+    if len(nodes) >= n_best:
+        worst_kth = np.maximum(np.partition(scores - leeway, -n_best, axis=1)[:, [-n_best]], floor)
     return scores + leeway + np.outer(queries["norm"][groups] + radius, data["radius"][nodes]) >= worst_kth
 
 

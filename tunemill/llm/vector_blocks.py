@@ -1,6 +1,6 @@
 """Inner-product search of a query set against all vectors, block against block.
 
-Both sides are dealt into blocks by id, so equal vectors cannot crowd one block. Every block is indexed once and
+Both sides are dealt into blocks of bounded size, so equal vectors cannot crowd one. Every block is indexed once and
 travels as one row. Each pair of blocks is searched in one call, and only its best matches are shuffled on.
 """
 
@@ -51,22 +51,31 @@ class Vectors:
         return cls(usable.groupBy(F.col("vec_id").cast("long").alias("id")).agg(vector), n_rows, width or 1)
 
     def blocks(self, size: int, width: int, index: Callable[[np.ndarray], Block]) -> Blocks:
-        """Deal the vectors, padded with zeros to ``width``, into blocks of about ``size`` that ascend by id."""
-
-        def pack(key: tuple[pa.Scalar], members: pa.Table) -> pa.Table:
-            members = members.sort_by("id")
-            lengths = pc.list_value_length(members["vector"]).to_numpy()
-            components = pc.list_flatten(members["vector"]).to_numpy()
-            vectors = np.zeros((len(lengths), width), components.dtype)
-            vectors[owners_of(lengths), ranges(0, lengths)] = components
-            packed = io.BytesIO()
-            np.savez(packed, ids=members["id"].to_numpy(), vectors=vectors, **index(vectors))
-            return pa.table({"block": [key[0].as_py()], "arrays": [packed.getvalue()]})
-
+        """Deal the vectors, padded with zeros to ``width``, into blocks of about ``size`` by a hash of their ids."""
         count = max(1, math.ceil(self.at_most / size))
         dealt = self.rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(count)))
-        grouped = dealt.repartition(min(2 * count, MAX_TASKS), "block").groupBy("block")
-        return Blocks(grouped.applyInArrow(pack, "block long, arrays binary"), count)
+        return Blocks(pack_blocks(dealt, count, width, index), count)
+
+
+def padded(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """Vectors as a matrix, filled up with zeros to ``width``."""
+    lengths, components = pc.list_value_length(vectors).to_numpy(), pc.list_flatten(vectors).to_numpy()
+    matrix = np.zeros((len(lengths), width), components.dtype)
+    matrix[owners_of(lengths), ranges(0, lengths)] = components
+    return matrix
+
+
+def pack_blocks(dealt: DataFrame, count: int, width: int, index: Callable[[np.ndarray], Block]) -> DataFrame:
+    """One row of ``arrays`` for each of so many values of ``block``, whose vectors ascend by id."""
+
+    def pack(key: tuple[pa.Scalar], members: pa.Table) -> pa.Table:
+        members, packed = members.sort_by("id"), io.BytesIO()
+        vectors = padded(members["vector"], width)
+        np.savez(packed, ids=members["id"].to_numpy(), vectors=vectors, **index(vectors))
+        return pa.table({"block": [key[0].as_py()], "arrays": [packed.getvalue()]})
+
+    grouped = dealt.select("block", "id", "vector").repartition(min(2 * count, MAX_TASKS), "block").groupBy("block")
+    return grouped.applyInArrow(pack, "block long, arrays binary")
 
 
 @dataclass(frozen=True)
@@ -88,22 +97,35 @@ def search_blocks(
 
     ``search`` must yield a query's ``k + 1`` best in a block, since one of them may be the query itself.
     """
+    left = queries.facing(data).toDF("query_block", "queries", "data_block")
+    right = data.facing(queries).toDF("data_block", "data", "query_block")
+    return best_matches(search_pairs(left, right, queries.count * data.count, search, score_type), k)
+
+
+def search_pairs(
+    left: DataFrame, right: DataFrame, n_pairs: int, search: Callable[..., Iterator[Matches]], score_type: str
+) -> DataFrame:
+    """The matches of each ``query_block`` and ``data_block``, packed as ``queries`` and ``data`` on one side each.
+
+    Any further columns are passed on to ``search`` by their names.
+    """
+
+    def search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for options in (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch))):
+            asking, stored = (dict(np.load(io.BytesIO(options.pop(side)))) for side in ("queries", "data"))
+            for rows, columns, scores in search(asking, stored, **options):
+                found = {"query_id": asking["ids"][rows], "vec_id": stored["ids"][columns], "score": scores}
+                yield pa.record_batch(found)
+
+    pair, n_tasks = ["query_block", "data_block"], min(2 * n_pairs, MAX_TASKS)
+    pairs = left.repartition(n_tasks, *pair).join(right.repartition(n_tasks, *pair).hint("merge"), pair).drop(*pair)
+    return pairs.mapInArrow(search_batches, f"query_id long, vec_id long, score {score_type}")
+
+
+def best_matches(matches: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` best matches other than itself, with their ``rank``."""
     if k < 1:
         raise ValueError("k must be at least 1.")
-
-    def search_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for packed in zip(batch["queries"], batch["data"]):
-                asking, stored = (dict(np.load(io.BytesIO(block.as_py()))) for block in packed)
-                for rows, columns, scores in search(asking, stored):
-                    found = {"query_id": asking["ids"][rows], "vec_id": stored["ids"][columns], "score": scores}
-                    yield pa.record_batch(found)
-
-    pair, n_tasks = ["query_block", "data_block"], min(2 * queries.count * data.count, MAX_TASKS)
-    left = queries.facing(data).toDF("query_block", "queries", "data_block").repartition(n_tasks, *pair)
-    right = data.facing(queries).toDF("data_block", "data", "query_block").repartition(n_tasks, *pair)
-    pairs = left.join(right.hint("merge"), pair).drop(*pair)
-    matches = pairs.mapInArrow(search_pairs, f"query_id long, vec_id long, score {score_type}")
     best = top_per_group(matches.where("query_id <> vec_id"), ["query_id"], [F.desc("score"), "vec_id"], k)
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
