@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows, physical_plan
+from tests.comparing import assert_no_python, assert_same_rows, checking_writes
 
 DOCUMENTS = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
@@ -87,8 +87,12 @@ def assert_matches_statement(result, data_dir, tables, statement):
     assert_same_rows(result, connection.execute(statement).fetchall())
 
 
-def assert_no_python(result):
-    assert not [step for step in ("Python", "Pandas", "InArrow") if step in physical_plan(result)]
+def run_without_python(job, spark, data_dir):
+    """The job's result. Neither that nor, under the fixture ``checked_writes``, any table written may need Python."""
+    with checking_writes(spark, assert_no_python):
+        result = job(spark, data_dir)
+    assert_no_python(result)
+    return result
 
 
 def components(nodes, links):

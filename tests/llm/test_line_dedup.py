@@ -10,11 +10,11 @@ import pytest
 from tests.comparing import assert_same_rows
 from tests.llm.made_up import (
     assert_clashing_columns_survive,
-    assert_no_python,
     components,
     documents,
     edited,
     prose,
+    run_without_python,
     with_clashing_columns,
     write_corpus,
 )
@@ -44,7 +44,7 @@ def by_brute_force(rows):
         yield doc_id, "\n".join(kept), n_lines, len(text.split("\n")) - len(kept)
 
 
-def test_chains_crowds_and_near_misses_equal_brute_force(spark, tmp_path, small_keys_are_hot):
+def test_chains_crowds_and_near_misses_equal_brute_force(spark, tmp_path, small_keys_are_hot, checked_writes):
     rng = random.Random(0)
     centre, centreless, chain = prose(rng, 40), prose(rng, 40), [prose(rng, 40)]
     for _ in range(25):
@@ -55,8 +55,7 @@ def test_chains_crowds_and_near_misses_equal_brute_force(spark, tmp_path, small_
     rng.shuffle(lines)
     rows = [(rng.getrandbits(40), "\n".join(lines[start : start + 5])) for start in range(0, len(lines), 5)]
 
-    result = jobs.deduplicated_lines(spark, write_corpus(tmp_path, rows))
-    assert_no_python(result)
+    result = run_without_python(jobs.deduplicated_lines, spark, write_corpus(tmp_path, rows))
     assert_same_rows(result, by_brute_force(rows))
 
 

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_distributed, assert_same_rows
 from tests.llm.made_up import (
     assert_clashing_columns_survive,
-    assert_no_python,
     documents,
     prose,
+    run_without_python,
     table_rows,
     with_clashing_columns,
 )
 from tunemill.llm import jobs
+from tunemill.llm.columns import document_key
 from tunemill.llm.mixing import Recipe, mix_sources, plan_mix
 
 ODD_ROWS = [
@@ -52,7 +53,7 @@ def assert_targets_are_met(plan):
         assert sum(row.expected_copies * row.size for row in rows) == pytest.approx(rows[0].target)
 
 
-def test_the_sample_corpus_is_mixed_to_its_targets(spark, sample_dir):
+def test_the_sample_corpus_is_mixed_to_its_targets(spark, sample_dir, checked_writes):
     rows = table_rows(sample_dir, "documents", "doc_id", "text", "source")
     size_of = {doc_id: len(re.findall(r"[^ \t-\r]+", text)) for doc_id, text, _ in rows}
     sizes = Counter()
@@ -61,8 +62,7 @@ def test_the_sample_corpus_is_mixed_to_its_targets(spark, sample_dir):
     weights = {source: (3, 1, 2)[place % 3] for place, source in enumerate(sorted(sizes))}
     targets = reshared(sizes, weights, 1.5 * sizes.total(), 2)
 
-    result = jobs.source_mix(spark, sample_dir)
-    assert_no_python(result)
+    result = run_without_python(jobs.source_mix, spark, sample_dir)
     assert_distributed(result)
     plan = result.collect()
     expected = [(doc_id, size_of[doc_id], sizes[source], float(targets[source])) for doc_id, _, source in rows]
@@ -90,6 +90,25 @@ def test_documents_are_drawn_in_proportion_to_merit_however_they_are_partitioned
     assert_same_rows(plan_mix(docs.repartition(7), recipe), plan)
 
 
+def test_the_draw_equals_sorting_all_documents_by_their_pareto_rank(spark):
+    rng, recipe = random.Random(1), Recipe([1], total_share=1.3)
+    docs = documents(spark, [(n, prose(rng, rng.randint(1, 200)), "only") for n in range(500)])
+    hashes = dict(docs.select("doc_id", F.xxhash64(F.lit(recipe.seed), document_key("source"))).collect())
+    plan = plan_mix(docs, recipe).collect()
+
+    def rank(row):
+        uniform, chance = hashes[row.doc_id] % 2**64 / 2**64, row.expected_copies % 1
+        return uniform / (1 - uniform) / (chance / (1 - chance))
+
+    copies = {row.doc_id: int(row.expected_copies) for row in plan}
+    missing = plan[0].target - sum(copies[row.doc_id] * row.size for row in plan)
+    for row in sorted((row for row in plan if row.expected_copies % 1), key=rank):
+        if missing < row.size / 2:
+            break
+        copies[row.doc_id], missing = copies[row.doc_id] + 1, missing - row.size
+    assert {row.doc_id: row.copies for row in plan} == copies
+
+
 def test_odd_rows_are_planned_and_repeated(spark):
     docs, twice = with_clashing_columns(documents(spark, ODD_ROWS)), Recipe([1], total_share=5)
     expected = [(1, 0, 0), (2, 0, 0), (None, 2, 4), (3, 2, 4), (3, 2, 4), (3, 5, 10), (4, 200_000, 400_000)]

@@ -14,9 +14,9 @@ import pytest
 from tests.comparing import assert_same_rows
 from tests.llm.made_up import (
     assert_clashing_columns_survive,
-    assert_no_python,
     documents,
     prose,
+    run_without_python,
     table_rows,
     with_clashing_columns,
     write_corpus,
@@ -65,13 +65,12 @@ def assert_strict_spans_are_exact(found, rows):
         assert [span for span in row.spans.split(",") if span in spans[row.doc_id]] == spans[row.doc_id]
 
 
-def test_strict_spans_of_random_fragments(spark, tmp_path):
+def test_strict_spans_of_random_fragments(spark, tmp_path, checked_writes):
     rng = random.Random(0)
     fragments = [*"  ..--@+_()\n😀é٣", "ann@mail.example", "10.0.0.1", "256", "007"]
     fragments += ["4111 1111 1111 1111", "+1 555 010 9999"]
     rows = [(n, "".join(rng.choices(fragments, k=rng.randint(0, 25)))) for n in range(1_500)] + [(-1, None)]
-    result = jobs.personal_data_spans(spark, write_corpus(tmp_path, rows))
-    assert_no_python(result)
+    result = run_without_python(jobs.personal_data_spans, spark, write_corpus(tmp_path, rows))
     assert_strict_spans_are_exact(result.collect(), rows)
 
 

@@ -8,7 +8,7 @@ from tests.comparing import assert_distributed, assert_same_rows
 from tests.llm.made_up import (
     assert_clashing_columns_survive,
     assert_matches_statement,
-    assert_no_python,
+    run_without_python,
     with_clashing_columns,
 )
 from tests.made_up import frame
@@ -19,9 +19,8 @@ PAGES = "page_id bigint, url string"
 RULES = "verdict string, host string, path string"
 
 
-def test_the_sample_pages_match_their_statement(spark, sample_dir):
-    result = jobs.url_verdicts(spark, sample_dir)
-    assert_no_python(result)
+def test_the_sample_pages_match_their_statement(spark, sample_dir, checked_writes):
+    result = run_without_python(jobs.url_verdicts, spark, sample_dir)
     assert_distributed(result)
     assert_matches_statement(result, sample_dir, "pages", jobs_sql.URL_VERDICTS)
 

@@ -46,7 +46,7 @@ def near_duplicate_components(docs: DataFrame, n_words: int = 5, threshold: floa
     ``threshold``. A-Z is lower-cased, a shorter text is one shingle, and texts and shingles are told apart by
     64-bit hashes. A null or wordless text has no shingles and is linked with nothing. Repeated rows each get a row.
     A null id links like any other, but names a component only if that has no other id. An empty table gives no
-    rows, and other input columns are ignored.
+    rows, and other input columns are ignored. A very long text is shingled and compared whole, in one task.
     """
     rows = materialize(docs.select("doc_id", document_key()["content"].alias("key")).hint("rebalance"))
     classed = lookup_join(rows, _text_classes(docs, n_words, as_ratio(threshold)), "key")

@@ -52,7 +52,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     ``source``, ``copies`` and ``expected_copies`` follow. A source misses its target by at most half a document,
     and reruns agree. A null source is a source of its own. A null or wordless text has size 0 and no copies.
-    Null ids are treated like any other. Rows equal in id, text and source are drawn together, as one document.
+    Null ids are treated like any other. Rows equal in id, text and source are drawn together, as one document
+    of their total size, so their source can miss by half of that. Very long texts are counted and taken whole.
     An empty table gives no rows, and other input columns are ignored.
     """
     return _plan(docs, recipe).selectExpr(
