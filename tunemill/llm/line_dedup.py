@@ -8,7 +8,7 @@ A bucket's lines are not paired up. Each is first compared with the bucket's mos
 they are similar. Followers of one line are connected already, so only lines of different followings remain to be
 compared. A bitmap per line proves most of the dissimilar pairs to be so before their shingles are intersected.
 That yields the same components as comparing all pairs. Lines made from one template fill buckets without being
-similar enough; where these are many, they meet on their rarest shingles instead, which no similar pair can avoid.
+similar enough; where these are many, only those stay that share a rare shingle, as every similar pair does.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ _SHINGLES_PER_ROW = 8
 _BITMAP_WORDS = 16
 # One line in so many shows which buckets are hot. That decides how a bucket is counted, never its count.
 _LINES_PER_PROBE = 16
-# A bucket with more lines outside its largest following is not paired up, but searched by rare shingles.
+# With more lines than this outside its largest following, a bucket is sifted by rare shingles before it is paired up.
 _FEW_RIVALS = 256
 
 
@@ -286,30 +286,24 @@ def _around_centres(suspects: DataFrame, hot: HotKeys) -> DataFrame:
 def _rival_pairs(
     workspace: Workspace, members: DataFrame, hot: HotKeys, suspects: DataFrame, matching: LineMatching
 ) -> DataFrame:
-    """At least each similar ``line`` and ``other`` that share a ``bucket`` but not a ``leader``."""
-
-    def contested(lines: DataFrame, hot_buckets: HotKeys | None) -> tuple[DataFrame, int]:
-        rivals = lookup_join(lines, _contests(lines), "bucket", hot=hot_buckets)
-        mapped = rivals.join(suspects.select("line", "size", "bitmap"), "line").hint("rebalance")
-        table, figures = workspace.measured(mapped, most_rivals=F.max("n_rivals"))
-        return table, figures["most_rivals"] or 0
-
-    def meet(lines: DataFrame, others: DataFrame, condition: str) -> DataFrame:
-        names = ["bucket", "line other", "leader other_leader", "size other_size", "bitmap other_bitmap"]
-        met = tiled_join(lines, others.selectExpr(*names), ["bucket"]).where(condition)
-        return met.where(_may_match(matching)).select("line", "other")
-
-    rivals, most_rivals = contested(members, hot)
-    few = rivals.where(F.col("n_rivals") <= _FEW_RIVALS)
-    pairs = meet(few.where("leader <> largest"), few, "other_leader = largest OR leader < other_leader")
-    if most_rivals <= _FEW_RIVALS:
-        return pairs
-
-    many = rivals.where(F.col("n_rivals") > _FEW_RIVALS).select("line", "leader").distinct()
-    rare, _ = contested(_by_rare_shingles(workspace, many.join(suspects, "line"), matching), None)
-    outsiders, is_wanted = rare.where("leader <> largest"), "leader <> other_leader AND size <= other_size"
-    from_outsiders = meet(outsiders.where("is_rarest"), rare, is_wanted)
-    return pairs.union(from_outsiders).union(meet(rare.where("is_rarest AND leader = largest"), outsiders, is_wanted))
+    """The pairs of a ``line`` and an ``other`` that share a ``bucket`` but not a ``leader``, and could be similar."""
+    contested = lookup_join(members, _contests(members), "bucket", hot=hot)
+    mapped = contested.join(suspects.select("line", "size", "bitmap"), "line").hint("rebalance")
+    is_crowded = F.col("n_rivals") > _FEW_RIVALS
+    rivals, figures = workspace.measured(mapped, n_crowded=F.count_if(is_crowded))
+    if figures["n_crowded"]:
+        crowd = rivals.where(is_crowded).select("line", "leader").distinct()
+        rare = _by_rare_shingles(workspace, crowd.join(suspects, "line"), matching)
+        hopeful = lookup_join(rare, _contests(rare), "bucket").select("line").distinct()
+        sifted = rivals.join(hopeful.withColumn("is_hopeful", F.lit(True)), "line", "left")
+        rivals = workspace.table(sifted.where(~is_crowded | F.col("is_hopeful")).hint("rebalance"))
+
+    others = rivals.selectExpr("bucket", "line other", "leader other_leader", "size other_size", "bitmap other_bitmap")
+    return (
+        tiled_join(rivals.where("leader <> largest"), others, ["bucket"])
+        .where("other_leader = largest OR leader < other_leader")
+        .where(_may_match(matching))
+    )
 
 
 def _contests(members: DataFrame) -> DataFrame:
@@ -324,17 +318,32 @@ def _by_rare_shingles(workspace: Workspace, lines: DataFrame, matching: LineMatc
     """Each line in a ``bucket`` for each of its rare shingles that another line has too (Xiao et al., 2008).
 
     Similar lines share so much that the rarest of their common shingles is rare in both, and in the shorter line even
-    one of the few that are marked ``is_rarest``.
+    one of the very rarest. Shingles of exactly the same lines, as of a template, are one bucket.
     """
-    ratio = as_ratio(matching.threshold)
-    sets = lines.select("line", "leader", "size", F.array_distinct(matching.shingles(F.col("content"))).alias("set"))
-    members = workspace.table(sets.select("line", "leader", "size", F.explode_outer("set").alias("bucket")))
-    counted = lookup_join(members, members.groupBy("bucket").count().where("count > 1"), "bucket")
-    # How many shingles two lines could share if this one were the rarest of them.
-    n_common = F.row_number().over(Window.partitionBy("line").orderBy(F.desc("count"), "bucket")).cast("long")
-    marks = {"is_rare": F.col("size") + n_common, "is_rarest": 2 * F.col("size")}
-    marked = counted.withColumns({name: reaches(ratio, n_common, both_sizes) for name, both_sizes in marks.items()})
-    return workspace.table(marked.where("is_rare").select("bucket", "line", "leader", "is_rarest"))
+    ratio, size = as_ratio(matching.threshold), F.col("size")
+    distinct = F.array_distinct(matching.shingles(F.col("content"))).alias("set")
+    sets = workspace.table(lines.select("line", "leader", "size", distinct))
+    shingles = sets.select("line", "leader", "size", F.explode_outer("set").alias("shingle"))
+    shared = shingles.groupBy("shingle").agg(F.count("*").alias("n_lines"), F.bit_xor("line").alias("bucket"))
+    buckets = workspace.table(
+        shared.where("n_lines > 1")
+        .groupBy("bucket", "n_lines")
+        .agg(F.min("shingle").alias("shingle"), F.count("*").alias("n_shingles"))
+    )
+    hot = HotKeys.from_counts(buckets.selectExpr("shingle AS hot_key", "n_lines AS n_rows"))
+
+    # How many shingles two lines could share if this bucket held the rarest of them.
+    n_common = F.sum("n_shingles").over(Window.partitionBy("line").orderBy(F.desc("n_lines"), "bucket"))
+    members = workspace.table(
+        lookup_join(shingles, buckets, "shingle", hot=hot)
+        .withColumn("n_common", n_common)
+        .where(reaches(ratio, F.col("n_common"), size + F.col("n_common")))
+        .withColumn("is_rarest", reaches(ratio, F.col("n_common"), 2 * size))
+    )
+    shortest = members.where("is_rarest").groupBy("shingle").agg(F.min("size").alias("shortest"))
+    could_match = reaches(ratio, F.col("n_common"), size + F.col("shortest"))
+    hopeful = lookup_join(members, shortest, "shingle", hot=hot).where(could_match)
+    return workspace.table(hopeful.select("bucket", "line", "leader"))
 
 
 def _bitmaps(lines: DataFrame, matching: LineMatching) -> DataFrame:
