@@ -19,6 +19,8 @@ from tunemill.sources.tables import no_rows
 
 # The most shelves that a user visits in each of the first passes. The last pass takes all that are still in question.
 _FIRST_VISITS = (1, 16, 128)
+# So few shelves are all visited in one pass, which costs less than a second pass could save.
+_FEW_SHELVES = 16
 _USERS_AT_ONCE = 512
 _FOUND = "user_id bigint, song_id bigint, preference double"
 # Heard songs score minus infinity, so they do not reach this.
@@ -42,7 +44,8 @@ def search_unheard(model: FactorModel, heard: DataFrame, k: int, tile_size: int
     length = F.expr("sqrt(aggregate(features, 0D, (sum, entry) -> sum + double(entry) * entry))")
     songs, shelves = shelve(model.songs, n_songs, model.users.agg(F.avg(length)).first()[0] or 0.0, tile_size)
     offered = songs.selectExpr("shelf", "song_id AS row_id", "features", "offset", "1 AS weight")
-    quotas = [*(quota for quota in _FIRST_VISITS if quota < len(shelves.numbers)), len(shelves.numbers)]
+    n_shelves = len(shelves.numbers)
+    quotas = [*(quota for quota in _FIRST_VISITS if max(quota, _FEW_SHELVES) < n_shelves), n_shelves]
 
     with Workspace(heard.sparkSession) as workspace:
         heard_lists = workspace.table(
