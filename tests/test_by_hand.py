@@ -96,7 +96,11 @@ EXPECTED = {
     # Song 15 has the affinities 11, 42 and 5 with the songs 10, 11 and 19.
     similarities.recommend_song_based: [(1, 1, 19, 15, 1), (2, 1, 19, 20, 1), (3, 1, 11, 210, 1), (3, 2, 10, 55, 1)],
     # User 3 is 2 away from user 1 and 1 away from user 2, so these count by 1/3 and 1/2.
-    similarities.recommend_user_based: [(1, 1, 19, 1.0, 1), (2, 1, 19, 1.0, 1), (3, 1, 11, 6.2, 2), (3, 2, 10, 1.6, 2)],
+    similarities.recommend_user_based: [
+        *((user, 1, 19, 1.0, 1) for user in (1, 2)),
+        (3, 1, 11, 6.2, 2),
+        (3, 2, 10, 1.6, 2),
+    ],
     # Of the listeners only user 1 comments, once each on the songs 10 and 15.
     matrices.listen_comment_product: [(a, b, x, 1) for a, x in {10: 1, 11: 2, 15: 3}.items() for b in (10, 15)],
     networks.listening_components: [(user, 1, 3, 4) for user in (1, 2, 3)],
