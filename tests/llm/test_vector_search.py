@@ -1,5 +1,6 @@
 """Both vector searches against scoring every pair."""
 
+import io
 import math
 
 import numpy as np
@@ -129,6 +130,32 @@ def test_one_bit_codes_recall_the_neighbours_of_the_sample(spark, sample_dir):
     assert_high_recall(jobs.nearest_neighbours(spark, sample_dir).collect(), vectors, 20, 20)
 
 
+def test_queries_meet_only_codes_and_few_vectors_are_reranked(spark, monkeypatch):
+    vectors, seen, ask = np.random.default_rng(6).normal(size=(8_000, 64)), {}, one_bit_search._requests
+
+    def measured(queries, shelves, *others):
+        requests = ask(queries, shelves, *others)
+        seen["shelves"] = [len(row.arrays) for row in shelves.rows.collect()]
+        seen["reranked"] = sum(len(np.load(io.BytesIO(row.request))["places"]) for row in requests.collect())
+        return requests
+
+    monkeypatch.setattr(one_bit_search, "_requests", measured)
+    table = embeddings(spark, enumerate(vectors.tolist()))
+    found = approximate_neighbours(table.where("vec_id % 20 = 0"), table, 5, block_size=200)
+    assert_high_recall(found.collect(), vectors, 20, 5)
+    assert len(seen["shelves"]) == 3
+    assert sum(seen["shelves"]) < vectors.nbytes / 8
+    assert seen["reranked"] < 0.06 * 400 * 8_000
+
+
+def test_a_block_that_every_query_asks_is_reranked_in_several_lanes(spark, monkeypatch):
+    vectors = np.random.default_rng(7).uniform(1, 2, size=(600, 16))
+    vectors[:4] *= np.array([[400], [300], [200], [100]])
+    monkeypatch.setattr(one_bit_search, "_REQUEST_BYTES_PER_TASK", 10_000)
+    table = embeddings(spark, enumerate(vectors.tolist()))
+    assert_same_rows(approximate_neighbours(table, table, 3, block_size=100), best_by_brute_force(vectors, 1, 3))
+
+
 def test_estimates_are_unbiased_and_as_precise_as_their_bounds_say():
     rng = np.random.default_rng(4)
     queries, vectors = rng.normal(size=(100, 64)), rng.normal(size=(500, 64))
@@ -146,9 +173,10 @@ def test_approximate_search_of_odd_rows(spark):
     assert_same_rows(found, [(0, 1, 1, 1.0), (0, 2, 2, 1.0), (0, 3, 3, -0.001)])
 
 
-def test_copies_of_one_vector_tie_by_id(spark):
+@pytest.mark.parametrize("block_size", [20, 8192])
+def test_copies_of_one_vector_tie_by_id(spark, block_size):
     table = embeddings(spark, [(number, [0.1, 0.7, -0.3]) for number in range(500)])
-    found = approximate_neighbours(table.where("vec_id = 1"), table, 3).orderBy("rank")
+    found = approximate_neighbours(table.where("vec_id = 1"), table, 3, block_size=block_size).orderBy("rank")
     assert [row.vec_id for row in found.collect()] == [0, 2, 3]
 
 

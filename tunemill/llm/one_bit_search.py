@@ -2,23 +2,50 @@
 
 A vector is stored as the signs of its direction from its block's centroid, after a random rotation, and two
 scalars. One corrects the signs' inner product with a query into an unbiased estimate, and the other bounds that
-estimate's error. Only vectors whose bound reaches the best exact scores so far are reranked.
+estimate's error.
+
+Queries meet only codes, which travel in shelves of several blocks. A first scan merges each query's lower bounds from
+all shelves into a bar, and a second one finds the vectors whose upper bound reaches it. Those are reranked where their
+block lies, so the stored vectors are not copied for every block of queries.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import io
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemill.llm.vector_blocks import Block, Matches, Vectors, best_per_row, exact_scores, search_blocks
+from tunemill.llm.arrays import offsets_of, owners_of, ranges
+from tunemill.llm.vector_blocks import (
+    Block,
+    Blocks,
+    Matches,
+    Vectors,
+    best_matches,
+    best_per_row,
+    block_of,
+    exact_scores,
+    search_blocks,
+)
+from tunemill.operators.skew import MAX_TASKS, lookup_join
+from tunemill.scratch import Workspace, materialize
+
+Estimator = Callable[[np.ndarray, Block], Iterator[tuple[int, np.ndarray, np.ndarray]]]
 
 _QUERIES_AT_ONCE = 128
-# The bar for reranking is set by the exact scores of this many times k of the best estimates.
-_FIRST_LOOK = 3
+_BLOCKS_PER_SHELF = 16
+# A block that is asked for more than this is reranked by several tasks.
+_REQUEST_BYTES_PER_TASK = 2**26
+# Estimates are computed in single precision, so none is surer than this share of its vector's length.
+_ROUNDING = 1e-6
+_PER_VECTOR = ("ids", "bits", "correction", "deviation", "n_earlier_copies")
 
 
 def approximate_neighbours(
@@ -34,7 +61,7 @@ def approximate_neighbours(
 
     Both tables have a ``vec_id`` and an ``embedding``; other columns are ignored. Every row is indexed, by
     ``n_bits`` bits or one per dimension if that is more. Error bounds are ``confidence`` standard deviations wide,
-    so at 2 a neighbour that only just belongs in the list is missed about once in 40 times, and others less often.
+    so at 2 a neighbour that only just belongs in the list is missed at most about once in 40 times.
 
     Ties go to the smaller id, and a query never finds its own id. Rows with a null id take no part, nor do vectors
     that are null, empty, zero or not finite. A repeated id counts once with its greatest vector, and shorter
@@ -44,13 +71,14 @@ def approximate_neighbours(
     asking, stored = (Vectors.of(table.where(is_nonzero), "double") for table in (queries, data))
     width = max(asking.width, stored.width)
     rotation = random_rotation(width, max(n_bits, width, 2), seed)
-    return search_blocks(
-        asking.blocks(block_size, width, lambda vectors: {}),
-        stored.blocks(block_size, width, partial(encode, rotation=rotation)),
-        k,
-        partial(search_codes, rotation=rotation, n_best=k + 1, confidence=confidence),
-        "double",
-    )
+    bounds = partial(_bounds, rotation=rotation, confidence=confidence, k=k)
+    with Workspace(data.sparkSession) as workspace:
+        dealt = (side.blocks(block_size, width, lambda vectors: {}) for side in (asking, stored))
+        query_blocks, data_blocks = (replace(blocks, rows=workspace.table(blocks.rows)) for blocks in dealt)
+        shelves = _shelves(workspace, data_blocks, rotation)
+        surest = search_blocks(query_blocks, shelves, k, partial(_surest, bounds=bounds, n_best=k + 1), "double")
+        requests = workspace.table(_requests(query_blocks, shelves, surest.where(F.col("rank") == k), bounds))
+        return materialize(best_matches(_reranked(requests, data_blocks, k + 1), k))
 
 
 def random_rotation(width: int, n_bits: int, seed: int) -> np.ndarray:
@@ -66,16 +94,24 @@ def _directions(vectors: np.ndarray, rotation: np.ndarray) -> tuple[np.ndarray,
 
 
 def encode(vectors: np.ndarray, rotation: np.ndarray) -> Block:
-    """A block's ``centroid``, and per vector the packed ``bits``, their ``correction`` and its ``deviation``."""
+    """A block's ``centroid``, and per vector the packed ``bits``, their ``correction`` and its ``deviation``.
+
+    ``n_earlier_copies`` counts the equal vectors before it, which win every tie against it.
+    """
     n_bits, centroid = rotation.shape[1], vectors.mean(axis=0)
     directions, lengths = _directions(vectors - centroid, rotation)
     # The cosine between a direction and its signs; near 0.8 after a random rotation.
     fidelity = np.where(lengths > 0, np.abs(directions).sum(axis=1) / np.sqrt(n_bits), 1)
+    deviation = lengths * np.sqrt(np.maximum(fidelity**-2 - 1, 0) / (n_bits - 1))
+    _, kinds, n_copies = np.unique(vectors, axis=0, return_inverse=True, return_counts=True)
+    n_earlier_copies = np.empty(len(vectors), np.int32)
+    n_earlier_copies[np.argsort(kinds.ravel(), kind="stable")] = ranges(0, n_copies)
     return {
         "centroid": centroid,
         "bits": np.packbits(directions > 0, axis=1),
         "correction": lengths / (fidelity * np.sqrt(n_bits)),
-        "deviation": lengths * np.sqrt(np.maximum(fidelity**-2 - 1, 0) / (n_bits - 1)),
+        "deviation": deviation + _ROUNDING * np.linalg.norm(vectors, axis=1),
+        "n_earlier_copies": n_earlier_copies,
     }
 
 
@@ -89,22 +125,129 @@ def estimates(queries: np.ndarray, codes: Block, rotation: np.ndarray) -> Iterat
         yield start, beyond_centroid + (some @ codes["centroid"])[:, None], np.outer(lengths, codes["deviation"])
 
 
-def search_codes(
-    queries: Block, data: Block, rotation: np.ndarray, n_best: int, confidence: float
-) -> Iterator[Matches]:
-    """The ``n_best`` matches of every query among the vectors that their error bounds do not rule out."""
-    rerank = partial(exact_scores, queries["vectors"], data["vectors"])
-    n_first = min(_FIRST_LOOK * n_best, len(data["vectors"]))
-    for start, estimate, deviation in estimates(queries["vectors"], data, rotation):
-        rows = np.repeat(np.arange(len(estimate)), n_first)
-        columns = np.argpartition(estimate, -n_first, axis=1)[:, -n_first:].ravel()
-        scores = rerank(start + rows, columns)
-        bar = np.sort(scores.reshape(-1, n_first), axis=1)[:, [-min(n_best, n_first)]]
-
-        in_doubt = estimate + confidence * deviation >= bar - 1e-9 * np.abs(bar)
-        in_doubt[rows, columns] = False
-        more_rows, more_columns = np.nonzero(in_doubt)
-        scores = np.concatenate([scores, rerank(start + more_rows, more_columns)])
-        rows, columns = np.concatenate([rows, more_rows]), np.concatenate([columns, more_columns])
-        passed = scores >= bar[rows, 0]
-        yield best_per_row(start + rows[passed], columns[passed], scores[passed], n_best)
+def _bounds(
+    queries: np.ndarray, codes: Block, rotation: np.ndarray, confidence: float, k: int
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Like :func:`estimates`, with lower and upper bounds. Both are minus infinity for copies too late for any list."""
+    is_too_late = codes["n_earlier_copies"] > k
+    for start, estimate, margin in estimates(queries, codes, rotation):
+        estimate[:, is_too_late] = -np.inf
+        margin *= confidence
+        yield start, estimate - margin, estimate + margin
+
+
+def _packed(**arrays: np.ndarray) -> bytes:
+    np.savez(packed := io.BytesIO(), **arrays)
+    return packed.getvalue()
+
+
+def _unpacked(packed: bytes) -> Block:
+    return dict(np.load(io.BytesIO(packed)))
+
+
+def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))
+
+
+def _shelves(workspace: Workspace, data: Blocks, rotation: np.ndarray) -> Blocks:
+    """The index: the codes of consecutive blocks, without their vectors, packed into one row per shelf."""
+
+    def encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _one_by_one(batches):
+            block = _unpacked(row["arrays"])
+            codes = _packed(ids=block["ids"], **encode(block["vectors"], rotation))
+            yield pa.record_batch({"block": [row["block"]], "codes": [codes]})
+
+    def shelve(key: tuple[pa.Scalar], members: pa.Table) -> pa.Table:
+        blocks = [_unpacked(codes) for codes in members["codes"].to_pylist()]
+        shelf = _packed(
+            blocks=members["block"].to_numpy(),
+            offsets=offsets_of([len(codes["ids"]) for codes in blocks]),
+            centroids=np.stack([codes["centroid"] for codes in blocks]),
+            **{name: np.concatenate([codes[name] for codes in blocks]) for name in _PER_VECTOR},
+        )
+        return pa.table({"shelf": [key[0].as_py()], "arrays": [shelf]})
+
+    coded = data.rows.mapInArrow(encode_blocks, "block long, codes binary")
+    by_shelf = coded.withColumn("shelf", F.expr(f"block div {_BLOCKS_PER_SHELF}")).groupBy("shelf")
+    shelves = workspace.table(by_shelf.applyInArrow(shelve, "shelf long, arrays binary"))
+    return Blocks(shelves, math.ceil(data.count / _BLOCKS_PER_SHELF))
+
+
+def _on_shelf(shelf: Block) -> Iterator[tuple[int, int, Block]]:
+    """Each block's number, its first place on the shelf and its codes."""
+    offsets = shelf["offsets"]
+    for block, centroid, first, end in zip(shelf["blocks"].tolist(), shelf["centroids"], offsets, offsets[1:]):
+        yield block, first, {"centroid": centroid, **{name: shelf[name][first:end] for name in _PER_VECTOR}}
+
+
+def _surest(queries: Block, shelf: Block, bounds: Estimator, n_best: int) -> Iterator[Matches]:
+    """The ``n_best`` highest lower bounds of every query on a shelf."""
+    found = []
+    for _, first, codes in _on_shelf(shelf):
+        n = min(n_best, len(codes["ids"]))
+        for start, lower, _ in bounds(queries["vectors"], codes):
+            rows, columns = np.repeat(np.arange(len(lower)), n), np.argpartition(lower, -n, axis=1)[:, -n:].ravel()
+            found.append((start + rows, first + columns, lower[rows, columns]))
+    yield best_per_row(*map(np.concatenate, zip(*found)), n_best)
+
+
+def _requests(queries: Blocks, shelves: Blocks, bars: DataFrame, bounds: Estimator) -> DataFrame:
+    """A ``request`` from each ``query_block`` to each ``block`` that may reach the ``score`` of one of its ``bars``."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _one_by_one(batches):
+            asking, known = _unpacked(row["queries"]), dict(row["bars"] or [])
+            own_bars = np.array([known.get(query_id, -np.inf) for query_id in asking["ids"].tolist()])
+            for block, _, codes in _on_shelf(_unpacked(row["codes"])):
+                if request := _request(asking, own_bars, codes, bounds):
+                    yield pa.record_batch({"query_block": [row["query_block"]], "block": [block], "request": [request]})
+
+    by_block = bars.groupBy(block_of("query_id", queries.count).alias("block")).agg(
+        F.map_from_entries(F.collect_list(F.struct("query_id", "score")))
+    )
+    barred = replace(queries, rows=queries.rows.join(by_block.hint("merge"), "block", "left"))
+    pair, n_tasks = ["query_block", "shelf"], min(2 * queries.count * shelves.count, MAX_TASKS)
+    left = barred.facing(shelves).toDF("query_block", "queries", "bars", "shelf").repartition(n_tasks, *pair)
+    right = shelves.facing(queries).toDF("shelf", "codes", "query_block").repartition(n_tasks, *pair)
+    return left.join(right.hint("merge"), pair).mapInArrow(scan, "query_block long, block long, request binary")
+
+
+def _request(queries: Block, bars: np.ndarray, codes: Block, bounds: Estimator) -> bytes | None:
+    """The queries for which a block has candidates, with the places of those; None if there are no such queries."""
+    n_places, places, size = np.zeros(len(bars), np.int64), [], len(codes["ids"])
+    for start, _, upper in bounds(queries["vectors"], codes):
+        some = slice(start, start + len(upper))
+        rows, columns = np.nonzero(~(upper < bars[some, None]))
+        n_places[some] = np.bincount(rows, minlength=len(upper))
+        places.append(columns.astype(np.min_scalar_type(size)))
+    if not (asks := n_places > 0).any():
+        return None
+    asking = {name: values[asks] for name, values in queries.items()}
+    return _packed(**asking, n_places=n_places[asks], places=np.concatenate(places))
+
+
+def _reranked(requests: DataFrame, data: Blocks, n_best: int) -> DataFrame:
+    """The ``n_best`` exact scores of each query in each block that it asks.
+
+    A block is shuffled once, and once more for each further task that its requests need, as when it holds a vector
+    that is near to every query.
+    """
+
+    def rerank(asked: pa.Table, held: pa.Table) -> pa.Table:
+        block = _unpacked(held["arrays"][0].as_py())
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        for request in (_unpacked(packed.as_py()) for packed in asked["request"]):
+            rows, columns = owners_of(request["n_places"]), request["places"]
+            scores = exact_scores(request["vectors"], block["vectors"], rows, columns)
+            rows, columns, scores = best_per_row(rows, columns, scores, n_best)
+            found.append((request["ids"][rows], block["ids"][columns], scores))
+        return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+
+    n_lanes = F.ceil(F.sum(F.length("request")) / _REQUEST_BYTES_PER_TASK).alias("n_lanes")
+    demand = requests.groupBy("block").agg(n_lanes)
+    asked = lookup_join(requests, demand, "block").withColumn("lane", F.col("query_block") % F.col("n_lanes"))
+    held = data.rows.join(demand, "block").withColumn("lane", F.expr("explode(sequence(0L, n_lanes - 1))"))
+    asking = asked.selectExpr("block AS asked_block", "lane AS asked_lane", "request")
+    together = asking.groupBy("asked_block", "asked_lane").cogroup(held.drop("n_lanes").groupBy("block", "lane"))
+    return together.applyInArrow(rerank, "query_id long, vec_id long, score double")

@@ -53,10 +53,15 @@ class Vectors:
     def blocks(self, size: int, width: int, index: Callable[[np.ndarray], Block]) -> Blocks:
         """Deal the vectors, padded with zeros to ``width``, into blocks of about ``size`` by a hash of their ids."""
         count = max(1, math.ceil(self.at_most / size))
-        dealt = self.rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(count)))
+        dealt = self.rows.withColumn("block", block_of("id", count))
         return Blocks(pack_blocks(dealt, count, width, index), count)
 
 
+def block_of(vector_id: str, count: int) -> Column:
+    """Into which of so many blocks :meth:`Vectors.blocks` deals an id."""
+    return F.pmod(F.xxhash64(vector_id), F.lit(count))
+
+
 def padded(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Vectors as a matrix, filled up with zeros to ``width``."""
     lengths, components = pc.list_value_length(vectors).to_numpy(), pc.list_flatten(vectors).to_numpy()
