@@ -119,6 +119,29 @@ def test_odd_rows_are_planned_and_repeated(spark):
     assert_same_rows([(row.doc_id, row.text, row.source) for row in rows], 2 * ODD_ROWS[2:])
 
 
+@pytest.mark.parametrize("n_rows", [1_000, 70_001])
+def test_repeated_rows_meet_their_target(spark, n_rows):
+    docs = spark.range(n_rows).selectExpr("7L AS doc_id", "'three equal words' AS text", "'only' AS source")
+    plan = plan_mix(docs, Recipe([1], total_share=1.5)).collect()
+    assert len(plan) == n_rows
+    assert_targets_are_met(plan)
+
+
+def test_repeated_rows_are_mixed_as_planned_and_keep_their_own_columns(spark):
+    rng, recipe = random.Random(2), Recipe([1], total_share=1.4)
+    rows = [row for n in range(40) for row in [(n, prose(rng, n + 1), "only")] * rng.choice([1, 1, 2, 7, 50])]
+    docs = spark.createDataFrame(
+        [(*row, {"number": number}) for number, row in enumerate(rows)],
+        "doc_id long, text string, source string, row map<string, int>",
+    )
+    plan, mixed = plan_mix(docs, recipe).collect(), mix_sources(docs, recipe).collect()
+    assert_targets_are_met(plan)
+    copies = Counter(row.row["number"] for row in mixed)
+    assert all(row[:3] == rows[row.row["number"]] for row in mixed)
+    assert_same_rows([(row[0], copies[at]) for at, row in enumerate(rows)], [(row.doc_id, row.copies) for row in plan])
+    assert Counter(row.row["number"] for row in mix_sources(docs.repartition(5), recipe).collect()) == copies
+
+
 def test_an_empty_table_gives_an_empty_plan(spark):
     assert plan_mix(documents(spark, []), jobs.MIX).isEmpty()
 

@@ -2,7 +2,8 @@
 
 Every document is due some number of copies. The whole part is certain, and the fraction is its chance of one
 more. Documents are ranked by random odds divided by those inclusion odds, and each source takes the lowest
-ranks until its sample is full. A sample's size is fixed in words, since a mix is measured in words.
+ranks until its sample is full. A sample's size is fixed in words, since a mix is measured in words. Repeated rows
+pool what they are due, so only one copy is left to chance however many they are.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from tunemill.operators.ordering import number_rows
 from tunemill.operators.skew import lookup_join
 from tunemill.scratch import Workspace, materialize
 
+_ROWS_PER_STRETCH = 2**16
+
 
 def length_merit(size: Column) -> Column:
     """One more for each doubling of the length, so that full texts are repeated more readily than scraps."""
@@ -52,11 +55,17 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     ``source``, ``copies`` and ``expected_copies`` follow. A source misses its target by at most half a document,
     and reruns agree. A null source is a source of its own. A null or wordless text has size 0 and no copies.
-    Null ids are treated like any other. Rows equal in id, text and source are drawn together, as one document
-    of their total size, so their source can miss by half of that. Very long texts are counted and taken whole.
-    An empty table gives no rows, and other input columns are ignored.
+    Null ids are treated like any other. Rows equal in id, text and source share their copies as evenly as
+    possible, at the highest of their merits. Very long texts are counted and taken whole. An empty table gives
+    no rows, and other input columns are ignored.
     """
-    return _plan(docs, recipe).selectExpr(
+    plan, most_repeats = _plan(docs, recipe)
+    stretches = plan.withColumn("first", F.expr(f"explode(sequence(0L, n_rows - 1, {_ROWS_PER_STRETCH}))"))
+    if most_repeats > _ROWS_PER_STRETCH:
+        stretches = stretches.repartition("doc", "first")
+    turns = F.expr(f"explode(sequence(first, least(first + {_ROWS_PER_STRETCH}, n_rows) - 1))")
+    copies = _share(F.col("copies"), F.col("n_rows"), F.col("turn"))
+    return stretches.withColumn("turn", turns).withColumn("copies", copies).selectExpr(
         "doc.doc_id", "size", "source_size", "target", "copies * size AS taken", "stratum.source", "copies",
         "expected_copies",
     )
@@ -64,13 +73,37 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The mix that :func:`plan_mix` plans: each row with all its columns unchanged, once per copy."""
-    name = unused_name(docs, "copies")
-    copies = _plan(docs, recipe).groupBy("doc").agg(F.max("copies").alias(name))
-    counted = attach(docs, document_key("source"), copies)
-    return counted.withColumn(name, F.explode(F.array_repeat(F.lit(0), F.col(name)))).drop(name)
+    name, (plan, most_repeats) = unused_name(docs, "due"), _plan(docs, recipe)
+    counted = attach(docs, document_key("source"), plan.select("doc", F.struct("copies", "n_rows").alias(name)))
+    due = F.col(name)
+    shared = counted.where(due["n_rows"] == 1).withColumn(name, due["copies"].cast("int"))
+    if most_repeats > 1:
+        shared = shared.union(_share_among_repeats(counted.where(due["n_rows"] > 1), name))
+    return shared.withColumn(name, F.explode(F.array_repeat(F.lit(0), due))).drop(name)
+
+
+def _share(copies: Column, n_rows: Column, turn: Column) -> Column:
+    """One row's part of the ``copies``. The parts of any ``n_rows`` consecutive turns add up to all of them."""
+    return F.call_function("div", copies + turn % n_rows, n_rows).cast("int")
+
+
+def _share_among_repeats(repeats: DataFrame, name: str) -> DataFrame:
+    """Replace ``name``, which holds the ``copies`` of ``n_rows`` equal rows, by each row's own copies.
+
+    Rows take turns in the order of their other columns. Wholly equal ones are told apart by their place in a written
+    table, which spreads them over the tasks of the sort and is the same when a task is repeated.
+    """
+    with Workspace(repeats.sparkSession) as workspace:
+        written = workspace.table(repeats.select(document_key("source").alias("doc"), F.struct("*").alias("row")))
+        apart = written.withColumns({"others": F.xxhash64(F.to_json("row")), "place": F.monotonically_increasing_id()})
+        numbered = number_rows(apart, ["doc", "others", "place"]).rows
+    due = F.col("row")[name]
+    own = F.col("row").withField(name, _share(due["copies"], due["n_rows"], F.col("ix")))
+    return numbered.select(own.alias("row")).select("row.*")
 
 
-def _plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
+def _plan(docs: DataFrame, recipe: Recipe) -> tuple[DataFrame, int]:
+    """Each distinct ``doc`` with the ``copies`` of all its ``n_rows`` together; and the greatest ``n_rows``."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     measures = docs.select(
         document_key("source").alias("doc"),
@@ -78,12 +111,14 @@ def _plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
         size.alias("size"),
         F.greatest(F.ceil(recipe.merit(size)), F.lit(1)).cast("double").alias("merit"),
     )
+    pooled = measures.groupBy("doc", "stratum", "size").agg(F.max("merit").alias("merit"), F.count("*").alias("n_rows"))
     with Workspace(docs.sparkSession) as workspace:
-        measured = workspace.table(measures)
-        grades = measured.groupBy("stratum", "merit").agg(F.sum("size").alias("size"), F.count("*").alias("n_docs"))
+        measured, figures = workspace.measured(pooled, most_repeats=F.max("n_rows"))
+        words = F.sum(F.col("size") * F.col("n_rows")).alias("size")
+        grades = measured.groupBy("stratum", "merit").agg(words, F.count("*").alias("n_docs"))
         sources = workspace.table(_with_rates(_targets(grades, recipe), grades, recipe.max_copies))
         ranked = materialize(_pareto_ranks(lookup_join(measured, sources, "stratum"), recipe))
-    return _fill_targets(ranked)
+    return _fill_targets(ranked), figures["most_repeats"] or 0
 
 
 def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
@@ -128,12 +163,13 @@ def _log_odds(chance: Column) -> Column:
 
 
 def _pareto_ranks(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """Add the logarithm of the Pareto ``rank``, and the ``band`` of neighbouring ranks that it falls in."""
+    """Add the copies ``due`` to all its rows, the logarithm of the Pareto ``rank``, and that rank's ``band``."""
     expected = F.least(F.col("rate") * F.col("merit"), F.lit(float(recipe.max_copies)))
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), "doc"), 12) + 0.5) / 2.0**52
-    chance = F.greatest(F.col("expected_copies") % 1, F.lit(1e-300))
+    chance = F.greatest(F.col("due") % 1, F.lit(1e-300))
     return (
         docs.withColumn("expected_copies", F.when(F.col("size") > 0, expected).otherwise(0.0))
+        .withColumn("due", F.col("expected_copies") * F.col("n_rows"))
         .withColumn("rank", _log_odds(uniform) - _log_odds(chance))
         .withColumn("band", F.floor(F.col("rank") * F.sqrt("n_docs") / 4))
         .drop("rate", "merit", "n_docs")
@@ -146,8 +182,8 @@ def _fill_targets(ranked: DataFrame) -> DataFrame:
     The running total goes over a source's bands and then within each band, so no window holds much more than
     the square root of a source's rows.
     """
-    certain = F.floor("expected_copies")
-    optional_words = F.when(F.col("expected_copies") > certain, F.col("size")).otherwise(0)
+    certain = F.floor("due")
+    optional_words = F.when(F.col("due") > certain, F.col("size")).otherwise(0)
     bands = ranked.groupBy("stratum", "band").agg(
         F.sum(certain * F.col("size")).alias("certain"), F.sum(optional_words).alias("optional")
     )
