@@ -1,9 +1,11 @@
 """Loads give the same tables whether they run once, in parts, twice, or after a stop."""
 
 import json
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_same_rows, physical_plan, sql_rows
@@ -20,7 +22,7 @@ from tests.made_up import (
     write_tables,
 )
 from tunemill.operators.first_copy import absent_rows
-from tunemill.operators.responses import COMMENTS
+from tunemill.operators.responses import COMMENTS, RANKS
 from tunemill.plans import loads, loads_sql, matrices, planning
 from tunemill.sources import key_index, outputs
 from tunemill.sources.schemas import STORED_COLUMNS
@@ -41,6 +43,48 @@ def test_the_first_offer_wins_and_null_keys_always_go_in(spark):
     assert_same_rows(absent_rows(offers, stored, ["key"], ["turn"]), [(None, 1), (None, 2), (7, 4)])
 
 
+def test_a_response_delivered_twice_is_stored_once_even_without_keys(spark, empty_dir, tmp_path):
+    pages = [comment_page(1, comment_body([comment(None), comment(None), comment(4)])), comment_page(2, "{}", page=2)]
+    ranks = [rank(1, rank_body(["no song", ranked(8), ranked(8)])), rank(2, rank_body([]))]
+    store = Store(spark, empty_dir, tmp_path)
+    loads.load_responses(
+        store, (frame(spark, COMMENTS.table, 2 * pages), COMMENTS), (frame(spark, RANKS.table, 3 * ranks), RANKS)
+    )
+    assert_same_rows(store.appended("comment_info").select("position", "comment_id"), [(0, None), (1, None), (2, 4)])
+    scores = store.appended(loads.RELATION).orderBy("id").select("copy", "position")
+    assert scores.collect() == [(0, 1), (0, 2), (1, 1), (1, 2)]
+    requests = [("comment", 1), ("comment", 2), ("rank", 1), ("rank", 2)]
+    assert_same_rows(store.appended("fetch_log").select("source", "arrival_seq"), requests)
+    assert store.appended("unusable_responses").select("body").collect() == [("{}",)]
+
+
+def test_a_load_shuffles_no_usable_body_and_each_table_reads_its_own_fields(
+    spark, odd_dir, empty_dir, tmp_path, monkeypatch, configure
+):
+    landed, plans, write = [], {}, DataFrameWriter.parquet
+    for kind in (COMMENTS, RANKS):
+        files = read_table(spark, odd_dir, kind.table).repartition(spark.sparkContext.defaultParallelism)
+        files.write.parquet(str(tmp_path / "in" / f"{kind.table}.parquet"))
+        landed.append((read_table(spark, tmp_path / "in", kind.table), kind))
+
+    def note_and_write(writer, path):
+        plans[path] = physical_plan(writer._df)
+        write(writer, path)
+
+    def plans_of(name):
+        return [plan for path, plan in plans.items() if name in path]
+
+    configure("spark.sql.maxMetadataStringLength", "2000")
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    loads.load_responses(Store(spark, empty_dir, tmp_path / "out"), *landed)
+
+    assert [plan.count("Exchange") for plan in plans.values() if "_responses.parquet]" in plan] == [0, 0]
+    ((users,), (scores,)) = plans_of("user_info"), plans_of(loads.RELATION)
+    assert "nickname" in (fields := "".join(re.findall(r"ReadSchema: (\S+)", users)))
+    assert "content" not in fields
+    assert scores.count("Exchange") == 1
+
+
 def test_consecutive_loads_equal_one_and_keep_serial_numbers_rising(spark, odd_dir, tmp_path):
     store = Store(spark, odd_dir, tmp_path)
     pages = read_table(spark, odd_dir, COMMENTS.table)

@@ -28,13 +28,16 @@ def keyed_first_copies(table: DataFrame, key: str) -> DataFrame:
 
 
 def absent_rows(offers: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The offers that inserting one by one, in ``order``, if the key is absent, would add to ``stored``."""
+    """The offers that inserting one by one, in ``order``, if the key is absent, would add to ``stored``.
+
+    Offers that are equal in every column, those of ``order`` included, are one offer.
+    """
     keys = list(keys)
     has_key = reduce(and_, (F.col(name).isNotNull() for name in keys))
     firsts = first_per_group(offers.where(has_key), keys, order)
     # For a small batch Spark broadcasts the offered keys, and the stored table is scanned but not shuffled.
     taken = stored.select(*keys).distinct().join(offers.select(*keys).distinct(), keys, "left_semi")
-    return firsts.join(taken, keys, "left_anti").unionByName(offers.where(~has_key)).select(*offers.columns)
+    return firsts.join(taken, keys, "left_anti").unionByName(offers.where(~has_key).distinct()).select(*offers.columns)
 
 
 def count_outcomes(offers: DataFrame, stored: DataFrame) -> DataFrame:

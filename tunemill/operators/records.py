@@ -15,10 +15,18 @@ from tunemill.operators.skew import spread
 from tunemill.sources import schemas
 
 
-def _each_element(batches: DataFrame) -> DataFrame:
-    # The outer form keeps Spark from inferring a size filter that would build the array again.
+def unnested(batches: DataFrame) -> DataFrame:
+    """One row per ``position`` in place of ``elements``, with its ``element`` and whether that ``is_sound``.
+
+    A batch without elements keeps one row, whose position is null. The functions below take batches in either form.
+    """
+    # The outer form also keeps Spark from inferring a size filter that would build the array again.
     exploded = batches.select("*", F.posexplode_outer("elements").alias("position", "element"))
-    return exploded.where(F.col("element").isNotNull())
+    return exploded.drop("elements").withColumn("is_sound", F.col("element").isNotNull())
+
+
+def _each_element(batches: DataFrame) -> DataFrame:
+    return (unnested(batches) if "elements" in batches.columns else batches).where("is_sound")
 
 
 def comment_sightings(pages: DataFrame) -> DataFrame:
@@ -150,7 +158,7 @@ def result_records(queue_items: DataFrame, results: ResultList) -> DataFrame:
     objects = _each_element(batches).where(strict_json.is_object(value))
     records = objects.select("*", *strict_json.scalar_fields(value, json, results.element))
     times = {name: from_time_text(F.col(name)) for name in results.time_fields}
-    return records.drop("elements", "element").withColumns(times).withColumnsRenamed(_STORED_NAMES)
+    return records.drop("element", "is_sound").withColumns(times).withColumnsRenamed(_STORED_NAMES)
 
 
 def unreadable_messages(queue_items: DataFrame, results: ResultList) -> DataFrame:

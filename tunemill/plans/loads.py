@@ -1,8 +1,9 @@
 """Jobs that load landed responses and leftover results into the stored tables.
 
-Responses are parsed once into a temporary table, from which all target tables are filled side by
-side. Every append is repeatable (see :mod:`tunemill.sources.store`), so running a load again, after
-a stop or with more responses, adds no row twice.
+Responses are parsed once, where they lie, into a temporary table with a row per element. All target tables are
+filled from it side by side, each reading only its own columns and dropping repeated deliveries in the shuffle that
+it needs anyway. Every append is repeatable (see :mod:`tunemill.sources.store`), so running a load again, after a
+stop or with more responses, adds no row twice.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from tunemill.operators.responses import (
     triage,
     usable,
 )
+from tunemill.operators.skew import spread
 from tunemill.scratch import materialize, temporary_folder, write_measured
 from tunemill.session import run_together
 from tunemill.sources.outputs import KeyedTable
@@ -54,26 +56,27 @@ _DEAD_END_CAUSES = {"drop": "not_found", "denied": "denied", "reject": "rejected
 
 @dataclass(frozen=True)
 class Batch:
-    """Triaged responses of one kind, each once; ``since`` is their smallest ``arrival_seq``."""
+    """Triaged responses of one kind, a row per element and delivery; ``since`` is their smallest ``arrival_seq``."""
 
     kind: ResponseKind
-    responses: DataFrame
+    elements: DataFrame
     since: int | None
 
     def usable(self) -> DataFrame:
-        """The responses that can be loaded."""
-        return self.responses.where(F.col("reason") == "ok")
+        """The elements of the responses that can be loaded."""
+        return self.elements.where(F.col("reason") == "ok")
 
     def unusable(self) -> DataFrame:
-        """The other responses with their reason and raw body."""
-        return request_log(self.responses.where(F.col("reason") != "ok"), self.kind, "status", "body")
+        """The other responses, each once, with their reason and raw body."""
+        return delivered_once(request_log(self.elements.where(F.col("reason") != "ok"), self.kind, "status", "body"))
 
     def log(self) -> DataFrame:
-        """What was asked and how it ended."""
-        return request_log(self.responses, self.kind, "fetched_at")
+        """What was asked and how it ended, once per response."""
+        deliveries = self.elements.where("position IS NULL OR position = 0")
+        return request_log(deliveries, self.kind, "fetched_at").distinct()
 
     def offers(self) -> DataFrame:
-        """The rows that the usable responses offer to the stored tables, with their origins."""
+        """The rows that each delivery of a usable response offers to the stored tables, with their origins."""
         if self.kind is COMMENTS:
             rows = records.with_text_codes(records.comment_sightings(self.usable())).withColumn("copy", F.lit(0))
         else:
@@ -85,22 +88,30 @@ class Batch:
 def parsed_batch(responses: DataFrame, kind: ResponseKind) -> Iterator[Batch]:
     """Parse responses into a table that lasts for the block. Only unusable ones keep their body."""
     is_usable = F.col("reason") == "ok"
-    triaged = triage(delivered_once(responses), kind).drop("document", "problems")
+    triaged = triage(spread(responses), kind).drop("document", "problems")
     slim = triaged.withColumns(
         {"body": F.when(~is_usable, F.col("body")), "elements": F.when(is_usable, F.col("elements"))}
     )
     with temporary_folder(responses.sparkSession) as folder:
-        table, figures = write_measured(slim, folder, since=F.min("arrival_seq"))
+        table, figures = write_measured(records.unnested(slim), folder, since=F.min("arrival_seq"))
         yield Batch(kind, table, figures["since"])
 
 
 def insert(
     store: Store, target: str, offers: DataFrame, since: int | None = None, keys: Sequence[str] | None = None
 ) -> None:
-    """Append the offers that a stored table takes: those with an absent key, or all if it has no key."""
+    """Append the offers that a stored table takes: those with an absent key, or all if it has no key.
+
+    Offers of the same origin are copies, and count once.
+    """
     keys = keys or ([NATURAL_KEYS[target]] if target in NATURAL_KEYS else [])
     rows = offers.select(*STORED_COLUMNS[target], *STORING_ORDER)
-    store.append(target, absent_rows(rows, store.keys(target, rows), keys, STORING_ORDER) if keys else rows, since)
+    if keys:
+        taken = absent_rows(rows, store.keys(target, rows), keys, STORING_ORDER)
+    else:
+        # Ranges bring copies together, and serve the sort into storing order too.
+        taken = rows.repartitionByRange("arrival_seq", "copy", "position").dropDuplicates(STORING_ORDER)
+    store.append(target, taken, since)
 
 
 def worklist(store: Store) -> KeyedTable:

@@ -82,7 +82,7 @@ def playlist_extract(spark: SparkSession, data_dir: DataDir, out_dir: str | None
         **{name: time_text(F.col(name)) for name in ("user_birth", "list_create_time")},
         **{name: join_texts(F.col(name)) for name in ("list_tags", "list_followers")},
     }
-    with parsed_batch(read_table(spark, data_dir, PLAY_LISTS.table), PLAY_LISTS) as batch:
+    with parsed_batch(delivered_once(read_table(spark, data_dir, PLAY_LISTS.table)), PLAY_LISTS) as batch:
         flat = records.play_list_sightings(batch.usable()).withColumns(as_text).drop("fetched_at")
         written, _ = run_together(
             spark,
