@@ -76,6 +76,50 @@ def test_what_the_markup_says(page, expected):
     assert main_text(page) == expected
 
 
+LAYOUTS = {
+    "wrapper named after its sidebar": "<div class=sidebar-right><article>{own}</article><aside>{other}</aside></div>",
+    "content in such a wrapper": "<div class=content-sidebar-wrap><div class=content>{own}</div><div>{other}</div>",
+    "article as one widget": "<div class=widget><div class=post-body>{own}</div></div><div class=widget>{other}</div>©",
+    "page behind a dialog": "<div aria-hidden=true><article>{own}</article></div><div role=dialog>{other}</div>",
+    "unclosed menu": "<nav><a href=/>Home</a><article>{own}</article>",
+    "unclosed link": "<a href=/>Home<div><a href=/news>News</a></div><div>{own}</div>",
+    "setting on the article": "<article class='post comments-open'>{own}</article><div class=comments-open>{other}",
+    "article in a real sidebar": "<div>{own}</div><div class=sidebar-left><article>{other}{other}</article></div>",
+    "article in a widget beside main": "<main>{own}</main><div class=widget><article>{other}{other}</article></div>",
+    "comments known by their heading": "<div>{own}</div><div><h3>3 Comments</h3><div>{other}</div>{other}</div>",
+    "comments inside the article": "<article>{own}<section><h2>Kommentare (2)</h2>{other}</section></article>",
+    "list of comments": "<div>{own}</div><ol class=commentlist><li>{other}</ol>",
+    "teasers after plain text": "<div>{own}</div><div><article><h3><a href=/x>Next</a></h3><p>Read on.</article></div>",
+    "teasers after an article": "<article>{own}</article><article><h3><a href=/x>Next</a></h3><p>Read on.</article>",
+    "title that links to its page": "<article><h1><a href=/own>Title</a></h1>{own}</article><div>© Mill</div>",
+    "labels and unseen text": "<article><p class=sr-only>Skip{own}<p>Advertisement<p><label>Name</label></article>",
+    "slash at the end of a value": "<div class=ad data-to=/x/>{other}</div><script src=/y/>no()</script><div>{own}",
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_layouts_that_mislead(layout):
+    other = "<p>" + STORY.replace("mill", "inn")
+    for paragraphs in ([STORY, "It creaked.", STORY], [REMARK], ["日本語の短い記事。", "終わり。"]):
+        page = LAYOUTS[layout].format(own="".join(f"<p>{text}</p>" for text in paragraphs), other=other)
+        assert main_text(MENU + page) == " ".join(paragraphs)
+
+
+@pytest.mark.parametrize(
+    ("page", "expected"),
+    [
+        (f"<article><p>{STORY}<h2>Comments</h2><p>{REMARK}</article>", f"{STORY} Comments {REMARK}"),
+        (f"{MENU}<div><h1>No comment</h1><p>{STORY}</div>", f"No comment {STORY}"),
+        (f"{MENU}<article><h2>Comments</h2><p>{STORY}</article>", f"Comments {STORY}"),
+        (f"<article><h1>Advertisement</h1><p>{STORY}</article>", f"Advertisement {STORY}"),
+        (f"{MENU}<div id=comments><article>{STORY}</article></div><div id=sidebar><article>{STORY}", ""),
+    ],
+    ids=range(5),
+)
+def test_words_alone_make_no_furniture_and_tags_alone_no_article(page, expected):
+    assert main_text(page) == expected
+
+
 @pytest.mark.parametrize(
     ("page", "expected"),
     [
@@ -109,7 +153,9 @@ def test_articles_come_back_from_generated_pages_of_several_styles():
         assert main_text(f"<html><body>{before}{article}{after}<div>© 2024</div>") == " ".join(paragraphs)
 
 
-@pytest.mark.parametrize("piece", ["<div>a", "<b>", "</i>", "<", "<a x='", "<!--", "&", "<p>a", "<a " + "b " * 9])
+@pytest.mark.parametrize(
+    "piece", ["<div>a", "<b>", "</i>", "<", "<a x='", "<!--", "&", "<p>a", "<a " + "b " * 9, "<div><h2>Comments"]
+)
 def test_hostile_pages_take_linear_time(piece):
     start = time.thread_time()
     main_text(piece * 50_000)

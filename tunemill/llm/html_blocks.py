@@ -21,21 +21,34 @@ BLOCKS = HEADINGS | CONTAINERS | frozenset(
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 UNSHOWN = frozenset("iframe noembed noframes noscript script style textarea title".split())
 LISTED = frozenset("dd dt li td th tr".split())
-FURNITURE = frozenset("aside audio button canvas dialog footer menu nav object select svg template video".split())
+FURNITURE = frozenset("aside audio button canvas dialog footer label menu nav object select svg template video".split())
 
 # Words in a class, id or role by which sites mark what surrounds an article, and the article itself.
 FURNITURE_WORDS = frozenset(
     """
-    ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr masthead menu modal nav navbar
-    navigation newsletter notice pager pagination popup promo related replies reply respond search share sharing
-    sidebar signup social sponsor sponsored subscribe toolbar topbar widget
+    ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment commentlist
+    comments complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr masthead menu modal
+    nav navbar navigation newsletter notice pager pagination popup promo related replies reply respond search share
+    sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget
     """.split()
 )
+# Those of them that also occur in the name of an element around the article, as in content-sidebar-wrap.
+LAYOUT_WORDS = frozenset("menu nav navbar sidebar widget".split())
+UNSEEN_NAMES = frozenset("screen-reader-text sr-only visually-hidden".split())
 ARTICLE_NAME = re.compile(r"(?:article|entry|post|story)[-_]*(?:body|content|text)?")
 MAIN_NAME = re.compile(r"main|(?:main[-_]*)?content")
 # A name such as has-sidebar or tag-cookies describes the page, not the element.
 DESCRIBING_NAME = re.compile(r"(?:^|[-_])(?:and|category|has|no|tag|with|without)[-_]")
+# On an article, a name such as comments-open is a setting.
+SETTING_NAME = re.compile(r"[-_](?:closed|disabled|enabled|open)$")
+
+# Headings of reader comments and of lists of other articles, in English, German, French and Spanish.
+TRAILER_HEADING = re.compile(
+    r"(?:(?:[0-9]++|no|one|reader) )?(?:comments?|kommentare?|commentaires?|comentarios?)(?: \([0-9]++\))? ?:?"
+    r"|(?:[0-9]++|one) (?:repl(?:y|ies)|responses?)|(?:leave|add|post) a (?:comment|reply)"
+    r"|related (?:articles|posts|stories)|ähnliche beiträge|articles similaires|artículos relacionados",
+    re.IGNORECASE,
+)
 
 _MARKUP = re.compile(
     r"""<(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?"""
@@ -50,35 +63,52 @@ _DECIMAL_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*+([0-9]{0,8}+)[0-9]*+")
 
 
 class Region(IntEnum):
-    """What the markup says about a block. The higher, the surer it is that the article lies there."""
+    """What the markup says about a block. The higher, the surer it is that the article lies there.
+
+    LAYOUT is furniture that may turn out to wrap a marked article.
+    """
 
     FURNITURE = 0
-    FORM = 1
-    ARTICLE_HEADER = 2
-    UNMARKED = 3
-    MAIN = 4
-    ARTICLE = 5
+    LAYOUT = 1
+    FORM = 2
+    ARTICLE_HEADER = 3
+    UNMARKED = 4
+    MAIN = 5
+    ARTICLE = 6
 
 
 class Block(NamedTuple):
-    """A block's text, the share of it that lies in links, and the number of its ``container``; 0 is the page."""
+    """A block's text, the share of it that lies in links, and the number of its ``container``; 0 is the page.
+
+    ``article`` is the number of the outermost marked article around it, or 0. It ``is_wrapped`` if it lies in LAYOUT.
+    """
 
     text: str
     link_density: float
     is_heading: bool
     region: Region
     container: int
+    article: int
+    is_wrapped: bool
 
 
 class _Element(NamedTuple):
-    """An open element. ``block_depth`` is where the innermost block element stands among the open ones."""
+    """An open element. The depths tell where the innermost block element and container stand among the open ones."""
 
-    tag: str
-    block_depth: int
-    container: int
-    region: Region
-    in_link: bool
-    in_code: bool
+    tag: str = ""
+    n_blocks_before: int = 0
+    block_depth: int = 0
+    container_depth: int = 0
+    container: int = 0
+    article: int = 0
+    region: Region = Region.UNMARKED
+    is_wrapped: bool = False
+    in_code: bool = False
+
+
+def _closes_itself(attributes: str) -> bool:
+    """Whether a tag ends in a slash that is not the end of an unquoted value."""
+    return attributes.endswith("/") and attributes[-2:-1].strip() in ("", '"', "'")
 
 
 def _tokens(page: str) -> Iterator[tuple[str, str, bool, str]]:
@@ -88,32 +118,45 @@ def _tokens(page: str) -> Iterator[tuple[str, str, bool, str]]:
         tag, closes, attributes = (markup[2] or "").lower(), bool(markup[1]), markup[3] or ""
         yield page[position : markup.start()], tag, closes, attributes
         position = markup.end()
-        if tag in UNSHOWN and not closes and not attributes.endswith("/"):
+        if tag in UNSHOWN and not closes and not _closes_itself(attributes):
             position = _END_OF[tag].search(page, position).start()
     yield page[position:], "", False, ""
 
 
+def _is_main(tag: str, attributes: dict[str, str]) -> bool:
+    return tag == "main" or attributes.get("role") == "main"
+
+
 def _region(tag: str, attributes: dict[str, str], parent: _Element) -> Region:
     if parent.in_code or tag in ("html", "body"):
         return parent.region
     if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
         return Region.FURNITURE
-    if tag == "main" or attributes.get("role") == "main":
+    if _is_main(tag, attributes):
         return max(parent.region, Region.MAIN)
+    # A nav is only layout, because one that is never closed holds the rest of the page.
+    if parent.region is Region.FURNITURE or (tag in FURNITURE and tag != "nav"):
+        return Region.FURNITURE
+
     # The id of a heading is made from its words, whatever they are.
     keys = ["class", "role", "itemprop"] + ["id"] * (tag in BLOCKS and tag not in HEADINGS)
     names = [name for key in keys for name in attributes.get(key, "").split() if not DESCRIBING_NAME.search(name)]
+    is_article = tag == "article" or (tag in CONTAINERS and any(ARTICLE_NAME.fullmatch(name.lower()) for name in names))
+    names = [name for name in names if not (is_article and SETTING_NAME.search(name))]
     words = {word.lower() for name in names for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)}
-    if parent.region is Region.FURNITURE or tag in FURNITURE or not words.isdisjoint(FURNITURE_WORDS):
+    telling = words & FURNITURE_WORDS
+    if not telling <= LAYOUT_WORDS or "sidebar" in names or not UNSEEN_NAMES.isdisjoint(names):
         return Region.FURNITURE
+    if telling or tag == "nav" or attributes.get("aria-hidden") == "true":
+        return Region.LAYOUT
     if tag == "header" or "header" in words:
-        return Region.FURNITURE if parent.region is Region.UNMARKED else Region.ARTICLE_HEADER
+        return Region.LAYOUT if parent.region in (Region.UNMARKED, Region.LAYOUT) else Region.ARTICLE_HEADER
     # Some sites wrap their whole page in a form, so an article inside a form still counts.
-    if tag == "article" or (tag in CONTAINERS and any(ARTICLE_NAME.fullmatch(name.lower()) for name in names)):
+    if is_article:
         return Region.ARTICLE
     if tag in CONTAINERS and any(MAIN_NAME.fullmatch(name.lower()) for name in names):
         return max(parent.region, Region.MAIN)
-    return Region.FORM if tag == "form" else parent.region
+    return min(parent.region, Region.FORM) if tag == "form" else parent.region
 
 
 class _Cutter:
@@ -121,15 +164,17 @@ class _Cutter:
 
     def __init__(self) -> None:
         self.blocks: list[Block] = []
-        self._open = [_Element("", 0, 0, Region.UNMARKED, False, False)]
+        self._open = [_Element()]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._n_linked = self._n_containers = 0
+        # Links do not nest: the start or end of any link ends the one before.
+        self._link_depth = 0
 
     def add_text(self, raw: str) -> None:
         text = html.unescape(_DECIMAL_REFERENCE.sub(r"&#0\1", raw)) if "&" in raw else raw
         self._pieces.append(text)
-        if self._open[-1].in_link:
+        if self._link_depth:
             self._n_linked += sum(map(len, text.split()))
 
     def end_block(self) -> None:
@@ -137,9 +182,21 @@ class _Cutter:
             text, element = " ".join(words), self._open[-1]
             is_heading = self._open[element.block_depth].tag in HEADINGS
             link_density = self._n_linked / (len(text) - len(words) + 1)
-            self.blocks.append(Block(text, link_density, is_heading, element.region, element.container))
+            if is_heading and TRAILER_HEADING.fullmatch(text):
+                element = self._start_trailer(element)
+            place = element.region, element.container, element.article, element.is_wrapped
+            self.blocks.append(Block(text, link_density, is_heading, *place))
         self._pieces, self._n_linked = [], 0
 
+    def _start_trailer(self, heading: _Element) -> _Element:
+        """Make furniture of an unmarked container that this heading opens, unless it is a page's title."""
+        depth = heading.container_depth
+        is_unmarked = depth > 0 and self._open[depth].region is self._open[depth - 1].region
+        is_first = self._open[depth].n_blocks_before == len(self.blocks) > 0
+        if is_unmarked and is_first and not self._depths["h1"]:
+            self._open[depth:] = [element._replace(region=Region.FURNITURE) for element in self._open[depth:]]
+        return self._open[-1]
+
     def open(self, tag: str, raw_attributes: str) -> None:
         if tag in BLOCKS:
             self.end_block()
@@ -148,7 +205,7 @@ class _Cutter:
                 self._close_from(depth)
         if tag == "br":
             self._pieces.append(" ")
-        if tag in VOID or (raw_attributes.endswith("/") and tag != "a"):
+        if tag in VOID or _closes_itself(raw_attributes):
             return
 
         parent, depth = self._open[-1], len(self._open)
@@ -160,13 +217,18 @@ class _Cutter:
         is_container = tag in CONTAINERS and tag not in ("html", "body")
         self._n_containers += is_container
         self._depths[tag].append(depth)
+        if tag == "a":
+            self._link_depth = depth if "href" in attributes else 0
         self._open.append(
             _Element(
                 tag,
+                n_blocks_before=len(self.blocks),
                 block_depth=depth if tag in BLOCKS else parent.block_depth,
+                container_depth=depth if is_container else parent.container_depth,
                 container=self._n_containers if is_container else parent.container,
+                article=parent.article or (self._n_containers if region is Region.ARTICLE else 0),
                 region=region,
-                in_link=parent.in_link or (tag == "a" and "href" in attributes),
+                is_wrapped=region is Region.LAYOUT or (parent.is_wrapped and not _is_main(tag, attributes)),
                 in_code=parent.in_code or tag in ("pre", "code"),
             )
         )
@@ -176,12 +238,16 @@ class _Cutter:
         depths = self._depths[tag]
         if tag in BLOCKS:
             self.end_block()
+        if tag == "a":
+            self._link_depth = 0
         if depths and (tag in BLOCKS or tag in FURNITURE or depths[-1] > self._open[-1].block_depth):
             self._close_from(depths[-1])
 
     def _close_from(self, depth: int) -> None:
         if self._open[-1].region is not self._open[depth - 1].region:
             self.end_block()
+        if self._link_depth >= depth:
+            self._link_depth = 0
         while len(self._open) > depth:
             self._depths[self._open.pop().tag].pop()
 

@@ -8,9 +8,9 @@ at once, and the edges of an article count as good neighbours. Pages are handled
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -34,11 +34,15 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
+# What stands above an advert in these languages.
+ADVERT_LABELS = frozenset("advertisement sponsored anzeige werbung publicité publicidad".split())
+
 # The first pass decides GOOD and BAD. A LIKELY block reads like running text but is too short to be sure, a SHORT one
 # is too short to tell, and a SPARSE one is long but has few stop words, like a table, code or a list of keywords.
 GOOD, BAD, LIKELY, SHORT, SPARSE = "good", "bad", "likely", "short", "sparse"
 
 _PUNCTUATION = "!\"'(),.:;?[]«»¡¿‘’“”„"
+_FULL_STOPS = (".", "。")
 _HTML_BYTES_AT_ONCE = 4 * 2**20
 _BLOCKS = "array<struct<text string, link_density double, stop_density double, first_label string, is_main boolean>>"
 
@@ -61,7 +65,7 @@ class BlockRules:
         if block.link_density > self.bad_link_density or (block.region < Region.UNMARKED and not is_title):
             return BAD
         if len(block.text) < self.short_length or block.is_heading:
-            return SHORT
+            return BAD if not block.is_heading and block.text.lower() in ADVERT_LABELS else SHORT
         if stop_density < self.likely_stop_density:
             return SPARSE
         is_clear = stop_density >= self.good_stop_density and block.link_density <= self.good_link_density
@@ -129,7 +133,7 @@ def second_pass(blocks: Sequence[Block], first_labels: Sequence[str]) -> list[bo
     Where these disagree, it goes with the good one if it is likely text, heads it, or shares its container. The edges
     of the page are bad neighbours. In a marked article they are good ones, and bad blocks there are looked past.
     """
-    labels, is_marked = _in_context(blocks, first_labels)
+    labels, is_marked = _in_context(blocks, _without_false_articles(blocks, first_labels))
     decided = [at if label == GOOD or (label == BAD and not is_marked) else None for at, label in enumerate(labels)]
     before, after = _nearest(decided), _nearest(decided[::-1])[::-1]
 
@@ -147,6 +151,36 @@ def _nearest(decided: Sequence[int | None]) -> list[int | None]:
     return list(accumulate(decided, lambda earlier, own: earlier if own is None else own))
 
 
+def _without_false_articles(blocks: Sequence[Block], first_labels: Sequence[str]) -> list[str]:
+    """Label as bad what is marked like an article but doubtful, if the rest of the page has more or surer text.
+
+    Doubtful are an article inside what looks like furniture, and a teaser: a linked heading without a good block.
+    """
+    labels = list(first_labels)
+
+    def body() -> list[tuple[Block, str]]:
+        return [(block, label) for block, label in zip(blocks, labels) if label != BAD and not block.is_heading]
+
+    def give_way(is_doubtful: Callable[[Block], bool], is_surer: Callable[[Block, str], bool]) -> None:
+        lead = sum(len(block.text) if is_doubtful(block) else -len(block.text) for block, _ in body())
+        if lead < 0 or any(is_surer(block, label) for block, label in body() if not is_doubtful(block)):
+            labels[:] = [BAD if is_doubtful(block) else label for block, label in zip(blocks, labels)]
+
+    # A tag line can stand before a wrapper, but hardly several paragraphs.
+    leading = takewhile(lambda block: not block.is_wrapped, (block for block, _ in body()))
+    has_begun = sum(block.text.endswith(_FULL_STOPS) for block in leading) > 1
+    give_way(
+        lambda block: block.is_wrapped,
+        lambda block, label: has_begun or block.region >= Region.MAIN or label in (GOOD, LIKELY),
+    )
+
+    openings = {block.article: (block.is_heading, label) for block, label in zip(blocks[::-1], labels[::-1])}
+    teasers = {article for article, opening in openings.items() if article and opening == (True, BAD)}
+    teasers -= {block.article for block, label in body() if label == GOOD}
+    give_way(lambda block: block.article in teasers, lambda block, label: block.article > 0 or label == GOOD)
+    return labels
+
+
 def _in_context(blocks: Sequence[Block], first_labels: Sequence[str]) -> tuple[list[str], bool]:
     """The labels once the page as a whole is known, and whether it marks its article.
 
