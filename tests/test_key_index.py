@@ -71,6 +71,15 @@ def test_a_lookup_reads_a_small_share_of_an_indexed_table_and_of_its_index(spark
     assert spark.read.schema("id bigint").parquet(*map(str, later_files)).count() == LARGE
 
 
+def test_a_key_whose_row_only_the_index_has_yet_is_answered_as_absent(spark, tmp_path):
+    table = IndexedTable(spark, tmp_path, "user_info", ["user_id"])
+    table.append(users(spark, 1, 2))
+    table._indexes["user_id"].append(users(spark, 2, 3))
+    found = table.lookup("user_id", frame(spark, "user_id bigint", [(3,), (6,)]))
+    assert_same_rows(found.rows.select("user_id", "id"), [(3, 1), (6, None)])
+    assert (found.keys_asked, found.keys_found) == (2, 1)
+
+
 def test_a_keyed_table_finds_current_rows_through_the_index_of_its_base(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "key bigint, value bigint", ["key"])
     table.create_if_missing(spark.range(300_000).selectExpr("id AS key", "id AS value"))

@@ -58,7 +58,8 @@ class IndexedTable:
     def lookup(self, key: str, wanted: DataFrame) -> Lookup:
         """Every stored row whose ``key`` occurs in ``wanted``; a non-null key without any gives a row of nulls.
 
-        The index gives the ids, and only their pages of the table are read.
+        The index gives the ids, and only their pages of the table are read. While an append is unfinished, a row
+        counts as stored once both the table and this index have it.
         """
         with Workspace(wanted.sparkSession) as workspace:
             asked, n_asked = workspace.counted(wanted.select(key).dropna().distinct())
@@ -68,8 +69,7 @@ class IndexedTable:
             hits = workspace.table(lookup_join(entries, asked, key, "left_semi", hot))
 
             candidates = self._rows.read(WantedKeys(hits, "id"))
-            absent = asked.join(hits.select(key).distinct(), key, "left_anti")
-            answers = candidates.join(hits.select("id"), "id", "left_semi").unionByName(absent, True)
-            rows, figures = workspace.measured(answers, n_absent=F.count_if(F.col("id").isNull()))
-            n_read = n_entries_read + rows_scanned(candidates)
-            return Lookup(workspace.keep(rows), n_asked, n_asked - figures["n_absent"], n_read)
+            found = workspace.table(candidates.join(hits.select("id"), "id", "left_semi"))
+            absent, n_absent = workspace.counted(asked.join(found.select(key).distinct(), key, "left_anti"))
+            rows = workspace.keep(found).unionByName(workspace.keep(absent), allowMissingColumns=True)
+            return Lookup(rows, n_asked, n_asked - n_absent, n_entries_read + rows_scanned(candidates))
