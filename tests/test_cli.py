@@ -1,10 +1,19 @@
 """The command line."""
 
+import json
+
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from tests.comparing import assert_same_rows
-from tests.made_up import rank, rank_body, ranked, weekly_scores, write_table, write_tables
+from tests.made_up import frame, rank, rank_body, ranked, weekly_scores, write_table, write_tables
 from tunemill import cli
+from tunemill.operators.responses import RANKS
+from tunemill.plans import lookups
 from tunemill.sources.outputs import Outputs
 from tunemill.sources.store import Store
+from tunemill.sources.tables import read_table
+from tunemill.streaming.landing import Landing
 
 
 def run(spark, *words):
@@ -33,6 +42,45 @@ def test_a_stream_takes_what_has_landed(spark, empty_dir, tmp_path):
     assert_same_rows(Store(spark, empty_dir, tmp_path / "out").table("song_info").select("song_id"), [(7,)])
 
 
+def test_a_lookup_answers_listed_and_stored_keys_and_only_reads_the_indexes(spark, tmp_path):
+    stored = [(1, 50, "Ann"), (2, 2**40, "Bo"), (3, 50, "Ann again"), (4, None, "nobody"), (5, 60, "Cy")]
+    tables = write_tables(tmp_path / "in", user_info=[dict(zip(("id", "user_id", "user_name"), row)) for row in stored])
+    command = ["lookup", "--output", tmp_path / "out", "--by", "user_id"]
+    with pytest.raises(FileNotFoundError, match="No index of user_id"):
+        run(spark, *command, "--keys", 50)
+
+    lookups.indexed_table(Outputs(spark, tmp_path / "out"), "user_info").append(read_table(spark, tables, "user_info"))
+    files = set((tmp_path / "out").rglob("*"))
+    keys = frame(spark, "user_id double", [(50.0,), (50.0,), (None,), (2.0**40,), (7.0,)])
+    keys.write.parquet(str(tmp_path / "keys"))
+    for name, wanted in {"listed": ["--keys", 50, 2**40, 7], "stored": ["--keys-from", tmp_path / "keys"]}.items():
+        run(spark, *command, *wanted, "--save", tmp_path / name)
+        found = spark.read.parquet(str(tmp_path / name)).select("id", "user_id", "user_name")
+        assert_same_rows(found, [*stored[:3], (None, 7, None)])
+    assert set((tmp_path / "out").rglob("*")) == files
+
+
+def test_the_status_follows_a_stream_through_a_failure_a_restart_and_a_stop(spark, empty_dir, tmp_path, capsys):
+    landing = Landing(Store(spark, empty_dir, tmp_path / "out"), str(tmp_path / "landing"))
+
+    def status():
+        run(spark, "status", "--output", tmp_path / "out")
+        return json.loads(capsys.readouterr().out)
+
+    def start(landing, handle=lambda batch: {"n_seen": batch.count()}):
+        return landing.start("counter", landing.stream(RANKS), handle)
+
+    assert status() == {}
+    write_table(f"{landing.path(RANKS)}/1.parquet", RANKS.table, [rank(1, rank_body([ranked(7)]))])
+    with pytest.raises(StreamingQueryException):
+        landing.run(lambda landing: start(landing, lambda batch: 1 / 0))
+    assert (status()["counter"]["last_batch"], status()["counter"]["stop"]["failed"]) == (None, True)
+    start(landing).awaitTermination()
+    assert (status()["counter"]["last_batch"]["n_seen"], status()["counter"]["stop"]) == (1, None)
+    landing.run(start)
+    assert status()["counter"]["stop"]["failed"] is False
+
+
 def test_shuffle_partitions_follow_the_largest_table(spark, tmp_path, monkeypatch):
     assert cli.shuffle_partitions_for(spark, write_tables(tmp_path)) == spark.sparkContext.defaultParallelism
     monkeypatch.setattr(cli, "INPUT_BYTES_PER_PARTITION", 1)

@@ -35,7 +35,7 @@ from tunemill.sources.store import Store
 from tunemill.sources.tables import DataDir, locate
 from tunemill.streaming import backlog, monitors
 from tunemill.streaming import loads as stream_loads
-from tunemill.streaming.landing import Landing
+from tunemill.streaming.landing import Landing, stream_status
 
 log = logging.getLogger(__name__)
 
@@ -102,6 +102,19 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--output", required=True, help="folder for the tables")
     command.add_argument("--table", action="append", default=[], metavar="NAME[=SOURCE]", help="default: all four")
     command.add_argument("--properties", type=Path, help="JSON file of connection properties, such as the password")
+
+    summary = "Fetch stored comments or users by key, through the indexes that stored_key_lookup keeps."
+    command = commands.add_parser("lookup", help=summary, description=summary)
+    command.add_argument("--output", required=True, help="output folder of stored_key_lookup; it is only read")
+    command.add_argument("--by", required=True, choices=lookups.TABLE_OF_KEY)
+    wanted = command.add_mutually_exclusive_group(required=True)
+    wanted.add_argument("--keys", nargs="+", type=int)
+    wanted.add_argument("--keys-from", help="Parquet table with a column named as in --by")
+    command.add_argument("--save", help="new folder for all rows; without it the first 20 are shown")
+
+    summary = "Print, as JSON, the last batch of every stream and whether it has stopped."
+    command = commands.add_parser("status", help=summary, description=summary)
+    command.add_argument("--output", required=True, help="output folder of the streams; it is only read")
     return parser
 
 
@@ -118,10 +131,30 @@ def _import_tables(spark: SparkSession, arguments: argparse.Namespace) -> None:
         log.info("%s: %d rows copied", name, n_rows)
 
 
+def _look_up(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    if arguments.keys:
+        wanted = spark.createDataFrame(arguments.keys, "bigint").toDF(arguments.by)
+    else:
+        wanted = spark.read.parquet(arguments.keys_from)
+    lookup = lookups.fetch(Outputs(spark, arguments.output), arguments.by, wanted)
+    if arguments.save:
+        lookup.rows.write.parquet(arguments.save)
+    else:
+        lookup.rows.orderBy(arguments.by, "id").show(truncate=False)
+    log.info("%d of %d keys found by reading %d rows", lookup.keys_found, lookup.keys_asked, lookup.rows_read)
+
+
+def _print_status(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    print(json.dumps(stream_status(Outputs(spark, arguments.output)), indent=2))
+
+
+_TOOLS = {"import_database": _import_tables, "lookup": _look_up, "status": _print_status}
+
+
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run one parsed command. A job's result is saved as the next version of ``results/<job>``."""
-    if arguments.command == "import_database":
-        _import_tables(spark, arguments)
+    if arguments.command in _TOOLS:
+        _TOOLS[arguments.command](spark, arguments)
         return
     if arguments.command in STREAMS:
         store = Store(spark, arguments.input, arguments.output)

@@ -11,11 +11,13 @@ from tunemill.operators.ordering import range_number
 from tunemill.operators.responses import COMMENTS, arrival_range, usable
 from tunemill.scratch import materialize
 from tunemill.session import run_together
-from tunemill.sources.indexed_table import IndexedTable
+from tunemill.sources import folders
+from tunemill.sources.indexed_table import IndexedTable, Lookup
 from tunemill.sources.outputs import Outputs
-from tunemill.sources.tables import DataDir, read_table
+from tunemill.sources.tables import DataDir, read_table, table_path
 
 INDEXED_KEYS = {"comment_info": ("comment_id", "song_id"), "user_info": ("user_id",)}
+TABLE_OF_KEY = {key: name for name, keys in INDEXED_KEYS.items() for key in keys}
 _SHOWN_TEXT = {"comment_info": "content", "user_info": "user_name"}
 # The values that a usable comment page holds of each indexed key.
 _ASKED = {"comment_id": "elements.commentId", "song_id": "array(song_id)", "user_id": "elements.user.userId"}
@@ -26,6 +28,16 @@ def indexed_table(outputs: Outputs, name: str) -> IndexedTable:
     return IndexedTable(outputs.spark, outputs.path("indexed"), name, INDEXED_KEYS[name])
 
 
+def fetch(outputs: Outputs, key: str, wanted: DataFrame) -> Lookup:
+    """The whole stored rows of the values in the column ``key``, through the indexes of :func:`stored_key_lookup`.
+
+    Nothing is written to the output folder, so any number of readers can do this beside its one writer.
+    """
+    if not folders.exists(outputs.spark, table_path(outputs.path("indexed"), TABLE_OF_KEY[key])):
+        raise FileNotFoundError(f"No index of {key} in {outputs.path('indexed')}; stored_key_lookup builds it.")
+    return indexed_table(outputs, TABLE_OF_KEY[key]).lookup(key, wanted.select(F.col(key).cast("bigint")))
+
+
 def _fill(table: IndexedTable, stored: DataFrame, n_appends: int) -> None:
     number = range_number(stored, "id", n_appends)
     for append in range(n_appends):

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tunemill.operators.responses import ResponseKind, arrival_range
 from tunemill.session import run_together
 from tunemill.sources import folders
-from tunemill.sources.outputs import Journal
+from tunemill.sources.outputs import Journal, Outputs
 from tunemill.sources.schemas import INPUT_TABLES, ddl
 from tunemill.sources.store import Store
 from tunemill.sources.tables import DataDir, read_table
@@ -113,6 +113,7 @@ class Landing:
         finally:
             query.stop()
             ending = {"query_id": query.id, "failed": query.exception() is not None, **_last_trigger(query)}
+            ending["last_reported"] = _last_reported(self.store.outputs)
             self.stops().add(ending | {name: figures() for name, figures in self.at_stop.items()})
 
 
@@ -122,6 +123,33 @@ def _last_trigger(query: StreamingQuery) -> dict[str, Any]:
     return {} if progress is None else {"batch_id": progress.batchId, "milliseconds": dict(progress.durationMs)}
 
 
+def stream_status(outputs: Outputs) -> dict[str, dict[str, Any]]:
+    """By name, the ``last_batch`` of each stream of an output folder, and its ``stop`` if no batch has followed that.
+
+    Only reports are read, so this can be asked while the streams run. A driver that was killed reports no stop.
+    """
+    last_stops = {stop["query_id"]: stop for stop in outputs.journal("stops")}
+
+    def status(name: str) -> dict[str, Any]:
+        last_batch = outputs.journal("batches", name).last()
+        stop = last_stops.get(folders.read_json(outputs.spark, identity_of(name))["id"], {})
+        is_stopped = stop.get("last_reported", {}).get(name) == last_batch.get("batch_id")
+        return {"last_batch": last_batch or None, "stop": stop if stop and is_stopped else None}
+
+    def identity_of(name: str) -> str:
+        return outputs.path("checkpoints", name, "metadata")
+
+    return {name: status(name) for name in _stream_names(outputs) if folders.exists(outputs.spark, identity_of(name))}
+
+
+def _stream_names(outputs: Outputs) -> list[str]:
+    return folders.entries(outputs.spark, outputs.path("checkpoints"))
+
+
+def _last_reported(outputs: Outputs) -> dict[str, int | None]:
+    return {name: outputs.journal("batches", name).last().get("batch_id") for name in _stream_names(outputs)}
+
+
 def backfill(
     store: Store,
     data_dir: DataDir,
