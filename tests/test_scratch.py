@@ -58,3 +58,10 @@ def test_live_tables_do_not_grow_with_the_passes(spark, tmp_path, monkeypatch, n
     ITERATIONS[name](cells(spark, triples))
     assert len(n_live) > 5
     assert max(n_live) <= 2
+
+
+def test_components_leave_only_their_labels(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    labels = graphs.component_labels(spark.range(30, numPartitions=1).selectExpr("id AS a", "id + 1 AS b"))
+    assert list(tmp_path.iterdir()) == [folder_of(labels)]
+    assert [row["count"] for row in labels.groupBy("label").count().collect()] == [31]

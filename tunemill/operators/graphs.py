@@ -20,7 +20,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
 
     Each pass merges every node into the neighbour, or itself, with the smallest hash. That removes a
     constant share of the nodes whatever the graph's shape, so long chains take few passes (Boegeholz,
-    Brand and Todor, "In-database connected component analysis", 2020).
+    Brand and Todor, "In-database connected component analysis", 2020). Only the labels outlive the call.
     """
     merges, written = [], None
     with Workspace(edges.sparkSession) as workspace:
@@ -33,19 +33,19 @@ def component_labels(edges: DataFrame) -> DataFrame:
             links = both_ways(edges)
             own_hash, other_hash = (F.xxhash64(F.lit(seed), end) for end in "ab")
             lowest = F.when(own_hash < F.min(other_hash), F.col("a")).otherwise(F.min_by("b", other_hash))
-            merge = materialize(links.groupBy("a").agg(lowest).toDF("node", "label"))
+            merge = workspace.table(links.groupBy("a").agg(lowest).toDF("node", "label"))
             merges.append((merge, n_links))
             hot = HotKeys.of(links, "a", at_most=n_links)
             for end in "ab":
                 relabelled = lookup_join(edges, merge.withColumnRenamed("node", end), end, hot=hot)
                 edges = relabelled.drop(end).withColumnRenamed("label", end)
 
-    labels = edges.toDF("node", "label").where("false")
-    for merge, n_links in reversed(merges):
-        hot = HotKeys.of(merge, "label", at_most=n_links)
-        onward = lookup_join(merge, labels.toDF("label", "final"), "label", "left", hot)
-        labels = onward.select("node", F.coalesce("final", "label").alias("label"))
-    return labels
+        labels = edges.toDF("node", "label").where("false")
+        for merge, n_links in reversed(merges):
+            hot = HotKeys.of(merge, "label", at_most=n_links)
+            onward = lookup_join(merge, labels.toDF("label", "final"), "label", "left", hot)
+            labels = onward.select("node", F.coalesce("final", "label").alias("label"))
+        return materialize(labels)
 
 
 def name_groups(members: DataFrame, **totals: str) -> DataFrame:

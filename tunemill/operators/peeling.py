@@ -95,6 +95,6 @@ def _chained_to(frontier: DataFrame, at_the_limit: DataFrame, links: DataFrame,
     weak = materialize(frontier.union(at_the_limit))
     from_weak = lookup_join(links.where("node.is_row"), weak, "node", "left_semi", hot)
     between_weak = lookup_join(from_weak, weak.toDF("other"), "other", "left_semi", hot)
-    labels = materialize(component_labels(between_weak.selectExpr("node AS a", "other AS b")))
+    labels = component_labels(between_weak.selectExpr("node AS a", "other AS b"))
     falling = labels.join(frontier, "node", "left_semi").select("label").distinct()
     return lookup_join(labels, falling, "label", "left_semi").join(frontier, "node", "left_anti")
