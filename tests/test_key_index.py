@@ -102,6 +102,21 @@ def test_null_and_hot_keys_empty_buckets_and_too_many_keys(spark, tmp_path, monk
     assert [n_found(None), n_found(1, 2, *range(5, 15)), n_found(), n_found(*range(5, 18))] == [3_000, 6_000, 0, 9_000]
 
 
+def test_too_many_keys_to_list_open_only_their_buckets_of_vast_parts(spark, tmp_path, monkeypatch):
+    for name, limit in {"SMALL_TABLE_ROWS": 0, "BUCKET_ROWS": 100, "MAX_LISTED_KEYS": 3}.items():
+        monkeypatch.setattr(key_index, name, limit)
+    sizes = {"fine": 6_400, "coarse": 3_200, "small": 200}
+    tables = {name: spark.range(n_rows).selectExpr("nullif(id, 0) AS key") for name, n_rows in sizes.items()}
+    parts = [key_index.write_indexed(tables[name], sizes[name], "key", str(tmp_path), name) for name in sizes]
+    batch = frame(spark, "key bigint", [(None,), (7,), (7,), (3_000,), (6_000,), (-1,)])
+
+    found = key_index.read_near(spark, str(tmp_path), parts, {"key": "bigint"}, WantedKeys(batch, "key"))
+    matching = found.join(batch.toDF("wanted"), F.expr("key <=> wanted"), "left_semi")
+    assert_same_rows(matching, [(None,), (7,)] * 3 + [(3_000,)] * 2 + [(6_000,)])
+    assert len({Path(file).parent for file in found.inputFiles()}) <= 5 + 5 + 2
+    assert rows_scanned(found) < 0.15 * sum(sizes.values())
+
+
 def test_a_changed_input_is_measured_again(spark, tmp_path):
     for seq, stored_ids in enumerate(([5], [5, 70])):
         write_table(tmp_path / "in" / "user_info.parquet", "user_info", [{"id": serial} for serial in stored_ids])

@@ -3,7 +3,8 @@
 An indexed part is Parquet sorted by a hash of the key and written in short pages. The hash's top bits name one of the
 folders ``bucket=N``, of about a million rows each. A lookup opens only the buckets of its keys, and pushes their hashes
 into the scan as equalities, so that Parquet's page index leaves about one page per key. How the keys are scattered,
-and how large the table is, makes no difference.
+and how large the table is, makes no difference. A batch with too many keys to list still opens only their buckets,
+if the table has so many that this pays.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from tunemill.sources.schemas import ddl
 from tunemill.sources.tables import no_rows
 
 # These limits change what is read, never a result. A smaller table is read whole sooner than a batch's keys are
-# listed, and a batch with more keys than may be listed reads the whole of any table.
+# listed, and a batch with more keys than may be listed reads whole buckets.
 SMALL_TABLE_ROWS = 200_000
 MAX_LISTED_KEYS = 50_000
 PAGE_ROWS = 512
@@ -74,6 +75,11 @@ class WantedKeys:
         """Whether looking them up among so many rows leaves any pages out."""
         return self.hashes is not None and len(self.hashes) * PAGE_ROWS < n_rows
 
+    def one_hash_per_bucket(self, bucket_bits: int) -> list[int]:
+        """The lowest hash in each bucket that has a key. However many the keys, this is no longer than the folders."""
+        by_bucket = self.rows.groupBy(F.shiftright(_key_hash(self.key), _HASH_BITS - bucket_bits))
+        return [lowest for _, lowest in by_bucket.agg(F.min(_key_hash(self.key))).collect()]
+
 
 def write_indexed(rows: DataFrame, n_rows: int, key: str, root: str, name: str) -> Part:
     """Write about ``n_rows`` rows as the indexed part ``name`` below ``root``. A hot key fills several files."""
@@ -104,7 +110,11 @@ def read_near(
     indexed = [part for part in parts if part.bucket_bits is not None]
     is_large = wanted is not None and sum(part.n_rows for part in indexed) > SMALL_TABLE_ROWS
     searched = [part for part in indexed if is_large and wanted.are_few_for(part.n_rows)]
-    whole = [part.name for part in parts if part not in searched]
+    vast = [part for part in indexed if is_large and part not in searched and 2**part.bucket_bits > 2 * MAX_LISTED_KEYS]
+    whole = [part.name for part in parts if part not in searched + vast]
+    if vast:
+        touched = wanted.one_hash_per_bucket(max(part.bucket_bits for part in vast))
+        whole += [name for part in vast for name in part.buckets_of(touched)]
     scans = [scan(whole, columns)] if whole else []
     for hashes in batched(wanted.hashes if searched else (), _KEYS_PER_SCAN):
         if buckets := [name for part in searched for name in part.buckets_of(hashes)]:
