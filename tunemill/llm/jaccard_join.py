@@ -120,8 +120,9 @@ def _token_sets(docs: DataFrame, n_words: int, ratio: Fraction) -> DataFrame:
             yield pa.record_batch({"key": rows["key"], "first": rows["first"], "size": sizes, "tokens": lists})
 
     # Both passes read the same columns of the texts, which lets them share one shuffle.
-    shards = texts.mapInArrow(deal, "shard long, tags array<int>, owners array<long>")
-    counts = shards.repartition(min(n_shards, MAX_TASKS), "shard").groupBy("shard")
+    shards = texts.mapInArrow(deal, "shard int, tags array<int>, owners array<long>")
+    # The shards are equally large; dealt by a hash, several would share a task and leave others idle.
+    counts = shards.repartitionById(min(n_shards, MAX_TASKS), "shard").groupBy("shard")
     shared = counts.applyInArrow(_count_shared, "key long, n long").groupBy("key").agg(F.sum("n").alias("n_shared"))
     schema = f"key long, first {dict(texts.dtypes)['first']}, size long, tokens array<long>"
     return texts.join(shared, "key", "left").mapInArrow(describe, schema).hint("rebalance")
@@ -156,7 +157,7 @@ def _deal_tokens(tokens: np.ndarray, owners: np.ndarray, n_shards: int) -> pa.Re
     firsts = np.flatnonzero(run_starts(shards[order]))
     offsets = np.append(firsts, len(order))
     lists = {"tags": list_array(offsets, sent[order].astype(np.int32)), "owners": list_array(offsets, owners[order])}
-    return pa.record_batch({"shard": shards[order[firsts]].astype(np.int64), **lists})
+    return pa.record_batch({"shard": shards[order[firsts]].astype(np.int32), **lists})
 
 
 def _count_shared(shard: pa.Table) -> pa.Table:
