@@ -87,6 +87,13 @@ def test_labels_recover_large_sparse_and_noisy_circles(spark):
     assert found.modularity == pytest.approx(inside - sum((n / degrees.total()) ** 2 for n in degrees.values()))
 
 
+def test_labels_settle_on_a_long_ring_whose_borders_are_all_tied(spark):
+    size = 5_000
+    ring = frame(spark, "a bigint, b bigint", [(node, (node + 1) % size) for node in range(size)])
+    labels = dict(graphs.propagate_labels(ring, max_passes=60).labels.collect())
+    assert all(labels[node] in (labels[(node - 1) % size], labels[(node + 1) % size]) for node in range(size))
+
+
 def test_labels_that_have_not_settled_are_an_error(spark):
     with pytest.raises(RuntimeError, match="did not settle"):
         graphs.propagate_labels(frame(spark, "a bigint, b bigint", [(1, 2)]), max_passes=1)

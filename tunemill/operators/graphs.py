@@ -146,43 +146,63 @@ class Communities:
     n_passes: int
 
 
-def propagate_labels(edges: DataFrame, max_passes: int = 1_000) -> Communities:
+def propagate_labels(edges: DataFrame, max_passes: int = 1_000, free_passes: int = 40) -> Communities:
     """The communities of an undirected graph whose materialized edges (``a``, ``b``) are listed once each.
 
     Every node repeatedly takes the label that most of its neighbours have (Raghavan, Albert and Kumara, 2007).
-    Ties are drawn anew in every pass, since small groups freeze if nodes hold on to their own label. Only a hashed
-    half of the nodes move in a pass, which stops two nodes from swapping labels for ever. The passes end when no
-    node's label is outvoted.
+    The passes end when no node's label is outvoted. In the first ``free_passes`` ties are drawn anew, since small
+    groups freeze if nodes hold on to their own label. Later a tied node keeps its label: in a large graph some draw
+    would otherwise always upset a neighbour. A hashed half of the nodes sit out each free pass, and an eighth each
+    later one, which stops two nodes from swapping labels for ever. The tallies are kept from pass to pass, and only
+    the nodes that move or are outvoted send corrections.
     """
-    votes = both_ways(edges).selectExpr("a AS voter", "b AS node")
-    labels = votes.select("node").distinct().withColumn("label", F.col("node"))
-    with Workspace(edges.sparkSession) as workspace, repeated_lookups(votes, "voter") as cast:
+    votes = both_ways(edges).selectExpr("a AS voter", "b AS node", "1L AS n_votes", "0L AS is_own")
+    # A link to itself, without a vote, marks a node's own label among its tallies.
+    links = votes.union(votes.select("node").distinct().selectExpr("node", "node", "0L", "1L"))
+    totals = [F.sum(name).alias(name) for name in ("n_votes", "is_own")]
+    with Workspace(edges.sparkSession) as workspace, repeated_lookups(links, "voter") as cast:
+        tallies = workspace.table(links.groupBy("node", F.col("voter").alias("label")).agg(*totals))
         for turn in range(max_passes):
-            tallies = (
-                cast(labels.toDF("voter", "label"))
-                .selectExpr("node", "label", "false AS is_own")
-                .union(labels.selectExpr("node", "label", "true"))
-                .groupBy("node", "label")
-                .agg(F.count_if(~F.col("is_own")).alias("n_votes"), F.bool_or("is_own").alias("is_own"))
+            is_free = turn < free_passes
+            standings = _standings(tallies, turn, keep_ties=not is_free)
+            choices = standings.selectExpr(
+                "node AS voter",
+                "label AS given_up",
+                f"IF(xxhash64(node, {turn}) < {0 if is_free else 3 * 2**61}, best.label, label) AS chosen",
+                "n_inside < best.n_votes AS is_outvoted",
             )
-            tally = F.struct("n_votes", F.xxhash64("node", "label", F.lit(turn)).alias("luck"), "label")
-            counted = tallies.groupBy("node").agg(
-                F.max(tally).alias("best"),
-                F.sum("n_votes").alias("degree"),
-                F.max_by("label", "is_own").alias("label"),
-                F.max_by("n_votes", "is_own").alias("n_inside"),
+            corrections = (
+                cast(choices.where("is_outvoted OR chosen != given_up"))
+                .selectExpr("*", "stack(2, given_up, -1, chosen, 1) AS (label, sign)")
+                .selectExpr("node", "label", "sign * n_votes AS n_votes", "sign * is_own AS is_own", "is_outvoted")
             )
-            state, figures = workspace.advance(
-                counted, n_outvoted=F.count_if(F.col("n_inside") < F.col("best.n_votes")), n_links=F.sum("degree")
+            corrected, figures = workspace.measured(
+                corrections.union(tallies.selectExpr("node", "label", "n_votes", "is_own", "false"))
+                .groupBy("node", "label")
+                .agg(*totals, F.bool_or("is_outvoted").alias("is_contested"))
+                .where("n_votes > 0 OR is_own > 0"),
+                n_contested=F.count_if("is_contested"),
+                n_links=F.sum("n_votes"),
             )
-            if not figures["n_outvoted"]:
-                modularity = _modularity(state, figures["n_links"])
-                return Communities(workspace.keep(state).select("node", "label"), modularity, turn + 1)
-            moves = F.xxhash64("node", F.lit(turn)) < 0
-            labels = state.select("node", F.when(moves, F.col("best.label")).otherwise(F.col("label")).alias("label"))
+            if not figures["n_contested"]:
+                settled = materialize(standings)
+                return Communities(settled.select("node", "label"), _modularity(settled, figures["n_links"]), turn + 1)
+            workspace.release(tallies)
+            tallies = corrected
     raise RuntimeError(f"The labels did not settle in {max_passes} passes.")
 
 
+def _standings(tallies: DataFrame, turn: int, keep_ties: bool) -> DataFrame:
+    """Per ``node``, its ``degree``, its ``label`` with the ``n_inside`` votes for that, and the ``best`` tally."""
+    merit = "n_votes, is_own" if keep_ties else "n_votes"
+    return tallies.groupBy("node").agg(
+        F.expr(f"max(struct({merit}, xxhash64(node, label, {turn}) AS luck, label)) AS best"),
+        F.expr("sum(n_votes) AS degree"),
+        F.expr("max_by(label, is_own) AS label"),
+        F.expr("max_by(n_votes, is_own) AS n_inside"),
+    )
+
+
 def _modularity(settled: DataFrame, n_links: int | None) -> float:
     """The share of the links that lie inside communities, less the share that chance would put there."""
     inside, all_links = (F.sum(name) / n_links for name in ("n_inside", "degree"))

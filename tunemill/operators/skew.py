@@ -125,8 +125,13 @@ def repeated_lookups(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame]
     on = hot.join_columns(key)
     n_tasks = task_count(rows.sparkSession, hot.n_rows)
     placed = hot.scatter(rows, key).repartition(n_tasks, *on).sortWithinPartitions(*on).persist()
+
+    def join(lookup: DataFrame) -> DataFrame:
+        # A lookup that arrives grouped by the key, in more partitions, would have the cached rows shuffled to match it.
+        return placed.join(hot.repeat(lookup, key).repartition(n_tasks, *on).hint("merge"), on).drop("salt")
+
     try:
-        yield lambda lookup: placed.join(hot.repeat(lookup, key).hint("merge"), on).drop("salt")
+        yield join
     finally:
         placed.unpersist()
 
