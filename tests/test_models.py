@@ -183,6 +183,30 @@ def test_most_tiles_are_skipped_on_clustered_factors_of_equal_length(spark):
     assert found.n_pairs < 0.15 * preferences.size
 
 
+def test_users_are_shuffled_per_rack_and_not_per_shelf_where_no_bound_prunes(spark, monkeypatch):
+    rng, n_visits, map_tiles = np.random.default_rng(2), [], retrieval.map_tiles
+
+    def counting(visitors, *others):
+        n_visits.append(visitors.count())
+        return map_tiles(visitors, *others)
+
+    monkeypatch.setattr(retrieval, "map_tiles", counting)
+    users, songs = (rng.choice([-1.0, 1.0], size=(n, 16)) for n in (200, 2_500))
+    heard = rng.random((200, 2_500)) < 0.05
+    model = factors.FactorModel(
+        frame(spark, "user_id bigint, features array<float>", enumerate(users.tolist())),
+        frame(spark, "song_id bigint, features array<float>", enumerate(songs.tolist())).selectExpr("*", "0D offset"),
+    )
+    heard_songs = frame(spark, "user_id bigint, song_id bigint", np.argwhere(heard).tolist())
+    found = retrieval.best_unheard(model, heard_songs, 10, tile_size=8)
+
+    preferences = np.where(heard, -np.inf, users @ songs.T)
+    best = np.argsort(-preferences, axis=1, kind="stable")[:, :10]
+    expected = [(user, at + 1, int(song), float(preferences[user, song])) for (user, at), song in np.ndenumerate(best)]
+    assert_same_rows(found, expected)
+    assert sum(n_visits) <= 10 * len(users)
+
+
 def fitted(spark, dense, settings):
     triples = [(2**40 + user, song, int(score)) for (user, song), score in np.ndenumerate(dense) if score]
     ratings = frame(spark, "user_id bigint, song_id bigint, score int", triples)

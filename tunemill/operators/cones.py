@@ -9,24 +9,15 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tunemill.operators.ordering import number_rows
 
 # Tasks carry the code that they run, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# These bound what is collected and sent to the tasks: one row per cone and per shelf. Shelves grow instead.
-MAX_CONES = 1024
-MAX_SHELVES = 4096
-
 _SHELVES_PER_CONE = 2
 _SAMPLES_PER_CONE = 32
 _REFINEMENTS = 5
@@ -46,9 +37,9 @@ def _lengths_and_directions(factors: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 @dataclass(frozen=True)
 class Shelves:
-    """By shelf: its number, its cone's axis, and the extremes of its songs' angles, lengths and offsets."""
+    """By shelf: the places of its songs, its cone's axis, and the extremes of its songs' angles, lengths and offsets."""
 
-    numbers: np.ndarray
+    members: list[np.ndarray]
     axes: np.ndarray
     widest: np.ndarray
     shortest: np.ndarray
@@ -64,32 +55,23 @@ class Shelves:
         return bounds + self.top_offsets, lengths[:, None] * cosines * self.longest + self.top_offsets
 
 
-def shelve(songs: DataFrame, n_songs: int, usual_length: float, shelf_size: int) -> tuple[DataFrame, Shelves]:
-    """Give each of these songs, which have ``features`` and an ``offset``, its ``shelf``; and describe the shelves.
+def shelve(factors: np.ndarray, offsets: np.ndarray, usual_length: float, shelf_size: int) -> Shelves:
+    """Put the songs of a tile on shelves.
 
-    The axes come from a bounded sample, which decides only how tight the bounds are. The extremes cover all songs.
+    The axes come from a sample, which decides only how tight the bounds are. The extremes cover all songs.
     """
-    n_cones = min(math.ceil(n_songs / (_SHELVES_PER_CONE * shelf_size)), MAX_CONES)
-    sample = songs.orderBy(F.xxhash64("song_id")).limit(n_cones * _SAMPLES_PER_CONE).select("features").toArrow()
-    axes = _spread_axes(_lengths_and_directions(factor_matrix(sample["features"].combine_chunks()))[1], n_cones)
-
-    @F.arrow_udf("cone bigint, angle double, length double")
-    def nearest_axis(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for features in batches:
-            lengths, directions = _lengths_and_directions(factor_matrix(features))
-            cosines = directions @ axes.T
-            fields = [cosines.argmax(axis=1), np.arccos(np.clip(cosines.max(axis=1), -1, 1)), lengths]
-            yield pa.StructArray.from_arrays(fields, ["cone", "angle", "length"])
-
-    placed = songs.withColumn("nearest", nearest_axis("features")).select(*songs.columns, "nearest.*")
-    promise = F.col("offset") + F.col("length") * usual_length
-    ordered = number_rows(placed, ["cone", promise.desc(), "song_id"]).rows
-    # Both terms rise with the order, so their sum changes wherever either of them does.
-    shelf = F.col("cone") + F.floor(F.col("ix") / max(shelf_size, math.ceil(n_songs / MAX_SHELVES)))
-    shelved = ordered.withColumn("shelf", shelf)
-    extremes = shelved.groupBy("shelf", "cone").agg(F.max("angle"), F.min("length"), F.max("length"), F.max("offset"))
-    numbers, cones, *others = (column.to_numpy() for column in extremes.toArrow().sort_by("shelf").columns)
-    return shelved.select(*songs.columns, "shelf"), Shelves(numbers, axes[cones], *others)
+    lengths, directions = _lengths_and_directions(factors)
+    n_cones = math.ceil(len(factors) / (_SHELVES_PER_CONE * shelf_size))
+    axes = _spread_axes(directions[:: math.ceil(len(factors) / (n_cones * _SAMPLES_PER_CONE))], n_cones)
+    cosines = directions @ axes.T
+    cones, angles = cosines.argmax(axis=1), np.arccos(np.clip(cosines.max(axis=1), -1, 1))
+
+    order = np.lexsort((-(offsets + lengths * usual_length), cones))
+    places_in_cone = np.arange(len(order)) - np.searchsorted(cones[order], cones[order])
+    starts = np.flatnonzero(places_in_cone % shelf_size == 0)
+    extremes = (np.maximum, angles), (np.minimum, lengths), (np.maximum, lengths), (np.maximum, offsets)
+    by_shelf = (extreme.reduceat(values[order], starts) for extreme, values in extremes)
+    return Shelves(np.split(order, starts[1:]), axes[cones[order[starts]]], *by_shelf)
 
 
 def _spread_axes(directions: np.ndarray, n_axes: int) -> np.ndarray:

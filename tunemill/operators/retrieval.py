@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
+import math
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tunemill.operators.cones import Shelves, factor_matrix, shelve
+from tunemill.operators.cones import factor_matrix, shelve
 from tunemill.operators.factors import FactorModel
 from tunemill.operators.ordering import number_rows, top_per_group
 from tunemill.operators.skew import lookup_join
@@ -17,11 +19,18 @@ from tunemill.operators.tiles import TILE_SIZE, Compared, Kernel, best_in_tile,
 from tunemill.scratch import Workspace, materialize
 from tunemill.sources.tables import no_rows
 
-# The most shelves that a user visits in each of the first passes. The last pass takes all that are still in question.
-_FIRST_VISITS = (1, 16, 128)
-# So few shelves are all visited in one pass, which costs less than a second pass could save.
-_FEW_SHELVES = 16
-_USERS_AT_ONCE = 512
+# This bounds what is collected and put into the plan: one row per rack. Racks grow instead.
+MAX_RACKS = 4096
+
+_SHELVES_PER_RACK = 32
+# The racks at which the passes begin. The last pass takes all that are still in question.
+_FIRST_RACKS = (0, 1, 8)
+# A tile holds one user for every so many songs.
+_SONGS_PER_USER = 2
+_USERS_AT_ONCE = 256
+# Lengths are rounded, so a bound made of them is trusted only with this margin.
+_MARGIN = 1 + 1e-9
+_VISITED = "user_id bigint, n_scored bigint, found array<struct<song_id: bigint, preference: double>>"
 _FOUND = "user_id bigint, song_id bigint, preference double"
 # Heard songs score minus infinity, so they do not reach this.
 _ANY_PREFERENCE = float(np.finfo(np.float64).min)
@@ -35,80 +44,108 @@ def best_unheard(model: FactorModel, heard: DataFrame, k: int, tile_size: int =
 def search_unheard(model: FactorModel, heard: DataFrame, k: int, tile_size: int = TILE_SIZE) -> Compared:
     """The lists of :func:`best_unheard`, with the number of pairs of user and song that had to be scored.
 
-    A preference is the song's offset plus a dot product. Users visit the shelves of :mod:`tunemill.operators.cones`
-    from the most promising down, in widening passes, and pass over each shelf whose bound is below their k-th song.
+    A preference is the song's offset plus a dot product. Songs are cut into large racks, from those with the greatest
+    offsets and lengths down. Users visit the racks in widening passes, and pass over each whose bound is below their
+    k-th song. The shelves of :mod:`tunemill.operators.cones` prune further inside a tile, where a visit moves no data.
     """
     n_songs = model.songs.count()
     if not n_songs:
         return Compared(no_rows(heard.sparkSession, f"{_FOUND}, place int"), 0)
     length = F.expr("sqrt(aggregate(features, 0D, (sum, entry) -> sum + double(entry) * entry))")
-    songs, shelves = shelve(model.songs, n_songs, model.users.agg(F.avg(length)).first()[0] or 0.0, tile_size)
-    offered = songs.selectExpr("shelf", "song_id AS row_id", "features", "offset", "1 AS weight")
-    n_shelves = len(shelves.numbers)
-    quotas = [*(quota for quota in _FIRST_VISITS if max(quota, _FEW_SHELVES) < n_shelves), n_shelves]
+    usual_length = model.users.agg(F.avg(length)).first()[0] or 0.0
+    promise, rack_size = F.col("offset") + F.col("length") * usual_length, _SHELVES_PER_RACK * tile_size
+    songs = number_rows(model.songs.withColumn("length", length), [promise.desc(), "song_id"]).rows
+    songs = songs.withColumn("rack", F.floor(F.col("ix") / max(rack_size, math.ceil(n_songs / MAX_RACKS))))
+    racks = sorted(songs.groupBy("rack").agg(*(F.max(name).alias(name) for name in ("length", "offset"))).collect())
+    offered = songs.selectExpr("rack", "song_id AS row_id", "features", "offset", "1 AS weight")
+    scorer = _tile_scorer(k, usual_length, tile_size)
 
     with Workspace(heard.sparkSession) as workspace:
         heard_lists = workspace.table(
-            lookup_join(heard.select("user_id", "song_id"), songs.select("song_id", "shelf"), "song_id")
-            .groupBy("user_id", "shelf")
+            lookup_join(heard.select("user_id", "song_id"), songs.select("song_id", "rack"), "song_id")
+            .groupBy("user_id", "rack")
             .agg(F.collect_list("song_id").alias("heard"))
         )
-        start = {"to_reach": F.lit(_ANY_PREFERENCE), "visited": F.array().cast("array<bigint>")}
-        searching, best, n_pairs = model.users.select("user_id", "features").withColumns(start), None, 0
-        for quota in quotas:
-            routed = searching.withColumn("next", _next_shelves(shelves, quota))
-            routed, figures = workspace.measured(routed, n_visits=F.sum(F.size("next")))
-            if best is not None and not figures["n_visits"]:
-                break
-            visits = routed.withColumn("shelf", F.explode("next")).join(heard_lists, ["user_id", "shelf"], "left")
-            visitors = visits.selectExpr("shelf", "user_id AS row_id", "features", "to_reach", "heard", "1 AS weight")
-            scored = map_tiles(visitors, offered, "shelf", _tile_scorer(k), _FOUND, tile_size)
-            candidates = scored.rows if best is None else scored.rows.union(best.drop("place"))
-            best = workspace.table(top_per_group(candidates, ["user_id"], [F.desc("preference"), "song_id"], k))
-            n_pairs += scored.n_pairs
-            raised = routed.where(F.size("next") == quota).join(best.where(F.col("place") == k), "user_id", "left")
-            searching = raised.selectExpr(
-                "user_id", "features", "coalesce(preference, to_reach) AS to_reach", "concat(visited, next) AS visited"
+        users = model.users.select("user_id", "features", length.alias("length"))
+        searching, best, n_pairs = users.withColumn("to_reach", F.lit(_ANY_PREFERENCE)), None, 0
+        for first, end in pairwise([*(first for first in _FIRST_RACKS if first < len(racks)), len(racks)]):
+            routed, n_users = workspace.counted(
+                searching.withColumn("next", _open_racks(racks[first:end])).where(F.size("next") > 0)
             )
+            if best is not None and not n_users:
+                continue
+            visits = routed.withColumn("rack", F.explode("next")).join(heard_lists, ["user_id", "rack"], "left")
+            visitors = visits.selectExpr(
+                "rack", "user_id AS row_id", "features", "to_reach", "heard", f"{_SONGS_PER_USER} AS weight"
+            )
+            in_pass = offered.where(F.col("rack").between(first, end - 1))
+            scored, figures = workspace.measured(
+                map_tiles(visitors, in_pass, "rack", scorer, _VISITED, rack_size).rows, n_pairs=F.sum("n_scored")
+            )
+            found = scored.select("user_id", F.inline("found"))
+            candidates = found if best is None else found.union(best.drop("place"))
+            longer = workspace.table(top_per_group(candidates, ["user_id"], [F.desc("preference"), "song_id"], k))
+            workspace.release(routed, scored, best)
+            best, n_pairs = longer, n_pairs + (figures["n_pairs"] or 0)
+            last_places = best.where(F.col("place") == k).selectExpr("user_id", "preference AS to_reach")
+            searching = users.join(last_places, "user_id", "left").fillna(_ANY_PREFERENCE, "to_reach")
         return Compared(workspace.keep(best), n_pairs)
 
 
-def _next_shelves(shelves: Shelves, quota: int) -> Column:
-    """A user's most promising shelves, up to the quota, among those not ``visited`` whose bound is ``to_reach``."""
-
-    def choose(features: pa.Array, to_reach: pa.Array, visited: pa.Array) -> pa.Array:
-        bounds, on_axis = shelves.prospects(factor_matrix(features))
-        is_open = bounds >= to_reach.to_numpy()[:, None]
-        visitors = np.repeat(np.arange(len(visited)), visited.value_lengths().to_numpy())
-        is_open[visitors, np.searchsorted(shelves.numbers, visited.flatten().to_numpy())] = False
-        chosen = np.argpartition(np.where(is_open, -(bounds + on_axis), np.inf), quota - 1, axis=1)[:, :quota]
-        is_taken = np.take_along_axis(is_open, chosen, axis=1)
-        offsets = np.append(0, is_taken.sum(axis=1).cumsum()).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, shelves.numbers[chosen[is_taken]])
-
-    @F.arrow_udf("array<bigint>")
-    def next_shelves(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for users in batches:
-            for start in range(0, len(users), _USERS_AT_ONCE):
-                yield choose(*users[start : start + _USERS_AT_ONCE].flatten())
-
-    return next_shelves(F.struct("features", "to_reach", "visited"))
+def _open_racks(racks: list[Row]) -> Column:
+    """Those of the racks that could hold a song worth ``to_reach`` to a user whose factors have this ``length``."""
+    described = json.dumps([rack.asDict() for rack in racks])
+    listed = F.from_json(F.lit(described), "array<struct<rack: bigint, length: double, offset: double>>")
+    reach = F.col("length") * _MARGIN
+    return F.filter(listed, lambda rack: rack["offset"] + rack["length"] * reach >= F.col("to_reach"))["rack"]
 
 
-def _tile_scorer(k: int) -> Kernel:
-    """The function that finds each user's ``k`` best unheard songs within a tile."""
+def _tile_scorer(k: int, usual_length: float, shelf_size: int) -> Kernel:
+    """The function that finds each user's ``k`` best unheard songs within a tile, their most promising shelf first."""
 
-    def score(_: int, users: pa.StructArray, songs: pa.StructArray) -> dict[str, np.ndarray]:
+    def score(_: int, users: pa.StructArray, songs: pa.StructArray) -> dict[str, np.ndarray | pa.Array]:
         songs, heard = songs.sort(by="row_id"), users.field("heard")
         user_ids, song_ids = (side.field("row_id").to_numpy() for side in (users, songs))
-        scores = factor_matrix(users.field("features")) @ factor_matrix(songs.field("features")).T
-        scores += songs.field("offset").to_numpy()
-        heard_ids = heard.flatten().to_numpy()
-        listeners = np.repeat(np.arange(len(users)), heard.value_lengths().fill_null(0).to_numpy())
+        tastes, factors = (factor_matrix(side.field("features")) for side in (users, songs))
+        offsets, heard_ids = songs.field("offset").to_numpy(), heard.flatten().to_numpy()
         is_here = np.isin(heard_ids, song_ids)
-        scores[listeners[is_here], np.searchsorted(song_ids, heard_ids[is_here])] = -np.inf
-        rows, columns = best_in_tile(scores, song_ids, k, users.field("to_reach").to_numpy())
-        return {"user_id": user_ids[rows], "song_id": song_ids[columns], "preference": scores[rows, columns]}
+        listeners = np.repeat(np.arange(len(users)), heard.value_lengths().fill_null(0).to_numpy())[is_here]
+        heard_songs = np.searchsorted(song_ids, heard_ids[is_here])
+
+        to_reach, n_scored = users.field("to_reach").to_numpy().copy(), np.zeros(len(users), np.int64)
+        best, best_ids = np.full((len(users), k), -np.inf), np.zeros((len(users), k), np.int64)
+
+        def visit(visitors: np.ndarray, shelf: np.ndarray, known: np.ndarray) -> None:
+            scores = tastes[visitors] @ factors[shelf].T
+            scores += offsets[shelf]
+            known = known[np.isin(listeners[known], visitors)]
+            scores[np.searchsorted(visitors, listeners[known]), np.searchsorted(shelf, heard_songs[known])] = -np.inf
+            rows, columns = best_in_tile(scores, song_ids[shelf], k, to_reach[visitors])
+            n_scored[visitors] += len(shelf)
+            gaining = np.unique(visitors[rows])
+            owners = np.append(np.repeat(gaining, k), visitors[rows])
+            preferences = np.append(best[gaining], scores[rows, columns])
+            ids = np.append(best_ids[gaining], song_ids[shelf[columns]])
+            order = np.lexsort((ids, -preferences, owners))
+            kept = order[np.searchsorted(owners[order], gaining)[:, None] + np.arange(k)]
+            best[gaining], best_ids[gaining] = preferences[kept], ids[kept]
+            to_reach[gaining] = np.maximum(to_reach[gaining], best[gaining, -1])
+
+        shelves = shelve(factors, offsets, usual_length, shelf_size)
+        bounds, on_axis = shelves.prospects(tastes)
+        favourites = (bounds + on_axis).argmax(axis=1)
+        for as_favourite in (True, False):
+            for number in np.argsort(-bounds.sum(axis=0)):
+                shelf = np.sort(shelves.members[number])
+                known = np.flatnonzero(np.isin(heard_songs, shelf))
+                visitors = np.flatnonzero(((favourites == number) == as_favourite) & (bounds[:, number] >= to_reach))
+                for start in range(0, len(visitors), _USERS_AT_ONCE):
+                    visit(visitors[start : start + _USERS_AT_ONCE], shelf, known)
+
+        is_found = best > -np.inf
+        found = pa.StructArray.from_arrays([best_ids[is_found], best[is_found]], ["song_id", "preference"])
+        ends = np.append(0, is_found.sum(axis=1).cumsum()).astype(np.int32)
+        return {"user_id": user_ids, "n_scored": n_scored, "found": pa.ListArray.from_arrays(ends, found)}
 
     return score
 

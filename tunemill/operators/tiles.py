@@ -32,7 +32,7 @@ _CELLS_PER_USUAL_ROW = 128
 _DENSE_SHARE = 400
 _PAIRS_PER_SHUFFLED_ROW = 16
 
-Kernel = Callable[[int, pa.StructArray, pa.StructArray], Mapping[str, np.ndarray]]
+Kernel = Callable[[int, pa.StructArray, pa.StructArray], Mapping[str, np.ndarray | pa.Array]]
 
 
 @dataclass(frozen=True)
@@ -79,7 +79,8 @@ def map_tiles(
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             found = [kernel(own.as_py(), lefts.values, rights.values) for own, lefts, rights in zip(*batch.columns)]
-            yield pa.record_batch({name: np.concatenate([own[name] for own in found]) for name in found[0]})
+            columns = {name: pa.concat_arrays([pa.array(own[name]) for own in found]) for name in found[0]}
+            yield pa.record_batch(columns)
 
     tiles = pieces(left, "left", "right").join(pieces(right, "right", "left").hint("merge"), tile)
     return Compared(tiles.select(key, "left", "right").mapInArrow(compare, schema), int(figures["n_pairs"]))
