@@ -1,15 +1,17 @@
 """Learned results against dense linear algebra and held-out ratings; sketches against exact counts."""
 
 import math
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.comparing import assert_same_rows, dense_ratings, rating_rows, sql_rows
 from tests.made_up import cells, frame, weekly_scores, write_tables
 from tunemill.operators import factors, retrieval
-from tunemill.operators.least_squares import Settings, factorize
+from tunemill.operators.least_squares import Settings, _equation_step, factorize
 from tunemill.operators.skew import HotKeys
 from tunemill.operators.spectrum import strongest_directions
 from tunemill.plans import models, reports, reports_sql
@@ -232,6 +234,31 @@ def test_a_hit_summed_in_several_tasks_gets_the_preferences_of_one_exact_solve(s
         assert np.abs(users @ (features - exact)).max() < 1e-5
 
 
+# Memory is traced for the whole process, and this fixture makes the test run alone.
+@pytest.mark.usefixtures("configure")
+def test_equations_are_summed_across_batches_in_bounded_memory():
+    rng, rank = np.random.default_rng(0), 8
+    songs = np.repeat(np.arange(5), [3, 9_997, 600_000, 1, 4])
+    features, scores = rng.normal(size=(len(songs), rank)).astype(np.float32), rng.normal(size=len(songs))
+    lists = pa.ListArray.from_arrays(np.arange(0, features.size + 1, rank, dtype=np.int32), features.ravel())
+    batches = pa.table({"song_id": songs, "score": scores, "features": lists}).to_batches(10_000)
+    step = _equation_step("song_id", rank, None, np.eye(rank))
+
+    tracemalloc.start()
+    try:
+        solved = pa.Table.from_batches(step(iter(batches))).to_pydict()
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+    assert peak < features.nbytes / 2
+    assert solved["song_id"] == list(range(5))
+    for song, found in enumerate(solved["features"]):
+        own = features[songs == song].astype(float)
+        exact = np.linalg.solve(own.T @ own + np.eye(rank), own.T @ scores[songs == song])
+        assert found == pytest.approx(exact, rel=1e-5)
+
+
 @pytest.mark.parametrize(
     "job",
     [

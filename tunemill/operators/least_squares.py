@@ -2,14 +2,15 @@
 
 A half step fixes one side's factors and solves one small linear system for each user or song of the other side.
 That system is a sum over its ratings, so a hit's ratings are summed in several tasks and the sums added before
-it is solved. The model therefore depends on neither the size of the data nor the number of cores.
+it is solved. The model therefore depends on neither the size of the data nor the number of cores. A task streams
+its ratings in the order of their keys, so it holds only a bounded slice of them at a time.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,8 @@ from tunemill.operators.ratings import PAIR
 from tunemill.operators.skew import HotKeys, repeated_lookups, task_count
 from tunemill.scratch import Workspace
 
-# Users or songs are solved in buckets that hold about this many numbers.
-_NUMBERS_PER_BUCKET = 2**22
+# The equations that a task works on at once hold at most about this many numbers.
+_NUMBERS_AT_ONCE = 2**20
 
 
 @dataclass(frozen=True)
@@ -45,9 +46,8 @@ class Settings:
 def factorize(ratings: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
     """The ``features`` of every ``user_id`` and of every ``song_id`` in materialized ratings."""
     spark, rank = ratings.sparkSession, settings.rank
-    sizes = ratings.agg(F.count("*").alias("n_ratings"), *(F.approx_count_distinct(key).alias(key) for key in PAIR))
-    sizes = sizes.first()
-    hot = {key: HotKeys.of(ratings, key, sizes["n_ratings"]) for key in PAIR}
+    n_ratings = ratings.count()
+    hot, n_tasks = {key: HotKeys.of(ratings, key, n_ratings) for key in PAIR}, task_count(spark, n_ratings)
     noise = F.transform(F.sequence(F.lit(1), F.lit(rank)), lambda at: F.xxhash64("song_id", at) / 2.0**63)
     factors = {"song_id": ratings.select("song_id").distinct().withColumn("features", noise), "user_id": None}
 
@@ -61,57 +61,73 @@ def factorize(ratings: DataFrame, settings: Settings) -> tuple[DataFrame, DataFr
             common = settings.penalty * np.eye(rank)
             if settings.confidence is not None:
                 common += _gram(factors[other], rank)
-            n_numbers = rank * (sizes["n_ratings"] + rank * sizes[key])
-            solved = workspace.table(_half_step(join(factors[other]), key, hot[key], n_numbers, settings, common))
+            solved = workspace.table(_half_step(join(factors[other]), key, hot[key], n_tasks, settings, common))
             workspace.release(factors[key])
             factors[key] = solved
         return workspace.keep(factors["user_id"]), workspace.keep(factors["song_id"])
 
 
 def _half_step(
-    rated: DataFrame, key: str, hot: HotKeys, n_numbers: int, settings: Settings, common: np.ndarray
+    rated: DataFrame, key: str, hot: HotKeys, n_tasks: int, settings: Settings, common: np.ndarray
 ) -> DataFrame:
     """Solve for each ``key``, given its ratings with the other side's ``features``."""
-    n_tasks = task_count(rated.sparkSession, n_numbers / settings.rank)
-    n_buckets = max(n_tasks, math.ceil(n_numbers / _NUMBERS_PER_BUCKET))
 
-    def per_bucket(rows: DataFrame, keys: list[str], function: Callable, schema: str) -> DataFrame:
-        dealt = rows.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(n_buckets))).repartition(n_tasks, "bucket")
-        return dealt.groupBy("bucket").applyInArrow(function, f"{key} bigint, {schema}")
+    def streamed(rows: DataFrame, keys: list[str], columns: list[str], solve: bool) -> DataFrame:
+        dealt = rows.repartition(n_tasks, *keys).select(key, *columns).sortWithinPartitions(key)
+        result = "features array<float>" if solve else "equations array<double>"
+        step = _equation_step(key, settings.rank, settings.confidence, common if solve else None)
+        return dealt.mapInArrow(step, f"{key} bigint, {result}")
 
-    add_up, solve = _equation_steps(key, settings.rank, settings.confidence, common)
-    if hot.pieces is None:
-        return per_bucket(rated, [key], lambda rows: solve(add_up(rows)), "features array<float>")
-    parts = per_bucket(hot.scatter(rated, key), hot.join_columns(key), add_up, "equations array<double>")
-    return per_bucket(parts, [key], solve, "features array<float>")
+    of_ordinary, of_hot = hot.split(rated, key)
+    solved = streamed(of_ordinary, [key], ["score", "features"], solve=True)
+    if of_hot is None:
+        return solved
+    parts = streamed(hot.scatter(of_hot, key), hot.join_columns(key), ["score", "features"], solve=False)
+    return solved.union(streamed(parts, [key], ["equations"], solve=True))
 
 
-def _equation_steps(key: str, rank: int, confidence: float | None, common: np.ndarray) -> tuple[Callable, Callable]:
-    """The functions that sum normal equations over some ratings, and that add such sums and solve them."""
+def _equation_step(key: str, rank: int, confidence: float | None, common: np.ndarray | None) -> Callable:
+    """The function that sums each key's normal equations, from ratings or from partial sums that are sorted by key.
 
-    def grouped(rows: pa.Table, column: str) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
-        rows = rows.sort_by(key)
-        matrix = rows[column].combine_chunks().flatten().to_numpy().astype(float).reshape(len(rows), -1)
-        return rows, matrix, *np.unique(rows[key].to_numpy(), return_index=True)
+    Given the ``common`` part of all equations, it also solves them.
+    """
+    n_rows = max(_NUMBERS_AT_ONCE // (rank * (rank + 1)), 1)
 
-    def table(ids: np.ndarray, column: str, values: np.ndarray) -> pa.Table:
-        offsets = np.arange(0, values.size + 1, values[0].size, dtype=np.int32)
-        return pa.table({key: ids, column: pa.ListArray.from_arrays(offsets, values.ravel())})
+    def matrix(column: pa.ListArray) -> np.ndarray:
+        return column.flatten().to_numpy().astype(float).reshape(len(column), -1)
 
-    def add_up(rows: pa.Table) -> pa.Table:
-        rows, features, ids, starts = grouped(rows, "features")
-        scores = rows["score"].to_numpy().astype(float)[:, None]
+    def add_up(rows: pa.RecordBatch, starts: np.ndarray) -> np.ndarray:
+        if "equations" in rows.column_names:
+            return np.add.reduceat(matrix(rows["equations"]), starts).reshape(-1, rank, rank + 1)
+        features, scores = matrix(rows["features"]), rows["score"].to_numpy().astype(float)[:, None]
         weights, targets = (1, scores) if confidence is None else (confidence * scores, 1 + confidence * scores)
-        parts = zip(np.split(features, starts[1:]), np.split(np.hstack([weights * features, targets]), starts[1:]))
-        return table(ids, "equations", np.array([own.T @ weighted for own, weighted in parts]))
+        weighted, spans = np.hstack([weights * features, targets]), pairwise([*starts.tolist(), len(rows)])
+        return np.array([features[start:end].T @ weighted[start:end] for start, end in spans])
 
-    def solve(rows: pa.Table) -> pa.Table:
-        _, parts, ids, starts = grouped(rows, "equations")
-        equations = np.add.reduceat(parts, starts).reshape(-1, rank, rank + 1)
-        solved = np.linalg.solve(equations[:, :, :rank] + common, equations[:, :, rank:])
-        return table(ids, "features", solved.astype(np.float32))
-
-    return add_up, solve
+    def finish(ids: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+        if common is not None:
+            values = np.linalg.solve(values[:, :, :rank] + common, values[:, :, rank:]).astype(np.float32)
+        offsets = np.arange(0, values.size + 1, values[0].size, dtype=np.int32)
+        name = "equations" if common is None else "features"
+        return pa.record_batch({key: ids, name: pa.ListArray.from_arrays(offsets, values.ravel())})
+
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last key of a slice may go on in the next one.
+        open_id, open_sum = np.empty(0, np.int64), np.empty((0, rank, rank + 1))
+        for rows in (batch.slice(start, n_rows) for batch in batches for start in range(0, len(batch), n_rows)):
+            ids, starts = np.unique(rows[key].to_numpy(), return_index=True)
+            sums = add_up(rows, starts)
+            if ids[0] in open_id:
+                sums[:1] += open_sum
+            else:
+                ids, sums = np.concatenate([open_id, ids]), np.concatenate([open_sum, sums])
+            open_id, open_sum = ids[-1:], sums[-1:]
+            if len(ids) > 1:
+                yield finish(ids[:-1], sums[:-1])
+        if len(open_id):
+            yield finish(open_id, open_sum)
+
+    return step
 
 
 def _gram(factors: DataFrame, rank: int) -> np.ndarray:
