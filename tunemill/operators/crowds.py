@@ -24,6 +24,8 @@ from tunemill.scratch import materialize, materialize_measured
 CROWD_SIZE = 256
 # All subsets of a row's crowded columns are listed if it has no more of them than this.
 SHORT_ROW = 8
+# Splitting goes over the ordinary meetings about this many times, and has a fixed cost besides.
+_SPLITTING_COST = 3
 
 
 @dataclass(frozen=True)
@@ -116,17 +118,16 @@ def _meetings_except(left: DataFrame, right: DataFrame, known: DataFrame, segmen
     )
 
 
-def has_crowds(cells: DataFrame, crowd_size: int = CROWD_SIZE) -> bool:
-    """Whether the crowded columns make enough of the meetings to be worth splitting off."""
+def has_crowds(cells: DataFrame, crowd_size: int = CROWD_SIZE, cost: int = _SPLITTING_COST) -> bool:
+    """Whether the crowded columns are worth splitting off, if each other meeting then takes ``cost`` times as long."""
     size = F.col("count").cast("double")
     in_crowds = F.when(size > crowd_size, size * size).otherwise(0)
     total, crowded = cells.groupBy("col_id").count().agg(F.sum(size * size), F.sum(in_crowds)).first()
-    return bool(total) and _splitting_pays(crowded, total - crowded, crowd_size)
+    return bool(total) and _splitting_pays(crowded, total - crowded, crowd_size, cost)
 
 
-def _splitting_pays(n_crowded: float, n_ordinary: float, crowd_size: int) -> bool:
-    # Splitting goes over the ordinary meetings about three times, and has a fixed cost.
-    return n_crowded > 3 * n_ordinary + crowd_size**3
+def _splitting_pays(n_crowded: float, n_ordinary: float, crowd_size: int, cost: int = _SPLITTING_COST) -> bool:
+    return n_crowded > cost * n_ordinary + crowd_size**3
 
 
 def pairs_sharing_two(cells: DataFrame, token: Column, row_size: int = CROWD_SIZE) -> DataFrame:

@@ -1,7 +1,7 @@
 """Each row's best partners among the rows that it shares a column with. The results are exact.
 
-Without crowded columns all meetings are summed and ranked. With them (see
-:mod:`tunemill.operators.crowds`) the search works in four steps:
+Usually all meetings are summed and ranked inside blocks of rows (see :mod:`tunemill.operators.row_blocks`). Where
+crowded columns make nearly all of them (see :mod:`tunemill.operators.crowds`) the search works in four steps:
 
 1. Identical rows beyond the first ``k + 1`` are set aside, as they can be nobody's partner.
 2. A measure proposes the likely partners in the crowded columns, and states for each row the best
@@ -32,6 +32,7 @@ from tunemill.operators.crowds import (
 )
 from tunemill.operators.meetings import Sums, both_ways, meetings, meetings_of, own_meetings
 from tunemill.operators.ordering import top_per_group
+from tunemill.operators.row_blocks import Ranking, best_in_blocks
 from tunemill.operators.similarity import DISTANCE_SUMS, closeness
 from tunemill.operators.skew import lookup_join
 from tunemill.operators.tiles import LONG_ROW, Overlap, best_in_tile, map_tiles, packed_rows
@@ -40,19 +41,23 @@ from tunemill.scratch import materialize, materialize_measured
 _SMALLEST_ID = -(2**63)
 # Up to this value, the doubles of a tile hold every merit of two integer rows exactly.
 _LARGEST_IN_TILES = 2**16
+# Going around crowds shuffles each ordinary meeting, which costs as much as summing at least this many in blocks.
+_COST_AROUND_CROWDS = 16
 
 
 @dataclass(frozen=True)
 class _Measure:
     """How partners are compared. ``sort_key`` is SQL over the sums and ``b``; the smallest key is best.
 
-    ``merit`` gives the same order within a tile, as one number per pair of which the greatest is best.
+    ``merit`` gives the same order within a tile, as one number per pair of which the greatest is best, and
+    ``ranking`` gives it within a block.
     """
 
     sums: Sums
     sort_key: tuple[str, ...]
     propose: Callable[[CrowdSplit, int, int], tuple[DataFrame, DataFrame]]
     merit: Callable[[Overlap], np.ndarray]
+    ranking: Ranking
 
     def best(self, pairs: DataFrame, k: int) -> DataFrame:
         return top_per_group(pairs, ["a"], [F.expr(part) for part in self.sort_key], k)
@@ -112,8 +117,15 @@ _DISTANCE = _Measure(
     ("squared_distance", "-n_shared", "b"),
     _propose_closest,
     lambda tile: (2 * tile.sums(1, 1) - tile.sums(2, 0) - tile.sums(0, 2)) * (LONG_ROW + 1) + tile.sums(0, 0),
+    Ranking("squared_distance", lambda x, y: (x - y) * (x - y), lambda distance, n_shared: (distance, -n_shared)),
+)
+_AFFINITY = _Measure(
+    Sums({"affinity": "x * y"}),
+    ("-affinity", "b"),
+    _propose_strongest,
+    lambda tile: tile.sums(1, 1),
+    Ranking("affinity", lambda x, y: x * y, lambda affinity, _: (-affinity,)),
 )
-_AFFINITY = _Measure(Sums({"affinity": "x * y"}), ("-affinity", "b"), _propose_strongest, lambda tile: tile.sums(1, 1))
 
 
 def nearest_rows(cells: DataFrame, k: int, crowd_size: int = CROWD_SIZE) -> DataFrame:
@@ -130,8 +142,8 @@ def strongest_rows(cells: DataFrame, k: int, crowd_size: int = CROWD_SIZE) -> Da
 
 
 def _best_partners(cells: DataFrame, k: int, measure: _Measure, crowd_size: int) -> DataFrame:
-    if not has_crowds(cells, crowd_size):
-        return measure.best(both_ways(measure.sums.over(own_meetings(cells))), k)
+    if not has_crowds(cells, crowd_size, _COST_AROUND_CROWDS):
+        return _search_all_meetings(cells, k, measure)
 
     spares, figures = materialize_measured(_spare_twins(cells, k + 1), n_spares=F.count("*"))
     if not figures["n_spares"]:
@@ -142,6 +154,20 @@ def _best_partners(cells: DataFrame, k: int, measure: _Measure, crowd_size: int)
     return best.unionByName(taken_over)
 
 
+def _search_all_meetings(cells: DataFrame, k: int, measure: _Measure) -> DataFrame:
+    """Rows that fit in no block are joined cell by cell. So are huge values, whose overflow NumPy would not report."""
+    if not _has_small_values(cells):
+        return measure.best(both_ways(measure.sums.over(own_meetings(cells))), k)
+    best, others = best_in_blocks(cells, k, measure.ranking)
+    if others is None:
+        return best
+    return best.unionByName(measure.best(measure.sums.over(meetings(others, cells).where("a != b")), k))
+
+
+def _has_small_values(cells: DataFrame) -> bool:
+    return cells.where(F.abs("value") > _LARGEST_IN_TILES).isEmpty()
+
+
 def _spare_twins(cells: DataFrame, n_kept: int) -> DataFrame:
     """The ``row_id`` of each row that has ``n_kept`` identical rows before it, with the last of those as ``a``."""
     digest = F.struct(*map(F.bit_xor, fingerprint("col_id", "value")))
@@ -174,8 +200,7 @@ def _decisive_meetings(open_rows: DataFrame, cells: DataFrame, k: int, measure:
         rows, columns = best_in_tile(merits, ids, k + 1, np.full(len(askers), -np.inf))
         return {"a": askers.field("row_id").to_numpy()[rows], "b": ids[columns], "merit": merits[rows, columns]}
 
-    fit_in_doubles = cells.where(F.abs("value") > _LARGEST_IN_TILES).isEmpty()
-    short, long, n_long = split_by_count(cells, "row_id", LONG_ROW if fit_in_doubles else 0)
+    short, long, n_long = split_by_count(cells, "row_id", LONG_ROW if _has_small_values(cells) else 0)
     packed = materialize(packed_rows(short))
     sides = (own.withColumn("col_id", F.explode("cells.col_id")) for own in (packed.join(open_rows, "row_id"), packed))
     contenders = map_tiles(*sides, "col_id", best, "a bigint, b bigint, merit double").rows.where("a != b")
