@@ -7,13 +7,13 @@ from collections.abc import Mapping
 from functools import reduce
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunemill.operators.neighbours import nearest_rows, strongest_rows
 from tunemill.operators.ordering import number_rows, top_per_group
 from tunemill.operators.ratings import PAIR, by_song, by_user
-from tunemill.operators.skew import lookup_join, tiled_join
+from tunemill.operators.skew import lookup_join, task_count, tiled_join
 from tunemill.operators.votes import correlation_votes
 from tunemill.scratch import materialize, materialize_measured
 from tunemill.sources.tables import one_row
@@ -22,17 +22,57 @@ from tunemill.sources.tables import one_row
 LONG_RANK = 1_000
 
 _PLACES_PER_ROW = 2**16
+# A task holds its votes in memory to sum and sort them, so each counts for several rows that merely pass through.
+_ROWS_PER_VOTE = 8
 
 
 def from_similar_users(ratings: DataFrame, n_neighbours: int, n_songs: int, long_rank: int = LONG_RANK) -> DataFrame:
     """Per user, the unrated songs with the best similarity-weighted mean score among the nearest listeners."""
     nearest = nearest_rows(by_user(ratings), n_neighbours).selectExpr("a AS user_id", "b AS neighbour_id", "similarity")
-    votes = _votes(materialize(nearest), ratings.withColumnRenamed("user_id", "neighbour_id"), n_songs, long_rank)
-    candidates = (
-        votes.groupBy(*PAIR)
-        .agg(F.expr("sum(similarity * score) / sum(similarity)").alias("predicted"), F.count("*").alias("support"))
-        .join(ratings, PAIR, "left_anti")
+    lengths = materialize(ratings.groupBy("user_id").count())
+    sized, figures = materialize_measured(
+        lookup_join(materialize(nearest), lengths.toDF("neighbour_id", "length"), "neighbour_id").join(
+            lengths.toDF("user_id", "own_length"), "user_id"
+        ),
+        n_votes=F.sum(F.least("length", F.lit(long_rank))),
+    )
+    ranks = ratings.withColumnRenamed("user_id", "neighbour_id")
+    n_tasks = task_count(ratings.sparkSession, _ROWS_PER_VOTE * (figures["n_votes"] or 0))
+    long_users = lengths.where(F.col("count") > long_rank).selectExpr("user_id AS neighbour_id")
+    if long_users.isEmpty():
+        return _best_songs(_candidates_by_user(sized, ranks, n_tasks), n_songs)
+
+    near_long = sized.where(F.greatest("length", "own_length") > long_rank).select("user_id")
+    short_ranks = lookup_join(ranks, long_users, "neighbour_id", "left_anti")
+    usual = _candidates_by_user(sized.join(near_long, "user_id", "left_anti"), short_ranks, n_tasks)
+    votes = _skimmed_votes(sized.join(near_long, "user_id", "left_semi"), ranks, n_songs, long_rank)
+    others = votes.groupBy(*PAIR).agg(*_tally()).join(ratings, PAIR, "left_anti")
+    return _best_songs(usual, n_songs).union(_best_songs(others, n_songs))
+
+
+def _tally() -> list[Column]:
+    return [F.expr("try_divide(sum(similarity * score), sum(similarity)) AS predicted"), F.expr("count(*) AS support")]
+
+
+def _candidates_by_user(nearest: DataFrame, ranks: DataFrame, n_tasks: int) -> DataFrame:
+    """The unrated songs of each user's neighbours, tallied. All ranks must be short.
+
+    Ranks travel as arrays, the user's own among them, and become single votes only after the last shuffle.
+    """
+    packed = ranks.groupBy("neighbour_id").agg(F.collect_list(F.struct("song_id", "score")).alias("rank"))
+    themselves = nearest.select("user_id").distinct().selectExpr("user_id", "user_id", "double(NULL)")
+    return (
+        lookup_join(nearest.select("user_id", "neighbour_id", "similarity").union(themselves), packed, "neighbour_id")
+        .select("user_id", "similarity", "rank.song_id", "rank.score")
+        .repartition(n_tasks, "user_id")
+        .select("user_id", "similarity", F.inline(F.arrays_zip("song_id", "score")))
+        .groupBy(*PAIR)
+        .agg(*_tally(), F.bool_or(F.col("similarity").isNull()).alias("is_rated"))
+        .where("NOT is_rated")
     )
+
+
+def _best_songs(candidates: DataFrame, n_songs: int) -> DataFrame:
     # Six decimals keep the order free of floating-point noise.
     order = [F.round("predicted", 6).desc(), F.desc("support"), "song_id"]
     return top_per_group(candidates, ["user_id"], order, n_songs).select(
@@ -40,21 +80,16 @@ def from_similar_users(ratings: DataFrame, n_neighbours: int, n_songs: int, long
     )
 
 
-def _votes(nearest: DataFrame, ranks: DataFrame, n_songs: int, long_rank: int) -> DataFrame:
+def _skimmed_votes(sized: DataFrame, ranks: DataFrame, n_songs: int, long_rank: int) -> DataFrame:
     """Each user's neighbours joined with their scores, for all songs that could make the user's list.
 
     A song that only one neighbour has is predicted by that score alone. So of a neighbour with far more
     ratings than the user and the other neighbours together, only the best-scored songs and the songs of
     those others are needed.
     """
-    lengths = ranks.groupBy("neighbour_id").agg(F.count("*").alias("length"))
-    if lengths.where(F.col("length") > long_rank).isEmpty():
-        return tiled_join(nearest, ranks, ["neighbour_id"])
-
-    sized = lookup_join(nearest, lengths, "neighbour_id").join(lengths.toDF("user_id", "own_length"), "user_id")
     depth = n_songs + F.col("own_length") + F.sum("length").over(Window.partitionBy("user_id")) - F.col("length")
     is_skimmed = F.col("length") > F.greatest(2 * depth, F.lit(long_rank))
-    planned = materialize(sized.select(*nearest.columns, F.when(is_skimmed, depth).alias("depth")))
+    planned = materialize(sized.withColumn("depth", F.when(is_skimmed, depth)).drop("length", "own_length"))
     skimmed = planned.where("depth IS NOT NULL")
     in_full = tiled_join(planned.where("depth IS NULL"), ranks, ["neighbour_id"])
 
